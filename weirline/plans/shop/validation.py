@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from weirline.operators.file_checks import check_files, csv_lines_of
 from weirline.session import run_together
-from weirline.sources.catalog import load_table
+from weirline.sources.catalog import load_table, table_path
 from weirline.sources.files import File, list_files, move_files
 from weirline.sources.line_files import BUNDLE, LINES, PLAIN, read_lines, with_suffix
-from weirline.sources.scratch import materialise
+from weirline.sources.scratch import materialise, scratch_folder
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -117,6 +117,13 @@ def promote_valid_files(spark: SparkSession, landing: str, ready: str, report: s
     return counts
 
 
+def shop_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the validation job over the stored landing folder and return its verdict on each file."""
+    work = scratch_folder(spark, "shop-validation")
+    promote_valid_files(spark, table_path(data_dir, "shop_file_lines"), f"{work}/ready", f"{work}/verdicts")
+    return verdict_table(spark, f"{work}/verdicts").read()
+
+
 def shop_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every shop file and required column: is it there, and how many values have the wrong form?"""
     return check_files(load_table(spark, data_dir, "shop_file_lines"), REQUIRED).select("file_path", F.inline("columns"))
