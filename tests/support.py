@@ -3,36 +3,21 @@
 import base64
 import json
 import math
-import os
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from weirline.session import build_session
 from weirline.sources.catalog import as_struct
-
-
-def local_session(shared_folder: Path) -> SparkSession:
-    """A small session. Its zone has daylight saving, to show that no result depends on the zone."""
-    return build_session(
-        "weirline-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.checkpoint.dir": str(shared_folder),
-            "spark.log.level": "ERROR",
-        },
-    )
-
-
-def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+from weirline.sources.database import Database
 
 
 def duckdb_over(data_dir: str):
@@ -108,3 +93,21 @@ def encoded(payload: dict | str) -> str:
     """A stream record's data: the object, or the text as it is, in base64."""
     text = payload if isinstance(payload, str) else json.dumps(payload)
     return base64.b64encode(text.encode()).decode()
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """An empty Derby database inside the session's own JVM. It needs no server and writes no file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
+
+
+def places(folder: Path, *names: str) -> dict[str, str]:
+    """Locations below a folder, as keyword arguments for a job."""
+    return {name: str(folder / name) for name in names}
+
+
+@contextmanager
+def stopping_at(owner, name: str) -> Iterator[None]:
+    """Expect the block to reach this function, and make the run stop there."""
+    with patch.object(owner, name, side_effect=RuntimeError("stopped here")), pytest.raises(Exception, match="stopped here"):
+        yield

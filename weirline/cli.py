@@ -33,6 +33,7 @@ from weirline.plans.subscribers import revenue
 from weirline.plans.trips import records, tracking
 from weirline.session import build_session
 from weirline.sources.database import Database, Source
+from weirline.sources.scratch import scratch_scope
 from weirline.streaming.runs import Pace, await_all
 
 JOBS = [
@@ -143,6 +144,7 @@ def _argument(parameter: inspect.Parameter, given: argparse.Namespace) -> Any:
     return value
 
 
+@scratch_scope()
 def run(spark: SparkSession, given: argparse.Namespace) -> int:
     """Run a parsed command to its end and return the exit status."""
     result = given.function(spark, **{option.name: _argument(option, given) for option in _options(given.function)})

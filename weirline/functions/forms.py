@@ -39,9 +39,13 @@ def as_datetime(text: Column) -> Column:
 def as_time(text: Column) -> Column:
     """A date with an optional time, fraction and zone, as a zone-less timestamp in UTC."""
     local = F.regexp_replace(text, rf"{ZONE}\z", "").try_cast("timestamp_ntz")
-    has_offset = (F.length(text) > len("yyyy-MM-dd")) & F.substring(text, -6, 1).isin("+", "-")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    return F.when(matches(text, TIME), F.when(has_offset, local - offset).otherwise(local))
+    in_utc = (
+        F.when(F.octet_length(text) <= len("yyyy-MM-dd HH:mm:ss"), text.try_cast("timestamp_ntz"))
+        .when(F.substring(text, -6, 1).isin("+", "-"), local - offset)
+        .otherwise(local)
+    )
+    return F.when(matches(text, TIME), in_utc)
 
 
 READERS = {"integer": as_integer, "number": as_number, "time": as_time, "text": lambda text: text}

@@ -15,9 +15,14 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def to_cents(number: Column) -> Column:
-    """An exact amount with two places, halves away from zero; null if the number isn't finite."""
-    return number.try_cast(MONEY)
+def hundredths(number: Column) -> Column:
+    """The number in whole hundredths, such as cents, with halves away from zero; null if it isn't finite.
+
+    Only a number that lies near a half or is very large needs the slow way through a decimal.
+    """
+    nearest = F.rint(number * 100)
+    is_clear = (F.abs(number * 100 - nearest) < 0.25) & (F.abs(number) < 1e12)
+    return F.when(is_clear, nearest.cast("bigint")).otherwise((number.try_cast(MONEY) * 100).cast("bigint"))
 
 
 def sum_or_zero(number: Column | str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from weirline.functions.forms import matches
+from weirline.functions.text import contains_any
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -17,8 +18,10 @@ _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*
 
 def decode_base64(data: Column) -> Column:
     """The UTF-8 text in padded base64; null if the data is anything else."""
-    is_base64 = (F.octet_length(data) % 4 == 0) & matches(data, "[A-Za-z0-9+/]*+={0,2}")
-    return F.try_validate_utf8(F.unbase64(F.when(is_base64, data)).cast("string"))
+    decoded = F.try_to_binary(data, F.lit("base64"))
+    # The decoder lets spaces and missing padding pass. Either shows in the length.
+    is_exact = F.octet_length(data) == 4 * F.ceil(F.octet_length(decoded) / 3)
+    return F.try_validate_utf8(F.when(is_exact, decoded).cast("string"))
 
 
 def encode_base64(text: Column) -> Column:
@@ -26,6 +29,16 @@ def encode_base64(text: Column) -> Column:
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"), F.lit(""))
 
 
+def _quote_bare_numbers(document: Column) -> Column:
+    """Put bare numbers in quotes, since the parser would take them through a double.
+
+    The pattern costs more than the parsing, so it is spared where every colon leads from a key to text.
+    """
+    without_texts = F.replace(F.replace(document, F.lit('": "'), F.lit('"')), F.lit('":"'), F.lit('"'))
+    may_have_any = contains_any(without_texts, ['":', " :", "\t:", "\n:", "\r:"])
+    return F.when(may_have_any, F.regexp_replace(document, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(document)
+
+
 def json_object(document: Column, fields: Sequence[str] | None = None) -> Column:
     """The members of a JSON object, as text; null unless the document is exactly one whole object.
 
@@ -36,10 +49,9 @@ def json_object(document: Column, fields: Sequence[str] | None = None) -> Column
         members = MapType(StringType(), StringType())
     else:
         members = StructType([StructField(name, StringType()) for name in fields])
-    # The parser would take bare numbers through a double, so they are put in quotes first.
-    quoted = F.regexp_replace(document, _NEXT_BARE_NUMBER, '$1"$2"')
-    # It also ignores whatever follows the first value. Inside a list, that becomes an error.
-    listed = F.concat(F.lit("["), F.when(document.rlike(r"\A\s*+\{"), quoted), F.lit(",null]"))
+    is_object = document.startswith("{") | document.rlike(r"\A\s*+\{")
+    # The parser ignores whatever follows the first value. Inside a list, that becomes an error.
+    listed = F.concat(F.lit("["), F.when(is_object, _quote_bare_numbers(document)), F.lit(",null]"))
     parsed = F.array(F.from_json(listed, ArrayType(members), _STRICT_JSON))
     return F.get(F.get(F.filter(parsed, lambda values: F.array_size(values) == 2), 0), 0)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.operators.joins import enrich, fits_broadcast
+from weirline.operators.joins import lookup
 from weirline.operators.ordered import with_position
 from weirline.operators.profiling import stacked_values
 from weirline.sources.scratch import materialise
@@ -19,13 +19,13 @@ def categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_label_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code``: the value's place among the column's sorted values, from 0. Null stays null."""
     codes = materialise(with_position(categories(rows, columns), "position", [F.col("value")], ["column_name"]))
-    is_small = fits_broadcast(codes)
+    coded = rows
     for name in columns:
         dictionary = codes.where(F.col("column_name") == name).select(
             F.col("value").alias(name), (F.col("position") - 1).cast("int").alias(f"{name}_code")
         )
-        rows = rows.join(F.broadcast(dictionary) if is_small else dictionary, name, "left")
-    return rows
+        coded = lookup(coded, dictionary, name, "left", sampled=rows)
+    return coded
 
 
 def one_hot(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -33,4 +33,4 @@ def one_hot(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     values = rows.unpivot([key], list(columns), "column_name", "value")
     known = categories(rows, columns).withColumnRenamed("value", "category")
     indicator = F.col("value").eqNullSafe(F.col("category")).cast("int").alias("indicator")
-    return enrich(values, known, "column_name").select(key, "column_name", "category", indicator)
+    return lookup(values, known, "column_name").select(key, "column_name", "category", indicator)

@@ -47,6 +47,11 @@ def fit_preprocessing(train: DataFrame, features: Features) -> list[Transformer]
     ]
 
 
+def most_codes(stages: Sequence[Transformer]) -> int:
+    """The greatest number of codes that the stages give to one category column."""
+    return max((len(stage.labels) + 1 for stage in stages if isinstance(stage, StringIndexerModel)), default=0)
+
+
 def _adding(terms: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
 

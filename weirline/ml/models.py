@@ -11,14 +11,13 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.ml.features import CODED, INDICATORS, MAX_CATEGORIES, Features, fit_preprocessing
+from weirline.ml.features import CODED, INDICATORS, Features, fit_preprocessing, most_codes
 from weirline.session import cached, run_together, shuffle_partitions
 
 SEED = 42
 TREES = 100
 # The deepest tree that MLlib grows.
 FULL_DEPTH = 30
-_BINS = MAX_CATEGORIES + 1
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -36,12 +35,12 @@ def full_tree(bins: int = 1024) -> Estimator:
 
 
 def tree(depth: int = 5, leaf_rows: int = 20) -> Estimator:
-    return DecisionTreeClassifier(featuresCol=CODED, maxDepth=depth, minInstancesPerNode=leaf_rows, maxBins=_BINS, seed=SEED)
+    return DecisionTreeClassifier(featuresCol=CODED, maxDepth=depth, minInstancesPerNode=leaf_rows, seed=SEED)
 
 
 def forest(depth: int = 6, leaf_rows: int = 5) -> Estimator:
     return RandomForestClassifier(
-        featuresCol=CODED, numTrees=TREES, maxDepth=depth, minInstancesPerNode=leaf_rows, maxBins=_BINS, seed=SEED
+        featuresCol=CODED, numTrees=TREES, maxDepth=depth, minInstancesPerNode=leaf_rows, seed=SEED
     )
 
 
@@ -52,7 +51,6 @@ def regression_forest(depth: int = 7, leaf_rows: int = 2) -> Estimator:
         featureSubsetStrategy="all",
         maxDepth=depth,
         minInstancesPerNode=leaf_rows,
-        maxBins=_BINS,
         seed=SEED,
     )
 
@@ -80,8 +78,13 @@ def fit_models(train: DataFrame, key: str, features: Features, estimators: Mappi
     used = {estimator.getFeaturesCol() for estimator in estimators.values()}
 
     def fit(vectors: DataFrame, estimator: Estimator) -> PipelineModel:
-        labelled = vectors.withMetadata("label", _TWO_CLASSES) if isinstance(estimator, Classifier) else vectors
-        return PipelineModel([*stages, without_summary(estimator.fit(labelled))])
+        overrides = {}
+        if estimator.hasParam("maxBins"):
+            # Trees need a bin for every category code, and must know of both classes even if they see one.
+            overrides[estimator.maxBins] = max(estimator.getMaxBins(), most_codes(stages))
+            if isinstance(estimator, Classifier):
+                vectors = vectors.withMetadata("label", _TWO_CLASSES)
+        return PipelineModel([*stages, without_summary(estimator.fit(vectors, overrides))])
 
     with cached(PipelineModel(stages).transform(laid_out).select(F.col("label").cast("double"), *used)) as vectors:
         models = run_together(spark, [partial(fit, vectors, estimator) for estimator in estimators.values()])

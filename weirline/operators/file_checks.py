@@ -1,8 +1,8 @@
 """Parsing and checking CSV files that are given as numbered lines.
 
 The input has ``file_path``, ``line_no`` and ``line``, where line 1 is a file's header and the path
-starts with the name of the file's dataset. Every line is handled where it lies: only one row per
-file is ever shuffled, however long a file is.
+starts with the name of the file's dataset. The headers are brought to the lines, so no file is ever
+gathered in one task, however long it is.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weirline.functions.delimited import split_record, unquote
 from weirline.functions.forms import conforms, read_as
 from weirline.operators.columns import evaluate_once
-from weirline.operators.joins import broadcast_if_small
+from weirline.operators.joins import lookup
 
 # Column names and the form of each: integer, number, time or text.
 Forms = Mapping[str, str]
@@ -45,9 +45,7 @@ def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.size("names").alias("_width"),
         *[(F.array_position("names", name) - 1).cast("int").alias(f"_at_{name}") for name in columns],
     )
-    fields = lines.join(broadcast_if_small(layouts), "file_path", "left").withColumn(
-        "_fields", split_record(F.col("line"))
-    )
+    fields = lookup(lines, layouts, "file_path", "left").withColumn("_fields", split_record(F.col("line")))
     picked = fields.select(
         *lines.columns,
         (F.size("_fields") != F.zeroifnull("_width")).alias("is_ragged"),
@@ -140,4 +138,4 @@ def latest_files(lines: DataFrame) -> DataFrame:
     csv_lines = lines.where(F.col("file_path").endswith(".csv"))
     paths = csv_lines.select("file_path").distinct()
     latest = paths.groupBy(dataset_name().alias("dataset")).agg(F.max("file_path").alias("file_path"))
-    return csv_lines.join(broadcast_if_small(latest), "file_path").select("dataset", *lines.columns)
+    return lookup(csv_lines, latest, "file_path").select("dataset", *lines.columns)

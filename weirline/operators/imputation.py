@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.numbers import finite
+from weirline.operators.joins import lookup
 from weirline.operators.quantiles import count_numbers, exact_quantiles
 from weirline.operators.top import commonest
 
@@ -16,7 +17,7 @@ def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | N
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    medians = exact_quantiles(count_numbers(rows, columns), ["column_name"], {"median": 0.5})
+    medians = exact_quantiles(count_numbers(rows, columns), "column_name", {"median": 0.5})
     return dict.fromkeys(columns) | dict(medians.collect())
 
 
@@ -57,6 +58,6 @@ def impute_by_group(rows: DataFrame, column: str, key: str) -> DataFrame:
     numbers = rows.withColumn(column, finite(F.col(column)))
     means = numbers.groupBy(key).agg(F.avg(column).alias(column))
     has_gap = F.col(column).isNull() & F.col(key).isNotNull()
-    filled = numbers.where(has_gap).drop(column).join(means, key, "left")
+    filled = lookup(numbers.where(has_gap).drop(column), means, key, "left")
     untouched = numbers.where(~has_gap).withColumn("was_filled", F.lit(False))
     return untouched.unionByName(filled.withColumn("was_filled", F.col(column).isNotNull()))

@@ -1,60 +1,87 @@
-"""Joins for the cases that adaptive execution doesn't protect from a hot key."""
+"""Joins from many rows to a keyed table that never send a hot key to one task.
+
+Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. It does
+not when the table was just aggregated on the key, in a full outer join, or in a stream.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-BROADCAST_BYTES = 64 << 20
-SALTS = 32
-_BYTES_PER_FIELD = 16
+from weirline.session import shuffle_partitions
+
+STREAM_SALTS = 16
+_SAMPLED_SHARE = 0.02
+_BYTES_PER_FIELD = 12
 
 
 def _variable_bytes(field: StructField) -> Column:
+    column = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(field.name))
+        return F.zeroifnull(F.octet_length(column))
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+        return F.zeroifnull(F.octet_length(F.to_json(column)))
     return F.lit(0)
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure the rows, and say whether every executor can be given a copy."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate is far too high for a few rows filtered or aggregated from a large table, so rows
+    that fail by the estimate are measured.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if limit < 0:
+        return False
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
+        return True
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    size = rows.agg(F.sum(sum(map(_variable_bytes, rows.schema), fixed))).first()[0]
-    return (size or 0) <= max_bytes
+    return (rows.agg(F.sum(sum(map(_variable_bytes, rows.schema), fixed))).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark the rows for broadcast if their measured size allows it; otherwise they are shuffled.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, sampled: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left or left semi join on ``key``, any value of which may be frequent in ``rows``.
 
-    This pays where Spark's estimate is far too high, as for a few rows filtered from a large table.
-    Spark would find that out only after it had shuffled the other side of the join.
+    A table that fits is broadcast. Otherwise the table's rows for the hot keys are repeated under
+    several salts, and each task of ``rows`` uses one of them. A stream's hot keys are not known in
+    advance, so there the whole table is repeated. Hot keys are sought in ``sampled`` if it is given,
+    which suits ``rows`` that are costly to compute. Select the columns you need before calling this.
     """
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+    table = table.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast(rows.schema[key].dataType)).drop(key)
+    # From a plain equality Spark would infer a null filter on a stream, ahead of its watermark.
+    matched = F.col(key).eqNullSafe(F.col("_key")) if rows.isStreaming else F.col(key) == F.col("_key")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), matched, how).drop("_key")
 
+    if rows.isStreaming:
+        row_salts = table_salts = F.lit(STREAM_SALTS)
+    elif hot := _hot_hashes(rows if sampled is None else sampled, key):
+        salts = 2 * shuffle_partitions(rows.sparkSession)
+        row_salts, table_salts = (F.when(F.xxhash64(name).isin(hot), salts).otherwise(1) for name in (key, "_key"))
+    else:
+        return rows.join(table, matched, how).drop("_key")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % row_salts)
+    repeated = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), table_salts - 1)))
+    return salted.join(repeated, matched & (F.col("_salt") == F.col("_copy")), how).drop("_key", "_salt", "_copy")
 
-def enrich(rows: DataFrame, table: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Inner-join a table to rows or to a stream, without sending a hot key to one task.
 
-    A small table is broadcast. A larger one is repeated under ``SALTS`` salts, and each row picks
-    its salt by a hash of its values. Streams need this because their joins are not adaptive.
-    """
-    table = table.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key")
-    # From a plain equality Spark would infer a null filter on the stream, ahead of its watermark.
-    matched = F.col(key).eqNullSafe(F.col("_key"))
-    if fits_broadcast(table, max_bytes):
-        return rows.join(F.broadcast(table), matched).drop("_key")
-    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salt = F.pmod(F.hash(*rows.columns), F.lit(SALTS))
-    return rows.join(salted, matched & (salt == F.col("_salt"))).drop("_key", "_salt")
+def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
+    """Hashes of the keys with more than one task's share of a sample. They are fewer than the tasks."""
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
+    share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    return [row.hash for row in counts.where(F.col("count") > share).collect()]
 
 
-def full_join(many: DataFrame, one: DataFrame, many_key: str, one_key: str) -> DataFrame:
-    """A full outer join that tolerates hot and null keys in ``many``.
+def full_join(
+    many: DataFrame, one: DataFrame, many_key: str, one_key: str, *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A full outer join, as a left ``lookup`` plus the rows of ``one`` that nothing matches.
 
-    Spark cannot split a skewed partition of a full join. It can for a left join, so this is a left
-    join plus the rows of ``one`` that nothing matches. The two sides share no column name.
+    The two sides share no column name. ``keys_from`` is a cheaper table with the same keys as ``many``.
     """
-    matched = F.col(many_key) == F.col(one_key)
-    unmatched = one.join(many.select(many_key).distinct(), matched, "left_anti")
-    return many.join(one, matched, "left").unionByName(unmatched, allowMissingColumns=True)
+    keys = (many if keys_from is None else keys_from).select(many_key)
+    unmatched = one.join(keys.distinct(), F.col(many_key) == F.col(one_key), "left_anti")
+    matched = lookup(many, one.withColumn(many_key, F.col(one_key)), many_key, "left", sampled=keys)
+    return matched.unionByName(unmatched, allowMissingColumns=True)

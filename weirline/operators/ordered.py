@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from weirline.operators.joins import lookup
 from weirline.session import shuffle_partitions
 
+# Up to this many rows are too few to be worth slicing.
+ONE_TASK_ROWS = 50_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
@@ -61,9 +64,13 @@ def with_running(
     rows: DataFrame, partition: Sequence[str], order: Sequence[Column], measures: Mapping[str, Running]
 ) -> DataFrame:
     """Add running measures within each partition. ``order`` must leave no large run of ties."""
+    row_count = rows.count()
+    if row_count <= ONE_TASK_ROWS:
+        return rows.withColumns({name: _so_far(measure, F.lit(None), partition, order) for name, measure in measures.items()})
+
     group = _tuple([F.col(name) for name in partition] or [F.lit(0)])
     key = F.struct(group.alias("group"), _tuple(order).alias("order"))
-    cuts, cut_count = _sample_cuts(rows.select(key.alias("key")))
+    cuts, cut_count = _sample_cuts(rows, key, row_count)
     sliced = _with_slice(rows.withColumns({"_group": group, "_key": key}), cuts, cut_count)
 
     # One group lies on each cut, so both broadcasts hold at most two rows for every slice.
@@ -77,8 +84,7 @@ def with_running(
     for name, measure in measures.items():
         earlier = _frame(["_group"], [F.col("_slice")], measure.backward, last_row=-1)
         carried.append(measure.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}"))
-        so_far = _frame([*partition, "_slice"], order, measure.backward, last_row=Window.currentRow)
-        results[name] = measure.extend(F.col(f"_carried_{name}"), measure.aggregate(measure.value).over(so_far))
+        results[name] = _so_far(measure, F.col(f"_carried_{name}"), [*partition, "_slice"], order)
     joined = sliced.join(F.broadcast(totals.select("_group", "_slice", *carried)), ["_group", "_slice"], "left")
     return joined.withColumns(results).select(*rows.columns, *measures)
 
@@ -98,7 +104,7 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column], *, dense: boo
     size = F.lit(1) if dense else F.col("count")
     counted = with_running(ties, [], [F.col("_tie")], {"through": running_sum(size)})
     ranks = counted.select("_tie", (F.col("through") - size + 1).alias(name))
-    return keyed.join(ranks, "_tie").drop("_tie")
+    return lookup(keyed, ranks, "_tie").drop("_tie")
 
 
 def _tuple(parts: Sequence[Column]) -> Column:
@@ -110,17 +116,21 @@ def _frame(partition: Sequence[str], order: Sequence[Column], backward: bool, la
     return Window.partitionBy(*partition).orderBy(*directed).rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
+def _so_far(measure: Running, carried: Column, partition: Sequence[str], order: Sequence[Column]) -> Column:
+    frame = _frame(partition, order, measure.backward, last_row=Window.currentRow)
+    return measure.extend(carried, measure.aggregate(measure.value).over(frame))
+
+
+def _sample_cuts(rows: DataFrame, key: Column, row_count: int) -> tuple[Column, int]:
     """Sorted keys that divide the rows evenly, as a constant array, and their number."""
-    slices = SLICES_PER_TASK * shuffle_partitions(keys.sparkSession)
-    row_count = keys.agg(F.count("*")).scalar()
-    sample = keys.where(F.rand(0) * row_count < slices * SAMPLES_PER_SLICE)
+    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sample = rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0).select(key.alias("key"))
     drawn = F.col("drawn")
     stride = F.ceil(F.size(drawn) / slices)
     chosen = F.filter(drawn, lambda _, at: (at > 0) & (at % stride == 0))
     sorted_sample = sample.agg(F.sort_array(F.collect_list("key")).alias("drawn"))
     text, count = sorted_sample.select(F.to_json(chosen), F.size(chosen)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), count
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType))), count
 
 
 def _with_slice(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:

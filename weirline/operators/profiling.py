@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weirline.operators.joins import lookup
 from weirline.operators.ordered import with_position
 from weirline.sources.scratch import materialise
 
@@ -82,7 +83,7 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = materialise(counts)
     rarest = counts.groupBy("column_name").agg(F.min_by("value", F.struct("value_count", "value")).alias("rarest"))
     ranked = with_position(counts, "position", [-F.col("value_count"), F.col("value")], ["column_name"])
-    return ranked.join(rarest, "column_name").select(
+    return lookup(ranked, rarest, "column_name", sampled=counts).select(
         *counts.columns,
         F.col("position").cast("int"),
         (F.col("position") == 1).alias("is_most_common"),

@@ -6,30 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.numbers import finite
+from weirline.operators.joins import lookup
 from weirline.operators.ordered import running_sum, with_running
 from weirline.sources.scratch import materialise
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often each non-null ``value`` comes in each group: the keys, ``value`` and ``count``."""
+def count_values(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """How often each non-null ``value`` comes in each group: the key, ``value`` and ``count``."""
     present = rows.where(F.col(value).isNotNull())
-    return materialise(present.groupBy(*keys, F.col(value).alias("value")).count())
+    return materialise(present.groupBy(key, F.col(value).alias("value")).count())
 
 
 def count_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``count_values`` for the finite values of several columns at once, keyed by ``column_name``."""
     numbers = rows.select(*[finite(F.col(name)).alias(name) for name in columns])
-    return count_values(numbers.unpivot([], list(columns), "column_name", "value"), ["column_name"], "value")
+    return count_values(numbers.unpivot([], list(columns), "column_name", "value"), "column_name", "value")
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(counts: DataFrame, key: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group of ``count_values``, with a column for each named fraction.
 
     Among n sorted values the fraction p lies at position p * (n - 1), counted from 0, and is
-    interpolated linearly between its two neighbours. The keys must not be null.
+    interpolated linearly between its two neighbours. A null key is no group.
     """
-    placed = with_running(counts, keys, [F.col("value")], {"through": running_sum(F.col("count"))})
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
+    placed = with_running(counts, [key], [F.col("value")], {"through": running_sum(F.col("count"))})
+    sizes = counts.groupBy(key).agg(F.sum("count").alias("size"))
 
     def value_at(position: Column) -> Column:
         covers = (F.col("through") - F.col("count") <= position) & (position < F.col("through"))
@@ -41,4 +42,4 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[s
         return below + (above - below) * F.max(position - F.floor(position))
 
     measures = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return placed.join(sizes, list(keys)).groupBy(*keys).agg(*measures)
+    return lookup(placed, sizes, key, sampled=counts).groupBy(key).agg(*measures)

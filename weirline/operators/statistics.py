@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from weirline.functions.numbers import finite, sum_or_zero
 from weirline.operators.columns import with_totals
+from weirline.operators.joins import lookup
 from weirline.operators.quantiles import count_numbers, count_values, exact_quantiles
 
 WHISKER_REACH = 1.5
@@ -28,7 +29,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
 
     moments = rows.agg(F.array(*map(summary, columns)).alias("columns")).select(F.inline("columns"))
-    quartiles = exact_quantiles(count_numbers(rows, columns), ["column_name"], {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    quartiles = exact_quantiles(count_numbers(rows, columns), "column_name", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean", "std_dev", "min_value", "p25", "p50", "p75", "max_value"
     )
@@ -94,12 +95,12 @@ def histogram(rows: DataFrame, column: str, bins: int, by: str) -> DataFrame:
 
 def box_stats(rows: DataFrame, column: str, by: str) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers for each non-null class in ``by``."""
-    counts = count_values(rows.where(F.col(by).isNotNull() & finite(F.col(column)).isNotNull()), [by], column)
-    quartiles = exact_quantiles(counts, [by], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = count_values(rows.where(F.col(by).isNotNull() & finite(F.col(column)).isNotNull()), by, column)
+    quartiles = exact_quantiles(counts, by, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        counts.join(quartiles, by)
+        lookup(counts, quartiles, by)
         .groupBy(by, "q1", "median", "q3")
         .agg(
             F.sum("count").alias("value_count"),

@@ -1,15 +1,17 @@
 """The star schema: an apartment dimension, a user dimension and the viewing facts."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import EPOCH, moment
+from weirline.operators.joins import lookup
 from weirline.operators.merge import latest_per_key, missing_rows, with_surrogate_key
 from weirline.plans.apartments.schemas import NEWEST_VIEWING, VIEWING_KEY
+from weirline.session import cached
 from weirline.sources.catalog import as_struct
+from weirline.sources.scratch import materialise, scratch_scope
 from weirline.sources.tables import KEY_BUCKET, ParquetTable, key_bucket
 
 DIM_APARTMENTS = """
@@ -40,7 +42,8 @@ def fact_rows(viewings: DataFrame, apartments: DataFrame, attributes: DataFrame,
     """One row per viewing of a known apartment by a known user at or after ``since``, at today's price."""
     recent = viewings.where((F.col("viewed_at") >= moment(since)) & F.col("user_id").isNotNull())
     distinct = latest_per_key(recent.select(*VIEWING_KEY, *NEWEST_VIEWING), VIEWING_KEY, NEWEST_VIEWING)
-    return distinct.join(_current_listings(apartments, attributes, "price", "currency"), "apartment_id").select(
+    prices = _current_listings(apartments, attributes.select("id", "fee"), "price", "currency")
+    return lookup(distinct, materialise(prices), "apartment_id", sampled=recent).select(
         *VIEWING_KEY,
         (F.col("is_wishlisted") == "Y").alias("is_wishlisted"),
         "call_to_action",
@@ -71,17 +74,18 @@ class StarSchema:
         """Add the viewers that the user dimension hasn't seen."""
         self.dim_users.insert_missing(viewings.select("user_id").dropna().distinct(), ["user_id"])
 
+    @scratch_scope()
     def merge_facts(self, viewings: DataFrame, apartments: DataFrame, attributes: DataFrame) -> None:
         """Merge the viewings at or after the latest stored one. Older ones that came late are missed.
 
         An updated fact keeps its ``viewing_id``, and new facts get higher ones.
         """
         since, last_id = self.fact_viewings.read().agg(F.max("viewed_at"), F.max("viewing_id")).first()
-
-        def combine(stored: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
-            matched = taken.join(stored.select(*keys, "viewing_id"), list(keys), "left")
-            identified = with_surrogate_key(matched, "viewing_id", keys, above=last_id or 0)
-            return missing_rows(taken, stored, keys).unionByName(identified)
-
-        rows = fact_rows(viewings, apartments, attributes, since or EPOCH)
-        self.fact_viewings.merge(rows.withColumn("viewed_on", F.to_date("viewed_at")), VIEWING_KEY, combine)
+        rows = fact_rows(viewings, apartments, attributes, since or EPOCH).withColumn("viewed_on", F.to_date("viewed_at"))
+        with cached(rows):
+            days = self.fact_viewings.partitions_touched(rows, VIEWING_KEY)
+            stored = self.fact_viewings.read(days)
+            matched = rows.join(stored.select(*VIEWING_KEY, "viewing_id"), VIEWING_KEY, "left")
+            identified = with_surrogate_key(matched, "viewing_id", VIEWING_KEY, above=last_id or 0)
+            # Even a first load is staged: part of one would move the starting time past rows never stored.
+            self.fact_viewings.replace_partitions(missing_rows(rows, stored, VIEWING_KEY).unionByName(identified), days)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.functions.forms import NUMBER, matches
 from weirline.functions.payloads import is_json_text
 from weirline.operators.file_checks import csv_lines_of, whole_records
+from weirline.operators.joins import lookup
 from weirline.operators.merge import latest_per_key
 from weirline.plans.clicks.enrichment import CLICK_RECORDS, REJECT_COLUMNS
 from weirline.sources.catalog import table_path
 from weirline.sources.files import list_files
 from weirline.sources.line_files import BUNDLE, PLAIN, read_lines
-from weirline.sources.scratch import scratch_folder
+from weirline.sources.scratch import materialise, scratch_folder, scratch_scope
 from weirline.streaming.decoding import with_members
 from weirline.streaming.runs import Pace, Records, await_all, open_stream, table_as_records
 from weirline.streaming.sinks import OK, read_output, route_by_status, write_batch
@@ -48,7 +49,7 @@ def browsing_users(records: DataFrame) -> DataFrame:
 def offer_messages(clicks: DataFrame, users: DataFrame, percentage: int = DISCOUNT_PERCENTAGE) -> DataFrame:
     """One JSON message, keyed by the user, for every click by one of ``users``."""
     message = F.to_json(F.struct("user_id", F.lit(percentage).alias("discount_percentage")))
-    offered = clicks.join(users, "user_id", "left_semi")
+    offered = lookup(clicks.select("record_id", "user_id"), users, "user_id", "left_semi")
     return offered.select(F.col("user_id").alias("key"), message.alias("value"), "record_id")
 
 
@@ -69,10 +70,12 @@ def start_offers(
     a folder that consumers follow as a file stream, or a function that sends each batch to a broker.
     """
 
+    @scratch_scope()
     def send(clicks: DataFrame, batch_id: int) -> None:
         landed = list_files(spark, landing, (PLAIN, BUNDLE))
         history = [file for file in landed if file.name.endswith(BUNDLE) or file.name.startswith(f"{HISTORY}/")]
-        messages = offer_messages(clicks, qualifying_users(read_lines(spark, history), threshold), percentage)
+        users = materialise(qualifying_users(read_lines(spark, history), threshold))
+        messages = offer_messages(clicks, users, percentage)
         if callable(output):
             output(messages, batch_id)
         else:

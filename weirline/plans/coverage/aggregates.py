@@ -105,8 +105,9 @@ def start_coverage(
 
 def coverage_table(spark: SparkSession, output: str, table: str) -> DataFrame:
     """The closed windows that ``start_coverage`` has stored for one aggregate."""
-    schema = f"window_start timestamp_ntz, window_end timestamp_ntz, {AGGREGATES[table].columns}"
-    return read_output(spark, f"{output}/{table}", schema)
+    aggregate = AGGREGATES[table]
+    schema = f"window_start timestamp_ntz, window_end timestamp_ntz, {aggregate.columns}"
+    return read_output(spark, f"{output}/{table}", schema, aggregate.partition_by)
 
 
 def stored_windows(spark: SparkSession, output: str, tables: Sequence[str] = DASHBOARD_TABLES) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.forms import as_datetime
+from weirline.operators.joins import lookup
 from weirline.operators.merge import upsert
 from weirline.plans.music.schemas import LISTENS
 from weirline.sources.catalog import as_struct
 from weirline.sources.csv_files import CsvFiles
 from weirline.sources.landing import LandingFolder
-from weirline.sources.scratch import materialise
+from weirline.sources.scratch import materialise, scratch_scope
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -28,9 +29,10 @@ LANDED_LISTENS = f"{LISTENS}, arrived_at timestamp_ntz"
 
 def raw_listens(spark: SparkSession, path: str) -> ParquetTable:
     """All listens ever landed, split by ``listen_date``, which is null where the time is unreadable."""
-    return ParquetTable(spark, path, f"{LANDED_LISTENS}, delivery string, listen_date date", partition_by="listen_date")
+    return ParquetTable(spark, path, f"{LANDED_LISTENS}, delivery bigint, listen_date date", partition_by="listen_date")
 
 
+@scratch_scope()
 def store_listens(files: CsvFiles, raw: ParquetTable) -> Sequence[date | None]:
     """Add the files' rows to the raw table and return the dates they fall on."""
     if not files.files:
@@ -40,15 +42,15 @@ def store_listens(files: CsvFiles, raw: ParquetTable) -> Sequence[date | None]:
     content = F.sum(F.xxhash64(*as_struct(LANDED_LISTENS).names).cast("decimal(20,0)"))
     deliveries = materialise(
         rows.groupBy("file").agg(
-            F.md5(F.concat_ws("@", "file", content)).alias("delivery"),
+            F.xxhash64("file", content).alias("delivery"),
             F.collect_set(F.struct("listen_date")).alias("dates"),
         )
     )
     dates = [row.listen_date for row in deliveries.select(F.inline("dates")).distinct().collect()]
-    delivered = rows.join(deliveries.drop("dates"), "file").drop("file")
+    delivered = lookup(rows, deliveries.drop("dates"), "file").drop("file")
 
     stored = raw.read(dates)
-    if stored.join(deliveries, "delivery", "left_semi").isEmpty():
+    if not raw.exists() or lookup(stored.select("delivery"), deliveries, "delivery", "left_semi").count() == 0:
         raw.append(delivered)
     else:
         raw.replace_partitions(upsert(stored, delivered, ["delivery"]), dates)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from weirline.functions.forms import as_datetime
 from weirline.functions.numbers import band_number
+from weirline.operators.columns import evaluate_once
+from weirline.operators.joins import lookup
 from weirline.operators.top import commonest
 from weirline.plans.music.ingest import raw_listens, store_listens
 from weirline.plans.music.schemas import LISTENERS, LISTENS, SONGS
@@ -41,9 +43,9 @@ REPORT_SCHEMAS = {
 }
 
 
-def _timed(listens: DataFrame) -> DataFrame:
-    """The listens whose time is readable, with its date and hour."""
-    parsed = listens.select("user_id", "track_id", as_datetime(F.col("listen_time")).alias("time"))
+def timed_listens(listens: DataFrame) -> DataFrame:
+    """The listens whose ``time`` is readable, with its date and hour."""
+    parsed = evaluate_once(listens, time=as_datetime(F.col("listen_time"))).select("user_id", "track_id", "time")
     timed = parsed.where(F.col("time").isNotNull())
     return timed.withColumns({"listen_date": F.to_date("time"), "listen_hour": F.hour("time")})
 
@@ -62,7 +64,7 @@ def genre_kpis(listens: DataFrame, songs: DataFrame) -> DataFrame:
 
     Listens of unknown tracks have no row but count in the day's total, so shares can sum to under 1.
     """
-    plays = _timed(listens).groupBy("listen_date", "track_id").agg(F.count("*").alias("plays"))
+    plays = timed_listens(listens).groupBy("listen_date", "track_id").agg(F.count("*").alias("plays"))
     tracks = plays.join(listings_by(songs, "track_genre"), "track_id", "left")
     tracks = tracks.withColumn("listens", F.col("plays") * F.coalesce("listings", F.lit(1)))
     mean_ms = F.try_divide(F.sum(F.col("plays") * F.col("listed_ms")), F.sum(F.col("plays") * F.col("timed_listings")))
@@ -86,14 +88,16 @@ def hourly_kpis(listens: DataFrame, songs: DataFrame, listeners: DataFrame) -> D
     ``listen_counts`` are those of the top artist, and a session is a distinct user and instant.
     Ties go to the first artist in code point order and to the youngest age band.
     """
-    timed = _timed(listens)
+    timed = timed_listens(listens)
     band = band_number(F.col("user_age"), AGE_EDGES)
     users = listeners.groupBy("user_id").agg(
         F.count("*").alias("exports"),
         *[F.count_if(band == number).alias(name) for number, name in enumerate(AGE_BANDS)],
     )
-    audience = _hourly_audience(timed.join(listings_by(songs), "track_id"), users)
-    repertoire = _hourly_repertoire(timed.join(users, "user_id"), listings_by(songs, "artists"))
+    of_known_tracks = lookup(timed, listings_by(songs).select("track_id", "listings"), "track_id", sampled=listens)
+    by_known_users = lookup(timed, users.select("user_id", "exports"), "user_id", sampled=listens)
+    audience = _hourly_audience(of_known_tracks, users)
+    repertoire = _hourly_repertoire(by_known_users, listings_by(songs, "artists"))
     return audience.join(repertoire, HOUR_KEY).select(*as_struct(REPORT_SCHEMAS["hourly"]).names)
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.functions.forms import as_datetime
-from weirline.operators.joins import enrich
-from weirline.plans.music.kpis import listings_by
-from weirline.plans.music.schemas import LISTENS, SONGS
+from weirline.operators.joins import lookup
+from weirline.plans.music.kpis import listings_by, timed_listens
+from weirline.plans.music.schemas import SONGS
 from weirline.sources.csv_files import CsvFiles
 from weirline.sources.scratch import materialise
 from weirline.streaming.runs import Pace, Records, open_stream
@@ -18,6 +17,8 @@ from weirline.streaming.windows import tumble, with_event_time
 
 WINDOW = timedelta(minutes=30)
 LATENESS = timedelta(minutes=10)
+# Producers send the user id with or without quotes. Read as text, both mean the same user.
+LISTEN_RECORDS = "user_id string, track_id string, listen_time string"
 SONG_METRICS = """
     window_start timestamp_ntz, window_end timestamp_ntz, track_id string, artists string, album_name string,
     total_listens bigint, unique_users bigint, average_listen_duration double
@@ -29,11 +30,10 @@ def song_metrics(listens: DataFrame, songs: DataFrame) -> DataFrame:
 
     ``listens`` may be a stream or a table. The catalogue is reduced and stored once, not per batch.
     """
-    timed = listens.select("user_id", "track_id", as_datetime(F.col("listen_time")).alias("time"))
-    events = with_event_time(timed.where(F.col("time").isNotNull()), "time", LATENESS)
+    events = with_event_time(timed_listens(listens).select("user_id", "track_id", "time"), "time", LATENESS)
     catalogue = materialise(listings_by(songs, "artists", "album_name"))
     return tumble(
-        enrich(events, catalogue, "track_id"),
+        lookup(events, catalogue, "track_id"),
         WINDOW,
         ["track_id", "artists", "album_name"],
         total_listens=F.sum(F.when(F.col("user_id").isNotNull(), F.col("listings")).otherwise(0)),
@@ -50,5 +50,5 @@ def start_song_metrics(
     catalogue = CsvFiles.at(spark, songs)
     if not catalogue.files:
         raise FileNotFoundError(f"No song catalogue in {songs}")
-    metrics = song_metrics(open_stream(spark, listens, LISTENS, pace, "json"), catalogue.read_by_name(SONGS))
+    metrics = song_metrics(open_stream(spark, listens, LISTEN_RECORDS, pace, "json"), catalogue.read_by_name(SONGS))
     return append_to_folder(metrics, output, checkpoint, pace)

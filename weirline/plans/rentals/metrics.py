@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weirline.functions.forms import as_time
 from weirline.functions.numbers import finite
 from weirline.functions.times import hours_between
+from weirline.operators.joins import lookup
 from weirline.session import cached
 from weirline.sources.catalog import as_struct
 from weirline.sources.csv_files import CsvFiles
@@ -44,7 +45,7 @@ def parse_rentals(rentals: DataFrame) -> DataFrame:
 def daily_metrics(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """Transactions, revenue and rental hours per start date."""
     per_day = (
-        rentals.join(users, "user_id", "left_semi")
+        lookup(rentals.select("user_id", "rental_date", "amount", "hours"), users, "user_id", "left_semi")
         .groupBy("rental_date")
         .agg(
             F.count("rental_date").alias("total_transactions"),
@@ -74,20 +75,32 @@ def user_metrics(rentals: DataFrame, users: DataFrame) -> DataFrame:
 
 def location_metrics(rentals: DataFrame, locations: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Revenue, transactions and distinct vehicles per pickup location."""
-    known = rentals.join(locations, "location_id", "left_semi").join(vehicles, "vehicle_id", "left_semi")
-    return known.groupBy("location_id").agg(
-        F.sum("amount").alias("location_total_revenue"),
-        F.count("*").alias("location_total_transactions"),
-        F.avg("amount").alias("average_transaction_amount_at_location"),
-        F.max("amount").alias("max_transaction_amount"),
-        F.min("amount").alias("min_transaction_amount"),
-        F.count_distinct("vehicle_id").alias("unique_vehicles_used_at_location"),
+    per_vehicle = rentals.groupBy("location_id", "vehicle_id").agg(
+        F.count("*").alias("rentals"),
+        F.count("amount").alias("priced"),
+        F.sum("amount").alias("revenue"),
+        F.max("amount").alias("most"),
+        F.min("amount").alias("least"),
     )
+    per_location = (
+        per_vehicle.join(vehicles.select("vehicle_id").distinct(), "vehicle_id")
+        .groupBy("location_id")
+        .agg(
+            F.sum("revenue").alias("location_total_revenue"),
+            F.sum("rentals").alias("location_total_transactions"),
+            F.try_divide(F.sum("revenue"), F.sum("priced")).alias("average_transaction_amount_at_location"),
+            F.max("most").alias("max_transaction_amount"),
+            F.min("least").alias("min_transaction_amount"),
+            F.count("*").alias("unique_vehicles_used_at_location"),
+        )
+    )
+    return per_location.join(locations.select("location_id").distinct(), "location_id")
 
 
 def vehicle_metrics(rentals: DataFrame, locations: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Revenue, transactions and mean rental hours per vehicle type."""
-    known = rentals.join(locations, "location_id", "left_semi").join(vehicles, "vehicle_id")
+    located = lookup(rentals.drop("user_id", "rental_date"), locations, "location_id", "left_semi")
+    known = lookup(located, vehicles, "vehicle_id", sampled=rentals)
     return known.groupBy("vehicle_type").agg(
         F.sum("amount").alias("type_total_revenue"),
         F.count("*").alias("type_total_transactions"),

@@ -69,7 +69,7 @@ def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = orders.groupBy(F.col("o_custkey").alias("customer_id")).agg(
         F.sum("revenue").alias("spending"), F.count("*").alias("total_orders")
     )
-    spending = F.col("spending").cast("double")
+    spending = F.col("spending") / 100
     return with_rank(materialise(customers), "spend_rank", [-F.col("spending")], dense=True).select(
         "customer_id",
         spending.alias("total_spending"),

@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.numbers import finite, sum_or_zero, to_cents
+from weirline.functions.numbers import MONEY, finite, sum_or_zero
 from weirline.functions.times import is_weekend
 from weirline.operators.columns import union_all
-from weirline.operators.joins import full_join
+from weirline.operators.joins import full_join, lookup
 from weirline.sources.catalog import load_table
 
 PRICE_AFTER_DISCOUNT = Decimal("0.9")
@@ -23,7 +23,7 @@ def order_line_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The discounted price comes twice: with half cents taken away from zero, and to the even cent.
     """
-    price = to_cents(F.col("p_retailprice"))
+    price = F.col("p_retailprice").try_cast(MONEY)
     discounted = price * F.lit(PRICE_AFTER_DISCOUNT)
     prices = load_table(spark, data_dir, "part").select(
         F.col("p_partkey").alias("l_partkey"),
@@ -34,8 +34,9 @@ def order_line_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = load_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), F.to_date("o_orderdate").alias("day")
     )
-    lines = load_table(spark, data_dir, "lineitem").join(dates, "l_orderkey", "left").join(prices, "l_partkey", "left")
-    return lines.select(
+    lines = load_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_quantity")
+    priced = lookup(lines, prices, "l_partkey", "left")
+    return lookup(priced, dates, "l_orderkey", "left", sampled=lines).select(
         "l_orderkey",
         "l_linenumber",
         "l_partkey",
@@ -55,7 +56,7 @@ def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, customers, lines, products = tables = _tables(spark, data_dir)
     placed = full_join(orders, customers, "o_custkey", "c_custkey")
     sold = full_join(lines, products, "l_partkey", "p_partkey")
-    return full_join(sold, placed, "l_orderkey", "o_orderkey").select(*[name for table in tables for name in table.columns])
+    return full_join(sold, placed, "l_orderkey", "o_orderkey", keys_from=lines).select(*[name for table in tables for name in table.columns])
 
 
 def order_details_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.numbers import sum_or_zero, to_cents
+from weirline.functions.numbers import hundredths, sum_or_zero
 from weirline.operators.ordered import with_position, with_rank
 from weirline.operators.top import top_k, top_k_per_group
 from weirline.plans.retail.revenue import revenue_per
@@ -23,24 +23,24 @@ def _product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of every sold product and its rank among all of them."""
     ranked = with_rank(materialise(_product_revenue(spark, data_dir)), "revenue_rank", [-F.col("revenue")])
-    return ranked.select("product_id", F.col("revenue").cast("double").alias("total_revenue"), "revenue_rank")
+    return ranked.select("product_id", (F.col("revenue") / 100).alias("total_revenue"), "revenue_rank")
 
 
 def product_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per product name, numbered from the best seller."""
     lines = load_table(spark, data_dir, "lineitem").groupBy(F.col("l_partkey").alias("product_id"))
-    sold = lines.agg(F.sum(to_cents(F.col("l_quantity"))).alias("units"))
+    sold = lines.agg(F.sum(hundredths(F.col("l_quantity"))).alias("units"))
     named = sold.join(_products(spark, data_dir).where(F.col("product_name").isNotNull()), "product_id")
     per_name = materialise(named.groupBy("product_name").agg(sum_or_zero("units").alias("units")))
     numbered = with_position(per_name, "position", [-F.col("units"), F.col("product_name")])
-    return numbered.select("product_name", F.col("units").cast("double").alias("total_quantity"), "position")
+    return numbered.select("product_name", (F.col("units") / 100).alias("total_quantity"), "position")
 
 
 def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product with the highest revenue in each category. Tied products all stay."""
     sold = _product_revenue(spark, data_dir).join(_products(spark, data_dir), "product_id")
     leaders = top_k_per_group(sold, ["category"], [F.desc("revenue")], 1)
-    return leaders.select("category", "product_id", "product_name", F.col("revenue").cast("double").alias("total_revenue"))
+    return leaders.select("category", "product_id", "product_name", (F.col("revenue") / 100).alias("total_revenue"))
 
 
 def priciest_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

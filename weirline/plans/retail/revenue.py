@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.numbers import finite, sum_or_zero, to_cents
+from weirline.functions.numbers import finite, hundredths, sum_or_zero
 from weirline.operators.columns import union_labelled
 from weirline.operators.custom import Values, reduce_by_key
 from weirline.operators.ordered import nulls_last, running_sum, with_running
@@ -12,16 +12,16 @@ from weirline.plans.retail.orders import UNPAID
 from weirline.sources.catalog import load_table, row_identity
 
 
-def line_amount() -> Column:
-    return to_cents(F.col("l_extendedprice"))
+def line_cents() -> Column:
+    return hundredths(F.col("l_extendedprice"))
 
 
 def revenue_per(items: DataFrame, key: str, alias: str) -> DataFrame:
-    """The lines reduced to one row per key, which is done before any join so that hot keys shrink."""
+    """The lines as one row per key, in cents. This comes before any join, so that hot keys shrink first."""
     return items.groupBy(F.col(key).alias(alias)).agg(
-        sum_or_zero(line_amount()).alias("revenue"),
+        sum_or_zero(line_cents()).alias("revenue"),
         F.count("*").alias("item_count"),
-        F.min(line_amount()).alias("min_subtotal"),
+        F.min(line_cents()).alias("min_subtotal"),
     )
 
 
@@ -31,12 +31,12 @@ def _order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, number of lines and smallest line of each order that has lines."""
-    known = _order_totals(spark, data_dir).join(load_table(spark, data_dir, "orders"), "o_orderkey", "left_semi")
+    known = _order_totals(spark, data_dir).join(load_table(spark, data_dir, "orders"), "o_orderkey")
     return known.select(
         F.col("o_orderkey").alias("order_id"),
-        F.col("revenue").cast("double").alias("total_revenue"),
+        (F.col("revenue") / 100).alias("total_revenue"),
         "item_count",
-        F.col("min_subtotal").cast("double"),
+        (F.col("min_subtotal") / 100).alias("min_subtotal"),
     )
 
 
@@ -44,7 +44,7 @@ def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, with or without lines, and their revenue per order status."""
     orders = load_table(spark, data_dir, "orders").join(_order_totals(spark, data_dir), "o_orderkey", "left")
     return orders.groupBy(F.col("o_orderstatus").alias("order_status")).agg(
-        F.count("*").alias("order_count"), sum_or_zero("revenue").cast("double").alias("total_revenue")
+        F.count("*").alias("order_count"), (sum_or_zero("revenue") / 100).alias("total_revenue")
     )
 
 
@@ -54,7 +54,7 @@ def monthly_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = dated.withColumn("month", F.trunc(F.to_date("o_orderdate"), "month"))
     unpaid = dated.where(F.col("o_orderstatus").isin(*UNPAID)).join(_order_totals(spark, data_dir), "o_orderkey")
     amounts = unpaid.select("month", "revenue").unionByName(dated.select("month"), allowMissingColumns=True)
-    months = amounts.groupBy("month").agg(sum_or_zero("revenue").cast("double").alias("outstanding_amount"))
+    months = amounts.groupBy("month").agg((sum_or_zero("revenue") / 100).alias("outstanding_amount"))
     return months.select(F.date_format("month", "yyyy-MM").alias("order_month"), "outstanding_amount")
 
 
@@ -64,12 +64,12 @@ def cumulative_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l_orderkey").alias("order_id"),
         F.col("l_linenumber").alias("line_number"),
         F.col("l_partkey").alias("product_id"),
-        line_amount().alias("subtotal"),
+        line_cents().alias("subtotal"),
         row_identity().alias("copy"),
     )
     item_order = [*nulls_last("line_number", "product_id", "subtotal"), F.col("copy")]
     totals = with_running(lines, ["order_id"], item_order, {"cumulative_revenue": running_sum(F.col("subtotal"))})
-    return totals.withColumns({name: F.col(name).cast("double") for name in ("subtotal", "cumulative_revenue")}).drop("copy")
+    return totals.withColumns({name: F.col(name) / 100 for name in ("subtotal", "cumulative_revenue")}).drop("copy")
 
 
 def combine_lines(left: Values, right: Values) -> Values:
@@ -79,13 +79,12 @@ def combine_lines(left: Values, right: Values) -> Values:
 
 def folded_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced lines folded by ``combine_lines`` for each order, and once more over all orders."""
-    lines = load_table(spark, data_dir, "lineitem").where(F.col("l_orderkey").isNotNull() & line_amount().isNotNull())
-    cents = (line_amount() * 100).cast("bigint")
+    lines = load_table(spark, data_dir, "lineitem").where(F.col("l_orderkey").isNotNull() & line_cents().isNotNull())
     tuples = lines.select(
         F.col("l_orderkey").alias("order_id"),
         F.lit(1).cast("bigint").alias("line_count"),
-        cents.alias("total_cents"),
-        cents.alias("min_cents"),
+        line_cents().alias("total_cents"),
+        line_cents().alias("min_cents"),
         (1 - F.zeroifnull(finite(F.col("l_discount")))).alias("kept_share"),
     )
     per_order = reduce_by_key(tuples, ["order_id"], combine_lines)

@@ -14,6 +14,7 @@ from weirline.plans.shop.validation import REQUIRED
 from weirline.session import cached, run_together
 from weirline.sources.landing import LandingFolder
 from weirline.sources.line_files import BUNDLE, LINES, PLAIN, read_lines
+from weirline.sources.scratch import scratch_scope
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -80,6 +81,7 @@ def parse_table(lines: DataFrame, table: str) -> DataFrame:
     return records.withColumn("order_date", F.to_date("created_at")) if spec.is_dated else records
 
 
+@scratch_scope()
 def load_lake_table(spark: SparkSession, table: str, landing: str, lake: str, quarantine: str, archive: str) -> int:
     """Create or upsert a lake table from the files waiting in ``<landing>/<table>``, and archive them.
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from weirline.functions.forms import as_datetime, as_number
 from weirline.functions.numbers import sum_or_zero
 from weirline.operators.file_checks import csv_lines_of, whole_records
+from weirline.operators.joins import lookup
 from weirline.plans.shop.validation import count_valid, file_verdicts, valid_lines, valid_plain_files
 from weirline.session import run_together
 from weirline.sources.landing import LandingFolder
 from weirline.sources.line_files import BUNDLE, PLAIN, read_lines, with_suffix
-from weirline.sources.scratch import materialise
+from weirline.sources.scratch import materialise, scratch_scope
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def _sales(
     """One row per order, date and the named attributes, with totals over the joined lines it stands for."""
     listings = products.groupBy("product_id", *of_product).agg(F.count("*").alias("listings"))
     sold = (
-        items.join(listings, "product_id")
+        lookup(items, listings, "product_id")
         .groupBy("order_id", *of_product)
         .agg(
             F.sum("listings").alias("item_lines"),
@@ -124,6 +125,7 @@ def summary_table(spark: SparkSession, output: str, summary: str) -> ParquetTabl
     return ParquetTable(spark, f"{output}/{summary}_summary", schema)
 
 
+@scratch_scope()
 def publish_summaries(
     spark: SparkSession, landing: str, output: str, archive: str, summaries: Sequence[str] = tuple(SUMMARIES)
 ) -> bool:

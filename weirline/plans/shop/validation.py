@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.file_checks import check_files, csv_lines_of
+from weirline.operators.joins import lookup
 from weirline.session import run_together
 from weirline.sources.catalog import load_table, table_path
 from weirline.sources.files import File, list_files, move_files
 from weirline.sources.line_files import BUNDLE, LINES, PLAIN, read_lines, with_suffix
-from weirline.sources.scratch import materialise, scratch_folder
+from weirline.sources.scratch import materialise, scratch_folder, scratch_scope
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -64,7 +65,7 @@ def count_valid(verdicts: DataFrame) -> dict[str, int]:
 
 
 def valid_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return lines.join(verdicts.where("is_valid"), "file_path", "left_semi")
+    return lookup(lines, verdicts.where("is_valid").select("file_path"), "file_path", "left_semi")
 
 
 def valid_plain_files(files: Sequence[File], verdicts: DataFrame) -> list[File]:
@@ -96,6 +97,7 @@ def verdict_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, VERDICTS)
 
 
+@scratch_scope()
 def promote_valid_files(spark: SparkSession, landing: str, ready: str, report: str) -> dict[str, int]:
     """Promote the valid landed files to ``<ready>/<dataset>`` and leave the others where they are.
 

@@ -112,7 +112,7 @@ FROM cells JOIN (SELECT DISTINCT column_name, value AS category FROM cells WHERE
 
 
 def _scaled(name: str, origin: str, divisor: str) -> str:
-    fitted = "(SELECT {} FROM (SELECT " + name + " AS x FROM accounts WHERE churn IN ('Yes', 'No')))"
+    fitted = "(SELECT {} FROM (SELECT " + name + "::DOUBLE AS x FROM accounts WHERE churn IN ('Yes', 'No')))"
     return f"({name} - {fitted.format(origin)}) / {fitted.format(f'if(min(x) = max(x), 1, {divisor})')}"
 
 

@@ -30,7 +30,7 @@ def examples(subscribers: DataFrame, label: Column, features: Features, test_sha
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category columns as codes in sorted order."""
     columns = ["contract", "workclass", "education", "occupation", "native_country"]
-    coded = with_label_codes(load_table(spark, data_dir, "subscribers"), columns)
+    coded = with_label_codes(load_table(spark, data_dir, "subscribers").select(KEY, *columns), columns)
     return coded.select(KEY, *[f"{name}_code" for name in columns])
 
 

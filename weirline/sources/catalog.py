@@ -32,8 +32,8 @@ def row_identity() -> Column:
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimiser drops from unions and joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
-    return spark.range(1).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in as_struct(schema)]
+    return spark.range(1).selectExpr(*columns).limit(0)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Schema) -> DataFrame:

@@ -26,26 +26,28 @@ class File:
         return posixpath.join(self.folder, self.name)
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def locate(spark: SparkSession, location: str):
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location in full, with its scheme."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it doesn't exist."""
-    system, path = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, in no order; none if it doesn't exist."""
+    system, path = locate(spark, folder)
+    if system.exists(path):
+        yield from (entry.getPath().getName() for entry in system.listStatus(path))
 
 
 def list_files(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "") -> list[File]:
@@ -53,7 +55,7 @@ def list_files(spark: SparkSession, location: str, suffix: str | tuple[str, ...]
 
     Like Spark, it passes over names that start with a dot or an underscore.
     """
-    system, root = _locate(spark, location)
+    system, root = locate(spark, location)
     if not system.exists(root):
         return []
     folder = system.makeQualified(root if system.getFileStatus(root).isDirectory() else root.getParent()).toString()
@@ -80,17 +82,17 @@ def reader_paths(files: Iterable[File]) -> list[str]:
 def move_files(spark: SparkSession, files: Iterable[File], folder: str) -> None:
     """Move files below ``folder`` under the same names. A name already taken there gets a number."""
     for file in files:
-        system, source = _locate(spark, file.path)
+        system, source = locate(spark, file.path)
         stem, extension = posixpath.splitext(posixpath.join(folder, file.name))
         candidates = (f"{stem}~{number}{extension}" if number else stem + extension for number in count())
-        _, target = _locate(spark, next(name for name in candidates if not exists(spark, name)))
+        _, target = locate(spark, next(name for name in candidates if not exists(spark, name)))
         system.mkdirs(target.getParent())
         if not system.rename(source, target):
             raise OSError(f"Could not move {file.path} to {target.toString()}")
 
 
 def _open(spark: SparkSession, location: str):
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     streams = spark._jvm.java.io
     return streams.BufferedReader(streams.InputStreamReader(system.open(path), "UTF-8"))
 
@@ -115,7 +117,7 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write a small settings or marker file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     output = system.create(path, True)
     try:
         output.write(text.encode())

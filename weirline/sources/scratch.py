@@ -3,11 +3,32 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.sources.files import locate
+
+
+class WorkFolder:
+    """A folder of this run's own, under a new random name. These are the only folders ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.spark = spark
+        self.name = f"{purpose}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        system, path = locate(self.spark, self.path)
+        system.delete(path, True)
+
+
+_made_in_scope: ContextVar[list[WorkFolder]] = ContextVar("made_in_scope")
+
 
 @cache
 def _local_root() -> str:
@@ -19,7 +40,7 @@ def _local_root() -> str:
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return f"{configured.rstrip('/')}/weirline-{context.applicationId}"
+        return f"{configured.rstrip('/')}/weirline"
     if context.master.startswith("local"):
         return _local_root()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
@@ -30,7 +51,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a session on a single machine may leave that unset. It then gets a temporary folder.
     """
-    return f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
+    folder = WorkFolder(spark, _shared_root(spark), purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated job made, once it is done with them.
+
+    Outside a scope they stay, since a DataFrame that was handed out may still read them.
+    """
+    made: list[WorkFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialise(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class Snapshots:
 
     def latest(self) -> DataFrame | None:
         """The newest snapshot that was written to its end, if there is one."""
-        for name in reversed(list_names(self.spark, self.folder)):
+        for name in sorted(list_names(self.spark, self.folder), reverse=True):
             if name.startswith(self.prefix) and exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 return self.spark.read.json(f"{self.folder}/{name}", schema=self.schema)
         return None

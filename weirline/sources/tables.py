@@ -1,21 +1,24 @@
 """Stored Parquet tables that take appends and keyed merges.
 
-A table has one writer at a time. Lost executors and failed jobs leave it as it was, because old
-files are replaced only once the new ones are complete. The commit that then swaps partitions is not
-atomic across them: readers that need snapshot isolation need a transactional table format.
+A merge never overwrites what it is reading. It writes the new rows to a staging folder beside the
+table, leaves a note saying which partitions they replace, and only then copies them in. If it stops
+before the note, the table is as it was. If it stops after, ``read`` shows the staged rows and the
+next write completes the copy. A table has one writer at a time.
 """
 
+import json
 import posixpath
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.merge import missing_rows, upsert
 from weirline.session import cached
 from weirline.sources.catalog import Schema, as_struct, empty_table
 from weirline.sources.files import exists, list_names, read_note, write_note
+from weirline.sources.scratch import WorkFolder
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -60,24 +63,30 @@ class ParquetTable:
         self.partition_by = partition_by
         self.rows_move = rows_move
         parent, name = posixpath.split(self.path)
-        self._spare = posixpath.join(parent, f"_{name}.spare", "rows")
-        self._spare_in_use = posixpath.join(parent, f"_{name}.spare", "in_use")
+        self._staging = posixpath.join(parent, f"_{name}.staging")
+        self._note = f"{self._staging}/pending.json"
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return any(not name.startswith((".", "_")) for name in list_names(self.spark, self._current_path()))
+        return self._has_files() or self._pending() is not None
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table that was never written has none."""
-        if not self.exists():
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self._current_path()).select(*self.schema.names)
+        rows = self._scan(self.path) if self._has_files() else empty_table(self.spark, self.schema)
+        if pending := self._pending():
+            staged = self._scan(f"{self._staging}/{pending['rows']}")
+            if self.partition_by is None:
+                return staged
+            rows = rows.where(~among(F.col(self.partition_by).cast("string"), pending["partitions"])).union(staged)
         return rows if partitions is None else rows.where(among(F.col(self.partition_by), partitions))
 
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows for the keys that make up the columns of ``wanted``."""
+        return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
+
     def append(self, rows: DataFrame) -> None:
-        if self._current_path() == self._spare:
-            self._publish_spare()
-        self._writer(rows).parquet(self.path, mode="append")
+        self._copy_in()
+        self._laid_out(rows).write.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key isn't stored yet. Nothing stored is rewritten."""
@@ -88,7 +97,7 @@ class ParquetTable:
         if not self.exists():
             self.append(combine(empty_table(self.spark, self.schema), source, keys))
         elif self.partition_by is None:
-            self._overwrite(combine(self.read(), source, keys))
+            self._replace(combine(self.read(), source, keys), partitions=())
         else:
             with cached(source):
                 touched = self.partitions_touched(source, keys)
@@ -98,48 +107,58 @@ class ParquetTable:
         """The partitions that the source's rows belong to, and those that hold their keys now."""
         places = source.select(self.partition_by)
         if self.rows_move:
-            stored = self.read().join(source.select(*keys).distinct(), list(keys), "left_semi")
-            places = stored.select(self.partition_by).union(places)
+            places = self.find(source.select(*keys)).select(self.partition_by).union(places)
         return self._partitions_of(places)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Any]) -> None:
         """Make ``rows`` the whole content of these partitions. The rows may be read from the table."""
-        if not partitions:
+        if partitions:
+            self._replace(rows, partitions)
+
+    def _replace(self, rows: DataFrame, partitions: Collection[Any]) -> None:
+        staged = WorkFolder(self.spark, self._staging, "rows")
+        self._laid_out(rows).write.parquet(staged.path)
+        self._copy_in()
+        write_note(self.spark, self._note, json.dumps({"rows": staged.name, "partitions": _as_text(partitions)}))
+        self._copy_in()
+        staged.remove()
+
+    def _copy_in(self) -> None:
+        """Carry out the replacement that the note describes, if there is one. Doing so twice is harmless."""
+        pending = self._pending()
+        if pending is None:
             return
-        emptied = set(partitions) - self._partitions_of(rows) if self.rows_move else set()
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        # A dynamic overwrite passes over a partition that gets no rows, so that one is written empty.
-        for value in emptied:
-            folder = f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
-            empty_table(self.spark, self.schema).drop(self.partition_by).write.parquet(folder, mode="overwrite")
+        staged = self._scan(f"{self._staging}/{pending['rows']}")
+        writer = staged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+        if self.rows_move:
+            # A dynamic overwrite passes over a partition that all rows have left, so that one is written empty.
+            for value in set(pending["partitions"]) - set(_as_text(self._partitions_of(staged))):
+                folder = f"{self.path}/{self.partition_by}={value or _NULL_PARTITION}"
+                staged.drop(self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
+        write_note(self.spark, self._note, "")
 
-    def _partitions_of(self, rows: DataFrame) -> set[Any]:
-        return set(rows.select(self.partition_by).distinct().toArrow().column(0).to_pylist())
+    def _pending(self) -> dict[str, Any] | None:
+        note = read_note(self.spark, self._note) if exists(self.spark, self._note) else ""
+        return json.loads(note) if note else None
+
+    def _has_files(self) -> bool:
+        return any(not name.startswith((".", "_")) for name in list_names(self.spark, self.path))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder).selectExpr(*self._typed_columns())
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing joins small partitions into few files and spreads a large one over many tasks.
         split = [self.partition_by] if self.partition_by else []
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return typed.hint("rebalance", *split).write.partitionBy(*split)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        """Replace an unsplit table by way of a spare copy beside it.
-
-        Spark empties an unsplit folder before it writes there. Until that write is through, the spare
-        copy is the table, also for the run that follows a stop.
-        """
-        if self._current_path() == self._spare:
-            self._writer(rows).parquet(self.path, mode="overwrite")
-            write_note(self.spark, self._spare_in_use, "")
-        else:
-            self._writer(rows).parquet(self._spare, mode="overwrite")
-            write_note(self.spark, self._spare_in_use, "yes")
-            self._publish_spare()
+        return rows.selectExpr(*self._typed_columns()).hint("rebalance", *split)
+
+    def _typed_columns(self) -> list[str]:
+        return [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+
+    def _partitions_of(self, rows: DataFrame) -> set[Any]:
+        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
-    def _publish_spare(self) -> None:
-        self.spark.read.schema(self.schema).parquet(self._spare).write.parquet(self.path, mode="overwrite")
-        write_note(self.spark, self._spare_in_use, "")
 
-    def _current_path(self) -> str:
-        marked = self.partition_by is None and exists(self.spark, self._spare_in_use)
-        return self._spare if marked and read_note(self.spark, self._spare_in_use) else self.path
+def _as_text(partitions: Collection[Any]) -> list[str | None]:
+    return [None if value is None else str(value) for value in partitions]

@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
+from weirline.functions.forms import matches
 from weirline.session import cached
 from weirline.sources.catalog import Schema, as_struct, empty_table
 from weirline.sources.files import exists
@@ -15,12 +17,22 @@ from weirline.streaming.runs import Pace, start
 log = logging.getLogger(__name__)
 
 OK = "ok"
+_FOLDER_NAME = "[ -~]{1,64}"
 
 
 def append_to_folder(
     rows: DataFrame, folder: str, checkpoint: str, pace: Pace, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append each row once to a Parquet folder. An aggregate's row comes when its window closes."""
+    """Append each row once to a Parquet folder. An aggregate's row comes when its window closes.
+
+    ``partition_by`` names text columns. A value that no file system can be trusted with as a folder
+    name, and that would stop the query for good, goes to the folder 'other' and is kept in the row.
+    """
+    for name in partition_by:
+        is_unfit = ~matches(F.col(name), _FOLDER_NAME)
+        rows = rows.withColumns(
+            {f"unfit_{name}": F.when(is_unfit, F.col(name)), name: F.when(is_unfit, "other").otherwise(F.col(name))}
+        )
     writer = rows.writeStream.format("parquet").option("path", folder).outputMode("append")
     return start(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, pace)
 
@@ -30,12 +42,14 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.parquet(f"{folder}/batch_id={batch_id}", mode="overwrite")
 
 
-def read_output(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """What a sink has written so far. The schema keeps partition values such as ``007`` as text."""
+def read_output(spark: SparkSession, folder: str, schema: Schema, partition_by: Sequence[str] = ()) -> DataFrame:
+    """What a sink has written so far, with partition values exactly as they were, ``007`` included."""
     columns = as_struct(schema)
     if not exists(spark, folder):
         return empty_table(spark, columns)
-    return spark.read.schema(columns).parquet(folder).select(*columns.names)
+    stored = StructType([*columns, *[StructField(f"unfit_{name}", StringType()) for name in partition_by]])
+    exact = [F.coalesce(f"unfit_{name}", name).alias(name) if name in partition_by else name for name in columns.names]
+    return spark.read.schema(stored).parquet(folder).select(*exact)
 
 
 def route_by_status(
