@@ -96,11 +96,8 @@ def test_records_split_as_the_csv_module_wrote_them(spark, records):
         csv.writer(line, lineterminator="\n").writerow(fields)
         return line.getvalue()[:-1]
 
-    def fields_of(record):
-        return F.transform(delimited.split_record(record), lambda field: delimited.unquote(field))
-
     records = [*records, ['"' * 50_000, "x," * 50_000]]
-    assert evaluate(spark, fields_of, map(written, records)) == records
+    assert evaluate(spark, delimited.split_record, map(written, records)) == records
 
 
 def test_base64_is_strict_and_unbroken(spark):

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import table, write_parquet
+from tests.support import rows_of, table, write_parquet
 from weirline.ml.clustering import k_means
 from weirline.ml.features import Features
 from weirline.ml.metrics import Outcomes
@@ -168,6 +168,16 @@ def test_k_means_finds_planted_groups_and_measures_from_their_means(spark):
     assert found["inertia"].unique() == pytest.approx([distances.sum()])
 
 
+def test_rows_that_are_all_alike_form_one_cluster(spark):
+    rows = table(spark, [(1, 5.0), (2, None)], "id int, x double")
+    assert rows_of(k_means(rows, "id", ["x"], k=2, seed=42)) == [(1, 0, 0.0, 0.0), (2, 0, 0.0, 0.0)]
+
+
+def test_training_needs_rows(spark):
+    with pytest.raises(ValueError, match="no rows to train on"):
+        fit_model(table(spark, [], "id int, x int, label int"), "id", Features(["x"]), tree())
+
+
 def test_outcomes_report_both_classes():
     outcomes = Outcomes(tp=3, fp=1, fn=2, tn=4)
     assert (outcomes.accuracy, outcomes.precision, outcomes.recall, outcomes.f1) == (0.7, 0.75, 0.6, 6 / 9)

@@ -18,12 +18,12 @@ from weirline.plans.quality import duckdb_sql as quality_sql
 from weirline.plans.quality import tables as table_checks
 from weirline.plans.retail import customers, details, orders, products, revenue
 from weirline.plans.retail import duckdb_sql as retail_sql
-from weirline.plans.shop import browsing, validation
+from weirline.plans.shop import browsing, lake, validation
 from weirline.plans.shop import duckdb_sql as shop_sql
 from weirline.plans.subscribers import cleaning, contract_rule, exploration, features
 from weirline.plans.subscribers import duckdb_sql as subscriber_sql
 from weirline.plans.trips import duckdb_sql as trip_sql
-from weirline.plans.trips import records
+from weirline.plans.trips import records, tracking
 
 REPORTS = {
     listings.listing_text_cleanup: apartment_sql.CLEAN_LISTING_TEXT,
@@ -73,6 +73,7 @@ REPORTS = {
     validation.shop_file_validation: shop_sql.FILE_VERDICTS,
     validation.shop_column_checks: shop_sql.COLUMN_CHECKS,
     validation.shop_readiness_gate: shop_sql.READINESS,
+    lake.shop_unsound_lines: shop_sql.UNSOUND_LINES,
     browsing.folder_union_by_name: shop_sql.ORDER_FILES_BY_NAME,
     browsing.latest_file_read: shop_sql.LATEST_FILE_LINES,
     cleaning.subscriber_record_rules: subscriber_sql.RECORD_RULES,
@@ -87,6 +88,9 @@ REPORTS = {
     features.scale_features: subscriber_sql.SCALED_FEATURES,
     contract_rule.confusion_matrix: subscriber_sql.CONFUSION_MATRIX,
     contract_rule.classification_report: subscriber_sql.CLASS_SCORES,
+    records.trip_record_decoding: trip_sql.RECORD_STATUSES,
+    records.trip_unmatched_ends: trip_sql.UNMATCHED_ENDS,
+    tracking.completed_trip_fares: trip_sql.COMPLETED_TRIP_FARES,
 }
 
 

@@ -83,3 +83,14 @@ def test_lake_rows_follow_their_date_and_bad_lines_are_quarantined(spark, tmp_pa
         ("orders/2024-06-01/a.csv", 3, "ragged line"),
         ("orders/2024-06-02/a.csv", 3, "user_id is no integer"),
     ]
+
+
+def test_an_undeclared_table_keeps_the_types_of_its_first_run(spark, tmp_path, land):
+    locations = places(tmp_path, "landing", "lake", "archive")
+    load = partial(lake.load_undeclared_table, spark, "till", ["id"], order_time="paid_at", **locations)
+    land({"till/1.csv": ["id,paid_at,total", "1,2024-06-01 10:00:00,1.5", "2,2024-06-01 11:00:00,2.5"]})
+    load()
+    land({"till/2.csv": ["total,id,paid_at", "3,1,2024-06-01 10:00:00", "4,1,2024-06-02 10:00:00"]})
+    load()
+    stored = spark.read.parquet(str(tmp_path / "lake" / "till")).select("id", "total", "order_date")
+    assert rows_of(stored) == [(1, 4.0, date(2024, 6, 2)), (2, 2.5, date(2024, 6, 1))]

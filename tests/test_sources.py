@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -53,10 +54,17 @@ def test_columns_line_up_by_name(spark, tmp_path):
     assert list(files.missing_columns(["id", "name"]).values()) == [["name"]]
 
 
+def test_the_latest_file_is_the_one_modified_last(spark, tmp_path):
+    for name, modified in {"a": 300, "b": 100}.items():
+        write_lines(tmp_path / f"{name}.csv", "name", name)
+        os.utime(tmp_path / f"{name}.csv", (modified, modified))
+    assert rows_of(CsvFiles.at(spark, str(tmp_path)).latest().read_inferred()) == [("a",)]
+
+
 @pytest.mark.parametrize(("last_value", "is_split"), [('"a ""b"""', True), ('"two\nlines"', False)])
 def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, tiny_splits, last_value, is_split):
     write_lines(tmp_path / "big.csv", "id,name", *[f"{at},name" for at in range(999)], f"999,{last_value}")
-    rows = CsvFiles(spark, list_files(spark, str(tmp_path)), split_bytes=2000).read_by_name("id int, name string")
+    rows = CsvFiles.at(spark, str(tmp_path)).read_by_name("id int, name string")
     assert (rows.rdd.getNumPartitions() > 1) == is_split
     assert [row[0] for row in rows_of(rows)] == list(range(1000))
 

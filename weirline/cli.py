@@ -63,6 +63,7 @@ JOBS = [
     validation.promote_valid_files,
     summaries.publish_summaries,
     lake.load_lake_table,
+    lake.load_undeclared_table,
     revenue.train_revenue_model,
     revenue.score_revenue,
     records.start_decoding,

@@ -14,13 +14,12 @@ _FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The fields of a record, without their outer quotes and with doubled quotes made single."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field without its outer quotes, and with its doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

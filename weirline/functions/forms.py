@@ -58,7 +58,10 @@ def read_as(text: Column, form: str) -> Column:
 
 def conforms(text: Column, form: str) -> Column:
     """Whether a field is of the named form. A missing one passes, unless it should be an integer."""
-    if form == "text":
-        return F.lit(True)
-    readable = read_as(text, form).isNotNull()
-    return readable if form == "integer" else text.isNull() | readable
+    if form == "integer":
+        return text.isNotNull() & matches(text, INTEGER)
+    if form == "number":
+        return text.isNull() | matches(text, NUMBER)
+    if form == "time":
+        return text.isNull() | (matches(text, TIME) & text.try_cast("date").isNotNull())
+    return F.lit(True)

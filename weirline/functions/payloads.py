@@ -35,7 +35,7 @@ def _quote_bare_numbers(document: Column) -> Column:
     The pattern costs more than the parsing, so it is spared where every colon leads from a key to text.
     """
     without_texts = F.replace(F.replace(document, F.lit('": "'), F.lit('"')), F.lit('":"'), F.lit('"'))
-    may_have_any = contains_any(without_texts, ['":', " :", "\t:", "\n:", "\r:"])
+    may_have_any = without_texts.contains('":') | contains_any(document, [" :", "\t:", "\n:", "\r:"])
     return F.when(may_have_any, F.regexp_replace(document, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(document)
 
 

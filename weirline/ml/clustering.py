@@ -18,28 +18,34 @@ def k_means(rows: DataFrame, key: str, columns: Sequence[str], *, k: int, seed:
     """Each row's ``cluster`` and ``squared_distance`` to that cluster's mean, and their sum, the ``inertia``.
 
     Missing values stand for their column's mean, and every column is scaled from 0 to 1. K-means finds
-    a local optimum, so the best of several ``starts`` is kept.
+    a local optimum, so the best of several ``starts`` is kept. Rows that are all alike form one cluster.
     """
+    scales = fit_scales(rows, columns)
     units = {
         name: F.zeroifnull(scale.to_unit(F.coalesce(finite(F.col(name)), F.lit(scale.mean))))
-        for name, scale in fit_scales(rows, columns).items()
+        for name, scale in scales.items()
     }
-    points = rows.select(key, *columns).withColumns(units).withColumn("features", array_to_vector(F.array(*columns)))
-    with cached(points.select("features")) as vectors:
-        attempts = [KMeans(k=k, seed=seed + start, maxIter=100, predictionCol="cluster") for start in range(starts)]
-        models = run_together(rows.sparkSession, [partial(attempt.fit, vectors) for attempt in attempts])
-    assigned = without_summary(min(models, key=lambda model: model.summary.trainingCost)).transform(points)
+    points = rows.select(key, *columns).withColumns(units)
+    if all(scale.minimum == scale.maximum for scale in scales.values()):
+        return points.selectExpr(key, "0 AS cluster", "0d AS squared_distance", "0d AS inertia")
+    assigned = _assign(points, columns, k, range(seed, seed + starts))
 
     # The model's centres are one step behind its last assignment, so the means are taken afresh.
-    clusters = (
-        assigned.groupBy("cluster")
-        .agg(F.array(*map(F.avg, columns)).alias("centre"), (sum(map(F.var_pop, columns)) * F.count("*")).alias("inertia"))
-        .collect()
-    )
-    centre = F.coalesce(*[F.when(F.col("cluster") == cluster.cluster, F.lit(cluster.centre)) for cluster in clusters])
+    means = F.array(*map(F.avg, columns)).alias("centre")
+    scatter = (sum(map(F.var_pop, columns)) * F.count("*")).alias("inertia")
+    clusters = assigned.groupBy("cluster").agg(means, scatter).collect()
+    centre = F.coalesce(*[F.when(F.col("cluster") == found.cluster, F.lit(found.centre)) for found in clusters])
     return assigned.withColumn("centre", centre).select(
         key,
         F.col("cluster").alias("cluster", metadata={}),
         sum((F.col(name) - F.col("centre")[at]) ** 2 for at, name in enumerate(columns)).alias("squared_distance"),
-        F.lit(sum(cluster.inertia for cluster in clusters)).alias("inertia"),
+        F.lit(sum(found.inertia for found in clusters)).alias("inertia"),
     )
+
+
+def _assign(points: DataFrame, columns: Sequence[str], k: int, seeds: Sequence[int]) -> DataFrame:
+    vectors = points.withColumn("features", array_to_vector(F.array(*columns)))
+    attempts = [KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster") for seed in seeds]
+    with cached(vectors.select("features")) as train:
+        models = run_together(points.sparkSession, [partial(attempt.fit, train) for attempt in attempts])
+    return without_summary(min(models, key=lambda model: model.summary.trainingCost)).transform(vectors)

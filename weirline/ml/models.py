@@ -72,6 +72,8 @@ def fit_models(train: DataFrame, key: str, features: Features, estimators: Mappi
     Each result scores raw rows without refitting anything, and can be saved and loaded by MLlib. The
     rows are laid out by their unique ``key``, so a recomputed partition draws the same bootstrap.
     """
+    if train.isEmpty():
+        raise ValueError("There are no rows to train on")
     spark = train.sparkSession
     laid_out = train.select(key, *features.names, "label").repartition(shuffle_partitions(spark), key).sortWithinPartitions(key)
     stages = fit_preprocessing(train, features)

@@ -5,14 +5,14 @@ starts with the name of the file's dataset. The headers are brought to the lines
 gathered in one task, however long it is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.delimited import split_record, unquote
+from weirline.functions.delimited import split_record
 from weirline.functions.forms import conforms, read_as
 from weirline.operators.columns import evaluate_once
 from weirline.operators.joins import lookup
@@ -38,22 +38,19 @@ def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     A value is null if its field is empty or the header lacks the name. ``has_<name>`` tells the two
     apart. ``is_ragged`` marks lines with another number of fields than the header.
     """
-    names = F.transform(split_record(F.col("line")), lambda field: unquote(field))
-    headers = lines.where(F.col("line_no") == 1).select("file_path", names.alias("names"))
+    fields = split_record(F.col("line"))
+    headers = lines.where(F.col("line_no") == 1).select("file_path", fields.alias("names"))
     layouts = headers.select(
         "file_path",
         F.size("names").alias("_width"),
-        *[(F.array_position("names", name) - 1).cast("int").alias(f"_at_{name}") for name in columns],
+        F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1).alias("_places"),
     )
-    fields = lookup(lines, layouts, "file_path", "left").withColumn("_fields", split_record(F.col("line")))
-    picked = fields.select(
+    return evaluate_once(lookup(lines, layouts, "file_path", "left"), _fields=fields).selectExpr(
         *lines.columns,
-        (F.size("_fields") != F.zeroifnull("_width")).alias("is_ragged"),
-        *[F.get("_fields", F.col(f"_at_{name}")).alias(name) for name in columns],
-        *[F.coalesce(F.col(f"_at_{name}") >= 0, F.lit(False)).alias(f"has_{name}") for name in columns],
+        "size(_fields) != coalesce(_width, 0) AS is_ragged",
+        *[f"nullif(get(_fields, _places[{at}]), '') AS `{name}`" for at, name in enumerate(columns)],
+        *[f"coalesce(_places[{at}] >= 0, false) AS `has_{name}`" for at, name in enumerate(columns)],
     )
-    values = {name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in columns}
-    return evaluate_once(picked, is_ragged=F.col("is_ragged"), **values)
 
 
 def whole_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -90,18 +87,25 @@ def check_files(lines: DataFrame, contracts: Mapping[str, Forms]) -> DataFrame:
     parsed = split_by_header(csv_lines_of(lines, *contracts), columns).withColumn("dataset", dataset_name())
     is_data = F.col("line_no") != 1
 
-    def breaks(name: str, form: str) -> Column:
-        applies = F.col("dataset").isin([dataset for dataset, required in contracts.items() if required.get(name) == form])
-        return applies & is_data & ~F.col("is_ragged") & F.col(f"has_{name}") & ~conforms(F.col(name), form)
+    # Every rule is tried on every file that has its column. Those of its own dataset are picked at the end.
+    examined = is_data & ~F.col("is_ragged")
+    faults = {
+        f"bad_{form}_{name}": examined & F.col(f"has_{name}") & ~conforms(F.col(name), form) for name, form in rules
+    }
+
+    def by_dataset(value: Callable[[Forms], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("dataset") == name, value(required)) for name, required in contracts.items()])
+
+    def any_fault(required: Forms) -> Column:
+        return reduce(or_, [F.col(f"bad_{form}_{name}") for name, form in required.items()])
 
-    faults = {f"bad_{form}_{name}": breaks(name, form) for name, form in rules}
     per_file = (
         parsed.withColumns(faults)
         .groupBy("file_path", "dataset")
         .agg(
             F.count_if(is_data).alias("data_lines"),
             F.count_if("is_ragged").alias("ragged_lines"),
-            F.count_if(reduce(or_, map(F.col, faults))).alias("bad_lines"),
+            F.count_if(by_dataset(any_fault)).alias("bad_lines"),
             *[F.count_if(fault).alias(fault) for fault in faults],
             *[F.bool_or(f"has_{name}").alias(f"has_{name}") for name in columns],
         )
@@ -115,13 +119,10 @@ def check_files(lines: DataFrame, contracts: Mapping[str, Forms]) -> DataFrame:
             F.when(F.col(f"has_{name}"), F.col(f"bad_{form}_{name}")).alias("bad_values"),
         )
 
-    verdicts = [
-        F.when(F.col("dataset") == dataset, F.array(*[verdict(*rule) for rule in required.items()]))
-        for dataset, required in contracts.items()
-    ]
+    verdicts = by_dataset(lambda required: F.array(*[verdict(*rule) for rule in required.items()]))
     missing = F.filter("columns", lambda column: ~column["is_present"])["column_name"]
     is_sound = (F.col("ragged_lines") == 0) & (F.col("bad_lines") == 0) & (F.size(missing) == 0)
-    return per_file.withColumn("columns", F.coalesce(*verdicts)).select(
+    return per_file.withColumn("columns", verdicts).select(
         "file_path",
         "dataset",
         "data_lines",

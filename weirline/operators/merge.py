@@ -18,6 +18,11 @@ def is_complete(columns: Sequence[str]) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in columns])
 
 
+def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make the job fail on a row with a null in its key, as a primary key would."""
+    return rows.withColumns({name: F.coalesce(name, F.raise_error(f"A row has no {name}")) for name in keys})
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that is greatest by ``order`` for each key. Nulls sort lowest, and null keys group.
 

@@ -4,14 +4,14 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import from_instant, on_day
-from weirline.operators.merge import earliest_per_key, keep_latest
+from weirline.operators.merge import earliest_per_key, keep_latest, require_keys
 from weirline.plans.flights.schemas import DAY_COLUMNS, KEY, TABLES
 from weirline.sources.catalog import as_struct, table_path
-from weirline.sources.csv_files import CsvFiles, write_csv
+from weirline.sources.csv_files import CsvFiles, line_place, write_csv
 from weirline.sources.database import Source, read_source_table
 from weirline.sources.landing import LandingFolder
 from weirline.sources.tables import ParquetTable
@@ -24,11 +24,6 @@ def source_table(spark: SparkSession, database: str, table: str) -> ParquetTable
     return ParquetTable(spark, table_path(database, table), TABLES[table])
 
 
-def _require_key(rows: DataFrame) -> DataFrame:
-    """Fail the load on a row without a flight id, as a primary key would."""
-    return rows.withColumn("flight_id", F.coalesce("flight_id", F.raise_error("A landed row has no flight_id")))
-
-
 def bulk_load(spark: SparkSession, table: str, files: str, database: str) -> None:
     """Load quoted CSV files by column position into a typed table whose primary key is ``flight_id``.
 
@@ -38,8 +33,7 @@ def bulk_load(spark: SparkSession, table: str, files: str, database: str) -> Non
     lines = CsvFiles.at(spark, files)
     if not lines.files:
         raise FileNotFoundError(f"No CSV file in {files}")
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = _require_key(lines.read_by_position(TABLES[table]).withColumn("place", place))
+    placed = require_keys(lines.read_by_position(TABLES[table]).select("*", line_place()), KEY)
     source_table(spark, database, table).insert_missing(earliest_per_key(placed, KEY, ["place"]), KEY)
 
 
@@ -73,7 +67,7 @@ def merge_into_lake(spark: SparkSession, table: str, landing: str, lake: str, ar
         raise ValueError(f"Extracts of {table} lack columns: {missing}")
     if extracts.files:
         landed_at = from_instant(F.col("_metadata.file_modification_time")).alias("landed_at")
-        rows = _require_key(extracts.read_by_name(f"{TABLES[table]}, extracted_at timestamp_ntz", landed_at))
+        rows = require_keys(extracts.read_by_name(f"{TABLES[table]}, extracted_at timestamp_ntz", landed_at), KEY)
         rows = rows.withColumn("extracted_at", F.coalesce("extracted_at", "landed_at")).drop("landed_at")
         if table in DAY_COLUMNS:
             rows = rows.withColumn("flight_date", F.to_date(DAY_COLUMNS[table]))

@@ -1,6 +1,7 @@
 """Checks on raw tables and files that nothing upstream enforces."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,10 @@ def key_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("check_name", checks)
 
 
-def inspect_csv(spark: SparkSession, files: str) -> DataFrame:
-    """The columns of unfamiliar CSV files with a header: the kind of their values, and how many are filled."""
-    return null_profile(CsvFiles.at(spark, files).read_inferred()).select(
+def inspect_csv(spark: SparkSession, files: str, which: Literal["all", "latest"] = "all") -> DataFrame:
+    """The columns of unfamiliar CSV files, or of the newest one: their kind, and how many are filled."""
+    found = CsvFiles.at(spark, files)
+    return null_profile((found.latest() if which == "latest" else found).read_inferred()).select(
         "column_name",
         "position",
         F.replace("column_kind", F.lit("float"), F.lit("number")).alias("inferred_kind"),

@@ -4,7 +4,9 @@ from weirline.functions.duckdb_sql import sql_integer, sql_number, sql_time
 from weirline.plans.shop.validation import REQUIRED
 
 _RULES = ", ".join(
-    f"('{dataset}', '{name}', '{form}')" for dataset, required in REQUIRED.items() for name, form in required.items()
+    f"('{dataset}', {place}, '{name}', '{form}')"
+    for dataset, required in REQUIRED.items()
+    for place, (name, form) in enumerate(required.items())
 )
 
 
@@ -26,9 +28,9 @@ records AS (
 )"""
 
 VERDICTS = f"""{RECORDS},
-rules(dataset, column_name, form) AS (VALUES {_RULES}),
+rules(dataset, place, column_name, form) AS (VALUES {_RULES}),
 cells AS (
-    SELECT file_path, line_no, column_name, form, fields[list_position(header, column_name)] AS cell
+    SELECT file_path, line_no, place, column_name, form, fields[list_position(header, column_name)] AS cell
     FROM records JOIN rules USING (dataset) WHERE NOT is_ragged AND list_contains(header, column_name)
 ),
 bad_cells AS (
@@ -84,3 +86,15 @@ SELECT * FROM (
     QUALIFY file_path = max(file_path) OVER (PARTITION BY dataset)
 ) WHERE line_no != 1
 """
+
+UNSOUND_LINES = f"""
+WITH {VERDICTS},
+problems AS (
+    SELECT file_path, line_no, (1, 0) AS urgency, 'ragged line' AS problem FROM records WHERE is_ragged
+    UNION ALL SELECT file_path, line_no, (2, place), 'no column ' || column_name
+              FROM records JOIN rules USING (dataset) WHERE NOT list_contains(header, column_name)
+    UNION ALL SELECT file_path, line_no, (3, place), column_name || ' is no ' || form FROM bad_cells
+)
+SELECT dataset, file_path, line_no, line, arg_min(problem, urgency) AS problem
+FROM problems JOIN verdicts USING (file_path) JOIN shop_file_lines USING (file_path, line_no) GROUP BY ALL
+"""

@@ -16,10 +16,11 @@ from weirline.functions.numbers import MONEY
 from weirline.operators.merge import keep_latest, patch_fields
 from weirline.plans.trips.records import END, END_AMOUNTS, REJECT_COLUMNS, START, TRIP_RECORDS, decode_trips
 from weirline.session import cached
+from weirline.sources.catalog import load_table
 from weirline.sources.snapshots import Snapshots
 from weirline.sources.tables import ParquetTable, among
 from weirline.streaming.runs import Pace, Records, open_stream
-from weirline.streaming.sinks import route_by_status
+from weirline.streaming.sinks import OK, route_by_status
 
 KEY = ["trip_id"]
 START_FIELDS = ["pickup_datetime", "pickup_zone", "estimated_fare_amount"]
@@ -155,3 +156,12 @@ def start_trip_tracking(
 
     decoded = decode_trips(open_stream(spark, records, TRIP_RECORDS, pace, "parquet"))
     return route_by_status(decoded, store, rejects=rejects, reject_columns=REJECT_COLUMNS, checkpoint=checkpoint, pace=pace)
+
+
+def completed_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fares of only the trips that have ended, from all stored records in one batch.
+
+    The live summary counts open trips with a fare of 0, which drags its minimum and mean down.
+    """
+    updates = trip_updates(decode_trips(load_table(spark, data_dir, "trip_records")).where(F.col("status") == OK))
+    return daily_fares(started_trips(apply_updates(updates.limit(0), updates)), completed_only=True)

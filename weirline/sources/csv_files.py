@@ -22,9 +22,6 @@ from weirline.sources.files import File, list_files, read_first_line, reader_pat
 READ_OPTIONS = {"escape": '"', "nullValue": "\uffff\ufffe"}
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# A file up to this size is read by one task in any case.
-SPLIT_BYTES = 64 << 20
-
 
 def write_csv(rows: DataFrame, folder: str, *, header: bool = True, partition_by: str | None = None) -> None:
     """Replace a folder with CSV files. With ``partition_by``, replace only the subfolders that get rows.
@@ -40,19 +37,27 @@ def write_csv(rows: DataFrame, folder: str, *, header: bool = True, partition_by
     writer.options(**WRITE_OPTIONS).csv(folder, mode="overwrite", header=header)
 
 
+def line_place() -> Column:
+    """A column ``place`` that orders freshly read rows by file path, and within a file by line."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+
+
 class CsvFiles:
     """A fixed set of CSV files. Files that land after it was made are not part of it."""
 
-    def __init__(self, spark: SparkSession, files: Sequence[File], *, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, files: Sequence[File]):
         self.spark = spark
         self.files = [file for file in files if file.size]
-        self.split_bytes = split_bytes
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "CsvFiles":
         """Every ``.csv`` file below a folder, or the one file named."""
         return cls(spark, list_files(spark, location, ".csv"))
 
+    def latest(self) -> "CsvFiles":
+        """Only the most recently modified file. Of equally recent ones, the last by name."""
+        return CsvFiles(self.spark, sorted(self.files, key=lambda file: (file.modified_ms, file.name))[-1:])
+
     @cached_property
     def by_header(self) -> dict[tuple[str, ...], list[File]]:
         """The files, grouped by the column names on their first line."""
@@ -113,7 +118,10 @@ class CsvFiles:
 
     def _should_split(self, files: Sequence[File]) -> bool:
         """Whether some file is worth dividing among tasks, and no line ends inside a quoted field."""
-        if all(file.size <= self.split_bytes for file in files):
+        settings = self.spark._jconf
+        even_share = sum(file.size for file in files) / self.spark.sparkContext.defaultParallelism
+        task_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), even_share))
+        if all(file.size <= 2 * task_bytes for file in files):
             return False
         quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
         return self.spark.read.text(reader_paths(files)).where(quotes % 2 == 1).count() == 0
