@@ -14,10 +14,28 @@ import pyarrow.parquet as pq
 
 from tests.support import encoded
 
-AWKWARD_TEXTS = ["", " ", " pad ", 'a "b"', "a,b", "two\nlines", "cr\r\nlf", "back\\", "\u00e9\U0001f600", "\uffee", "NULL", "#x"]
+AWKWARD_TEXTS = [
+    "",
+    " ",
+    " pad ",
+    'a "b"',
+    "a,b",
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\",
+    "\u00e9\U0001f600",
+    "\uffee",
+    "NULL",
+    "#x",
+]
 AWKWARD_NUMBERS = [float("nan"), float("inf"), float("-inf"), 0.0, -2.5, 0.125]
 # The first falls into the hour that New York skips in spring.
-AWKWARD_TIMES = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59), datetime(2024, 6, 6), datetime(2024, 6, 7)]
+AWKWARD_TIMES = [
+    datetime(2024, 3, 10, 2, 30),
+    datetime(1969, 12, 31, 23, 59, 59),
+    datetime(2024, 6, 6),
+    datetime(2024, 6, 7),
+]
 
 # For each table: the columns left intact, those that get a hot value, and whether rows may repeat.
 RULES = {
@@ -37,7 +55,16 @@ RULES = {
     "events": (["event_id"], [], True),
 }
 
-BROKEN_DOCUMENTS = ['{"a": "b"} and more', '{"a": 1}{"b": 2}', "{'a': 'b'}", '[{"a": "b"}]', "null", "7", '{"a": 01}', " {} "]
+BROKEN_DOCUMENTS = [
+    '{"a": "b"} and more',
+    '{"a": 1}{"b": 2}',
+    "{'a': 'b'}",
+    '[{"a": "b"}]',
+    "null",
+    "7",
+    '{"a": 01}',
+    " {} ",
+]
 TRIPS = [
     ("trip_end", {"trip_id": "early", "fare_amount": "10.005", "payment_type": "card"}),
     ("trip_start", {"trip_id": "early", "estimated_fare_amount": 12345678.5, "pickup_datetime": "2024-06-02 01:00:00"}),
@@ -59,7 +86,14 @@ CLICKS = [
     {"id": -7, "traffic_source": "google Email Bing", "browser": "ipad"},
 ]
 READINGS = [
-    {"hour": "07:00:00", "signal": 12, "precission": 12345678.25, "postal_code": 7, "operator": "a\nb", "provider": "a=b%"},
+    {
+        "hour": "07:00:00",
+        "signal": 12,
+        "precission": 12345678.25,
+        "postal_code": 7,
+        "operator": "a\nb",
+        "provider": "a=b%",
+    },
     {"hour": "07:00:01", "signal": "3", "postal_code": "9" * 300, "provider": "m\u00f3vil"},
     {"hour": "7:00:00", "signal": "1"},
     {"hour": "24:00:00", "signal": "1"},
@@ -83,7 +117,13 @@ SHOP_FILES = {
     "orders/2024-06-21/headless.csv": {2: "1,2,x,2024-06-01,1", 3: "1"},
     "products/2024-06-21/bare.csv": {1: "id,sku,cost,category,name,retail_price,department"},
     "returns/2024-06-21/unknown.csv": {1: "id", 2: "1"},
-    "purchase_history/2024-06-22/edge.csv": {1: "total_amount_spent,user_id", 2: "100.99,1", 3: "101,2", 4: "1e9,3", 5: "-500,4"},
+    "purchase_history/2024-06-22/edge.csv": {
+        1: "total_amount_spent,user_id",
+        2: "100.99,1",
+        3: "101,2",
+        4: "1e9,3",
+        5: "-500,4",
+    },
 }
 
 
@@ -134,9 +174,13 @@ def _extra_rows(table: str, rows: list[dict]) -> list[dict]:
         ]
     if table == "trip_records":
         records = [{"stream_name": name, "data": encoded(payload)} for name, payload in TRIPS]
-        records += [{"stream_name": "trip_end", "data": data} for data in [*map(encoded, BROKEN_DOCUMENTS), "e30", "//79"]]
+        records += [
+            {"stream_name": "trip_end", "data": data} for data in [*map(encoded, BROKEN_DOCUMENTS), "e30", "//79"]
+        ]
     elif table == "click_records":
-        records = [{"record_id": f"odd{at}", "data": encoded(sent)} for at, sent in enumerate(CLICKS + BROKEN_DOCUMENTS)]
+        records = [
+            {"record_id": f"odd{at}", "data": encoded(sent)} for at, sent in enumerate(CLICKS + BROKEN_DOCUMENTS)
+        ]
     elif table == "coverage_logs":
         records = [{"payload": payload} for payload in [*map(json.dumps, READINGS), *BROKEN_DOCUMENTS]]
     else:

@@ -109,5 +109,7 @@ def places(folder: Path, *names: str) -> dict[str, str]:
 @contextmanager
 def stopping_at(owner, name: str) -> Iterator[None]:
     """Expect the block to reach this function, and make the run stop there."""
-    with patch.object(owner, name, side_effect=RuntimeError("stopped here")), pytest.raises(Exception, match="stopped here"):
+    with patch.object(owner, name, side_effect=RuntimeError("stopped here")), pytest.raises(
+        Exception, match="stopped here"
+    ):
         yield

@@ -25,7 +25,9 @@ def viewing(user: int | None, day: int | None, flag: str = "N", recorded: int =
 
 def source(spark, *viewings: tuple, price: int = 100, modified: int = 1) -> dict:
     rows = {
-        "apartments": [{"id": 1, "title": f"At {price}", "price": Decimal(price), "last_modified_timestamp": june(modified)}],
+        "apartments": [
+            {"id": 1, "title": f"At {price}", "price": Decimal(price), "last_modified_timestamp": june(modified)}
+        ],
         "apartment_attributes": [{"id": 1, "fee": Decimal(5)}, {"id": 2}],
         VIEWINGS: viewings,
     }
@@ -38,7 +40,9 @@ def landed_users(spark, folder: str) -> list[int]:
 
 def test_the_bookmark_is_the_greatest_time_and_moves_only_after_the_write(spark, tmp_path):
     database = embedded_database(spark)
-    extract = partial(raw_zone.extract_table, spark, VIEWINGS, "incremental", database, **places(tmp_path, "landing", "control"))
+    extract = partial(
+        raw_zone.extract_table, spark, VIEWINGS, "incremental", database, **places(tmp_path, "landing", "control")
+    )
 
     def run() -> tuple:
         state = extract()
@@ -55,7 +59,9 @@ def test_the_bookmark_is_the_greatest_time_and_moves_only_after_the_write(spark,
 
 def test_a_table_without_a_load_column_is_not_incremental(spark, tmp_path):
     with pytest.raises(ValueError, match="no load column"):
-        raw_zone.extract_table(spark, "apartment_attributes", "incremental", source(spark), **places(tmp_path, "landing", "control"))
+        raw_zone.extract_table(
+            spark, "apartment_attributes", "incremental", source(spark), **places(tmp_path, "landing", "control")
+        )
 
 
 def test_extracting_a_day_replaces_only_its_folder(spark, tmp_path):
@@ -91,7 +97,13 @@ def test_updated_facts_keep_their_id_and_new_ones_get_higher_ids(spark, tmp_path
     before = load(viewing(1, 1), viewing(2, 2), viewing(3, 2), viewing(None, 2), price=100)
     later = [viewing(1, 1, "Y"), viewing(2, 2, "Y"), viewing(4, 2, "y"), viewing(5, 3)]
     after = load(*later, price=200)
-    assert [row[:3] for row in after] == [(1, False, 100), (2, True, 200), (3, False, 100), (4, False, 200), (5, False, 200)]
+    assert [row[:3] for row in after] == [
+        (1, False, 100),
+        (2, True, 200),
+        (3, False, 100),
+        (4, False, 200),
+        (5, False, 200),
+    ]
     old_ids, ids = [row[3] for row in before], [row[3] for row in after]
     assert ids[:3] == old_ids and min(ids[3:]) > max(old_ids) and len(set(ids)) == 5 and min(ids) > 0
     assert load(*later, price=200) == after
@@ -116,4 +128,6 @@ def test_a_failed_stage_leaves_the_bookmarks_and_the_next_run_completes_the_load
         ("raw_viewings", 3, june(4)),
     ]
     assert rows_of(StarSchema(spark, folder).dim_apartments.read().select("title")) == [("At 200",)]
-    assert rows_of(raw_zone.raw_table(spark, folder, "apartments").read().select("last_modified_timestamp")) == [(june(9),)]
+    assert rows_of(
+        raw_zone.raw_table(spark, folder, "apartments").read().select("last_modified_timestamp")
+    ) == [(june(9),)]

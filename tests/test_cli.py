@@ -11,13 +11,25 @@ def run(spark, *words) -> int:
 
 
 def test_a_report_takes_its_parameters_as_options(spark, small_tables, tmp_path):
-    assert run(spark, "retail", "priciest-products", "--data-dir", small_tables, "--k", 2, "--save", tmp_path / "out") == 0
+    assert run(
+        spark, "retail", "priciest-products", "--data-dir", small_tables, "--k", 2, "--save", tmp_path / "out"
+    ) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
 def test_a_streaming_job_is_awaited(spark, small_tables, tmp_path):
     records = table_as_records(small_tables, "click_records")
-    run(spark, "clicks", "start-enrichment", "--records", records, "--output", tmp_path / "out", "--checkpoint", tmp_path / "cp")
+    run(
+        spark,
+        "clicks",
+        "start-enrichment",
+        "--records",
+        records,
+        "--output",
+        tmp_path / "out",
+        "--checkpoint",
+        tmp_path / "cp",
+    )
     assert spark.read.parquet(str(tmp_path / "out")).count() == spark.read.parquet(records).count()
 
 
@@ -32,7 +44,9 @@ def test_dates_are_parsed():
 
 
 def test_log_levels_are_counted_from_files(spark, tmp_path):
-    write_lines(tmp_path / "logs" / "a" / "app.log", "INFO: up", "INFO: at: noon", "info: quiet", "ERROR: down", "no level")
+    write_lines(
+        tmp_path / "logs" / "a" / "app.log", "INFO: up", "INFO: at: noon", "info: quiet", "ERROR: down", "no level"
+    )
     run(spark, "quality", "count-log-files", "--logs", tmp_path / "logs", "--save", tmp_path / "out")
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("ERROR", 1), ("INFO", 2), ("WARNING", 0)]
 

@@ -14,27 +14,38 @@ def click_rows(*payloads: dict | str, batch: str = "r") -> list[tuple]:
 
 
 def test_a_click_becomes_one_quoted_line(spark):
-    sent = '{"id": 1.50, "user_id": null, "city": " \\"Old\\" Town", "browser": "Surf (iPad)", "traffic_source": "Bing"}'
+    sent = (
+        '{"id": 1.50, "user_id": null, "city": " \\"Old\\" Town", "browser": "Surf (iPad)", "traffic_source": "Bing"}'
+    )
     line = '"1.50","","",""," ""Old"" Town","","Surf (iPad)","Yes","Bing","Search Engine","",""\n'
     failing = ["not json", {"browser": None}, {"traffic_source": 5}]
     results = rows_of(enrichment.enriched_lines(table(spark, click_rows(sent, *failing), CLICK_RECORDS)))
-    assert [row[1:] for row in results] == [("Ok", encoded(line)), *[("ProcessingFailed", encoded(bad)) for bad in failing]]
+    assert [row[1:] for row in results] == [
+        ("Ok", encoded(line)),
+        *[("ProcessingFailed", encoded(bad)) for bad in failing],
+    ]
 
 
 def test_the_first_matching_traffic_category_counts(spark):
     categories = {"Google Email": "Search Engine", "YouTube": "Social Media", "Email news": "Email", "google": "Direct"}
     records = table(spark, click_rows(*[{"traffic_source": source} for source in categories]), CLICK_RECORDS)
-    assert dict(rows_of(enrichment.classify_clicks(records).select("traffic_source", "traffic_source_category"))) == categories
+    assert dict(
+        rows_of(enrichment.classify_clicks(records).select("traffic_source", "traffic_source_category"))
+    ) == categories
 
 
 def test_both_deliveries_resume_without_repeats(spark, tmp_path):
     for batch, payloads in {"a": [{"id": " 1 "}, {"id": "x-1"}], "b": [{"id": 2, "user_id": ""}]}.items():
         write_parquet(tmp_path / "records" / f"{batch}.parquet", click_rows(*payloads, batch=batch), CLICK_RECORDS)
         load = enrichment.start_event_load(spark, **places(tmp_path, "records", "table", "rejects", "checkpoint"))
-        lines = enrichment.start_enrichment(spark, **places(tmp_path, "records", "output"), checkpoint=str(tmp_path / "other"))
+        lines = enrichment.start_enrichment(
+            spark, **places(tmp_path, "records", "output"), checkpoint=str(tmp_path / "other")
+        )
         await_all([load, lines])
     assert rows_of(read_output(spark, str(tmp_path / "table"), "id bigint, user_id bigint")) == [(1, None), (2, None)]
-    assert rows_of(read_output(spark, str(tmp_path / "rejects"), "record_id string, status string")) == [("a1", "bad_id")]
+    assert rows_of(
+        read_output(spark, str(tmp_path / "rejects"), "record_id string, status string")
+    ) == [("a1", "bad_id")]
     assert rows_of(read_output(spark, str(tmp_path / "output"), "record_id string")) == [("a0",), ("a1",), ("b0",)]
 
 
@@ -43,7 +54,9 @@ def test_offers_use_the_history_as_it_is_at_each_batch(spark, tmp_path):
         write_lines(tmp_path / "landing" / "purchase_history" / f"{batch}.csv", "user_id,total_amount_spent", *history)
         clicks = click_rows(*[{"user_id": user} for user in ("1", "2", "3", "3", 3, "3 ")], "broken", batch=batch)
         write_parquet(tmp_path / "records" / f"{batch}.parquet", clicks, CLICK_RECORDS)
-        await_all([offers.start_offers(spark, **places(tmp_path, "records", "landing", "output", "rejects", "checkpoint"))])
+        await_all(
+            [offers.start_offers(spark, **places(tmp_path, "records", "landing", "output", "rejects", "checkpoint"))]
+        )
         return rows_of(read_output(spark, str(tmp_path / "output"), offers.MESSAGES))
 
     first = [("3", '{"user_id":"3","discount_percentage":30}', record) for record in ("a2", "a3")]

@@ -20,7 +20,9 @@ def send(spark, tmp_path):
     numbers = count(1)
 
     def land(*readings: tuple[str, str]) -> None:
-        payloads = [json.dumps({"hour": f"{at}:00", "signal": value, "precission": value, **AREA}) for at, value in readings]
+        payloads = [
+            json.dumps({"hour": f"{at}:00", "signal": value, "precission": value, **AREA}) for at, value in readings
+        ]
         rows = [(next(numbers), datetime(2023, 1, 1), payload) for payload in payloads]
         write_parquet(tmp_path / "logs" / f"{rows[0][0]}.parquet", rows, COVERAGE_LOGS)
 
@@ -44,7 +46,9 @@ def test_open_windows_keep_their_state_across_a_restart(spark, tmp_path, send):
 def test_readings_for_a_closed_window_are_dropped_and_reported(spark, tmp_path, send):
     def run(*times: str) -> int:
         send(*[(at, "1") for at in times])
-        return await_all(aggregates.start_coverage(spark, **places(tmp_path, "logs", "output", "checkpoint"), tables=["volume"]))
+        return await_all(
+            aggregates.start_coverage(spark, **places(tmp_path, "logs", "output", "checkpoint"), tables=["volume"])
+        )
 
     assert [run("10:00", "10:30"), run("10:01", "10:25", "10:36")] == [0, 1]
     stored = aggregates.coverage_table(spark, str(tmp_path / "output"), "volume")
@@ -54,7 +58,9 @@ def test_readings_for_a_closed_window_are_dropped_and_reported(spark, tmp_path,
 def test_one_failure_stops_the_other_live_queries(spark, tmp_path, send):
     send(("10:00", "1"))
     live = Pace(live=True)
-    healthy = aggregates.start_coverage(spark, **places(tmp_path, "logs", "output", "checkpoint"), tables=["gps"], pace=live)
+    healthy = aggregates.start_coverage(
+        spark, **places(tmp_path, "logs", "output", "checkpoint"), tables=["gps"], pace=live
+    )
     doomed = open_stream(spark, str(tmp_path / "logs"), COVERAGE_LOGS, live, "parquet").select(
         F.raise_error("made to fail").cast("int").alias("never")
     )

@@ -31,7 +31,10 @@ def test_daily_extracts_flow_into_the_lake(spark, tmp_path):
     merge = partial(loads.merge_into_lake, spark, "flights", **places(tmp_path, "landing", "lake", "archive"))
 
     def extract(day: int, *flights: tuple) -> None:
-        rows = [{"flight_id": name, "gate": gate, "created_at": datetime(2024, 6, created)} for name, gate, created in flights]
+        rows = [
+            {"flight_id": name, "gate": gate, "created_at": datetime(2024, 6, created)}
+            for name, gate, created in flights
+        ]
         source = {"flights": table(spark, rows, TABLES["flights"])}
         loads.extract_day(spark, "flights", date(2024, 6, day), source, str(tmp_path / "landing"))
 
@@ -42,7 +45,9 @@ def test_daily_extracts_flow_into_the_lake(spark, tmp_path):
         merge()
     merge()
 
-    stored = loads.lake_table(spark, str(tmp_path / "lake"), "flights").read().select("flight_id", "gate", "flight_date")
+    stored = loads.lake_table(spark, str(tmp_path / "lake"), "flights").read().select(
+        "flight_id", "gate", "flight_date"
+    )
     assert rows_of(stored) == [("F1", None, date(2024, 6, 2)), ("F2", "", date(2024, 6, 1))]
     assert names_below(tmp_path / "landing") == []
 

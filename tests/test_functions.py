@@ -55,12 +55,18 @@ def test_times_are_converted_to_utc(spark):
 def test_instants_ignore_the_session_zone(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30)
     check(spark, times.epoch_seconds, {skipped_in_new_york: 1710037800}, "timestamp_ntz")
-    there_and_back = evaluate(spark, lambda x: times.from_instant(times.to_instant(x)), [skipped_in_new_york], "timestamp_ntz")
+    there_and_back = evaluate(
+        spark, lambda x: times.from_instant(times.to_instant(x)), [skipped_in_new_york], "timestamp_ntz"
+    )
     assert there_and_back == [skipped_in_new_york]
 
 
 def test_periods_include_their_start_only(spark):
-    edges = {datetime(1997, 12, 31): True, datetime(1997, 12, 31, 23, 59, 59, 999999): True, datetime(1998, 1, 1): False}
+    edges = {
+        datetime(1997, 12, 31): True,
+        datetime(1997, 12, 31, 23, 59, 59, 999999): True,
+        datetime(1998, 1, 1): False,
+    }
     check(spark, lambda x: times.on_day(x, date(1997, 12, 31)), edges, "timestamp_ntz")
     check(spark, lambda x: times.in_month(x, 1997, 12), edges, "timestamp_ntz")
 
@@ -79,7 +85,12 @@ def test_non_finite_numbers_are_missing(spark, expression):
 
 
 def test_bands_include_their_upper_edge(spark):
-    check(spark, lambda x: numbers.band_number(x, [0, 25, 100]), {0: None, 1: 0, 25: 0, 26: 1, 101: None, None: None}, "int")
+    check(
+        spark,
+        lambda x: numbers.band_number(x, [0, 25, 100]),
+        {0: None, 1: 0, 25: 0, 26: 1, 101: None, None: None},
+        "int",
+    )
 
 
 def test_text_helpers(spark):
@@ -102,7 +113,11 @@ def test_records_split_as_the_csv_module_wrote_them(spark, records):
 
 def test_base64_is_strict_and_unbroken(spark):
     long_text = "é" * 300
-    check(spark, payloads.decode_base64, {encoded(long_text): long_text, "e30": None, "e3 0=": None, "%%": None, "//79": None})
+    check(
+        spark,
+        payloads.decode_base64,
+        {encoded(long_text): long_text, "e30": None, "e3 0=": None, "%%": None, "//79": None},
+    )
     check(spark, payloads.encode_base64, {long_text: encoded(long_text)})
 
 
@@ -111,9 +126,13 @@ def documents(draw) -> str:
     """JSON objects in various spacings, some with a made-up fault put in."""
     values = awkward_text | st.none() | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
     separators = draw(st.sampled_from([(", ", ": "), (",", ":"), (" ,", " : "), (",\n", "\t:")]))
-    document = json.dumps(draw(st.dictionaries(awkward_text, values, max_size=4)), separators=separators, ensure_ascii=False)
+    document = json.dumps(
+        draw(st.dictionaries(awkward_text, values, max_size=4)), separators=separators, ensure_ascii=False
+    )
     at = draw(st.integers(0, len(document)))
-    return draw(st.sampled_from([document, document, document[:at], document[:at] + draw(awkward_text) + document[at:]]))
+    return draw(
+        st.sampled_from([document, document, document[:at], document[:at] + draw(awkward_text) + document[at:]])
+    )
 
 
 @few_examples
@@ -131,6 +150,15 @@ def test_objects_parse_as_the_json_module_reads_them(spark, texts):
 
 
 def test_json_text_is_told_from_bare_values(spark):
-    written = {'"5"': True, "5": False, '"true"': True, "true": False, '"[1]"': True, "[1]": False, "null": False, '"x"': True}
+    written = {
+        '"5"': True,
+        "5": False,
+        '"true"': True,
+        "true": False,
+        '"[1]"': True,
+        "[1]": False,
+        "null": False,
+        '"x"': True,
+    }
     cases = {f'{{"a": {value}}}': is_text for value, is_text in written.items()} | {"{}": False, "broken": False}
     check(spark, lambda x: payloads.is_json_text(x, payloads.json_object(x), "a"), cases)

@@ -76,7 +76,9 @@ def test_the_line_is_the_least_squares_line(spark, planted):
     train, test = split(scored, 0.3)
     line = np.polyfit(train["tenure"], train["monthly_charges"], 1)
     assert scored["prediction"].to_numpy() == pytest.approx(np.polyval(line, scored["tenure"]), rel=1e-9)
-    assert scored["test_rmse"].unique() == pytest.approx([((test["prediction"] - test["monthly_charges"]) ** 2).mean() ** 0.5])
+    assert scored["test_rmse"].unique() == pytest.approx(
+        [((test["prediction"] - test["monthly_charges"]) ** 2).mean() ** 0.5]
+    )
 
 
 def test_a_constant_feature_predicts_the_mean(spark):
@@ -88,7 +90,9 @@ def test_a_constant_feature_predicts_the_mean(spark):
 @pytest.mark.parametrize("label", [0, 1])
 @pytest.mark.parametrize("estimator", [logistic, tree, forest])
 def test_one_class_and_unseen_categories_are_handled(spark, estimator, label):
-    rows = table(spark, [(key, key, f"kind {key}", label) for key in range(200)], "id int, x int, kind string, label int")
+    rows = table(
+        spark, [(key, key, f"kind {key}", label) for key in range(200)], "id int, x int, kind string, label int"
+    )
     model = fit_model(rows, "id", Features(["x"], ["kind"]), estimator())
     new_rows = table(spark, [(None, "unseen"), (5, None)], "x int, kind string")
     assert [row.prediction for row in classify(model, new_rows).collect()] == [label, label]
@@ -97,7 +101,10 @@ def test_one_class_and_unseen_categories_are_handled(spark, estimator, label):
 def test_logistic_models_reach_the_maximum_likelihood(spark, planted):
     subscribers = pd.read_parquet(f"{planted}/subscribers.parquet")
     scored = churn.churn_logistic_model(spark, planted).toPandas().merge(subscribers, on="customer_id")
-    for name, columns, share in [("simple", ["monthly_charges"], 0.35), ("multiple", ["tenure", "monthly_charges"], 0.2)]:
+    for name, columns, share in [
+        ("simple", ["monthly_charges"], 0.35),
+        ("multiple", ["tenure", "monthly_charges"], 0.2),
+    ]:
         train, test = split(scored[scored["model"] == name], share)
         assert len(train) + len(test) == len(subscribers[subscribers["churn"] != "maybe"].dropna(subset=columns))
         assert train["probability"].to_numpy() == pytest.approx(best_logistic(train[columns], train["label"]), abs=1e-3)
@@ -157,7 +164,11 @@ def test_sample_and_split_cover_what_they_should(spark, planted):
 def test_k_means_finds_planted_groups_and_measures_from_their_means(spark):
     points = np.random.default_rng(4).normal(size=(300, 2)) + np.repeat([[0, 0], [20, 20]], [100, 200], axis=0)
     points[0, 0] = np.nan
-    rows = table(spark, [(at, *point, 5.0, None) for at, point in enumerate(points)], "id int, x double, y double, c double, n double")
+    rows = table(
+        spark,
+        [(at, *point, 5.0, None) for at, point in enumerate(points)],
+        "id int, x double, y double, c double, n double",
+    )
     found = k_means(rows, "id", ["x", "y", "c", "n"], k=2, seed=42).toPandas().sort_values("id", ignore_index=True)
 
     frame = pd.DataFrame(points).apply(lambda column: column.fillna(column.mean()))

@@ -28,7 +28,9 @@ def folder(spark, tmp_path):
     names = as_struct(SONGS).names
     songs = [",".join(str(song.get(name, "")) for name in names) for song in CATALOGUE]
     write_lines(tmp_path / "songs" / "songs.csv", ",".join(names), *songs)
-    write_lines(tmp_path / "listeners" / "users.csv", ",".join(as_struct(LISTENERS).names), "1,Kim,30,Nowhere,2020-01-01")
+    write_lines(
+        tmp_path / "listeners" / "users.csv", ",".join(as_struct(LISTENERS).names), "1,Kim,30,Nowhere,2020-01-01"
+    )
     return tmp_path
 
 
@@ -58,7 +60,10 @@ def test_a_late_file_updates_its_date_over_all_listens(spark, folder):
     assert not publish()
 
     genres, hours = (kpis.kpi_table(spark, str(folder / "output"), name).read() for name in ("genre", "hourly"))
-    assert rows_of(genres.select("listen_date", "listen_count", "most_popular_track_id")) == [(FIRST, 3, "b"), (SECOND, 1, "a")]
+    assert rows_of(genres.select("listen_date", "listen_count", "most_popular_track_id")) == [
+        (FIRST, 3, "b"),
+        (SECOND, 1, "a"),
+    ]
     assert rows_of(hours.select("listen_date", "top_artist")) == [(FIRST, "Bo"), (SECOND, "Ann")]
     assert names_below(folder / "archive") == ["1.csv", "2.csv"]
 
@@ -84,7 +89,11 @@ def test_each_delivery_is_ingested_once(spark, tmp_path):
     assert run() == 2
 
     stored = ingest.raw_listens(spark, str(tmp_path / "raw")).read()
-    assert rows_of(stored.groupBy("listen_date", "track_id").count()) == [(None, None, 2), (FIRST, "a", 4), (FIRST, "b", 1)]
+    assert rows_of(stored.groupBy("listen_date", "track_id").count()) == [
+        (None, None, 2),
+        (FIRST, "a", 4),
+        (FIRST, "b", 1),
+    ]
 
 
 def test_the_track_report_is_written_and_loaded(spark, folder):
@@ -112,7 +121,9 @@ def test_song_windows_close_once_across_restarts(spark, folder, request, is_larg
         request.getfixturevalue("large_table_paths")
 
     def run(name: str, *listens: tuple) -> list[tuple]:
-        records = [{"user_id": user, "track_id": track, "listen_time": f"2024-06-01 {at}:00"} for user, track, at in listens]
+        records = [
+            {"user_id": user, "track_id": track, "listen_time": f"2024-06-01 {at}:00"} for user, track, at in listens
+        ]
         write_lines(folder / "listens" / name, *map(json.dumps, records), "a made-up broken record")
         await_all([live.start_song_metrics(spark, **places(folder, "listens", "songs", "output", "checkpoint"))])
         return rows_of(read_output(spark, str(folder / "output"), live.SONG_METRICS))

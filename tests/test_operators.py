@@ -32,7 +32,9 @@ def hot_rows_in_fullest_task(rows) -> int:
 
 
 def test_lookup_spreads_a_hot_key(spark, tasks_as_shuffled):
-    joined = joins.lookup(with_hot_key(spark), spark.range(5000).select(F.col("id").alias("key"), F.lit(1).alias("one")), "key")
+    joined = joins.lookup(
+        with_hot_key(spark), spark.range(5000).select(F.col("id").alias("key"), F.lit(1).alias("one")), "key"
+    )
     assert joined.count() == HOT_ROWS
     assert hot_rows_in_fullest_task(joined) <= HOT_ROWS / 6
 
@@ -66,7 +68,9 @@ def test_full_join_keeps_both_sides(spark):
 
 def test_sliced_measures_equal_a_walk_through_each_group(spark, large_table_paths):
     chance = random.Random(1)
-    rows = [(chance.choice([None, "hot", "hot", f"g{at % 40}"]), at, chance.choice([None] * 30 + [at])) for at in range(900)]
+    rows = [
+        (chance.choice([None, "hot", "hot", f"g{at % 40}"]), at, chance.choice([None] * 30 + [at])) for at in range(900)
+    ]
     expected = []
     for group in {row[0] for row in rows}:
         members = [row for row in rows if row[0] == group]
@@ -82,7 +86,9 @@ def test_sliced_measures_equal_a_walk_through_each_group(spark, large_table_path
         "forward": ordered.nearest_value(value),
         "backward": ordered.nearest_value(value, backward=True),
     }
-    walked = ordered.with_running(table(spark, rows, "name string, at int, value int"), ["name"], [F.col("at")], measures)
+    walked = ordered.with_running(
+        table(spark, rows, "name string, at int, value int"), ["name"], [F.col("at")], measures
+    )
     assert rows_of(walked) == in_order(expected)
 
 
@@ -95,7 +101,9 @@ def test_ties_share_a_rank(spark, large_table_paths, dense, ranks):
 def test_quantiles_equal_numpy(spark, large_table_paths):
     chance = random.Random(2)
     groups = {"spread": [chance.gauss(0, 9) for _ in range(500)], "tied": [1.0] * 300 + [2.0] * 100, "single": [4.0]}
-    rows = table(spark, [(name, value) for name, values in groups.items() for value in [*values, None]], "name string, x double")
+    rows = table(
+        spark, [(name, value) for name, values in groups.items() for value in [*values, None]], "name string, x double"
+    )
     fractions = {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0}
     found = quantiles.exact_quantiles(quantiles.count_values(rows, "name", "x"), "name", fractions)
     assert {name: values for name, *values in rows_of(found)} == {
@@ -104,11 +112,17 @@ def test_quantiles_equal_numpy(spark, large_table_paths):
 
 
 def test_statistics_of_constant_and_empty_columns(spark):
-    rows = table(spark, [(0.1, None, float(at), "all") for at in range(7)], "same double, none double, rising double, c string")
+    rows = table(
+        spark, [(0.1, None, float(at), "all") for at in range(7)], "same double, none double, rising double, c string"
+    )
     assert rows_of(statistics.describe(rows, ["none"])) == [("none", 0, *[None] * 7)]
     matrix = {(a, b): rest for a, b, *rest in rows_of(statistics.correlations(rows, ["same", "none", "rising"]))}
     assert len(matrix) == 9
-    assert [matrix["same", "rising"], matrix["none", "rising"], matrix["rising", "rising"]] == [[7, None], [0, None], [7, 1.0]]
+    assert [matrix["same", "rising"], matrix["none", "rising"], matrix["rising", "rising"]] == [
+        [7, None],
+        [0, None],
+        [7, 1.0],
+    ]
     assert [row[-1] for row in rows_of(statistics.histogram(rows, "same", 3, "c"))] == [0, 0, 7]
     unfilled = imputation.impute(rows.select("none"), median=["none"])
     assert set(rows_of(unfilled)) == {(None, 0)}
@@ -122,7 +136,13 @@ def test_top_k_per_group_keeps_ties(spark):
 def test_upsert_never_matches_null_keys(spark):
     target = table(spark, [(1, "old"), (2, "kept"), (None, "old")], "id int, v string")
     source = table(spark, [(1, None), (3, "new"), (None, "new")], "id int, v string")
-    assert rows_of(merge.upsert(target, source, ["id"])) == [(None, "new"), (None, "old"), (1, None), (2, "kept"), (3, "new")]
+    assert rows_of(merge.upsert(target, source, ["id"])) == [
+        (None, "new"),
+        (None, "old"),
+        (1, None),
+        (2, "kept"),
+        (3, "new"),
+    ]
 
 
 def test_update_columns_leaves_other_columns_alone(spark):
@@ -149,8 +169,12 @@ def test_draws_do_not_depend_on_the_layout(spark):
 
 
 def test_reduce_by_key_folds_across_batches_and_tasks(spark):
-    rows = with_hot_key(spark).coalesce(2).select(F.nullif("key", F.lit(1)).alias("key"), "id", F.col("id").alias("most"))
-    folded = custom.reduce_by_key(rows, ["key"], lambda left, right: (left[0] + right[0], np.maximum(left[1], right[1])))
+    rows = with_hot_key(spark).coalesce(2).select(
+        F.nullif("key", F.lit(1)).alias("key"), "id", F.col("id").alias("most")
+    )
+    folded = custom.reduce_by_key(
+        rows, ["key"], lambda left, right: (left[0] + right[0], np.maximum(left[1], right[1]))
+    )
     assert rows_of(folded) == rows_of(rows.groupBy("key").agg(F.sum("id"), F.max("most")))
 
 

@@ -68,7 +68,9 @@ def test_summaries_wait_for_every_dataset_and_replace_their_dates(spark, tmp_pat
 
 
 def test_lake_rows_follow_their_date_and_bad_lines_are_quarantined(spark, tmp_path, land):
-    load = partial(lake.load_lake_table, spark, "orders", **places(tmp_path, "landing", "lake", "quarantine", "archive"))
+    load = partial(
+        lake.load_lake_table, spark, "orders", **places(tmp_path, "landing", "lake", "quarantine", "archive")
+    )
     land({"orders/2024-06-01/a.csv": [ORDERS, "1,5,New,2024-06-01,2", "2,5,New,2024-06-01,2,extra"]})
     assert load() == 1
     land({"orders/2024-06-02/a.csv": [ORDERS, "1,5,,2024-06-01T23:00:00-02:00,3", "3,,New,2024-06-01,2"]})

@@ -158,7 +158,10 @@ def test_database_gives_back_what_was_inserted(spark):
 
 
 def test_registry_names_the_columns_and_short_lines_are_skipped(spark, tmp_path):
-    columns = [{"column_name": "name", "column_position": 2}, {"column_name": "id", "column_position": 1, "data_type": "int"}]
+    columns = [
+        {"column_name": "name", "column_position": 2},
+        {"column_name": "id", "column_position": 1, "data_type": "int"},
+    ]
     write_lines(tmp_path / "schemas.json", json.dumps({"things": columns, "absent": columns}, indent=1))
     write_lines(tmp_path / "things" / "part-00000", '1,"a,b"', "2", "3,")
     write_lines(tmp_path / "things" / "notes", "4,d")

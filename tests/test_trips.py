@@ -16,7 +16,12 @@ from weirline.streaming.sinks import read_output
 
 
 def start(trip: str, day: int = 1, **fields) -> tuple[str, dict]:
-    return "trip_start", {"trip_id": trip, "estimated_fare_amount": "9", "pickup_datetime": f"2024-06-0{day} 08:00:00", **fields}
+    return "trip_start", {
+        "trip_id": trip,
+        "estimated_fare_amount": "9",
+        "pickup_datetime": f"2024-06-0{day} 08:00:00",
+        **fields,
+    }
 
 
 def end(trip: str, **fields) -> tuple[str, dict]:
@@ -47,7 +52,9 @@ def test_failed_records_are_set_aside_once_and_counted(spark, tmp_path, send, ca
         run()
 
     assert rows_of(read_output(spark, str(tmp_path / "output"), "sequence_number bigint")) == [(1,), (5,)]
-    rejects = rows_of(read_output(spark, str(tmp_path / "rejects"), "sequence_number bigint, status string, data string"))
+    rejects = rows_of(
+        read_output(spark, str(tmp_path / "rejects"), "sequence_number bigint, status string, data string")
+    )
     assert [row[1] for row in rejects] == ["undecodable", "no_trip_id", "bad_amount"]
     assert rejects[0][2] == encoded("heartbeat")
     assert "Batch 0: 1 records processed, 3 failed" in caplog.text
@@ -56,14 +63,22 @@ def test_failed_records_are_set_aside_once_and_counted(spark, tmp_path, send, ca
 def test_the_latest_start_replaces_the_whole_item(spark, tmp_path, send):
     for sent in ([start("a", pickup_zone="Z1")], [start("a", day=2), start("a", estimated_fare_amount="n/a")]):
         send(*sent)
-        await_all([tracking.start_latest_starts(spark, **places(tmp_path, "records", "table", "rejects", "checkpoint"))])
+        await_all(
+            [tracking.start_latest_starts(spark, **places(tmp_path, "records", "table", "rejects", "checkpoint"))]
+        )
     stored = tracking.starts_table(spark, str(tmp_path / "table")).read().drop("pickup_day")
     assert rows_of(stored) == [("a", "2024-06-02 08:00:00", None, Decimal(9), 2)]
 
 
 def test_trips_and_fares_follow_the_streams_in_any_order(spark, tmp_path, send):
     def run() -> list[tuple]:
-        await_all([tracking.start_trip_tracking(spark, **places(tmp_path, "records", "table", "rejects", "checkpoint", "fares"))])
+        await_all(
+            [
+                tracking.start_trip_tracking(
+                    spark, **places(tmp_path, "records", "table", "rejects", "checkpoint", "fares")
+                )
+            ]
+        )
         return rows_of(tracking.fare_snapshots(spark, str(tmp_path / "fares")).latest())
 
     send(end("early", fare_amount="9.995", payment_type="card"), end("alone", fare_amount="1"), start("moved", day=3))

@@ -115,7 +115,7 @@ def _add_command(commands, function: Callable) -> None:
         given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **given, **_value_rules(parameter.annotation))
         if parameter.annotation is Source:
-            command.add_argument("--jdbc-options", type=Path, help="JSON file with the user and so on, for a jdbc: source")
+            command.add_argument("--jdbc-options", type=Path, help="JSON file of options for a jdbc: source")
     if inspect.signature(function).return_annotation is DataFrame:
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
     command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -125,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     by_package = defaultdict(list)
     for function in [*JOBS, *reports()]:
         by_package[inspect.getmodule(function).__package__].append(function)
-    parser = argparse.ArgumentParser(prog="weirline", description="Batch, incremental and streaming data jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="weirline", description="Batch, incremental and streaming jobs on Spark.")
     domains = parser.add_subparsers(required=True, metavar="domain")
     for package, functions in by_package.items():
         about = importlib.import_module(package).__doc__

@@ -8,18 +8,24 @@ def sql_integer(text: str) -> str:
 
 
 def sql_number(text: str, data_type: str = "DOUBLE") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]{{1,15}}([.][0-9]+)?') THEN try_cast({text} AS {data_type}) END"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '-?[0-9]{{1,15}}([.][0-9]+)?') THEN try_cast({text} AS {data_type}) END"
+    )
 
 
 def sql_datetime(text: str) -> str:
     layout = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {CLOCK}"
-    return f"CASE WHEN regexp_full_match({text}, '{layout}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{layout}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    )
 
 
 def sql_time(text: str) -> str:
     offset = "[+-]([01][0-9]|2[0-3]):[0-5][0-9]"
     layout = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{CLOCK}([.][0-9]{{1,6}})?(Z| UTC|{offset})?)?"
-    minutes = f"try_cast({text}[-6] || '1' AS INT) * (try_cast({text}[-5:-4] AS INT) * 60 + try_cast({text}[-2:] AS INT))"
+    minutes = (
+        f"try_cast({text}[-6] || '1' AS INT) * (try_cast({text}[-5:-4] AS INT) * 60 + try_cast({text}[-2:] AS INT))"
+    )
     return f"""CASE WHEN regexp_full_match({text}, '{layout}') AND {text} >= '0001'
         THEN try_cast(regexp_replace({text}, '(Z| UTC|{offset})$', '') AS TIMESTAMP)
              - to_minutes(CASE WHEN regexp_matches({text}, '{offset}$') THEN {minutes} ELSE 0 END) END"""

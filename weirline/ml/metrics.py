@@ -105,7 +105,8 @@ def class_report(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
     """Each class judged against all others, and the overall accuracy. A share of nothing is null."""
     counts, totals = _class_pairs(scored, actual, predicted)
     label = F.explode(F.array_distinct(F.array("actual_class", "predicted_class"))).alias("class_label")
-    is_actual, is_predicted = F.col("class_label") == F.col("actual_class"), F.col("class_label") == F.col("predicted_class")
+    is_actual = F.col("class_label") == F.col("actual_class")
+    is_predicted = F.col("class_label") == F.col("predicted_class")
 
     def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("row_count")))

@@ -66,7 +66,9 @@ def without_summary(model: Model) -> Model:
     return model
 
 
-def fit_models(train: DataFrame, key: str, features: Features, estimators: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
+def fit_models(
+    train: DataFrame, key: str, features: Features, estimators: Mapping[str, Estimator]
+) -> dict[str, PipelineModel]:
     """Fit several estimators side by side, on one preprocessing of the same rows.
 
     Each result scores raw rows without refitting anything, and can be saved and loaded by MLlib. The
@@ -75,7 +77,8 @@ def fit_models(train: DataFrame, key: str, features: Features, estimators: Mappi
     if train.isEmpty():
         raise ValueError("There are no rows to train on")
     spark = train.sparkSession
-    laid_out = train.select(key, *features.names, "label").repartition(shuffle_partitions(spark), key).sortWithinPartitions(key)
+    needed = train.select(key, *features.names, "label")
+    laid_out = needed.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key)
     stages = fit_preprocessing(train, features)
     used = {estimator.getFeaturesCol() for estimator in estimators.values()}
 

@@ -27,12 +27,15 @@ class Trial:
     outcomes: Outcomes | None = None
 
 
-def try_classifiers(rows: DataFrame, key: str, features: Features, estimators: Mapping[str, Estimator]) -> dict[str, Trial]:
+def try_classifiers(
+    rows: DataFrame, key: str, features: Features, estimators: Mapping[str, Estimator]
+) -> dict[str, Trial]:
     """Try classifiers on one split. Rows gain ``probability``, ``prediction`` and ``test_accuracy``."""
     trials = {}
     for name, model in fit_models(rows.where("NOT is_test"), key, features, estimators).items():
         outcomes = report_outcomes(classify(model, rows.where("is_test")), name)
-        trials[name] = Trial(model, classify(model, rows).withColumn("test_accuracy", F.lit(outcomes.accuracy)), outcomes)
+        scored = classify(model, rows).withColumn("test_accuracy", F.lit(outcomes.accuracy))
+        trials[name] = Trial(model, scored, outcomes)
     return trials
 
 

@@ -43,7 +43,7 @@ def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     layouts = headers.select(
         "file_path",
         F.size("names").alias("_width"),
-        F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1).alias("_places"),
+        F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1).alias("_places"),
     )
     return evaluate_once(lookup(lines, layouts, "file_path", "left"), _fields=fields).selectExpr(
         *lines.columns,

@@ -66,7 +66,8 @@ def with_running(
     """Add running measures within each partition. ``order`` must leave no large run of ties."""
     row_count = rows.count()
     if row_count <= ONE_TASK_ROWS:
-        return rows.withColumns({name: _so_far(measure, F.lit(None), partition, order) for name, measure in measures.items()})
+        whole = {name: _so_far(measure, F.lit(None), partition, order) for name, measure in measures.items()}
+        return rows.withColumns(whole)
 
     group = _tuple([F.col(name) for name in partition] or [F.lit(0)])
     key = F.struct(group.alias("group"), _tuple(order).alias("order"))

@@ -6,7 +6,8 @@ WITH tidied AS (
            regexp_replace(price_display, '[$, ]', '', 'g') AS digits
     FROM apartment_attributes
 )
-SELECT id, city, concat_ws(', ', address, city, state) AS full_address, string_split(category, '/')[-1] AS category_leaf,
+SELECT id, city, concat_ws(', ', address, city, state) AS full_address,
+       string_split(category, '/')[-1] AS category_leaf,
        starts_with(category, 'rental/') AS is_rental,
        CASE WHEN regexp_full_match(digits, '[0-9]{1,18}') THEN try_cast(digits AS BIGINT) END AS price_amount,
        length(body)::INT AS body_length, left(body, 40) AS body_start,
@@ -16,7 +17,8 @@ FROM tidied
 
 AMENITY_LISTS = """
 WITH listed AS (
-    SELECT *, [trim(piece, ' ') FOR piece IN string_split(coalesce(amenities, ''), ',') IF trim(piece, ' ') != ''] AS pieces
+    SELECT *, [trim(piece, ' ') FOR piece IN string_split(coalesce(amenities, ''), ',') IF trim(piece,
+        ' ') != ''] AS pieces
     FROM apartment_attributes
 )
 SELECT id, len(pieces)::INT AS amenity_count, coalesce(array_to_string(pieces[1:3], '|'), '') AS first_three,
@@ -33,7 +35,8 @@ WITH averaged AS (
     SELECT *, CASE WHEN category IS NOT NULL THEN avg(square_feet) OVER (PARTITION BY category) END AS usual
     FROM apartment_attributes
 )
-SELECT id, category, coalesce(a.square_feet, usual) AS square_feet, a.square_feet IS NULL AND usual IS NOT NULL AS was_filled
+SELECT id, category, coalesce(a.square_feet, usual) AS square_feet, a.square_feet IS NULL
+       AND usual IS NOT NULL AS was_filled
 FROM averaged a
 """
 

@@ -81,7 +81,8 @@ class StarSchema:
         An updated fact keeps its ``viewing_id``, and new facts get higher ones.
         """
         since, last_id = self.fact_viewings.read().agg(F.max("viewed_at"), F.max("viewing_id")).first()
-        rows = fact_rows(viewings, apartments, attributes, since or EPOCH).withColumn("viewed_on", F.to_date("viewed_at"))
+        rows = fact_rows(viewings, apartments, attributes, since or EPOCH)
+        rows = rows.withColumn("viewed_on", F.to_date("viewed_at"))
         with cached(rows):
             days = self.fact_viewings.partitions_touched(rows, VIEWING_KEY)
             stored = self.fact_viewings.read(days)

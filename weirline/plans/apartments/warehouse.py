@@ -56,7 +56,10 @@ def table_sizes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored rows of each warehouse table, and the bookmark of those that are loaded by one."""
     star = StarSchema(spark, warehouse)
     states = load_states(control_table(spark, warehouse))
-    tables = {spec.raw_name: (raw_table(spark, warehouse, name), states[name].bookmark) for name, spec in SOURCE_TABLES.items()}
+    tables = {
+        spec.raw_name: (raw_table(spark, warehouse, name), states[name].bookmark)
+        for name, spec in SOURCE_TABLES.items()
+    }
     tables |= {name: (table, None) for name, table in vars(star).items()}
     sizes = {
         name: table.read().agg(F.count("*").alias("row_count"), moment(bookmark).alias("bookmark"))

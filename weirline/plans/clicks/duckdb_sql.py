@@ -19,7 +19,9 @@ classified AS (
                 WHEN contains(traffic_source, 'Email') THEN 'Email' ELSE 'Direct' END AS traffic_source_category
     FROM sent
 )"""
-_TEXTS = "session_id, ip_address, city, state, browser, is_mobile, traffic_source, traffic_source_category, uri, event_type"
+_TEXTS = (
+    "session_id, ip_address, city, state, browser, is_mobile, traffic_source, traffic_source_category, uri, event_type"
+)
 
 ENRICHED_LINES = f"""
 WITH {_CLASSIFIED},
@@ -27,7 +29,8 @@ written AS (
     SELECT *, array_to_string(['"' || replace(f, '"', '""') || '"' FOR f IN [id, user_id, {_TEXTS}]], ',') AS line
     FROM classified
 )
-SELECT record_id, if(is_good, 'Ok', 'ProcessingFailed') AS result, if(is_good, to_base64(encode(line || chr(10))), data) AS data
+SELECT record_id, if(is_good, 'Ok', 'ProcessingFailed') AS result,
+       if(is_good, to_base64(encode(line || chr(10))), data) AS data
 FROM written
 """
 
@@ -36,7 +39,8 @@ WITH {_CLASSIFIED},
 trimmed AS (SELECT *, trim(id, ' ') AS id_text, trim(user_id, ' ') AS user_text FROM classified WHERE is_good)
 SELECT {sql_integer("id_text")} AS id, {sql_integer("user_text")} AS user_id, {_TEXTS}
 FROM trimmed
-WHERE (id_text = '' OR {sql_integer("id_text")} IS NOT NULL) AND (user_text = '' OR {sql_integer("user_text")} IS NOT NULL)
+WHERE (id_text = '' OR {sql_integer("id_text")} IS NOT NULL)
+       AND (user_text = '' OR {sql_integer("user_text")} IS NOT NULL)
 """
 
 DISCOUNT_OFFERS = f"""

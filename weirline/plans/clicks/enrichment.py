@@ -69,7 +69,9 @@ def typed_events(records: DataFrame) -> DataFrame:
     return classify_clicks(records).withColumns({"status": status, **ids})
 
 
-def start_enrichment(spark: SparkSession, records: Records, output: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_enrichment(
+    spark: SparkSession, records: Records, output: str, checkpoint: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Append the enriched, encoded line of every click record to a Parquet folder."""
     lines = enriched_lines(open_stream(spark, records, CLICK_RECORDS, pace, "parquet"))
     return append_to_folder(lines, output, checkpoint, pace)
@@ -93,7 +95,8 @@ def start_event_load(
 def enrich_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment job over all stored click records and return its output."""
     work = scratch_folder(spark, "click-enrichment")
-    await_all([start_enrichment(spark, table_as_records(data_dir, "click_records"), f"{work}/lines", f"{work}/checkpoint")])
+    records = table_as_records(data_dir, "click_records")
+    await_all([start_enrichment(spark, records, f"{work}/lines", f"{work}/checkpoint")])
     return read_output(spark, f"{work}/lines", "record_id string, result string, data string")
 
 

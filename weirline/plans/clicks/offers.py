@@ -82,7 +82,9 @@ def start_offers(
             write_batch(messages, output, batch_id)
 
     clicks = browsing_users(open_stream(spark, records, CLICK_RECORDS, pace, "parquet"))
-    return route_by_status(clicks, send, rejects=rejects, reject_columns=REJECT_COLUMNS, checkpoint=checkpoint, pace=pace)
+    return route_by_status(
+        clicks, send, rejects=rejects, reject_columns=REJECT_COLUMNS, checkpoint=checkpoint, pace=pace
+    )
 
 
 def discount_offers(spark: SparkSession, data_dir: str) -> DataFrame:

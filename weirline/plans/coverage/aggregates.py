@@ -36,7 +36,8 @@ def signal_by_operator(readings: DataFrame) -> DataFrame:
 
 
 def precision_by_provider(readings: DataFrame) -> DataFrame:
-    return _windows(readings, ["provider"], average_precision=_mean("precission"), average_satellites=_mean("satellites"))
+    means = {"average_precision": _mean("precission"), "average_satellites": _mean("satellites")}
+    return _windows(readings, ["provider"], **means)
 
 
 def status_counts(readings: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def start_coverage(
         if aggregate.partition_by:
             # Closed windows are few rows. Gathered by folder they make one file each, not one per task.
             windows = windows.repartition(*aggregate.partition_by)
-        queries.append(append_to_folder(windows, f"{output}/{name}", f"{checkpoint}/{name}", pace, aggregate.partition_by))
+        folder, own_checkpoint = f"{output}/{name}", f"{checkpoint}/{name}"
+        queries.append(append_to_folder(windows, folder, own_checkpoint, pace, aggregate.partition_by))
     return queries
 
 

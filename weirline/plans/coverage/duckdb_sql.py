@@ -2,7 +2,9 @@
 
 from weirline.functions.duckdb_sql import sql_datetime, sql_json_object, sql_number
 
-_TEXTS = ", ".join(f"nullif(doc->>'{key}', '') AS \"{key}\"" for key in ["postal_code", "operator", "provider", "status"])
+_TEXTS = ", ".join(
+    f"nullif(doc->>'{key}', '') AS \"{key}\"" for key in ["postal_code", "operator", "provider", "status"]
+)
 _NUMBERS = ", ".join(
     sql_number(f"(doc->>'{key}')", "DECIMAL(27,12)") + f" AS {key}" for key in ["signal", "satellites", "precission"]
 )
@@ -28,7 +30,8 @@ gps_table AS (
     FROM closed GROUP BY ALL
 ),
 status_table AS (
-    SELECT window_start, window_end, postal_code, status, partition_hour, count(*) AS status_count FROM closed GROUP BY ALL
+    SELECT window_start, window_end, postal_code, status, partition_hour, count(*) AS status_count FROM closed
+    GROUP BY ALL
 )"""
 
 SIGNAL_BY_OPERATOR = f"WITH {AGGREGATES} SELECT * FROM signal_table"
@@ -47,7 +50,8 @@ SELECT panel, window_start, window_end, partition_hour, postal_code, group_name,
        round(average_precision::DECIMAL(27,9), 2)::DOUBLE AS average_precision,
        round(average_satellites::DECIMAL(27,9), 2)::DOUBLE AS average_satellites, status_count
 FROM panels
-QUALIFY row_number() OVER (PARTITION BY panel ORDER BY window_start DESC, postal_code NULLS LAST, group_name NULLS LAST) <= 10
+QUALIFY row_number() OVER (PARTITION BY panel ORDER BY window_start DESC, postal_code NULLS LAST,
+    group_name NULLS LAST) <= 10
 """
 
 SIGNAL_FILL = f"""

@@ -35,7 +35,8 @@ def parse_readings(logs: DataFrame, day: date = MEASURED_ON) -> DataFrame:
 def fill_signal(readings: DataFrame) -> DataFrame:
     """Each reading with the nearest known signal of its postal code, before it and after it."""
     signal = F.col("signal")
-    series = materialise(readings.select("sequence_number", "postal_code", "event_time", as_number(signal).alias("signal")))
+    numeric = readings.withColumn("signal", as_number(signal))
+    series = materialise(numeric.select("sequence_number", "postal_code", "event_time", "signal"))
     fills = {"signal_forward": nearest_value(signal), "signal_backward": nearest_value(signal, backward=True)}
     return with_running(series, ["postal_code"], [F.col("event_time"), F.col("sequence_number")], fills)
 

@@ -23,7 +23,8 @@ def extract_diff(spark: SparkSession, data_dir: str, cut: date = date(2024, 6, 9
     """The distinct states of flights, and whether extracts before ``cut``, later ones or both saw them."""
     extracts = load_table(spark, data_dir, "flight_extracts")
     is_early = F.col("extracted_at") < moment(cut)
-    return compare_sets(extracts.where(is_early).select(CHANGING_COLUMNS), extracts.where(~is_early).select(CHANGING_COLUMNS))
+    early, late = (extracts.where(side).select(CHANGING_COLUMNS) for side in (is_early, ~is_early))
+    return compare_sets(early, late)
 
 
 def _departure_delay(flights: pd.DataFrame) -> pd.Series:
@@ -44,7 +45,12 @@ def as_delay(flights: pd.DataFrame) -> pd.DataFrame:
 def delayed_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route and whole minutes of delay for each extracted row that left late, by rules written in pandas."""
     flights = load_table(spark, data_dir, "flight_extracts").select(
-        "flight_id", "extracted_at", "departure_airport", "arrival_airport", "scheduled_departure_time", "actual_departure_time"
+        "flight_id",
+        "extracted_at",
+        "departure_airport",
+        "arrival_airport",
+        "scheduled_departure_time",
+        "actual_departure_time",
     )
     schema = "flight_id string, extracted_at timestamp_ntz, route string, delay_minutes bigint"
     return filter_map(flights, left_late, as_delay, schema)
@@ -60,4 +66,5 @@ def schedule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         minutes_between(F.col("actual_departure_time"), F.col("actual_arrival_time")).alias("actual"),
     )
     current = latest_per_key(durations, KEY, ["extracted_at"])
-    return regression_errors(current, "actual", "scheduled", by=["airline"]).withColumnRenamed("row_count", "flight_count")
+    errors = regression_errors(current, "actual", "scheduled", by=["airline"])
+    return errors.withColumnRenamed("row_count", "flight_count")

@@ -45,7 +45,8 @@ FROM counted GROUP BY ALL
 EXACT_TRACK_KPIS = f"""
 WITH {TIMED_LISTENS}
 SELECT track_id, played_at::DATE AS report_date, count(*) AS total_listens, count(DISTINCT user_id) AS unique_users,
-       sum(epoch(played_at)::BIGINT)::BIGINT AS total_listening_time, avg(epoch(played_at)) AS avg_listening_time_per_user
+       sum(epoch(played_at)::BIGINT)::BIGINT AS total_listening_time,
+       avg(epoch(played_at)) AS avg_listening_time_per_user
 FROM timed WHERE track_id IS NOT NULL GROUP BY ALL
 """
 

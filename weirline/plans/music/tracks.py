@@ -21,8 +21,12 @@ log = logging.getLogger(__name__)
 TRACK_DAY = ["track_id", "report_date"]
 INTEGER_METRICS = ["total_listens", "unique_users", "total_listening_time"]
 METRICS = [*INTEGER_METRICS, "avg_listening_time_per_user"]
-_METRIC_TYPES = "total_listens bigint, unique_users bigint, total_listening_time bigint, avg_listening_time_per_user double"
-TOP_TRACKS = f"report_date date, track_id string, track_name string, artists string, track_genre string, {_METRIC_TYPES}"
+_METRIC_TYPES = """
+    total_listens bigint, unique_users bigint, total_listening_time bigint, avg_listening_time_per_user double
+"""
+TOP_TRACKS = f"""
+    report_date date, track_id string, track_name string, artists string, track_genre string, {_METRIC_TYPES}
+"""
 
 
 def track_kpis(listens: DataFrame, *, exact: bool = False) -> DataFrame:

@@ -5,7 +5,8 @@ from weirline.plans.quality.tables import KEYLESS_TABLES
 DUPLICATE_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, total_rows, distinct_rows, total_rows - distinct_rows AS duplicate_rows
-    FROM (SELECT count(*) AS total_rows FROM {name}), (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {name}))
+    FROM (SELECT count(*) AS total_rows FROM {name}),
+           (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {name}))
     """
     for name in KEYLESS_TABLES
 )

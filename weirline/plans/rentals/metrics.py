@@ -31,7 +31,7 @@ INPUTS = {
 
 def parse_rentals(rentals: DataFrame) -> DataFrame:
     """Rentals with times as text, as the reports take them: with their date, amount and hours."""
-    timed = rentals.withColumns({"start": as_time(F.col("rental_start_time")), "end": as_time(F.col("rental_end_time"))})
+    timed = rentals.withColumns({edge: as_time(F.col(f"rental_{edge}_time")) for edge in ("start", "end")})
     return timed.select(
         "user_id",
         "vehicle_id",
@@ -120,7 +120,9 @@ REPORTS = {
 }
 
 
-def publish_rental_metrics(spark: SparkSession, source: str, output: str, reports: Sequence[str] = tuple(REPORTS)) -> None:
+def publish_rental_metrics(
+    spark: SparkSession, source: str, output: str, reports: Sequence[str] = tuple(REPORTS)
+) -> None:
     """Overwrite the rental reports, a Parquet folder each, from CSV files with headers.
 
     ``source`` holds the folders ``rentals``, ``users``, ``locations`` and ``vehicles``.

@@ -56,7 +56,8 @@ def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, customers, lines, products = tables = _tables(spark, data_dir)
     placed = full_join(orders, customers, "o_custkey", "c_custkey")
     sold = full_join(lines, products, "l_partkey", "p_partkey")
-    return full_join(sold, placed, "l_orderkey", "o_orderkey", keys_from=lines).select(*[name for table in tables for name in table.columns])
+    joined = full_join(sold, placed, "l_orderkey", "o_orderkey", keys_from=lines)
+    return joined.select(*[name for table in tables for name in table.columns])
 
 
 def order_details_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def order_details_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     row_count = sum_or_zero("rows")
     nulls = [(row_count - sum_or_zero(f"filled_{name}")).alias(name) for name in names]
     totals = union_all([with_customers, with_products]).agg(row_count.alias("row_count"), *nulls)
-    return totals.unpivot("row_count", names, "column_name", "null_count").select("column_name", "null_count", "row_count")
+    per_column = totals.unpivot("row_count", names, "column_name", "null_count")
+    return per_column.select("column_name", "null_count", "row_count")
 
 
 def _filled(table: DataFrame, rows: Column) -> list[Column]:

@@ -15,7 +15,8 @@ WITH found AS (
     UNION ALL SELECT 'unpaid_in_month', * FROM orders
               WHERE o_orderstatus IN ('O', 'P') AND strftime(o_orderdate, '%Y-%m') = '1997-03'
 )
-SELECT search_name, o_orderkey, o_custkey, o_orderstatus, o_orderdate, count(*) OVER (PARTITION BY search_name) AS match_count
+SELECT search_name, o_orderkey, o_custkey, o_orderstatus, o_orderdate, count(*)
+       OVER (PARTITION BY search_name) AS match_count
 FROM found
 """
 
@@ -88,7 +89,9 @@ SELECT o_custkey AS customer_id, count(*) AS order_count
 FROM orders WHERE o_custkey IS NOT NULL GROUP BY ALL HAVING count(*) IN (1, 10)
 """
 
-FIRST_ORDER_DATES = "SELECT o_custkey AS customer_id, min(o_orderdate)::DATE AS first_order_date FROM orders GROUP BY ALL"
+FIRST_ORDER_DATES = (
+    "SELECT o_custkey AS customer_id, min(o_orderdate)::DATE AS first_order_date FROM orders GROUP BY ALL"
+)
 
 ORDERS_PER_CITY = """
 SELECT n_name AS city, count(DISTINCT c_custkey) AS customer_count, count(o_orderkey) AS order_count
@@ -96,7 +99,8 @@ FROM customer LEFT JOIN nation ON c_nationkey = n_nationkey LEFT JOIN orders ON
 """
 
 CUSTOMERS_PER_STATE = """
-SELECT r_name AS state, count(*) AS customer_count, (row_number() OVER (ORDER BY count(*) DESC, r_name))::INT AS position
+SELECT r_name AS state, count(*) AS customer_count,
+       (row_number() OVER (ORDER BY count(*) DESC, r_name))::INT AS position
 FROM customer JOIN nation ON c_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey GROUP BY r_name
 """
 
@@ -108,7 +112,8 @@ FROM orders JOIN lineitem ON l_orderkey = o_orderkey WHERE o_custkey IS NOT NULL
 """
 
 PRODUCT_REVENUE_RANKS = f"""
-SELECT l_partkey AS product_id, {_REVENUE}::DOUBLE AS total_revenue, rank() OVER (ORDER BY {_REVENUE} DESC) AS revenue_rank
+SELECT l_partkey AS product_id, {_REVENUE}::DOUBLE AS total_revenue, rank()
+       OVER (ORDER BY {_REVENUE} DESC) AS revenue_rank
 FROM lineitem GROUP BY l_partkey
 """
 
@@ -117,7 +122,8 @@ WITH sold AS (
     SELECT p_name, coalesce(sum({sql_cents("l_quantity")}), 0) AS units
     FROM lineitem JOIN part ON l_partkey = p_partkey WHERE p_name IS NOT NULL GROUP BY ALL
 )
-SELECT p_name AS product_name, units::DOUBLE AS total_quantity, row_number() OVER (ORDER BY units DESC, p_name) AS position
+SELECT p_name AS product_name, units::DOUBLE AS total_quantity, row_number()
+       OVER (ORDER BY units DESC, p_name) AS position
 FROM sold
 """
 
@@ -141,7 +147,8 @@ SELECT l_orderkey, l_linenumber, l_partkey, {sql_finite("l_quantity")} * price::
        round(price * 0.9, 2)::DOUBLE AS discounted_price,
        round_even(discounted_tenths / 10, 0) / 100 AS discounted_price_even,
        year(o_orderdate)::INT AS order_year, month(o_orderdate)::INT AS order_month,
-       strftime(o_orderdate, '%Y%m%d') AS date_key, dayname(o_orderdate) AS order_day, isodow(o_orderdate) > 5 AS is_weekend
+       strftime(o_orderdate, '%Y%m%d') AS date_key, dayname(o_orderdate) AS order_day,
+       isodow(o_orderdate) > 5 AS is_weekend
 FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN priced ON l_partkey = p_partkey
 """
 

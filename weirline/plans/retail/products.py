@@ -12,12 +12,18 @@ from weirline.sources.scratch import materialise
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = {"p_partkey": "product_id", "p_name": "product_name", "p_type": "category", "p_retailprice": "product_price"}
+    names = {
+        "p_partkey": "product_id",
+        "p_name": "product_name",
+        "p_type": "category",
+        "p_retailprice": "product_price",
+    }
     return load_table(spark, data_dir, "part").withColumnsRenamed(names)
 
 
 def _product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_per(load_table(spark, data_dir, "lineitem"), "l_partkey", "product_id").select("product_id", "revenue")
+    lines = load_table(spark, data_dir, "lineitem")
+    return revenue_per(lines, "l_partkey", "product_id").select("product_id", "revenue")
 
 
 def product_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +51,6 @@ def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priciest_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The most expensive products. The lower id wins a tie."""
-    priced = _products(spark, data_dir).select("product_id", "product_name", "product_price").dropna(subset="product_price")
+    products = _products(spark, data_dir).select("product_id", "product_name", "product_price")
+    priced = products.dropna(subset="product_price")
     return top_k(priced, [F.desc("product_price"), F.asc("product_id")], k)

@@ -22,9 +22,11 @@ split AS (
             FOR f IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
     FROM shop_file_lines WHERE file_path LIKE '%.csv'
 ),
-files AS (SELECT file_path, dataset, coalesce(first(fields) FILTER (line_no = 1), []) AS header FROM split GROUP BY ALL),
+files AS (SELECT file_path, dataset, coalesce(first(fields) FILTER (line_no = 1), []) AS header FROM split
+    GROUP BY ALL),
 records AS (
-    SELECT *, len(fields) != len(header) AS is_ragged FROM split JOIN files USING (file_path, dataset) WHERE line_no != 1
+    SELECT *, len(fields) != len(header) AS is_ragged FROM split JOIN files USING (file_path, dataset)
+    WHERE line_no != 1
 )"""
 
 VERDICTS = f"""{RECORDS},

@@ -80,10 +80,11 @@ def category_summary(orders: DataFrame, items: DataFrame, products: DataFrame) -
     """Per day and category: revenue, the mean item price and the share of orders that were returned."""
     categorised = products.where(F.col("category").isNotNull())
     sales = _sales(orders, items, categorised, of_order=[], of_product=["category"])
-    weight = F.col("order_lines")
+    weight = F.col("order_lines").cast("double")
+    mean_price = F.sum(weight * F.col("prices")) / F.sum(weight * F.col("priced_lines"))
     return sales.groupBy("order_date", "category").agg(
         sum_or_zero("revenue").alias("daily_revenue"),
-        (F.sum(weight * F.col("prices")) / F.sum(weight.cast("double") * F.col("priced_lines"))).alias("avg_order_value"),
+        mean_price.alias("avg_order_value"),
         (F.count_if("is_returned") / F.count("*")).alias("avg_return_rate"),
     )
 

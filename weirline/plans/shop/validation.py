@@ -128,7 +128,8 @@ def shop_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every shop file and required column: is it there, and how many values have the wrong form?"""
-    return check_files(load_table(spark, data_dir, "shop_file_lines"), REQUIRED).select("file_path", F.inline("columns"))
+    lines = load_table(spark, data_dir, "shop_file_lines")
+    return check_files(lines, REQUIRED).select("file_path", F.inline("columns"))
 
 
 def shop_readiness_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ COMPARISON = """
 """
 
 
-def score_churn(subscribers: DataFrame, name: str, estimator: Estimator, features: Features, test_share: float) -> DataFrame:
+def score_churn(
+    subscribers: DataFrame, name: str, estimator: Estimator, features: Features, test_share: float
+) -> DataFrame:
     """Train one classifier, and score every labelled subscriber who has its features."""
     rows = examples(subscribers, churn_label(), features, test_share)
     return try_classifiers(rows, KEY, features, {name: estimator})[name].scored
@@ -35,7 +37,8 @@ def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on monthly charges alone ('simple'), and with tenure as well ('multiple')."""
     subscribers = load_table(spark, data_dir, "subscribers")
     setups = {"simple": (CHARGES, 0.35), "multiple": (TENURE_AND_CHARGES, 0.2)}
-    scored = run_together(spark, [partial(score_churn, subscribers, name, logistic(), *setups[name]) for name in setups])
+    fits = [partial(score_churn, subscribers, name, logistic(), *setup) for name, setup in setups.items()]
+    scored = run_together(spark, fits)
     return union_labelled("model", {name: rows.select(*SCORE_COLUMNS) for name, rows in zip(setups, scored)})
 
 
@@ -57,5 +60,8 @@ def numeric_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = try_classifiers(rows, KEY, ALL_NUMBERS, {"logistic": logistic(), "tree": tree(), "forest": forest()})
     usable_rows = rows.count()
     outcomes = {name: trial.outcomes for name, trial in trials.items()}
-    table = [(name, usable_rows, *astuple(of), of.accuracy, of.precision, of.recall, of.f1) for name, of in outcomes.items()]
+    table = [
+        (name, usable_rows, *astuple(counts), counts.accuracy, counts.precision, counts.recall, counts.f1)
+        for name, counts in outcomes.items()
+    ]
     return literal_table(spark, table, COMPARISON)

@@ -11,7 +11,7 @@ def guess_contracts(subscribers: DataFrame) -> DataFrame:
     """The actual ``contract`` and the rule's ``guess``, for those who have a contract and a tenure."""
     tenure = F.col("tenure")
     guess = F.when(tenure < 30, "Monthly").when(tenure < 50, "One year").otherwise("Two year")
-    return subscribers.where(F.col("contract").isNotNull() & tenure.isNotNull()).select("contract", guess.alias("guess"))
+    return subscribers.dropna(subset=["contract", "tenure"]).select("contract", guess.alias("guess"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from weirline.functions.duckdb_sql import sql_finite
 from weirline.plans.subscribers.cleaning import ANSWERS
 
 _ACCOUNTS = f"""accounts AS (
-    SELECT * REPLACE ({sql_finite("monthly_charges")} AS monthly_charges, {sql_finite("total_charges")} AS total_charges)
+    SELECT * REPLACE ({sql_finite("monthly_charges")} AS monthly_charges,
+        {sql_finite("total_charges")} AS total_charges)
     FROM subscribers
 )"""
 
@@ -30,15 +31,19 @@ WHERE age IS NOT NULL AND hours_per_week IS NOT NULL
 IMPUTED_ACCOUNTS = f"""
 WITH {_ACCOUNTS},
 fills AS (
-    SELECT avg(monthly_charges) AS usual_charge, median(tenure::DOUBLE) AS usual_tenure, median(total_charges) AS usual_total,
+    SELECT avg(monthly_charges) AS usual_charge, median(tenure::DOUBLE) AS usual_tenure,
+           median(total_charges) AS usual_total,
            (SELECT payment_method FROM accounts WHERE payment_method IS NOT NULL
             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS usual_method
     FROM accounts
 )
-SELECT customer_id, coalesce(a.monthly_charges, usual_charge) AS monthly_charges, coalesce(a.tenure, usual_tenure) AS tenure,
-       coalesce(a.total_charges, usual_total) AS total_charges, coalesce(a.payment_method, usual_method) AS payment_method,
+SELECT customer_id, coalesce(a.monthly_charges, usual_charge) AS monthly_charges,
+       coalesce(a.tenure, usual_tenure) AS tenure,
+       coalesce(a.total_charges, usual_total) AS total_charges,
+       coalesce(a.payment_method, usual_method) AS payment_method,
        coalesce(a.contract, 'UNKNOWN') AS contract,
-       (a.monthly_charges IS NULL AND usual_charge IS NOT NULL)::INT + (a.tenure IS NULL AND usual_tenure IS NOT NULL)::INT
+       (a.monthly_charges IS NULL AND usual_charge IS NOT NULL)::INT
+       + (a.tenure IS NULL AND usual_tenure IS NOT NULL)::INT
        + (a.total_charges IS NULL AND usual_total IS NOT NULL)::INT
        + (a.payment_method IS NULL AND usual_method IS NOT NULL)::INT + (a.contract IS NULL)::INT AS filled_count
 FROM accounts a, fills
@@ -72,13 +77,15 @@ FROM counted
 
 HISTOGRAMS = """
 WITH points AS (
-    SELECT 'tenure' AS chart, 30 AS bins, 'all' AS class_label, tenure::BIGINT AS x FROM subscribers WHERE tenure IS NOT NULL
+    SELECT 'tenure' AS chart, 30 AS bins, 'all' AS class_label, tenure::BIGINT AS x FROM subscribers
+    WHERE tenure IS NOT NULL
     UNION ALL SELECT 'age', 20, churn, age FROM subscribers WHERE age IS NOT NULL AND churn IN ('Yes', 'No')
 ),
 ranged AS (SELECT *, min(x) OVER (PARTITION BY chart) AS lo, max(x) OVER (PARTITION BY chart) AS hi FROM points)
 SELECT chart, class_label, number::INT AS bin, lo + (hi - lo) * (number - 1) / bins AS bin_start,
        lo + (hi - lo) * number / bins AS bin_end,
-       count(*) FILTER (number = CASE WHEN x = hi THEN bins ELSE 1 + (x - lo) * bins // (hi - lo) END) AS subscriber_count
+       count(*) FILTER (number = CASE WHEN x = hi THEN bins ELSE 1
+           + (x - lo) * bins // (hi - lo) END) AS subscriber_count
 FROM ranged JOIN range(1, 31) numbers(number) ON number <= bins GROUP BY chart, class_label, number, lo, hi, bins
 """
 
@@ -146,7 +153,8 @@ counted AS (
     SELECT class_label, count(*) FILTER (contract = class_label AND guess = class_label) AS tp,
            count(*) FILTER (contract != class_label AND guess = class_label) AS fp,
            count(*) FILTER (contract = class_label AND guess != class_label) AS fn,
-           count(*) FILTER (contract != class_label AND guess != class_label) AS tn, avg((contract = guess)::INT) AS accuracy
+           count(*) FILTER (contract != class_label AND guess != class_label) AS tn,
+           avg((contract = guess)::INT) AS accuracy
     FROM scored, classes GROUP BY class_label
 )
 SELECT class_label, tp + fn AS support, tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,

@@ -49,7 +49,8 @@ def subscriber_sample(spark: SparkSession, data_dir: str, size: int = 333, seed:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each internet service, churn answer and country comes."""
-    return value_frequencies(load_table(spark, data_dir, "subscribers"), ["internet_service", "churn", "native_country"])
+    subscribers = load_table(spark, data_dir, "subscribers")
+    return value_frequencies(subscribers, ["internet_service", "churn", "native_country"])
 
 
 def subscriber_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,10 @@ def subscriber_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     subscribers = load_table(spark, data_dir, "subscribers")
     everyone = subscribers.withColumn("class_label", F.lit("all"))
     by_churn = subscribers.where(F.col("churn").isin("Yes", "No")).withColumnRenamed("churn", "class_label")
-    charts = {"tenure": histogram(everyone, "tenure", 30, "class_label"), "age": histogram(by_churn, "age", 20, "class_label")}
+    charts = {
+        "tenure": histogram(everyone, "tenure", 30, "class_label"),
+        "age": histogram(by_churn, "age", 20, "class_label"),
+    }
     return union_labelled("chart", charts).withColumnRenamed("count", "subscriber_count")
 
 

@@ -21,7 +21,8 @@ def churn_label() -> Column:
 
 def examples(subscribers: DataFrame, label: Column, features: Features, test_share: float) -> DataFrame:
     """The subscribers who have a label and all numeric features, with ``is_test`` on a random share."""
-    rows = subscribers.select(KEY, *features.names, label.alias("label"), is_held_out(KEY, test_share, SEED).alias("is_test"))
+    is_test = is_held_out(KEY, test_share, SEED)
+    rows = subscribers.select(KEY, *features.names, label.alias("label"), is_test.alias("is_test"))
     for name in ["label", *features.numeric]:
         rows = rows.where(finite(F.col(name)).isNotNull())
     return rows

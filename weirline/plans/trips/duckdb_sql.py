@@ -13,7 +13,8 @@ _BAD_END = " OR ".join(f"(json_exists(doc, '{key}') AND {sql_amount(key)} IS NUL
 JUDGED_RECORDS = f"""
 decoded AS (SELECT *, {sql_decoded("data")} AS doc FROM trip_records WHERE stream_name IN ('trip_start', 'trip_end')),
 identified AS (
-    SELECT *, CASE WHEN json_type(doc, 'trip_id') = 'VARCHAR' THEN nullif(doc->>'trip_id', '') END AS trip_id FROM decoded
+    SELECT *, CASE WHEN json_type(doc, 'trip_id') = 'VARCHAR' THEN nullif(doc->>'trip_id', '') END AS trip_id
+    FROM decoded
 ),
 judged AS (
     SELECT *, CASE WHEN doc IS NULL THEN 'undecodable' WHEN trip_id IS NULL THEN 'no_trip_id'
@@ -26,7 +27,8 @@ RECORD_STATUSES = f"WITH {JUDGED_RECORDS} SELECT sequence_number, stream_name, s
 
 UNMATCHED_ENDS = f"""
 WITH {JUDGED_RECORDS}
-SELECT trip_id, count(*) AS end_records, min(arrived_at) AS first_arrived_at, max(sequence_number) AS last_sequence_number
+SELECT trip_id, count(*) AS end_records, min(arrived_at) AS first_arrived_at,
+       max(sequence_number) AS last_sequence_number
 FROM judged
 WHERE status = 'ok' AND trip_id NOT IN (SELECT trip_id FROM judged WHERE status = 'ok' AND stream_name = 'trip_start')
 GROUP BY ALL
@@ -51,7 +53,8 @@ ends AS (
     FROM judged WHERE status = 'ok' AND stream_name = 'trip_end' GROUP BY trip_id
 ),
 trips AS (
-    SELECT * EXCLUDE sequence_number REPLACE (coalesce(has_end, false) AS has_end) FROM starts LEFT JOIN ends USING (trip_id)
+    SELECT * EXCLUDE sequence_number REPLACE (coalesce(has_end, false) AS has_end) FROM starts LEFT
+    JOIN ends USING (trip_id)
 )"""
 
 FARES_PER_DAY = """

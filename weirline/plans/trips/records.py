@@ -1,11 +1,12 @@
 """Decoding the records of the trip streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.functions.forms import as_number
 from weirline.functions.payloads import is_json_text
+from weirline.operators.columns import evaluate_once
 from weirline.sources.catalog import load_table
 from weirline.sources.scratch import scratch_folder
 from weirline.streaming.decoding import with_members
@@ -26,7 +27,7 @@ def decode_trips(records: DataFrame) -> DataFrame:
     """
     members = F.col("members")
 
-    def is_no_number(key: str):
+    def is_no_number(key: str) -> Column:
         return as_number(members[key]).isNull()
 
     has_id = is_json_text(F.col("document"), members, "trip_id") & (members["trip_id"] != "")
@@ -39,7 +40,8 @@ def decode_trips(records: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     decoded = with_members(records.where(F.col("stream_name").isin(START, END)))
-    return decoded.withColumn("trip_id", F.when(has_id, members["trip_id"])).withColumn("status", status).drop("document")
+    identified = decoded.withColumn("trip_id", F.when(has_id, members["trip_id"])).drop("document")
+    return evaluate_once(identified, status=status)
 
 
 def start_decoding(

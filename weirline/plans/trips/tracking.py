@@ -28,7 +28,9 @@ END_FIELDS = ["dropoff_datetime", "payment_type", *END_AMOUNTS]
 AMOUNTS = ["estimated_fare_amount", *END_AMOUNTS]
 # A start sets all its fields at once. An end sets only those that it has.
 VERSIONS = {"start_sequence": START_FIELDS, "end_sequence": [], **{f"{name}_sequence": [name] for name in END_FIELDS}}
-DAILY_FARES = "pickup_date string, total_fare double, count_trips bigint, max_fare double, min_fare double, average_fare double"
+DAILY_FARES = """
+    pickup_date string, total_fare double, count_trips bigint, max_fare double, min_fare double, average_fare double
+"""
 
 
 def _field(name: str) -> Column:
@@ -48,7 +50,8 @@ def _by_pickup_day(spark: SparkSession, path: str, fields: list[str], sequences:
     """A table split by day, so that a batch rewrites only the days it touches, usually the latest."""
     columns = [f"{name} {MONEY if name in AMOUNTS else 'string'}" for name in [*KEY, *fields]]
     columns += [f"{name} bigint" for name in sequences]
-    return ParquetTable(spark, path, ", ".join([*columns, "pickup_day date"]), partition_by="pickup_day", rows_move=True)
+    schema = ", ".join([*columns, "pickup_day date"])
+    return ParquetTable(spark, path, schema, partition_by="pickup_day", rows_move=True)
 
 
 def starts_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -64,11 +67,12 @@ def trips_table(spark: SparkSession, path: str) -> ParquetTable:
 def trip_updates(good_records: DataFrame) -> DataFrame:
     """Decoded records as partial rows of the trips table."""
     is_start, is_end, sequence = F.col("stream_name") == START, F.col("stream_name") == END, F.col("sequence_number")
+    is_sent = partial(F.map_contains_key, "members")
     updates = good_records.select(
         *KEY,
         F.when(is_start, sequence).alias("start_sequence"),
         F.when(is_end, sequence).alias("end_sequence"),
-        *[F.when(is_end & F.map_contains_key("members", name), sequence).alias(f"{name}_sequence") for name in END_FIELDS],
+        *[F.when(is_end & is_sent(name), sequence).alias(f"{name}_sequence") for name in END_FIELDS],
         *[F.when(is_start, _field(name)).alias(name) for name in START_FIELDS],
         *[_field(name) for name in END_FIELDS],
     )
@@ -155,7 +159,9 @@ def start_trip_tracking(
             trips.replace_partitions(merged, days)
 
     decoded = decode_trips(open_stream(spark, records, TRIP_RECORDS, pace, "parquet"))
-    return route_by_status(decoded, store, rejects=rejects, reject_columns=REJECT_COLUMNS, checkpoint=checkpoint, pace=pace)
+    return route_by_status(
+        decoded, store, rejects=rejects, reject_columns=REJECT_COLUMNS, checkpoint=checkpoint, pace=pace
+    )
 
 
 def completed_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:

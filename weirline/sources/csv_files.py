@@ -88,8 +88,9 @@ class CsvFiles:
             return empty_table(self.spark, wanted)
 
         def read_group(header: tuple[str, ...], files: list[File]) -> DataFrame:
+            wanted_at = {name: header.index(name) for name in wanted.names if name in header}
             layout = [
-                wanted[name] if name in wanted.names and name not in header[:at] else StructField(f"_{at}", StringType())
+                wanted[name] if wanted_at.get(name) == at else StructField(f"_{at}", StringType())
                 for at, name in enumerate(header or ("",))
             ]
             columns = [
