@@ -45,7 +45,7 @@ def test_running_total_spreads_a_hot_group(spark, tasks_as_shuffled):
     assert hot_rows_in_fullest_task(numbered) <= HOT_ROWS / 6
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, large_table_paths, how):
     rows = table(spark, [(at, [None, "hot", f"k{at % 7}"][at % 3]) for at in range(3000)], "id int, key string")
     known = table(spark, [("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("unused", 5)], "key string, value int")

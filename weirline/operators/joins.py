@@ -42,7 +42,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, sampled: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left or left semi join on ``key``, any value of which may be frequent in ``rows``.
+    """An inner, left, semi or anti join on ``key``, any value of which may be frequent in ``rows``.
 
     A table that fits is broadcast. Otherwise the table's rows for the hot keys are repeated under
     several salts, and each task of ``rows`` uses one of them. A stream's hot keys are not known in

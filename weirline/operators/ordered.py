@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from weirline.operators.joins import lookup
 from weirline.session import shuffle_partitions
@@ -70,14 +69,18 @@ def with_running(
         return rows.withColumns(whole)
 
     group = _tuple([F.col(name) for name in partition] or [F.lit(0)])
-    key = F.struct(group.alias("group"), _tuple(order).alias("order"))
-    cuts, cut_count = _sample_cuts(rows, key, row_count)
-    sliced = _with_slice(rows.withColumns({"_group": group, "_key": key}), cuts, cut_count)
-
-    # One group lies on each cut, so both broadcasts hold at most two rows for every slice.
-    cut_groups = rows.sparkSession.range(1, numPartitions=1).select(F.explode(cuts["group"]).alias("_group"))
+    key = F.struct(group.alias("_group"), _tuple(order).alias("_order"))
+    cuts = _sample_cuts(rows.select(key.alias("key")), row_count)
+    key_type = rows.select(key).dtypes[0][1]
+
+    # One group lies on each cut, so both broadcasts hold at most two rows for every slice. The rows of
+    # all other groups need no key and no search: they stay together as slice 0 of their group.
+    on_cuts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_constant(cuts, key_type)))
+    cut_groups = on_cuts.select("_group", F.lit(True).alias("_is_cut")).distinct()
+    marked = rows.withColumn("_group", group).join(F.broadcast(cut_groups), "_group", "left")
+    sliced = _with_slice(marked.withColumn("_key", F.when(F.col("_is_cut"), key.cast(key_type))), cuts, key_type)
     totals = (
-        sliced.join(F.broadcast(cut_groups), "_group", "left_semi")
+        sliced.where("_is_cut")
         .groupBy("_group", "_slice")
         .agg(*[measure.slice_total.alias(name) for name, measure in measures.items()])
     )
@@ -122,23 +125,27 @@ def _so_far(measure: Running, carried: Column, partition: Sequence[str], order:
     return measure.extend(carried, measure.aggregate(measure.value).over(frame))
 
 
-def _sample_cuts(rows: DataFrame, key: Column, row_count: int) -> tuple[Column, int]:
-    """Sorted keys that divide the rows evenly, as a constant array, and their number."""
-    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0).select(key.alias("key"))
-    drawn = F.col("drawn")
-    stride = F.ceil(F.size(drawn) / slices)
-    chosen = F.filter(drawn, lambda _, at: (at > 0) & (at % stride == 0))
-    sorted_sample = sample.agg(F.sort_array(F.collect_list("key")).alias("drawn"))
-    text, count = sorted_sample.select(F.to_json(chosen), F.size(chosen)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType))), count
-
-
-def _with_slice(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row's key, by a binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
-        step = 1 << bit
-        passed = F.get(cuts, F.col("_slice") + (step - 1)) <= F.col("_key")
-        rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))
+def _sample_cuts(keys: DataFrame, row_count: int) -> list[str]:
+    """Sorted keys that divide the rows evenly. They come as JSON, so that keys of any type will do."""
+    slices = SLICES_PER_TASK * shuffle_partitions(keys.sparkSession)
+    sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+    drawn = sample.agg(F.sort_array(F.collect_list("key")).alias("drawn"))
+    stride = F.ceil(F.size("drawn") / slices)
+    chosen = F.filter("drawn", lambda _, at: (at > 0) & (at % stride == 0))
+    return drawn.select(F.transform(chosen, lambda cut: F.to_json(cut))).first()[0]
+
+
+def _constant(cuts: Sequence[str], key_type: str) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type}>")
+
+
+def _with_slice(keyed: DataFrame, cuts: Sequence[str], key_type: str) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row's key.
+
+    It is a binary search that finds one bit per step. Each step holds only the cuts that it can probe.
+    """
+    rows = keyed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        probe = F.get(_constant(cuts[(1 << bit) - 1 :: 2 << bit], key_type), F.col("_slice"))
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(probe <= F.col("_key"), 1).otherwise(0))
     return rows

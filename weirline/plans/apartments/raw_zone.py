@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import moment, utc_now
+from weirline.operators.columns import union_all
 from weirline.operators.merge import is_complete, latest_per_key, upsert
 from weirline.plans.apartments.schemas import SOURCE_TABLES
 from weirline.sources.bookmarks import ControlTable, LoadState
@@ -113,14 +114,13 @@ def land_and_merge(
 
     def combine(stored: DataFrame, taken: DataFrame, keys: list[str]) -> DataFrame:
         has_key = is_complete(keys)
-        if spec.newest:
-            taken = latest_per_key(taken.where(has_key), keys, spec.newest).unionByName(taken.where(~has_key))
+        newest = latest_per_key(taken.where(has_key), keys, spec.newest) if spec.newest else taken.where(has_key)
         if spec.stamped:
-            taken = taken.withColumn(spec.stamped, moment(load_time))
-        # Rows with a null in their key never match. So that they don't double, a load replaces those
-        # that an earlier attempt at it stored, and a full load replaces them all.
-        kept = has_key | (F.col("load_no") != landed.load_no) if incremental else has_key
-        return upsert(stored.where(kept), taken, keys)
+            newest = newest.withColumn(spec.stamped, moment(load_time))
+        # Rows with a null in their key never match, so they pass the join by. So that they don't double,
+        # a load replaces those that an earlier attempt at it stored, and a full load replaces them all.
+        earlier_keyless = stored.where(~has_key & (F.col("load_no") != landed.load_no) & F.lit(incremental))
+        return union_all([upsert(stored.where(has_key), newest, keys), earlier_keyless, taken.where(~has_key)])
 
     raw_table(spark, warehouse, table).merge(rows, spec.keys, combine)
     log.info("Merged load %d of %s, up to %s", landed.load_no, table, landed.bookmark)

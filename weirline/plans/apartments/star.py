@@ -39,7 +39,7 @@ def apartment_rows(apartments: DataFrame, attributes: DataFrame) -> DataFrame:
 
 
 def fact_rows(viewings: DataFrame, apartments: DataFrame, attributes: DataFrame, since: datetime) -> DataFrame:
-    """One row per viewing of a known apartment by a known user at or after ``since``, at today's price."""
+    """One row per viewing of a known apartment by a user, at or after ``since``, at its current price."""
     recent = viewings.where((F.col("viewed_at") >= moment(since)) & F.col("user_id").isNotNull())
     distinct = latest_per_key(recent.select(*VIEWING_KEY, *NEWEST_VIEWING), VIEWING_KEY, NEWEST_VIEWING)
     prices = _current_listings(apartments, attributes.select("id", "fee"), "price", "currency")

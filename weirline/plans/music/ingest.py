@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from weirline.functions.forms import as_datetime
 from weirline.operators.joins import lookup
-from weirline.operators.merge import upsert
 from weirline.plans.music.schemas import LISTENS
 from weirline.sources.catalog import as_struct
 from weirline.sources.csv_files import CsvFiles
@@ -49,11 +48,12 @@ def store_listens(files: CsvFiles, raw: ParquetTable) -> Sequence[date | None]:
     dates = [row.listen_date for row in deliveries.select(F.inline("dates")).distinct().collect()]
     delivered = lookup(rows, deliveries.drop("dates"), "file").drop("file")
 
-    stored = raw.read(dates)
-    if not raw.exists() or lookup(stored.select("delivery"), deliveries, "delivery", "left_semi").count() == 0:
-        raw.append(delivered)
+    stored, these = raw.read(dates), deliveries.select("delivery")
+    if raw.exists() and lookup(stored.select("delivery"), these, "delivery", "left_semi").count():
+        # An earlier run stored some or all of these rows and then stopped.
+        raw.replace_partitions(lookup(stored, these, "delivery", "left_anti").unionByName(delivered), dates)
     else:
-        raw.replace_partitions(upsert(stored, delivered, ["delivery"]), dates)
+        raw.append(delivered)
     return dates
 
 

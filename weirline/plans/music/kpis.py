@@ -122,7 +122,7 @@ def _hourly_repertoire(listens: DataFrame, credits: DataFrame) -> DataFrame:
     per_track = listens.groupBy(*HOUR_KEY, "track_id").agg(F.sum("exports").alias("plays"))
     # A track credited to several artists is still one track, so only its first credit counts it.
     first_credits = credits.groupBy("track_id").agg(F.min("artists").alias("first_credit"))
-    marked = credits.join(first_credits, "track_id").select(
+    marked = lookup(credits, first_credits, "track_id").select(
         "track_id", "artists", "listings", F.col("artists").eqNullSafe(F.col("first_credit")).alias("is_first")
     )
     per_artist = (

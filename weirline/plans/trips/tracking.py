@@ -15,7 +15,6 @@ from weirline.functions.forms import as_number, as_time
 from weirline.functions.numbers import MONEY
 from weirline.operators.merge import keep_latest, patch_fields
 from weirline.plans.trips.records import END, END_AMOUNTS, REJECT_COLUMNS, START, TRIP_RECORDS, decode_trips
-from weirline.session import cached
 from weirline.sources.catalog import load_table
 from weirline.sources.snapshots import Snapshots
 from weirline.sources.tables import ParquetTable, among
@@ -152,11 +151,11 @@ def start_trip_tracking(
     def store(good: DataFrame, _: int) -> None:
         updates = trip_updates(good)
         days = trips.partitions_touched(updates, KEY)
-        with cached(apply_updates(trips.read(days), updates)) as merged:
-            # Fares go first. Once a trip has moved, a replay could no longer tell which day it left.
-            if fares:
-                refresh_fares(fare_snapshots(spark, fares), merged, days)
-            trips.replace_partitions(merged, days)
+        merged = apply_updates(trips.read(days), updates)
+        # Fares go first. Once a trip has moved, a replay could no longer tell which day it left.
+        if fares:
+            refresh_fares(fare_snapshots(spark, fares), merged, days)
+        trips.replace_partitions(merged, days)
 
     decoded = decode_trips(open_stream(spark, records, TRIP_RECORDS, pace, "parquet"))
     return route_by_status(

@@ -118,6 +118,7 @@ class ParquetTable:
     def _replace(self, rows: DataFrame, partitions: Collection[Any]) -> None:
         staged = WorkFolder(self.spark, self._staging, "rows")
         self._laid_out(rows).write.parquet(staged.path)
+        # A stopped run's note must be dealt with before this one takes its place.
         self._copy_in()
         write_note(self.spark, self._note, json.dumps({"rows": staged.name, "partitions": _as_text(partitions)}))
         self._copy_in()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirline.functions.forms import matches
-from weirline.session import cached
+from weirline.session import cached, run_together
 from weirline.sources.catalog import Schema, as_struct, empty_table
 from weirline.sources.files import exists
 from weirline.streaming.runs import Pace, start
@@ -71,10 +72,10 @@ def route_by_status(
         is_good = F.col("status") == OK
         with cached(batch):
             good, failed = batch.agg(F.count_if(is_good), F.count_if(~is_good)).first()
-            if failed:
-                write_batch(batch.where(~is_good).select(*reject_columns), rejects, batch_id)
-            if good:
-                deliver(batch.where(is_good), batch_id)
+            rejected = batch.where(~is_good).select(*reject_columns)
+            steps = [partial(write_batch, rejected, rejects, batch_id)] if failed else []
+            steps += [partial(deliver, batch.where(is_good), batch_id)] if good else []
+            run_together(batch.sparkSession, steps)
         log.info("Batch %d: %d records processed, %d failed", batch_id, good, failed)
 
     return start(records.writeStream.foreachBatch(route), checkpoint, pace)
