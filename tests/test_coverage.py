@@ -67,3 +67,11 @@ def test_one_failure_stops_the_other_live_queries(spark, tmp_path, send):
     with pytest.raises(StreamingQueryException, match="made to fail"):
         await_all([*healthy, append_to_folder(doomed, str(tmp_path / "none"), str(tmp_path / "none-checkpoint"), live)])
     assert not healthy[0].isActive
+
+
+def test_state_partitions_apply_to_the_query_and_not_to_the_session(spark, tmp_path, send):
+    send(("10:00", "1"))
+    locations = places(tmp_path, "logs", "output", "checkpoint")
+    await_all(aggregates.start_coverage(spark, **locations, tables=["volume"], pace=Pace(state_partitions=2)))
+    assert len(list((tmp_path / "checkpoint" / "volume" / "state" / "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -111,6 +111,7 @@ def _add_command(commands, function: Callable) -> None:
             command.add_argument("--live", action="store_true", help="keep running when the backlog is done")
             command.add_argument("--interval", default=Pace.interval, help="time between the batches of a live run")
             command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--state-partitions", type=int, help="fixed at a checkpoint's first start")
             continue
         given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **given, **_value_rules(parameter.annotation))
@@ -138,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _argument(parameter: inspect.Parameter, given: argparse.Namespace) -> Any:
     if parameter.annotation is Pace:
-        return Pace(given.live, given.interval, given.files_per_batch)
+        return Pace(given.live, given.interval, given.files_per_batch, given.state_partitions)
     value = getattr(given, parameter.name)
     if parameter.annotation is Source and value.startswith("jdbc:"):
         return Database(value, json.loads(given.jdbc_options.read_text()) if given.jdbc_options else {})

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from math import ceil
 
 from pyspark import SparkContext
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.ml.features import CODED, INDICATORS, Features, fit_preprocessing, most_codes
-from weirline.session import cached, run_together, shuffle_partitions
+from weirline.session import cached, run_together
 
 SEED = 42
 TREES = 100
 # The deepest tree that MLlib grows.
 FULL_DEPTH = 30
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 1_000, 500_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -66,6 +68,15 @@ def without_summary(model: Model) -> Model:
     return model
 
 
+def _training_tasks(train: DataFrame) -> int:
+    """MLlib passes over its input many times with the tasks it is given, so they go by the data's size."""
+    rows = train.count()
+    if rows == 0:
+        raise ValueError("There are no rows to train on")
+    busy_cores = min(train.sparkSession.sparkContext.defaultParallelism, ceil(rows / _FEWEST_TASK_ROWS))
+    return max(busy_cores, ceil(rows / _MOST_TASK_ROWS))
+
+
 def fit_models(
     train: DataFrame, key: str, features: Features, estimators: Mapping[str, Estimator]
 ) -> dict[str, PipelineModel]:
@@ -74,11 +85,9 @@ def fit_models(
     Each result scores raw rows without refitting anything, and can be saved and loaded by MLlib. The
     rows are laid out by their unique ``key``, so a recomputed partition draws the same bootstrap.
     """
-    if train.isEmpty():
-        raise ValueError("There are no rows to train on")
     spark = train.sparkSession
     needed = train.select(key, *features.names, "label")
-    laid_out = needed.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key)
+    laid_out = needed.repartition(_training_tasks(train), key).sortWithinPartitions(key)
     stages = fit_preprocessing(train, features)
     used = {estimator.getFeaturesCol() for estimator in estimators.values()}
 

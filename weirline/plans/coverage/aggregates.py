@@ -123,7 +123,7 @@ def stored_windows(spark: SparkSession, output: str, tables: Sequence[str] = DAS
 def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     work = scratch_folder(spark, "coverage")
     logs = table_as_records(data_dir, "coverage_logs")
-    await_all(start_coverage(spark, logs, f"{work}/tables", f"{work}/checkpoints", [table]))
+    await_all(start_coverage(spark, logs, f"{work}/tables", f"{work}/checkpoints", [table], pace=Pace.one_off(spark)))
     return coverage_table(spark, f"{work}/tables", table)
 
 

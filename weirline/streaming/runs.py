@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weirline.session import shuffle_partitions
 from weirline.sources.catalog import Schema, table_path
 
 log = logging.getLogger(__name__)
@@ -23,11 +24,21 @@ class Pace:
 
     By default it works off what has arrived and ends, which suits a schedule. A ``live`` job goes on
     and triggers at every ``interval``. Both resume from the same checkpoint.
+
+    Every state partition costs a few files in every batch, and adaptive execution cannot join them.
+    ``state_partitions`` sets their number for a new checkpoint, in place of the session's shuffle setting.
     """
 
     live: bool = False
     interval: str = "20 seconds"
     files_per_batch: int | None = None
+    state_partitions: int | None = None
+
+    @classmethod
+    def one_off(cls, spark: SparkSession, files_per_batch: int | None = None) -> "Pace":
+        """For a checkpoint that no later cluster will resume from: no more state partitions than cores."""
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return cls(files_per_batch=files_per_batch, state_partitions=partitions)
 
 
 def open_stream(spark: SparkSession, records: Records, schema: Schema, pace: Pace, file_format: str) -> DataFrame:
@@ -45,9 +56,15 @@ def table_as_records(data_dir: str, name: str) -> str:
     return table_path(data_dir, f"{{{name}}}")
 
 
-def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Start a query. It takes a copy of the session's settings as they are at this moment."""
     trigger = {"processingTime": pace.interval} if pace.live else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    usual_partitions = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", pace.state_partitions or usual_partitions)
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual_partitions)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> int:

@@ -35,7 +35,7 @@ def append_to_folder(
             {f"unfit_{name}": F.when(is_unfit, F.col(name)), name: F.when(is_unfit, "other").otherwise(F.col(name))}
         )
     writer = rows.writeStream.format("parquet").option("path", folder).outputMode("append")
-    return start(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, pace)
+    return start(rows.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, pace)
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -78,4 +78,4 @@ def route_by_status(
             run_together(batch.sparkSession, steps)
         log.info("Batch %d: %d records processed, %d failed", batch_id, good, failed)
 
-    return start(records.writeStream.foreachBatch(route), checkpoint, pace)
+    return start(records.sparkSession, records.writeStream.foreachBatch(route), checkpoint, pace)
