@@ -24,6 +24,7 @@ from weirline.plans.subscribers import cleaning, contract_rule, exploration, fea
 from weirline.plans.subscribers import duckdb_sql as subscriber_sql
 from weirline.plans.trips import duckdb_sql as trip_sql
 from weirline.plans.trips import records, tracking
+from weirline.sources.catalog import load_table, table_path
 
 REPORTS = {
     listings.listing_text_cleanup: apartment_sql.CLEAN_LISTING_TEXT,
@@ -108,3 +109,25 @@ def test_track_kpis_match_their_sql_up_to_the_estimate(spark, tables):
 def test_the_comparison_notices_a_difference(spark, rows):
     with pytest.raises(AssertionError):
         assert_same_rows(arrow_table(rows, "a int, b double"), duckdb.sql("SELECT 1 AS a, 0.5::DOUBLE AS b"))
+
+
+def test_most_listener_estimates_are_within_a_tenth(spark):
+    days = spark.range(60_000).selectExpr("id AS user_id", "string(int(sqrt(id))) AS track_id", "'' AS listen_time")
+    estimates = tracks.track_kpis(days).toPandas()
+    error = (estimates["unique_users"] - estimates["total_listens"]).abs()
+    assert (error <= (estimates["total_listens"] / 10).clip(lower=1)).mean() >= 0.9
+    assert (error <= (estimates["total_listens"] / 4).clip(lower=5)).all()
+
+
+@pytest.mark.parametrize(
+    ("report", "table_name", "rows"),
+    [
+        (exploration.subscriber_segments, "subscribers", 5),
+        (catalogue.describe_columns, "songs", 11),
+        (catalogue.feature_correlations, "songs", 121),
+        (revenue.folded_order_totals, "lineitem", 1),
+    ],
+)
+def test_fixed_rows_come_also_for_an_empty_table(spark, small_tables, tmp_path, report, table_name, rows):
+    load_table(spark, small_tables, table_name).limit(0).write.parquet(table_path(str(tmp_path), table_name))
+    assert report(spark, str(tmp_path)).count() == rows

@@ -116,6 +116,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert spark.read.parquet(stored.path).count() == 4
 
 
+def test_a_busy_date_is_written_by_several_tasks(spark, tmp_path, request):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    request.addfinalizer(partial(spark.conf.unset, "spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    rows = spark.range(200_000, numPartitions=8).withColumn("day", F.lit(DAYS[0]))
+    ParquetTable(spark, str(tmp_path / "t"), "id bigint, day date", partition_by="day").append(rows)
+    assert len(names_below(tmp_path / "t" / "day=2024-06-01", "*.parquet")) >= 4
+
+
 @pytest.mark.parametrize("partition_by", [None, "day"])
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path, partition_by):
     stored = ParquetTable(spark, str(tmp_path / "t"), "id int, day date", partition_by=partition_by)

@@ -123,6 +123,7 @@ def _add_command(commands, function: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a command for every job and report, grouped by domain."""
     by_package = defaultdict(list)
     for function in [*JOBS, *reports()]:
         by_package[inspect.getmodule(function).__package__].append(function)
@@ -163,6 +164,7 @@ def run(spark: SparkSession, given: argparse.Namespace) -> int:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("weirline").setLevel(logging.INFO)

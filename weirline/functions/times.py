@@ -14,6 +14,7 @@ EPOCH = datetime(1970, 1, 1)
 
 
 def utc_now() -> datetime:
+    """The current time in UTC, without a zone like all times here."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 

@@ -24,10 +24,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def least_squares() -> Estimator:
+    """Ordinary least squares with an intercept, solved exactly from one pass over the rows."""
     return LinearRegression(featuresCol=INDICATORS, solver="normal", regParam=0.0)
 
 
 def logistic(penalty: float = 0.0) -> Estimator:
+    """Logistic regression with an intercept and an optional L2 penalty."""
     return LogisticRegression(featuresCol=INDICATORS, regParam=penalty)
 
 
@@ -37,16 +39,19 @@ def full_tree(bins: int = 1024) -> Estimator:
 
 
 def tree(depth: int = 5, leaf_rows: int = 20) -> Estimator:
+    """A decision tree that is kept shallow, so that it holds on rows it has not seen."""
     return DecisionTreeClassifier(featuresCol=CODED, maxDepth=depth, minInstancesPerNode=leaf_rows, seed=SEED)
 
 
 def forest(depth: int = 6, leaf_rows: int = 5) -> Estimator:
+    """A random forest classifier. Each level of depth costs a pass over the training rows."""
     return RandomForestClassifier(
         featuresCol=CODED, numTrees=TREES, maxDepth=depth, minInstancesPerNode=leaf_rows, seed=SEED
     )
 
 
 def regression_forest(depth: int = 7, leaf_rows: int = 2) -> Estimator:
+    """A random forest regressor whose trees weigh all features at every split."""
     return RandomForestRegressor(
         featuresCol=CODED,
         numTrees=TREES,
@@ -106,6 +111,7 @@ def fit_models(
 
 
 def fit_model(train: DataFrame, key: str, features: Features, estimator: Estimator) -> PipelineModel:
+    """``fit_models`` for a single estimator."""
     return fit_models(train, key, features, {"only": estimator})["only"]
 
 

@@ -24,6 +24,7 @@ class Scale:
         return self.deviation if self.deviation and self.minimum != self.maximum else 1.0
 
     def standardise(self, number: Column) -> Column:
+        """The distance from the mean, in deviations."""
         return (finite(number) - F.lit(self.mean)) / self.spread
 
     def to_unit(self, number: Column) -> Column:

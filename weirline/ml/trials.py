@@ -6,6 +6,7 @@ The rows carry their ``label`` and ``is_test``, which marks those that are held
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from weirline.ml.features import Features
 from weirline.ml.metrics import Outcomes, regression_errors, report_outcomes
 from weirline.ml.models import classify, fit_model, fit_models, predict
+from weirline.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +33,14 @@ def try_classifiers(
     rows: DataFrame, key: str, features: Features, estimators: Mapping[str, Estimator]
 ) -> dict[str, Trial]:
     """Try classifiers on one split. Rows gain ``probability``, ``prediction`` and ``test_accuracy``."""
-    trials = {}
-    for name, model in fit_models(rows.where("NOT is_test"), key, features, estimators).items():
-        outcomes = report_outcomes(classify(model, rows.where("is_test")), name)
-        scored = classify(model, rows).withColumn("test_accuracy", F.lit(outcomes.accuracy))
-        trials[name] = Trial(model, scored, outcomes)
-    return trials
+
+    def judge(name: str, model: PipelineModel) -> Trial:
+        scored = classify(model, rows)
+        outcomes = report_outcomes(scored.where("is_test"), name)
+        return Trial(model, scored.withColumn("test_accuracy", F.lit(outcomes.accuracy)), outcomes)
+
+    models = fit_models(rows.where("NOT is_test"), key, features, estimators)
+    return dict(zip(models, run_together(rows.sparkSession, [partial(judge, *named) for named in models.items()])))
 
 
 def try_regressor(rows: DataFrame, key: str, features: Features, estimator: Estimator) -> Trial:

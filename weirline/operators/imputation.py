@@ -13,15 +13,18 @@ from weirline.operators.top import commonest
 
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The mean of each column's finite values."""
     return rows.agg(*[F.avg(finite(F.col(name))).alias(name) for name in columns]).first().asDict()
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact median of each column's finite values."""
     medians = exact_quantiles(count_numbers(rows, columns), "column_name", {"median": 0.5})
     return dict.fromkeys(columns) | dict(medians.collect())
 
 
 def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
+    """Each column's commonest non-null value, the lowest on a tie."""
     return {name: rows.groupBy(name).count().agg(commonest(name, "count")).first()[0] for name in columns}
 
 

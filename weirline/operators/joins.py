@@ -6,7 +6,7 @@ not when the table was just aggregated on the key, in a full outer join, or in a
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from weirline.session import shuffle_partitions
 
@@ -15,11 +15,11 @@ _SAMPLED_SHARE = 0.02
 _BYTES_PER_FIELD = 12
 
 
-def _variable_bytes(field: StructField) -> Column:
+def _variable_bytes(field: T.StructField) -> Column:
     column = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (StringType, BinaryType)):
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
         return F.zeroifnull(F.octet_length(column))
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
         return F.zeroifnull(F.octet_length(F.to_json(column)))
     return F.lit(0)
 
@@ -45,7 +45,7 @@ def lookup(
     """An inner, left, semi or anti join on ``key``, any value of which may be frequent in ``rows``.
 
     A table that fits is broadcast. Otherwise the table's rows for the hot keys are repeated under
-    several salts, and each task of ``rows`` uses one of them. A stream's hot keys are not known in
+    several salts, and each of the ``rows`` uses one of them. A stream's hot keys are not known in
     advance, so there the whole table is repeated. Hot keys are sought in ``sampled`` if it is given,
     which suits ``rows`` that are costly to compute. Select the columns you need before calling this.
     """
@@ -62,11 +62,21 @@ def lookup(
         row_salts, table_salts = (F.when(F.xxhash64(name).isin(hot), salts).otherwise(1) for name in (key, "_key"))
     else:
         return rows.join(table, matched, how).drop("_key")
-    salted = rows.withColumn("_salt", F.spark_partition_id() % row_salts)
+    salted = rows.withColumn("_salt", F.pmod(_stable_hash(rows), row_salts))
     repeated = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), table_salts - 1)))
     return salted.join(repeated, matched & (F.col("_salt") == F.col("_copy")), how).drop("_key", "_salt", "_copy")
 
 
+def _stable_hash(rows: DataFrame) -> Column:
+    """A hash that a recomputed task repeats, and that differs for equal rows of different tasks.
+
+    It leaves out floating-point columns, since a recomputed sum may differ in its last digit.
+    """
+    exact = (T.StringType, T.IntegralType, T.DateType, T.TimestampNTZType)
+    names = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, exact)]
+    return F.hash(F.spark_partition_id(), *names)
+
+
 def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
     """Hashes of the keys with more than one task's share of a sample. They are fewer than the tasks."""
     counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()

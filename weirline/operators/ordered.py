@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from weirline.operators.joins import lookup
 from weirline.session import shuffle_partitions
+from weirline.sources.scratch import materialise
 
 # Up to this many rows are too few to be worth slicing.
 ONE_TASK_ROWS = 50_000
+# Slices are hashed to tasks, so it takes several per task to fill the tasks evenly.
 SLICES_PER_TASK = 4
+FEWEST_SLICES = 128
 SAMPLES_PER_SLICE = 20
 
 
@@ -104,7 +107,7 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column], *, dense: boo
     Only the distinct values are sorted, so a value that many rows share weighs on no single task.
     """
     keyed = rows.withColumn("_tie", _tuple(order))
-    ties = keyed.groupBy("_tie").count()
+    ties = materialise(keyed.groupBy("_tie").count())
     size = F.lit(1) if dense else F.col("count")
     counted = with_running(ties, [], [F.col("_tie")], {"through": running_sum(size)})
     ranks = counted.select("_tie", (F.col("through") - size + 1).alias(name))
@@ -127,7 +130,7 @@ def _so_far(measure: Running, carried: Column, partition: Sequence[str], order:
 
 def _sample_cuts(keys: DataFrame, row_count: int) -> list[str]:
     """Sorted keys that divide the rows evenly. They come as JSON, so that keys of any type will do."""
-    slices = SLICES_PER_TASK * shuffle_partitions(keys.sparkSession)
+    slices = max(FEWEST_SLICES, SLICES_PER_TASK * shuffle_partitions(keys.sparkSession))
     sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
     drawn = sample.agg(F.sort_array(F.collect_list("key")).alias("drawn"))
     stride = F.ceil(F.size("drawn") / slices)

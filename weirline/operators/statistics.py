@@ -43,8 +43,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = F.array(*map(F.lit, columns))
     last = F.lit(len(columns) - 1)
+    numbers = rows.select(F.array(*[finite(F.col(name)) for name in columns]).alias("values"))
+    # A row of nulls counts for nothing, but gives even an empty table its full matrix.
+    nulls = rows.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(None), len(columns)))
     cells = (
-        rows.select(F.array(*[finite(F.col(name)) for name in columns]).alias("values"))
+        numbers.union(nulls)
         .select("values", F.posexplode("values").alias("a", "x"))
         .select("*", F.explode(F.sequence("a", last)).alias("b"))
         .select("a", "b", "x", F.get("values", F.col("b")).alias("y"))

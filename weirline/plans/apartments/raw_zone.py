@@ -28,6 +28,7 @@ LoadType = Literal["full", "incremental"]
 
 
 def control_table(spark: SparkSession, warehouse: str) -> ControlTable:
+    """The warehouse's record of load columns and bookmarks."""
     return ControlTable(spark, f"{warehouse}/load_control")
 
 
@@ -45,7 +46,7 @@ def _raw_partition(table: str) -> tuple[str, str, Column]:
 
 
 def raw_table(spark: SparkSession, warehouse: str, table: str) -> ParquetTable:
-    """The raw copy of a source table. Each row also holds the ``load_no`` that last wrote it."""
+    """The raw copy of a source table. Rows with a null in their key hold the ``load_no`` that took them."""
     spec = SOURCE_TABLES[table]
     partition, kind, _ = _raw_partition(table)
     schema = f"{spec.columns}, load_no int, {partition} {kind}"
@@ -110,10 +111,10 @@ def land_and_merge(
     landed = land_next_load(_source_rows(spark, source, table), state, landing, incremental=incremental)
     rows = CsvFiles.at(spark, load_folder(landing, landed)).read_by_position(spec.columns)
     partition, _, value = _raw_partition(table)
-    rows = rows.withColumns({"load_no": F.lit(landed.load_no), partition: value})
+    has_key = is_complete(spec.keys)
+    rows = rows.withColumns({"load_no": F.when(~has_key, landed.load_no), partition: value})
 
     def combine(stored: DataFrame, taken: DataFrame, keys: list[str]) -> DataFrame:
-        has_key = is_complete(keys)
         newest = latest_per_key(taken.where(has_key), keys, spec.newest) if spec.newest else taken.where(has_key)
         if spec.stamped:
             newest = newest.withColumn(spec.stamped, moment(load_time))

@@ -32,19 +32,23 @@ def _windows(readings: DataFrame, keys: Sequence[str], **measures: Column) -> Da
 
 
 def signal_by_operator(readings: DataFrame) -> DataFrame:
+    """The mean signal per window, postal code and operator."""
     return _windows(readings, ["postal_code", "operator"], average_signal=_mean("signal"))
 
 
 def precision_by_provider(readings: DataFrame) -> DataFrame:
+    """The mean position precision and number of satellites per window and provider."""
     means = {"average_precision": _mean("precission"), "average_satellites": _mean("satellites")}
     return _windows(readings, ["provider"], **means)
 
 
 def status_counts(readings: DataFrame) -> DataFrame:
+    """The readings per window, postal code and network status."""
     return _windows(readings, ["postal_code", "status"], status_count=F.count("*"))
 
 
 def reading_counts(readings: DataFrame) -> DataFrame:
+    """The readings per window, as a measure of whether the feed is healthy."""
     return _windows(readings, [], reading_count=F.count("*")).drop("partition_hour")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.times import from_instant, on_day
 from weirline.operators.merge import earliest_per_key, keep_latest, require_keys
-from weirline.plans.flights.schemas import DAY_COLUMNS, KEY, TABLES
+from weirline.plans.flights.schemas import DAY_COLUMNS, KEY, SPLIT_COLUMNS, TABLES
 from weirline.sources.catalog import as_struct, table_path
 from weirline.sources.csv_files import CsvFiles, line_place, write_csv
 from weirline.sources.database import Source, read_source_table
@@ -39,7 +39,7 @@ def bulk_load(spark: SparkSession, table: str, files: str, database: str) -> Non
 
 def extract_day(spark: SparkSession, table: str, day: date, source: Source, landing: str) -> None:
     """Overwrite ``<landing>/<table>`` with the rows created on ``day``, or all rows of an undated table."""
-    rows = read_source_table(spark, source, table)
+    rows = read_source_table(spark, source, table, SPLIT_COLUMNS.get(table))
     if table in DAY_COLUMNS:
         rows = rows.where(on_day(F.col(DAY_COLUMNS[table]), day))
     write_csv(rows, f"{landing}/{table}")

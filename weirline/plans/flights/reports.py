@@ -32,10 +32,12 @@ def _departure_delay(flights: pd.DataFrame) -> pd.Series:
 
 
 def left_late(flights: pd.DataFrame) -> pd.Series:
+    """Which flights of a batch left later than is tolerated."""
     return _departure_delay(flights) > DELAY_TOLERANCE
 
 
 def as_delay(flights: pd.DataFrame) -> pd.DataFrame:
+    """The route and whole minutes of delay for each flight of a batch."""
     return flights[["flight_id", "extracted_at"]].assign(
         route=flights["departure_airport"] + "-" + flights["arrival_airport"],
         delay_minutes=_departure_delay(flights).astype("int64[pyarrow]") // MICROSECONDS_PER_MINUTE,

@@ -22,3 +22,10 @@ TABLES = {
 
 # The column that dates a row, for the tables that have one.
 DAY_COLUMNS = {"flights": "created_at"}
+
+# The integer column by whose range a database read is divided among connections.
+SPLIT_COLUMNS = {
+    "flights": "flight_number",
+    "flight_logistics": "baggage_errors",
+    "passenger_experience": "passenger_count",
+}

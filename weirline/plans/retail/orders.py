@@ -30,6 +30,7 @@ class OrderSearch:
     customer: int | None = None
 
     def condition(self) -> Column:
+        """The search as a filter on the orders table. A null never matches."""
         placed = F.col("o_orderdate")
         conditions = [F.lit(True)]
         if self.statuses is not None:

@@ -13,6 +13,7 @@ from weirline.sources.catalog import load_table, row_identity
 
 
 def line_cents() -> Column:
+    """An order line's amount in cents; null if its price is missing or not finite."""
     return hundredths(F.col("l_extendedprice"))
 
 

@@ -31,6 +31,8 @@ ORIGIN = ["file_path", "line_no"]
 
 @dataclass(frozen=True)
 class LakeTable:
+    """A lake table's key and columns, the fields its files may lack, and those that it renames."""
+
     keys: Sequence[str]
     columns: str
     is_dated: bool
@@ -69,6 +71,7 @@ TABLES = {
 
 
 def lake_table(spark: SparkSession, lake: str, table: str) -> ParquetTable:
+    """The stored table of one dataset. Each row also says which line it came from."""
     spec = TABLES[table]
     schema = f"{spec.columns}, file_path string, line_no bigint"
     split = "order_date" if spec.is_dated else None
@@ -76,6 +79,7 @@ def lake_table(spark: SparkSession, lake: str, table: str) -> ParquetTable:
 
 
 def quarantine_table(spark: SparkSession, quarantine: str, table: str) -> ParquetTable:
+    """A dataset's unsound lines, each with its file, line number and problem."""
     return ParquetTable(spark, f"{quarantine}/{table}", f"{LINES}, problem string")
 
 

@@ -65,6 +65,7 @@ def count_valid(verdicts: DataFrame) -> dict[str, int]:
 
 
 def valid_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The lines of only the files that passed."""
     return lookup(lines, verdicts.where("is_valid").select("file_path"), "file_path", "left_semi")
 
 
@@ -94,6 +95,7 @@ def readiness(verdicts: DataFrame) -> DataFrame:
 
 
 def verdict_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The latest verdict on every file that was ever judged."""
     return ParquetTable(spark, path, VERDICTS)
 
 

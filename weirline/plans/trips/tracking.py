@@ -105,6 +105,7 @@ def daily_fares(trips: DataFrame, *, completed_only: bool = False) -> DataFrame:
 
 
 def fare_snapshots(spark: SparkSession, folder: str) -> Snapshots:
+    """The daily fares as they stood after each batch."""
     return Snapshots(spark, folder, "daily_fares", DAILY_FARES)
 
 

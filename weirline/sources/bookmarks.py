@@ -40,6 +40,7 @@ class ControlTable:
         self._table = ParquetTable(spark, path, CONTROL)
 
     def history(self) -> DataFrame:
+        """The state of each table after each of its loads."""
         return self._table.read()
 
     def states(self) -> dict[str, LoadState]:
@@ -50,4 +51,5 @@ class ControlTable:
         return {row.table_name: LoadState(*row) for row in current.collect()}
 
     def record(self, states: Iterable[LoadState]) -> None:
+        """Declare these loads finished."""
         self._table.append(literal_table(self.spark, [astuple(state) for state in states], CONTROL))

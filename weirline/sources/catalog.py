@@ -17,6 +17,7 @@ def as_struct(schema: Schema) -> StructType:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a named table lies in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

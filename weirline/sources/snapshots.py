@@ -17,6 +17,7 @@ class Snapshots:
         self.schema = schema
 
     def write(self, rows: DataFrame) -> None:
+        """Add a snapshot under the current time."""
         stamp = utc_now().strftime("%Y%m%dT%H%M%S.%fZ")
         writer = rows.hint("rebalance").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.json(f"{self.folder}/{self.prefix}{stamp}")

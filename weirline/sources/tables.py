@@ -85,6 +85,7 @@ class ParquetTable:
         return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if need be."""
         self._copy_in()
         self._laid_out(rows).write.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
@@ -96,10 +97,11 @@ class ParquetTable:
         """Store ``combine(stored rows, source, keys)``, rewriting only the partitions it can change."""
         if not self.exists():
             self.append(combine(empty_table(self.spark, self.schema), source, keys))
-        elif self.partition_by is None:
-            self._replace(combine(self.read(), source, keys), partitions=())
-        else:
-            with cached(source):
+            return
+        with cached(source):
+            if self.partition_by is None:
+                self._replace(combine(self.read(), source, keys), partitions=())
+            else:
                 touched = self.partitions_touched(source, keys)
                 self.replace_partitions(combine(self.read(touched), source, keys), touched)
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 Records = str | DataFrame
 
 _POLL_SECONDS = 5
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -57,14 +59,19 @@ def table_as_records(data_dir: str, name: str) -> str:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a query. It takes a copy of the session's settings as they are at this moment."""
+    """Start a query from its checkpoint, at the given pace."""
     trigger = {"processingTime": pace.interval} if pace.live else {"availableNow": True}
-    usual_partitions = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", pace.state_partitions or usual_partitions)
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual_partitions)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    with _starting:
+        usual_partitions = shuffle_partitions(spark)
+        if pace.state_partitions in (None, usual_partitions):
+            return writer.start()
+        # A query takes a copy of the session's settings as they are when it starts.
+        spark.conf.set("spark.sql.shuffle.partitions", pace.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual_partitions)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> int:
