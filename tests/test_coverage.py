@@ -1,17 +1,17 @@
 import json
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import places, rows_of, write_parquet
+from tests.support import places, rows_of, write_lines, write_parquet
 from weirline.plans.coverage import aggregates, dashboard
-from weirline.plans.coverage.readings import COVERAGE_LOGS
 from weirline.streaming.runs import Pace, await_all, open_stream
 from weirline.streaming.sinks import append_to_folder
 
+COVERAGE_LOGS = "sequence_number bigint, arrived_at timestamp_ntz, payload string"
 AREA = {"postal_code": "007", "operator": "Op", "provider": "gps/a", "status": "0", "satellites": "n/a"}
 
 
@@ -75,3 +75,13 @@ def test_state_partitions_apply_to_the_query_and_not_to_the_session(spark, tmp_p
     await_all(aggregates.start_coverage(spark, **locations, tables=["volume"], pace=Pace(state_partitions=2)))
     assert len(list((tmp_path / "checkpoint" / "volume" / "state" / "0").glob("[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_json_lines_can_be_dated_to_any_day(spark, tmp_path):
+    write_lines(tmp_path / "logs" / "1.json", '{"hour": "02:30:00"}', '{"hour": "03:00:00"}')
+    locations = places(tmp_path, "logs", "output", "checkpoint")
+    await_all(
+        aggregates.start_coverage(spark, **locations, tables=["volume"], day=date(2024, 3, 10), log_format="text")
+    )
+    stored = aggregates.coverage_table(spark, locations["output"], "volume")
+    assert rows_of(stored) == [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 32), 1)]

@@ -87,6 +87,14 @@ def test_lake_rows_follow_their_date_and_bad_lines_are_quarantined(spark, tmp_pa
     ]
 
 
+def test_a_corrected_file_overrules_its_earlier_self(spark, tmp_path, land):
+    for lines in (["2,kept,,,,,", "1,wrong,,,,,"], ["1,corrected,,,,,"]):
+        land({"products/2024-06-01/a.csv": [PRODUCTS, *lines]})
+        lake.load_lake_table(spark, "products", **places(tmp_path, "landing", "lake", "quarantine", "archive"))
+    stored = lake.lake_table(spark, str(tmp_path / "lake"), "products").read()
+    assert rows_of(stored.select("product_id", "sku")) == [(1, "corrected"), (2, "kept")]
+
+
 def test_an_undeclared_table_keeps_the_types_of_its_first_run(spark, tmp_path, land):
     locations = places(tmp_path, "landing", "lake", "archive")
     load = partial(lake.load_undeclared_table, spark, "till", ["id"], order_time="paid_at", **locations)
@@ -96,3 +104,7 @@ def test_an_undeclared_table_keeps_the_types_of_its_first_run(spark, tmp_path, l
     load()
     stored = spark.read.parquet(str(tmp_path / "lake" / "till")).select("id", "total", "order_date")
     assert rows_of(stored) == [(1, 4.0, date(2024, 6, 2)), (2, 2.5, date(2024, 6, 1))]
+
+    land({"till/3.csv": ["id,paid_at,total", "1,2024-06-02 10:00:00,free"]})
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        load()

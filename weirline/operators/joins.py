@@ -1,7 +1,7 @@
 """Joins from many rows to a keyed table that never send a hot key to one task.
 
 Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. It does
-not when the table was just aggregated on the key, in a full outer join, or in a stream.
+not when the table was just aggregated on the key, nor in a full outer join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from weirline.session import shuffle_partitions
 
-STREAM_SALTS = 16
 _SAMPLED_SHARE = 0.02
 _BYTES_PER_FIELD = 12
 
@@ -45,23 +44,19 @@ def lookup(
     """An inner, left, semi or anti join on ``key``, any value of which may be frequent in ``rows``.
 
     A table that fits is broadcast. Otherwise the table's rows for the hot keys are repeated under
-    several salts, and each of the ``rows`` uses one of them. A stream's hot keys are not known in
-    advance, so there the whole table is repeated. Hot keys are sought in ``sampled`` if it is given,
-    which suits ``rows`` that are costly to compute. Select the columns you need before calling this.
+    several salts, and each of the ``rows`` uses one of them. Hot keys are sought in ``sampled`` if it is
+    given, which suits ``rows`` that are costly to compute. Select the columns you need beforehand.
     """
     table = table.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast(rows.schema[key].dataType)).drop(key)
-    # From a plain equality Spark would infer a null filter on a stream, ahead of its watermark.
-    matched = F.col(key).eqNullSafe(F.col("_key")) if rows.isStreaming else F.col(key) == F.col("_key")
+    matched = F.col(key) == F.col("_key")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), matched, how).drop("_key")
-
-    if rows.isStreaming:
-        row_salts = table_salts = F.lit(STREAM_SALTS)
-    elif hot := _hot_hashes(rows if sampled is None else sampled, key):
-        salts = 2 * shuffle_partitions(rows.sparkSession)
-        row_salts, table_salts = (F.when(F.xxhash64(name).isin(hot), salts).otherwise(1) for name in (key, "_key"))
-    else:
+    hot = _hot_hashes(rows if sampled is None else sampled, key)
+    if not hot:
         return rows.join(table, matched, how).drop("_key")
+
+    salts = 2 * shuffle_partitions(rows.sparkSession)
+    row_salts, table_salts = (F.when(F.xxhash64(name).isin(hot), salts).otherwise(1) for name in (key, "_key"))
     salted = rows.withColumn("_salt", F.pmod(_stable_hash(rows), row_salts))
     repeated = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), table_salts - 1)))
     return salted.join(repeated, matched & (F.col("_salt") == F.col("_copy")), how).drop("_key", "_salt", "_copy")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline.functions.forms import as_number
 from weirline.operators.columns import union_labelled
-from weirline.plans.coverage.readings import COVERAGE_LOGS, MEASURED_ON, parse_readings
+from weirline.plans.coverage.readings import MEASURED_ON, parse_readings
 from weirline.sources.scratch import scratch_folder
 from weirline.streaming.runs import Pace, Records, await_all, open_stream, table_as_records
 from weirline.streaming.sinks import append_to_folder, read_output
@@ -89,14 +90,16 @@ def start_coverage(
     checkpoint: str,
     tables: Sequence[str] = DASHBOARD_TABLES,
     day: date = MEASURED_ON,
+    log_format: Literal["parquet", "text"] = "parquet",
     pace: Pace = Pace(),
 ) -> list[StreamingQuery]:
     """Run coverage aggregates side by side on one stream, each with a folder and checkpoint of its own.
 
     A window is appended once, when event time has passed its end by ten minutes. Readings that come
-    after that are dropped. Windows that are open at a stop go on where they were.
+    after that are dropped. Windows that are open at a stop go on where they were. The logs are Parquet
+    files with a ``payload`` column, or text files with one JSON payload per line.
     """
-    readings = parse_readings(open_stream(spark, logs, COVERAGE_LOGS, pace, "parquet"), day)
+    readings = parse_readings(open_stream(spark, logs, "payload string", pace, log_format), day)
     chosen = {name: AGGREGATES[name] for name in tables}
     queries = []
     for name, aggregate in chosen.items():

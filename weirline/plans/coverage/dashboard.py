@@ -42,7 +42,7 @@ def dashboard(spark: SparkSession, output: str, rows: int = 10) -> DataFrame:
 
 def latest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panels as they stand after all stored logs, computed without running the stream."""
-    readings = materialise(parse_readings(load_table(spark, data_dir, "coverage_logs")).drop("sequence_number"))
+    readings = materialise(parse_readings(load_table(spark, data_dir, "coverage_logs").select("payload")))
     tables = {
         name: closed_windows(AGGREGATES[name].compute(readings), readings, "event_time", LATENESS)
         for name in DASHBOARD_TABLES

@@ -14,7 +14,6 @@ from weirline.operators.ordered import nearest_value, with_running
 from weirline.sources.catalog import load_table
 from weirline.sources.scratch import materialise
 
-COVERAGE_LOGS = "sequence_number bigint, arrived_at timestamp_ntz, payload string"
 # Payloads carry only a time of day. This is the date they are taken to be from unless one is given.
 MEASURED_ON = date(2023, 1, 1)
 # The payload keys that the aggregates use. The devices do spell the last one so.
@@ -29,7 +28,8 @@ def parse_readings(logs: DataFrame, day: date = MEASURED_ON) -> DataFrame:
     parsed = evaluate_once(logs, reading=json_object(F.col("payload"), KEYS))
     texts = [null_if_marked(F.col(f"reading.{key}")).alias(key) for key in KEYS if key != "hour"]
     event_time = at_time_of_day(F.lit(day), F.col("reading.hour")).alias("event_time")
-    return parsed.select("sequence_number", event_time, *texts).where(F.col("event_time").isNotNull())
+    envelope = [name for name in logs.columns if name != "payload"]
+    return parsed.select(*envelope, event_time, *texts).where(F.col("event_time").isNotNull())
 
 
 def fill_signal(readings: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def merge_into_lake(spark: SparkSession, table: str, landing: str, lake: str, ar
     """Create or upsert a lake table from the extracts waiting in ``<landing>/<table>``, and archive them.
 
     A flight's row from the latest extract wins whole. Files without an ``extracted_at`` column count
-    as extracted when they landed. Returns the number of files taken.
+    as extracted when they landed. A line that doesn't fit fails the run. Returns the number of files taken.
     """
     target = lake_table(spark, lake, table)
     folder = LandingFolder(spark, landing, archive, part=table)
@@ -67,7 +67,8 @@ def merge_into_lake(spark: SparkSession, table: str, landing: str, lake: str, ar
         raise ValueError(f"Extracts of {table} lack columns: {missing}")
     if extracts.files:
         landed_at = from_instant(F.col("_metadata.file_modification_time")).alias("landed_at")
-        rows = require_keys(extracts.read_by_name(f"{TABLES[table]}, extracted_at timestamp_ntz", landed_at), KEY)
+        schema = f"{TABLES[table]}, extracted_at timestamp_ntz"
+        rows = require_keys(extracts.read_by_name(schema, landed_at, malformed="FAILFAST"), KEY)
         rows = rows.withColumn("extracted_at", F.coalesce("extracted_at", "landed_at")).drop("landed_at")
         if table in DAY_COLUMNS:
             rows = rows.withColumn("flight_date", F.to_date(DAY_COLUMNS[table]))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.operators.joins import lookup
 from weirline.plans.music.kpis import listings_by, timed_listens
 from weirline.plans.music.schemas import SONGS
 from weirline.sources.csv_files import CsvFiles
@@ -26,20 +25,31 @@ SONG_METRICS = """
 
 
 def song_metrics(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    """Listens by known users, estimated listeners and mean length in milliseconds, per window and song.
+    """Listens that have a user, estimated listeners and mean length in milliseconds, per window and song.
 
-    ``listens`` may be a stream or a table. The catalogue is reduced and stored once, not per batch.
+    ``listens`` may be a stream or a table. They are counted per track before they meet the catalogue,
+    so the join sees one row per closed window of even the hottest track, and the state holds no names.
     """
-    events = with_event_time(timed_listens(listens).select("user_id", "track_id", "time"), "time", LATENESS)
-    catalogue = materialise(listings_by(songs, "artists", "album_name"))
-    return tumble(
-        lookup(events, catalogue, "track_id"),
+    plays = tumble(
+        with_event_time(timed_listens(listens), "time", LATENESS),
         WINDOW,
-        ["track_id", "artists", "album_name"],
-        total_listens=F.sum(F.when(F.col("user_id").isNotNull(), F.col("listings")).otherwise(0)),
-        # This sketch starts at a few bytes, where that of approx_count_distinct takes 400 for every song.
+        ["track_id"],
+        plays=F.count("user_id"),
+        # This sketch starts at a few bytes, where that of approx_count_distinct takes 400 for every track.
         unique_users=F.hll_sketch_estimate(F.hll_sketch_agg("user_id")),
-        average_listen_duration=F.try_divide(F.sum("listed_ms"), F.sum("timed_listings")),
+    )
+    catalogue = materialise(listings_by(songs.dropna(subset="track_id"), "artists", "album_name"))
+    # From a plain equality Spark would infer a null filter on the listens, ahead of their watermark.
+    is_listed = F.col("track_id").eqNullSafe(F.col("listed_track"))
+    return plays.join(catalogue.withColumnRenamed("track_id", "listed_track"), is_listed).select(
+        "window_start",
+        "window_end",
+        "track_id",
+        "artists",
+        "album_name",
+        (F.col("plays") * F.col("listings")).alias("total_listens"),
+        "unique_users",
+        F.try_divide("listed_ms", "timed_listings").alias("average_listen_duration"),
     )
 
 

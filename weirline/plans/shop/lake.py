@@ -91,6 +91,12 @@ def parse_table(lines: DataFrame, table: str) -> DataFrame:
     return records.withColumn("order_date", F.to_date("created_at")) if spec.is_dated else records
 
 
+def _later_line_wins(stored: DataFrame, landed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Paths decide, then lines. A file that lands again under its old path overrules its earlier self."""
+    old, new = stored.withColumn("is_new", F.lit(False)), landed.withColumn("is_new", F.lit(True))
+    return keep_latest(old, new, keys, order=["file_path", "is_new", "line_no"]).drop("is_new")
+
+
 @scratch_scope()
 def load_lake_table(spark: SparkSession, table: str, landing: str, lake: str, quarantine: str, archive: str) -> int:
     """Create or upsert a lake table from the files waiting in ``<landing>/<table>``, and archive them.
@@ -109,8 +115,8 @@ def load_lake_table(spark: SparkSession, table: str, landing: str, lake: str, qu
         run_together(
             spark,
             [
-                partial(target.merge, sound, TABLES[table].keys, partial(keep_latest, order=ORIGIN)),
-                partial(quarantine_table(spark, quarantine, table).insert_missing, unsound, ORIGIN),
+                partial(target.merge, sound, TABLES[table].keys, _later_line_wins),
+                partial(quarantine_table(spark, quarantine, table).insert_missing, unsound, [*ORIGIN, "line"]),
             ],
         )
     folder.archive(files)
@@ -129,7 +135,7 @@ def load_undeclared_table(
 ) -> int:
     """Like ``load_lake_table``, for a dataset that has no declared columns and so no quarantine.
 
-    The first run infers the types from its files, and later runs keep to those of the stored table.
+    The first run infers the types from its files, and a later line that breaks them fails its run.
     If ``order_time`` names a column, the table is split by its date. A key's last line wins.
     """
     folder = LandingFolder(spark, landing, archive, part=table)
@@ -141,7 +147,8 @@ def load_undeclared_table(
         kept_schema = f"{lake}/_{table}.schema.json"
         if not exists(spark, kept_schema):
             write_note(spark, kept_schema, files.read_inferred().schema.json())
-        rows = files.read_by_name(StructType.fromJson(json.loads(read_note(spark, kept_schema))), line_place())
+        schema = StructType.fromJson(json.loads(read_note(spark, kept_schema)))
+        rows = files.read_by_name(schema, line_place(), malformed="FAILFAST")
         rows = latest_per_key(require_keys(rows, keys), keys, ["place"]).drop("place")
         if order_time:
             rows = rows.withColumn("order_date", F.col(order_time).try_cast("date"))

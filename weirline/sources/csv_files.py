@@ -23,7 +23,7 @@ READ_OPTIONS = {"escape": '"', "nullValue": "\uffff\ufffe"}
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(rows: DataFrame, folder: str, *, header: bool = True, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, folder: str, *, partition_by: str | None = None) -> None:
     """Replace a folder with CSV files. With ``partition_by``, replace only the subfolders that get rows.
 
     Times are written ``yyyy-MM-dd HH:mm:ss``, with a fraction only where they have one.
@@ -34,7 +34,7 @@ def write_csv(rows: DataFrame, folder: str, *, header: bool = True, partition_by
     else:
         writer = rows.hint("rebalance", partition_by).withColumns(times).write
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.options(**WRITE_OPTIONS).csv(folder, mode="overwrite", header=header)
+    writer.options(**WRITE_OPTIONS).csv(folder, mode="overwrite", header=True)
 
 
 def line_place() -> Column:
@@ -77,11 +77,11 @@ class CsvFiles:
             for file in files
         }
 
-    def read_by_name(self, schema: Schema, *extra: Column) -> DataFrame:
+    def read_by_name(self, schema: Schema, *extra: Column, malformed: str = "PERMISSIVE") -> DataFrame:
         """The files as one table, lined up by header name where Spark alone would go by position.
 
-        A column that a file lacks is null, and so is a value that doesn't fit its type. Of a repeated
-        name the first counts. ``extra`` columns may use the hidden ``_metadata`` column.
+        A column that a file lacks is null. So is a value that doesn't fit its type, unless ``malformed`` is
+        'FAILFAST'. Of a repeated name the first counts. ``extra`` columns may use the hidden ``_metadata``.
         """
         wanted = as_struct(schema)
         if not self.files:
@@ -97,7 +97,7 @@ class CsvFiles:
                 F.col(field.name) if field.name in header else F.lit(None).cast(field.dataType).alias(field.name)
                 for field in wanted
             ]
-            rows = self._reader(files).csv(reader_paths(files), schema=StructType(layout), header=True)
+            rows = self._reader(files).csv(reader_paths(files), schema=StructType(layout), header=True, mode=malformed)
             return rows.select(*columns, *extra)
 
         return reduce(DataFrame.unionByName, [read_group(*group) for group in self.by_header.items()])
