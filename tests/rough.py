@@ -26,6 +26,7 @@ AWKWARD_TEXTS = [
     "\u00e9\U0001f600",
     "\uffee",
     "NULL",
+    "0999-02-28 12:00:00",
     "#x",
 ]
 AWKWARD_NUMBERS = [float("nan"), float("inf"), float("-inf"), 0.0, -2.5, 0.125]
@@ -33,6 +34,7 @@ AWKWARD_NUMBERS = [float("nan"), float("inf"), float("-inf"), 0.0, -2.5, 0.125]
 AWKWARD_TIMES = [
     datetime(2024, 3, 10, 2, 30),
     datetime(1969, 12, 31, 23, 59, 59),
+    datetime(999, 2, 28, 12),
     datetime(2024, 6, 6),
     datetime(2024, 6, 7),
 ]

@@ -1,16 +1,19 @@
 """What the physical plans must and must not contain for the reports to hold up on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import rows_of
 from weirline.plans.music import kpis, tracks
 from weirline.plans.retail import details, orders, products, revenue
 from weirline.plans.shop import browsing, validation
 from weirline.plans.subscribers import contract_rule, exploration, features
 from weirline.plans.trips import records
 from weirline.sources.catalog import load_table
+from weirline.sources.tables import ParquetTable
 
 
 @pytest.fixture
@@ -63,3 +66,11 @@ def test_rank_filters_apply_before_the_shuffle(spark, small_tables, plan_of):
     leaders = tracks.top_tracks(tracks.track_daily_kpis(spark, small_tables), load_table(spark, small_tables, "songs"))
     assert len(re.findall(r"rank\(.*, Partial", plan_of(leaders))) == 2
     assert re.search(r"rank\(.*, Partial", plan_of(products.top_product_per_category(spark, small_tables)))
+
+
+def test_reading_some_dates_prunes_the_other_partitions(spark, tmp_path, plan_of):
+    stored = ParquetTable(spark, str(tmp_path / "t"), "id bigint, day date", partition_by="day")
+    stored.append(spark.range(3).selectExpr("id", "date_add(date'0999-01-01', int(nullif(id, 2))) AS day"))
+    some = stored.read([date(999, 1, 1), None])
+    assert re.search(r"PartitionFilters: \[.*0999-01-01", plan_of(some))
+    assert rows_of(some) == [(0, date(999, 1, 1)), (2, None)]

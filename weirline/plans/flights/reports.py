@@ -14,7 +14,7 @@ from weirline.operators.sets import compare_sets
 from weirline.plans.flights.schemas import KEY
 from weirline.sources.catalog import load_table
 
-DELAY_TOLERANCE = pd.Timedelta(minutes=15)
+TOLERATED_MINUTES = 15
 MICROSECONDS_PER_MINUTE = 60_000_000
 CHANGING_COLUMNS = ["flight_id", "gate", "actual_departure_time", "actual_arrival_time", "created_at"]
 
@@ -27,20 +27,21 @@ def extract_diff(spark: SparkSession, data_dir: str, cut: date = date(2024, 6, 9
     return compare_sets(early, late)
 
 
-def _departure_delay(flights: pd.DataFrame) -> pd.Series:
-    return flights["actual_departure_time"] - flights["scheduled_departure_time"]
+def _delay_microseconds(flights: pd.DataFrame) -> pd.Series:
+    """As integers, since pandas compares durations in nanoseconds, where a mistyped year overflows."""
+    return (flights["actual_departure_time"] - flights["scheduled_departure_time"]).astype("int64[pyarrow]")
 
 
 def left_late(flights: pd.DataFrame) -> pd.Series:
     """Which flights of a batch left later than is tolerated."""
-    return _departure_delay(flights) > DELAY_TOLERANCE
+    return _delay_microseconds(flights) > TOLERATED_MINUTES * MICROSECONDS_PER_MINUTE
 
 
 def as_delay(flights: pd.DataFrame) -> pd.DataFrame:
     """The route and whole minutes of delay for each flight of a batch."""
     return flights[["flight_id", "extracted_at"]].assign(
         route=flights["departure_airport"] + "-" + flights["arrival_airport"],
-        delay_minutes=_departure_delay(flights).astype("int64[pyarrow]") // MICROSECONDS_PER_MINUTE,
+        delay_minutes=_delay_microseconds(flights) // MICROSECONDS_PER_MINUTE,
     )
 
 

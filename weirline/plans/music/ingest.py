@@ -45,6 +45,7 @@ def store_listens(files: CsvFiles, raw: ParquetTable) -> Sequence[date | None]:
             F.collect_set(F.struct("listen_date")).alias("dates"),
         )
     )
+    # One value per calendar day, however many listens there are.
     dates = [row.listen_date for row in deliveries.select(F.inline("dates")).distinct().collect()]
     delivered = lookup(rows, deliveries.drop("dates"), "file").drop("file")
 

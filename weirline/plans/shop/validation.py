@@ -70,7 +70,7 @@ def valid_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def valid_plain_files(files: Sequence[File], verdicts: DataFrame) -> list[File]:
-    """Those of the listed plain files that passed."""
+    """Those of the listed plain files that passed. No more names are fetched than were listed."""
     plain = with_suffix(files, PLAIN)
     if not plain:
         return []

@@ -36,8 +36,11 @@ def key_bucket(keys: Sequence[str]) -> Column:
 
 
 def among(value: Column, choices: Collection[Any]) -> Column:
-    """Whether the value is one of the choices, where null counts as a value. Never null."""
-    listed = value.isNotNull() & value.isin([choice for choice in choices if choice is not None])
+    """Whether a date or integer is one of the choices, where null counts as a value. Never null.
+
+    They are compared as text, since early dates do not survive the way from Python into a literal.
+    """
+    listed = value.isNotNull() & value.cast("string").isin([str(choice) for choice in choices if choice is not None])
     return listed | value.isNull() if None in choices else listed
 
 
@@ -77,7 +80,7 @@ class ParquetTable:
             staged = self._scan(f"{self._staging}/{pending['rows']}")
             if self.partition_by is None:
                 return staged
-            rows = rows.where(~among(F.col(self.partition_by).cast("string"), pending["partitions"])).union(staged)
+            rows = rows.where(~among(F.col(self.partition_by), pending["partitions"])).union(staged)
         return rows if partitions is None else rows.where(among(F.col(self.partition_by), partitions))
 
     def find(self, wanted: DataFrame) -> DataFrame:
@@ -160,6 +163,7 @@ class ParquetTable:
         return [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
 
     def _partitions_of(self, rows: DataFrame) -> set[Any]:
+        """One value for each folder that the rows belong in."""
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
 
