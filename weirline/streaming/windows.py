@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from weirline.functions.times import from_instant, to_instant
 
 _INSTANT = "event_instant"
+# A watermark starts at 1970, so Spark would drop earlier events as late even from a first backlog. Event
+# time is therefore kept exactly 2000 years ahead, and query progress shows the year 2024 as 4024.
+_AHEAD = timedelta(days=730_485)
 
 
 def _duration(length: timedelta) -> str:
@@ -17,15 +20,16 @@ def _duration(length: timedelta) -> str:
 
 def with_event_time(events: DataFrame, time: str, lateness: timedelta) -> DataFrame:
     """Declare the zone-less column ``time`` as event time. Windows close ``lateness`` after their end."""
-    return events.withColumn(_INSTANT, to_instant(F.col(time))).withWatermark(_INSTANT, _duration(lateness))
+    instant = to_instant(F.col(time) + F.lit(_AHEAD))
+    return events.withColumn(_INSTANT, instant).withWatermark(_INSTANT, _duration(lateness))
 
 
 def tumble(events: DataFrame, width: timedelta, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Aggregate the output of ``with_event_time`` per ``window_start``, ``window_end`` and keys."""
-    grouped = events.groupBy(F.window(_INSTANT, _duration(width)), *keys)
+    grouped = events.groupBy(F.window(_INSTANT, _duration(width), startTime=_duration(_AHEAD % width)), *keys)
     return grouped.agg(*[measure.alias(name) for name, measure in measures.items()]).select(
-        from_instant(F.col("window.start")).alias("window_start"),
-        from_instant(F.col("window.end")).alias("window_end"),
+        (from_instant(F.col("window.start")) - F.lit(_AHEAD)).alias("window_start"),
+        (from_instant(F.col("window.end")) - F.lit(_AHEAD)).alias("window_end"),
         *keys,
         *measures,
     )
