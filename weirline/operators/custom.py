@@ -8,16 +8,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-import weirline
+from weirline.session import ship_library
 from weirline.sources.catalog import Schema, as_struct
 
-# Send this library's functions along with the tasks, so that executors needn't have it installed.
-cloudpickle.register_pickle_by_value(weirline)
-
 Values = tuple[np.ndarray, ...]
 Combiner = Callable[[Values, Values], Values]
 
@@ -33,6 +29,7 @@ def filter_map(
     Both get a batch as a pandas frame with Arrow types, in which integers stay exact beside nulls.
     A null mark drops the row.
     """
+    ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_struct(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +53,7 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], combine: Combiner) -> Da
     element by element. It must be associative and commutative, and the values must not be null.
     Every task folds its own rows first, so a key sends at most one row per task to the shuffle.
     """
+    ship_library(rows.sparkSession)
     keys = list(keys)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,16 @@
 """The Spark session, and helpers for jobs that run several actions."""
 
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import lru_cache
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -35,6 +39,39 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+_shipping = Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that they needn't have it installed."""
+    with _shipping:
+        _ship(spark.sparkContext)
+
+
+@lru_cache(maxsize=1)
+def _ship(context: SparkContext) -> None:
+    package = Path(__file__).parent
+    # A library that is not a folder came as an archive, which Spark has already sent.
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as sources:
+            for module in sorted(package.rglob("*.py")):
+                sources.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        context.addPyFile(str(archive))
+
+
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""
