@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -131,3 +132,13 @@ def test_a_failed_stage_leaves_the_bookmarks_and_the_next_run_completes_the_load
     assert rows_of(
         raw_zone.raw_table(spark, folder, "apartments").read().select("last_modified_timestamp")
     ) == [(june(9),)]
+
+
+def test_a_load_reads_only_recent_viewings_and_rewrites_nothing_unchanged(spark, tmp_path, monkeypatch, capsys):
+    load = partial(warehouse.load_warehouse, spark, **places(tmp_path, "landing", "warehouse"))
+    load(source(spark, viewing(1, 1), viewing(2, 5)))
+    monkeypatch.setattr(StarSchema, "merge_facts", lambda _, viewings, *others: viewings.explain("formatted"))
+    load(source(spark, viewing(3, 6)))
+    assert re.search(r"PartitionFilters: .*key_date#\d+ >= 2024-06-05", capsys.readouterr().out)
+    assert not list(tmp_path.glob("warehouse/*.replaced"))
+    assert rows_of(StarSchema(spark, str(tmp_path / "warehouse")).dim_users.read()) == [(1,), (2,), (3,)]

@@ -3,6 +3,7 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,16 +12,17 @@ from pyspark.sql import functions as F
 
 from tests.rough import AWKWARD_TEXTS
 from tests.support import embedded_database, in_order, names_below, rows_of, table, write_lines
-from weirline.operators.merge import keep_latest
+from weirline.operators.merge import keep_latest, latest_per_key
+from weirline.plans.quality.tables import inspect_csv
 from weirline.session import run_together
-from weirline.sources import landing
+from weirline.sources import csv_files, landing, tables, updates
 from weirline.sources.csv_files import CsvFiles, write_csv
-from weirline.sources.files import list_files, move_files, write_note
+from weirline.sources.files import list_files, move, move_files, write_note
 from weirline.sources.line_files import read_lines
 from weirline.sources.registry import read_dataset
 from weirline.sources.scratch import materialise, scratch_folder, scratch_scope
 from weirline.sources.snapshots import Snapshots
-from weirline.sources.tables import ParquetTable
+from weirline.sources.tables import KEY_BUCKET, ParquetTable
 
 VALUES = "id int, text string, amount decimal(10,7), at timestamp_ntz, flag boolean"
 AWKWARD_ROWS = [
@@ -61,19 +63,52 @@ def test_the_latest_file_is_the_one_modified_last(spark, tmp_path):
     assert rows_of(CsvFiles.at(spark, str(tmp_path)).latest().read_inferred()) == [("a",)]
 
 
-@pytest.mark.parametrize(("last_value", "is_split"), [('"a ""b"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, tiny_splits, last_value, is_split):
-    write_lines(tmp_path / "big.csv", "id,name", *[f"{at},name" for at in range(999)], f"999,{last_value}")
-    rows = CsvFiles.at(spark, str(tmp_path)).read_by_name("id int, name string")
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
-    assert [row[0] for row in rows_of(rows)] == list(range(1000))
+@pytest.mark.parametrize("filling", [0, 999])
+def test_a_record_is_parsed_the_same_in_a_file_of_any_size(spark, tmp_path, tiny_splits, filling):
+    write_lines(tmp_path / "a.csv", "id,a,b,c", '-1,5" disk,"line one\nline two",7" tray', *["0,a,b,c"] * filling)
+    rows = rows_of(CsvFiles.at(spark, str(tmp_path)).read_by_name("id int, a string, b string, c string"))
+    assert rows == [(-1, '5" disk', "line one\nline two", '7" tray'), *[(0, "a", "b", "c")] * filling]
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
+def test_a_large_file_of_single_lines_is_divided_among_tasks(spark, tmp_path, tiny_splits):
+    write_lines(tmp_path / "big.csv", "id,name", *[f'{at},"a ""b"""' for at in range(1000)])
+    rows = CsvFiles.at(spark, str(tmp_path), "single_line").read_by_name("id int, name string")
+    assert rows.rdd.getNumPartitions() > 1
+    assert rows_of(rows) == [(at, 'a "b"') for at in range(1000)]
+
+
+def test_types_are_judged_by_the_written_form_across_headers(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "big,unit,nan,a.b,at,flag,none", f"{10**19},1d,NaN,1,2024-06-01,true,")
+    write_lines(tmp_path / "b.csv", "a.b,big,unit", '2.5e1,-1,2f', ',"",')
+    assert [row[2:] for row in sorted(rows_of(inspect_csv(spark, str(tmp_path))), key=lambda row: row[1])] == [
+        *[("integer", 2), ("text", 2), ("text", 1), ("number", 2)],
+        *[("time", 1), ("boolean", 1), ("text", 0)],
+    ]
+    typed = rows_of(CsvFiles.at(spark, str(tmp_path)).read_inferred())
+    assert typed[-1] == (10**19, "1d", "NaN", 1.0, datetime(2024, 6, 1), True, None)
+
+
+def test_headers_of_many_small_files_are_read_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FEW_FILES", 2)
+    monkeypatch.delattr(csv_files, "read_first_line")
+    for at, header in enumerate(["a,b", "\ufeffa,b\r", "b,a"]):
+        write_lines(tmp_path / "né 100%+" / f"{at}.csv", header, "1,2")
+    groups = CsvFiles.at(spark, str(tmp_path)).by_header
+    assert {header: len(files) for header, files in groups.items()} == {("a", "b"): 2, ("b", "a"): 1}
+
+
+def test_all_lines_keep_their_numbers_when_files_are_cut_anew_between_passes(spark, tmp_path, tiny_splits, monkeypatch):
+    def materialise_then_cut_anew(rows):
+        stored = materialise(rows)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        return stored
+
+    sizes = count(3000, 700)
+    monkeypatch.setattr("weirline.sources.line_files.materialise", materialise_then_cut_anew)
     files = {"a/long 100%+.csv": [f"line {at}" for at in range(1500)], "b.csv": ["head", "", "tail"]}
     for name, lines in files.items():
         write_lines(tmp_path / "in box" / name, *lines)
-    expected = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines, start=1) if line]
+    expected = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines, start=1)]
     assert rows_of(read_lines(spark, list_files(spark, str(tmp_path / "in box")))) == expected
 
 
@@ -156,10 +191,52 @@ def test_a_table_survives_a_stop_while_its_files_are_replaced(spark, tmp_path, m
     assert rows_of(spark.read.parquet(stored.path)) == rows_of(stored.read()) == rows
 
 
-def test_database_gives_back_what_was_inserted(spark):
+@pytest.mark.parametrize("moves_done", [1, 2, 3])
+def test_staged_files_are_swapped_in_and_not_written_again_even_after_a_stop(spark, tmp_path, monkeypatch, moves_done):
+    def move_until_stopped(*arguments):
+        if next(moves) == moves_done:
+            raise OSError("stopped")
+        move(*arguments)
+
+    schema, moves = "id int, day date", count()
+    stored = ParquetTable(spark, str(tmp_path / "t"), schema, partition_by="day")
+    rows = [(1, DAYS[0]), (2, DAYS[1]), (3, DAYS[0]), (4, DAYS[1])]
+    stored.merge(table(spark, rows[:2], schema), ["id"])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables, "move", move_until_stopped)
+        stored.merge(table(spark, rows[2:], schema), ["id"])
+    written = {path.name for path in tmp_path.rglob("*.parquet")}
+    assert rows_of(stored.read()) == rows
+    assert stored.last_partition() == "2024-06-02"
+    assert rows_of(spark.read.parquet(stored.path)) == rows
+    assert {path.name for path in tmp_path.rglob("*.parquet")} == written
+
+
+def test_a_table_keeps_the_buckets_that_its_first_load_called_for(spark, tmp_path, monkeypatch):
+    stored = ParquetTable(spark, str(tmp_path / "t"), f"id long, n int, {KEY_BUCKET} int", partition_by=KEY_BUCKET)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "ROWS_PER_BUCKET", 10)
+        stored.merge(spark.range(200).withColumn("n", F.lit(0)), ["id"])
+    stored.merge(stored.changed(spark.range(200).selectExpr("id", "int(id = 7) AS n")), ["id"])
+    assert len(list(tmp_path.glob("t/key_bucket=*"))) == 20 and len(list(tmp_path.glob("_t.replaced/*/*"))) == 1
+    assert rows_of(stored.read().drop(KEY_BUCKET)) == [(at, int(at == 7)) for at in range(200)]
+
+
+def test_updates_are_compacted_in_tiers_and_resolve_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "FAN_IN", 2)
+    latest = partial(latest_per_key, keys=["id"], order=["version"])
+    stored = updates.UpdateTable(spark, str(tmp_path), "id int, version int", latest)
+    for version in (1, 5, 3, 5, 2):
+        stored.append(table(spark, [(0, version), (version, 0)], "id int, version int"))
+    assert rows_of(stored.read()) == [(0, 5), (1, 0), (2, 0), (3, 0), (5, 0)]
+    assert {Path(file).parent.name for file in stored.updates().inputFiles()} == {"updates-0-3", "updates-4-4"}
+
+
+@pytest.mark.parametrize("split_by", ["id", "text"])
+def test_database_gives_back_what_was_inserted(spark, split_by):
     database = embedded_database(spark)
     database.append(table(spark, AWKWARD_ROWS * 2, VALUES), "things")
-    rows = database.read(spark, "things", split_by="id")
+    rows = database.read(spark, "things", split_by)
     assert rows.rdd.getNumPartitions() > 1
     assert rows_of(rows) == in_order(AWKWARD_ROWS * 2)
     assert "jdbc" not in repr(database)

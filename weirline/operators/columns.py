@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed payloads, so that each is computed once per row.
 

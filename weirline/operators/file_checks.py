@@ -32,12 +32,14 @@ def csv_lines_of(lines: DataFrame, *datasets: str) -> DataFrame:
     return lines.where(path.endswith(".csv") & reduce(or_, [path.startswith(f"{name}/") for name in datasets]))
 
 
-def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def split_by_header(lines: DataFrame, columns: Sequence[str], aliases: Sequence[str] = ()) -> DataFrame:
     """Add the named columns to every line, as text, by the header of the line's own file.
 
     A value is null if its field is empty or the header lacks the name. ``has_<name>`` tells the two
-    apart. ``is_ragged`` marks lines with another number of fields than the header.
+    apart. ``is_ragged`` marks lines with another number of fields than the header. ``aliases`` are
+    other names for the added columns, for headers whose own may be anything.
     """
+    aliases = aliases or columns
     fields = split_record(F.col("line"))
     headers = lines.where(F.col("line_no") == 1).select("file_path", fields.alias("names"))
     layouts = headers.select(
@@ -48,8 +50,8 @@ def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return evaluate_once(lookup(lines, layouts, "file_path", "left"), _fields=fields).selectExpr(
         *lines.columns,
         "size(_fields) != coalesce(_width, 0) AS is_ragged",
-        *[f"nullif(get(_fields, _places[{at}]), '') AS `{name}`" for at, name in enumerate(columns)],
-        *[f"coalesce(_places[{at}] >= 0, false) AS `has_{name}`" for at, name in enumerate(columns)],
+        *[f"nullif(get(_fields, _places[{at}]), '') AS `{name}`" for at, name in enumerate(aliases)],
+        *[f"coalesce(_places[{at}] >= 0, false) AS `has_{name}`" for at, name in enumerate(aliases)],
     )
 
 

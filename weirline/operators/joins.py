@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirline.session import shuffle_partitions
+from weirline.sources.scratch import materialise
 
 _SAMPLED_SHARE = 0.02
 _BYTES_PER_FIELD = 12
@@ -23,19 +24,26 @@ def _variable_bytes(field: T.StructField) -> Column:
     return F.lit(0)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _is_plainly_small(rows: DataFrame) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's estimate is far too high for a few rows filtered or aggregated from a large table, so rows
     that fail by the estimate are measured.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0:
+    if _broadcast_limit(rows) < 0:
         return False
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
+    if _is_plainly_small(rows):
         return True
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    return (rows.agg(F.sum(sum(map(_variable_bytes, rows.schema), fixed))).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(sum(map(_variable_bytes, rows.schema), fixed))).first()[0] or 0) <= _broadcast_limit(rows)
 
 
 def lookup(
@@ -43,12 +51,15 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``key``, any value of which may be frequent in ``rows``.
 
-    A table that fits is broadcast. Otherwise the table's rows for the hot keys are repeated under
-    several salts, and each of the ``rows`` uses one of them. Hot keys are sought in ``sampled`` if it is
-    given, which suits ``rows`` that are costly to compute. Select the columns you need beforehand.
+    A table that fits is broadcast. One that has to be measured is stored first, so that it is computed
+    once. If it is too large, its rows for the hot keys are repeated under several salts, and each of the
+    ``rows`` uses one of them. Hot keys are sought in ``sampled`` if it is given, which suits ``rows`` that
+    are costly to compute. Select the columns you need beforehand.
     """
     table = table.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast(rows.schema[key].dataType)).drop(key)
     matched = F.col(key) == F.col("_key")
+    if _broadcast_limit(table) >= 0 and not _is_plainly_small(table):
+        table = materialise(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), matched, how).drop("_key")
     hot = _hot_hashes(rows if sampled is None else sampled, key)

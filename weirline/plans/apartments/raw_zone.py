@@ -8,7 +8,7 @@ import logging
 from datetime import date, datetime
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import moment, utc_now
@@ -20,11 +20,12 @@ from weirline.sources.catalog import as_struct
 from weirline.sources.csv_files import CsvFiles
 from weirline.sources.database import Source, read_source_table
 from weirline.sources.extracts import land_all_days, land_day, land_next_load, load_folder
-from weirline.sources.tables import KEY_BUCKET, ParquetTable, key_bucket
+from weirline.sources.tables import KEY_BUCKET, ParquetTable
 
 log = logging.getLogger(__name__)
 
 LoadType = Literal["full", "incremental"]
+KEY_DATE = "key_date"
 
 
 def control_table(spark: SparkSession, warehouse: str) -> ControlTable:
@@ -37,18 +38,16 @@ def load_states(control: ControlTable) -> dict[str, LoadState]:
     return {name: LoadState(name, table.load_column) for name, table in SOURCE_TABLES.items()} | control.states()
 
 
-def _raw_partition(table: str) -> tuple[str, str, Column]:
-    """The name, type and value of a raw table's partition column, which always follows from the key."""
+def _raw_partition(table: str) -> tuple[str, str]:
+    """The name and type of a raw table's partition column, which always follows from the key."""
     spec = SOURCE_TABLES[table]
-    if spec.load_column in spec.keys:
-        return "key_date", "date", F.to_date(spec.load_column)
-    return KEY_BUCKET, "int", key_bucket(spec.keys)
+    return (KEY_DATE, "date") if spec.load_column in spec.keys else (KEY_BUCKET, "int")
 
 
 def raw_table(spark: SparkSession, warehouse: str, table: str) -> ParquetTable:
     """The raw copy of a source table. Rows with a null in their key hold the ``load_no`` that took them."""
     spec = SOURCE_TABLES[table]
-    partition, kind, _ = _raw_partition(table)
+    partition, kind = _raw_partition(table)
     schema = f"{spec.columns}, load_no int, {partition} {kind}"
     return ParquetTable(spark, f"{warehouse}/{spec.raw_name}", schema, partition_by=partition)
 
@@ -93,6 +92,11 @@ def extract_table(
     return state
 
 
+def landed_rows(spark: SparkSession, landing: str, state: LoadState) -> DataFrame:
+    """The rows of the load that led to ``state``, from its landed files."""
+    return CsvFiles.at(spark, load_folder(landing, state)).read_by_position(SOURCE_TABLES[state.table_name].columns)
+
+
 def land_and_merge(
     spark: SparkSession,
     state: LoadState,
@@ -109,10 +113,13 @@ def land_and_merge(
     """
     table, spec = state.table_name, SOURCE_TABLES[state.table_name]
     landed = land_next_load(_source_rows(spark, source, table), state, landing, incremental=incremental)
-    rows = CsvFiles.at(spark, load_folder(landing, landed)).read_by_position(spec.columns)
-    partition, _, value = _raw_partition(table)
-    has_key = is_complete(spec.keys)
-    rows = rows.withColumns({"load_no": F.when(~has_key, landed.load_no), partition: value})
+    raw, rows, has_key = raw_table(spark, warehouse, table), landed_rows(spark, landing, landed), is_complete(spec.keys)
+    if spec.load_column is None:
+        # Such a table comes whole every time, and mostly as it was.
+        rows = raw.changed(rows.where(has_key)).union(rows.where(~has_key))
+    if raw.partition_by == KEY_DATE:
+        rows = rows.withColumn(KEY_DATE, F.to_date(spec.load_column))
+    rows = rows.withColumn("load_no", F.when(~has_key, landed.load_no))
 
     def combine(stored: DataFrame, taken: DataFrame, keys: list[str]) -> DataFrame:
         newest = latest_per_key(taken.where(has_key), keys, spec.newest) if spec.newest else taken.where(has_key)
@@ -123,7 +130,7 @@ def land_and_merge(
         earlier_keyless = stored.where(~has_key & (F.col("load_no") != landed.load_no) & F.lit(incremental))
         return union_all([upsert(stored.where(has_key), newest, keys), earlier_keyless, taken.where(~has_key)])
 
-    raw_table(spark, warehouse, table).merge(rows, spec.keys, combine)
+    raw.merge(rows, spec.keys, combine)
     log.info("Merged load %d of %s, up to %s", landed.load_no, table, landed.bookmark)
     return landed
 

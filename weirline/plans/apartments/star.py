@@ -12,7 +12,7 @@ from weirline.plans.apartments.schemas import NEWEST_VIEWING, VIEWING_KEY
 from weirline.session import cached
 from weirline.sources.catalog import as_struct
 from weirline.sources.scratch import materialise, scratch_scope
-from weirline.sources.tables import KEY_BUCKET, ParquetTable, key_bucket
+from weirline.sources.tables import KEY_BUCKET, ParquetTable
 
 DIM_APARTMENTS = """
     apartment_id bigint, title string, category string, body string, amenities string,
@@ -67,26 +67,33 @@ class StarSchema:
 
     def merge_apartments(self, apartments: DataFrame, attributes: DataFrame) -> None:
         """Overwrite changed apartments in place, keeping no history, and add new ones."""
-        rows = apartment_rows(apartments, attributes).select("*", key_bucket(["apartment_id"]))
-        self.dim_apartments.merge(rows, ["apartment_id"])
+        self.dim_apartments.merge(self.dim_apartments.changed(apartment_rows(apartments, attributes)), ["apartment_id"])
 
     def add_users(self, viewings: DataFrame) -> None:
         """Add the viewers that the user dimension hasn't seen."""
         self.dim_users.insert_missing(viewings.select("user_id").dropna().distinct(), ["user_id"])
 
+    def latest_viewing(self) -> datetime:
+        """The time of the latest stored fact, from the last day's files alone; 1970 if there is none."""
+        if (day := self.fact_viewings.last_partition()) is None:
+            return EPOCH
+        return self.fact_viewings.read([day]).agg(F.max("viewed_at")).first()[0]
+
     @scratch_scope()
     def merge_facts(self, viewings: DataFrame, apartments: DataFrame, attributes: DataFrame) -> None:
         """Merge the viewings at or after the latest stored one. Older ones that came late are missed.
 
         An updated fact keeps its ``viewing_id``, and new facts get higher ones.
         """
-        since, last_id = self.fact_viewings.read().agg(F.max("viewed_at"), F.max("viewing_id")).first()
-        rows = fact_rows(viewings, apartments, attributes, since or EPOCH)
-        rows = rows.withColumn("viewed_on", F.to_date("viewed_at"))
-        with cached(rows):
-            days = self.fact_viewings.partitions_touched(rows, VIEWING_KEY)
-            stored = self.fact_viewings.read(days)
+        facts = self.fact_viewings
+        last_id = facts.recall("last_id") or facts.read().agg(F.max("viewing_id")).first()[0] or 0
+        rows = fact_rows(viewings, apartments, attributes, self.latest_viewing())
+        with cached(rows.withColumn("viewed_on", F.to_date("viewed_at"))) as rows:
+            days = facts.partitions_touched(rows, VIEWING_KEY)
+            stored = facts.read(days)
             matched = rows.join(stored.select(*VIEWING_KEY, "viewing_id"), VIEWING_KEY, "left")
-            identified = with_surrogate_key(matched, "viewing_id", VIEWING_KEY, above=last_id or 0)
-            # Even a first load is staged: part of one would move the starting time past rows never stored.
-            self.fact_viewings.replace_partitions(missing_rows(rows, stored, VIEWING_KEY).unionByName(identified), days)
+            with cached(with_surrogate_key(matched, "viewing_id", VIEWING_KEY, above=last_id)) as identified:
+                # Ids are reserved before they are stored, so a stop can only leave some unused.
+                facts.remember("last_id", max(last_id, identified.agg(F.max("viewing_id")).first()[0] or 0))
+                # Even a first load is staged: part of one would move the starting time past rows never stored.
+                facts.replace_partitions(missing_rows(rows, stored, VIEWING_KEY).unionByName(identified), days)

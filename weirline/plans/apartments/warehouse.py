@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.times import moment, utc_now
 from weirline.operators.columns import union_labelled
-from weirline.plans.apartments.raw_zone import control_table, land_and_merge, load_states, raw_table
+from weirline.plans.apartments.raw_zone import KEY_DATE, control_table, land_and_merge, load_states, raw_table
 from weirline.plans.apartments.schemas import SOURCE_TABLES
 from weirline.plans.apartments.star import StarSchema
 from weirline.session import run_together
@@ -26,17 +26,17 @@ def merge_raw_zone(
 
 
 def merge_star_schema(spark: SparkSession, warehouse: str) -> None:
-    """Bring both dimensions and the facts up to date with the raw zone."""
+    """Bring both dimensions and the facts up to date with the raw zone.
+
+    A load adds only viewings after its bookmark, so of the raw viewings only the days from the latest
+    fact on are read. Users go in before the facts, which move that day.
+    """
     apartments, attributes, viewings = (raw_table(spark, warehouse, name).read() for name in SOURCE_TABLES)
     star = StarSchema(spark, warehouse)
-    run_together(
-        spark,
-        [
-            partial(star.merge_apartments, apartments, attributes),
-            partial(star.add_users, viewings),
-            partial(star.merge_facts, viewings, apartments, attributes),
-        ],
-    )
+    if day := star.fact_viewings.last_partition():
+        viewings = viewings.where(F.col(KEY_DATE) >= day)
+    run_together(spark, [partial(star.merge_apartments, apartments, attributes), partial(star.add_users, viewings)])
+    star.merge_facts(viewings, apartments, attributes)
 
 
 def load_warehouse(

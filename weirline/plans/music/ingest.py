@@ -16,7 +16,7 @@ from weirline.functions.forms import as_datetime
 from weirline.operators.joins import lookup
 from weirline.plans.music.schemas import LISTENS
 from weirline.sources.catalog import as_struct
-from weirline.sources.csv_files import CsvFiles
+from weirline.sources.csv_files import CsvFiles, Layout
 from weirline.sources.landing import LandingFolder
 from weirline.sources.scratch import materialise, scratch_scope
 from weirline.sources.tables import ParquetTable
@@ -33,11 +33,11 @@ def raw_listens(spark: SparkSession, path: str) -> ParquetTable:
 
 @scratch_scope()
 def store_listens(files: CsvFiles, raw: ParquetTable) -> Sequence[date | None]:
-    """Add the files' rows to the raw table and return the dates they fall on."""
+    """Add the files' rows to the raw table and return the dates they fall on. The files are parsed once."""
     if not files.files:
         return []
     rows = files.read_by_name(LANDED_LISTENS, F.col("_metadata.file_path").alias("file"))
-    rows = rows.withColumn("listen_date", F.to_date(as_datetime(F.col("listen_time"))))
+    rows = materialise(rows.withColumn("listen_date", F.to_date(as_datetime(F.col("listen_time")))))
     content = F.sum(F.xxhash64(*as_struct(LANDED_LISTENS).names).cast("decimal(20,0)"))
     deliveries = materialise(
         rows.groupBy("file").agg(
@@ -58,14 +58,14 @@ def store_listens(files: CsvFiles, raw: ParquetTable) -> Sequence[date | None]:
     return dates
 
 
-def ingest_listens(spark: SparkSession, landing: str, raw: str, archive: str) -> int:
+def ingest_listens(spark: SparkSession, landing: str, raw: str, archive: str, layout: Layout = "multi_line") -> int:
     """Ingest the listen files waiting in a landing folder into the raw table, then archive them.
 
-    Returns the number of files taken.
+    Declare the ``layout`` 'single_line' to have large files divided among tasks. Returns the number of files taken.
     """
     folder = LandingFolder(spark, landing, archive)
     waiting = folder.waiting_files()
-    files = CsvFiles(spark, waiting)
+    files = CsvFiles(spark, waiting, layout)
     if missing := files.missing_columns(as_struct(LISTENS).names):
         raise ValueError(f"Listen files lack required columns: {missing}")
     dates = store_listens(files, raw_listens(spark, raw))

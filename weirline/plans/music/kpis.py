@@ -19,8 +19,9 @@ from weirline.operators.top import commonest
 from weirline.plans.music.ingest import raw_listens, store_listens
 from weirline.plans.music.schemas import LISTENERS, LISTENS, SONGS
 from weirline.sources.catalog import as_struct, load_table
-from weirline.sources.csv_files import CsvFiles
+from weirline.sources.csv_files import CsvFiles, Layout
 from weirline.sources.landing import LandingFolder
+from weirline.sources.scratch import materialise, scratch_scope
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -88,14 +89,14 @@ def hourly_kpis(listens: DataFrame, songs: DataFrame, listeners: DataFrame) -> D
     ``listen_counts`` are those of the top artist, and a session is a distinct user and instant.
     Ties go to the first artist in code point order and to the youngest age band.
     """
-    timed = timed_listens(listens)
+    timed = materialise(timed_listens(listens))
     band = band_number(F.col("user_age"), AGE_EDGES)
     users = listeners.groupBy("user_id").agg(
         F.count("*").alias("exports"),
         *[F.count_if(band == number).alias(name) for number, name in enumerate(AGE_BANDS)],
     )
-    of_known_tracks = lookup(timed, listings_by(songs).select("track_id", "listings"), "track_id", sampled=listens)
-    by_known_users = lookup(timed, users.select("user_id", "exports"), "user_id", sampled=listens)
+    of_known_tracks = lookup(timed, listings_by(songs).select("track_id", "listings"), "track_id")
+    by_known_users = lookup(timed, users.select("user_id", "exports"), "user_id")
     audience = _hourly_audience(of_known_tracks, users)
     repertoire = _hourly_repertoire(by_known_users, listings_by(songs, "artists"))
     return audience.join(repertoire, HOUR_KEY).select(*as_struct(REPORT_SCHEMAS["hourly"]).names)
@@ -142,6 +143,7 @@ def kpi_table(spark: SparkSession, output: str, report: str) -> ParquetTable:
     return ParquetTable(spark, f"{output}/{report}_kpis", REPORT_SCHEMAS[report])
 
 
+@scratch_scope()
 def publish_kpis(
     spark: SparkSession,
     listens: str,
@@ -150,17 +152,19 @@ def publish_kpis(
     archive: str,
     listeners: str | None = None,
     reports: Sequence[str] = ("genre", "hourly"),
+    layout: Layout = "multi_line",
 ) -> bool:
     """Validate the landed CSV files, update the KPI tables for the dates they touch, and archive them.
 
     The listens are kept in a raw table below ``output``, so a late file has its dates recomputed over
     all their listens. Nothing is published or archived if an input or a required column is missing.
-    ``listeners`` is needed for the hourly report only. Returns whether anything was published.
+    ``listeners`` is needed for the hourly report only, and ``layout`` is that of the listens.
+    Returns whether anything was published.
     """
     tables = {report: kpi_table(spark, output, report) for report in reports}
     folder = LandingFolder(spark, listens, archive)
     waiting = folder.waiting_files()
-    inputs = {"listens": CsvFiles(spark, waiting), "songs": CsvFiles.at(spark, songs)}
+    inputs = {"listens": CsvFiles(spark, waiting, layout), "songs": CsvFiles.at(spark, songs)}
     if "hourly" in tables:
         inputs["listeners"] = CsvFiles.at(spark, listeners) if listeners else CsvFiles(spark, [])
     if problems := _input_problems(inputs):

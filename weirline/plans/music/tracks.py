@@ -12,7 +12,7 @@ from weirline.operators.top import top_k_per_group
 from weirline.plans.music.schemas import LISTENS, SONGS
 from weirline.session import cached
 from weirline.sources.catalog import load_table
-from weirline.sources.csv_files import CsvFiles, write_csv
+from weirline.sources.csv_files import CsvFiles, Layout, write_csv
 from weirline.sources.landing import LandingFolder
 from weirline.sources.tables import ParquetTable
 
@@ -33,14 +33,14 @@ def track_kpis(listens: DataFrame, *, exact: bool = False) -> DataFrame:
     """Listens and listeners per track and day. Listens with an unreadable time have a null date.
 
     ``unique_users`` is a HyperLogLog estimate unless ``exact``. The two time measures are the sum and
-    mean of the listens' epoch seconds, not durations. A sum too large for a bigint is null.
+    mean of the listens' epoch seconds, not durations.
     """
     timed = listens.where(F.col("track_id").isNotNull()).withColumn("time", as_datetime(F.col("listen_time")))
     seconds = epoch_seconds(F.col("time"))
     return timed.groupBy("track_id", F.to_date("time").alias("report_date")).agg(
         F.count("*").alias("total_listens"),
         (F.count_distinct if exact else F.approx_count_distinct)("user_id").alias("unique_users"),
-        F.try_sum(seconds).alias("total_listening_time"),
+        F.sum(seconds).alias("total_listening_time"),
         F.avg(seconds).alias("avg_listening_time_per_user"),
     )
 
@@ -54,14 +54,16 @@ def top_tracks(kpis: DataFrame, songs: DataFrame, per_genre: int = 3, per_day: i
     return leaders.select("report_date", "track_id", "track_name", "artists", "track_genre", *METRICS)
 
 
-def publish_top_tracks(spark: SparkSession, listens: str, songs: str, report: str, archive: str) -> bool:
-    """Overwrite the CSV report of top tracks from the landed listens, and archive them.
+def publish_top_tracks(
+    spark: SparkSession, listens: str, songs: str, report: str, archive: str, layout: Layout = "multi_line"
+) -> bool:
+    """Overwrite the CSV report of top tracks from the landed listens of this ``layout``, and archive them.
 
     The run is skipped if an input is missing or has no rows. Returns whether a report was written.
     """
     folder = LandingFolder(spark, listens, archive)
     waiting = folder.waiting_files()
-    played = CsvFiles(spark, waiting).read_by_name(LISTENS)
+    played = CsvFiles(spark, waiting, layout).read_by_name(LISTENS)
     catalogue = CsvFiles.at(spark, songs).read_by_name(SONGS)
     if played.isEmpty() or catalogue.isEmpty():
         log.warning("The track report is skipped: it needs rows in both %s and %s", listens, songs)

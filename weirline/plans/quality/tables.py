@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from weirline.operators.columns import union_labelled
 from weirline.operators.constraints import check_foreign_key, check_not_null, check_primary_key
-from weirline.operators.profiling import count_duplicates, null_profile
+from weirline.operators.inference import inferred_kinds
+from weirline.operators.profiling import count_duplicates
 from weirline.plans.apartments.schemas import SOURCE_TABLES, VIEWING_KEY
 from weirline.sources.catalog import load_table
 from weirline.sources.csv_files import CsvFiles
@@ -39,9 +40,4 @@ def key_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspect_csv(spark: SparkSession, files: str, which: Literal["all", "latest"] = "all") -> DataFrame:
     """The columns of unfamiliar CSV files, or of the newest one: their kind, and how many are filled."""
     found = CsvFiles.at(spark, files)
-    return null_profile((found.latest() if which == "latest" else found).read_inferred()).select(
-        "column_name",
-        "position",
-        F.replace("column_kind", F.lit("float"), F.lit("number")).alias("inferred_kind"),
-        (F.col("row_count") - F.col("null_count")).alias("filled_count"),
-    )
+    return inferred_kinds((found.latest() if which == "latest" else found).read_texts()).drop("longest")

@@ -15,7 +15,7 @@ from weirline.functions.times import hours_between
 from weirline.operators.joins import lookup
 from weirline.session import cached
 from weirline.sources.catalog import as_struct
-from weirline.sources.csv_files import CsvFiles
+from weirline.sources.csv_files import CsvFiles, Layout
 
 # The columns that the reports need of each input. Keys are text, so ids of any style will do.
 INPUTS = {
@@ -121,15 +121,20 @@ REPORTS = {
 
 
 def publish_rental_metrics(
-    spark: SparkSession, source: str, output: str, reports: Sequence[str] = tuple(REPORTS)
+    spark: SparkSession,
+    source: str,
+    output: str,
+    reports: Sequence[str] = tuple(REPORTS),
+    rental_layout: Layout = "single_line",
 ) -> None:
     """Overwrite the rental reports, a Parquet folder each, from CSV files with headers.
 
-    ``source`` holds the folders ``rentals``, ``users``, ``locations`` and ``vehicles``.
+    ``source`` holds the folders ``rentals``, ``users``, ``locations`` and ``vehicles``. Rentals are ids,
+    times and amounts, one to a line. Say so in ``rental_layout`` if theirs has free text with line breaks.
     """
 
     def read(name: str) -> DataFrame:
-        files = CsvFiles.at(spark, f"{source}/{name}")
+        files = CsvFiles.at(spark, f"{source}/{name}", rental_layout if name == "rentals" else "multi_line")
         if not files.files:
             raise FileNotFoundError(f"No CSV file in {source}/{name}")
         if missing := files.missing_columns(as_struct(INPUTS[name]).names):

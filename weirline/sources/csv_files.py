@@ -9,18 +9,29 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from weirline.operators.columns import named
+from weirline.operators.inference import with_inferred_types
 from weirline.sources.catalog import Schema, as_struct, empty_table
-from weirline.sources.files import File, list_files, read_first_line, reader_paths
+from weirline.sources.files import PARALLEL_CALLS, File, list_files, listed_name, read_first_line, reader_paths
 
 # The reader takes any field equal to nullValue for a null. By default that is empty text, so it is
 # set to Unicode non-characters here, which leaves only the unquoted empty field to mean null.
 READ_OPTIONS = {"escape": '"', "nullValue": "\uffff\ufffe"}
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Written files stay short enough for one task to read, since their records may span lines.
+RECORDS_PER_FILE = 500_000
+# Tasks fetch the headers of small files, by reading them whole, unless those are only a few.
+SMALL_FILE_BYTES, FEW_FILES = 4 << 20, 64
+
+# Whether a quoted field may hold a line break. If it may, a file is read by one task. If not, a large
+# file is divided among tasks, and every line is a record.
+Layout = Literal["multi_line", "single_line"]
 
 
 def write_csv(rows: DataFrame, folder: str, *, partition_by: str | None = None) -> None:
@@ -34,7 +45,7 @@ def write_csv(rows: DataFrame, folder: str, *, partition_by: str | None = None)
     else:
         writer = rows.hint("rebalance", partition_by).withColumns(times).write
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.options(**WRITE_OPTIONS).csv(folder, mode="overwrite", header=True)
+    writer.options(**WRITE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder, mode="overwrite", header=True)
 
 
 def line_place() -> Column:
@@ -43,31 +54,46 @@ def line_place() -> Column:
 
 
 class CsvFiles:
-    """A fixed set of CSV files. Files that land after it was made are not part of it."""
+    """A fixed set of CSV files from one listing. Files that land after it was made are not part of it.
+
+    The ``layout`` is declared and never guessed, so a record is parsed the same in a file of any size.
+    """
 
-    def __init__(self, spark: SparkSession, files: Sequence[File]):
+    def __init__(self, spark: SparkSession, files: Sequence[File], layout: Layout = "multi_line"):
+        if layout not in get_args(Layout):
+            raise ValueError(f"The layout must be one of {get_args(Layout)}, not {layout!r}")
         self.spark = spark
         self.files = [file for file in files if file.size]
+        self.layout = layout
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "CsvFiles":
+    def at(cls, spark: SparkSession, location: str, layout: Layout = "multi_line") -> "CsvFiles":
         """Every ``.csv`` file below a folder, or the one file named."""
-        return cls(spark, list_files(spark, location, ".csv"))
+        return cls(spark, list_files(spark, location, ".csv"), layout)
 
     def latest(self) -> "CsvFiles":
         """Only the most recently modified file. Of equally recent ones, the last by name."""
-        return CsvFiles(self.spark, sorted(self.files, key=lambda file: (file.modified_ms, file.name))[-1:])
+        newest = sorted(self.files, key=lambda file: (file.modified_ms, file.name))[-1:]
+        return CsvFiles(self.spark, newest, self.layout)
 
     @cached_property
     def by_header(self) -> dict[tuple[str, ...], list[File]]:
         """The files, grouped by the column names on their first line."""
-        with ThreadPoolExecutor() as pool:
-            lines = pool.map(lambda file: read_first_line(self.spark, file.path), self.files)
+        small = [file for file in self.files if file.size <= SMALL_FILE_BYTES]
+        lines = self._first_lines_by_tasks(small) if len(small) > FEW_FILES else {}
+        others = [file for file in self.files if file.name not in lines]
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            lines.update(pool.map(lambda file: (file.name, read_first_line(self.spark, file.path)), others))
         groups = defaultdict(list)
-        for file, line in zip(self.files, lines):
-            groups[tuple(next(csv.reader([line])))].append(file)
+        for file in self.files:
+            groups[tuple(next(csv.reader([lines[file.name]])))].append(file)
         return dict(groups)
 
+    def _first_lines_by_tasks(self, files: Sequence[File]) -> dict[str, str]:
+        name = listed_name(F.col("_metadata.file_path"), files[0].folder)
+        first_line = F.regexp_extract("value", "\\A\ufeff?([^\r\n]*+)", 1)
+        return dict(self.spark.read.text(reader_paths(files), wholetext=True).select(name, first_line).collect())
+
     def missing_columns(self, required: Sequence[str]) -> dict[str, list[str]]:
         """The required columns that each file lacks, for the files that lack any."""
         return {
@@ -94,10 +120,10 @@ class CsvFiles:
                 for at, name in enumerate(header or ("",))
             ]
             columns = [
-                F.col(field.name) if field.name in header else F.lit(None).cast(field.dataType).alias(field.name)
+                named(field.name) if field.name in header else F.lit(None).cast(field.dataType).alias(field.name)
                 for field in wanted
             ]
-            rows = self._reader(files).csv(reader_paths(files), schema=StructType(layout), header=True, mode=malformed)
+            rows = self._reader.csv(reader_paths(files), schema=StructType(layout), header=True, mode=malformed)
             return rows.select(*columns, *extra)
 
         return reduce(DataFrame.unionByName, [read_group(*group) for group in self.by_header.items()])
@@ -106,23 +132,19 @@ class CsvFiles:
         """The files as a bulk loader reads them: by position, failing on a line that doesn't fit."""
         if not self.files:
             return empty_table(self.spark, schema)
-        return self._reader(self.files).csv(reader_paths(self.files), schema=schema, header=header, mode=malformed)
+        return self._reader.csv(reader_paths(self.files), schema=schema, header=header, mode=malformed)
+
+    def read_texts(self) -> DataFrame:
+        """Every column that any header names, as text, with null for an empty field."""
+        names = dict.fromkeys(name for header in self.by_header for name in header)
+        if not names:
+            raise ValueError("There is no CSV file with a header to take the columns from")
+        return self.read_by_name(StructType([StructField(name, StringType()) for name in names])).replace("", None)
 
     def read_inferred(self) -> DataFrame:
-        """Files that share one header, with types judged on all their rows. This costs an extra scan."""
-        if len(self.by_header) != 1:
-            raise ValueError(f"Types are inferred for exactly one header, not for {list(self.by_header)}")
-        return self._reader(self.files).csv(reader_paths(self.files), header=True, inferSchema=True, nullValue="")
-
-    def _reader(self, files: Sequence[File]) -> DataFrameReader:
-        return self.spark.read.options(**READ_OPTIONS, multiLine=not self._should_split(files))
-
-    def _should_split(self, files: Sequence[File]) -> bool:
-        """Whether some file is worth dividing among tasks, and no line ends inside a quoted field."""
-        settings = self.spark._jconf
-        even_share = sum(file.size for file in files) / self.spark.sparkContext.defaultParallelism
-        task_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), even_share))
-        if all(file.size <= 2 * task_bytes for file in files):
-            return False
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        return self.spark.read.text(reader_paths(files)).where(quotes % 2 == 1).count() == 0
+        """The files lined up by name, with types judged on all their rows. This costs an extra scan."""
+        return with_inferred_types(self.read_texts())
+
+    @property
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(**READ_OPTIONS, multiLine=self.layout == "multi_line")

@@ -6,10 +6,17 @@ Only names, sizes, header lines and small notes pass through here. Rows are read
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import count
+from functools import lru_cache
+from itertools import chain, count
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# How many calls to the file system may be under way at once.
+PARALLEL_CALLS = 16
 
 
 @dataclass(frozen=True, order=True)
@@ -26,10 +33,16 @@ class File:
         return posixpath.join(self.folder, self.name)
 
 
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+
+
 def locate(spark: SparkSession, location: str):
     """Hadoop's ``FileSystem`` and ``Path`` for a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path_type, settings = _hadoop(spark)
+    path = path_type(location)
+    return path.getFileSystem(settings), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -50,45 +63,67 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (entry.getPath().getName() for entry in system.listStatus(path))
 
 
-def list_files(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "") -> list[File]:
-    """The files at any depth below a folder, or the one file named, in name order.
+def list_files(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "", part: str = "") -> list[File]:
+    """The files at any depth below a folder or below its subfolder ``part``, or the one file named, by name.
 
-    Like Spark, it passes over names that start with a dot or an underscore.
+    Spark does the listing, in tasks where there are many folders. It passes over names that start with a
+    dot or an underscore.
     """
-    system, root = locate(spark, location)
+    system, root = locate(spark, posixpath.join(location, part))
     if not system.exists(root):
         return []
-    folder = system.makeQualified(root if system.getFileStatus(root).isDirectory() else root.getParent()).toString()
+    is_file = not part and not system.getFileStatus(root).isDirectory()
+    folder = qualified(spark, root.getParent().toString() if is_file else location)
+    found = spark.read.load(_literally(root.toString()), "binaryFile", recursiveFileLookup=True)
+    measures = found.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).collect()
+    depth = len(re.sub(r"\A[^/]*(//[^/]*)?", "", folder).rstrip("/")) + 1
+
+    def name_of(uri: str) -> str:
+        return unquote(urlsplit(uri).path)[depth:]
 
-    def walk(path, prefix: str) -> Iterator[File]:
-        for entry in system.listStatus(path):
-            child = entry.getPath()
-            name = child.getName()
-            if name.startswith((".", "_")):
-                continue
-            if entry.isDirectory():
-                yield from walk(child, f"{prefix}{name}/")
-            elif name.endswith(suffix):
-                yield File(prefix + name, folder, entry.getLen(), entry.getModificationTime())
+    # An empty file is listed, but gives no row.
+    files = dict.fromkeys(map(name_of, found.inputFiles()), (0, 0)) | {name_of(uri): rest for uri, *rest in measures}
+    return sorted(File(name, folder, *rest) for name, rest in files.items() if name.endswith(suffix))
 
-    return sorted(walk(root, ""))
+
+def _literally(path: str) -> str:
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def reader_paths(files: Iterable[File]) -> list[str]:
     """The files' paths for a Spark reader, which would otherwise take brackets and stars as patterns."""
-    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file.path) for file in files]
+    return [_literally(file.path) for file in files]
+
+
+def listed_name(uri: Column, folder: str) -> Column:
+    """The ``name`` that a file listed in ``folder`` has, from its ``_metadata.file_path``."""
+
+    def without_scheme(location: Column) -> Column:
+        return F.regexp_replace(location, r"\A[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+
+    path = without_scheme(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
+    return F.substr(path, F.length(without_scheme(F.lit(folder.rstrip("/")))) + 2)
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Give a file or folder a new place, where nothing may be yet."""
+    (system, source), (_, target) = locate(spark, location), locate(spark, destination)
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"Could not move {location} to {destination}")
 
 
 def move_files(spark: SparkSession, files: Iterable[File], folder: str) -> None:
-    """Move files below ``folder`` under the same names. A name already taken there gets a number."""
-    for file in files:
-        system, source = locate(spark, file.path)
-        stem, extension = posixpath.splitext(posixpath.join(folder, file.name))
-        candidates = (f"{stem}~{number}{extension}" if number else stem + extension for number in count())
-        _, target = locate(spark, next(name for name in candidates if not exists(spark, name)))
-        system.mkdirs(target.getParent())
-        if not system.rename(source, target):
-            raise OSError(f"Could not move {file.path} to {target.toString()}")
+    """Move files below ``folder`` under the same names, many at a time. A name taken there gets a number."""
+    targets = {posixpath.join(folder, file.name): file for file in files}
+
+    def move_to(target: str) -> None:
+        stem, extension = posixpath.splitext(target)
+        numbered = (name for number in count(1) if (name := f"{stem}~{number}{extension}") not in targets)
+        move(spark, targets[target].path, next(name for name in chain([target], numbered) if not exists(spark, name)))
+
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        list(pool.map(move_to, targets))
 
 
 def _open(spark: SparkSession, location: str):

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import astuple, replace
+from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 class LandingFolder:
     """The files below ``folder``, or only those below its subfolder ``part``, and their archive.
 
-    Files move one by one, so the whole list is noted down first. A run that stopped halfway through
+    Files do not move all at once, so the whole list is noted down first. A run that stopped halfway through
     is completed by the next one, which therefore never takes the leftovers for a new delivery.
     """
 
@@ -42,8 +42,7 @@ class LandingFolder:
 
     def waiting_files(self) -> list[File]:
         """The files that no run has finished with, in name order."""
-        found = list_files(self.spark, f"{self.folder}/{self.prefix}", self.suffix)
-        files = [replace(file, name=self.prefix + file.name, folder=self.folder) for file in found]
+        files = list_files(self.spark, self.folder, self.suffix, self.prefix)
         noted = read_note(self.spark, self._note) if exists(self.spark, self._note) else ""
         processed = {File(*fields) for fields in json.loads(noted or "[]")}
         if processed:

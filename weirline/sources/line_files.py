@@ -4,17 +4,21 @@ A landing folder may hold plain ``.csv`` files, and ``.parquet`` bundles in whic
 already packed many files line by line.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirline.sources.catalog import empty_table
-from weirline.sources.files import File, reader_paths
+from weirline.operators.joins import lookup
+from weirline.sources.catalog import as_struct, empty_table
+from weirline.sources.files import File, listed_name, reader_paths
 from weirline.sources.scratch import materialise
 
 LINES = "file_path string, line_no bigint, line string"
 PLAIN, BUNDLE = ".csv", ".parquet"
+# The files ``part-*`` of one folder are a single delivery, and may divide a file's lines among them.
+_BUNDLE_PART = r"/part-[^/]*$"
 
 
 def with_suffix(files: Sequence[File], suffix: str) -> list[File]:
@@ -22,35 +26,41 @@ def with_suffix(files: Sequence[File], suffix: str) -> list[File]:
 
 
 def read_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
-    """The lines of plain files and bundles that were listed in one folder."""
-    lines = empty_table(spark, LINES)
+    """The lines of plain files and bundles that were listed in one folder.
+
+    A file whose header came in several deliveries was sent again. Only its latest delivery counts.
+    """
+    lines = empty_table(spark, f"{LINES}, delivery string, landed timestamp")
     if plain := with_suffix(files, PLAIN):
-        lines = lines.union(materialise(number_lines(spark, plain)))
+        lines = lines.union(_number_lines(spark, plain))
     if bundles := with_suffix(files, BUNDLE):
-        lines = lines.union(spark.read.schema(LINES).parquet(*reader_paths(bundles)))
-    return lines
+        delivery = F.regexp_replace("_metadata.file_path", _BUNDLE_PART, "")
+        bundled = spark.read.schema(LINES).parquet(*reader_paths(bundles))
+        lines = lines.union(bundled.select("*", delivery, "_metadata.file_modification_time"))
+    if bool(plain) + len({re.sub(_BUNDLE_PART, "", bundle.path) for bundle in bundles}) > 1:
+        sendings = lines.where("line_no = 1").groupBy("file_path")
+        latest = sendings.agg(F.max(F.struct("landed", "delivery"))["delivery"].alias("latest"), F.count("*").alias("n"))
+        lines = lookup(lines, latest.where("n > 1"), "file_path", "left").where("latest IS NULL OR latest = delivery")
+    return lines.select(*as_struct(LINES).names)
 
 
-def number_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
-    """Number the lines of text files without sorting them and without reading a file in one task.
+def _number_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """Number all lines of text files, blank ones too, without sorting them or reading a file in one task.
 
-    Within a block of a file the scan's row ids are consecutive. A first pass counts the lines of each
-    block, which gives the constant that turns its row ids into line numbers. Blank lines are left out.
+    Within a block of a file the scan's row ids are consecutive, so the line counts of the blocks before it
+    turn them into line numbers. Another scan might cut other blocks, so the files are scanned only once.
     """
     scanned = spark.read.text(reader_paths(files)).select(
-        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_path").alias("delivery"),
+        F.col("_metadata.file_modification_time").alias("landed"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    blocks = scanned.groupBy("uri", "block").agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
-    path = _without_scheme(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
-    name = F.substr(path, F.length(_without_scheme(F.lit(files[0].folder.rstrip("/")))) + 2)
-    shifts = blocks.select("uri", "block", name.alias("file_path"), (last_line_no - F.col("last_id")).alias("shift"))
-    numbered = scanned.join(materialise(shifts), ["uri", "block"]).where(F.col("line") != "")
-    return numbered.select("file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
-
-
-def _without_scheme(location: Column) -> Column:
-    return F.regexp_replace(location, r"\A[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    scanned = materialise(scanned)
+    blocks = scanned.groupBy("delivery", "block").agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
+    shift = F.sum("lines").over(Window.partitionBy("delivery").orderBy("block")) - F.col("last_id")
+    name = listed_name(F.col("delivery"), files[0].folder)
+    shifts = materialise(blocks.select("delivery", "block", name.alias("file_path"), shift.alias("shift")))
+    numbered = scanned.join(shifts, ["delivery", "block"])
+    return numbered.selectExpr("file_path", "row_id + shift AS line_no", "line", "delivery", "landed")

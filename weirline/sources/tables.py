@@ -1,9 +1,11 @@
 """Stored Parquet tables that take appends and keyed merges.
 
-A merge never overwrites what it is reading. It writes the new rows to a staging folder beside the
-table, leaves a note saying which partitions they replace, and only then copies them in. If it stops
-before the note, the table is as it was. If it stops after, ``read`` shows the staged rows and the
-next write completes the copy. A table has one writer at a time.
+A merge never overwrites what it is reading. It writes the new partitions to a staging folder beside
+the table, leaves a note, and only then swaps them in by renaming. If it stops before the note, the table
+is as it was. If it stops after, ``read`` shows the staged rows and the next write completes the swap.
+
+Nothing stored is ever deleted here. Replaced partitions go to ``_<table>.replaced``, which nothing reads:
+keep them for as long as you want to be able to undo a load. A table has one writer at a time.
 """
 
 import json
@@ -17,24 +19,16 @@ from pyspark.sql import functions as F
 from weirline.operators.merge import missing_rows, upsert
 from weirline.session import cached
 from weirline.sources.catalog import Schema, as_struct, empty_table
-from weirline.sources.files import exists, list_names, read_note, write_note
-from weirline.sources.scratch import WorkFolder
+from weirline.sources.files import exists, list_names, locate, move, read_note, write_note
+from weirline.sources.scratch import WorkFolder, materialise
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 KEY_BUCKET = "key_bucket"
-KEY_BUCKETS = 8
+FEWEST_BUCKETS, ROWS_PER_BUCKET = 8, 500_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def key_bucket(keys: Sequence[str]) -> Column:
-    """A partition column for large keyed tables that have no date to split by.
-
-    A bucket is a folder, not a task: a large one is still written by many tasks.
-    """
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int").alias(KEY_BUCKET)
-
-
 def among(value: Column, choices: Collection[Any]) -> Column:
     """Whether a date or integer is one of the choices, where null counts as a value. Never null.
 
@@ -49,6 +43,9 @@ class ParquetTable:
 
     ``rows_move`` says that an update can change a row's partition. Merges then look up where the
     keys are stored now, which costs a scan of the key columns.
+
+    A keyed table without a date can be split by ``KEY_BUCKET``, which merges fill in with a hash of the keys.
+    The first merge sets the number of buckets by its rows, and it is stored with the table.
     """
 
     def __init__(
@@ -68,6 +65,7 @@ class ParquetTable:
         parent, name = posixpath.split(self.path)
         self._staging = posixpath.join(parent, f"_{name}.staging")
         self._note = f"{self._staging}/pending.json"
+        self._replaced = posixpath.join(parent, f"_{name}.replaced")
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -76,11 +74,12 @@ class ParquetTable:
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table that was never written has none."""
         rows = self._scan(self.path) if self._has_files() else empty_table(self.spark, self.schema)
-        if pending := self._pending():
+        pending = self._pending()
+        if pending and (waiting := self._not_swapped(pending)):
             staged = self._scan(f"{self._staging}/{pending['rows']}")
             if self.partition_by is None:
                 return staged
-            rows = rows.where(~among(F.col(self.partition_by), pending["partitions"])).union(staged)
+            rows = rows.where(~among(F.col(self.partition_by), waiting.values())).union(staged)
         return rows if partitions is None else rows.where(among(F.col(self.partition_by), partitions))
 
     def find(self, wanted: DataFrame) -> DataFrame:
@@ -89,7 +88,10 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        self._copy_in()
+        if self._pending():
+            # The rows may be read from staged files, which are about to move.
+            rows = materialise(rows)
+            self._swap_in()
         self._laid_out(rows).write.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -98,6 +100,8 @@ class ParquetTable:
 
     def merge(self, source: DataFrame, keys: Sequence[str], combine: Combine = upsert) -> None:
         """Store ``combine(stored rows, source, keys)``, rewriting only the partitions it can change."""
+        if self.partition_by == KEY_BUCKET:
+            source = source.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(self._buckets(source))).cast("int"))
         if not self.exists():
             self.append(combine(empty_table(self.spark, self.schema), source, keys))
             return
@@ -108,6 +112,32 @@ class ParquetTable:
                 touched = self.partitions_touched(source, keys)
                 self.replace_partitions(combine(self.read(touched), source, keys), touched)
 
+    def changed(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not stored just as they are. Merging only these spares the other partitions."""
+        return rows.subtract(self.read().select(*rows.columns)) if self.exists() else rows
+
+    def last_partition(self) -> str | None:
+        """The latest date that the table has a folder for, without reading any rows."""
+        self._swap_in()
+        values = [name.partition("=")[2] for name in list_names(self.spark, self.path)]
+        return max((value for value in values if value[:1].isdigit()), default=None)
+
+    def recall(self, name: str) -> int | None:
+        """A number that was stored with the table, if it was."""
+        location = f"{self._staging}/{name}"
+        note = read_note(self.spark, location) if exists(self.spark, location) else ""
+        return int(note) if note else None
+
+    def remember(self, name: str, number: int) -> None:
+        """Store a number with the table."""
+        write_note(self.spark, f"{self._staging}/{name}", str(number))
+
+    def _buckets(self, source: DataFrame) -> int:
+        if (buckets := self.recall("buckets")) is None:
+            buckets = FEWEST_BUCKETS if self.exists() else max(FEWEST_BUCKETS, -(-source.count() // ROWS_PER_BUCKET))
+            self.remember("buckets", buckets)
+        return buckets
+
     def partitions_touched(self, source: DataFrame, keys: Sequence[str]) -> set[Any]:
         """The partitions that the source's rows belong to, and those that hold their keys now."""
         places = source.select(self.partition_by)
@@ -122,26 +152,37 @@ class ParquetTable:
 
     def _replace(self, rows: DataFrame, partitions: Collection[Any]) -> None:
         staged = WorkFolder(self.spark, self._staging, "rows")
-        self._laid_out(rows).write.parquet(staged.path)
+        self._laid_out(rows).write.parquet(staged.path, partitionBy=self.partition_by)
+        pending = {"rows": staged.name, "partitions": _as_text(partitions)}
+        # A partition that all rows have left is replaced too, by an empty folder.
+        for folder in self._folders(pending):
+            system, path = locate(self.spark, staged.path + folder)
+            system.mkdirs(path)
         # A stopped run's note must be dealt with before this one takes its place.
-        self._copy_in()
-        write_note(self.spark, self._note, json.dumps({"rows": staged.name, "partitions": _as_text(partitions)}))
-        self._copy_in()
+        self._swap_in()
+        write_note(self.spark, self._note, json.dumps(pending))
+        self._swap_in()
         staged.remove()
 
-    def _copy_in(self) -> None:
-        """Carry out the replacement that the note describes, if there is one. Doing so twice is harmless."""
+    def _folders(self, pending: dict[str, Any]) -> dict[str, str | None]:
+        """The value of each partition that a note names, by its path below the table. That of a whole is empty."""
+        if self.partition_by is None:
+            return {"": None}
+        return {f"/{self.partition_by}={value or _NULL_PARTITION}": value for value in pending["partitions"]}
+
+    def _not_swapped(self, pending: dict[str, Any]) -> dict[str, str | None]:
+        staged = f"{self._staging}/{pending['rows']}"
+        return {name: value for name, value in self._folders(pending).items() if exists(self.spark, staged + name)}
+
+    def _swap_in(self) -> None:
+        """Carry out what is left of the replacement that the note describes, if there is one."""
         pending = self._pending()
         if pending is None:
             return
-        staged = self._scan(f"{self._staging}/{pending['rows']}")
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
-        if self.rows_move:
-            # A dynamic overwrite passes over a partition that all rows have left, so that one is written empty.
-            for value in set(pending["partitions"]) - set(_as_text(self._partitions_of(staged))):
-                folder = f"{self.path}/{self.partition_by}={value or _NULL_PARTITION}"
-                staged.drop(self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
+        for folder in self._not_swapped(pending):
+            if exists(self.spark, self.path + folder):
+                move(self.spark, self.path + folder, f"{self._replaced}/{pending['rows']}{folder}")
+            move(self.spark, f"{self._staging}/{pending['rows']}{folder}", self.path + folder)
         write_note(self.spark, self._note, "")
 
     def _pending(self) -> dict[str, Any] | None:
