@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from tests.support import encoded, places, rows_of, table, write_lines, write_parquet
+from tests.support import encoded, names_below, places, rows_of, table, write_lines, write_parquet
 from weirline.plans.clicks import enrichment, offers
 from weirline.plans.clicks.enrichment import CLICK_RECORDS
 from weirline.streaming.runs import await_all
-from weirline.streaming.sinks import read_output
+from weirline.streaming.sinks import read_output, write_batch
 
 
 def click_rows(*payloads: dict | str, batch: str = "r") -> list[tuple]:
@@ -63,3 +63,10 @@ def test_offers_use_the_history_as_it_is_at_each_batch(spark, tmp_path):
     assert run("a", "1,100", "2,100.99", "3,101") == first
     assert run("b", "1,500", "3,0", "1,unknown") == [("1", '{"user_id":"1","discount_percentage":30}', "b0"), *first]
     assert rows_of(read_output(spark, str(tmp_path / "rejects"), "record_id string")) == [("a6",), ("b6",)]
+
+
+def test_a_replayed_batch_shows_a_file_stream_nothing_new(spark, tmp_path):
+    write_batch(spark.range(3), str(tmp_path), 0)
+    sent = names_below(tmp_path, "*.parquet")
+    write_batch(spark.range(3), str(tmp_path), 0)
+    assert sent and names_below(tmp_path, "*.parquet") == sent

@@ -50,7 +50,7 @@ def test_readings_for_a_closed_window_are_dropped_and_reported(spark, tmp_path,
             aggregates.start_coverage(spark, **places(tmp_path, "logs", "output", "checkpoint"), tables=["volume"])
         )
 
-    assert [run("10:00", "10:30"), run("10:01", "10:25", "10:36")] == [0, 1]
+    assert [run("10:00", "10:30"), run(*["10:01"] * 499, "10:19", "10:25", "10:36")] == [0, 500]
     stored = aggregates.coverage_table(spark, str(tmp_path / "output"), "volume")
     assert rows_of(stored.select(F.minute("window_start"), "reading_count")) == [(0, 1), (24, 1)]
 
@@ -85,3 +85,24 @@ def test_json_lines_can_be_dated_to_any_day(spark, tmp_path):
     )
     stored = aggregates.coverage_table(spark, locations["output"], "volume")
     assert rows_of(stored) == [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 32), 1)]
+
+
+def test_counted_and_dropped_readings_add_up_within_one_run(spark, tmp_path, send):
+    for times in (["10:00", "10:30"], ["10:01"] * 3 + ["10:50"], ["10:01"] * 7 + ["10:30"] * 5, ["10:31"] * 9):
+        send(*[(at, "1") for at in times])
+    locations = places(tmp_path, "logs", "output", "checkpoint")
+    dropped = await_all(aggregates.start_coverage(spark, **locations, tables=["volume"], pace=Pace(files_per_batch=1)))
+    counted = aggregates.coverage_table(spark, locations["output"], "volume").agg(F.sum("reading_count")).first()[0]
+    assert dropped > 0 and counted + dropped == 26
+
+
+def test_every_partition_value_gets_a_folder_of_its_own(spark, tmp_path):
+    providers = ["Telefónica", "x" * 100, "/" * 100, "y" * 300]
+    readings = [{"hour": "02:00:00", "provider": name} for name in providers] + [{"hour": "03:00:00"}]
+    write_lines(tmp_path / "logs" / "1.json", *map(json.dumps, readings))
+    locations = places(tmp_path, "logs", "output", "checkpoint")
+    await_all(aggregates.start_coverage(spark, **locations, tables=["gps"], log_format="text"))
+    folders = {path.name.removeprefix("provider=") for path in tmp_path.glob("output/gps/*/provider=*")}
+    assert len(folders) == 4 and set(providers[:2]) < folders
+    stored = aggregates.coverage_table(spark, locations["output"], "gps")
+    assert rows_of(stored.select("provider")) == [(name,) for name in sorted(providers)]

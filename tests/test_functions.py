@@ -162,3 +162,20 @@ def test_json_text_is_told_from_bare_values(spark):
     }
     cases = {f'{{"a": {value}}}': is_text for value, is_text in written.items()} | {"{}": False, "broken": False}
     check(spark, lambda x: payloads.is_json_text(x, payloads.json_object(x), "a"), cases)
+
+
+def test_a_document_cannot_end_itself_early_and_keeps_nested_and_repeated_members(spark):
+    cases = {
+        '{"a":"1"},null] junk': None,
+        '{"a":"1"},{"b":""}] junk': None,
+        '{"a":{"x":1,"y":["2",0.10]}}': [("a", '{"x":1,"y":["2",0.10]}')],
+        '{"a":"first","b":1,"a":"last"}': [("b", "1"), ("a", "last")],
+    }
+    check(spark, payloads.json_object, cases)
+    only_a = {document: members and {"a": dict(members)["a"]} for document, members in cases.items()}
+    check(spark, lambda x: payloads.json_object(x, ["a"]), only_a)
+
+
+def test_an_amount_too_large_for_cents_is_an_error(spark):
+    with pytest.raises(Exception, match="too large an amount"):
+        evaluate(spark, numbers.hundredths, [1e16], "double")

@@ -18,11 +18,14 @@ def finite(number: Column) -> Column:
 def hundredths(number: Column) -> Column:
     """The number in whole hundredths, such as cents, with halves away from zero; null if it isn't finite.
 
-    Only a number that lies near a half or is very large needs the slow way through a decimal.
+    Only a number that lies near a half or is very large needs the slow way through a decimal. One of
+    1e16 or more is an error.
     """
     nearest = F.rint(number * 100)
     is_clear = (F.abs(number * 100 - nearest) < 0.25) & (F.abs(number) < 1e12)
-    return F.when(is_clear, nearest.cast("bigint")).otherwise((number.try_cast(MONEY) * 100).cast("bigint"))
+    too_large = F.when(finite(number).isNotNull(), F.raise_error(F.concat(number, F.lit(" is too large an amount"))))
+    exact = F.coalesce((number.try_cast(MONEY) * 100).cast("bigint"), too_large)
+    return F.when(is_clear, nearest.cast("bigint")).otherwise(exact)
 
 
 def sum_or_zero(number: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Stream payloads: base64 envelopes and the JSON objects inside them."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
+# Text that no sender can know. It marks what is added to a document before it is parsed.
+_MARK = f"m{uuid4().hex[:12]}"
 
 
 def decode_base64(data: Column) -> Column:
@@ -30,30 +33,55 @@ def encode_base64(text: Column) -> Column:
 
 
 def _quote_bare_numbers(document: Column) -> Column:
-    """Put bare numbers in quotes, since the parser would take them through a double.
+    """Put bare numbers in quotes and mark them, since the parser would take them through a double.
 
     The pattern costs more than the parsing, so it is spared where every colon leads from a key to text.
     """
     without_texts = F.replace(F.replace(document, F.lit('": "'), F.lit('"')), F.lit('":"'), F.lit('"'))
     may_have_any = without_texts.contains('":') | contains_any(document, [" :", "\t:", "\n:", "\r:"])
-    return F.when(may_have_any, F.regexp_replace(document, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(document)
+    quoted = F.regexp_replace(document, _NEXT_BARE_NUMBER, f'$1"{_MARK}$2"')
+    return F.when(may_have_any, quoted).otherwise(document)
+
+
+def _as_sent(value: Column) -> Column:
+    """A parsed member without marks, and with the numbers inside a list or object bare again."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")).otherwise(value)
+
+
+def _last_of_each_key(members: Column) -> Column:
+    keys = F.map_keys(members)
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+
+    last = F.filter(F.map_entries(members), is_last)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(F.map_from_entries(last))
 
 
 def json_object(document: Column, fields: Sequence[str] | None = None) -> Column:
     """The members of a JSON object, as text; null unless the document is exactly one whole object.
 
     With ``fields`` the result is a struct of those. Without, it is a map of all members, which tells
-    an absent key from a null one. Bare numbers keep the digits they were written with.
+    an absent key from a null one. Numbers keep the digits they were written with, and of a repeated
+    key the last value counts.
     """
+
+    def restored(members: Column) -> Column:
+        if fields is None:
+            return F.transform_values(_last_of_each_key(members), lambda _, value: _as_sent(value))
+        return F.struct(*[_as_sent(members[name]).alias(name) for name in fields])
+
     if fields is None:
-        members = MapType(StringType(), StringType())
+        layout = MapType(StringType(), StringType())
     else:
-        members = StructType([StructField(name, StringType()) for name in fields])
+        layout = StructType([StructField(name, StringType()) for name in [*fields, _MARK]])
     is_object = document.startswith("{") | document.rlike(r"\A\s*+\{")
-    # The parser ignores whatever follows the first value. Inside a list, that becomes an error.
-    listed = F.concat(F.lit("["), F.when(is_object, _quote_bare_numbers(document)), F.lit(",null]"))
-    parsed = F.array(F.from_json(listed, ArrayType(members), _STRICT_JSON))
-    return F.get(F.get(F.filter(parsed, lambda values: F.array_size(values) == 2), 0), 0)
+    # The parser ignores whatever follows the first value. So the document goes into a list, and must be
+    # followed there by the mark and nothing else.
+    listed = F.concat(F.lit("["), F.when(is_object, _quote_bare_numbers(document)), F.lit(f',{{"{_MARK}":""}}]'))
+    parsed = F.array(F.from_json(listed, ArrayType(layout), _STRICT_JSON))
+    whole = F.filter(parsed, lambda values: (F.array_size(values) == 2) & F.get(values, 1)[_MARK].isNotNull())
+    return F.get(F.transform(whole, lambda values: restored(values[0])), 0)
 
 
 def is_json_text(document: Column, members: Column, key: str) -> Column:

@@ -13,7 +13,7 @@ from weirline.operators.joins import lookup
 from weirline.operators.merge import latest_per_key
 from weirline.plans.clicks.enrichment import CLICK_RECORDS, REJECT_COLUMNS
 from weirline.sources.catalog import table_path
-from weirline.sources.files import list_files
+from weirline.sources.files import exists, list_files
 from weirline.sources.line_files import BUNDLE, PLAIN, read_lines
 from weirline.sources.scratch import materialise, scratch_folder, scratch_scope
 from weirline.streaming.decoding import with_members
@@ -66,14 +66,17 @@ def start_offers(
 ) -> StreamingQuery:
     """Send an offer for every click of a qualifying shopper.
 
-    The purchase history in the shop's ``landing`` folder is read afresh for each batch. ``output`` is
-    a folder that consumers follow as a file stream, or a function that sends each batch to a broker.
+    The purchase history is read afresh for each batch: from its own folder in the shop's ``landing``, or
+    else from the bundles there. ``output`` is a folder that consumers follow as a file stream, in which
+    a replay repeats nothing, or a function that sends each batch to a broker under the batch's id.
     """
 
     @scratch_scope()
     def send(clicks: DataFrame, batch_id: int) -> None:
-        landed = list_files(spark, landing, (PLAIN, BUNDLE))
-        history = [file for file in landed if file.name.endswith(BUNDLE) or file.name.startswith(f"{HISTORY}/")]
+        if exists(spark, f"{landing}/{HISTORY}"):
+            history = list_files(spark, landing, (PLAIN, BUNDLE), HISTORY)
+        else:
+            history = list_files(spark, landing, BUNDLE)
         users = materialise(qualifying_users(read_lines(spark, history), threshold))
         messages = offer_messages(clicks, users, percentage)
         if callable(output):

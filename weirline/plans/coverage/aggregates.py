@@ -22,8 +22,11 @@ LATENESS = timedelta(minutes=10)
 
 
 def _mean(key: str) -> Column:
-    """The mean of the values that are numbers. Decimals make it the same in any order of addition."""
-    return F.avg(as_number(F.col(key), "decimal(27,12)")).cast("double")
+    """The mean of the values that are numbers.
+
+    Decimals make it the same in any order of addition, and with 20 places they are finer than the result.
+    """
+    return F.avg(as_number(F.col(key), "decimal(38,20)")).cast("double")
 
 
 def _windows(readings: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:

@@ -8,8 +8,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from weirline.session import shuffle_partitions
+from weirline.session import overriding, shuffle_partitions
 from weirline.sources.catalog import Schema, table_path
+from weirline.streaming.windows import late_events
 
 log = logging.getLogger(__name__)
 
@@ -63,37 +64,36 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace:
     trigger = {"processingTime": pace.interval} if pace.live else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     with _starting:
-        usual_partitions = shuffle_partitions(spark)
-        if pace.state_partitions in (None, usual_partitions):
+        if pace.state_partitions in (None, shuffle_partitions(spark)):
             return writer.start()
         # A query takes a copy of the session's settings as they are when it starts.
-        spark.conf.set("spark.sql.shuffle.partitions", pace.state_partitions)
-        try:
+        with overriding(spark, "spark.sql.shuffle.partitions", str(pace.state_partitions)):
             return writer.start()
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", usual_partitions)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> int:
     """Wait until all queries have ended. The first failure stops the others and is raised.
 
-    Meanwhile it logs each batch that dropped rows because their window had closed, and it returns their
-    total. Spark counts them after each task's partial aggregation, so one may stand for several events.
+    Meanwhile it logs each batch that dropped events because their window had closed, and it returns
+    their total over all queries.
     """
     waiting = list(queries)
-    reported = {query.runId: -1 for query in queries}
-    late_rows = 0
+    last_seen = {}
+    dropped = 0
     try:
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
             for query in queries:
                 for batch in query.recentProgress:
-                    late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                    if late and batch.batchId > reported[query.runId]:
-                        log.warning("Batch %d of query %s dropped %d late rows", batch.batchId, query.id, late)
-                        reported[query.runId] = batch.batchId
-                        late_rows += late
+                    previous = last_seen.get(query.runId)
+                    # An idle query reports under the id of the batch that it has yet to run.
+                    if "addBatch" not in batch.durationMs or (previous and batch.batchId <= previous.batchId):
+                        continue
+                    last_seen[query.runId] = batch
+                    if late := late_events(batch, previous):
+                        log.warning("Batch %d of query %s dropped %d late events", batch.batchId, query.id, late)
+                        dropped += late
     finally:
         for query in waiting:
             query.stop()
-    return late_rows
+    return dropped

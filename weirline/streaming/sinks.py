@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from weirline.functions.forms import matches
 from weirline.session import cached, run_together
 from weirline.sources.catalog import Schema, as_struct, empty_table
 from weirline.sources.files import exists
@@ -18,7 +17,9 @@ from weirline.streaming.runs import Pace, start
 log = logging.getLogger(__name__)
 
 OK = "ok"
-_FOLDER_NAME = "[ -~]{1,64}"
+_LONGEST_NAME = 255
+# The characters that Spark writes as three in a folder name.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 def append_to_folder(
@@ -26,21 +27,24 @@ def append_to_folder(
 ) -> StreamingQuery:
     """Append each row once to a Parquet folder. An aggregate's row comes when its window closes.
 
-    ``partition_by`` names text columns. A value that no file system can be trusted with as a folder
-    name, and that would stop the query for good, goes to the folder 'other' and is kept in the row.
+    ``partition_by`` names text columns, and every value gets a folder of its own. Where no file system
+    would take the value as a name, the folder is named by its digest and the value is kept in the row.
     """
     for name in partition_by:
-        is_unfit = ~matches(F.col(name), _FOLDER_NAME)
-        rows = rows.withColumns(
-            {f"unfit_{name}": F.when(is_unfit, F.col(name)), name: F.when(is_unfit, "other").otherwise(F.col(name))}
-        )
+        value = F.col(name)
+        name_bytes = len(f"{name}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+        is_unfit = (name_bytes > _LONGEST_NAME) | value.contains("\0")
+        folder_name = F.when(is_unfit, F.concat(F.lit("sha256-"), F.sha2(value, 256))).otherwise(value)
+        rows = rows.withColumns({f"unfit_{name}": F.when(is_unfit, value), name: folder_name})
     writer = rows.writeStream.format("parquet").option("path", folder).outputMode("append")
     return start(rows.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, pace)
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a batch into a subfolder of its own, which a replay of the batch replaces."""
-    rows.write.parquet(f"{folder}/batch_id={batch_id}", mode="overwrite")
+    """Write a batch into a subfolder of its own. A replay leaves a committed one, and its file names, alone."""
+    subfolder = f"{folder}/batch_id={batch_id}"
+    if not exists(rows.sparkSession, f"{subfolder}/_SUCCESS"):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(subfolder, "overwrite")
 
 
 def read_output(spark: SparkSession, folder: str, schema: Schema, partition_by: Sequence[str] = ()) -> DataFrame:

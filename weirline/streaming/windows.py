@@ -1,14 +1,19 @@
 """Tumbling event-time windows that mean the same on a stream and on a table."""
 
+import json
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weirline.functions.times import from_instant, to_instant
 
 _INSTANT = "event_instant"
+_ARRIVALS = "window_arrivals"
+# Events are counted exactly for this many windows in one batch. Beyond that, neighbours share a count.
+_WINDOWS_COUNTED = 4096
 # A watermark starts at 1970, so Spark would drop earlier events as late even from a first backlog. Event
 # time is therefore kept exactly 2000 years ahead, and query progress shows the year 2024 as 4024.
 _AHEAD = timedelta(days=730_485)
@@ -25,8 +30,16 @@ def with_event_time(events: DataFrame, time: str, lateness: timedelta) -> DataFr
 
 
 def tumble(events: DataFrame, width: timedelta, keys: Sequence[str], **measures: Column) -> DataFrame:
-    """Aggregate the output of ``with_event_time`` per ``window_start``, ``window_end`` and keys."""
-    grouped = events.groupBy(F.window(_INSTANT, _duration(width), startTime=_duration(_AHEAD % width)), *keys)
+    """Aggregate the output of ``with_event_time`` per ``window_start``, ``window_end`` and keys.
+
+    A stream also reports its events per window with every batch, for ``late_events``.
+    """
+    shift = _AHEAD % width
+    if events.isStreaming:
+        second, length = F.unix_seconds(_INSTANT), width.total_seconds()
+        end = second - F.pmod(second - shift.total_seconds(), F.lit(length)) + length
+        events = events.observe(_ARRIVALS, F.to_json(F.histogram_numeric(end, F.lit(_WINDOWS_COUNTED))).alias("ends"))
+    grouped = events.groupBy(F.window(_INSTANT, _duration(width), startTime=_duration(shift)), *keys)
     return grouped.agg(*[measure.alias(name) for name, measure in measures.items()]).select(
         (from_instant(F.col("window.start")) - F.lit(_AHEAD)).alias("window_start"),
         (from_instant(F.col("window.end")) - F.lit(_AHEAD)).alias("window_end"),
@@ -35,6 +48,19 @@ def tumble(events: DataFrame, width: timedelta, keys: Sequence[str], **measures:
     )
 
 
+def late_events(batch: StreamingQueryProgress, previous: StreamingQueryProgress | None) -> int:
+    """The events that a batch dropped: those whose window the watermark of the batch before had closed.
+
+    Spark's own figure counts partial aggregates, and only tells whether there were any. The first batch
+    of a run goes by its own watermark, which is the same one unless the run before it was cut short.
+    """
+    if _ARRIVALS not in batch.observedMetrics or not any(s.numRowsDroppedByWatermark for s in batch.stateOperators):
+        return 0
+    closed_until = datetime.fromisoformat((previous or batch).eventTime["watermark"]).timestamp()
+    windows = json.loads(batch.observedMetrics[_ARRIVALS]["ends"])
+    return sum(int(window["y"]) for window in windows if round(window["x"]) <= closed_until)
+
+
 def closed_windows(windows: DataFrame, events: DataFrame, time: str, lateness: timedelta) -> DataFrame:
     """Of windows computed from a table, those that a stream of the same events would have emitted."""
     watermark = events.agg(F.max(time) - F.lit(lateness)).scalar()
