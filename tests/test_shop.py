@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 
 from tests.support import names_below, places, rows_of, stopping_at, write_lines, write_parquet
-from weirline.plans.shop import lake, summaries, validation
+from weirline.plans.shop import lake, summaries, undeclared, validation
+from weirline.sources.files import list_files
 from weirline.sources.landing import LandingFolder
-from weirline.sources.line_files import LINES
+from weirline.sources.line_files import LINES, read_lines
 
 ORDERS = "order_id,user_id,status,created_at,num_of_item"
 ITEMS = "id,order_id,user_id,product_id,created_at,sale_price"
@@ -95,16 +96,67 @@ def test_a_corrected_file_overrules_its_earlier_self(spark, tmp_path, land):
     assert rows_of(stored.select("product_id", "sku")) == [(1, "corrected"), (2, "kept")]
 
 
-def test_an_undeclared_table_keeps_the_types_of_its_first_run(spark, tmp_path, land):
-    locations = places(tmp_path, "landing", "lake", "archive")
-    load = partial(lake.load_undeclared_table, spark, "till", ["id"], order_time="paid_at", **locations)
-    land({"till/1.csv": ["id,paid_at,total", "1,2024-06-01 10:00:00,1.5", "2,2024-06-01 11:00:00,2.5"]})
+def test_an_undeclared_table_keeps_the_columns_and_types_of_its_first_run(spark, tmp_path, land):
+    locations = places(tmp_path, "landing", "lake", "quarantine", "archive")
+    load = partial(undeclared.load_undeclared_table, spark, "till", ["id"], order_time="paid_at", **locations)
+    land({"till/0.csv": ["id,paid_at,total", "1,2024-06-01 10:00:00,1.5", "x,no time,no number"]})
+    land({"till/1.csv": ["total,id,paid_at,Total,line_no,a `b`.c", "2.5,2,2024-06-01 11:00:00,7,, text"]})
     load()
-    land({"till/2.csv": ["total,id,paid_at", "3,1,2024-06-01 10:00:00", "4,1,2024-06-02 10:00:00"]})
+    land({"till/2.csv": ["total,id,paid_at,new", "3,1,2024-06-01,x", "4,001,2024-06-02,x", "free,2,2024-06-02,x"]})
+    with stopping_at(LandingFolder, "archive"):
+        load()
     load()
     stored = spark.read.parquet(str(tmp_path / "lake" / "till")).select("id", "total", "order_date")
     assert rows_of(stored) == [(1, 4.0, date(2024, 6, 2)), (2, 2.5, date(2024, 6, 1))]
+    assert [row[1:] for row in rows_of(undeclared.stored_cells(spark, locations["lake"], "till")) if row[0] == "2"] == [
+        ("Total", "integer", 7, None, None, None),
+        ("a `b`.c", "text", None, None, None, " text"),
+        ("id", "integer", 2, None, None, None),
+        ("line_no", "text", None, None, None, None),
+        ("paid_at", "time", None, None, datetime(2024, 6, 1, 11), None),
+        ("total", "number", None, 2.5, None, None),
+    ]
+    assert rows_of(lake.quarantine_table(spark, locations["quarantine"], "till").read().drop("line")) == [
+        ("till/0.csv", 3, "id is no integer"),
+        ("till/2.csv", 4, "total is no number"),
+    ]
 
-    land({"till/3.csv": ["id,paid_at,total", "1,2024-06-02 10:00:00,free"]})
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        load()
+
+def test_a_file_gets_the_same_verdict_plain_and_bundled(spark, tmp_path, land):
+    name, lines = "orders/2024-06-01/a.csv", [ORDERS, "1,5,New,,2", "", "2,5,New,,2"]
+    land({name: lines})
+    write_parquet(tmp_path / "bundled" / "a.parquet", [(name, *line) for line in enumerate(lines, start=1)], LINES)
+    for folder in ("landing", "bundled"):
+        verdicts = validation.file_verdicts(read_lines(spark, list_files(spark, str(tmp_path / folder))))
+        assert rows_of(verdicts) == [(name, "orders", 3, "", 1, 0, False)]
+
+
+def test_a_bundled_file_that_is_sent_again_replaces_its_old_copy(spark, tmp_path):
+    sendings = [[ORDERS, "1,5,Wrong,,2", "2,5,Wrong,,2"], [f"{ORDERS},channel", "1,5,Right,,2,web"]]
+    for night, lines in enumerate(sendings):
+        numbered = [("orders/2024-06-01/a.csv", *line) for line in enumerate(lines, start=1)]
+        write_parquet(tmp_path / "landing" / f"{night}.parquet", numbered, LINES)
+        validation.promote_valid_files(spark, **places(tmp_path, "landing", "ready", "report"))
+        assert rows_of(read_lines(spark, list_files(spark, str(tmp_path / "ready")))) == numbered
+
+
+def test_late_and_corrected_files_give_the_summaries_of_one_whole_load(spark, tmp_path, land):
+    locations = places(tmp_path, "landing", "output", "archive")
+
+    def totals_after(files: dict[str, list[str]]) -> list[tuple]:
+        land(files)
+        assert summaries.publish_summaries(spark, **locations, summaries=["order"])
+        stored = summaries.summary_table(spark, str(tmp_path / "output"), "order").read()
+        return [(day.day, orders, revenue) for day, orders, revenue, *_ in rows_of(stored)]
+
+    early = {
+        "orders/2024-06-01/a.csv": [ORDERS, "1,5,New,2024-06-01 10:00:00,1", "2,5,New,2024-06-01 11:00:00,1"],
+        "order_items/2024-06-01/a.csv": [ITEMS, "1,1,5,1,,100", "2,2,5,1,,200", "3,3,5,1,,5"],
+    }
+    late_orders = [ORDERS, "3,5,New,2024-06-01 12:00:00,1", "4,5,New,2024-06-02 12:00:00,1"]
+    assert totals_after(VALID | early) == [(1, 2, 300)]
+    assert totals_after({"orders/2024-06-02/a.csv": late_orders}) == [(1, 3, 305)]
+    late_items = {"order_items/2024-06-03/a.csv": [ITEMS, "4,4,5,1,,7", "5,4,5,2,,10"]}
+    assert totals_after(late_items) == [(1, 3, 305), (2, 1, 7)]
+    assert totals_after({"products/2024-06-04/a.csv": [PRODUCTS, "2,,,,,,"]}) == [(1, 3, 305), (2, 1, 17)]
+    assert totals_after({"orders/2024-06-02/a.csv": late_orders[:2]}) == [(1, 3, 305)]

@@ -1,6 +1,5 @@
 """Keyed lake tables of orders, order items and products, kept up to date from landed files."""
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -8,16 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirline.operators.columns import union_labelled
 from weirline.operators.file_checks import Forms, csv_lines_of, typed_records
-from weirline.operators.merge import keep_latest, latest_per_key, require_keys
+from weirline.operators.merge import keep_latest
 from weirline.plans.shop.validation import REQUIRED
 from weirline.session import cached, run_together
 from weirline.sources.catalog import load_table
-from weirline.sources.csv_files import CsvFiles, line_place
-from weirline.sources.files import exists, read_note, write_note
 from weirline.sources.landing import LandingFolder
 from weirline.sources.line_files import BUNDLE, LINES, PLAIN, read_lines
 from weirline.sources.scratch import scratch_scope
@@ -97,6 +93,15 @@ def _later_line_wins(stored: DataFrame, landed: DataFrame, keys: Sequence[str])
     return keep_latest(old, new, keys, order=["file_path", "is_new", "line_no"]).drop("is_new")
 
 
+def store_records(records: DataFrame, keys: Sequence[str], target: ParquetTable, rejects: ParquetTable) -> None:
+    """Upsert the records without a ``problem`` and quarantine the others. Doing so again changes nothing."""
+    with cached(records):
+        sound = records.where(F.col("problem").isNull()).select(*target.schema.names)
+        unsound = records.where(F.col("problem").isNotNull()).select(*rejects.schema.names)
+        upserting = partial(target.merge, sound, keys, _later_line_wins)
+        run_together(records.sparkSession, [upserting, partial(rejects.insert_missing, unsound, [*ORIGIN, "line"])])
+
+
 @scratch_scope()
 def load_lake_table(spark: SparkSession, table: str, landing: str, lake: str, quarantine: str, archive: str) -> int:
     """Create or upsert a lake table from the files waiting in ``<landing>/<table>``, and archive them.
@@ -104,60 +109,17 @@ def load_lake_table(spark: SparkSession, table: str, landing: str, lake: str, qu
     A later line replaces the whole row of its key, and takes it along to its new date. Unsound lines
     are quarantined while the rest of their file loads. Returns the number of files taken.
     """
-    target = lake_table(spark, lake, table)
+    target, rejects = lake_table(spark, lake, table), quarantine_table(spark, quarantine, table)
     folder = LandingFolder(spark, landing, archive, part=table, suffix=(PLAIN, BUNDLE))
     files = folder.waiting_files()
     if not files:
         return 0
-    with cached(parse_table(read_lines(spark, files), table)) as records:
-        sound = records.where(F.col("problem").isNull()).select(*target.schema.names)
-        unsound = records.where(F.col("problem").isNotNull())
-        run_together(
-            spark,
-            [
-                partial(target.merge, sound, TABLES[table].keys, _later_line_wins),
-                partial(quarantine_table(spark, quarantine, table).insert_missing, unsound, [*ORIGIN, "line"]),
-            ],
-        )
+    store_records(parse_table(read_lines(spark, files), table), TABLES[table].keys, target, rejects)
     folder.archive(files)
     log.info("Loaded %d files into %s", len(files), target.path)
     return len(files)
 
 
-def load_undeclared_table(
-    spark: SparkSession,
-    table: str,
-    keys: Sequence[str],
-    landing: str,
-    lake: str,
-    archive: str,
-    order_time: str | None = None,
-) -> int:
-    """Like ``load_lake_table``, for a dataset that has no declared columns and so no quarantine.
-
-    The first run infers the types from its files, and a later line that breaks them fails its run.
-    If ``order_time`` names a column, the table is split by its date. A key's last line wins.
-    """
-    folder = LandingFolder(spark, landing, archive, part=table)
-    waiting = folder.waiting_files()
-    files = CsvFiles(spark, waiting)
-    if missing := files.missing_columns(keys):
-        raise ValueError(f"Files of {table} lack key columns: {missing}")
-    if files.files:
-        kept_schema = f"{lake}/_{table}.schema.json"
-        if not exists(spark, kept_schema):
-            write_note(spark, kept_schema, files.read_inferred().schema.json())
-        schema = StructType.fromJson(json.loads(read_note(spark, kept_schema)))
-        rows = files.read_by_name(schema, line_place(), malformed="FAILFAST")
-        rows = latest_per_key(require_keys(rows, keys), keys, ["place"]).drop("place")
-        if order_time:
-            rows = rows.withColumn("order_date", F.col(order_time).try_cast("date"))
-        split = "order_date" if order_time else None
-        ParquetTable(spark, f"{lake}/{table}", rows.schema, partition_by=split, rows_move=bool(split)).merge(rows, keys)
-    folder.archive(waiting)
-    return len(waiting)
-
-
 def shop_unsound_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line that the lake jobs quarantine, with the reason, for the senders to correct."""
     lines = load_table(spark, data_dir, "shop_file_lines")

@@ -7,47 +7,61 @@ reduced to its join key first and the counts are multiplied, so repeated keys ne
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.forms import as_datetime, as_number
+from weirline.functions.forms import as_datetime, as_number, as_time
 from weirline.functions.numbers import sum_or_zero
 from weirline.operators.file_checks import csv_lines_of, whole_records
 from weirline.operators.joins import lookup
+from weirline.operators.merge import upsert
 from weirline.plans.shop.validation import count_valid, file_verdicts, valid_lines, valid_plain_files
 from weirline.session import run_together
 from weirline.sources.landing import LandingFolder
 from weirline.sources.line_files import BUNDLE, PLAIN, read_lines, with_suffix
 from weirline.sources.scratch import materialise, scratch_scope
-from weirline.sources.tables import ParquetTable
+from weirline.sources.tables import ParquetTable, among
 
 log = logging.getLogger(__name__)
 
 RETURNED = "Returned"
+# What the KPIs need of each dataset's lines.
+RAW_COLUMNS = {
+    "orders": "order_id bigint, user_id bigint, num_of_item bigint, status string, order_date date",
+    "order_items": "order_id bigint, product_id bigint, sale_price double",
+    "products": "product_id bigint, category string",
+}
 
 
-def shop_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Orders, items and products from the lines of valid files, with the columns the KPIs need."""
-    wanted = {
-        "orders": ["order_id", "user_id", "status", "created_at", "num_of_item"],
-        "order_items": ["order_id", "product_id", "sale_price"],
-        "products": ["id", "category"],
-    }
-    orders, items, products = run_together(
-        lines.sparkSession, [partial(whole_records, csv_lines_of(lines, name), wanted[name]) for name in wanted]
-    )
+def raw_table(spark: SparkSession, output: str, dataset: str) -> ParquetTable:
+    """Every valid line of a dataset that was ever taken, typed and split by its file's landing day."""
+    schema = f"{RAW_COLUMNS[dataset]}, file_path string, landing_day date"
+    return ParquetTable(spark, f"{output}/raw_{dataset}", schema, partition_by="landing_day")
+
 
-    def integers(*names: str):
+def raw_rows(lines: DataFrame, dataset: str) -> DataFrame:
+    """The lines of a dataset's valid files as rows of its raw table."""
+
+    def integers(*names: str) -> list[Column]:
         return [F.col(name).try_cast("bigint") for name in names]
 
     order_date = F.to_date(as_datetime(F.regexp_replace("created_at", r" UTC\z", ""))).alias("order_date")
-    return (
-        orders.select(*integers("order_id", "user_id", "num_of_item"), "status", order_date),
-        items.select(*integers("order_id", "product_id"), as_number(F.col("sale_price")).alias("sale_price")),
-        products.select(F.col("id").try_cast("bigint").alias("product_id"), "category"),
-    )
+    fields, columns = {
+        "orders": (
+            ["order_id", "user_id", "num_of_item", "status", "created_at"],
+            [*integers("order_id", "user_id", "num_of_item"), "status", order_date],
+        ),
+        "order_items": (
+            ["order_id", "product_id", "sale_price"],
+            [*integers("order_id", "product_id"), as_number(F.col("sale_price")).alias("sale_price")],
+        ),
+        "products": (["id", "category"], [F.col("id").try_cast("bigint").alias("product_id"), "category"]),
+    }[dataset]
+    landing_day = F.to_date(as_time(F.split_part("file_path", F.lit("/"), F.lit(2)))).alias("landing_day")
+    return whole_records(csv_lines_of(lines, dataset), fields).select(*columns, "file_path", landing_day)
 
 
 def _sales(
@@ -126,27 +140,58 @@ def summary_table(spark: SparkSession, output: str, summary: str) -> ParquetTabl
     return ParquetTable(spark, f"{output}/{summary}_summary", schema)
 
 
+def _affected_dates(orders: DataFrame, items: DataFrame, changes: Sequence[DataFrame]) -> list[date]:
+    """The order dates on which changed orders, items and products have any bearing."""
+    changed_orders, changed_items, changed_products = changes
+    of_products = lookup(items, changed_products.select("product_id").distinct(), "product_id", "left_semi")
+    order_ids = of_products.select("order_id").union(changed_items.select("order_id")).distinct()
+    affected = lookup(orders, order_ids, "order_id", "left_semi").unionByName(changed_orders)
+    return [day for (day,) in affected.select("order_date").dropna().distinct().collect()]
+
+
 @scratch_scope()
 def publish_summaries(
     spark: SparkSession, landing: str, output: str, archive: str, summaries: Sequence[str] = tuple(SUMMARIES)
 ) -> bool:
-    """Validate the waiting files, replace the summary rows of their dates, and archive those used.
+    """Validate the waiting files, bring the summaries up to date with them, and archive those used.
 
-    Nothing happens unless each dataset has a valid file. Rejected plain files stay where they are.
-    Returns whether anything was published.
+    Valid lines are kept in raw tables below ``output``, where a file that is sent again replaces its earlier
+    copy. Every date that the new lines bear on is recomputed from all lines, so the summaries are those of
+    one load of everything. Nothing happens until each dataset has had a valid file. Rejected plain files stay
+    where they are. Returns whether anything was published.
     """
     folder = LandingFolder(spark, landing, archive, suffix=(PLAIN, BUNDLE))
     files = folder.waiting_files()
     lines = read_lines(spark, files)
     verdicts = materialise(file_verdicts(lines))
     counts = count_valid(verdicts)
-    if not all(counts.values()):
+    raws = [raw_table(spark, output, dataset) for dataset in RAW_COLUMNS]
+    is_first_load = not all(raw.exists() for raw in raws)
+    if not (all if is_first_load else any)(counts.values()):
         log.warning("No summaries are published. Valid files per dataset: %s", counts)
         return False
 
-    tables = shop_tables(valid_lines(lines, verdicts))
+    valid, paths = valid_lines(lines, verdicts), verdicts.where("is_valid").select("file_path")
+    fresh = run_together(spark, [lambda name=name: materialise(raw_rows(valid, name)) for name in RAW_COLUMNS])
+
+    def with_stored(how: str) -> list[DataFrame]:
+        return [lookup(raw.read(), paths, "file_path", how).unionByName(rows) for raw, rows in zip(raws, fresh)]
+
+    (orders, items, products), is_due = fresh, F.lit(True)
+    if not is_first_load:
+        orders, items, products = with_stored("left_anti")
+        is_due = among(F.col("order_date"), _affected_dates(orders, items, with_stored("left_semi")))
+        orders = orders.where(is_due)
+        items = lookup(items, orders.select("order_id").distinct(), "order_id", "left_semi")
+
+    def replace_due(stored: DataFrame, recomputed: DataFrame, _: Sequence[str]) -> DataFrame:
+        return stored.where(~is_due).unionByName(recomputed)
+
+    # The summaries go first. Once a file has replaced its earlier copy, a rerun could not tell that one's dates.
     for summary in summaries:
         transform, keys, _ = SUMMARIES[summary]
-        summary_table(spark, output, summary).merge(transform(*tables), keys)
+        rows = transform(orders, items, products)
+        summary_table(spark, output, summary).merge(rows, keys, upsert if is_first_load else replace_due)
+    run_together(spark, [partial(raw.merge, rows, ["file_path"]) for raw, rows in zip(raws, fresh)])
     folder.archive([*valid_plain_files(files, verdicts), *with_suffix(files, BUNDLE)])
     return True

@@ -99,12 +99,24 @@ def verdict_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, VERDICTS)
 
 
+def _promote_lines(passed: DataFrame, promoted: ParquetTable) -> None:
+    """Append new files. The table is rewritten only where a file has come again with other lines."""
+    if not promoted.exists():
+        promoted.append(passed)
+        return
+    earlier = lookup(promoted.read(), passed.where("line_no = 1").select("file_path"), "file_path", "left_semi")
+    if earlier.subtract(passed).isEmpty():
+        promoted.insert_missing(passed, ["file_path", "line_no"])
+    else:
+        promoted.merge(passed, ["file_path"])
+
+
 @scratch_scope()
 def promote_valid_files(spark: SparkSession, landing: str, ready: str, report: str) -> dict[str, int]:
     """Promote the valid landed files to ``<ready>/<dataset>`` and leave the others where they are.
 
-    Plain files are moved. Files inside a bundle have their lines copied, once. Every verdict is kept
-    in the ``report`` table. Returns the number of valid files per dataset.
+    Plain files are moved. Files inside a bundle have their lines copied, in place of any earlier copy.
+    Every verdict is kept in the ``report`` table. Returns the number of valid files per dataset.
     """
     files = list_files(spark, landing, (PLAIN, BUNDLE))
     verdicts = materialise(file_verdicts(read_lines(spark, files)))
@@ -113,7 +125,7 @@ def promote_valid_files(spark: SparkSession, landing: str, ready: str, report: s
         passed = valid_lines(read_lines(spark, bundles), verdicts)
         for dataset in REQUIRED:
             promoted = ParquetTable(spark, f"{ready}/{dataset}/bundled", LINES)
-            steps.append(partial(promoted.insert_missing, csv_lines_of(passed, dataset), ["file_path", "line_no"]))
+            steps.append(partial(_promote_lines, csv_lines_of(passed, dataset), promoted))
     run_together(spark, steps)
     move_files(spark, valid_plain_files(files, verdicts), ready)
     counts = count_valid(verdicts)
