@@ -8,8 +8,8 @@ from itertools import count
 import pytest
 
 from tests.support import encoded, places, rows_of, stopping_at, table, write_parquet
-from weirline.plans.trips import records, tracking
-from weirline.sources.tables import ParquetTable
+from weirline.plans.trips import items, records, tracking
+from weirline.sources.updates import UpdateTable
 from weirline.streaming import sinks
 from weirline.streaming.runs import await_all
 from weirline.streaming.sinks import read_output
@@ -66,7 +66,7 @@ def test_the_latest_start_replaces_the_whole_item(spark, tmp_path, send):
         await_all(
             [tracking.start_latest_starts(spark, **places(tmp_path, "records", "table", "rejects", "checkpoint"))]
         )
-    stored = tracking.starts_table(spark, str(tmp_path / "table")).read().drop("pickup_day")
+    stored = tracking.starts_table(spark, str(tmp_path / "table")).read()
     assert rows_of(stored) == [("a", "2024-06-02 08:00:00", None, Decimal(9), 2)]
 
 
@@ -86,7 +86,7 @@ def test_trips_and_fares_follow_the_streams_in_any_order(spark, tmp_path, send):
     send(start("early"), start("open"), start("apart", day=5), end("moved", fare_amount=20, payment_type="cash"))
     run()
     send(start("moved"), start("early"), end("early", payment_type=None))
-    with stopping_at(ParquetTable, "replace_partitions"):
+    with stopping_at(UpdateTable, "append"):
         run()
     assert run() == [("2024-06-01", 30.0, 3, 20.0, 0.0, 10.0), ("2024-06-05", 0.0, 1, 0.0, 0.0, 0.0)]
 
@@ -103,3 +103,37 @@ def test_open_trips_can_be_left_out_of_the_fares(spark):
     rows = [("2024-06-01", Decimal(10), True), ("2024-06-01", None, False), (None, Decimal(5), True)]
     trips = table(spark, rows, "pickup_datetime string, fare_amount decimal(18,2), has_end boolean")
     assert rows_of(tracking.daily_fares(trips, completed_only=True)) == [("2024-06-01", 10.0, 1, 10.0, 10.0, 10.0)]
+
+
+def test_a_batch_reads_none_of_the_history(spark, tmp_path, send):
+    locations = places(tmp_path, "records", "table", "rejects", "checkpoint")
+    send(start("a"))
+    await_all([tracking.start_trip_tracking(spark, **locations)])
+    history = {path: path.read_bytes() for path in (tmp_path / "table").rglob("*.parquet")}
+    for path in history:
+        # Made unreadable for the test, so that any look at it would fail.
+        path.write_bytes(b"unreadable")
+    send(end("a", fare_amount="3"))
+    await_all([tracking.start_trip_tracking(spark, **locations)])
+    for path, content in history.items():
+        path.write_bytes(content)
+    trips = tracking.started_trips(tracking.trips_table(spark, locations["table"]).read())
+    assert history and rows_of(trips.select("trip_id", "fare_amount")) == [("a", Decimal(3))]
+
+
+def test_items_keep_any_field_of_the_latest_start_and_of_every_end(spark, tmp_path, send):
+    locations = places(tmp_path, "records", "table", "rejects", "checkpoint")
+    send(end("a", rating=5, note="early"), end("alone", rating=1), start("a", forgotten="x"))
+    with stopping_at(sinks.log, "info"):
+        await_all([items.start_trip_items(spark, **locations)])
+    late_end = '{"trip_id": "a", "rating": null, "stops": [1.50, {"x": 2}], "paid": false, "paid": true}'
+    send(start("a", day=2, note="overruled"), ("trip_end", late_end))
+    await_all([items.start_trip_items(spark, **locations)])
+    assert rows_of(items.trip_items(spark, locations["table"])) == [
+        ("a", "estimated_fare_amount", "9", 4),
+        ("a", "note", "early", 1),
+        ("a", "paid", "true", 5),
+        ("a", "pickup_datetime", "2024-06-02 08:00:00", 4),
+        ("a", "rating", None, 5),
+        ("a", "stops", '[1.50,{"x":2}]', 5),
+    ]

@@ -2,7 +2,8 @@
 
 The two streams have no common order and a trip never expires, so the state lives in a stored table
 and not in a watermarked join. Every field is kept with the sequence number of the record that set it.
-That makes the merge indifferent to order, to batch boundaries and to replays.
+That makes updates indifferent to order, to batch boundaries and to replays, so a batch only has to
+append its own.
 """
 
 from functools import partial
@@ -11,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.functions.forms import as_number, as_time
+from weirline.functions.forms import as_number
 from weirline.functions.numbers import MONEY
-from weirline.operators.merge import keep_latest, patch_fields
+from weirline.operators.joins import lookup
+from weirline.operators.merge import latest_per_key, patch_fields
 from weirline.plans.trips.records import END, END_AMOUNTS, REJECT_COLUMNS, START, TRIP_RECORDS, decode_trips
 from weirline.sources.catalog import load_table
+from weirline.sources.scratch import materialise, scratch_scope
 from weirline.sources.snapshots import Snapshots
-from weirline.sources.tables import ParquetTable, among
+from weirline.sources.updates import UpdateTable
 from weirline.streaming.runs import Pace, Records, open_stream
 from weirline.streaming.sinks import OK, route_by_status
 
@@ -41,33 +44,27 @@ def _pickup_date() -> Column:
     return F.substring("pickup_datetime", 1, len("yyyy-MM-dd"))
 
 
-def _as_day(pickup_date: Column) -> Column:
-    return F.to_date(as_time(pickup_date))
-
-
-def _by_pickup_day(spark: SparkSession, path: str, fields: list[str], sequences: list[str]) -> ParquetTable:
-    """A table split by day, so that a batch rewrites only the days it touches, usually the latest."""
+def _schema(fields: list[str], sequences: list[str]) -> str:
     columns = [f"{name} {MONEY if name in AMOUNTS else 'string'}" for name in [*KEY, *fields]]
-    columns += [f"{name} bigint" for name in sequences]
-    schema = ", ".join([*columns, "pickup_day date"])
-    return ParquetTable(spark, path, schema, partition_by="pickup_day", rows_move=True)
+    return ", ".join(columns + [f"{name} bigint" for name in sequences])
 
 
-def starts_table(spark: SparkSession, path: str) -> ParquetTable:
+def starts_table(spark: SparkSession, path: str) -> UpdateTable:
     """The latest start record of every trip."""
-    return _by_pickup_day(spark, path, START_FIELDS, ["sequence_number"])
+    latest = partial(latest_per_key, keys=KEY, order=["sequence_number"])
+    return UpdateTable(spark, path, _schema(START_FIELDS, ["sequence_number"]), latest)
 
 
-def trips_table(spark: SparkSession, path: str) -> ParquetTable:
+def trips_table(spark: SparkSession, path: str) -> UpdateTable:
     """All that is known of every trip, including ends that still wait for their start."""
-    return _by_pickup_day(spark, path, [*START_FIELDS, *END_FIELDS], list(VERSIONS))
+    return UpdateTable(spark, path, _schema([*START_FIELDS, *END_FIELDS], list(VERSIONS)), apply_updates)
 
 
 def trip_updates(good_records: DataFrame) -> DataFrame:
     """Decoded records as partial rows of the trips table."""
     is_start, is_end, sequence = F.col("stream_name") == START, F.col("stream_name") == END, F.col("sequence_number")
     is_sent = partial(F.map_contains_key, "members")
-    updates = good_records.select(
+    return good_records.select(
         *KEY,
         F.when(is_start, sequence).alias("start_sequence"),
         F.when(is_end, sequence).alias("end_sequence"),
@@ -75,12 +72,11 @@ def trip_updates(good_records: DataFrame) -> DataFrame:
         *[F.when(is_start, _field(name)).alias(name) for name in START_FIELDS],
         *[_field(name) for name in END_FIELDS],
     )
-    return updates.withColumn("pickup_day", _as_day(_pickup_date()))
 
 
-def apply_updates(trips: DataFrame, updates: DataFrame) -> DataFrame:
-    """The trips table after a batch of ``trip_updates``."""
-    return patch_fields(trips, updates, KEY, versions=VERSIONS).withColumn("pickup_day", _as_day(_pickup_date()))
+def apply_updates(updates: DataFrame) -> DataFrame:
+    """One row per trip, with the latest that its ``trip_updates`` say of each field."""
+    return patch_fields(updates.limit(0), updates, KEY, versions=VERSIONS)
 
 
 def started_trips(trips: DataFrame) -> DataFrame:
@@ -109,6 +105,25 @@ def fare_snapshots(spark: SparkSession, folder: str) -> Snapshots:
     return Snapshots(spark, folder, "daily_fares", DAILY_FARES)
 
 
+def _of_trips(updates: DataFrame, trips: DataFrame) -> DataFrame:
+    """The updates of some trips. Where ids rise with time, the range of theirs spares the older files."""
+    ids = materialise(trips.select(*KEY).distinct())
+    first, last = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
+    return lookup(updates.where(F.col("trip_id").between(first, last)), ids, "trip_id", "left_semi")
+
+
+def refreshed_fares(previous: DataFrame | None, updates: DataFrame, changed: DataFrame) -> DataFrame:
+    """The daily fares of all ``updates``, recomputing only the dates that a ``changed`` trip has or had."""
+    if previous is None:
+        return daily_fares(started_trips(apply_updates(updates)))
+    dated = updates.withColumn("pickup_date", _pickup_date())
+    dates = materialise(_of_trips(dated, changed).select("pickup_date").dropna().distinct())
+    recent = dated.where(F.col("pickup_datetime") >= dates.agg(F.min("pickup_date")).first()[0])
+    candidates = lookup(recent, dates, "pickup_date", "left_semi")
+    recomputed = daily_fares(started_trips(apply_updates(_of_trips(updates, candidates))))
+    return previous.join(dates, "pickup_date", "left_anti").union(recomputed.join(dates, "pickup_date", "left_semi"))
+
+
 def start_latest_starts(
     spark: SparkSession, records: Records, table: str, rejects: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
@@ -116,9 +131,7 @@ def start_latest_starts(
     starts = starts_table(spark, table)
 
     def store(good: DataFrame, _: int) -> None:
-        rows = good.select(*KEY, *map(_field, START_FIELDS), "sequence_number")
-        latest_wins = partial(keep_latest, order=["sequence_number"])
-        starts.merge(rows.withColumn("pickup_day", _as_day(_pickup_date())), KEY, latest_wins)
+        starts.append(good.select(*KEY, *map(_field, START_FIELDS), "sequence_number"))
 
     stream = open_stream(spark, records, TRIP_RECORDS, pace, "parquet").where(F.col("stream_name") == START)
     return route_by_status(
@@ -142,21 +155,14 @@ def start_trip_tracking(
     """
     trips = trips_table(spark, table)
 
-    def refresh_fares(snapshots: Snapshots, merged: DataFrame, days: set) -> None:
-        previous = snapshots.latest()
-        if previous is None:
-            previous = daily_fares(started_trips(trips.read()))
-        untouched = previous.where(~among(_as_day(F.col("pickup_date")), days))
-        snapshots.write(untouched.unionByName(daily_fares(started_trips(merged))))
-
+    @scratch_scope()
     def store(good: DataFrame, _: int) -> None:
         updates = trip_updates(good)
-        days = trips.partitions_touched(updates, KEY)
-        merged = apply_updates(trips.read(days), updates)
-        # Fares go first. Once a trip has moved, a replay could no longer tell which day it left.
+        # Fares go first. Once a trip's updates are compacted, a replay could no longer tell which day it left.
         if fares:
-            refresh_fares(fare_snapshots(spark, fares), merged, days)
-        trips.replace_partitions(merged, days)
+            snapshots = fare_snapshots(spark, fares)
+            snapshots.write(refreshed_fares(snapshots.latest(), trips.updates().unionByName(updates), updates))
+        trips.append(updates)
 
     decoded = decode_trips(open_stream(spark, records, TRIP_RECORDS, pace, "parquet"))
     return route_by_status(
@@ -170,4 +176,4 @@ def completed_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     The live summary counts open trips with a fare of 0, which drags its minimum and mean down.
     """
     updates = trip_updates(decode_trips(load_table(spark, data_dir, "trip_records")).where(F.col("status") == OK))
-    return daily_fares(started_trips(apply_updates(updates.limit(0), updates)), completed_only=True)
+    return daily_fares(started_trips(apply_updates(updates)), completed_only=True)
