@@ -48,6 +48,8 @@ RULES = {
     "apartment_attributes": (["id"], ["category"], False),
     "apartment_viewings": (["recorded_at"], ["user_id", "apartment_id", "viewed_at"], True),
     "flight_extracts": (["flight_id", "extracted_at"], ["airline"], True),
+    "flight_logistics_extracts": (["flight_id", "extracted_at"], ["baggage_errors"], True),
+    "passenger_experience_extracts": (["flight_id", "extracted_at"], [], True),
     "subscribers": (["customer_id"], ["tenure"], False),
     "orders": (["o_orderkey"], ["o_custkey", "o_orderdate"], False),
     "lineitem": (["l_orderkey"], ["l_orderkey", "l_partkey", "l_suppkey"], True),

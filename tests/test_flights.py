@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tests.support import names_below, places, rows_of, stopping_at, table, write_lines
-from weirline.plans.flights import loads
+from weirline.plans.flights import lakehouse, loads
 from weirline.plans.flights.schemas import TABLES
 from weirline.sources.landing import LandingFolder
 
@@ -60,3 +60,33 @@ def test_an_undated_table_is_extracted_whole(spark, tmp_path):
         loads.merge_into_lake(spark, name, **places(tmp_path, "landing", "lake", "archive"))
     stored = loads.lake_table(spark, str(tmp_path / "lake"), name).read()
     assert rows_of(stored.select("flight_id", "passenger_count")) == [("F1", 120)]
+
+
+def test_a_whole_load_that_stopped_reports_the_same_when_it_is_resumed(spark, tmp_path):
+    load = partial(lakehouse.load_lakehouse, spark, **places(tmp_path, "landing", "lake", "archive"))
+
+    def source(errors: dict[str, int | None]) -> dict:
+        rows = {
+            "flights": [{"flight_id": "F1", "created_at": datetime(2024, 6, 1)}, {"flight_id": "undated"}],
+            "flight_logistics": [{"flight_id": name, "baggage_errors": count} for name, count in errors.items()],
+            "passenger_experience": [{"flight_id": "F9"}],
+        }
+        return {name: table(spark, rows[name], TABLES[name]) for name in TABLES}
+
+    load(source({"F1": None, "F2": 1}))
+    later, day = source({"F1": None, "F2": None, "F3": 300}), date(2024, 6, 2)
+    with stopping_at(LandingFolder, "archive"):
+        load(later, first_day=day)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        load(later)
+    assert rows_of(load(later, first_day=day)) == [
+        ("flight_logistics", 3, 1, 1, 3),
+        ("flights", 0, 0, 0, 1),
+        ("passenger_experience", 1, 0, 0, 1),
+    ]
+    facts = lakehouse.flight_side_facts(spark, str(tmp_path / "lake")).where("flight_id > 'F1'")
+    assert rows_of(facts.select("flight_id", "has_logistics", "baggage_errors", "has_experience")) == [
+        ("F2", True, None, False),
+        ("F3", True, 300, False),
+        ("F9", False, None, True),
+    ]

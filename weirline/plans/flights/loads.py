@@ -1,15 +1,15 @@
 """Moving flight data: from CSV into the source tables, out again by day, and into the lake."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.times import from_instant, on_day
+from weirline.functions.times import from_instant, moment
 from weirline.operators.merge import earliest_per_key, keep_latest, require_keys
-from weirline.plans.flights.schemas import DAY_COLUMNS, KEY, SPLIT_COLUMNS, TABLES
+from weirline.plans.flights.schemas import DAY_COLUMNS, KEY, TABLES
 from weirline.sources.catalog import as_struct, table_path
 from weirline.sources.csv_files import CsvFiles, line_place, write_csv
 from weirline.sources.database import Source, read_source_table
@@ -37,14 +37,26 @@ def bulk_load(spark: SparkSession, table: str, files: str, database: str) -> Non
     source_table(spark, database, table).insert_missing(earliest_per_key(placed, KEY, ["place"]), KEY)
 
 
-def extract_day(spark: SparkSession, table: str, day: date, source: Source, landing: str) -> None:
-    """Overwrite ``<landing>/<table>`` with the rows created on ``day``, or all rows of an undated table."""
-    rows = read_source_table(spark, source, table, SPLIT_COLUMNS.get(table))
+def extract_days(
+    spark: SparkSession, table: str, source: Source, landing: str, first_day: date | None, end_day: date | None
+) -> None:
+    """Overwrite ``<landing>/<table>`` with the rows created from ``first_day`` until before ``end_day``.
+
+    Either end may be open, but a row without a creation time never qualifies. An undated table comes whole.
+    """
+    rows = read_source_table(spark, source, table, split_by=KEY[0])
     if table in DAY_COLUMNS:
-        rows = rows.where(on_day(F.col(DAY_COLUMNS[table]), day))
+        created = F.col(DAY_COLUMNS[table])
+        rows = rows.where(created >= moment(first_day) if first_day else created.isNotNull())
+        rows = rows.where(created < moment(end_day)) if end_day else rows
     write_csv(rows, f"{landing}/{table}")
 
 
+def extract_day(spark: SparkSession, table: str, day: date, source: Source, landing: str) -> None:
+    """Overwrite ``<landing>/<table>`` with the rows created on ``day``, or all rows of an undated table."""
+    extract_days(spark, table, source, landing, day, day + timedelta(days=1))
+
+
 def lake_table(spark: SparkSession, lake: str, table: str) -> ParquetTable:
     """The lake copy of a table, split by ``flight_date`` if the table is dated."""
     path, schema = f"{lake}/{table}", f"{TABLES[table]}, extracted_at timestamp_ntz"

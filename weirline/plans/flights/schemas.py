@@ -11,21 +11,14 @@ TABLES = {
         gate string, terminal string, created_at timestamp_ntz
     """,
     "flight_logistics": """
-        flight_id string, fuel_usage decimal(15,8), maintenance_check tinyint,
-        baggage_errors tinyint, safety_incidents tinyint
+        flight_id string, fuel_usage decimal(15,8), maintenance_check int,
+        baggage_errors int, safety_incidents int
     """,
     "passenger_experience": """
-        flight_id string, passenger_count int, seat_occupancy decimal(3,2), customer_satisfaction tinyint,
-        catering_score tinyint, entertainment_score tinyint, cabin_crew_score tinyint
+        flight_id string, passenger_count int, seat_occupancy decimal(3,2), customer_satisfaction int,
+        catering_score int, entertainment_score int, cabin_crew_score int
     """,
 }
 
 # The column that dates a row, for the tables that have one.
 DAY_COLUMNS = {"flights": "created_at"}
-
-# The integer column by whose range a database read is divided among connections.
-SPLIT_COLUMNS = {
-    "flights": "flight_number",
-    "flight_logistics": "baggage_errors",
-    "passenger_experience": "passenger_count",
-}
