@@ -7,9 +7,10 @@ import pytest
 from tests.support import rows_of, table, write_parquet
 from weirline.ml.clustering import k_means
 from weirline.ml.features import Features
+from weirline.ml.full_tree import classify_by_full_tree
 from weirline.ml.metrics import Outcomes
-from weirline.ml.models import classify, fit_model, forest, least_squares, logistic, predict, tree
-from weirline.plans.subscribers import churn, exploration, features, income, revenue
+from weirline.ml.models import TreeLimits, classify, fit_model, forest, least_squares, logistic, predict, tree
+from weirline.plans.subscribers import churn, exploration, features, income, revenue, scorecard
 
 SIZE = 1500
 SUBSCRIBERS = """
@@ -194,3 +195,36 @@ def test_outcomes_report_both_classes():
     assert (outcomes.accuracy, outcomes.precision, outcomes.recall, outcomes.f1) == (0.7, 0.75, 0.6, 6 / 9)
     assert "[[4, 1], [2, 3]]" in str(outcomes) and "class 0: precision 0.667, recall 0.800" in str(outcomes)
     assert Outcomes(0, 0, 0, 5).precision == 0
+
+
+@pytest.mark.parametrize("estimator", [logistic, tree, forest])
+def test_any_number_of_categories_can_decide_the_label(spark, estimator):
+    rows = spark.range(4000).selectExpr("id", "string(id % 400) AS kind", "pmod(hash(id % 400), 2) AS label")
+    scored = classify(fit_model(rows, "id", Features([], ["kind"]), estimator()), rows)
+    assert scored.where("prediction = label").count() >= 0.99 * 4000
+
+
+def test_the_full_tree_follows_alternating_labels_and_cuts_midway(spark):
+    trained = [(10 * at, at % 2, False) for at in range(2000)]
+    rows = table(spark, [*trained, *[(x, 0, True) for x in (-9, 5, 6, 10**6)]], "x int, label int, is_test boolean")
+    scored = classify_by_full_tree(rows, "x")
+    assert scored.where("NOT is_test AND prediction != label").isEmpty()
+    assert rows_of(scored.where("is_test").select("x", "prediction")) == [(-9, 0), (5, 0), (6, 1), (10**6, 1)]
+
+
+def test_trees_grow_as_far_as_their_limits_allow(spark):
+    rows = spark.range(100).selectExpr("id", "id AS x", "int(id / 10) % 2 AS label")
+    for limits, is_perfect in [(TreeLimits(depth=2, leaf_rows=1), False), (TreeLimits(30, 1, bins=100), True)]:
+        scored = classify(fit_model(rows, "id", Features(["x"]), tree(limits)), rows)
+        assert scored.where("prediction != label").isEmpty() == is_perfect
+
+
+def test_class_scores_follow_from_one_split_per_task(spark, planted):
+    scores = scorecard.model_class_scores(spark, planted).toPandas()
+    assert len(scores) == 12 and (scores.groupby(["task", "label"])["support"].nunique() == 1).all()
+    assert list(scores["precision"]) == pytest.approx(list(scores["correct_rows"] / scores["predicted_rows"]))
+    for (task, _), model in scores.groupby(["task", "model"]):
+        held_out = model["support"].sum()
+        assert held_out / model["class_rows"].sum() == pytest.approx({"income": 0.2, "churn": 0.3}[task], abs=0.05)
+        assert set(model["accuracy"]) == {model["correct_rows"].sum() / held_out}
+        assert model["correct_rows"].sum() > model["support"].max()

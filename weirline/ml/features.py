@@ -1,21 +1,21 @@
-"""Turning table columns into feature vectors, as a fitted MLlib pipeline that can be saved."""
+"""Turning table columns into feature vectors, by what the training rows say of them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.ml.scaling import fit_scales
-from weirline.operators.profiling import stacked_values
-from weirline.operators.top import top_k_per_group
+from weirline.operators.joins import lookup
+from weirline.operators.ordered import with_position
+from weirline.sources.catalog import literal_table
+from weirline.sources.scratch import materialise
 
-# Categories as one code each, for trees, and as one indicator each, for linear models.
+# Categories as one ordered number each, for trees, and as one sparse indicator each, for linear models.
 CODED, INDICATORS = "coded_features", "indicator_features"
-# A column's commonest values get a code of their own. Rarer, unseen and null values share one more.
-MAX_CATEGORIES = 127
 
 
 @dataclass(frozen=True)
@@ -30,28 +30,54 @@ class Features:
         return [*self.numeric, *self.categorical]
 
 
-def fit_preprocessing(train: DataFrame, features: Features) -> list[Transformer]:
-    """Stages that impute and standardise numbers and encode categories, all by the training rows."""
+def _category(name: str) -> Column:
+    """A value as text that is never null, so that null is a category too."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
+
+
+@dataclass(frozen=True)
+class Dictionary:
+    """Every training ``value`` of some category ``columns``, as a table, so that there may be any number.
+
+    Each has a ``code`` from 1 and its ``mean_label``. The best division of a column's categories into two
+    sets is always a cut in the order of those means, which is why trees get them in place of the codes.
+    """
+
+    columns: Sequence[str]
+    entries: DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Dictionary":
+        labelled = train.select("label", *[_category(name).alias(name) for name in columns])
+        values = labelled.unpivot("label", list(columns), "column_name", "value").groupBy("column_name", "value")
+        means = materialise(values.agg(F.avg("label").alias("mean_label")))
+        return cls(columns, materialise(with_position(means, "code", [F.col("value")], ["column_name"])))
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_code`` and ``<column>_mean``, which are null for a value that training never saw."""
+        coded = rows
+        for name in self.columns:
+            entries = self.entries.where(F.col("column_name") == name).selectExpr(
+                "value AS _category", f"code AS `{name}_code`", f"mean_label AS `{name}_mean`"
+            )
+            key = _category(name).alias("_category")
+            coded = lookup(coded.select("*", key), entries, "_category", "left", sampled=rows.select(key))
+            coded = coded.drop("_category")
+        return coded
+
+
+def fit_preprocessing(train: DataFrame, features: Features, dictionary: Dictionary | None) -> list[Transformer]:
+    """Stages that make vectors of encoded rows. Numbers are imputed and standardised by the training rows."""
     scaled = [f"{name}_scaled" for name in features.numeric]
-    codes = [f"{name}_code" for name in features.categorical]
-    indicators = [f"{name}_indicators" for name in features.categorical]
     stages = [_standardiser(train, features.numeric)] if features.numeric else []
-    if features.categorical:
-        stages += _indexers(train, features.categorical)
-        encoder = OneHotEncoder(inputCols=codes, outputCols=indicators)
-        stages.append(encoder.fit(PipelineModel(stages).transform(train)))
     return [
         *stages,
-        VectorAssembler(inputCols=[*scaled, *codes], outputCol=CODED),
-        VectorAssembler(inputCols=[*scaled, *indicators], outputCol=INDICATORS),
+        *(_category_stages(train, dictionary) if dictionary else []),
+        VectorAssembler(inputCols=scaled + [f"{name}_order" for name in features.categorical], outputCol=CODED),
+        VectorAssembler(inputCols=scaled + [f"{name}_flags" for name in features.categorical], outputCol=INDICATORS),
     ]
 
 
-def most_codes(stages: Sequence[Transformer]) -> int:
-    """The greatest number of codes that the stages give to one category column."""
-    return max((len(stage.labels) + 1 for stage in stages if isinstance(stage, StringIndexerModel)), default=0)
-
-
 def _adding(terms: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
 
@@ -65,12 +91,15 @@ def _standardiser(train: DataFrame, columns: Sequence[str]) -> Transformer:
     return _adding(terms)
 
 
-def _indexers(train: DataFrame, columns: Sequence[str]) -> list[Transformer]:
-    counts = stacked_values(train, columns).groupBy("column_name", "value").count()
-    common = top_k_per_group(counts, ["column_name"], [F.desc("count"), F.asc("value")], MAX_CATEGORIES).collect()
-    # MLlib refuses an empty label and an empty list of labels, hence the prefix and the fallback.
-    stages = [_adding([f"concat('=', `{name}`) AS `{name}_label`" for name in columns])]
-    for name in columns:
-        labels = sorted(f"={row.value}" for row in common if row.column_name == name) or ["="]
-        stages.append(StringIndexerModel.from_labels(labels, f"{name}_label", f"{name}_code", handleInvalid="keep"))
-    return stages
+def _category_stages(train: DataFrame, dictionary: Dictionary) -> list[Transformer]:
+    """An unseen value gets the code 0, which no training row has, and the mean label of all of them."""
+    names, overall = dictionary.columns, train.agg(F.avg("label")).first()[0]
+    filling = _adding(
+        [f"coalesce(`{name}_code`, 0) AS `{name}_slot`" for name in names]
+        + [f"coalesce(`{name}_mean`, double('{overall}')) AS `{name}_order`" for name in names]
+    )
+    sizes = dict(dictionary.entries.groupBy("column_name").agg(F.max("code")).collect())
+    schema = ", ".join(f"`{name}_slot` bigint" for name in names)
+    last_slots = literal_table(train.sparkSession, [[sizes[name] for name in names]], schema)
+    flags = [f"{name}_flags" for name in names]
+    return [filling, OneHotEncoder(inputCols=last_slots.columns, outputCols=flags, dropLast=False).fit(last_slots)]

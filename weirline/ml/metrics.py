@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.numbers import sum_or_zero
 from weirline.operators.columns import with_totals
+from weirline.session import shuffle_partitions
 from weirline.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
@@ -47,12 +48,16 @@ class Outcomes:
     def support(self) -> int:
         return self.tp + self.fn
 
+    @property
+    def per_class(self) -> dict[int, "Outcomes"]:
+        """The matrix with each class as the positive."""
+        return {0: Outcomes(tp=self.tn, fp=self.fn, fn=self.fp, tn=self.tp), 1: self}
+
     def __str__(self) -> str:
-        per_class = {0: Outcomes(tp=self.tn, fp=self.fn, fn=self.fp, tn=self.tp), 1: self}
         lines = [f"accuracy {self.accuracy:.3f}, confusion matrix [[{self.tn}, {self.fp}], [{self.fn}, {self.tp}]]"]
         lines += [
             f"class {label}: precision {of.precision:.3f}, recall {of.recall:.3f}, F1 {of.f1:.3f}, support {of.support}"
-            for label, of in per_class.items()
+            for label, of in self.per_class.items()
         ]
         return "; ".join(lines)
 
@@ -92,12 +97,11 @@ def _class_pairs(scored: DataFrame, actual: str, predicted: str) -> tuple[DataFr
 def confusion_counts(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
     """The full confusion matrix of any number of classes, one row per cell, zeros included."""
     counts, totals = _class_pairs(scored, actual, predicted)
-    seen = counts.select(F.explode(F.array("actual_class", "predicted_class")).alias("label"))
-    cells = (
-        seen.agg(F.collect_set("label").alias("classes"))
-        .select(F.explode("classes").alias("actual_class"), "classes")
-        .select("actual_class", F.explode("classes").alias("predicted_class"))
-    )
+    classes = counts.select("actual_class").union(counts.select("predicted_class")).dropna().distinct()
+    # Each task writes out the matrix rows of its own classes.
+    dealt = classes.repartition(shuffle_partitions(scored.sparkSession), "actual_class")
+    listed = with_totals(dealt, classes.agg(F.collect_list("actual_class").alias("classes")))
+    cells = listed.select("actual_class", F.explode("classes").alias("predicted_class"))
     return with_totals(cells.join(counts, cells.columns, "left").fillna({"row_count": 0}), totals)
 
 

@@ -1,6 +1,7 @@
 """Fitting and applying models. The target is always the column ``label``; classes are 0 and 1."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
@@ -9,20 +10,66 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import Classifier, DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.ml.features import CODED, INDICATORS, Features, fit_preprocessing, most_codes
+from weirline.ml.features import CODED, INDICATORS, Dictionary, Features, fit_preprocessing
 from weirline.session import cached, run_together
+from weirline.sources.files import exists
 
 SEED = 42
 TREES = 100
-# The deepest tree that MLlib grows.
-FULL_DEPTH = 30
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 1_000, 500_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class TreeLimits:
+    """How far trees grow: their ``depth``, up to MLlib's 30, and the fewest training rows in a leaf.
+
+    A feature can be cut at ``bins`` of its quantiles. Each level of depth costs a pass over the rows.
+    """
+
+    depth: int
+    leaf_rows: int
+    bins: int = 64
+
+    @property
+    def settings(self) -> dict:
+        growth = {"maxDepth": self.depth, "minInstancesPerNode": self.leaf_rows, "maxBins": self.bins}
+        return {"featuresCol": CODED, "seed": SEED, **growth}
+
+
+# Chosen by the error on held-out subscribers, which deeper trees no longer lowered to speak of.
+CLASS_LIMITS, REGRESSION_LIMITS = TreeLimits(depth=7, leaf_rows=20), TreeLimits(depth=8, leaf_rows=2)
+
+
+@dataclass(frozen=True)
+class FittedModel:
+    """A model with its preprocessing, which scores raw rows without refitting anything."""
+
+    dictionary: Dictionary | None
+    pipeline: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.dictionary.encode(rows) if self.dictionary else rows)
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.pipeline.save(f"{folder}/pipeline")
+        if self.dictionary:
+            self.dictionary.entries.write.parquet(f"{folder}/dictionary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FittedModel":
+        pipeline = PipelineModel.load(f"{folder}/pipeline")
+        if not exists(spark, f"{folder}/dictionary"):
+            return cls(None, pipeline)
+        entries = spark.read.parquet(f"{folder}/dictionary")
+        columns = sorted(name for (name,) in entries.select("column_name").distinct().collect())
+        return cls(Dictionary(columns, entries), pipeline)
+
+
 def least_squares() -> Estimator:
     """Ordinary least squares with an intercept, solved exactly from one pass over the rows."""
     return LinearRegression(featuresCol=INDICATORS, solver="normal", regParam=0.0)
@@ -33,33 +80,19 @@ def logistic(penalty: float = 0.0) -> Estimator:
     return LogisticRegression(featuresCol=INDICATORS, regParam=penalty)
 
 
-def full_tree(bins: int = 1024) -> Estimator:
-    """A tree that splits for as long as a split helps, at up to ``bins`` places per feature."""
-    return DecisionTreeClassifier(featuresCol=CODED, maxDepth=FULL_DEPTH, maxBins=bins, seed=SEED)
-
-
-def tree(depth: int = 5, leaf_rows: int = 20) -> Estimator:
-    """A decision tree that is kept shallow, so that it holds on rows it has not seen."""
-    return DecisionTreeClassifier(featuresCol=CODED, maxDepth=depth, minInstancesPerNode=leaf_rows, seed=SEED)
+def tree(limits: TreeLimits = CLASS_LIMITS) -> Estimator:
+    """A decision tree classifier."""
+    return DecisionTreeClassifier(**limits.settings)
 
 
-def forest(depth: int = 6, leaf_rows: int = 5) -> Estimator:
-    """A random forest classifier. Each level of depth costs a pass over the training rows."""
-    return RandomForestClassifier(
-        featuresCol=CODED, numTrees=TREES, maxDepth=depth, minInstancesPerNode=leaf_rows, seed=SEED
-    )
+def forest(limits: TreeLimits = CLASS_LIMITS) -> Estimator:
+    """A random forest classifier."""
+    return RandomForestClassifier(numTrees=TREES, **limits.settings)
 
 
-def regression_forest(depth: int = 7, leaf_rows: int = 2) -> Estimator:
+def regression_forest(limits: TreeLimits = REGRESSION_LIMITS) -> Estimator:
     """A random forest regressor whose trees weigh all features at every split."""
-    return RandomForestRegressor(
-        featuresCol=CODED,
-        numTrees=TREES,
-        featureSubsetStrategy="all",
-        maxDepth=depth,
-        minInstancesPerNode=leaf_rows,
-        seed=SEED,
-    )
+    return RandomForestRegressor(numTrees=TREES, featureSubsetStrategy="all", **limits.settings)
 
 
 def without_summary(model: Model) -> Model:
@@ -84,49 +117,47 @@ def _training_tasks(train: DataFrame) -> int:
 
 def fit_models(
     train: DataFrame, key: str, features: Features, estimators: Mapping[str, Estimator]
-) -> dict[str, PipelineModel]:
+) -> dict[str, FittedModel]:
     """Fit several estimators side by side, on one preprocessing of the same rows.
 
-    Each result scores raw rows without refitting anything, and can be saved and loaded by MLlib. The
-    rows are laid out by their unique ``key``, so a recomputed partition draws the same bootstrap.
+    The rows are laid out by their unique ``key``, so a recomputed partition draws the same bootstrap.
     """
     spark = train.sparkSession
-    needed = train.select(key, *features.names, "label")
-    laid_out = needed.repartition(_training_tasks(train), key).sortWithinPartitions(key)
-    stages = fit_preprocessing(train, features)
+    needed, tasks = train.select(key, *features.names, "label"), _training_tasks(train)
+    dictionary = Dictionary.fit(train, features.categorical) if features.categorical else None
+    stages = fit_preprocessing(train, features, dictionary)
+    encoded = dictionary.encode(needed) if dictionary else needed
+    laid_out = encoded.repartition(tasks, key).sortWithinPartitions(key)
     used = {estimator.getFeaturesCol() for estimator in estimators.values()}
 
-    def fit(vectors: DataFrame, estimator: Estimator) -> PipelineModel:
-        overrides = {}
-        if estimator.hasParam("maxBins"):
-            # Trees need a bin for every category code, and must know of both classes even if they see one.
-            overrides[estimator.maxBins] = max(estimator.getMaxBins(), most_codes(stages))
-            if isinstance(estimator, Classifier):
-                vectors = vectors.withMetadata("label", _TWO_CLASSES)
-        return PipelineModel([*stages, without_summary(estimator.fit(vectors, overrides))])
+    def fit(vectors: DataFrame, estimator: Estimator) -> FittedModel:
+        if isinstance(estimator, Classifier) and estimator.getFeaturesCol() == CODED:
+            # Trees must know of both classes even if they see one.
+            vectors = vectors.withMetadata("label", _TWO_CLASSES)
+        return FittedModel(dictionary, PipelineModel([*stages, without_summary(estimator.fit(vectors))]))
 
     with cached(PipelineModel(stages).transform(laid_out).select(F.col("label").cast("double"), *used)) as vectors:
         models = run_together(spark, [partial(fit, vectors, estimator) for estimator in estimators.values()])
     return dict(zip(estimators, models))
 
 
-def fit_model(train: DataFrame, key: str, features: Features, estimator: Estimator) -> PipelineModel:
+def fit_model(train: DataFrame, key: str, features: Features, estimator: Estimator) -> FittedModel:
     """``fit_models`` for a single estimator."""
     return fit_models(train, key, features, {"only": estimator})["only"]
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: FittedModel, rows: DataFrame) -> DataFrame:
     """The rows with a regression model's ``prediction``."""
     return model.transform(rows).select(*rows.columns, F.col("prediction").alias("prediction", metadata={}))
 
 
-def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def classify(model: FittedModel, rows: DataFrame) -> DataFrame:
     """The rows with the ``probability`` of class 1, and the ``prediction`` 1 where that exceeds a half."""
     scored = model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
-def feature_importances(model: PipelineModel, features: Features) -> dict[str, float]:
+def feature_importances(model: FittedModel, features: Features) -> dict[str, float]:
     """Each feature's share of a tree model's decrease in impurity; equal shares if it never split."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
+    shares = model.pipeline.stages[-1].featureImportances.toArray().tolist()
     return dict(zip(features.names, shares if any(shares) else [1 / len(shares)] * len(shares)))

@@ -8,13 +8,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.ml.features import Features
 from weirline.ml.metrics import Outcomes, regression_errors, report_outcomes
-from weirline.ml.models import classify, fit_model, fit_models, predict
+from weirline.ml.models import FittedModel, classify, fit_model, fit_models, predict
 from weirline.session import run_together
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 class Trial:
     """A fitted model and all rows as it scores them, with the figures of the test rows on each."""
 
-    model: PipelineModel
+    model: FittedModel
     scored: DataFrame
     outcomes: Outcomes | None = None
 
@@ -34,7 +34,7 @@ def try_classifiers(
 ) -> dict[str, Trial]:
     """Try classifiers on one split. Rows gain ``probability``, ``prediction`` and ``test_accuracy``."""
 
-    def judge(name: str, model: PipelineModel) -> Trial:
+    def judge(name: str, model: FittedModel) -> Trial:
         scored = classify(model, rows)
         outcomes = report_outcomes(scored.where("is_test"), name)
         return Trial(model, scored.withColumn("test_accuracy", F.lit(outcomes.accuracy)), outcomes)

@@ -5,10 +5,13 @@ from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirline.ml.features import Features
-from weirline.ml.models import forest, full_tree, logistic, tree
-from weirline.ml.trials import try_classifiers
+from weirline.ml.full_tree import classify_by_full_tree
+from weirline.ml.metrics import report_outcomes
+from weirline.ml.models import CLASS_LIMITS, TreeLimits, forest, logistic, tree
+from weirline.ml.trials import Trial, try_classifiers
 from weirline.operators.columns import union_labelled
 from weirline.plans.subscribers.features import KEY, churn_label, examples
 from weirline.session import run_together
@@ -44,20 +47,28 @@ def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fully grown decision tree on tenure."""
-    scored = score_churn(load_table(spark, data_dir, "subscribers"), "tree", full_tree(), TENURE, 0.2)
-    return scored.select(KEY, "tenure", "label", "is_test", "prediction", "test_accuracy")
+    rows = examples(load_table(spark, data_dir, "subscribers"), churn_label(), TENURE, 0.2)
+    scored = classify_by_full_tree(rows, "tenure")
+    accuracy = report_outcomes(scored.where("is_test"), "tree").accuracy
+    return scored.select(KEY, "tenure", "label", "is_test", "prediction", F.lit(accuracy).alias("test_accuracy"))
 
 
-def churn_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_forest_model(spark: SparkSession, data_dir: str, limits: TreeLimits = CLASS_LIMITS) -> DataFrame:
     """A random forest on tenure and monthly charges."""
-    scored = score_churn(load_table(spark, data_dir, "subscribers"), "forest", forest(), TENURE_AND_CHARGES, 0.3)
+    scored = score_churn(load_table(spark, data_dir, "subscribers"), "forest", forest(limits), TENURE_AND_CHARGES, 0.3)
     return scored.select(*SCORE_COLUMNS)
 
 
-def numeric_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def try_churn_models(subscribers: DataFrame, limits: TreeLimits) -> tuple[DataFrame, dict[str, Trial]]:
+    """The usable subscribers, and three kinds of classifier tried on one split of all their numeric features."""
+    rows = examples(subscribers, churn_label(), ALL_NUMBERS, 0.3)
+    estimators = {"logistic": logistic(), "tree": tree(limits), "forest": forest(limits)}
+    return rows, try_classifiers(rows, KEY, ALL_NUMBERS, estimators)
+
+
+def numeric_model_comparison(spark: SparkSession, data_dir: str, limits: TreeLimits = CLASS_LIMITS) -> DataFrame:
     """The confusion counts and scores of three kinds of classifier on one split of all numeric features."""
-    rows = examples(load_table(spark, data_dir, "subscribers"), churn_label(), ALL_NUMBERS, 0.3)
-    trials = try_classifiers(rows, KEY, ALL_NUMBERS, {"logistic": logistic(), "tree": tree(), "forest": forest()})
+    rows, trials = try_churn_models(load_table(spark, data_dir, "subscribers"), limits)
     usable_rows = rows.count()
     outcomes = {name: trial.outcomes for name, trial in trials.items()}
     table = [

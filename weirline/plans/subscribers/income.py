@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from weirline.functions.numbers import recode
 from weirline.ml.features import Features
-from weirline.ml.models import feature_importances, fit_model, forest, logistic, tree
-from weirline.ml.trials import try_classifiers
+from weirline.ml.models import CLASS_LIMITS, TreeLimits, feature_importances, fit_model, forest, logistic, tree
+from weirline.ml.trials import Trial, try_classifiers
 from weirline.operators.columns import union_labelled
 from weirline.plans.subscribers.cleaning import ANSWERS, NO_ANSWER
 from weirline.plans.subscribers.features import KEY, examples
@@ -25,18 +25,24 @@ def income_examples(subscribers: DataFrame) -> DataFrame:
     return examples(subscribers.withColumns(tidied), label, FEATURES, TEST_SHARE)
 
 
-def income_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def try_income_models(subscribers: DataFrame, limits: TreeLimits) -> tuple[DataFrame, dict[str, Trial]]:
+    """The usable subscribers, and three kinds of classifier tried on one split of them."""
+    rows = income_examples(subscribers)
+    estimators = {"logistic": logistic(PENALTY), "tree": tree(limits), "forest": forest(limits)}
+    return rows, try_classifiers(rows, KEY, FEATURES, estimators)
+
+
+def income_model_comparison(spark: SparkSession, data_dir: str, limits: TreeLimits = CLASS_LIMITS) -> DataFrame:
     """What logistic regression, a tree and a forest predict for each subscriber, trained on one split."""
-    rows = income_examples(load_table(spark, data_dir, "subscribers"))
-    trials = try_classifiers(rows, KEY, FEATURES, {"logistic": logistic(PENALTY), "tree": tree(), "forest": forest()})
+    _, trials = try_income_models(load_table(spark, data_dir, "subscribers"), limits)
     columns = [KEY, "label", "is_test", "prediction", "test_accuracy"]
     return union_labelled("model", {name: trial.scored.select(*columns) for name, trial in trials.items()})
 
 
-def income_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_feature_importance(spark: SparkSession, data_dir: str, limits: TreeLimits = CLASS_LIMITS) -> DataFrame:
     """The features ranked by how much a random forest leans on them."""
     rows = income_examples(load_table(spark, data_dir, "subscribers"))
-    importances = feature_importances(fit_model(rows.where("NOT is_test"), KEY, FEATURES, forest()), FEATURES)
+    importances = feature_importances(fit_model(rows.where("NOT is_test"), KEY, FEATURES, forest(limits)), FEATURES)
     ranked = sorted(importances, key=lambda name: (-importances[name], name))
     usable_rows = rows.count()
     table = [(name, importances[name], position, usable_rows) for position, name in enumerate(ranked, start=1)]

@@ -1,12 +1,19 @@
 """What will a subscriber pay? Regressions of monthly charges and of revenue so far."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.numbers import finite
 from weirline.ml.features import Features
-from weirline.ml.models import SEED, least_squares, predict, regression_forest
+from weirline.ml.models import (
+    REGRESSION_LIMITS,
+    SEED,
+    FittedModel,
+    TreeLimits,
+    least_squares,
+    predict,
+    regression_forest,
+)
 from weirline.ml.trials import Trial, try_regressor
 from weirline.operators.sampling import is_held_out
 from weirline.plans.subscribers.features import KEY, examples
@@ -23,17 +30,17 @@ def charges_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, "tenure", F.col("label").alias("monthly_charges"), "is_test", "prediction", "test_rmse")
 
 
-def try_revenue_forest(subscribers: DataFrame) -> Trial:
+def try_revenue_forest(subscribers: DataFrame, limits: TreeLimits) -> Trial:
     """A random forest for revenue, fitted on four in five of the subscribers whose revenue is known."""
     revenue = finite(F.col("total_charges"))
     is_test = revenue.isNotNull() & is_held_out(KEY, 0.2, SEED)
     rows = subscribers.select(KEY, *REVENUE_FEATURES.names, revenue.alias("label"), is_test.alias("is_test"))
-    return try_regressor(rows, KEY, REVENUE_FEATURES, regression_forest())
+    return try_regressor(rows, KEY, REVENUE_FEATURES, regression_forest(limits))
 
 
-def revenue_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forest_model(spark: SparkSession, data_dir: str, limits: TreeLimits = REGRESSION_LIMITS) -> DataFrame:
     """The predicted revenue of every subscriber, including the new ones who have none yet."""
-    return try_revenue_forest(load_table(spark, data_dir, "subscribers")).scored.select(
+    return try_revenue_forest(load_table(spark, data_dir, "subscribers"), limits).scored.select(
         KEY,
         F.col("label").alias("revenue"),
         F.col("label").isNull().alias("is_new"),
@@ -44,12 +51,14 @@ def revenue_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_revenue_model(spark: SparkSession, subscribers: str, model: str) -> None:
+def train_revenue_model(
+    spark: SparkSession, subscribers: str, model: str, limits: TreeLimits = REGRESSION_LIMITS
+) -> None:
     """Fit the revenue forest on a Parquet table, and save it with its preprocessing in a new folder."""
-    try_revenue_forest(spark.read.parquet(subscribers)).model.save(model)
+    try_revenue_forest(spark.read.parquet(subscribers), limits).model.save(model)
 
 
 def score_revenue(spark: SparkSession, subscribers: str, model: str) -> DataFrame:
     """The revenue that a saved model predicts for each subscriber of a Parquet table."""
     rows = spark.read.parquet(subscribers).select(KEY, *REVENUE_FEATURES.names)
-    return predict(PipelineModel.load(model), rows).select(KEY, "prediction")
+    return predict(FittedModel.load(spark, model), rows).select(KEY, "prediction")
