@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 from pathlib import Path
 from types import UnionType
@@ -20,17 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline import plans
+from weirline.ml.models import TreeLimits
 from weirline.plans.apartments import raw_zone, warehouse
 from weirline.plans.clicks import enrichment, offers
 from weirline.plans.coverage import aggregates, dashboard
-from weirline.plans.flights import loads
+from weirline.plans.flights import lakehouse, loads
 from weirline.plans.music import ingest, kpis, live, tracks
 from weirline.plans.quality import logs, tables
 from weirline.plans.rentals import metrics
 from weirline.plans.retail import exports
-from weirline.plans.shop import lake, summaries, validation
+from weirline.plans.shop import lake, summaries, undeclared, validation
 from weirline.plans.subscribers import revenue
-from weirline.plans.trips import records, tracking
+from weirline.plans.trips import items, records, tracking
 from weirline.session import build_session
 from weirline.sources.database import Database, Source
 from weirline.sources.scratch import scratch_scope
@@ -51,6 +53,8 @@ JOBS = [
     loads.bulk_load,
     loads.extract_day,
     loads.merge_into_lake,
+    lakehouse.load_lakehouse,
+    lakehouse.flight_side_facts,
     ingest.ingest_listens,
     kpis.publish_kpis,
     tracks.publish_top_tracks,
@@ -63,12 +67,15 @@ JOBS = [
     validation.promote_valid_files,
     summaries.publish_summaries,
     lake.load_lake_table,
-    lake.load_undeclared_table,
+    undeclared.load_undeclared_table,
+    undeclared.stored_cells,
     revenue.train_revenue_model,
     revenue.score_revenue,
     records.start_decoding,
     tracking.start_latest_starts,
     tracking.start_trip_tracking,
+    items.start_trip_items,
+    items.trip_items,
 ]
 # The exit status of a job that found its inputs missing or invalid and so published nothing.
 NOT_READY = 3
@@ -113,6 +120,10 @@ def _add_command(commands, function: Callable) -> None:
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--state-partitions", type=int, help="fixed at a checkpoint's first start")
             continue
+        if parameter.annotation is TreeLimits:
+            for name, default in asdict(parameter.default).items():
+                command.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
+            continue
         given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **given, **_value_rules(parameter.annotation))
         if parameter.annotation is Source:
@@ -122,25 +133,27 @@ def _add_command(commands, function: Callable) -> None:
     command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for every job and report, grouped by domain."""
+def build_parser(commands: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A parser for these commands, or else for every job and report, grouped by domain."""
     by_package = defaultdict(list)
-    for function in [*JOBS, *reports()]:
+    for function in commands or [*JOBS, *reports()]:
         by_package[inspect.getmodule(function).__package__].append(function)
     parser = argparse.ArgumentParser(prog="weirline", description="Batch, incremental and streaming jobs on Spark.")
     domains = parser.add_subparsers(required=True, metavar="domain")
     for package, functions in by_package.items():
         about = importlib.import_module(package).__doc__
         domain = domains.add_parser(package.rpartition(".")[2], help=about, description=about)
-        commands = domain.add_subparsers(required=True, metavar="command")
+        choices = domain.add_subparsers(required=True, metavar="command")
         for function in functions:
-            _add_command(commands, function)
+            _add_command(choices, function)
     return parser
 
 
 def _argument(parameter: inspect.Parameter, given: argparse.Namespace) -> Any:
     if parameter.annotation is Pace:
         return Pace(given.live, given.interval, given.files_per_batch, given.state_partitions)
+    if parameter.annotation is TreeLimits:
+        return TreeLimits(given.depth, given.leaf_rows, given.bins)
     value = getattr(given, parameter.name)
     if parameter.annotation is Source and value.startswith("jdbc:"):
         return Database(value, json.loads(given.jdbc_options.read_text()) if given.jdbc_options else {})
@@ -163,9 +176,9 @@ def run(spark: SparkSession, given: argparse.Namespace) -> int:
     return NOT_READY if result is False else 0
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = ()) -> int:
     """Run one command in a session of its own."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(commands).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("weirline").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in given.conf)
