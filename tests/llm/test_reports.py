@@ -10,7 +10,10 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.support import assert_same_rows, duckdb_over, rows_of
+from weirline import cli
 from weirline.llm import duckdb_sql, reports
+from weirline.llm.cli import COMMANDS
+from weirline.llm.tokenizing import vocabulary_path
 from weirline.sources.scratch import materialise
 
 
@@ -42,7 +45,7 @@ def test_quality_scores_predict_the_held_out_labels(spark, samples):
     labels, scores = by_id(samples, "labels", "quality"), rows_of(reports.quality_scores(spark, samples))
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held_out, _, _ in scores)
     assert all(predicted == (score >= 0.3) for _, _, score, predicted in scores)
-    outcomes = [labels[doc_id] == predicted for doc_id, held_out, _, predicted in scores if held_out and doc_id in labels]
+    outcomes = [labels[key] == predicted for key, held_out, _, predicted in scores if held_out and key in labels]
     assert sum(outcomes) >= 0.9 * len(outcomes)
 
 
@@ -66,6 +69,20 @@ def test_token_reports_cover_every_document(spark, small_tables):
         assert {row[0] for row in rows_of(report(spark, small_tables))} == set(texts)
 
 
+def test_the_command_line_saves_padded_sequences(spark, small_tables, tmp_path):
+    options = {
+        "documents": f"{small_tables}/documents.parquet",
+        "tokenizer": vocabulary_path(reports.PACKING_TOKENIZER),
+        "end-id": 1,
+        "pad-id": 0,
+        "save": tmp_path / "out",
+    }
+    words = ["llm", "pack-sequences", *(f"--{name}={value}" for name, value in options.items())]
+    assert cli.run(spark, cli.build_parser(COMMANDS).parse_args(words)) == 0
+    sequences = pq.read_table(tmp_path / "out").to_pandas()
+    assert set(sequences.ids.map(len)) == {4 * 2048} and sequences.n_tokens.mean() > 0.98 * 2048
+
+
 def test_pipeline_packs_clean_documents_and_one_of_each_group(spark, samples):
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, samples).select("doc_id"))}
     quality, toxic = (by_id(samples, "labels", name) for name in ("quality", "toxic"))

@@ -43,7 +43,7 @@ def test_marks_are_those_of_the_plain_loop(spark, k, window):
 def test_a_run_of_the_guaranteed_length_always_matches_and_one_below_k_never(spark):
     rng, scheme = random.Random(0), Winnowing()
     runs = [(length, prose(rng, length)) for length in (scheme.k - 1, scheme.k + scheme.window - 1) for _ in range(200)]
-    pairs = [(length, *(f"{prose(rng, 20)} {edge} {run} {edge} {prose(rng, 9)}" for edge in "xy")) for length, run in runs]
+    pairs = [(n, *(f"{prose(rng, 20)} {edge} {run} {edge} {prose(rng, 9)}" for edge in "xy")) for n, run in runs]
     near = likeness(scheme.fingerprint(F.col("a")), scheme.fingerprint(F.col("b")))
     found = table(spark, pairs, "length int, a string, b string").select("length", near > 0)
     assert set(rows_of(found)) == {(3, False), (8, True)}

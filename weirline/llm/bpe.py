@@ -169,7 +169,8 @@ def encode_texts(docs: DataFrame, ranks: str, *, decode_again: bool = False) ->
     def encode(block: pa.RecordBatch) -> Columns:
         codec = load_codec(rank_file)
         ids = codec.encode(block["text"])
-        return {"doc_id": block["doc_id"], "ids": ids.to_lists(), "decoded": codec.decode(ids) if decode_again else None}
+        decoded = {"decoded": codec.decode(ids)} if decode_again else {}
+        return {"doc_id": block["doc_id"], "ids": ids.to_lists(), **decoded}
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if decode_again else "")
     return map_texts(document_texts(docs), encode, schema, 2 << 20)

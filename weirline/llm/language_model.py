@@ -145,7 +145,12 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, shape: Shape = Shape(), averagings: int = 2, rate: float = 0.5, common_tokens: int = COMMON_TOKENS
+    docs: DataFrame,
+    *,
+    shape: Shape = Shape(),
+    averagings: int = 2,
+    rate: float = 0.5,
+    common_tokens: int = COMMON_TOKENS,
 ) -> LanguageModel:
     """Count every token of every document, and learn from each once.
 

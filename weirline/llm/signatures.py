@@ -31,11 +31,13 @@ def prefix_signatures(
     Larger sets use more parts. Two sets agree on their number through the power of two below the
     smaller size, so a set is signed at every such level that a smaller partner can have.
     """
+    # A low threshold makes prefixes long, and their larger combinations too many to be worth listing.
+    usable = [limit for k, limit in enumerate(class_limits, start=2) if sum(range(k)) * (100 - percent) <= percent]
     order = np.lexsort((tokens, holders))
-    tokens, classes = tokens[order], np.searchsorted(class_limits, holders[order])
+    tokens, classes = tokens[order], np.searchsorted(usable, holders[order])
     least_overlap = -(-size * percent // 100)
     # Up to k - 1 common tokens in each part of class k make no signature. They stay below half the overlap.
-    unsigned_per_part = max(sum(range(len(class_limits) + 1)), 1)
+    unsigned_per_part = max(sum(range(len(usable) + 1)), 1)
     found = []
     for level in range(least_overlap.bit_length() - 1, size.bit_length()):
         parts = (percent << level) // (200 * unsigned_per_part)

@@ -71,7 +71,8 @@ class Winnowing:
         return _let(_let(tokens, self._gram_hashes), self._marks)
 
     def _gram_hashes(self, tokens: Column) -> Column:
-        filling = F.array_repeat(F.lit(0).cast("bigint"), F.when(F.size(tokens) > 0, self.k - F.size(tokens)).otherwise(0))
+        lacking = F.when(F.size(tokens) > 0, self.k - F.size(tokens)).otherwise(0)
+        filling = F.array_repeat(F.lit(0).cast("bigint"), lacking)
         grams = _let(F.concat(tokens, filling), lambda padded: _rolling_hashes(padded, self.k))
         return F.transform(grams, lambda gram: gram.bitwiseAND(-1 << PLACE_BITS))
 
@@ -96,4 +97,5 @@ def likeness(left: Column, right: Column) -> Column:
 
 def fingerprint_text(marks: Column) -> Column:
     """A fingerprint as text: ``position:hash`` in decimal and hexadecimal, with spaces between the marks."""
-    return F.array_join(F.transform(marks, lambda mark: F.concat(mark["position"], F.lit(":"), F.hex(mark["hash"]))), " ")
+    spelled = F.transform(marks, lambda mark: F.concat(mark["position"], F.lit(":"), F.hex(mark["hash"])))
+    return F.array_join(spelled, " ")
