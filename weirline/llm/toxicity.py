@@ -6,7 +6,7 @@ counts by its presence, and is not diluted by the length of the text around it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,29 +26,43 @@ SAMPLE_BOUND = SampleBound(rows=16_000, text_bytes=64 << 20)
 TERMS_BY_GRADE = (2, 4)
 # The likelihood-ratio statistic from which a term counts as linked with the labels: p < 0.001.
 _SIGNIFICANT = 10.83
+# Inflections of a word begin alike, so its first bytes stand for its stem.
+STEM_BYTES = 5
+_STEM_BITS = np.int64(-1 << 32)
 _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    """Hashes of the words in lower case, where ASCII punctuation divides words as white space does."""
+    """Each text's distinct words in lower case, where ASCII punctuation divides words as white space does.
+
+    A term's upper 32 bits are a hash of its stem, and the lower ones of the whole word.
+    """
     content = terminated_bytes(pc.utf8_lower(texts))
-    hashes = runs_of(content, _IN_TERM.take(content.values)).hashes()
-    return hashes.with_values(hashes.values.view(np.int64))
+    words = runs_of(content, _IN_TERM.take(content.values))
+    stems = replace(words, ends=np.minimum(words.ends, words.starts.values + STEM_BYTES))
+    whole, stem = (spans.hashes().values.view(np.int64) for spans in (words, stems))
+    return words.starts.with_values(stem & _STEM_BITS | whole & ~_STEM_BITS).tally()[0]
+
 
+def _with_stems(terms: Ragged) -> Ragged:
+    return Ragged(np.column_stack([terms.values, terms.values & _STEM_BITS]).ravel(), 2 * terms.offsets)
 
-def _present(columns: Ragged) -> SparseRows:
-    distinct, _ = columns.tally()
-    return SparseRows(distinct, np.ones(len(distinct.values), np.float32))
+
+def _counted(columns: Ragged) -> SparseRows:
+    distinct, counts = columns.tally()
+    return SparseRows(distinct, counts.astype(np.float32))
 
 
 def _in_vocabulary(terms: Ragged, vocabulary: pd.Index) -> SparseRows:
-    columns = vocabulary.get_indexer(terms.values)
-    return _present(terms.with_values(columns).where(columns >= 0))
+    """A feature of 1 for each known term, and for each known stem the number of terms that have it."""
+    features = _with_stems(terms)
+    columns = vocabulary.get_indexer(features.values)
+    return _counted(features.with_values(columns).where(columns >= 0))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight for each term hash of the ``vocabulary``, and a threshold between each two grades."""
+    """A weight for each term and stem of the ``vocabulary``, and a threshold between each two grades."""
 
     vocabulary: pd.Index
     weights: np.ndarray
@@ -95,17 +109,23 @@ def fit_severity_model(
 
     Labels that are only 0 and 1 say nothing of severity. Flagged texts are then graded by how many
     different abusive terms they use, by ``terms_by_grade``. A term is abusive if a first fit on the
-    flags finds that it takes a text at least half way to being toxic.
+    flags finds that it takes a text at least a third of the way to being toxic.
 
     Null and negative labels are none. Without a flagged text the model finds nothing toxic.
     """
     labelled = known_labels(labels, label).where("label >= 0")
-    terms, grades = sample_features(docs, labelled, lambda texts: _present(_terms(texts)), bound)
-    vocabulary = _telling_terms(terms.columns, grades > 0)
-    rows = _in_vocabulary(terms.columns, vocabulary)
+    terms, grades = sample_features(docs, labelled, lambda texts: _counted(_terms(texts)), bound)
+    return fit_on_terms(terms.columns, grades, terms_by_grade, penalty)
+
+
+def fit_on_terms(terms: Ragged, grades: np.ndarray, terms_by_grade: Sequence[int], penalty: float) -> SeverityModel:
+    """The model of a sample's terms and grades."""
+    vocabulary = _telling_terms(_with_stems(terms).tally()[0], grades > 0)
+    rows = _in_vocabulary(terms, vocabulary)
     weights, thresholds = fit_ordinal(rows, len(vocabulary), grades, penalty)
     if grades.max(initial=0) == 1 and terms_by_grade:
-        abusive_terms = rows.dot(weights >= thresholds[0] / 2)
+        term_weights = np.append(weights, 0)[vocabulary.get_indexer(_with_stems(terms).values)].reshape(-1, 2)
+        abusive_terms = terms.sums(term_weights.sum(axis=1) >= thresholds[0] / 3)
         grades = grades * (1 + np.searchsorted(terms_by_grade, abusive_terms, side="right"))
         weights, thresholds = fit_ordinal(rows, len(vocabulary), grades, penalty)
     return SeverityModel(vocabulary, weights, thresholds)
