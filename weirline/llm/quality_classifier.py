@@ -44,7 +44,7 @@ def fit_positive_unlabelled(
 
 
 def _ids(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("doc_id").cast("bigint"), F.lit(0).alias("label")).dropna()
+    return rows.select(F.col("doc_id").cast("bigint"), F.lit(0).alias("label")).dropna().distinct()
 
 
 def minimise_risk(

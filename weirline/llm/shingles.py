@@ -24,9 +24,10 @@ from weirline.llm.words import ngrams, words_of
 from weirline.session import shuffle_partitions
 
 SHINGLES_PER_BUCKET = 1 << 20
-# A shingle that repeats this often is hot. At most this many, 4 MB in all, are sent to every task.
+# A shingle is hot if it repeats this often and is one in ``MOST_HOT`` of all. So there cannot be more hot
+# ones than that, and their counts, which are sent to every task, take 16 MB at most.
 HOT_FROM = 256
-MOST_HOT = 1 << 18
+MOST_HOT = 1 << 20
 _BLOCK_BYTES = 2 << 20
 
 
@@ -58,7 +59,7 @@ def _distinct_sets(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, Ragge
     return ids[kept], sets.take(kept)
 
 
-def _hot_shingles(texts: DataFrame, width: int) -> pd.Series:
+def _hot_shingles(texts: DataFrame, width: int, total_shingles: int) -> pd.Series:
     """How often the hottest shingles repeat within blocks, summed over all blocks."""
 
     def repeats(block: pa.RecordBatch) -> Columns:
@@ -67,7 +68,7 @@ def _hot_shingles(texts: DataFrame, width: int) -> pd.Series:
 
     repeated = map_texts(texts, repeats, "shingle bigint, holders bigint", _BLOCK_BYTES)
     totals = repeated.groupBy("shingle").agg(F.sum("holders").alias("holders"))
-    hot = totals.where(F.col("holders") >= HOT_FROM).orderBy(F.desc("holders"), "shingle").limit(MOST_HOT).toArrow()
+    hot = totals.where(F.col("holders") >= max(HOT_FROM, total_shingles / MOST_HOT)).toArrow()
     return pd.Series(hot["holders"].to_numpy(), hot["shingle"].to_numpy().view(np.uint64))
 
 
@@ -80,7 +81,7 @@ def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFr
     """
     spark = texts.sparkSession
     buckets = max(shuffle_partitions(spark), -(-total_shingles // SHINGLES_PER_BUCKET))
-    hot = spark.sparkContext.broadcast(_hot_shingles(texts, width))
+    hot = spark.sparkContext.broadcast(_hot_shingles(texts, width, total_shingles))
 
     def post(block: pa.RecordBatch) -> Columns:
         ids, sets = _distinct_sets(block, width)
