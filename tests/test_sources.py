@@ -20,7 +20,7 @@ from weirline.sources.csv_files import CsvFiles, write_csv
 from weirline.sources.files import list_files, move, move_files, write_note
 from weirline.sources.line_files import read_lines
 from weirline.sources.registry import read_dataset
-from weirline.sources.scratch import materialise, scratch_folder, scratch_scope
+from weirline.sources.scratch import materialise, materialise_result, scratch_folder, scratch_scope
 from weirline.sources.snapshots import Snapshots
 from weirline.sources.tables import KEY_BUCKET, ParquetTable
 
@@ -280,6 +280,8 @@ def test_a_scope_removes_only_its_own_scratch(spark):
         run_together(spark, [partial(materialise, spark.range(3))] * 2)
         assert len(folders() - before) == 2
     assert folders() == before and kept.count() == 3
+    assert materialise_result(spark, lambda: materialise(kept).union(kept)).count() == 6
+    assert len(folders() - before) == 1
 
 
 def test_a_cluster_gets_no_machine_local_scratch():

@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -78,7 +78,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     This is for rows that are costly to compute and are read more than once. Unlike a cache the copy
     survives the loss of executors, and later plans know its size and read only the columns they need.
     """
-    spark = rows.sparkSession
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+def materialise_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialise`` what a function returns, and remove the scratch that it made on the way there."""
     folder = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return _stored_in(folder, compute())
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
