@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirline.llm.arrays import mix
 from weirline.llm.tasks import Columns, map_partitions
-from weirline.sources.scratch import materialise
+from weirline.sources.scratch import materialise, materialise_result
 
 # A task merges this many edges at a time.
 EDGES_PER_FOREST = 1 << 20
@@ -17,9 +17,13 @@ EDGES_PER_FOREST = 1 << 20
 
 def connected_components(edges: DataFrame, edges_per_forest: int = EDGES_PER_FOREST) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with its ``component``, the smallest node that it can reach."""
-    roots = materialise(_roots(edges, edges_per_forest, depth=0))
-    smallest = materialise(roots.groupBy("root").agg(F.min("node").alias("component")))
-    return roots.join(smallest, "root").select("node", "component")
+
+    def labelled() -> DataFrame:
+        roots = materialise(_roots(edges, edges_per_forest, depth=0))
+        smallest = materialise(roots.groupBy("root").agg(F.min("node").alias("component")))
+        return roots.join(smallest, "root").select("node", "component")
+
+    return materialise_result(edges.sparkSession, labelled)
 
 
 def _roots(edges: DataFrame, edges_per_forest: int, depth: int) -> DataFrame:

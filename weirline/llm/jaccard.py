@@ -7,6 +7,7 @@ pairs from different groups can change the result, and all of those are verified
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -22,7 +23,7 @@ from weirline.llm.signatures import CLASS_LIMITS, prefix_signatures
 from weirline.llm.tasks import Columns, block_bounds, map_partitions
 from weirline.session import overriding
 from weirline.sources.catalog import empty_table
-from weirline.sources.scratch import materialise
+from weirline.sources.scratch import materialise, materialise_result
 
 # Open pairs are listed outright once there are no more than so many for each entry of their buckets.
 PAIRS_PER_ENTRY = 16
@@ -44,18 +45,11 @@ def similarity_groups(
         raise ValueError("width must be positive, and percent from 1 to 100")
     texts = keyed_texts(docs)
     summaries = materialise(set_summaries(texts, width))
-    distinct = summaries.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))
-    distinct = materialise(distinct)
-
-    shared = shared_shingles(texts, width, summaries.agg(F.sum("size")).first()[0] or 0)
-    can_link = 100 * F.size("shingles").cast("bigint") >= percent * F.col("size")
-    # Every step ends in a stored table, so its shuffle files can go as soon as it has ended.
+    # Every step on the way ends in a stored table, so its shuffle files can go as soon as it has ended.
     with overriding(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        sets = materialise(shared.join(distinct.drop("digest"), "doc_id").where(can_link))
-        groups = _linked_groups(_index(sets, percent, class_limits), sets, percent)
-
-    labelled = materialise(_with_group(distinct, groups).select("digest", "group"))
-    return summaries.join(labelled, "digest", "left").select(
+        grouping = partial(_groups_of_sets, texts, summaries, width, percent, class_limits)
+        groups = materialise_result(docs.sparkSession, grouping)
+    return summaries.join(groups, "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("group", "doc_id").alias("component_id")
     )
 
@@ -70,6 +64,18 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
+def _groups_of_sets(
+    texts: DataFrame, summaries: DataFrame, width: int, percent: int, class_limits: Sequence[int]
+) -> DataFrame:
+    """The ``group`` of each distinct set by its ``digest``. The smallest document with a set stands for it."""
+    distinct = materialise(summaries.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
+    shared = shared_shingles(texts, width, summaries.agg(F.sum("size")).first()[0] or 0)
+    can_link = 100 * F.size("shingles").cast("bigint") >= percent * F.col("size")
+    sets = materialise(shared.join(distinct.drop("digest"), "doc_id").where(can_link))
+    groups = _linked_groups(_index(sets, percent, class_limits), sets, percent)
+    return _with_group(distinct, groups).select("digest", "group")
+
+
 def _index(sets: DataFrame, percent: int, class_limits: Sequence[int]) -> DataFrame:
     """An entry per set and signature. ``widest`` is the largest partner that its reach is enough for."""
 
@@ -177,7 +183,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _joined_by(groups: DataFrame, links: DataFrame) -> DataFrame:
-    return groups if links.isEmpty() else materialise(connected_components(links.union(groups)))
+    return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def _hot_shingles(texts: DataFrame, width: int, total_shingles: int) -> pd.Serie
     """How often the hottest shingles repeat within blocks, summed over all blocks."""
 
     def repeats(block: pa.RecordBatch) -> Columns:
-        shingles, counts = np.unique(_distinct_sets(block, width)[1].values.view(np.int64), return_counts=True)
+        shingles, counts = np.unique(shingle_sets(block["text"], width).values.view(np.int64), return_counts=True)
         return {"shingle": shingles[counts > 1], "holders": counts[counts > 1]}
 
     repeated = map_texts(texts, repeats, "shingle bigint, holders bigint", _BLOCK_BYTES)
@@ -77,7 +77,7 @@ def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFr
 
     Shingles travel packed to buckets of bounded size, where they are counted. Hot ones were counted
     before and are salted over all buckets. Equal sets in one block count once, under their smallest id,
-    so a count is at least 2 and the same for all holders, but may be short of the documents that have it.
+    so a count is at least 2 and the same for all holders, but may fall short of the documents that have it.
     """
     spark = texts.sparkSession
     buckets = max(shuffle_partitions(spark), -(-total_shingles // SHINGLES_PER_BUCKET))

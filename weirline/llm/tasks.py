@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weirline.llm.arrays import offsets_of, run_offsets
+from weirline.llm.corpus import valid_text
 from weirline.session import ship_library
 from weirline.sources.catalog import as_struct
 
@@ -66,8 +67,3 @@ def measure_text(text: Column, compute: Callable[[pa.Array], Columns], schema: s
 
     # The mark keeps the optimiser from copying the call into each filter that uses its result.
     return F.arrow_udf(measures, fields).asNondeterministic()(valid_text(text))
-
-
-def valid_text(text: Column) -> Column:
-    """The text with null as empty, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))

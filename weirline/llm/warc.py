@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.llm import blobs
-from weirline.llm.corpus import one_row_per_key
+from weirline.llm.corpus import one_row_per_key, valid_text
 from weirline.llm.seekable import SeekableReader, SeekableWriter
-from weirline.llm.tasks import Columns, map_partitions, text_blocks, valid_text
+from weirline.llm.tasks import Columns, map_partitions, text_blocks
 from weirline.sources.files import qualified
 from weirline.sources.scratch import materialise
 

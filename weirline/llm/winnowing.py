@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirline.llm.tasks import valid_text
+from weirline.llm.corpus import valid_text
 
 # The low bits of a hash give way to its place in a window, which settles ties within one comparison.
 PLACE_BITS = 8
