@@ -21,9 +21,9 @@ def patterned(rng: random.Random) -> str:
 
 def test_probabilities_of_the_next_symbol_add_up_to_one_and_skip_features_are_learned():
     shape, rng = Shape(classes=4, bits=10, contexts=((2,),)), np.random.default_rng(0)
-    model = MaxEnt.unigram(shape, np.ones(shape.symbols))
     first, middle = rng.integers(shape.symbols, size=(2, 30_000))
-    model.learn(Ragged(np.c_[first, middle, first].ravel(), 3 * np.arange(30_001)), np.zeros(shape.rows, int), 0.5)
+    mirrored = Ragged(np.c_[first, middle, first].ravel(), 3 * np.arange(30_001))
+    model, _ = MaxEnt.unigram(shape, np.ones(shape.symbols)).learned_from([mirrored], 0.5)
     endings = Ragged(np.array([[5, 9, last] for last in range(shape.symbols)]).ravel(), 3 * np.arange(17))
     chances = np.exp(model.log_probabilities(endings)[2::3])
     assert chances.sum() == pytest.approx(1, abs=1e-5) and chances[5] > 0.8

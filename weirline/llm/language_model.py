@@ -190,9 +190,8 @@ def _averaged_change(texts: DataFrame, lexicon: Broadcast, maxent: MaxEnt, rate:
     start, (rows, width) = texts.sparkSession.sparkContext.broadcast(maxent), maxent.weights.shape
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        replica, updates = replace(start.value, weights=start.value.weights.copy()), np.zeros(rows, np.int64)
-        for block in text_blocks(batches, _TRAINING_BLOCK_BYTES):
-            replica.learn(lexicon.value.read(block["text"])[2], updates, rate)
+        blocks = (lexicon.value.read(block["text"])[2] for block in text_blocks(batches, _TRAINING_BLOCK_BYTES))
+        replica, updates = start.value.learned_from(blocks, rate)
         change_and_one = np.column_stack([replica.weights - start.value.weights, np.ones(rows, np.float32)])
         weighted, firsts = change_and_one * updates[:, None].astype(np.float32), range(0, rows, _ROWS_PER_SHARD)
         yield {"first_row": firsts, "sums": [weighted[first : first + _ROWS_PER_SHARD].tobytes() for first in firsts]}

@@ -5,16 +5,20 @@ up one weight row per context feature on top of the unigram logits, so a model w
 unigram model. Features are hashed to their rows, and the model's size does not depend on the corpus.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 
-from weirline.llm.arrays import GOLDEN, Ragged, mix, ranges
+from weirline.llm.arrays import Ragged, mix, ranges
 
 BATCH_TOKENS = 2048
 # A row's first updates are as cautious as if it had had this many already.
 _PRIOR_UPDATES = 50
+# These keep single-precision sums finite and above zero.
+_LOGIT_LIMIT, _LEAST_ODDS = 60, 1e-30
 
 
 @dataclass(frozen=True)
@@ -55,58 +59,83 @@ class MaxEnt:
     def unigram(cls, shape: Shape, masses: np.ndarray) -> "MaxEnt":
         """The model that gives each symbol its share of the masses, whatever came before."""
         by_class = np.maximum(masses, 1e-30).reshape(shape.classes, shape.classes)
-        logits = np.log(np.vstack([by_class, by_class.sum(axis=1)])).astype(np.float32)
+        table = np.vstack([by_class, by_class.sum(axis=1)])
+        logits = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(shape, logits, np.zeros((shape.rows, shape.classes), np.float32))
 
     def log_probabilities(self, sequences: Ragged) -> np.ndarray:
         """The natural logarithm of each symbol's probability after those before it in its row."""
         features, logs = self._features(sequences), np.zeros(len(sequences.values))
+        unigram_factors, weight_factors = self._factor_tables
         for start in range(0, len(logs), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            for _, chosen, logits in self._factors(features[:, batch], sequences.values[batch]):
-                logs[batch] += logits[chosen] - np.log(np.exp(logits).sum(axis=1))
+            for given, rows, chosen in self._softmaxes(features[:, batch], sequences.values[batch]):
+                odds = unigram_factors.take(given, axis=0)
+                for row in rows:
+                    odds *= weight_factors.take(row, axis=0)
+                odds += _LEAST_ODDS
+                logs[batch] += np.log(odds.take(chosen) / np.einsum("ij->i", odds))
         return logs
 
-    def learn(self, sequences: Ragged, updates: np.ndarray, rate: float) -> None:
-        """Take a gradient step for each batch of the shuffled symbols.
+    @cached_property
+    def _factor_tables(self) -> list[np.ndarray]:
+        """The exponentials of all logits and weights, so that scoring multiplies rows and takes none itself."""
+        return [np.exp(table - table.max(axis=1, keepdims=True)) for table in (self.unigram_logits, self.weights)]
 
-        ``updates`` counts how often each row was used. A row's step shrinks with the root of that count.
+    def learned_from(self, blocks: Iterable[Ragged], rate: float) -> tuple["MaxEnt", np.ndarray]:
+        """The model after a gradient step for each batch of each block's shuffled symbols.
+
+        With it come the times that each weight row was used. A row's step shrinks with the root of that count.
         """
-        features, half = self._features(sequences), self.shape.classes // 2
+        weights, updates = self.weights.copy(), np.zeros(self.shape.rows, np.int64)
         # Two weights as one complex number halve the elements that have to be scattered.
-        pairs = self.weights.view(np.complex64).ravel()
-        order = np.random.default_rng(0).permutation(len(sequences.values))
-        for start in range(0, len(order), BATCH_TOKENS):
-            batch = order[start : start + BATCH_TOKENS]
-            for rows, chosen, logits in self._factors(features[:, batch], sequences.values[batch]):
-                gradient = np.exp(logits)
-                gradient /= gradient.sum(axis=1, keepdims=True)
-                gradient[chosen] -= 1
-                np.add.at(updates, rows.ravel(), 1)
-                steps = (-rate / np.sqrt(updates[rows] + _PRIOR_UPDATES)).astype(np.float32)
-                for row, step in zip(rows, steps):
-                    change = (gradient * step[:, None]).view(np.complex64)
-                    np.add.at(pairs, (row[:, None] * half + np.arange(half)).ravel(), change.ravel())
+        pairs, half = weights.view(np.complex64).ravel(), self.shape.classes // 2
+        columns = np.tile(np.arange(half), BATCH_TOKENS)
+        for sequences in blocks:
+            order = np.random.default_rng(0).permutation(len(sequences.values))
+            features, symbols = self._features(sequences).take(order, axis=1), sequences.values[order]
+            for start in range(0, len(order), BATCH_TOKENS):
+                batch = slice(start, start + BATCH_TOKENS)
+                for given, rows, chosen in self._softmaxes(features[:, batch], symbols[batch]):
+                    gradient = self.unigram_logits.take(given, axis=0)
+                    for row in rows:
+                        gradient += weights.take(row, axis=0)
+                    np.exp(np.clip(gradient, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=gradient), out=gradient)
+                    # The gradient is left multiplied by the softmax's total, which the steps divide out.
+                    totals = np.einsum("ij->i", gradient)
+                    gradient.ravel()[chosen] -= totals
+                    np.add.at(updates, rows.ravel(), 1)
+                    steps = -rate / totals / np.sqrt(updates.take(rows) + _PRIOR_UPDATES, dtype=np.float32)
+                    for row, step in zip(rows, steps):
+                        cells = np.repeat(row * half, half)
+                        cells += columns[: len(cells)]
+                        np.add.at(pairs, cells, np.einsum("ij,i->ij", gradient, step).view(np.complex64).ravel())
+        return replace(self, weights=weights), updates
 
     def _features(self, sequences: Ragged) -> np.ndarray:
         """A hash per context and symbol. Places before the start of a row hold a symbol of their own."""
-        places = ranges(0, sequences.lengths)
-        features = np.ones((len(self.shape.contexts), len(places)), np.uint64)
+        places, symbols = ranges(0, sequences.lengths), sequences.values
+        earlier = {
+            distance: np.where(places >= distance, np.roll(symbols, distance), self.shape.symbols)
+            for distance in set(chain(*self.shape.contexts))
+        }
+        features = np.zeros((len(self.shape.contexts), len(places)), np.uint32)
         for feature, distances in zip(features, self.shape.contexts):
             for distance in distances:
-                earlier = np.where(places >= distance, np.roll(sequences.values, distance), self.shape.symbols)
-                feature[:] = mix(feature + earlier.astype(np.uint64))
-        return features
-
-    def _factors(self, features: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, tuple, np.ndarray]]:
-        """For the class and then the place in it: the weight rows, where the true choices are, and the logits."""
-        classes, places = np.divmod(symbols, self.shape.classes)
-        regions = np.arange(len(features))[:, None] << self.shape.bits
-        for given, choices in (np.full_like(classes, self.shape.classes), classes), (classes, places):
-            hashes = (features + given.astype(np.uint64)) * GOLDEN >> np.uint64(64 - self.shape.bits)
-            rows = regions + hashes.view(np.int64)
-            logits = self.unigram_logits.take(given, axis=0)
-            for row in rows:
-                logits += self.weights.take(row, axis=0)
-            logits -= logits.max(axis=1, keepdims=True)
-            yield rows, (np.arange(len(symbols)), choices), logits
+                feature ^= _keys(self.shape.symbols + 1, distance, self.shape.bits).take(earlier[distance])
+        return features + (np.arange(len(features), dtype=np.uint32)[:, None] << self.shape.bits)
+
+    def _softmaxes(self, features: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the class and then the place in it: the unigram rows, the weight rows and the true choices' cells."""
+        width = self.shape.classes
+        classes, places = np.divmod(symbols, width)
+        for given, choices in (np.full_like(classes, width), classes), (classes, places):
+            rows = features ^ _keys(width + 1, 0, self.shape.bits).take(given)
+            yield given, rows.astype(np.intp), np.arange(len(symbols)) * width + choices
+
+
+@cache
+def _keys(count: int, seed: int, bits: int) -> np.ndarray:
+    """A table for tabulation hashing: a feature's row is the exclusive or of the keys of its parts."""
+    hashes = mix(np.arange(count, dtype=np.uint64) + np.uint64((seed + 1) << 32))
+    return (hashes >> np.uint64(64 - bits)).astype(np.uint32)
