@@ -8,6 +8,7 @@ as one more word of each shared symbol, so the probabilities of all that can com
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -58,7 +59,7 @@ class Lexicon:
     @classmethod
     def of(cls, counts: DataFrame, symbols: int, common_tokens: int) -> "Lexicon":
         """Give half the symbols to the commonest tokens, and the others to the commonest openings of the rest."""
-        common = counts.orderBy(F.desc("count"), "token").limit(common_tokens).toArrow()
+        common = _commonest(counts, common_tokens)
         totals = counts.groupBy("opening").agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
         own = common[: symbols // 2]
         own_masses = own["count"].to_numpy() + SMOOTHING
@@ -88,6 +89,14 @@ class Lexicon:
         return tokens, places, tokens.with_values(symbols)
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """The commonest tokens in order. A histogram by powers of two keeps the others from the task that picks them."""
+    levels = sorted(counts.groupBy(F.floor(F.log2("count"))).agg(F.count("*")).collect(), reverse=True)
+    reached = accumulate(tokens for _, tokens in levels)
+    lowest = next((level for (level, _), tokens in zip(levels, reached) if tokens >= size), 0)
+    return counts.where(F.col("count") >= 2**lowest).orderBy(F.desc("count"), "token").limit(size).toArrow()
+
+
 def _ranks(masses: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(-masses, kind="stable")).astype(np.int32)
 
