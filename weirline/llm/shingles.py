@@ -29,6 +29,7 @@ SHINGLES_PER_BUCKET = 1 << 20
 HOT_FROM = 256
 MOST_HOT = 1 << 20
 _BLOCK_BYTES = 2 << 20
+_PARCELS = "bucket bigint, shingles binary, details binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -88,38 +89,54 @@ def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFr
         owners, routes = ids[sets.rows], sets.values.copy()
         is_hot = hot.value.index.get_indexer(sets.values) >= 0
         routes[is_hot] = mix(routes[is_hot] + owners[is_hot].view(np.uint64))
-        routes = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(routes, kind="stable")
-        bounds = run_offsets(routes[order])
-        return {
-            "bucket": routes[order[bounds[:-1]]].astype(np.int64),
-            "shingles": Ragged(sets.values[order], bounds).to_bytes(),
-            "owners": list(map(zstandard.ZstdCompressor(1).compress, Ragged(owners[order], bounds))),
-        }
+        return _parcels(routes, buckets, sets.values, owners)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parcels = chain.from_iterable(zip(batch["bucket"].to_numpy(), *batch.columns[1:]) for batch in batches)
-        for _, bucket in groupby(parcels, itemgetter(0)):
-            _, packed_shingles, packed_owners = zip(*bucket)
-            unpack = zstandard.ZstdDecompressor().decompress
-            shingles = np.frombuffer(b"".join(part.as_buffer() for part in packed_shingles), np.uint64)
-            owners = np.frombuffer(b"".join(unpack(part.as_buffer()) for part in packed_owners), np.int64)
+        for shingles, owners in _unpacked(batches, columns=1):
             codes, distinct = pd.factorize(shingles)
             counts, places = np.bincount(codes), hot.value.index.get_indexer(distinct)
             counts[places >= 0] = hot.value.to_numpy()[places[places >= 0]]
             shared = np.flatnonzero(counts[codes] > 1)
-            bounds = run_offsets(owners[shared])
+            homes = mix(owners[shared].view(np.uint64))
+            yield _parcels(homes, buckets, shingles[shared], owners[shared], counts[codes[shared]])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shingles, owners, holders in _unpacked(batches, columns=2):
+            order = np.argsort(owners)
+            bounds = run_offsets(owners[order])
             yield {
-                "doc_id": owners[shared[bounds[:-1]]],
-                "shingles": Ragged(shingles[shared], bounds).to_lists(),
-                "holders": Ragged(counts[codes[shared]], bounds).to_lists(),
+                "doc_id": owners[order[bounds[:-1]]],
+                "shingles": Ragged(shingles[order], bounds).to_lists(),
+                "holders": Ragged(holders[order], bounds).to_lists(),
             }
 
-    parcels = map_texts(texts, post, "bucket bigint, shingles binary, owners binary", _BLOCK_BYTES)
-    sorted_parcels = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    parts = map_partitions(sorted_parcels, count, "doc_id bigint, shingles array<bigint>, holders array<bigint>")
-    # A task has hardly two parts of one document, so collecting before the shuffle would gain nothing.
-    gathered = parts.repartition("doc_id").groupBy("doc_id").agg(
-        F.collect_list(F.struct("shingles", "holders")).alias("parts")
-    )
-    return gathered.selectExpr("doc_id", "flatten(parts.shingles) AS shingles", "flatten(parts.holders) AS holders")
+    by_shingle = _delivered(map_texts(texts, post, _PARCELS, _BLOCK_BYTES))
+    by_owner = _delivered(map_partitions(by_shingle, count, _PARCELS))
+    return map_partitions(by_owner, gather, "doc_id bigint, shingles array<bigint>, holders array<bigint>")
+
+
+def _parcels(routes: np.ndarray, buckets: int, shingles: np.ndarray, *details: np.ndarray) -> Columns:
+    """One row for each bucket that the routes lead to, with its shingles and their compressed details."""
+    targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    bounds = run_offsets(targets[order])
+    return {
+        "bucket": targets[order[bounds[:-1]]].astype(np.int64),
+        "shingles": Ragged(shingles[order], bounds).to_bytes(),
+        "details": list(map(zstandard.ZstdCompressor(1).compress, Ragged(np.column_stack(details)[order], bounds))),
+    }
+
+
+def _delivered(parcels: DataFrame) -> DataFrame:
+    return parcels.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The shingles of one bucket after another, followed by each column of their details."""
+    parcels = chain.from_iterable(zip(batch["bucket"].to_numpy(), *batch.columns[1:]) for batch in batches)
+    unpack = zstandard.ZstdDecompressor().decompress
+    for _, bucket in groupby(parcels, itemgetter(0)):
+        _, packed_shingles, packed_details = zip(*bucket)
+        shingles = np.frombuffer(b"".join(part.as_buffer() for part in packed_shingles), np.uint64)
+        details = np.frombuffer(b"".join(unpack(part.as_buffer()) for part in packed_details), np.int64)
+        yield shingles, *details.reshape(-1, columns).T
