@@ -34,7 +34,8 @@ TABLES = {
         [
             {"id": 1, "category": "rental/hut", "square_feet": 10, "cityname": " new YORK ", "state": "NY"},
             {"id": 2, "category": "rental/hut", "square_feet": 15, "price_display": "$1,200", "body": "gardens Garden"},
-            {"id": 3, "category": "rental/hut", "amenities": "Parking, ,Pool,Parking,Gym", "has_photo": "Yes", "fee": 0},
+            {"id": 3, "category": "rental/hut", "has_photo": "Yes", "fee": 0}
+            | {"amenities": "Parking, ,Pool,Parking,Gym"},
             {"id": 4, "price_display": "$1-$2"},
         ],
     ),

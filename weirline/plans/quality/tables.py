@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirline.operators.columns import union_labelled
 from weirline.operators.constraints import check_foreign_key, check_not_null, check_primary_key

@@ -38,9 +38,9 @@ def read_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
         bundled = spark.read.schema(LINES).parquet(*reader_paths(bundles))
         lines = lines.union(bundled.select("*", delivery, "_metadata.file_modification_time"))
     if bool(plain) + len({re.sub(_BUNDLE_PART, "", bundle.path) for bundle in bundles}) > 1:
-        sendings = lines.where("line_no = 1").groupBy("file_path")
-        latest = sendings.agg(F.max(F.struct("landed", "delivery"))["delivery"].alias("latest"), F.count("*").alias("n"))
-        lines = lookup(lines, latest.where("n > 1"), "file_path", "left").where("latest IS NULL OR latest = delivery")
+        latest = F.max(F.struct("landed", "delivery"))["delivery"].alias("latest")
+        sendings = lines.where("line_no = 1").groupBy("file_path").agg(latest, F.count("*").alias("n"))
+        lines = lookup(lines, sendings.where("n > 1"), "file_path", "left").where("latest IS NULL OR latest = delivery")
     return lines.select(*as_struct(LINES).names)
 
 
