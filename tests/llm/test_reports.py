@@ -4,16 +4,18 @@ import zlib
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents
+from tests.llm.test_bpe import LIBRARY
+from tests.llm.test_tokens import BYTES, WORDS, whole_ids
 from tests.support import assert_same_rows, duckdb_over, rows_of
 from weirline import cli
 from weirline.llm import duckdb_sql, reports
 from weirline.llm.cli import COMMANDS
-from weirline.llm.tokenizing import vocabulary_path
 from weirline.sources.scratch import materialise
 
 
@@ -61,18 +63,36 @@ def test_toxicity_grades_follow_the_labels(spark, samples):
     assert sum(found[doc_id] == label for doc_id, label in labels.items()) >= 0.95 * len(labels)
 
 
-def test_token_reports_cover_every_document(spark, small_tables):
-    texts = by_id(small_tables, "documents", "text")
-    digests = reports.byte_pair_digests(spark, small_tables).select("doc_id", "decoded_sha256")
-    assert dict(rows_of(digests)) == {doc_id: sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
-    for report in (reports.stored_token_checksums, reports.packing_plan):
-        assert {row[0] for row in rows_of(report(spark, small_tables))} == set(texts)
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_byte_pair_digests_are_those_of_the_librarys_ids(spark, small_tables):
+    expected = []
+    for doc_id, text in by_id(small_tables, "documents", "text").items():
+        ids = LIBRARY.encode_ordinary(text)
+        digests = [sha256(content.encode()).hexdigest() for content in (",".join(map(str, ids)), text)]
+        expected.append((doc_id, len(ids), *digests))
+    assert rows_of(reports.byte_pair_digests(spark, small_tables)) == expected
+
+
+def test_stored_and_packed_checksums_are_those_of_the_librarys_ids(spark, small_tables):
+    stored, pieces, start = [], [], 0
+    for doc_id, text in by_id(small_tables, "documents", "text").items():
+        ids = [*whole_ids(WORDS, text), 2]
+        stored.append((doc_id, start, len(ids), checksum(ids)))
+        start += len(ids)
+        ids = [*whole_ids(BYTES, text), 1]
+        cuts = {at: ids[at : at + 2048] for at in range(0, len(ids), 2048)}
+        pieces += [(doc_id, at, len(piece), checksum(piece), len(ids)) for at, piece in cuts.items()]
+    assert rows_of(reports.stored_token_checksums(spark, small_tables)) == stored
+    assert rows_of(reports.packing_plan(spark, small_tables).drop("sequence_id", "offset")) == pieces
 
 
 def test_the_command_line_saves_padded_sequences(spark, small_tables, tmp_path):
     options = {
         "documents": f"{small_tables}/documents.parquet",
-        "tokenizer": vocabulary_path(reports.PACKING_TOKENIZER),
+        "tokenizer": BYTES,
         "end-id": 1,
         "pad-id": 0,
         "save": tmp_path / "out",
