@@ -40,8 +40,8 @@ class TreeLimits:
         return {"featuresCol": CODED, "seed": SEED, **growth}
 
 
-# Chosen by the error on held-out subscribers, which deeper trees no longer lowered to speak of.
-CLASS_LIMITS, REGRESSION_LIMITS = TreeLimits(depth=7, leaf_rows=20), TreeLimits(depth=8, leaf_rows=2)
+# The depths at which the error on held-out subscribers levelled off.
+CLASS_LIMITS, REGRESSION_LIMITS = TreeLimits(depth=11, leaf_rows=20), TreeLimits(depth=12, leaf_rows=2)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,6 @@ from weirline.functions.forms import as_datetime, as_number, as_time
 from weirline.functions.numbers import sum_or_zero
 from weirline.operators.file_checks import csv_lines_of, whole_records
 from weirline.operators.joins import lookup
-from weirline.operators.merge import upsert
 from weirline.plans.shop.validation import count_valid, file_verdicts, valid_lines, valid_plain_files
 from weirline.session import run_together
 from weirline.sources.landing import LandingFolder
@@ -177,9 +176,9 @@ def publish_summaries(
     def with_stored(how: str) -> list[DataFrame]:
         return [lookup(raw.read(), paths, "file_path", how).unionByName(rows) for raw, rows in zip(raws, fresh)]
 
-    (orders, items, products), is_due = fresh, F.lit(True)
-    if not is_first_load:
-        orders, items, products = with_stored("left_anti")
+    tables, is_due = {summary: summary_table(spark, output, summary) for summary in summaries}, F.lit(True)
+    orders, items, products = fresh if is_first_load else with_stored("left_anti")
+    if not is_first_load and all(table.exists() for table in tables.values()):
         is_due = among(F.col("order_date"), _affected_dates(orders, items, with_stored("left_semi")))
         orders = orders.where(is_due)
         items = lookup(items, orders.select("order_id").distinct(), "order_id", "left_semi")
@@ -188,10 +187,9 @@ def publish_summaries(
         return stored.where(~is_due).unionByName(recomputed)
 
     # The summaries go first. Once a file has replaced its earlier copy, a rerun could not tell that one's dates.
-    for summary in summaries:
+    for summary, table in tables.items():
         transform, keys, _ = SUMMARIES[summary]
-        rows = transform(orders, items, products)
-        summary_table(spark, output, summary).merge(rows, keys, upsert if is_first_load else replace_due)
+        table.merge(transform(orders, items, products), keys, replace_due)
     run_together(spark, [partial(raw.merge, rows, ["file_path"]) for raw, rows in zip(raws, fresh)])
     folder.archive([*valid_plain_files(files, verdicts), *with_suffix(files, BUNDLE)])
     return True
