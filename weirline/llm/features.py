@@ -2,14 +2,18 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from weirline.llm.arrays import Ragged, offsets_of, ranges
+from weirline.llm.tasks import block_bounds
 from weirline.llm.words import ngrams, words_of
 
+_BLOCK_ENTRIES = 1 << 16
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -45,13 +49,30 @@ class SparseRows:
         kept = np.repeat(keep, self.columns.lengths)
         return SparseRows(Ragged(self.columns.values[kept], offsets_of(self.columns.lengths[keep])), self.values[kept])
 
+    @cached_property
+    def _blocks(self) -> list[tuple[slice, Ragged, np.ndarray]]:
+        """Runs of rows with their columns and values, so that no working array is as large as the matrix."""
+        blocks = []
+        for start, end in block_bounds(self.columns.lengths, _BLOCK_ENTRIES):
+            offsets = self.columns.offsets[start : end + 1]
+            entries = slice(offsets[0], offsets[-1])
+            columns = Ragged(self.columns.values[entries], offsets - offsets[0])
+            blocks.append((slice(start, end), columns, self.values[entries]))
+        return blocks
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
-        return self.columns.sums(weights.astype(np.float32, copy=False).take(self.columns.values) * self.values)
+        weights, sums = weights.astype(np.float32, copy=False), np.zeros(len(self))
+        for rows, columns, values in self._blocks:
+            sums[rows] = columns.sums(weights.take(columns.values) * values)
+        return sums
 
     def transposed_dot(self, per_row: np.ndarray, width: int) -> np.ndarray:
         """The sum of each column, with rows weighted."""
-        return np.bincount(self.columns.values, np.repeat(per_row, self.columns.lengths) * self.values, width)
+        sums = np.zeros(width)
+        for rows, columns, values in self._blocks:
+            np.add.at(sums, columns.values, np.repeat(per_row[rows], columns.lengths) * values)
+        return sums
 
 
 @dataclass(frozen=True)

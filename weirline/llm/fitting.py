@@ -59,26 +59,29 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
     return given.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-@scratch_scope()
-def sample_features(
-    docs: DataFrame, labels: DataFrame, features: Callable[[pa.Array], SparseRows], bound: SampleBound, seed: int = 0
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of a repeatable sample of the labelled documents, in a random order."""
+def sample_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed: int = 0) -> DataFrame:
+    """A repeatable sample of the labelled documents: ``text``, ``label`` and a random ``turn``."""
     chosen = F.broadcast(bounded_sample(labels, "doc_id", bound.rows, seed))
     texts = document_texts(docs).join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    texts = materialise(texts.withColumn("turn", draw("doc_id", seed)))
-
-    sizes = texts.select("turn", F.octet_length("text").alias("size")).toArrow().sort_by("turn")
+    texts = materialise(texts.withColumns({"turn": draw("doc_id", seed), "size": F.octet_length("text")}))
+    sizes = texts.select("turn", "size").toArrow().sort_by("turn")
     too_late = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > bound.text_bytes]
+    return texts.where(F.col("turn") < float(too_late.min(initial=1.0))).select("text", "label", "turn")
+
+
+@scratch_scope()
+def sample_features(
+    docs: DataFrame, labels: DataFrame, features: HashedNgrams, bound: SampleBound, seed: int = 0
+) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of the ``sample_texts``, by turn."""
 
     def featurise(block: pa.RecordBatch) -> Columns:
         rows = features(block["text"])
-        lists = {"columns": rows.columns.to_lists(), "values": rows.columns.with_values(rows.values).to_lists()}
-        return {"turn": block["turn"], "label": block["label"], **lists}
+        values = rows.columns.with_values(rows.values)
+        return {"label": block["label"], "columns": rows.columns.to_lists(), "values": values.to_lists()}
 
-    within_bound = texts.where(F.col("turn") < float(too_late.min(initial=1.0)))
-    schema = "turn double, label int, columns array<bigint>, values array<float>"
-    table = map_texts(within_bound, featurise, schema).toArrow().sort_by("turn")
+    sample = sample_texts(docs, labels, bound, seed).orderBy("turn")
+    table = map_texts(sample, featurise, "label int, columns array<int>, values array<float>").toArrow()
     columns, values = (Ragged.from_lists(table[name].combine_chunks()) for name in ("columns", "values"))
     return SparseRows(columns, values.values), table["label"].to_numpy()
 

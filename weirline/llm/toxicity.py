@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from weirline.llm.arrays import Ragged
 from weirline.llm.features import SparseRows
-from weirline.llm.fitting import Loss, SampleBound, fit_linear, known_labels, sample_features, sigmoid
-from weirline.llm.tasks import Columns, measure_text
+from weirline.llm.fitting import Loss, SampleBound, fit_linear, known_labels, sample_texts, sigmoid
+from weirline.llm.tasks import Columns, map_texts, measure_text
 from weirline.llm.words import runs_of, terminated_bytes
+from weirline.sources.scratch import scratch_scope
 
 SAMPLE_BOUND = SampleBound(rows=16_000, text_bytes=64 << 20)
 # From so many different abusive terms on, a flagged text has grade 2 and grade 3.
@@ -48,16 +49,16 @@ def _with_stems(terms: Ragged) -> Ragged:
     return Ragged(np.column_stack([terms.values, terms.values & _STEM_BITS]).ravel(), 2 * terms.offsets)
 
 
-def _counted(columns: Ragged) -> SparseRows:
-    distinct, counts = columns.tally()
-    return SparseRows(distinct, counts.astype(np.float32))
+def _columns(terms: Ragged, vocabulary: pd.Index) -> np.ndarray:
+    """For each term its own place in the vocabulary and that of its stem, with -1 for none."""
+    return vocabulary.get_indexer(_with_stems(terms).values).reshape(-1, 2)
 
 
 def _in_vocabulary(terms: Ragged, vocabulary: pd.Index) -> SparseRows:
     """A feature of 1 for each known term, and for each known stem the number of terms that have it."""
-    features = _with_stems(terms)
-    columns = vocabulary.get_indexer(features.values)
-    return _counted(features.with_values(columns).where(columns >= 0))
+    columns = _columns(terms, vocabulary).ravel()
+    distinct, counts = Ragged(columns, 2 * terms.offsets).where(columns >= 0).tally()
+    return SparseRows(distinct, counts.astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,7 @@ class SeverityModel:
         return docs.where(~self.severity(F.col("text"))["toxic"])
 
 
+@scratch_scope()
 def fit_severity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -113,33 +115,45 @@ def fit_severity_model(
 
     Null and negative labels are none. Without a flagged text the model finds nothing toxic.
     """
-    labelled = known_labels(labels, label).where("label >= 0")
-    terms, grades = sample_features(docs, labelled, lambda texts: _counted(_terms(texts)), bound)
-    return fit_on_terms(terms.columns, grades, terms_by_grade, penalty)
+    sample = sample_texts(docs, known_labels(labels, label).where("label >= 0"), bound)
+    vocabulary = _telling_features(sample)
 
+    def known_terms(block: pa.RecordBatch) -> Columns:
+        terms = _terms(block["text"])
+        known = terms.where(_columns(terms, vocabulary).max(axis=1) >= 0)
+        return {"turn": block["turn"], "label": block["label"], "terms": known.to_lists()}
 
-def fit_on_terms(terms: Ragged, grades: np.ndarray, terms_by_grade: Sequence[int], penalty: float) -> SeverityModel:
-    """The model of a sample's terms and grades."""
-    vocabulary = _telling_terms(_with_stems(terms).tally()[0], grades > 0)
+    table = map_texts(sample, known_terms, "turn double, label int, terms array<bigint>").toArrow().sort_by("turn")
+    terms, grades = Ragged.from_lists(table["terms"].combine_chunks()), table["label"].to_numpy()
     rows = _in_vocabulary(terms, vocabulary)
     weights, thresholds = fit_ordinal(rows, len(vocabulary), grades, penalty)
     if grades.max(initial=0) == 1 and terms_by_grade:
-        term_weights = np.append(weights, 0)[vocabulary.get_indexer(_with_stems(terms).values)].reshape(-1, 2)
-        abusive_terms = terms.sums(term_weights.sum(axis=1) >= thresholds[0] / 3)
+        term_weights = np.append(weights, 0)[_columns(terms, vocabulary)].sum(axis=1)
+        abusive_terms = terms.sums(term_weights >= thresholds[0] / 3)
         grades = grades * (1 + np.searchsorted(terms_by_grade, abusive_terms, side="right"))
         weights, thresholds = fit_ordinal(rows, len(vocabulary), grades, penalty)
     return SeverityModel(vocabulary, weights, thresholds)
 
 
-def _telling_terms(terms: Ragged, is_flagged: np.ndarray) -> pd.Index:
-    """The terms that flagged texts use significantly more often than the sample as a whole."""
-    codes, distinct = pd.factorize(terms.values)
-    users, flagged = np.bincount(codes), np.bincount(codes[is_flagged[terms.rows]], minlength=len(distinct))
-    expected = users * is_flagged.sum() / max(len(is_flagged), 1)
-    users, flagged, expected, distinct = (column[flagged > expected] for column in (users, flagged, expected, distinct))
-    clean = users - flagged
-    statistic = 2 * (flagged * np.log(flagged / expected) + clean * np.log(np.maximum(clean, 1) / (users - expected)))
-    return pd.Index(distinct[statistic >= _SIGNIFICANT])
+def _telling_features(sample: DataFrame) -> pd.Index:
+    """The terms and stems that flagged texts use significantly more often than the sample as a whole."""
+
+    def count_users(block: pa.RecordBatch) -> Columns:
+        features, _ = _with_stems(_terms(block["text"])).tally()
+        codes, distinct = pd.factorize(features.values)
+        flagged = np.bincount(codes[block["label"].to_numpy()[features.rows] > 0], minlength=len(distinct))
+        return {"feature": distinct, "users": np.bincount(codes), "flagged": flagged}
+
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.zeroifnull(2 * seen * F.log(F.try_divide(seen, expected)))
+
+    partial_counts = map_texts(sample, count_users, "feature bigint, users bigint, flagged bigint", 4 << 20)
+    counts = partial_counts.groupBy("feature").agg(F.sum("users").alias("users"), F.sum("flagged").alias("flagged"))
+    users, flagged = F.col("users"), F.col("flagged")
+    expected = users * (sample.agg(F.avg(F.sign("label"))).first()[0] or 0.0)
+    statistic = surprise(flagged, expected) + surprise(users - flagged, users - expected)
+    telling = counts.where((flagged > expected) & (statistic >= _SIGNIFICANT)).select("feature")
+    return pd.Index(np.sort(telling.toArrow()["feature"].to_numpy()))
 
 
 def fit_ordinal(rows: SparseRows, width: int, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
