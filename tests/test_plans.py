@@ -74,3 +74,10 @@ def test_reading_some_dates_prunes_the_other_partitions(spark, tmp_path, plan_of
     some = stored.read([date(999, 1, 1), None])
     assert re.search(r"PartitionFilters: \[.*0999-01-01", plan_of(some))
     assert rows_of(some) == [(0, date(999, 1, 1)), (2, None)]
+
+
+def test_hourly_kpis_scan_the_listens_once(spark, small_tables):
+    hourly = kpis.hourly_kpis_report(spark, small_tables)
+    hourly.collect()
+    final_plan = hourly._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*listen_time", final_plan)) == 1

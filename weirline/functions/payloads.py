@@ -32,15 +32,21 @@ def encode_base64(text: Column) -> Column:
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"), F.lit(""))
 
 
-def _quote_bare_numbers(document: Column) -> Column:
-    """Put bare numbers in quotes and mark them, since the parser would take them through a double.
+def _listed(document: Column) -> Column:
+    """The document in a JSON list, followed by an object with the mark as its key.
 
-    The pattern costs more than the parsing, so it is spared where every colon leads from a key to text.
+    The parser ignores whatever follows a first value, but inside a list that becomes an error. It would
+    also take bare numbers through a double, so they are put in quotes and marked, and the last object says
+    so. That costs more than the parsing, and is spared where every colon leads from a key to text.
     """
     without_texts = F.replace(F.replace(document, F.lit('": "'), F.lit('"')), F.lit('":"'), F.lit('"'))
-    may_have_any = without_texts.contains('":') | contains_any(document, [" :", "\t:", "\n:", "\r:"])
+    may_have_numbers = without_texts.contains('":') | contains_any(document, [" :", "\t:", "\n:", "\r:"])
+
+    def in_list(text: Column, state: str) -> Column:
+        return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":"{state}"}}]'))
+
     quoted = F.regexp_replace(document, _NEXT_BARE_NUMBER, f'$1"{_MARK}$2"')
-    return F.when(may_have_any, quoted).otherwise(document)
+    return F.when(may_have_numbers, in_list(quoted, "quoted")).otherwise(in_list(document, ""))
 
 
 def _as_sent(value: Column) -> Column:
@@ -66,22 +72,23 @@ def json_object(document: Column, fields: Sequence[str] | None = None) -> Column
     key the last value counts.
     """
 
-    def restored(members: Column) -> Column:
+    def restored(values: Column) -> Column:
         if fields is None:
-            return F.transform_values(_last_of_each_key(members), lambda _, value: _as_sent(value))
-        return F.struct(*[_as_sent(members[name]).alias(name) for name in fields])
+            members = _last_of_each_key(values[0])
+            unmarked = F.transform_values(members, lambda _, value: _as_sent(value))
+        else:
+            members = F.struct(*[values[0][name].alias(name) for name in fields])
+            unmarked = F.struct(*[_as_sent(values[0][name]).alias(name) for name in fields])
+        return F.when(values[1][_MARK] == "quoted", unmarked).otherwise(members)
 
     if fields is None:
         layout = MapType(StringType(), StringType())
     else:
         layout = StructType([StructField(name, StringType()) for name in [*fields, _MARK]])
     is_object = document.startswith("{") | document.rlike(r"\A\s*+\{")
-    # The parser ignores whatever follows the first value. So the document goes into a list, and must be
-    # followed there by the mark and nothing else.
-    listed = F.concat(F.lit("["), F.when(is_object, _quote_bare_numbers(document)), F.lit(f',{{"{_MARK}":""}}]'))
-    parsed = F.array(F.from_json(listed, ArrayType(layout), _STRICT_JSON))
+    parsed = F.array(F.from_json(F.when(is_object, _listed(document)), ArrayType(layout), _STRICT_JSON))
     whole = F.filter(parsed, lambda values: (F.array_size(values) == 2) & F.get(values, 1)[_MARK].isNotNull())
-    return F.get(F.transform(whole, lambda values: restored(values[0])), 0)
+    return F.get(F.transform(whole, restored), 0)
 
 
 def is_json_text(document: Column, members: Column, key: str) -> Column:

@@ -21,7 +21,7 @@ from weirline.plans.music.schemas import LISTENERS, LISTENS, SONGS
 from weirline.sources.catalog import as_struct, load_table
 from weirline.sources.csv_files import CsvFiles, Layout
 from weirline.sources.landing import LandingFolder
-from weirline.sources.scratch import materialise, scratch_scope
+from weirline.sources.scratch import scratch_scope
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -89,14 +89,16 @@ def hourly_kpis(listens: DataFrame, songs: DataFrame, listeners: DataFrame) -> D
     ``listen_counts`` are those of the top artist, and a session is a distinct user and instant.
     Ties go to the first artist in code point order and to the youngest age band.
     """
-    timed = materialise(timed_listens(listens))
+    # Both halves start from this one shuffle, so the listens are scanned and parsed once.
+    known = timed_listens(listens).where("user_id IS NOT NULL AND track_id IS NOT NULL")
+    timed = known.groupBy(*known.columns).agg(F.count("*").alias("copies"))
     band = band_number(F.col("user_age"), AGE_EDGES)
     users = listeners.groupBy("user_id").agg(
         F.count("*").alias("exports"),
         *[F.count_if(band == number).alias(name) for number, name in enumerate(AGE_BANDS)],
     )
-    of_known_tracks = lookup(timed, listings_by(songs).select("track_id", "listings"), "track_id")
-    by_known_users = lookup(timed, users.select("user_id", "exports"), "user_id")
+    of_known_tracks = lookup(timed, listings_by(songs).select("track_id", "listings"), "track_id", sampled=listens)
+    by_known_users = lookup(timed, users.select("user_id", "exports"), "user_id", sampled=listens)
     audience = _hourly_audience(of_known_tracks, users)
     repertoire = _hourly_repertoire(by_known_users, listings_by(songs, "artists"))
     return audience.join(repertoire, HOUR_KEY).select(*as_struct(REPORT_SCHEMAS["hourly"]).names)
@@ -104,7 +106,7 @@ def hourly_kpis(listens: DataFrame, songs: DataFrame, listeners: DataFrame) -> D
 
 def _hourly_audience(listens: DataFrame, users: DataFrame) -> DataFrame:
     per_user = listens.groupBy(*HOUR_KEY, "user_id").agg(
-        F.count_distinct("time").alias("sessions"), F.sum("listings").alias("listens")
+        F.count_distinct("time").alias("sessions"), F.sum(F.col("listings") * F.col("copies")).alias("listens")
     )
     by_band = F.array(*[F.sum(F.col("listens") * F.col(name)) for name in AGE_BANDS])
     leader = F.get(F.lit(list(AGE_BANDS)), F.array_position(by_band, F.array_max(by_band)).cast("int") - 1)
@@ -120,7 +122,7 @@ def _hourly_audience(listens: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _hourly_repertoire(listens: DataFrame, credits: DataFrame) -> DataFrame:
-    per_track = listens.groupBy(*HOUR_KEY, "track_id").agg(F.sum("exports").alias("plays"))
+    per_track = listens.groupBy(*HOUR_KEY, "track_id").agg(F.sum(F.col("exports") * F.col("copies")).alias("plays"))
     # A track credited to several artists is still one track, so only its first credit counts it.
     first_credits = credits.groupBy("track_id").agg(F.min("artists").alias("first_credit"))
     marked = lookup(credits, first_credits, "track_id").select(
