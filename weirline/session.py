@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams and repeated loads cycle through more generated classes than the default hundred.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Jobs name their files one by one, and by default Spark would start a task to look up each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
