@@ -69,9 +69,7 @@ def _groups_of_sets(
 ) -> DataFrame:
     """The ``group`` of each distinct set by its ``digest``. The smallest document with a set stands for it."""
     distinct = materialise(summaries.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
-    shared = shared_shingles(texts, width, summaries.agg(F.sum("size")).first()[0] or 0)
-    can_link = 100 * F.size("shingles").cast("bigint") >= percent * F.col("size")
-    sets = materialise(shared.join(distinct.drop("digest"), "doc_id").where(can_link))
+    sets = materialise(shared_shingles(texts, distinct, width, summaries.agg(F.sum("size")).first()[0] or 0, percent))
     groups = _linked_groups(_index(sets, percent, class_limits), sets, percent)
     return _with_group(distinct, groups).select("digest", "group")
 

@@ -6,8 +6,6 @@ have been counted.
 """
 
 from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -73,12 +71,15 @@ def _hot_shingles(texts: DataFrame, width: int, total_shingles: int) -> pd.Serie
     return pd.Series(hot["holders"].to_numpy(), hot["shingle"].to_numpy().view(np.uint64))
 
 
-def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """Per document the ``shingles`` that another one has too, and for each a count of its ``holders``.
+def shared_shingles(texts: DataFrame, sizes: DataFrame, width: int, total_shingles: int, percent: int) -> DataFrame:
+    """For the documents in ``sizes``, the ``shingles`` that another one has too, and a count of their ``holders``.
 
-    Shingles travel packed to buckets of bounded size, where they are counted. Hot ones were counted
-    before and are salted over all buckets. Equal sets in one block count once, under their smallest id,
-    so a count is at least 2 and the same for all holders, but may fall short of the documents that have it.
+    Documents that share less than ``percent`` of their ``size`` are left out.
+
+    Shingles travel packed to buckets of bounded size, where they are counted, and the shared ones travel on
+    to their document's bucket. Hot ones were counted before and are salted over all buckets. Equal sets in
+    one block count once, under their smallest id, so a count is at least 2 and the same for all holders, but
+    may fall short of the documents that have the shingle.
     """
     spark = texts.sparkSession
     buckets = max(shuffle_partitions(spark), -(-total_shingles // SHINGLES_PER_BUCKET))
@@ -89,54 +90,57 @@ def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFr
         owners, routes = ids[sets.rows], sets.values.copy()
         is_hot = hot.value.index.get_indexer(sets.values) >= 0
         routes[is_hot] = mix(routes[is_hot] + owners[is_hot].view(np.uint64))
-        return _parcels(routes, buckets, sets.values, owners)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shingles, owners in _unpacked(batches, columns=1):
-            codes, distinct = pd.factorize(shingles)
-            counts, places = np.bincount(codes), hot.value.index.get_indexer(distinct)
-            counts[places >= 0] = hot.value.to_numpy()[places[places >= 0]]
-            shared = np.flatnonzero(counts[codes] > 1)
-            homes = mix(owners[shared].view(np.uint64))
-            yield _parcels(homes, buckets, shingles[shared], owners[shared], counts[codes[shared]])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shingles, owners, holders in _unpacked(batches, columns=2):
-            order = np.argsort(owners)
-            bounds = run_offsets(owners[order])
-            yield {
-                "doc_id": owners[order[bounds[:-1]]],
-                "shingles": Ragged(shingles[order], bounds).to_lists(),
-                "holders": Ragged(holders[order], bounds).to_lists(),
-            }
-
-    by_shingle = _delivered(map_texts(texts, post, _PARCELS, _BLOCK_BYTES))
-    by_owner = _delivered(map_partitions(by_shingle, count, _PARCELS))
-    return map_partitions(by_owner, gather, "doc_id bigint, shingles array<bigint>, holders array<bigint>")
-
-
-def _parcels(routes: np.ndarray, buckets: int, shingles: np.ndarray, *details: np.ndarray) -> Columns:
-    """One row for each bucket that the routes lead to, with its shingles and their compressed details."""
-    targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    bounds = run_offsets(targets[order])
+        return _parcels(routes % np.uint64(buckets), sets.values, owners)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        shingles, owners = _unpacked(parcels, details=1)
+        codes, distinct = pd.factorize(shingles)
+        counts, places = np.bincount(codes), hot.value.index.get_indexer(distinct)
+        counts[places >= 0] = hot.value.to_numpy()[places[places >= 0]]
+        shared = np.flatnonzero(counts[codes] > 1)
+        onward = _parcels(_homes(owners[shared], buckets), shingles[shared], owners[shared], counts[codes[shared]])
+        return pa.table(onward, parcels.schema)
+
+    def sizes_by_home(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for ids, counts in (batch.columns for batch in batches):
+            yield {"bucket": _homes(ids.to_numpy(), buckets), "doc_id": ids, "size": counts}
+
+    counted = map_texts(texts, post, _PARCELS, _BLOCK_BYTES).groupBy("bucket").applyInArrow(count, _PARCELS)
+    homes = map_partitions(sizes.select("doc_id", "size"), sizes_by_home, "bucket bigint, doc_id bigint, size bigint")
+    return counted.groupBy("bucket").cogroup(homes.groupBy("bucket")).applyInArrow(
+        lambda parcels, documents: _gathered(parcels, documents, percent),
+        "doc_id bigint, size bigint, shingles array<bigint>, holders array<bigint>",
+    )
+
+
+def _homes(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
+
+
+def _parcels(buckets: np.ndarray, shingles: np.ndarray, *details: np.ndarray) -> Columns:
+    """One row for each of the shingles' buckets, with its shingles and their compressed details."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    bounds = run_offsets(buckets[order])
     return {
-        "bucket": targets[order[bounds[:-1]]].astype(np.int64),
+        "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
         "shingles": Ragged(shingles[order], bounds).to_bytes(),
         "details": list(map(zstandard.ZstdCompressor(1).compress, Ragged(np.column_stack(details)[order], bounds))),
     }
 
 
-def _delivered(parcels: DataFrame) -> DataFrame:
-    return parcels.repartition("bucket").sortWithinPartitions("bucket")
+def _unpacked(parcels: pa.Table, details: int) -> tuple[np.ndarray, ...]:
+    """The shingles of some parcels, followed by each column of their details."""
+    columns = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["details"].to_pylist()))
+    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint64)
+    return shingles, *np.frombuffer(columns, np.int64).reshape(-1, details).T
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The shingles of one bucket after another, followed by each column of their details."""
-    parcels = chain.from_iterable(zip(batch["bucket"].to_numpy(), *batch.columns[1:]) for batch in batches)
-    unpack = zstandard.ZstdDecompressor().decompress
-    for _, bucket in groupby(parcels, itemgetter(0)):
-        _, packed_shingles, packed_details = zip(*bucket)
-        shingles = np.frombuffer(b"".join(part.as_buffer() for part in packed_shingles), np.uint64)
-        details = np.frombuffer(b"".join(unpack(part.as_buffer()) for part in packed_details), np.int64)
-        yield shingles, *details.reshape(-1, columns).T
+def _gathered(parcels: pa.Table, documents: pa.Table, percent: int) -> pa.Table:
+    shingles, owners, holders = _unpacked(parcels, details=2)
+    order, ids = np.argsort(owners), documents["doc_id"].to_numpy()
+    starts, ends = (np.searchsorted(owners, ids, side, order) for side in ("left", "right"))
+    kept = np.flatnonzero(100 * (ends - starts) >= percent * documents["size"].to_numpy())
+    lengths = (ends - starts)[kept]
+    places = Ragged(order[ranges(starts[kept], lengths)], offsets_of(lengths))
+    lists = [places.with_values(column[places.values]).to_lists() for column in (shingles, holders)]
+    return pa.table([ids[kept], documents["size"].take(kept), *lists], ["doc_id", "size", "shingles", "holders"])
