@@ -23,6 +23,7 @@ from weirline.session import shuffle_partitions
 from weirline.sources.scratch import materialise
 
 CAPACITY = 2048
+_PIECES_PER_SALT = 64
 
 
 class Pattern(NamedTuple):
@@ -118,7 +119,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, a ``start`` and a ``length``.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. No pieces give no rows.
-    Pieces of one length are ranked under many salts, so a common length weighs on no single task.
+    The pieces of a common length are ranked under many salts, so that it weighs on no single task.
     """
     spark = pieces.sparkSession
     stored = materialise(pieces.drop("sequence_id", "offset"))
@@ -127,7 +128,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
     slots = spark.createDataFrame(_slots(minimum_slack_patterns(histogram, capacity)))
 
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(4 * shuffle_partitions(spark)))
+    most_salts = 4 * shuffle_partitions(spark)
+    salts = [min(1 + histogram.get(length, 0) // _PIECES_PER_SALT, most_salts) for length in range(capacity + 1)]
+    own_salts = F.from_json(F.lit(str(salts)), "array<int>")[F.col("length").cast("int")]
+    salt = F.pmod(F.xxhash64("doc_id", "start"), own_salts)
     salted = stored.select(F.struct("*").alias("piece"), "length", salt.alias("salt"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     bases = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("base"))
