@@ -41,7 +41,7 @@ class TreeLimits:
 
 
 # The depths at which the error on held-out subscribers levelled off.
-CLASS_LIMITS, REGRESSION_LIMITS = TreeLimits(depth=11, leaf_rows=20), TreeLimits(depth=12, leaf_rows=2)
+CLASS_LIMITS, REGRESSION_LIMITS = TreeLimits(depth=11, leaf_rows=20), TreeLimits(depth=10, leaf_rows=2)
 
 
 @dataclass(frozen=True)
