@@ -13,6 +13,7 @@ from weirline.sources.scratch import materialise, materialise_result
 
 # A task merges this many edges at a time.
 EDGES_PER_FOREST = 1 << 20
+_TREES = "node bigint, root bigint"
 
 
 def connected_components(edges: DataFrame, edges_per_forest: int = EDGES_PER_FOREST) -> DataFrame:
@@ -31,7 +32,7 @@ def _roots(edges: DataFrame, edges_per_forest: int, depth: int) -> DataFrame:
 
     Tasks merge the edges they hold into trees. A node in several trees links their roots, which gives a
     smaller graph. Roots are picked by a new random order at each depth, so a long chain loses a fixed
-    share of its nodes every time, whatever its ids.
+    share of its nodes every time, whatever its ids. It ends when the edges that are left make one forest.
     """
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -43,15 +44,15 @@ def _roots(edges: DataFrame, edges_per_forest: int, depth: int) -> DataFrame:
                 held = held[:, edges_per_forest:]
         yield _forest(held, depth)
 
+    if edges.count() <= edges_per_forest:
+        return map_partitions(edges.select("a", "b").coalesce(1), forests, _TREES)
     # Rebalancing brings a node's edges together, and splits them again where they are too many.
     grouped = edges.select("a", "b").hint("rebalance", "a").sortWithinPartitions("a")
-    trees = materialise(map_partitions(grouped, forests, "node bigint, root bigint"))
+    trees = materialise(map_partitions(grouped, forests, _TREES))
     chosen = materialise(trees.groupBy("node").agg(F.min("root").alias("chosen")))
     bridges = trees.join(chosen, "node").where("root != chosen").selectExpr("root AS a", "chosen AS b")
-    bridges = materialise(bridges.distinct())
-    if bridges.isEmpty():
-        return chosen.withColumnRenamed("chosen", "root")
-    above = materialise(_roots(bridges, edges_per_forest, depth + 1)).withColumnRenamed("node", "chosen")
+    above = _roots(materialise(bridges.distinct()), edges_per_forest, depth + 1)
+    above = materialise(above.withColumnRenamed("node", "chosen"))
     return chosen.join(above, "chosen", "left").select("node", F.coalesce("root", "chosen").alias("root"))
 
 
