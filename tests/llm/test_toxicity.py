@@ -54,6 +54,19 @@ def test_flags_become_grades_and_one_term_in_a_long_text_is_found(spark):
     assert kept.columns == others.columns and kept.count() == len(ODD_TEXTS) + 2
 
 
+def test_new_inflections_are_caught_and_harmless_words_that_begin_alike_are_spared(spark):
+    rng = random.Random(2)
+    harmless = ["grob", "grobnikum", "blörgel"]
+    inflected = [f"{stem}{ending}{at}" for stem in ("grobnik", "blörg") for ending in "aeiy" for at in range(10)]
+    clean = [with_words(rng, harmless if at % 2 else []) for at in range(320)]
+    texts = [*(with_words(rng, [word]) for word in inflected), *clean]
+    labels = table(spark, [(at, int(at < len(inflected))) for at in range(len(texts))], LABELS)
+    model = fit_severity_model(documents(spark, enumerate(texts)), labels)
+
+    unseen = [with_words(rng, words) for words in (["Grobnikoss"], ["blörgs"], harmless, [])]
+    assert (model.exceedance(pa.array(unseen))[:, 0] > 0.5).tolist() == [True, True, False, False]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_severity_model(documents(spark, []), table(spark, [], LABELS))
     assert model.drop_toxic(documents(spark, [(1, "grobnik")])).count() == 1

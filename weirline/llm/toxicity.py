@@ -3,10 +3,13 @@
 The terms that a text uses add up to one score. The probability of a grade above ``g`` is the sigmoid of
 that score less the ``g``-th of several ordered thresholds, so all grades share the same weights. A term
 counts by its presence, and is not diluted by the length of the text around it.
+
+A term that no clean training text uses is also judged by its stems. That catches inflections which the
+labels never showed, and spares the harmless words that merely begin like an abusive one.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,44 +23,60 @@ from weirline.llm.features import SparseRows
 from weirline.llm.fitting import Loss, SampleBound, fit_linear, known_labels, sample_texts, sigmoid
 from weirline.llm.tasks import Columns, map_texts, measure_text
 from weirline.llm.words import runs_of, terminated_bytes
-from weirline.sources.scratch import scratch_scope
+from weirline.sources.scratch import materialise, scratch_scope
 
 SAMPLE_BOUND = SampleBound(rows=16_000, text_bytes=64 << 20)
 # From so many different abusive terms on, a flagged text has grade 2 and grade 3.
 TERMS_BY_GRADE = (2, 4)
 # The likelihood-ratio statistic from which a term counts as linked with the labels: p < 0.001.
 _SIGNIFICANT = 10.83
-# Inflections of a word begin alike, so its first bytes stand for its stem.
-STEM_BYTES = 5
-_STEM_BITS = np.int64(-1 << 32)
+# Inflections of a word begin alike, so its first three to eight bytes stand for its stems.
+STEM_BYTES = range(3, 9)
+_STEM_MASKS = np.array([(1 << 8 * size) - 1 for size in STEM_BYTES], np.uint64).view(np.int64)
+_LAST_BYTE_MASKS = np.array([0xFF << 8 * (size - 1) for size in STEM_BYTES], np.uint64).view(np.int64)
+_FEATURES_PER_TERM = 1 + len(STEM_BYTES)
 _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    """Each text's distinct words in lower case, where ASCII punctuation divides words as white space does.
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The hash and the first bytes of each distinct term, and for each text the places of those that it uses.
 
-    A term's upper 32 bits are a hash of its stem, and the lower ones of the whole word.
+    Terms are words in lower case, where ASCII punctuation divides words as white space does.
     """
     content = terminated_bytes(pc.utf8_lower(texts))
     words = runs_of(content, _IN_TERM.take(content.values))
-    stems = replace(words, ends=np.minimum(words.ends, words.starts.values + STEM_BYTES))
-    whole, stem = (spans.hashes().values.view(np.int64) for spans in (words, stems))
-    return words.starts.with_values(stem & _STEM_BITS | whole & ~_STEM_BITS).tally()[0]
+    places, terms = pd.factorize(words.hashes().values.view(np.int64))
+    heads = np.empty(len(terms), np.int64)
+    heads[places] = words.heads().view(np.int64)
+    return terms, heads, words.starts.with_values(places).tally()[0]
 
 
-def _with_stems(terms: Ragged) -> Ragged:
-    return Ragged(np.column_stack([terms.values, terms.values & _STEM_BITS]).ravel(), 2 * terms.offsets)
+@dataclass(frozen=True)
+class Vocabulary:
+    """The terms and stems that are ``features``, and how many clean training texts use each term with such a stem."""
 
+    features: pd.Index
+    clean_users: pd.Series
 
-def _columns(terms: Ragged, vocabulary: pd.Index) -> np.ndarray:
-    """For each term its own place in the vocabulary and that of its stem, with -1 for none."""
-    return vocabulary.get_indexer(_with_stems(terms).values).reshape(-1, 2)
+    def columns(self, texts: pa.Array, counted: np.ndarray | bool = False) -> Ragged:
+        """For each text's known terms, the columns of the term and of its stems in a row, with -1 for none.
 
+        ``counted`` marks the texts that are among the clean users. They do not vouch for their own terms,
+        so that the model learns from them what it will see of a new text.
+        """
+        terms, heads, uses = _terms(texts)
+        stems = np.where(heads[:, None] & _LAST_BYTE_MASKS, heads[:, None] & _STEM_MASKS, 0)
+        columns = self.features.get_indexer(np.column_stack([terms, stems]).ravel()).reshape(-1, _FEATURES_PER_TERM)
+        known = uses.where((columns >= 0).any(axis=1)[uses.values])
+        clean_users = self.clean_users.reindex(terms[known.values], fill_value=0).to_numpy()
+        columns = columns[known.values].astype(np.int32)
+        columns[clean_users > np.broadcast_to(counted, len(texts))[known.rows], 1:] = -1
+        return Ragged(columns.ravel(), _FEATURES_PER_TERM * known.offsets)
 
-def _in_vocabulary(terms: Ragged, vocabulary: pd.Index) -> SparseRows:
+
+def _feature_counts(columns: Ragged) -> SparseRows:
     """A feature of 1 for each known term, and for each known stem the number of terms that have it."""
-    columns = _columns(terms, vocabulary).ravel()
-    distinct, counts = Ragged(columns, 2 * terms.offsets).where(columns >= 0).tally()
+    distinct, counts = columns.where(columns.values >= 0).tally()
     return SparseRows(distinct, counts.astype(np.float32))
 
 
@@ -65,13 +84,13 @@ def _in_vocabulary(terms: Ragged, vocabulary: pd.Index) -> SparseRows:
 class SeverityModel:
     """A weight for each term and stem of the ``vocabulary``, and a threshold between each two grades."""
 
-    vocabulary: pd.Index
+    vocabulary: Vocabulary
     weights: np.ndarray
     thresholds: np.ndarray
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """For each text the probabilities that its grade is above 0, above 1 and so on."""
-        return sigmoid(_in_vocabulary(_terms(texts), self.vocabulary).dot(self.weights)[:, None] - self.thresholds)
+        return sigmoid(_feature_counts(self.vocabulary.columns(texts)).dot(self.weights)[:, None] - self.thresholds)
 
     def severity(self, text: Column) -> Column:
         """A struct of ``expected_severity``, the median ``grade``, ``toxic_probability`` and ``toxic``.
@@ -116,44 +135,63 @@ def fit_severity_model(
     Null and negative labels are none. Without a flagged text the model finds nothing toxic.
     """
     sample = sample_texts(docs, known_labels(labels, label).where("label >= 0"), bound)
-    vocabulary = _telling_features(sample)
+    vocabulary = _learn_vocabulary(sample)
 
     def known_terms(block: pa.RecordBatch) -> Columns:
-        terms = _terms(block["text"])
-        known = terms.where(_columns(terms, vocabulary).max(axis=1) >= 0)
-        return {"turn": block["turn"], "label": block["label"], "terms": known.to_lists()}
-
-    table = map_texts(sample, known_terms, "turn double, label int, terms array<bigint>").toArrow().sort_by("turn")
-    terms, grades = Ragged.from_lists(table["terms"].combine_chunks()), table["label"].to_numpy()
-    rows = _in_vocabulary(terms, vocabulary)
-    weights, thresholds = fit_ordinal(rows, len(vocabulary), grades, penalty)
+        columns = vocabulary.columns(block["text"], counted=block["label"].to_numpy() == 0)
+        return {"turn": block["turn"], "label": block["label"], "columns": columns.to_lists()}
+
+    table = map_texts(sample, known_terms, "turn double, label int, columns array<int>").toArrow().sort_by("turn")
+    columns, grades = Ragged.from_lists(table["columns"].combine_chunks()), table["label"].to_numpy()
+    rows, width = _feature_counts(columns), len(vocabulary.features)
+    weights, thresholds = fit_ordinal(rows, width, grades, penalty)
     if grades.max(initial=0) == 1 and terms_by_grade:
-        term_weights = np.append(weights, 0)[_columns(terms, vocabulary)].sum(axis=1)
+        term_weights = np.append(weights, 0)[columns.values].reshape(-1, _FEATURES_PER_TERM).sum(axis=1)
+        terms = Ragged(term_weights, columns.offsets // _FEATURES_PER_TERM)
         abusive_terms = terms.sums(term_weights >= thresholds[0] / 3)
         grades = grades * (1 + np.searchsorted(terms_by_grade, abusive_terms, side="right"))
-        weights, thresholds = fit_ordinal(rows, len(vocabulary), grades, penalty)
+        weights, thresholds = fit_ordinal(rows, width, grades, penalty)
     return SeverityModel(vocabulary, weights, thresholds)
 
 
-def _telling_features(sample: DataFrame) -> pd.Index:
+def _learn_vocabulary(sample: DataFrame) -> Vocabulary:
     """The terms and stems that flagged texts use significantly more often than the sample as a whole."""
 
     def count_users(block: pa.RecordBatch) -> Columns:
-        features, _ = _with_stems(_terms(block["text"])).tally()
-        codes, distinct = pd.factorize(features.values)
-        flagged = np.bincount(codes[block["label"].to_numpy()[features.rows] > 0], minlength=len(distinct))
-        return {"feature": distinct, "users": np.bincount(codes), "flagged": flagged}
+        terms, heads, uses = _terms(block["text"])
+        is_flagged = block["label"].to_numpy()[uses.rows] > 0
+        flagged, clean = (np.bincount(uses.values[side], minlength=len(terms)) for side in (is_flagged, ~is_flagged))
+        return {"term": terms, "head": heads, "flagged": flagged, "clean": clean}
+
+    users = [F.sum(side).alias(side) for side in ("flagged", "clean")]
+    partial_counts = map_texts(sample, count_users, "term bigint, head bigint, flagged bigint, clean bigint", 4 << 20)
+    terms = materialise(partial_counts.groupBy("term", "head").agg(*users))
+    head, masks = F.col("head"), zip(_STEM_MASKS.tolist(), _LAST_BYTE_MASKS.tolist())
+    own_stems = [F.when(head.bitwiseAND(last) != 0, head.bitwiseAND(stem)) for stem, last in masks]
+    stemmed = terms.withColumn("feature", F.explode(F.array(*own_stems))).dropna()
+    # A text shows a term's stems only if no other text that is clean uses the term.
+    shown = stemmed.where("clean <= 1").withColumn("flagged", F.expr("if(clean = 0, flagged, 0)"))
+    counts = shown.groupBy("feature").agg(*users).union(terms.select("term", "flagged", "clean"))
+
+    flagged_share = sample.agg(F.avg(F.sign("label"))).first()[0] or 0.0
+    features = materialise(counts.where(_is_telling(flagged_share)).select("feature"))
+    harmless = stemmed.where("clean > 0").join(features, "feature").select("term", "clean").distinct().toArrow()
+    return Vocabulary(
+        pd.Index(np.unique(features.toArrow()["feature"].to_numpy())),
+        pd.Series(harmless["clean"].to_numpy(), harmless["term"].to_numpy()),
+    )
+
+
+def _is_telling(flagged_share: float) -> Column:
+    """Whether the ``flagged`` users of a feature, against its ``clean`` ones, significantly exceed this share."""
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.zeroifnull(2 * seen * F.log(F.try_divide(seen, expected)))
 
-    partial_counts = map_texts(sample, count_users, "feature bigint, users bigint, flagged bigint", 4 << 20)
-    counts = partial_counts.groupBy("feature").agg(F.sum("users").alias("users"), F.sum("flagged").alias("flagged"))
-    users, flagged = F.col("users"), F.col("flagged")
-    expected = users * (sample.agg(F.avg(F.sign("label"))).first()[0] or 0.0)
-    statistic = surprise(flagged, expected) + surprise(users - flagged, users - expected)
-    telling = counts.where((flagged > expected) & (statistic >= _SIGNIFICANT)).select("feature")
-    return pd.Index(np.sort(telling.toArrow()["feature"].to_numpy()))
+    flagged, clean = F.col("flagged"), F.col("clean")
+    expected = (flagged + clean) * flagged_share
+    statistic = surprise(flagged, expected) + surprise(clean, flagged + clean - expected)
+    return (flagged > expected) & (statistic >= _SIGNIFICANT)
 
 
 def fit_ordinal(rows: SparseRows, width: int, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Words, lines and n-grams of a block of texts, as 64-bit hashes."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,27 @@ class Spans:
     starts: Ragged
     ends: np.ndarray
 
+    @cached_property
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each place on, as a little-endian number."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each span as a little-endian number, with zeros after a shorter one."""
+        starts = self.starts.values
+        return self._eights[starts] & _FIRST_BYTES[np.minimum(self.ends - starts, 8)]
+
     def hashes(self) -> Ragged:
         """A hash of all bytes of each span, taken eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         starts, sizes = self.starts.values, self.ends - self.starts.values
-        hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.view(np.uint64) * GOLDEN
+        hashes = mix(self.heads()) + sizes.view(np.uint64) * GOLDEN
 
         long = np.flatnonzero(sizes > 8)
         further = (sizes[long] - 1) // 8
         steps = ranges(1, further)
         at = np.repeat(starts[long], further) + 8 * steps
-        parts = eights[at] & _FIRST_BYTES[np.minimum(np.repeat(self.ends[long], further) - at, 8)]
+        parts = self._eights[at] & _FIRST_BYTES[np.minimum(np.repeat(self.ends[long], further) - at, 8)]
         hashes[long] += np.add.reduceat(mix(parts + steps.view(np.uint64) * GOLDEN), offsets_of(further)[:-1])
         return self.starts.with_values(mix(hashes))
 
