@@ -11,7 +11,7 @@ from tests.llm.samples import ODD_TEXTS, documents, long_text, prose, words_in
 from tests.support import rows_of, table
 from weirline.llm import jaccard
 from weirline.llm.components import connected_components
-from weirline.llm.jaccard import drop_near_duplicates, similarity_groups
+from weirline.llm.jaccard import drop_near_duplicates, similarity_groups, similarity_join
 from weirline.llm.signatures import prefix_signatures
 
 
@@ -24,16 +24,24 @@ def smallest_reachable(nodes, links) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-def groups_by_all_pairs(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple]:
+def sets_by_hand(texts: dict[int, str | None], width: int = 5) -> dict[int, set]:
     worded = {doc_id: words_in(text, lower=True) for doc_id, text in texts.items()}
-    sets = {
+    return {
         doc_id: {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for doc_id, words in worded.items()
     }
-    pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
+
+
+def links_by_all_pairs(sets: dict[int, set], percent: int = 80) -> list[tuple[int, int]]:
+    pairs = combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
-    links = [(a, b) for a, b, common in overlaps if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)]
-    return sorted((doc_id, len(sets[doc_id]), group) for doc_id, group in smallest_reachable(sets, links).items())
+    return [(a, b) for a, b, common in overlaps if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)]
+
+
+def groups_by_all_pairs(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple]:
+    sets = sets_by_hand(texts, width)
+    groups = smallest_reachable(sets, links_by_all_pairs(sets, percent))
+    return sorted((doc_id, len(sets[doc_id]), group) for doc_id, group in groups.items())
 
 
 def mutated(rng: random.Random, text: str, changes: int) -> str:
@@ -94,6 +102,26 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert rows_of(similarity_groups(documents(spark, by_id.items()))) == groups_by_all_pairs(by_id)
 
 
+def test_links_and_their_counts_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 16)
+    rng = random.Random(5)
+    base, story = prose(rng, 120), prose(rng, 200).split()
+    near = [mutated(rng, base, rng.randint(1, 3)) for _ in range(90)]
+    windows = [" ".join(story[at : at + 60]) for at in range(0, 100, 5)]
+    texts = [*ODD_TEXTS * 2, *near, *near[:10], *[base] * 20, *windows, "a b c d e f g h", "a b c d e f g h i"]
+    by_id = dict(zip(rng.sample(range(-500, 2000), len(texts)), texts))
+    sets = sets_by_hand(by_id)
+    first = {a: min(b for b in sets if sets[b] == sets[a]) if sets[a] else a for a in sets}
+    links = links_by_all_pairs(sets)
+    degrees = Counter(end for link in links for end in link)
+
+    join = similarity_join(documents(spark, [*by_id.items(), *by_id.items(), (None, base)]))
+    assert rows_of(join.links) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links if (first[a], first[b]) == (a, b)
+    ]
+    assert rows_of(join.link_counts()) == [(a, len(sets[a]), first[a], degrees[a]) for a in sorted(sets)]
+
+
 def test_other_settings_and_further_pivots_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "PAIRS_PER_ENTRY", 0)
     rng = random.Random(2)
@@ -125,5 +153,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept.select("doc_id", "text")) == [(None, text), (3, text), (7, None), (8, None)]
 
 
-def test_no_documents_give_no_groups(spark):
+def test_no_documents_give_no_groups_and_no_links(spark):
     assert rows_of(similarity_groups(documents(spark, []))) == []
+    join = similarity_join(documents(spark, []))
+    assert rows_of(join.links) == rows_of(join.link_counts()) == []

@@ -7,6 +7,7 @@ from weirline.llm import jobs, reports
 
 COMMANDS = [
     jobs.deduplicate,
+    jobs.link_similar,
     jobs.fingerprint,
     jobs.encode,
     jobs.pack_sequences,

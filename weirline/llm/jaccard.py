@@ -1,12 +1,14 @@
 """An exact Jaccard join of documents on word shingles, and the groups that its links make.
 
 Documents with equal sets are merged first. The others meet in the buckets of their prefix signatures,
-and every link is verified on the whole sets. A bucket of near copies is never expanded into all its
-pairs. Its members are compared with one pivot, which joins most of them into a group. After that only
-pairs from different groups can change the result, and all of those are verified.
+and every link is verified on the whole sets. For the groups, a bucket of near copies is never expanded into
+all its pairs. Its members are compared with one pivot, which joins most of them into a group. After that only
+pairs from different groups can change the result, and all of those are verified. Where the links
+themselves are wanted, ``similarity_join`` lists those between different sets.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -31,6 +33,50 @@ PAIRS_PER_ENTRY = 16
 TILE = 256
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All links of some documents, without expanding those with equal sets into pairs.
+
+    ``members`` gives each ``doc_id`` its ``n_shingles`` and its ``representative``, the smallest document with
+    the same set. ``links`` has each pair of representatives ``a < b`` that link, with their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``, the number of other documents that each one links with."""
+        copies = materialise(self.members.groupBy("representative").agg(F.count("*").alias("copies")))
+        ends = self.links.select("a", "b").union(self.links.select("b", "a")).toDF("owner", "representative")
+        partners = ends.join(copies, "representative").select("owner", "copies")
+        counts = copies.selectExpr("representative", "copies - 1 AS others").union(partners)
+        totals = materialise(counts.groupBy("representative").agg(F.sum("others").alias("n_links")))
+        return self.members.join(totals, "representative").select(*self.members.columns, "n_links")
+
+
+def similarity_join(
+    docs: DataFrame, *, width: int = 5, percent: int = 80, class_limits: Sequence[int] = CLASS_LIMITS
+) -> SimilarityJoin:
+    """Every link between different sets, with rows and links as in ``similarity_groups``.
+
+    A document without shingles represents itself. Buckets are compared in tiles, so none falls to one task, but
+    ``n`` different near copies of a text do have ``n * (n - 1) / 2`` links. Their groups cost far less.
+    """
+    texts, summaries = _texts_and_summaries(docs, width, percent)
+    distinct = _distinct_sets(summaries)
+
+    def links() -> DataFrame:
+        sets = _shared_sets(texts, summaries, distinct, width, percent)
+        entries = _index(sets, percent, class_limits).withColumn("group", F.col("doc_id"))
+        pairs = _open_pairs(materialise(entries.join(materialise(_mixed_buckets(entries)), "signature")))
+        return _similar(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), sets, percent)
+
+    members = summaries.join(distinct.selectExpr("digest", "doc_id AS first"), "digest", "left").selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS representative"
+    )
+    return SimilarityJoin(members, materialise_result(docs.sparkSession, links))
+
+
 def similarity_groups(
     docs: DataFrame, *, width: int = 5, percent: int = 80, class_limits: Sequence[int] = CLASS_LIMITS
 ) -> DataFrame:
@@ -41,10 +87,7 @@ def similarity_groups(
     shingle; a null or wordless one has none and links with nothing. Of rows that share a ``doc_id`` the
     greatest text counts, and rows without one give no row. ``class_limits`` changes only the cost.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    texts = keyed_texts(docs)
-    summaries = materialise(set_summaries(texts, width))
+    texts, summaries = _texts_and_summaries(docs, width, percent)
     # Every step on the way ends in a stored table, so its shuffle files can go as soon as it has ended.
     with overriding(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         grouping = partial(_groups_of_sets, texts, summaries, width, percent, class_limits)
@@ -64,12 +107,28 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
+def _texts_and_summaries(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    texts = keyed_texts(docs)
+    return texts, materialise(set_summaries(texts, width))
+
+
+def _distinct_sets(summaries: DataFrame) -> DataFrame:
+    """Each set that is not empty, under the smallest document that has it."""
+    return materialise(summaries.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
+
+
+def _shared_sets(texts: DataFrame, summaries: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
+    return materialise(shared_shingles(texts, distinct, width, summaries.agg(F.sum("size")).first()[0] or 0, percent))
+
+
 def _groups_of_sets(
     texts: DataFrame, summaries: DataFrame, width: int, percent: int, class_limits: Sequence[int]
 ) -> DataFrame:
-    """The ``group`` of each distinct set by its ``digest``. The smallest document with a set stands for it."""
-    distinct = materialise(summaries.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
-    sets = materialise(shared_shingles(texts, distinct, width, summaries.agg(F.sum("size")).first()[0] or 0, percent))
+    """The ``group`` of each distinct set by its ``digest``."""
+    distinct = _distinct_sets(summaries)
+    sets = _shared_sets(texts, summaries, distinct, width, percent)
     groups = _linked_groups(_index(sets, percent, class_limits), sets, percent)
     return _with_group(distinct, groups).select("digest", "group")
 
@@ -170,14 +229,18 @@ def _open_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold. Shingles that no other document has count only in the sizes."""
     joined = materialise(pairs.distinct())
     for end in "ab":
         joined = joined.join(sets.selectExpr(f"doc_id AS {end}", f"size AS {end}_size", f"shingles AS {end}_set"), end)
     common = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
-    links = joined.where(100 * common >= percent * (F.col("a_size") + F.col("b_size") - common))
-    return materialise(links.select("a", "b"))
+    either = F.col("a_size") + F.col("b_size") - common
+    return joined.where(100 * common >= percent * either).select("a", "b", (common / either).alias("similarity"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return materialise(_similar(pairs, sets, percent).select("a", "b"))
 
 
 def _joined_by(groups: DataFrame, links: DataFrame) -> DataFrame:

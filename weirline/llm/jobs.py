@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.llm.bpe import encode_texts
-from weirline.llm.jaccard import drop_near_duplicates
+from weirline.llm.jaccard import drop_near_duplicates, similarity_join
 from weirline.llm.packing import CAPACITY, assemble_sequences, cut_documents, place_pieces
 from weirline.llm.token_store import write_token_store
 from weirline.llm.warc import write_archive
@@ -16,6 +16,13 @@ def deduplicate(spark: SparkSession, documents: str, width: int = 5, percent: in
     return drop_near_duplicates(spark.read.parquet(documents), width=width, percent=percent)
 
 
+def link_similar(spark: SparkSession, documents: str, output: str, width: int = 5, percent: int = 80) -> None:
+    """Write to a new folder the ``links`` between different texts, and the ``members`` with their numbers of links."""
+    join = similarity_join(spark.read.parquet(documents), width=width, percent=percent)
+    join.links.write.parquet(f"{output}/links")
+    join.link_counts().write.parquet(f"{output}/members")
+
+
 def fingerprint(spark: SparkSession, documents: str, k: int = Winnowing.k, window: int = Winnowing.window) -> DataFrame:
     """The winnowed marks of every row, each with its position and hash. Null and repeated ids stay as they are."""
     marks = Winnowing(k, window).fingerprint(F.col("text"))
