@@ -1,5 +1,6 @@
 import json
 import os
+from contextlib import nullcontext
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -17,6 +18,7 @@ from weirline.plans.quality.tables import inspect_csv
 from weirline.session import run_together
 from weirline.sources import csv_files, landing, tables, updates
 from weirline.sources.csv_files import CsvFiles, write_csv
+from weirline.sources.database import STAGING_ATTEMPTS, Database
 from weirline.sources.files import list_files, move, move_files, write_note
 from weirline.sources.line_files import read_lines
 from weirline.sources.registry import read_dataset
@@ -242,6 +244,24 @@ def test_database_gives_back_what_was_inserted(spark, split_by):
     assert "jdbc" not in repr(database)
 
 
+@pytest.mark.parametrize("spoilt_loads", [1, STAGING_ATTEMPTS])
+def test_database_append_takes_no_rows_that_a_second_task_attempt_repeated(spark, monkeypatch, spoilt_loads):
+    database, insert, loads = embedded_database(spark), Database._insert, count()
+    database.append(table(spark, [(0,)], "id int"), "app.things")
+
+    def insert_some_twice(self, rows, name):
+        insert(self, rows, name)
+        if not rows.isEmpty() and next(loads) < spoilt_loads:
+            insert(self, rows.limit(1), name)
+
+    monkeypatch.setattr(Database, "_insert", insert_some_twice)
+    succeeds = spoilt_loads < STAGING_ATTEMPTS
+    with nullcontext() if succeeds else pytest.raises(RuntimeError, match="nothing was added"):
+        database.append(table(spark, [(1,), (1,), (2,)], "id int"), "app.things")
+    assert rows_of(database.read(spark, "things")) == ([(0,), (1,), (1,), (2,)] if succeeds else [(0,)])
+    assert rows_of(database.read(spark, "sys.systables").where("tabletype = 'T'").select("tablename")) == [("THINGS",)]
+
+
 def test_registry_names_the_columns_and_short_lines_are_skipped(spark, tmp_path):
     columns = [
         {"column_name": "name", "column_position": 2},
