@@ -4,8 +4,8 @@ The terms that a text uses add up to one score. The probability of a grade above
 that score less the ``g``-th of several ordered thresholds, so all grades share the same weights. A term
 counts by its presence, and is not diluted by the length of the text around it.
 
-A term that no clean training text uses is also judged by its stems. That catches inflections which the
-labels never showed, and spares the harmless words that merely begin like an abusive one.
+A term that hardly any clean training text uses is also judged by its stems. That catches inflections which
+the labels never showed, and spares the harmless words that merely begin like an abusive one.
 """
 
 from collections.abc import Sequence
@@ -35,6 +35,8 @@ STEM_BYTES = range(3, 9)
 _STEM_MASKS = np.array([(1 << 8 * size) - 1 for size in STEM_BYTES], np.uint64).view(np.int64)
 _LAST_BYTE_MASKS = np.array([0xFF << 8 * (size - 1) for size in STEM_BYTES], np.uint64).view(np.int64)
 _FEATURES_PER_TERM = 1 + len(STEM_BYTES)
+# A term that so many clean training texts use is a word of its own, and its stems do not count against it.
+HARMLESS_FROM = 3
 _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -53,25 +55,19 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The terms and stems that are ``features``, and how many clean training texts use each term with such a stem."""
+    """The terms and stems that are ``features``, and the terms that have such a stem but are ``harmless``."""
 
     features: pd.Index
-    clean_users: pd.Series
+    harmless: pd.Index
 
-    def columns(self, texts: pa.Array, counted: np.ndarray | bool = False) -> Ragged:
-        """For each text's known terms, the columns of the term and of its stems in a row, with -1 for none.
-
-        ``counted`` marks the texts that are among the clean users. They do not vouch for their own terms,
-        so that the model learns from them what it will see of a new text.
-        """
+    def columns(self, texts: pa.Array) -> Ragged:
+        """For each text's known terms, the columns of the term and of its stems in a row, with -1 for none."""
         terms, heads, uses = _terms(texts)
-        stems = np.where(heads[:, None] & _LAST_BYTE_MASKS, heads[:, None] & _STEM_MASKS, 0)
+        heads = np.where(self.harmless.get_indexer(terms) < 0, heads, 0)[:, None]
+        stems = np.where(heads & _LAST_BYTE_MASKS, heads & _STEM_MASKS, 0)
         columns = self.features.get_indexer(np.column_stack([terms, stems]).ravel()).reshape(-1, _FEATURES_PER_TERM)
         known = uses.where((columns >= 0).any(axis=1)[uses.values])
-        clean_users = self.clean_users.reindex(terms[known.values], fill_value=0).to_numpy()
-        columns = columns[known.values].astype(np.int32)
-        columns[clean_users > np.broadcast_to(counted, len(texts))[known.rows], 1:] = -1
-        return Ragged(columns.ravel(), _FEATURES_PER_TERM * known.offsets)
+        return Ragged(columns[known.values].astype(np.int32).ravel(), _FEATURES_PER_TERM * known.offsets)
 
 
 def _feature_counts(columns: Ragged) -> SparseRows:
@@ -124,7 +120,7 @@ def fit_severity_model(
     *,
     terms_by_grade: Sequence[int] = TERMS_BY_GRADE,
     bound: SampleBound = SAMPLE_BOUND,
-    penalty: float = 1e-2,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn severity from the grades in ``labels[label]``, 0 meaning clean, on a sample within ``bound``.
 
@@ -138,8 +134,7 @@ def fit_severity_model(
     vocabulary = _learn_vocabulary(sample)
 
     def known_terms(block: pa.RecordBatch) -> Columns:
-        columns = vocabulary.columns(block["text"], counted=block["label"].to_numpy() == 0)
-        return {"turn": block["turn"], "label": block["label"], "columns": columns.to_lists()}
+        return {"turn": block["turn"], "label": block["label"], "columns": vocabulary.columns(block["text"]).to_lists()}
 
     table = map_texts(sample, known_terms, "turn double, label int, columns array<int>").toArrow().sort_by("turn")
     columns, grades = Ragged.from_lists(table["columns"].combine_chunks()), table["label"].to_numpy()
@@ -169,17 +164,13 @@ def _learn_vocabulary(sample: DataFrame) -> Vocabulary:
     head, masks = F.col("head"), zip(_STEM_MASKS.tolist(), _LAST_BYTE_MASKS.tolist())
     own_stems = [F.when(head.bitwiseAND(last) != 0, head.bitwiseAND(stem)) for stem, last in masks]
     stemmed = terms.withColumn("feature", F.explode(F.array(*own_stems))).dropna()
-    # A text shows a term's stems only if no other text that is clean uses the term.
-    shown = stemmed.where("clean <= 1").withColumn("flagged", F.expr("if(clean = 0, flagged, 0)"))
-    counts = shown.groupBy("feature").agg(*users).union(terms.select("term", "flagged", "clean"))
+    is_harmless = F.col("clean") >= HARMLESS_FROM
+    counts = stemmed.where(~is_harmless).groupBy("feature").agg(*users).union(terms.select("term", "flagged", "clean"))
 
     flagged_share = sample.agg(F.avg(F.sign("label"))).first()[0] or 0.0
     features = materialise(counts.where(_is_telling(flagged_share)).select("feature"))
-    harmless = stemmed.where("clean > 0").join(features, "feature").select("term", "clean").distinct().toArrow()
-    return Vocabulary(
-        pd.Index(np.unique(features.toArrow()["feature"].to_numpy())),
-        pd.Series(harmless["clean"].to_numpy(), harmless["term"].to_numpy()),
-    )
+    harmless = stemmed.where(is_harmless).join(features, "feature").select("term")
+    return Vocabulary(*(pd.Index(np.unique(rows.toArrow()[0].to_numpy())) for rows in (features, harmless)))
 
 
 def _is_telling(flagged_share: float) -> Column:
