@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weirline.functions.forms import as_datetime, as_number, as_time
 from weirline.functions.numbers import sum_or_zero
 from weirline.operators.file_checks import csv_lines_of, whole_records
-from weirline.operators.joins import lookup
+from weirline.operators.joins import having_keys, lookup
 from weirline.plans.shop.validation import count_valid, file_verdicts, valid_lines, valid_plain_files
 from weirline.session import run_together
 from weirline.sources.landing import LandingFolder
@@ -42,7 +42,7 @@ def raw_table(spark: SparkSession, output: str, dataset: str) -> ParquetTable:
 
 
 def raw_rows(lines: DataFrame, dataset: str) -> DataFrame:
-    """The lines of a dataset's valid files as rows of its raw table."""
+    """The lines of a dataset's files as rows of its raw table."""
 
     def integers(*names: str) -> list[Column]:
         return [F.col(name).try_cast("bigint") for name in names]
@@ -143,8 +143,8 @@ def _affected_dates(orders: DataFrame, items: DataFrame, changes: Sequence[DataF
     """The order dates on which changed orders, items and products have any bearing."""
     changed_orders, changed_items, changed_products = changes
     of_products = lookup(items, changed_products.select("product_id").distinct(), "product_id", "left_semi")
-    order_ids = of_products.select("order_id").union(changed_items.select("order_id")).distinct()
-    affected = lookup(orders, order_ids, "order_id", "left_semi").unionByName(changed_orders)
+    order_ids = of_products.select("order_id").union(changed_items.select("order_id"))
+    affected = having_keys(orders, order_ids, "order_id").unionByName(changed_orders)
     return [day for (day,) in affected.select("order_date").dropna().distinct().collect()]
 
 
@@ -162,7 +162,9 @@ def publish_summaries(
     folder = LandingFolder(spark, landing, archive, suffix=(PLAIN, BUNDLE))
     files = folder.waiting_files()
     lines = read_lines(spark, files)
-    verdicts = materialise(file_verdicts(lines))
+    # Few files are rejected, so all are parsed while they are being judged.
+    steps = [file_verdicts, *(partial(raw_rows, dataset=dataset) for dataset in RAW_COLUMNS)]
+    verdicts, *parsed = run_together(spark, [lambda step=step: materialise(step(lines)) for step in steps])
     counts = count_valid(verdicts)
     raws = [raw_table(spark, output, dataset) for dataset in RAW_COLUMNS]
     is_first_load = not all(raw.exists() for raw in raws)
@@ -170,8 +172,7 @@ def publish_summaries(
         log.warning("No summaries are published. Valid files per dataset: %s", counts)
         return False
 
-    valid, paths = valid_lines(lines, verdicts), verdicts.where("is_valid").select("file_path")
-    fresh = run_together(spark, [lambda name=name: materialise(raw_rows(valid, name)) for name in RAW_COLUMNS])
+    fresh, paths = [valid_lines(rows, verdicts) for rows in parsed], verdicts.where("is_valid").select("file_path")
 
     def with_stored(how: str) -> list[DataFrame]:
         return [lookup(raw.read(), paths, "file_path", how).unionByName(rows) for raw, rows in zip(raws, fresh)]
@@ -181,7 +182,7 @@ def publish_summaries(
     if not is_first_load and all(table.exists() for table in tables.values()):
         is_due = among(F.col("order_date"), _affected_dates(orders, items, with_stored("left_semi")))
         orders = orders.where(is_due)
-        items = lookup(items, orders.select("order_id").distinct(), "order_id", "left_semi")
+        items = having_keys(items, orders, "order_id")
 
     def replace_due(stored: DataFrame, recomputed: DataFrame, _: Sequence[str]) -> DataFrame:
         return stored.where(~is_due).unionByName(recomputed)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline.functions.forms import as_number
 from weirline.functions.numbers import MONEY
-from weirline.operators.joins import lookup
+from weirline.operators.joins import having_keys, lookup
 from weirline.operators.merge import latest_per_key, patch_fields
 from weirline.plans.trips.records import END, END_AMOUNTS, REJECT_COLUMNS, START, TRIP_RECORDS, decode_trips
 from weirline.sources.catalog import load_table
@@ -105,22 +105,15 @@ def fare_snapshots(spark: SparkSession, folder: str) -> Snapshots:
     return Snapshots(spark, folder, "daily_fares", DAILY_FARES)
 
 
-def _of_trips(updates: DataFrame, trips: DataFrame) -> DataFrame:
-    """The updates of some trips. Where ids rise with time, the range of theirs spares the older files."""
-    ids = materialise(trips.select(*KEY).distinct())
-    first, last = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
-    return lookup(updates.where(F.col("trip_id").between(first, last)), ids, "trip_id", "left_semi")
-
-
 def refreshed_fares(previous: DataFrame | None, updates: DataFrame, changed: DataFrame) -> DataFrame:
     """The daily fares of all ``updates``, recomputing only the dates that a ``changed`` trip has or had."""
     if previous is None:
         return daily_fares(started_trips(apply_updates(updates)))
     dated = updates.withColumn("pickup_date", _pickup_date())
-    dates = materialise(_of_trips(dated, changed).select("pickup_date").dropna().distinct())
+    dates = materialise(having_keys(dated, changed, "trip_id").select("pickup_date").dropna().distinct())
     recent = dated.where(F.col("pickup_datetime") >= dates.agg(F.min("pickup_date")).first()[0])
     candidates = lookup(recent, dates, "pickup_date", "left_semi")
-    recomputed = daily_fares(started_trips(apply_updates(_of_trips(updates, candidates))))
+    recomputed = daily_fares(started_trips(apply_updates(having_keys(updates, candidates, "trip_id"))))
     return previous.join(dates, "pickup_date", "left_anti").union(recomputed.join(dates, "pickup_date", "left_semi"))
 
 

@@ -32,9 +32,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def among(value: Column, choices: Collection[Any]) -> Column:
     """Whether a date or integer is one of the choices, where null counts as a value. Never null.
 
-    They are compared as text, since early dates do not survive the way from Python into a literal.
+    They are passed as text, since early dates do not survive the way from Python into a literal. Spark casts
+    them to the value's type, so the filter still reaches a Parquet scan.
     """
-    listed = value.isNotNull() & value.cast("string").isin([str(choice) for choice in choices if choice is not None])
+    listed = value.isNotNull() & value.isin([str(choice) for choice in choices if choice is not None])
     return listed | value.isNull() if None in choices else listed
 
 
