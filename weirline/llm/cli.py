@@ -7,6 +7,9 @@ from weirline.llm import jobs, reports
 
 COMMANDS = [
     jobs.deduplicate,
+    jobs.deduplicate_by_minhash,
+    jobs.collapse_loops,
+    jobs.rearrange_for_infilling,
     jobs.link_similar,
     jobs.fingerprint,
     jobs.encode,
@@ -22,6 +25,8 @@ COMMANDS = [
     reports.packing_plan,
     reports.byte_pair_digests,
     reports.archived_pages,
+    reports.infilling_digests,
+    reports.minhash_duplicate_groups,
 ]
 
 

@@ -4,11 +4,11 @@ _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _TEXT = "coalesce(text, '')"
 _LOWER_WORDS = _WORDS.format(f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
 
-NEAR_DUPLICATE_GROUPS = f"""
+_LINKED_GROUPS = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
+        [array_to_string(words[i + 1:i + {{width}}], ' ') FOR i IN range(greatest(len(words) - {{width}} + 1, 1))]
     ) AS shingle
     FROM worded WHERE len(words) > 0
 ),
@@ -25,6 +25,8 @@ reached(doc_id, other) AS (
 )
 SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+NEAR_DUPLICATE_GROUPS = _LINKED_GROUPS.format(width=5)
+FOUR_WORD_DUPLICATE_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_LINKED_GROUPS.format(width=4)})"
 
 TEXT_MEASURES = rf"""
 WITH split AS (
@@ -56,3 +58,26 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM marked
 """
+
+INFILLING_DIGESTS = f"""
+WITH drawn AS (
+    SELECT doc_id, {_TEXT} AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(units[1:low], ''), '') AS head,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:n], ''), '') AS tail,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

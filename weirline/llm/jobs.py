@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.llm.bpe import encode_texts
+from weirline.llm.infilling import fill_in_middle
 from weirline.llm.jaccard import drop_near_duplicates, similarity_join
+from weirline.llm.minhash import MinHash
+from weirline.llm.minhash_groups import keep_first_of_groups
 from weirline.llm.packing import CAPACITY, assemble_sequences, cut_documents, place_pieces
+from weirline.llm.periodic import SHORTEST_RUN, periodic_runs
 from weirline.llm.token_store import write_token_store
 from weirline.llm.warc import write_archive
 from weirline.llm.winnowing import Winnowing
@@ -16,6 +20,23 @@ def deduplicate(spark: SparkSession, documents: str, width: int = 5, percent: in
     return drop_near_duplicates(spark.read.parquet(documents), width=width, percent=percent)
 
 
+def deduplicate_by_minhash(spark: SparkSession, documents: str, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that remain when each group of near duplicates, found by sketches, keeps its first."""
+    return keep_first_of_groups(spark.read.parquet(documents), MinHash(width), percent=percent)
+
+
+def collapse_loops(spark: SparkSession, documents: str, shortest: int = SHORTEST_RUN) -> DataFrame:
+    """The periodic runs of every row, and its text with each of them cut down to one period."""
+    return periodic_runs(spark.read.parquet(documents), shortest=shortest)
+
+
+def rearrange_for_infilling(
+    spark: SparkSession, documents: str, seed: int = 1, percent: int = 90, spm_percent: int = 20
+) -> DataFrame:
+    """Every row's text with a random middle moved to its end, for fill-in-the-middle training."""
+    return fill_in_middle(spark.read.parquet(documents), seed=seed, percent=percent, spm_percent=spm_percent)
+
+
 def link_similar(spark: SparkSession, documents: str, output: str, width: int = 5, percent: int = 80) -> None:
     """Write to a new folder the ``links`` between different texts, and the ``members`` with their numbers of links."""
     join = similarity_join(spark.read.parquet(documents), width=width, percent=percent)

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from weirline.llm.bpe import encode_texts
 from weirline.llm.corpus import in_fold
 from weirline.llm.fitting import known_labels
+from weirline.llm.infilling import fill_in_middle, restore
 from weirline.llm.jaccard import similarity_groups
 from weirline.llm.language_model import train_language_model
+from weirline.llm.minhash import MinHash
+from weirline.llm.minhash_groups import minhash_groups
 from weirline.llm.packing import cut_documents, place_pieces
 from weirline.llm.quality_classifier import fit_positive_unlabelled
 from weirline.llm.quality_rules import QualityRules, fit_quality_model
@@ -101,3 +104,16 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents")
     model = fit_severity_model(docs, load_table(spark, data_dir, "labels"))
     return docs.select("doc_id", model.severity(F.col("text")).alias("severity")).select("doc_id", "severity.*")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of the new text and of the one restored."""
+    filled = fill_in_middle(load_table(spark, data_dir, "documents"))
+    restored = restore(F.col("text"), F.col("form"))
+    digests = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(restored, 256)}
+    return filled.withColumns(digests).drop("text")
+
+
+def minhash_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by b-bit MinHash: 4-word shingles, confirmed at a similarity of 0.8."""
+    return minhash_groups(load_table(spark, data_dir, "documents"), MinHash(width=4))
