@@ -52,16 +52,25 @@ def lookup(
     """An inner, left, semi or anti join on ``key``, any value of which may be frequent in ``rows``.
 
     A table that fits is broadcast. One that has to be measured is stored first, so that it is computed
-    once. If it is too large, its rows for the hot keys are repeated under several salts, and each of the
-    ``rows`` uses one of them. Hot keys are sought in ``sampled`` if it is given, which suits ``rows`` that
-    are costly to compute. Select the columns you need beforehand.
+    once. If it is too large, this is a ``salted_join``. Select the columns you need beforehand.
     """
-    table = table.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast(rows.schema[key].dataType)).drop(key)
-    matched = F.col(key) == F.col("_key")
+    table = table.where(F.col(key).isNotNull())
     if _broadcast_limit(table) >= 0 and not _is_plainly_small(table):
         table = materialise(table)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), matched, how).drop("_key")
+        return rows.join(F.broadcast(_keyed_like(rows, table, key)), F.col(key) == F.col("_key"), how).drop("_key")
+    return salted_join(rows, table, key, how, sampled=sampled)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, sampled: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` in a table that is known to grow with the data, so that it is neither stored nor measured.
+
+    The table's rows for the hot keys are repeated under several salts, and each of the ``rows`` uses one of
+    them. Hot keys are sought in ``sampled`` if it is given, which suits ``rows`` that are costly to compute.
+    """
+    table, matched = _keyed_like(rows, table, key), F.col(key) == F.col("_key")
     hot = _hot_hashes(rows if sampled is None else sampled, key)
     if not hot:
         return rows.join(table, matched, how).drop("_key")
@@ -73,6 +82,10 @@ def lookup(
     return salted.join(repeated, matched & (F.col("_salt") == F.col("_copy")), how).drop("_key", "_salt", "_copy")
 
 
+def _keyed_like(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return table.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast(rows.schema[key].dataType)).drop(key)
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, for looking up a few keys in a long history.
 
