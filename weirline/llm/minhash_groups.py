@@ -4,9 +4,12 @@ Documents with equal sets are merged first. The others are candidates where they
 must reach a lower bound by the estimate from its signatures, and is then confirmed on the whole sets.
 
 No bucket is expanded into all its pairs. Its members first meet one leader, which joins most near copies, and
-afterwards only pairs from different groups can matter. A bucket with many of those usually comes from
-a shared passage. Its members are therefore asked how many of their shingles any other one has at all, and those
-with too few leave it. That bound is exact, so none of this loses a link.
+afterwards only pairs from different groups can matter. A bucket with many of those comes from a shared passage,
+or from copies that were edited just too much. Its members are dealt into small buckets by their rarest shingles,
+of which two similar sets must share one. That is exact, so none of this loses a link.
+
+An entry is a document in the bucket ``band``, with ``shared``, the most shingles it can have in common with a
+partner that it has to meet there.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.arrays import Ragged
@@ -97,20 +100,30 @@ class _Judge:
         confirm = partial(map, partial(_confirmed, percent=self.percent))
         return connected_components(materialise(map_partitions(with_sets, confirm, "a bigint, b bigint")).union(groups))
 
-    def with_shared(self, entries: DataFrame) -> DataFrame:
-        """Set ``shared`` to the shingles that another of these documents has, and drop those with too few."""
+    def by_rarest_shingles(self, entries: DataFrame) -> DataFrame:
+        """New entries for these documents, under each shingle that can be the rarest they share with a partner."""
 
-        def owners(batch: pa.RecordBatch) -> Columns:
+        def listed(batch: pa.RecordBatch) -> Columns:
             sets = Ragged.from_bytes(batch["shingles"], np.int64)
-            shingles, firsts, holders = np.unique(sets.values, return_index=True, return_counts=True)
-            return {"shingle": shingles, "doc_id": batch["doc_id"].take(sets.rows[firsts]), "holders": holders}
+            return {"band": sets.values, "doc_id": batch["doc_id"].take(sets.rows)}
+
+        def shingles_of(rows: DataFrame) -> DataFrame:
+            sets = self.sets.join(rows.select("doc_id"), "doc_id")
+            return map_partitions(sets, partial(map, listed), "band bigint, doc_id bigint")
+
+        def with_enough_after(rows: DataFrame, passed_over: Column) -> DataFrame:
+            remaining = rows.withColumn("shared", F.col("size") - passed_over)
+            return remaining.where(100 * F.col("shared") >= self.percent * F.col("size"))
 
-        sets = self.sets.join(entries.select("doc_id").distinct(), "doc_id")
-        held = map_partitions(sets, partial(map, owners), "shingle bigint, doc_id bigint, holders bigint")
-        totals = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
-        alone = totals.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
-        counted = entries.join(alone, "doc_id", "left").withColumn("shared", F.col("size") - F.zeroifnull("alone"))
-        return materialise(counted.where(100 * F.col("shared") >= self.percent * F.col("size")).select(*_ENTRY))
+        members = materialise(entries.select("doc_id", "size", "signature").distinct())
+        by_shingle = shingles_of(members).groupBy("band")
+        holders = materialise(by_shingle.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")))
+        # Documents that only share a passage have too many shingles of their own, and go before any is ranked.
+        own = holders.where("holders = 1").groupBy("doc_id").count()
+        hopeful = materialise(with_enough_after(members.join(own, "doc_id", "left"), F.zeroifnull("count")))
+        held = lookup(shingles_of(hopeful), holders.where("holders > 1").drop("doc_id"), "band").join(hopeful, "doc_id")
+        rarer = F.zeroifnull("count") + F.row_number().over(Window.partitionBy("doc_id").orderBy("holders", "band")) - 1
+        return materialise(with_enough_after(held, rarer).select(*_ENTRY))
 
 
 def _confirmed(pairs: pa.RecordBatch, percent: int) -> Columns:
@@ -132,8 +145,8 @@ def _groups_of_sets(texts: DataFrame, sketches: DataFrame, scheme: MinHash, perc
     waiting = _unsettled(met.select("a.*"), groups)
     is_crowded = F.col("strays") > CROWDED_FROM / F.col("members")
     if not (crowded := waiting.where(is_crowded)).isEmpty():
-        # The member with the least text of its own lies nearest the middle of a group of near copies.
-        met = _with_leaders(judge.with_shared(crowded), merit=F.col("shared") / F.col("size"))
+        # The member with the fewest rarer shingles lies nearest the middle of a group of near copies.
+        met = _with_leaders(judge.by_rarest_shingles(crowded), merit=F.col("shared") / F.col("size"))
         groups = judge.joined(groups, _apart(met, groups))
         waiting = _unsettled(met.select("a.*").union(waiting.where(~is_crowded).select(*_ENTRY)), groups)
     groups = judge.joined(groups, _pairs_across_groups(waiting))
