@@ -88,7 +88,7 @@ def test_every_row_is_rearranged_as_by_a_plain_loop_and_restored(spark):
     rng = random.Random(2)
     near_sentinels = ["".join(rng.choices("<>PSM", k=6)) for _ in range(200)]
     texts = [*ODD_TEXTS * 5, *near_sentinels, "a <M> b", long_text(), *[prose(rng, 300)] * 30]
-    rows = [*enumerate(texts, start=-3), (7, "a second row of this id"), (7, "a second row of this id"), (None, "no id")]
+    rows = [*enumerate(texts, start=-3), *[(7, "another row of this id")] * 2, (None, "no id")]
     filled = fill_in_middle(documents(spark, rows).withColumns({"form": F.lit(1), "n": F.lit(1), "cuts": F.lit(1)}))
     assert rows_of(filled) == in_order(filled_plainly(*row) for row in rows)
     restored = filled.select("doc_id", restore(F.col("text"), F.col("form")))

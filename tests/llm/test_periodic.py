@@ -86,7 +86,7 @@ def test_every_row_gets_the_runs_found_by_trial(spark, screen):
         f"{line} between {line}",
         f"start {('ha ' * 13 + 'ho ') * 3}\tend",
         " ".join(fibonacci_word(400)),
-        *[prose(rng, rng.randint(0, 30)) + (" " + prose(rng, rng.randint(1, 9))) * rng.randint(1, 5) for _ in range(60)],
+        *[prose(rng, rng.randint(0, 30)) + f" {prose(rng, rng.randint(1, 9))}" * rng.randint(1, 5) for _ in range(60)],
     ]
     rows = [*enumerate(texts), (3, "y " * 20), (3, "y " * 20), (None, "z " * 14)]
     docs = documents(spark, rows).withColumns({"runs": F.lit(1), "collapsed": F.lit(1), "longest": F.lit(1)})

@@ -26,7 +26,7 @@ from weirline.llm.corpus import keyed_texts, one_row_per_key
 from weirline.llm.minhash import MinHash
 from weirline.llm.shingles import shingle_sets
 from weirline.llm.tasks import Columns, map_partitions, map_texts
-from weirline.operators.joins import lookup
+from weirline.operators.joins import lookup, salted_join
 from weirline.sources.catalog import empty_table
 from weirline.sources.scratch import materialise, materialise_result
 
@@ -75,13 +75,21 @@ def keep_first_of_groups(docs: DataFrame, scheme: MinHash = MinHash(), *, percen
 
 @dataclass(frozen=True)
 class _Judge:
-    """Decides pairs of entries, which are the structs ``a`` and ``b``. ``sets`` has the candidates' whole sets."""
+    """Decides pairs of entries, which are the structs ``a`` and ``b``. ``texts`` has those of all candidates."""
 
-    sets: DataFrame
+    texts: DataFrame
     scheme: MinHash
     percent: int
     risk: float
 
+    def sets_of(self, ids: DataFrame) -> DataFrame:
+        """The whole sets of these documents, each as its sorted hashes."""
+
+        def packed(block: pa.RecordBatch, width: int = self.scheme.width) -> Columns:
+            return {"doc_id": block["doc_id"], "shingles": shingle_sets(block["text"], width).to_bytes()}
+
+        return map_texts(self.texts.join(ids, "doc_id", "left_semi"), packed, "doc_id bigint, shingles binary")
+
     def may_link(self) -> Column:
         most_common = F.least("a.shared", "b.shared")
         fits = 100 * most_common >= self.percent * (F.col("a.size") + F.col("b.size") - most_common)
@@ -94,9 +102,9 @@ class _Judge:
         pairs = with_sets = materialise(pairs.distinct())
         if pairs.isEmpty():
             return groups
+        sets = materialise(self.sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
         for end in "ab":
-            sets = self.sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set")
-            with_sets = lookup(with_sets, sets, end, sampled=pairs)
+            with_sets = salted_join(with_sets, sets.toDF(end, f"{end}_set"), end, sampled=pairs)
         confirm = partial(map, partial(_confirmed, percent=self.percent))
         return connected_components(materialise(map_partitions(with_sets, confirm, "a bigint, b bigint")).union(groups))
 
@@ -108,7 +116,7 @@ class _Judge:
             return {"band": sets.values, "doc_id": batch["doc_id"].take(sets.rows)}
 
         def shingles_of(rows: DataFrame) -> DataFrame:
-            sets = self.sets.join(rows.select("doc_id"), "doc_id")
+            sets = self.sets_of(rows.select("doc_id"))
             return map_partitions(sets, partial(map, listed), "band bigint, doc_id bigint")
 
         def with_enough_after(rows: DataFrame, passed_over: Column) -> DataFrame:
@@ -138,7 +146,8 @@ def _groups_of_sets(texts: DataFrame, sketches: DataFrame, scheme: MinHash, perc
     """The ``group`` of each distinct set by its ``digest``."""
     distinct = materialise(sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     entries = _band_entries(sketches, distinct.select("doc_id"))
-    judge = _Judge(_whole_sets(texts, entries, scheme.width), scheme, percent, risk)
+    candidates = texts.join(materialise(entries.select("doc_id").distinct()), "doc_id")
+    judge = _Judge(materialise(candidates), scheme, percent, risk)
 
     met = _with_leaders(entries, merit=F.bitwise_not("doc_id"))
     groups = judge.joined(empty_table(texts.sparkSession, "node bigint, component bigint"), met)
@@ -161,14 +170,6 @@ def _band_entries(sketches: DataFrame, ids: DataFrame) -> DataFrame:
     return materialise(met.join(sketches.withColumn("shared", F.col("size")), "doc_id").select(*_ENTRY))
 
 
-def _whole_sets(texts: DataFrame, entries: DataFrame, width: int) -> DataFrame:
-    def packed(block: pa.RecordBatch) -> Columns:
-        return {"doc_id": block["doc_id"], "shingles": shingle_sets(block["text"], width).to_bytes()}
-
-    candidates = texts.join(materialise(entries.select("doc_id").distinct()), "doc_id")
-    return materialise(map_texts(candidates, packed, "doc_id bigint, shingles binary"))
-
-
 def _with_leaders(entries: DataFrame, merit: Column) -> DataFrame:
     """Each entry as ``a`` beside the one of greatest merit in its bucket as ``b``. That one has no row."""
     leaders = entries.groupBy("band").agg(F.max_by(F.struct(*_ENTRY), F.struct(merit, "doc_id")).alias("b"))
