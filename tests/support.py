@@ -106,6 +106,36 @@ def places(folder: Path, *names: str) -> dict[str, str]:
     return {name: str(folder / name) for name in names}
 
 
+def scanned(rows: DataFrame, folder: str) -> tuple[int, int]:
+    """Run a query, and tell how many files below a folder its scans opened and how many rows those gave."""
+
+    def scans(node) -> Iterator:
+        if node.nodeName().startswith("Scan parquet"):
+            yield from [node] if folder in node.relation().location().rootPaths().head().toString() else []
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            yield from scans(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from scans(node.plan())
+        for at in range(node.children().size()):
+            yield from scans(node.children().apply(at))
+
+    rows.collect()
+    metrics = [scan.metrics() for scan in scans(rows._jdf.queryExecution().executedPlan())]
+    return tuple(sum(scan.apply(name).value() for scan in metrics) for name in ("numFiles", "numOutputRows"))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil some files for the length of a block, so that any look at one of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"made unreadable for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @contextmanager
 def stopping_at(owner, name: str) -> Iterator[None]:
     """Expect the block to reach this function, and make the run stop there."""

@@ -6,7 +6,8 @@ from functools import partial
 import pytest
 
 from tests.support import embedded_database, places, rows_of, stopping_at, table
-from weirline.plans.apartments import raw_zone, warehouse
+from weirline.plans.apartments import raw_zone, star, warehouse
+from weirline.plans.apartments.changes import listing_changes
 from weirline.plans.apartments.schemas import SOURCE_TABLES
 from weirline.plans.apartments.star import StarSchema
 from weirline.sources.bookmarks import ControlTable
@@ -88,12 +89,12 @@ def test_a_repeated_load_does_not_double_rows_without_a_key(spark, tmp_path):
 
 
 def test_updated_facts_keep_their_id_and_new_ones_get_higher_ids(spark, tmp_path):
-    star = StarSchema(spark, str(tmp_path))
+    schema = StarSchema(spark, str(tmp_path))
 
     def load(*viewings: tuple, price: int) -> list[tuple]:
         apartments, attributes, viewed = source(spark, *viewings, price=price).values()
-        star.merge_facts(viewed, apartments, attributes)
-        return rows_of(star.fact_viewings.read().select("user_id", "is_wishlisted", "price", "viewing_id"))
+        schema.merge_facts(viewed, apartments, attributes)
+        return rows_of(schema.fact_viewings.read().select("user_id", "is_wishlisted", "price", "viewing_id"))
 
     before = load(viewing(1, 1), viewing(2, 2), viewing(3, 2), viewing(None, 2), price=100)
     later = [viewing(1, 1, "Y"), viewing(2, 2, "Y"), viewing(4, 2, "y"), viewing(5, 3)]
@@ -142,3 +143,39 @@ def test_a_load_reads_only_recent_viewings_and_rewrites_nothing_unchanged(spark,
     assert re.search(r"PartitionFilters: .*key_date#\d+ >= 2024-06-05", capsys.readouterr().out)
     assert not list(tmp_path.glob("warehouse/*.replaced"))
     assert rows_of(StarSchema(spark, str(tmp_path / "warehouse")).dim_users.read()) == [(1,), (2,), (3,)]
+
+
+def test_one_changed_listing_joins_one_row_and_is_published_once(spark, tmp_path, monkeypatch):
+    folder, joined, apartment_rows = str(tmp_path / "warehouse"), [], star.apartment_rows
+
+    def load(*changes: dict, bedrooms: int = 1) -> None:
+        listings = [{"id": at, "title": "Flat", "last_modified_timestamp": june(1)} for at in range(50)]
+        rows = {
+            "apartments": listings + [listings[0] | {"last_modified_timestamp": june(2)} | new for new in changes],
+            "apartment_attributes": [{"id": at, "bedrooms": Decimal(bedrooms if at == 9 else 1)} for at in range(49)],
+            VIEWINGS: [],
+        }
+        tables = {name: table(spark, rows[name], spec.columns) for name, spec in SOURCE_TABLES.items()}
+        warehouse.load_warehouse(spark, tables, **places(tmp_path, "landing", "warehouse"))
+
+    def counting(*sides):
+        joined.append([side.count() for side in sides])
+        return apartment_rows(*sides)
+
+    monkeypatch.setattr(star, "apartment_rows", counting)
+    changes = [{"id": 1, "title": None, "currency": "EUR"}, {"id": 2, "price": Decimal(5)}, {"id": 3}]
+    load()
+    with stopping_at(StarSchema, "follow_listings"):
+        load(*changes)
+    load(*changes)
+    load(*changes, bedrooms=2)
+    assert joined == [[50, 49], [1, 1], [1, 1]]
+
+    published = listing_changes(spark, folder)
+    assert rows_of(published.where("load_no = 1").groupBy("dimension_action").count()) == [("insert", 49), ("none", 1)]
+    assert rows_of(published.where("load_no > 1")) == [
+        (2, 1, "update", "title,currency", None, "Flat", None, None, "update"),
+        (2, 2, "update", "price", "Flat", "Flat", Decimal(5), None, "none"),
+    ]
+    dimension = StarSchema(spark, folder).dim_apartments.find([1, 9])
+    assert rows_of(dimension.select("apartment_id", "title", "bedrooms")) == [(1, None, 1), (9, "Flat", 2)]

@@ -133,10 +133,10 @@ def test_top_k_per_group_keeps_ties(spark):
     assert [row[1] for row in rows_of(top.top_k_per_group(plays, ["genre"], [F.desc("plays")], 3))] == [7, 7, 8, 9]
 
 
-def test_upsert_never_matches_null_keys(spark):
+def test_replacing_by_key_never_matches_null_keys(spark):
     target = table(spark, [(1, "old"), (2, "kept"), (None, "old")], "id int, v string")
     source = table(spark, [(1, None), (3, "new"), (None, "new")], "id int, v string")
-    assert rows_of(merge.upsert(target, source, ["id"])) == [
+    assert rows_of(merge.replace_by_key(target, source, ["id"])) == [
         (None, "new"),
         (None, "old"),
         (1, None),

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, table
-from weirline.operators.joins import having_keys
 from weirline.plans.music import kpis, tracks
 from weirline.plans.retail import details, orders, products, revenue
 from weirline.plans.shop import browsing, validation
 from weirline.plans.subscribers import contract_rule, exploration, features
 from weirline.plans.trips import records
 from weirline.sources.catalog import load_table
+from weirline.sources.keyed import KeyedTable
 from weirline.sources.tables import ParquetTable, among
 
 
@@ -46,12 +46,12 @@ def test_no_cross_join_no_unchecked_broadcast_and_no_python(spark, small_tables,
 
 
 def test_wanted_dates_and_the_range_of_wanted_keys_reach_the_scan(spark, tmp_path, plan_of):
-    history = ParquetTable(spark, str(tmp_path / "history"), "id bigint, day date")
-    history.append(spark.range(100).selectExpr("id", "date_add(DATE '2024-06-01', int(id DIV 10)) AS day"))
-    found = having_keys(history.read(), table(spark, [(95,), (97,), (97,), (None,)], "id bigint"), "id")
-    assert "GreaterThanOrEqual(id,95), LessThanOrEqual(id,97)" in plan_of(found)
-    assert rows_of(found.select("id")) == [(95,), (97,)]
-    assert having_keys(history.read(), spark.range(0), "id").isEmpty()
+    history = KeyedTable(spark, str(tmp_path / "history"), "id bigint, day date", ["id"])
+    history.append(spark.range(1000).selectExpr("id", "date_add(DATE '2024-06-01', int(id DIV 100)) AS day"))
+    found = history.find(table(spark, [(at // 2,) for at in range(1200, 1800)] + [(None,)], "id bigint"))
+    assert "GreaterThanOrEqual(id,600), LessThanOrEqual(id,899)" in plan_of(found)
+    assert rows_of(found.select("id")) == [(at,) for at in range(600, 900)]
+    assert history.find(spark.range(0)).isEmpty()
     assert "EqualTo(day,2024-06-02)" in plan_of(history.read().where(among(F.col("day"), [date(2024, 6, 2)])))
 
 

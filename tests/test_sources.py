@@ -20,11 +20,12 @@ from weirline.sources import csv_files, landing, tables, updates
 from weirline.sources.csv_files import CsvFiles, write_csv
 from weirline.sources.database import STAGING_ATTEMPTS, Database
 from weirline.sources.files import list_files, move, move_files, write_note
+from weirline.sources.indexed import IndexedTable
 from weirline.sources.line_files import read_lines
 from weirline.sources.registry import read_dataset
 from weirline.sources.scratch import materialise, materialise_result, scratch_folder, scratch_scope
 from weirline.sources.snapshots import Snapshots
-from weirline.sources.tables import KEY_BUCKET, ParquetTable
+from weirline.sources.tables import ParquetTable
 
 VALUES = "id int, text string, amount decimal(10,7), at timestamp_ntz, flag boolean"
 AWKWARD_ROWS = [
@@ -140,7 +141,7 @@ def test_the_archive_must_lie_outside_the_landing_folder(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     schema = "id int, version int, day date"
-    stored = ParquetTable(spark, str(tmp_path / "t"), schema, partition_by="day", rows_move=True)
+    stored = IndexedTable(spark, str(tmp_path / "t"), schema, ["id"], partition_by="day")
     merge = partial(stored.merge, keys=["id"], combine=partial(keep_latest, order=["version"]))
     merge(table(spark, [(1, 1, DAYS[0]), (2, 5, DAYS[1]), (3, 1, None), (4, 1, DAYS[2])], schema))
     untouched = names_below(tmp_path / "t" / "day=2024-06-03", "*.parquet")
@@ -214,16 +215,6 @@ def test_staged_files_are_swapped_in_and_not_written_again_even_after_a_stop(spa
     assert {path.name for path in tmp_path.rglob("*.parquet")} == written
 
 
-def test_a_table_keeps_the_buckets_that_its_first_load_called_for(spark, tmp_path, monkeypatch):
-    stored = ParquetTable(spark, str(tmp_path / "t"), f"id long, n int, {KEY_BUCKET} int", partition_by=KEY_BUCKET)
-    with monkeypatch.context() as patch:
-        patch.setattr(tables, "ROWS_PER_BUCKET", 10)
-        stored.merge(spark.range(200).withColumn("n", F.lit(0)), ["id"])
-    stored.merge(stored.changed(spark.range(200).selectExpr("id", "int(id = 7) AS n")), ["id"])
-    assert len(list(tmp_path.glob("t/key_bucket=*"))) == 20 and len(list(tmp_path.glob("_t.replaced/*/*"))) == 1
-    assert rows_of(stored.read().drop(KEY_BUCKET)) == [(at, int(at == 7)) for at in range(200)]
-
-
 def test_updates_are_compacted_in_tiers_and_resolve_the_same(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(updates, "FAN_IN", 2)
     latest = partial(latest_per_key, keys=["id"], order=["version"])

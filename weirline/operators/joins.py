@@ -86,16 +86,6 @@ def _keyed_like(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return table.where(F.col(key).isNotNull()).withColumn("_key", F.col(key).cast(rows.schema[key].dataType)).drop(key)
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``, for looking up a few keys in a long history.
-
-    The range of the keys goes to the scan. Where keys rise with time, that spares the older files.
-    """
-    keys = materialise(wanted.select(key).distinct())
-    first, last = keys.agg(F.min(key), F.max(key)).first()
-    return lookup(rows.where(F.col(key).between(first, last)), keys, key, "left_semi")
-
-
 def _stable_hash(rows: DataFrame) -> Column:
     """A hash that a recomputed task repeats, and that differs for equal rows of different tasks.
 

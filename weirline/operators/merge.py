@@ -23,6 +23,17 @@ def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.raise_error(f"A row has no {name}")) for name in keys})
 
 
+class RepeatedKeyError(ValueError):
+    """Rows that should be unique by their key are not."""
+
+
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise an error that names one of the repeated keys, if there are any."""
+    copies = rows.where(is_complete(keys)).groupBy(*keys).agg(F.count("*").alias("_copies"))
+    if repeated := copies.where("_copies > 1").first():
+        raise RepeatedKeyError(f"{repeated[-1]} rows have the key {dict(zip(keys, repeated))}")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that is greatest by ``order`` for each key. Nulls sort lowest, and null keys group.
 
@@ -47,7 +58,7 @@ def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return source.join(target.select(*keys), list(keys), "left_anti").select(*source.columns)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the target's rows whose key is in the source, and add all the source's rows.
 
     Repeated source keys stay repeated. Where one row per key must win, use ``keep_latest``.

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from weirline.functions.times import moment, utc_now
 from weirline.operators.columns import union_all
-from weirline.operators.merge import is_complete, latest_per_key, upsert
+from weirline.operators.merge import is_complete, latest_per_key, replace_by_key
 from weirline.plans.apartments.schemas import SOURCE_TABLES
 from weirline.sources.bookmarks import ControlTable, LoadState
 from weirline.sources.catalog import as_struct
+from weirline.sources.changes import ChangeFeed
 from weirline.sources.csv_files import CsvFiles
 from weirline.sources.database import Source, read_source_table
 from weirline.sources.extracts import land_all_days, land_day, land_next_load, load_folder
-from weirline.sources.tables import KEY_BUCKET, ParquetTable
+from weirline.sources.keyed import KeyedTable
+from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +40,23 @@ def load_states(control: ControlTable) -> dict[str, LoadState]:
     return {name: LoadState(name, table.load_column) for name, table in SOURCE_TABLES.items()} | control.states()
 
 
-def _raw_partition(table: str) -> tuple[str, str]:
-    """The name and type of a raw table's partition column, which always follows from the key."""
+def raw_table(spark: SparkSession, warehouse: str, table: str) -> ParquetTable:
+    """The raw copy of a source table. Rows with a null in their key hold the ``load_no`` that took them.
+
+    It is split by the date in its key, or else by a hash of the key.
+    """
     spec = SOURCE_TABLES[table]
-    return (KEY_DATE, "date") if spec.load_column in spec.keys else (KEY_BUCKET, "int")
+    path, schema = f"{warehouse}/{spec.raw_name}", f"{spec.columns}, load_no int"
+    if spec.is_dated:
+        return ParquetTable(spark, path, f"{schema}, {KEY_DATE} date", partition_by=KEY_DATE)
+    return KeyedTable(spark, path, schema, spec.keys)
 
 
-def raw_table(spark: SparkSession, warehouse: str, table: str) -> ParquetTable:
-    """The raw copy of a source table. Rows with a null in their key hold the ``load_no`` that took them."""
+def raw_feed(spark: SparkSession, warehouse: str, table: str) -> ChangeFeed:
+    """What the merges of an undated raw table have changed in any column but its load column."""
     spec = SOURCE_TABLES[table]
-    partition, kind = _raw_partition(table)
-    schema = f"{spec.columns}, load_no int, {partition} {kind}"
-    return ParquetTable(spark, f"{warehouse}/{spec.raw_name}", schema, partition_by=partition)
+    compared = [name for name in as_struct(spec.columns).names if name not in (*spec.keys, spec.load_column)]
+    return ChangeFeed(raw_table(spark, warehouse, table), compared, spec.shown_in_feed)
 
 
 def _source_rows(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -111,28 +118,43 @@ def land_and_merge(
 
     Returns the state to record once everything that depends on this load has been done.
     """
-    table, spec = state.table_name, SOURCE_TABLES[state.table_name]
+    table = state.table_name
     landed = land_next_load(_source_rows(spark, source, table), state, landing, incremental=incremental)
-    raw, rows, has_key = raw_table(spark, warehouse, table), landed_rows(spark, landing, landed), is_complete(spec.keys)
-    if spec.load_column is None:
-        # Such a table comes whole every time, and mostly as it was.
-        rows = raw.changed(rows.where(has_key)).union(rows.where(~has_key))
-    if raw.partition_by == KEY_DATE:
-        rows = rows.withColumn(KEY_DATE, F.to_date(spec.load_column))
-    rows = rows.withColumn("load_no", F.when(~has_key, landed.load_no))
+    rows = landed_rows(spark, landing, landed)
+    merge_load(rows, table, warehouse, landed.load_no, load_time, incremental=incremental)
+    log.info("Merged load %d of %s, up to %s", landed.load_no, table, landed.bookmark)
+    return landed
+
+
+def merge_load(
+    rows: DataFrame, table: str, warehouse: str, load_no: int, load_time: datetime, *, incremental: bool = False
+) -> None:
+    """Merge one load's rows into a raw table. An undated table also publishes what that changes in its feed."""
+    spec = SOURCE_TABLES[table]
+    has_key = is_complete(spec.keys)
+
+    def one_per_key(taken: DataFrame) -> DataFrame:
+        if not spec.newest:
+            return taken
+        stamps = {spec.stamped: moment(load_time)} if spec.stamped else {}
+        newest = latest_per_key(taken.where(has_key), spec.keys, spec.newest)
+        return newest.withColumns(stamps).union(taken.where(~has_key))
 
     def combine(stored: DataFrame, taken: DataFrame, keys: list[str]) -> DataFrame:
-        newest = latest_per_key(taken.where(has_key), keys, spec.newest) if spec.newest else taken.where(has_key)
-        if spec.stamped:
-            newest = newest.withColumn(spec.stamped, moment(load_time))
         # Rows with a null in their key never match, so they pass the join by. So that they don't double,
         # a load replaces those that an earlier attempt at it stored, and a full load replaces them all.
-        earlier_keyless = stored.where(~has_key & (F.col("load_no") != landed.load_no) & F.lit(incremental))
-        return union_all([upsert(stored.where(has_key), newest, keys), earlier_keyless, taken.where(~has_key)])
-
-    raw.merge(rows, spec.keys, combine)
-    log.info("Merged load %d of %s, up to %s", landed.load_no, table, landed.bookmark)
-    return landed
+        earlier_keyless = stored.where(~has_key & (F.col("load_no") != load_no) & F.lit(incremental))
+        keyed = replace_by_key(stored.where(has_key), taken.where(has_key), keys)
+        return union_all([keyed, earlier_keyless, taken.where(~has_key)])
+
+    rows = rows.withColumn("load_no", F.when(~has_key, load_no))
+    if spec.is_dated:
+        raw = raw_table(rows.sparkSession, warehouse, table)
+        dated = rows.withColumn(KEY_DATE, F.to_date(spec.load_column))
+        raw.merge(dated, spec.keys, lambda stored, taken, keys: combine(stored, one_per_key(taken), keys))
+    else:
+        feed = raw_feed(rows.sparkSession, warehouse, table)
+        feed.merge(one_per_key(rows), load_no, combine, unchanged_too=spec.stamped is not None)
 
 
 def load_raw_table(

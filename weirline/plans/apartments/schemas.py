@@ -10,7 +10,8 @@ class SourceTable:
 
     Of extracted rows with one key, the greatest by ``newest`` wins; it is empty where the source keeps
     the key unique. A table with a ``load_column`` can be extracted from a bookmark on. ``stamped``
-    names a column that is set to the time of the load.
+    names a column that is set to the time of the load, and ``shown_in_feed`` those whose old and new values its
+    change feed carries.
     """
 
     raw_name: str
@@ -19,6 +20,12 @@ class SourceTable:
     newest: Sequence[str]
     load_column: str | None = None
     stamped: str | None = None
+    shown_in_feed: Sequence[str] = ()
+
+    @property
+    def is_dated(self) -> bool:
+        """Whether a time is part of the key, as it is for events. Other tables hold things that change."""
+        return self.load_column in self.keys
 
 
 VIEWING_KEY = ["user_id", "apartment_id", "viewed_at"]
@@ -35,6 +42,7 @@ SOURCE_TABLES = {
         newest=["last_modified_timestamp"],
         load_column="last_modified_timestamp",
         stamped="last_modified_timestamp",
+        shown_in_feed=["title", "price"],
     ),
     "apartment_attributes": SourceTable(
         raw_name="raw_attributes",

@@ -1,18 +1,22 @@
 """The star schema: an apartment dimension, a user dimension and the viewing facts."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import EPOCH, moment
+from weirline.operators.columns import union_all
 from weirline.operators.joins import lookup
 from weirline.operators.merge import latest_per_key, missing_rows, with_surrogate_key
 from weirline.plans.apartments.schemas import NEWEST_VIEWING, VIEWING_KEY
-from weirline.session import cached
+from weirline.session import cached, run_together
 from weirline.sources.catalog import as_struct
+from weirline.sources.changes import INSERT, ChangeFeed
+from weirline.sources.keyed import KeyedTable
 from weirline.sources.scratch import materialise, scratch_scope
-from weirline.sources.tables import KEY_BUCKET, ParquetTable
+from weirline.sources.tables import ParquetTable
 
 DIM_APARTMENTS = """
     apartment_id bigint, title string, category string, body string, amenities string,
@@ -34,8 +38,9 @@ def _current_listings(apartments: DataFrame, attributes: DataFrame, *columns: st
 
 
 def apartment_rows(apartments: DataFrame, attributes: DataFrame) -> DataFrame:
-    """The dimension row of every apartment that has attributes."""
-    return _current_listings(apartments, attributes, "title").select(*as_struct(DIM_APARTMENTS).names)
+    """The dimension row of each of these raw listings that has attributes."""
+    joined = apartments.select("id", "title").join(attributes, "id").withColumnRenamed("id", "apartment_id")
+    return joined.select(*as_struct(DIM_APARTMENTS).names)
 
 
 def fact_rows(viewings: DataFrame, apartments: DataFrame, attributes: DataFrame, since: datetime) -> DataFrame:
@@ -57,17 +62,29 @@ class StarSchema:
     """The three stored tables below ``warehouse``. Running any merge a second time changes nothing."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self.dim_apartments = ParquetTable(
-            spark, f"{warehouse}/dim_apartments", f"{DIM_APARTMENTS}, {KEY_BUCKET} int", partition_by=KEY_BUCKET
-        )
+        self.dim_apartments = KeyedTable(spark, f"{warehouse}/dim_apartments", DIM_APARTMENTS, ["apartment_id"])
+        self.apartment_changes = ChangeFeed(self.dim_apartments, as_struct(DIM_APARTMENTS).names[1:])
         self.dim_users = ParquetTable(spark, f"{warehouse}/dim_users", "user_id bigint")
         self.fact_viewings = ParquetTable(
             spark, f"{warehouse}/fact_viewings", f"{FACT_VIEWINGS}, viewed_on date", partition_by="viewed_on"
         )
 
-    def merge_apartments(self, apartments: DataFrame, attributes: DataFrame) -> None:
-        """Overwrite changed apartments in place, keeping no history, and add new ones."""
-        self.dim_apartments.merge(self.dim_apartments.changed(apartment_rows(apartments, attributes)), ["apartment_id"])
+    @scratch_scope()
+    def follow_listings(self, apartments: ChangeFeed, attributes: ChangeFeed, load_no: int) -> None:
+        """Overwrite changed apartments in place, keeping no history, and add new ones.
+
+        Only the ids that the two raw tables have changed since the last time, in a column of the dimension, are
+        looked up and joined. The positions in the feeds move last, so a stop makes the next run take them again.
+        """
+        dimension, feeds = self.dim_apartments, (apartments, attributes)
+        seen, positions = dimension.recall("followed", [0, 0]), [feed.position for feed in feeds]
+        changes = union_all(feed.read(after) for feed, after in zip(feeds, seen))
+        bears_on_it = F.arrays_overlap("changed_columns", F.lit(self.apartment_changes.compared))
+        ids = changes.where((F.col("change_type") == INSERT) | bears_on_it).select("id")
+        if not ids.isEmpty():
+            found = run_together(dimension.spark, [partial(feed.table.find, ids) for feed in feeds])
+            self.apartment_changes.merge(apartment_rows(*found), load_no)
+        dimension.remember(followed=positions)
 
     def add_users(self, viewings: DataFrame) -> None:
         """Add the viewers that the user dimension hasn't seen."""
@@ -89,11 +106,11 @@ class StarSchema:
         last_id = facts.recall("last_id") or facts.read().agg(F.max("viewing_id")).first()[0] or 0
         rows = fact_rows(viewings, apartments, attributes, self.latest_viewing())
         with cached(rows.withColumn("viewed_on", F.to_date("viewed_at"))) as rows:
-            days = facts.partitions_touched(rows, VIEWING_KEY)
+            days = facts.partitions_of(rows)
             stored = facts.read(days)
             matched = rows.join(stored.select(*VIEWING_KEY, "viewing_id"), VIEWING_KEY, "left")
             with cached(with_surrogate_key(matched, "viewing_id", VIEWING_KEY, above=last_id)) as identified:
                 # Ids are reserved before they are stored, so a stop can only leave some unused.
-                facts.remember("last_id", max(last_id, identified.agg(F.max("viewing_id")).first()[0] or 0))
+                facts.remember(last_id=max(last_id, identified.agg(F.max("viewing_id")).first()[0] or 0))
                 # Even a first load is staged: part of one would move the starting time past rows never stored.
                 facts.replace_partitions(missing_rows(rows, stored, VIEWING_KEY).unionByName(identified), days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.times import moment, utc_now
 from weirline.operators.columns import union_labelled
-from weirline.plans.apartments.raw_zone import KEY_DATE, control_table, land_and_merge, load_states, raw_table
+from weirline.plans.apartments.raw_zone import KEY_DATE, control_table, land_and_merge, load_states, raw_feed, raw_table
 from weirline.plans.apartments.schemas import SOURCE_TABLES
 from weirline.plans.apartments.star import StarSchema
 from weirline.session import run_together
@@ -25,7 +25,13 @@ def merge_raw_zone(
     return run_together(spark, [partial(load, state, incremental=state.load_column is not None) for state in states])
 
 
-def merge_star_schema(spark: SparkSession, warehouse: str) -> None:
+def refresh_apartments(spark: SparkSession, warehouse: str, load_no: int) -> None:
+    """Bring the apartment dimension up to date with what the raw listings and attributes have changed."""
+    feeds = [raw_feed(spark, warehouse, name) for name in ("apartments", "apartment_attributes")]
+    StarSchema(spark, warehouse).follow_listings(*feeds, load_no)
+
+
+def merge_star_schema(spark: SparkSession, warehouse: str, load_no: int) -> None:
     """Bring both dimensions and the facts up to date with the raw zone.
 
     A load adds only viewings after its bookmark, so of the raw viewings only the days from the latest
@@ -35,7 +41,7 @@ def merge_star_schema(spark: SparkSession, warehouse: str) -> None:
     star = StarSchema(spark, warehouse)
     if day := star.fact_viewings.last_partition():
         viewings = viewings.where(F.col(KEY_DATE) >= day)
-    run_together(spark, [partial(star.merge_apartments, apartments, attributes), partial(star.add_users, viewings)])
+    run_together(spark, [partial(refresh_apartments, spark, warehouse, load_no), partial(star.add_users, viewings)])
     star.merge_facts(viewings, apartments, attributes)
 
 
@@ -48,7 +54,7 @@ def load_warehouse(
     repeats the load and arrives at the same tables.
     """
     states = merge_raw_zone(spark, source, landing, warehouse, load_time or utc_now())
-    merge_star_schema(spark, warehouse)
+    merge_star_schema(spark, warehouse, next(state.load_no for state in states if state.table_name == "apartments"))
     control_table(spark, warehouse).record(states)
 
 
@@ -60,7 +66,7 @@ def table_sizes(spark: SparkSession, warehouse: str) -> DataFrame:
         spec.raw_name: (raw_table(spark, warehouse, name), states[name].bookmark)
         for name, spec in SOURCE_TABLES.items()
     }
-    tables |= {name: (table, None) for name, table in vars(star).items()}
+    tables |= {name: (getattr(star, name), None) for name in ("dim_apartments", "dim_users", "fact_viewings")}
     sizes = {
         name: table.read().agg(F.count("*").alias("row_count"), moment(bookmark).alias("bookmark"))
         for name, (table, bookmark) in tables.items()

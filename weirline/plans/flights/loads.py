@@ -1,18 +1,20 @@
 """Moving flight data: from CSV into the source tables, out again by day, and into the lake."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import from_instant, moment
-from weirline.operators.merge import earliest_per_key, keep_latest, require_keys
+from weirline.operators.merge import earliest_per_key, require_keys
 from weirline.plans.flights.schemas import DAY_COLUMNS, KEY, TABLES
 from weirline.sources.catalog import as_struct, table_path
 from weirline.sources.csv_files import CsvFiles, line_place, write_csv
 from weirline.sources.database import Source, read_source_table
+from weirline.sources.indexed import IndexedTable
+from weirline.sources.keyed import KeyedTable
 from weirline.sources.landing import LandingFolder
 from weirline.sources.tables import ParquetTable
 
@@ -57,12 +59,12 @@ def extract_day(spark: SparkSession, table: str, day: date, source: Source, land
     extract_days(spark, table, source, landing, day, day + timedelta(days=1))
 
 
-def lake_table(spark: SparkSession, lake: str, table: str) -> ParquetTable:
-    """The lake copy of a table, split by ``flight_date`` if the table is dated."""
+def lake_table(spark: SparkSession, lake: str, table: str) -> IndexedTable | KeyedTable:
+    """The lake copy of a table, split by ``flight_date`` if the table is dated and otherwise by its key."""
     path, schema = f"{lake}/{table}", f"{TABLES[table]}, extracted_at timestamp_ntz"
     if table not in DAY_COLUMNS:
-        return ParquetTable(spark, path, schema)
-    return ParquetTable(spark, path, f"{schema}, flight_date date", partition_by="flight_date", rows_move=True)
+        return KeyedTable(spark, path, schema, KEY)
+    return IndexedTable(spark, path, f"{schema}, flight_date date", KEY, partition_by="flight_date")
 
 
 def merge_into_lake(spark: SparkSession, table: str, landing: str, lake: str, archive: str) -> int:
@@ -84,7 +86,14 @@ def merge_into_lake(spark: SparkSession, table: str, landing: str, lake: str, ar
         rows = rows.withColumn("extracted_at", F.coalesce("extracted_at", "landed_at")).drop("landed_at")
         if table in DAY_COLUMNS:
             rows = rows.withColumn("flight_date", F.to_date(DAY_COLUMNS[table]))
-        target.merge(rows, KEY, partial(keep_latest, order=["extracted_at"]))
+        target.upsert(rows, KEY, order=["extracted_at"])
     folder.archive(waiting)
     log.info("Merged %d files into %s", len(waiting), target.path)
     return len(waiting)
+
+
+def find_flights(
+    spark: SparkSession, lake: str, flight_ids: Sequence[str] | DataFrame, table: str = "flights"
+) -> DataFrame:
+    """The lake's rows for some flight ids, from only the dates or buckets that hold them."""
+    return lake_table(spark, lake, table).find(flight_ids)

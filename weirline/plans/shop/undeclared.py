@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.delimited import split_record
-from weirline.functions.forms import as_integer, as_time, conforms, read_as
+from weirline.functions.forms import TYPES, as_integer, as_time, conforms, read_as
 from weirline.operators.file_checks import csv_lines_of, split_by_header
 from weirline.plans.shop.lake import ORIGIN, quarantine_table, store_records
 from weirline.sources.files import exists, read_note, write_note
+from weirline.sources.indexed import IndexedTable
+from weirline.sources.keyed import KeyedTable
 from weirline.sources.landing import LandingFolder
 from weirline.sources.line_files import BUNDLE, PLAIN, read_lines
 from weirline.sources.scratch import scratch_scope
@@ -22,7 +24,6 @@ from weirline.sources.tables import ParquetTable
 log = logging.getLogger(__name__)
 
 # A column is of the first kind that all values of its first run fit.
-TYPES = {"integer": "bigint", "number": "double", "time": "timestamp_ntz", "text": "string"}
 ROW_KEY, ORDER_DATE = "row_key", "order_date"
 _OWN_NAMES = [ROW_KEY, ORDER_DATE, *ORIGIN, "line", "problem", "is_new"]
 
@@ -98,9 +99,9 @@ class UndeclaredTable:
         inferred = [f"`{column.stored_as}` {TYPES[column.kind]}" for column in self.columns]
         schema = ", ".join([*inferred, f"{ROW_KEY} string, file_path string, line_no bigint"])
         if not self.order_time:
-            return ParquetTable(self.spark, self._path, schema)
+            return KeyedTable(self.spark, self._path, schema, [ROW_KEY])
         dated = f"{schema}, {ORDER_DATE} date"
-        return ParquetTable(self.spark, self._path, dated, partition_by=ORDER_DATE, rows_move=True)
+        return IndexedTable(self.spark, self._path, dated, [ROW_KEY], partition_by=ORDER_DATE)
 
     def parse(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The data lines as rows of the table, with the ``problem`` of those that cannot be loaded."""

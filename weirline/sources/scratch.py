@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from weirline.sources.files import locate
 
@@ -81,6 +82,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
 
 
+def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialise`` rows, and aggregate them to small ``measures`` in the same job."""
+    seen = Observation()
+    return materialise(rows.observe(seen, *[measure.alias(name) for name, measure in measures.items()])), seen.get
+
+
 def materialise_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``materialise`` what a function returns, and remove the scratch that it made on the way there."""
     folder = scratch_folder(spark, "rows")

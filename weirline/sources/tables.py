@@ -11,12 +11,13 @@ keep them for as long as you want to be able to undo a load. A table has one wri
 import json
 import posixpath
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.operators.merge import missing_rows, upsert
+from weirline.operators.merge import keep_latest, missing_rows, replace_by_key, require_unique
 from weirline.session import cached
 from weirline.sources.catalog import Schema, as_struct, empty_table
 from weirline.sources.files import exists, list_names, locate, move, read_note, write_note
@@ -24,8 +25,8 @@ from weirline.sources.scratch import WorkFolder, materialise
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-KEY_BUCKET = "key_bucket"
-FEWEST_BUCKETS, ROWS_PER_BUCKET = 8, 500_000
+# Up to this many partitions are opened by name, so that the rest of the table needn't be listed.
+_FEW_FOLDERS = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,27 +43,14 @@ def among(value: Column, choices: Collection[Any]) -> Column:
 class ParquetTable:
     """A Parquet folder with a declared schema, unsplit or split by one date or integer column.
 
-    ``rows_move`` says that an update can change a row's partition. Merges then look up where the
-    keys are stored now, which costs a scan of the key columns.
-
-    A keyed table without a date can be split by ``KEY_BUCKET``, which merges fill in with a hash of the keys.
-    The first merge sets the number of buckets by its rows, and it is stored with the table.
+    Merges take it that a key always belongs to the same partition. Where it can move, see ``IndexedTable``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        *,
-        partition_by: str | None = None,
-        rows_move: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, *, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = as_struct(schema)
         self.partition_by = partition_by
-        self.rows_move = rows_move
         parent, name = posixpath.split(self.path)
         self._staging = posixpath.join(parent, f"_{name}.staging")
         self._note = f"{self._staging}/pending.json"
@@ -74,7 +62,7 @@ class ParquetTable:
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table that was never written has none."""
-        rows = self._scan(self.path) if self._has_files() else empty_table(self.spark, self.schema)
+        rows = self._stored(partitions)
         pending = self._pending()
         if pending and (waiting := self._not_swapped(pending)):
             staged = self._scan(f"{self._staging}/{pending['rows']}")
@@ -83,39 +71,44 @@ class ParquetTable:
             rows = rows.where(~among(F.col(self.partition_by), waiting.values())).union(staged)
         return rows if partitions is None else rows.where(among(F.col(self.partition_by), partitions))
 
-    def find(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows for the keys that make up the columns of ``wanted``."""
-        return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         if self._pending():
             # The rows may be read from staged files, which are about to move.
             rows = materialise(rows)
             self._swap_in()
-        self._laid_out(rows).write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+        self._writer(self._laid_out(rows)).parquet(self.path, mode="append", partitionBy=self.partition_by)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key isn't stored yet. Nothing stored is rewritten."""
         self.append(missing_rows(self.read(), rows, keys))
 
-    def merge(self, source: DataFrame, keys: Sequence[str], combine: Combine = upsert) -> None:
-        """Store ``combine(stored rows, source, keys)``, rewriting only the partitions it can change."""
-        if self.partition_by == KEY_BUCKET:
-            source = source.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(self._buckets(source))).cast("int"))
-        if not self.exists():
-            self.append(combine(empty_table(self.spark, self.schema), source, keys))
+    def upsert(self, source: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        """Keep one row per key: the source's, or with an ``order`` the greatest of the stored and the new ones.
+
+        Without an order nothing says which of two source rows should win, so a repeated key is an error.
+        """
+        if order:
+            self.merge(source, keys, partial(keep_latest, order=order))
+            return
+        with cached(source):
+            require_unique(source, keys)
+            self.merge(source, keys)
+
+    def merge(self, source: DataFrame, keys: Sequence[str], combine: Combine = replace_by_key, **facts: Any) -> None:
+        """Store ``combine(stored rows, source, keys)``, rewriting only the partitions it can change.
+
+        ``facts`` can be recalled from the moment that the new rows show, and never if they don't.
+        """
+        if not facts and not self.exists():
+            self.append(combine(self.read(), source, keys))
             return
         with cached(source):
             if self.partition_by is None:
-                self._replace(combine(self.read(), source, keys), partitions=())
+                self._replace(combine(self.read(), source, keys), (), facts)
             else:
-                touched = self.partitions_touched(source, keys)
-                self.replace_partitions(combine(self.read(touched), source, keys), touched)
-
-    def changed(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not stored just as they are. Merging only these spares the other partitions."""
-        return rows.subtract(self.read().select(*rows.columns)) if self.exists() else rows
+                touched = self.partitions_of(source)
+                self.replace_partitions(combine(self.read(touched), source, keys), touched, **facts)
 
     def last_partition(self) -> str | None:
         """The latest date that the table has a folder for, without reading any rows."""
@@ -123,53 +116,57 @@ class ParquetTable:
         values = [name.partition("=")[2] for name in list_names(self.spark, self.path)]
         return max((value for value in values if value[:1].isdigit()), default=None)
 
-    def recall(self, name: str) -> int | None:
-        """A number that was stored with the table, if it was."""
+    def recall(self, name: str, default: Any = None) -> Any:
+        """A small fact that was stored with the table."""
+        if (pending := self._pending()) and name in pending.get("facts", ()):
+            return pending["facts"][name]
         location = f"{self._staging}/{name}"
         note = read_note(self.spark, location) if exists(self.spark, location) else ""
-        return int(note) if note else None
-
-    def remember(self, name: str, number: int) -> None:
-        """Store a number with the table."""
-        write_note(self.spark, f"{self._staging}/{name}", str(number))
-
-    def _buckets(self, source: DataFrame) -> int:
-        if (buckets := self.recall("buckets")) is None:
-            buckets = FEWEST_BUCKETS if self.exists() else max(FEWEST_BUCKETS, -(-source.count() // ROWS_PER_BUCKET))
-            self.remember("buckets", buckets)
-        return buckets
-
-    def partitions_touched(self, source: DataFrame, keys: Sequence[str]) -> set[Any]:
-        """The partitions that the source's rows belong to, and those that hold their keys now."""
-        places = source.select(self.partition_by)
-        if self.rows_move:
-            places = self.find(source.select(*keys)).select(self.partition_by).union(places)
-        return self._partitions_of(places)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Any]) -> None:
-        """Make ``rows`` the whole content of these partitions. The rows may be read from the table."""
+        return json.loads(note) if note else default
+
+    def remember(self, **facts: Any) -> None:
+        """Store small facts, such as a count or the last batch taken, with the table."""
+        self._commit({"rows": None, "partitions": [], "facts": facts})
+
+    def partitions_of(self, rows: DataFrame) -> set[Any]:
+        """One value for each folder that the rows belong in."""
+        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Any], **facts: Any) -> None:
+        """Make ``rows`` the whole content of these partitions, in one step with remembering the ``facts``.
+
+        The rows may be read from the table.
+        """
         if partitions:
-            self._replace(rows, partitions)
+            self._replace(rows, partitions, facts)
+        elif facts:
+            self.remember(**facts)
 
-    def _replace(self, rows: DataFrame, partitions: Collection[Any]) -> None:
+    def _replace(self, rows: DataFrame, partitions: Collection[Any], facts: dict[str, Any]) -> None:
         staged = WorkFolder(self.spark, self._staging, "rows")
-        self._laid_out(rows).write.parquet(staged.path, partitionBy=self.partition_by)
-        pending = {"rows": staged.name, "partitions": _as_text(partitions)}
+        self._writer(self._laid_out(rows)).parquet(staged.path, partitionBy=self.partition_by)
+        pending = {"rows": staged.name, "partitions": as_text(partitions), "facts": facts}
         # A partition that all rows have left is replaced too, by an empty folder.
         for folder in self._folders(pending):
             system, path = locate(self.spark, staged.path + folder)
             system.mkdirs(path)
+        self._commit(pending)
+        staged.remove()
+
+    def _commit(self, pending: dict[str, Any]) -> None:
         # A stopped run's note must be dealt with before this one takes its place.
         self._swap_in()
         write_note(self.spark, self._note, json.dumps(pending))
         self._swap_in()
-        staged.remove()
+
+    def _folder(self, value: Any) -> str:
+        return f"/{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
     def _folders(self, pending: dict[str, Any]) -> dict[str, str | None]:
         """The value of each partition that a note names, by its path below the table. That of a whole is empty."""
-        if self.partition_by is None:
+        if self.partition_by is None and pending["rows"]:
             return {"": None}
-        return {f"/{self.partition_by}={value or _NULL_PARTITION}": value for value in pending["partitions"]}
+        return {self._folder(value): value for value in pending["partitions"]}
 
     def _not_swapped(self, pending: dict[str, Any]) -> dict[str, str | None]:
         staged = f"{self._staging}/{pending['rows']}"
@@ -184,6 +181,8 @@ class ParquetTable:
             if exists(self.spark, self.path + folder):
                 move(self.spark, self.path + folder, f"{self._replaced}/{pending['rows']}{folder}")
             move(self.spark, f"{self._staging}/{pending['rows']}{folder}", self.path + folder)
+        for name, value in pending.get("facts", {}).items():
+            write_note(self.spark, f"{self._staging}/{name}", json.dumps(value))
         write_note(self.spark, self._note, "")
 
     def _pending(self) -> dict[str, Any] | None:
@@ -193,8 +192,19 @@ class ParquetTable:
     def _has_files(self) -> bool:
         return any(not name.startswith((".", "_")) for name in list_names(self.spark, self.path))
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder).selectExpr(*self._typed_columns())
+    def _stored(self, partitions: Collection[Any] | None) -> DataFrame:
+        if partitions is None or len(partitions) > _FEW_FOLDERS:
+            folders = [""] if self._has_files() else []
+        else:
+            folders = [folder for folder in map(self._folder, partitions) if exists(self.spark, self.path + folder)]
+        return self._scan(self.path, folders) if folders else empty_table(self.spark, self.schema)
+
+    def _scan(self, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*[root + folder for folder in folders]).selectExpr(*self._typed_columns())
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing joins small partitions into few files and spreads a large one over many tasks.
@@ -204,10 +214,7 @@ class ParquetTable:
     def _typed_columns(self) -> list[str]:
         return [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
 
-    def _partitions_of(self, rows: DataFrame) -> set[Any]:
-        """One value for each folder that the rows belong in."""
-        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
-
 
-def _as_text(partitions: Collection[Any]) -> list[str | None]:
+def as_text(partitions: Collection[Any]) -> list[str | None]:
+    """Partition values in a form that can be stored as a fact, and given to ``read`` again."""
     return [None if value is None else str(value) for value in partitions]
