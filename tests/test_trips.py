@@ -1,14 +1,30 @@
 """The trip jobs, fed and restarted batch by batch. The broken records are made up for the tests."""
 
+import hashlib
 import logging
+import random
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
 
 import pytest
 
-from tests.support import encoded, places, rows_of, stopping_at, table, write_parquet
-from weirline.plans.trips import items, records, tracking
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    encoded,
+    in_order,
+    names_below,
+    places,
+    rows_of,
+    scanned,
+    stopping_at,
+    table,
+    unreadable,
+    write_parquet,
+)
+from weirline.plans.trips import duckdb_sql, fares, items, lookups, records, tracking
+from weirline.sources.snapshots import Snapshots
 from weirline.sources.updates import UpdateTable
 from weirline.streaming import sinks
 from weirline.streaming.runs import await_all
@@ -28,6 +44,10 @@ def end(trip: str, **fields) -> tuple[str, dict]:
     return "trip_end", {"trip_id": trip, **fields}
 
 
+def random_ids(count: int) -> list[str]:
+    return [hashlib.sha1(b"%d" % at).hexdigest() for at in range(count)]
+
+
 @pytest.fixture
 def send(spark, tmp_path):
     numbers = count(1)
@@ -79,7 +99,7 @@ def test_trips_and_fares_follow_the_streams_in_any_order(spark, tmp_path, send):
                 )
             ]
         )
-        return rows_of(tracking.fare_snapshots(spark, str(tmp_path / "fares")).latest())
+        return rows_of(fares.FareBook(spark, str(tmp_path / "fares")).snapshots.latest())
 
     send(end("early", fare_amount="9.995", payment_type="card"), end("alone", fare_amount="1"), start("moved", day=3))
     assert run() == [("2024-06-03", 0.0, 1, 0.0, 0.0, 0.0)]
@@ -105,20 +125,96 @@ def test_open_trips_can_be_left_out_of_the_fares(spark):
     assert rows_of(tracking.daily_fares(trips, completed_only=True)) == [("2024-06-01", 10.0, 1, 10.0, 10.0, 10.0)]
 
 
-def test_a_batch_reads_none_of_the_history(spark, tmp_path, send):
-    locations = places(tmp_path, "records", "table", "rejects", "checkpoint")
-    send(start("a"))
+@pytest.mark.parametrize("outputs", [["table"], ["table", "fares"]], ids="-".join)
+def test_a_batch_reads_none_of_the_history(spark, tmp_path, send, outputs):
+    locations, ids = places(tmp_path, "records", "rejects", "checkpoint", *outputs), random_ids(20)
+    send(start(ids[0]), *[start(trip, day=2) for trip in ids[1:]])
     await_all([tracking.start_trip_tracking(spark, **locations)])
-    history = {path: path.read_bytes() for path in (tmp_path / "table").rglob("*.parquet")}
-    for path in history:
-        # Made unreadable for the test, so that any look at it would fail.
-        path.write_bytes(b"unreadable")
-    send(end("a", fare_amount="3"))
-    await_all([tracking.start_trip_tracking(spark, **locations)])
-    for path, content in history.items():
-        path.write_bytes(content)
+    history = [path for name in outputs for path in (tmp_path / name).rglob("*.parquet")]
+    with unreadable(path for path in history if path.parent.name != "day=2024-06-01"):
+        send(end(ids[0], fare_amount="3"))
+        await_all([tracking.start_trip_tracking(spark, **locations)])
     trips = tracking.started_trips(tracking.trips_table(spark, locations["table"]).read())
-    assert history and rows_of(trips.select("trip_id", "fare_amount")) == [("a", Decimal(3))]
+    assert rows_of(trips.select("trip_id", "fare_amount").dropna()) == [(ids[0], Decimal(3))]
+    if "fares" in outputs:
+        kept = fares.FareBook(spark, locations["fares"]).snapshots.latest()
+        assert rows_of(kept) == rows_of(tracking.daily_fares(trips))
+
+
+def test_a_batch_asks_the_state_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, send):
+    def run(*sent: tuple) -> tuple[int, int, int]:
+        send(*sent)
+        query = fares.start_fare_changes(spark, **places(tmp_path, "records", "fares", "rejects", "checkpoint"))
+        await_all([query])
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsTotal, state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]
+
+    ids, costs = random_ids(2000), []
+    for history in (ids[:200], ids[200:]):
+        run(*map(start, history))
+        costs.append(run(*[end(trip, fare_amount="5") for trip in history[:10]]))
+    assert costs == [(200, 10, costs[0][2]), (2000, 10, costs[0][2])]
+
+
+def test_retractions_take_a_fare_out_of_its_day_and_survive_a_replay(spark, tmp_path, send):
+    book = fares.FareBook(spark, str(tmp_path / "fares"))
+
+    def run() -> list[tuple]:
+        await_all([fares.start_fare_changes(spark, **places(tmp_path, "records", "fares", "rejects", "checkpoint"))])
+        return rows_of(book.snapshots.latest())
+
+    send(end("a", fare_amount="50"), start("a"), start("b"), end("b", fare_amount="7"), start("c", pickup_datetime=""))
+    assert run() == [("", 0.0, 1, 0.0, 0.0, 0.0), ("2024-06-01", 57.0, 2, 50.0, 7.0, 28.5)]
+    send(start("a", day=2), start("b"), end("b", tip_amount="1"), start("c", pickup_datetime=None))
+    # The counts have taken the batch when it stops.
+    with stopping_at(Snapshots, "write"):
+        run()
+    assert run() == [("2024-06-01", 7.0, 1, 7.0, 7.0, 7.0), ("2024-06-02", 50.0, 1, 50.0, 50.0, 50.0)]
+    assert rows_of(book.changes()) == [
+        (2, 1, "a", "2024-06-01", 50),
+        (3, 1, "b", "2024-06-01", 0),
+        (4, -1, "b", "2024-06-01", 0),
+        (4, 1, "b", "2024-06-01", 7),
+        (5, 1, "c", "", 0),
+        (6, -1, "a", "2024-06-01", 50),
+        (6, 1, "a", "2024-06-02", 50),
+        (9, -1, "c", "", 0),
+    ]
+
+
+def test_changes_match_their_sql_with_a_hot_trip_and_records_sent_twice(spark, tmp_path, large_table_paths):
+    rng, rows = random.Random(1), []
+    for number in range(1500):
+        trip = rng.choice(["hot", *rng.sample(random_ids(150), 2)])
+        kinds = start(trip, rng.randint(1, 3)), start(trip, pickup_datetime=None), end(trip, fare_amount=number % 4)
+        stream, payload = rng.choice([*kinds, end(trip), end(trip, fare_amount=None)])
+        rows.append((number, stream, datetime(2024, 6, 1), encoded(payload)))
+    write_parquet(tmp_path / "tables" / "trip_records.parquet", rows, records.TRIP_RECORDS)
+    locations = places(tmp_path, "records", "fares", "rejects", "checkpoint")
+    for number, delivery in enumerate([rows[:700], rows[600:] + rows[-5:]]):
+        write_parquet(tmp_path / "records" / f"{number}.parquet", delivery, records.TRIP_RECORDS)
+        await_all([fares.start_fare_changes(spark, **locations)])
+    book, database = fares.FareBook(spark, locations["fares"]), duckdb_over(str(tmp_path / "tables"))
+    assert_same_rows(book.changes(), database.sql(duckdb_sql.FARE_CHANGES))
+    assert_same_rows(book.snapshots.latest(), database.sql(duckdb_sql.DAILY_FARES))
+
+
+def test_a_few_trips_are_answered_from_a_few_files(spark, tmp_path, send):
+    ids, locations = random_ids(4000), places(tmp_path, "records", "table")
+    send(*map(start, ids), start(ids[0], day=2), start(ids[0], estimated_fare_amount="n/a"), end("only-ended"))
+    lookups.store_trips(spark, **locations, rows_per_bucket=64)
+    answers = lookups.look_up_trips(spark, locations["table"], [ids[0], ids[0], ids[1].upper(), "only-ended"])
+    assert rows_of(answers) == in_order(
+        [
+            (ids[0], True, 4001, "2024-06-02 08:00:00", None, Decimal(9)),
+            (ids[1].upper(), False, None, None, None, None),
+            ("only-ended", False, None, None, None, None),
+        ]
+    )
+    files, _ = scanned(lookups.look_up_trips(spark, locations["table"], ids[:10]), locations["table"])
+    assert 0 < files <= 10 < 60 < len(names_below(tmp_path / "table", "*.parquet"))
+    everything = lookups.look_up_trips(spark, locations["table"], table(spark, zip(ids), "trip_id string"))
+    assert everything.where("is_found").count() == len(ids)
 
 
 def test_items_keep_any_field_of_the_latest_start_and_of_every_end(spark, tmp_path, send):

@@ -38,6 +38,7 @@ class Running:
     slice_total: Column
     extend: Callable[[Column, Column], Column]
     backward: bool = False
+    includes_row: bool = True
 
 
 def running_sum(value: Column) -> Running:
@@ -57,6 +58,11 @@ def nearest_value(value: Column, *, backward: bool = False) -> Running:
     )
 
 
+def greatest_before(value: Column) -> Running:
+    """The greatest non-null value of the rows before this one."""
+    return Running(value, F.max, F.max(value), F.greatest, includes_row=False)
+
+
 def nulls_last(*names: str) -> list[Column]:
     """An ascending order by these columns that puts each one's nulls last."""
     return [part for name in names for part in (F.col(name).isNull(), F.col(name))]
@@ -124,7 +130,7 @@ def _frame(partition: Sequence[str], order: Sequence[Column], backward: bool, la
 
 
 def _so_far(measure: Running, carried: Column, partition: Sequence[str], order: Sequence[Column]) -> Column:
-    frame = _frame(partition, order, measure.backward, last_row=Window.currentRow)
+    frame = _frame(partition, order, measure.backward, last_row=Window.currentRow if measure.includes_row else -1)
     return measure.extend(carried, measure.aggregate(measure.value).over(frame))
 
 

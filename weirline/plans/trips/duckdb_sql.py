@@ -63,4 +63,27 @@ SELECT left(pickup_datetime, 10) AS pickup_date, sum(fare)::DOUBLE AS total_fare
 FROM (SELECT *, coalesce(fare_amount, 0) AS fare FROM counted) WHERE pickup_datetime IS NOT NULL GROUP BY ALL
 """
 
+DAILY_FARES = f"WITH {TRIPS}, counted AS (FROM trips) {FARES_PER_DAY}"
 COMPLETED_TRIP_FARES = f"WITH {TRIPS}, counted AS (FROM trips WHERE has_end) {FARES_PER_DAY}"
+
+FARE_CHANGES = f"""
+WITH {JUDGED_RECORDS},
+standing AS (
+    SELECT sequence_number, trip_id,
+        last_value(CASE WHEN stream_name = 'trip_start' THEN [left(doc->>'pickup_datetime', 10)] END IGNORE NULLS)
+            OVER so_far AS started,
+        last_value(CASE WHEN stream_name = 'trip_end' THEN {sql_amount("fare_amount")} END IGNORE NULLS)
+            OVER so_far AS fare
+    FROM judged WHERE status = 'ok' WINDOW so_far AS (PARTITION BY trip_id ORDER BY sequence_number)
+),
+entries AS (
+    SELECT *, if(started[1] IS NULL, NULL, {{'pickup_date': started[1], 'fare': coalesce(fare, 0)}}) AS added
+    FROM standing
+),
+altered AS (
+    SELECT *, lag(added) OVER (PARTITION BY trip_id ORDER BY sequence_number) AS retracted FROM entries
+    QUALIFY added IS DISTINCT FROM retracted
+)
+SELECT sequence_number, -1 AS weight, trip_id, retracted.* FROM altered WHERE retracted IS NOT NULL
+UNION ALL SELECT sequence_number, 1, trip_id, added.* FROM altered WHERE added IS NOT NULL
+"""

@@ -14,15 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline.functions.forms import as_number
 from weirline.functions.numbers import MONEY
-from weirline.operators.joins import having_keys, lookup
 from weirline.operators.merge import latest_per_key, patch_fields
+from weirline.plans.trips.fares import FareBook, fares_per_day, pickup_date, with_fare_state
 from weirline.plans.trips.records import END, END_AMOUNTS, REJECT_COLUMNS, START, TRIP_RECORDS, decode_trips
+from weirline.session import run_together
 from weirline.sources.catalog import load_table
-from weirline.sources.scratch import materialise, scratch_scope
-from weirline.sources.snapshots import Snapshots
 from weirline.sources.updates import UpdateTable
 from weirline.streaming.runs import Pace, Records, open_stream
 from weirline.streaming.sinks import OK, route_by_status
+from weirline.streaming.state import LASTING_STATE
 
 KEY = ["trip_id"]
 START_FIELDS = ["pickup_datetime", "pickup_zone", "estimated_fare_amount"]
@@ -30,9 +30,6 @@ END_FIELDS = ["dropoff_datetime", "payment_type", *END_AMOUNTS]
 AMOUNTS = ["estimated_fare_amount", *END_AMOUNTS]
 # A start sets all its fields at once. An end sets only those that it has.
 VERSIONS = {"start_sequence": START_FIELDS, "end_sequence": [], **{f"{name}_sequence": [name] for name in END_FIELDS}}
-DAILY_FARES = """
-    pickup_date string, total_fare double, count_trips bigint, max_fare double, min_fare double, average_fare double
-"""
 
 
 def _field(name: str) -> Column:
@@ -40,19 +37,23 @@ def _field(name: str) -> Column:
     return (as_number(value, MONEY) if name in AMOUNTS else value).alias(name)
 
 
-def _pickup_date() -> Column:
-    return F.substring("pickup_datetime", 1, len("yyyy-MM-dd"))
-
-
 def _schema(fields: list[str], sequences: list[str]) -> str:
     columns = [f"{name} {MONEY if name in AMOUNTS else 'string'}" for name in [*KEY, *fields]]
     return ", ".join(columns + [f"{name} bigint" for name in sequences])
 
 
+STARTS = _schema(START_FIELDS, ["sequence_number"])
+
+
+def start_rows(good_starts: DataFrame) -> DataFrame:
+    """Decoded start records as rows of ``STARTS``."""
+    return good_starts.select(*KEY, *map(_field, START_FIELDS), "sequence_number")
+
+
 def starts_table(spark: SparkSession, path: str) -> UpdateTable:
     """The latest start record of every trip."""
     latest = partial(latest_per_key, keys=KEY, order=["sequence_number"])
-    return UpdateTable(spark, path, _schema(START_FIELDS, ["sequence_number"]), latest)
+    return UpdateTable(spark, path, STARTS, latest)
 
 
 def trips_table(spark: SparkSession, path: str) -> UpdateTable:
@@ -90,31 +91,8 @@ def daily_fares(trips: DataFrame, *, completed_only: bool = False) -> DataFrame:
     counted = trips.where(F.col("pickup_datetime").isNotNull())
     if completed_only:
         counted = counted.where("has_end")
-    fare = F.zeroifnull("fare_amount")
-    return counted.groupBy(_pickup_date().alias("pickup_date")).agg(
-        F.sum(fare).cast("double").alias("total_fare"),
-        F.count("*").alias("count_trips"),
-        F.max(fare).cast("double").alias("max_fare"),
-        F.min(fare).cast("double").alias("min_fare"),
-        (F.sum(fare).cast("double") / F.count("*")).alias("average_fare"),
-    )
-
-
-def fare_snapshots(spark: SparkSession, folder: str) -> Snapshots:
-    """The daily fares as they stood after each batch."""
-    return Snapshots(spark, folder, "daily_fares", DAILY_FARES)
-
-
-def refreshed_fares(previous: DataFrame | None, updates: DataFrame, changed: DataFrame) -> DataFrame:
-    """The daily fares of all ``updates``, recomputing only the dates that a ``changed`` trip has or had."""
-    if previous is None:
-        return daily_fares(started_trips(apply_updates(updates)))
-    dated = updates.withColumn("pickup_date", _pickup_date())
-    dates = materialise(having_keys(dated, changed, "trip_id").select("pickup_date").dropna().distinct())
-    recent = dated.where(F.col("pickup_datetime") >= dates.agg(F.min("pickup_date")).first()[0])
-    candidates = lookup(recent, dates, "pickup_date", "left_semi")
-    recomputed = daily_fares(started_trips(apply_updates(having_keys(updates, candidates, "trip_id"))))
-    return previous.join(dates, "pickup_date", "left_anti").union(recomputed.join(dates, "pickup_date", "left_semi"))
+    day, fare = pickup_date(F.col("pickup_datetime")), F.zeroifnull("fare_amount")
+    return fares_per_day(counted.withColumns({"pickup_date": day, "fare": fare, "trips": F.lit(1)}))
 
 
 def start_latest_starts(
@@ -124,7 +102,7 @@ def start_latest_starts(
     starts = starts_table(spark, table)
 
     def store(good: DataFrame, _: int) -> None:
-        starts.append(good.select(*KEY, *map(_field, START_FIELDS), "sequence_number"))
+        starts.append(start_rows(good))
 
     stream = open_stream(spark, records, TRIP_RECORDS, pace, "parquet").where(F.col("stream_name") == START)
     return route_by_status(
@@ -143,23 +121,24 @@ def start_trip_tracking(
 ) -> StreamingQuery:
     """Correlate starts and ends in the trips table: a start creates a trip and ends patch it.
 
-    If ``fares`` names a folder, every batch with good records adds a snapshot of the daily fares there,
-    recomputing only the days that the batch touched.
+    If ``fares`` names a folder, the daily fares are kept there as by ``start_fare_changes``. That must be
+    decided at a checkpoint's first start.
     """
     trips = trips_table(spark, table)
 
-    @scratch_scope()
-    def store(good: DataFrame, _: int) -> None:
-        updates = trip_updates(good)
-        # Fares go first. Once a trip's updates are compacted, a replay could no longer tell which day it left.
-        if fares:
-            snapshots = fare_snapshots(spark, fares)
-            snapshots.write(refreshed_fares(snapshots.latest(), trips.updates().unionByName(updates), updates))
-        trips.append(updates)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        steps = [partial(trips.append, trip_updates(batch.where(F.col("status") == OK)))]
+        run_together(spark, steps + ([partial(FareBook(spark, fares).enter, batch, batch_id)] if fares else []))
 
     decoded = decode_trips(open_stream(spark, records, TRIP_RECORDS, pace, "parquet"))
     return route_by_status(
-        decoded, store, rejects=rejects, reject_columns=REJECT_COLUMNS, checkpoint=checkpoint, pace=pace
+        with_fare_state(decoded) if fares else decoded,
+        store,
+        rejects=rejects,
+        reject_columns=REJECT_COLUMNS,
+        checkpoint=checkpoint,
+        pace=pace,
+        settings=LASTING_STATE,
     )
 
 

@@ -66,12 +66,15 @@ def _ship(context: SparkContext) -> None:
 @contextmanager
 def overriding(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """Opening streams, starting queries and waiting for them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from threading import Lock
 
@@ -37,6 +38,10 @@ class Pace:
     files_per_batch: int | None = None
     state_partitions: int | None = None
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.live else {"availableNow": True}
+
     @classmethod
     def one_off(cls, spark: SparkSession, files_per_batch: int | None = None) -> "Pace":
         """For a checkpoint that no later cluster will resume from: no more state partitions than cores."""
@@ -59,23 +64,29 @@ def table_as_records(data_dir: str, name: str) -> str:
     return table_path(data_dir, f"{{{name}}}")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a query from its checkpoint, at the given pace."""
-    trigger = {"processingTime": pace.interval} if pace.live else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _starting:
-        if pace.state_partitions in (None, shuffle_partitions(spark)):
-            return writer.start()
-        # A query takes a copy of the session's settings as they are when it starts.
-        with overriding(spark, "spark.sql.shuffle.partitions", str(pace.state_partitions)):
-            return writer.start()
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a query from its checkpoint, at the given pace and with ``settings`` of its own."""
+    own = dict(settings or {})
+    if pace.state_partitions not in (None, shuffle_partitions(spark)):
+        own["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    # A query takes a copy of the session's settings as they are when it starts.
+    with _starting, ExitStack() as overrides:
+        for name, value in own.items():
+            overrides.enter_context(overriding(spark, name, value))
+        return writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> int:
     """Wait until all queries have ended. The first failure stops the others and is raised.
 
     Meanwhile it logs each batch that dropped events because their window had closed, and it returns
-    their total over all queries.
+    their total over all queries. The log says so where a count is an estimate.
     """
     waiting = list(queries)
     last_seen = {}
@@ -90,9 +101,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> int:
                     if "addBatch" not in batch.durationMs or (previous and batch.batchId <= previous.batchId):
                         continue
                     last_seen[query.runId] = batch
-                    if late := late_events(batch, previous):
-                        log.warning("Batch %d of query %s dropped %d late events", batch.batchId, query.id, late)
-                        dropped += late
+                    if (late := late_events(batch, previous)).count:
+                        log.warning("Batch %d of query %s dropped %s late events", batch.batchId, query.id, late)
+                        dropped += late.count
     finally:
         for query in waiting:
             query.stop()

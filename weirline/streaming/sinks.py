@@ -1,7 +1,7 @@
 """Sinks that neither lose nor repeat rows when a query resumes from its checkpoint."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +40,12 @@ def append_to_folder(
     return start(rows.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, pace)
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a batch into a subfolder of its own. A replay leaves a committed one, and its file names, alone."""
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write a batch into a subfolder of its own, and return it as stored. A replay leaves a committed one alone."""
     subfolder = f"{folder}/batch_id={batch_id}"
     if not exists(rows.sparkSession, f"{subfolder}/_SUCCESS"):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(subfolder, "overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(subfolder)
 
 
 def read_output(spark: SparkSession, folder: str, schema: Schema, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -59,17 +60,18 @@ def read_output(spark: SparkSession, folder: str, schema: Schema, partition_by:
 
 def route_by_status(
     records: DataFrame,
-    deliver: Callable[[DataFrame, int], None],
+    deliver: Callable[[DataFrame, int], object],
     *,
     rejects: str,
     reject_columns: Sequence[str],
     checkpoint: str,
     pace: Pace,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch's good records to ``deliver`` and set the others aside, logging both counts.
 
-    Good records have the ``status`` 'ok'. After a stop the last batch is given again with the same id,
-    so ``deliver`` must be repeatable.
+    Good records have the ``status`` 'ok'. Rows without a status are no records, and only accompany the good
+    ones. After a stop the last batch is given again with the same id, so ``deliver`` must be repeatable.
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -78,8 +80,8 @@ def route_by_status(
             good, failed = batch.agg(F.count_if(is_good), F.count_if(~is_good)).first()
             rejected = batch.where(~is_good).select(*reject_columns)
             steps = [partial(write_batch, rejected, rejects, batch_id)] if failed else []
-            steps += [partial(deliver, batch.where(is_good), batch_id)] if good else []
+            steps += [partial(deliver, batch.where(is_good | is_good.isNull()), batch_id)] if good else []
             run_together(batch.sparkSession, steps)
         log.info("Batch %d: %d records processed, %d failed", batch_id, good, failed)
 
-    return start(records.sparkSession, records.writeStream.foreachBatch(route), checkpoint, pace)
+    return start(records.sparkSession, records.writeStream.foreachBatch(route), checkpoint, pace, settings)

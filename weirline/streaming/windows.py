@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +49,28 @@ def tumble(events: DataFrame, width: timedelta, keys: Sequence[str], **measures:
     )
 
 
-def late_events(batch: StreamingQueryProgress, previous: StreamingQueryProgress | None) -> int:
+class LateEvents(NamedTuple):
+    """A number of dropped events. It is an estimate if their batch spanned more windows than are counted apart."""
+
+    count: int
+    is_estimate: bool = False
+
+    def __str__(self) -> str:
+        return f"an estimated {self.count}" if self.is_estimate else str(self.count)
+
+
+def late_events(batch: StreamingQueryProgress, previous: StreamingQueryProgress | None) -> LateEvents:
     """The events that a batch dropped: those whose window the watermark of the batch before had closed.
 
     Spark's own figure counts partial aggregates, and only tells whether there were any. The first batch
     of a run goes by its own watermark, which is the same one unless the run before it was cut short.
     """
     if _ARRIVALS not in batch.observedMetrics or not any(s.numRowsDroppedByWatermark for s in batch.stateOperators):
-        return 0
+        return LateEvents(0)
     closed_until = datetime.fromisoformat((previous or batch).eventTime["watermark"]).timestamp()
     windows = json.loads(batch.observedMetrics[_ARRIVALS]["ends"])
-    return sum(int(window["y"]) for window in windows if round(window["x"]) <= closed_until)
+    dropped = sum(int(window["y"]) for window in windows if round(window["x"]) <= closed_until)
+    return LateEvents(dropped, is_estimate=len(windows) >= _WINDOWS_COUNTED)
 
 
 def closed_windows(windows: DataFrame, events: DataFrame, time: str, lateness: timedelta) -> DataFrame:
