@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 # A comma and the field after it. The quantifiers are possessive so that long fields use no stack.
 _FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# Whole fields with their commas, and then a quoted field that isn't closed.
+_UP_TO_OPEN_FIELD = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def split_record(record: Column) -> Column:
@@ -25,6 +28,13 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def ends_in_quotes(line: Column, *, begins_inside: bool = False) -> Column:
+    """Whether a line ends inside a quoted field, so that its record goes on. It may itself begin inside one."""
+    rest_of_field = f'{_QUOTED_TEXT}(?:\\z|"[^,]*+,{_UP_TO_OPEN_FIELD})'
+    is_open = line.rlike(r"\A" + (rest_of_field if begins_inside else _UP_TO_OPEN_FIELD))
+    return F.when(line.contains('"'), is_open).otherwise(begins_inside)
+
+
 def quoted_line(fields: Sequence[Column]) -> Column:
     """One record with every field in quotes, ending in a line feed. A null is an empty field."""
     escaped = [F.replace(F.coalesce(field, F.lit("")), F.lit('"'), F.lit('""')) for field in fields]

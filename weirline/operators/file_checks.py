@@ -49,7 +49,7 @@ def split_by_header(lines: DataFrame, columns: Sequence[str], aliases: Sequence[
     )
     return evaluate_once(lookup(lines, layouts, "file_path", "left"), _fields=fields).selectExpr(
         *lines.columns,
-        "size(_fields) != coalesce(_width, 0) AS is_ragged",
+        "NOT size(_fields) <=> coalesce(_width, 0) AS is_ragged",
         *[f"nullif(get(_fields, _places[{at}]), '') AS `{name}`" for at, name in enumerate(aliases)],
         *[f"coalesce(_places[{at}] >= 0, false) AS `has_{name}`" for at, name in enumerate(aliases)],
     )

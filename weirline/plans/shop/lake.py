@@ -14,6 +14,9 @@ from weirline.operators.merge import keep_latest
 from weirline.plans.shop.validation import REQUIRED
 from weirline.session import cached, run_together
 from weirline.sources.catalog import load_table
+from weirline.sources.csv_files import Layout
+from weirline.sources.indexed import IndexedTable
+from weirline.sources.keyed import KeyedTable
 from weirline.sources.landing import LandingFolder
 from weirline.sources.line_files import BUNDLE, LINES, PLAIN, read_lines
 from weirline.sources.scratch import scratch_scope
@@ -66,12 +69,13 @@ TABLES = {
 }
 
 
-def lake_table(spark: SparkSession, lake: str, table: str) -> ParquetTable:
+def lake_table(spark: SparkSession, lake: str, table: str) -> IndexedTable | KeyedTable:
     """The stored table of one dataset. Each row also says which line it came from."""
     spec = TABLES[table]
     schema = f"{spec.columns}, file_path string, line_no bigint"
-    split = "order_date" if spec.is_dated else None
-    return ParquetTable(spark, f"{lake}/{table}", schema, partition_by=split, rows_move=spec.is_dated)
+    if spec.is_dated:
+        return IndexedTable(spark, f"{lake}/{table}", schema, spec.keys, partition_by="order_date")
+    return KeyedTable(spark, f"{lake}/{table}", schema, spec.keys)
 
 
 def quarantine_table(spark: SparkSession, quarantine: str, table: str) -> ParquetTable:
@@ -97,13 +101,21 @@ def store_records(records: DataFrame, keys: Sequence[str], target: ParquetTable,
     """Upsert the records without a ``problem`` and quarantine the others. Doing so again changes nothing."""
     with cached(records):
         sound = records.where(F.col("problem").isNull()).select(*target.schema.names)
-        unsound = records.where(F.col("problem").isNotNull()).select(*rejects.schema.names)
+        unsound = records.where(F.col("problem").isNotNull()).select(*rejects.schema.names).fillna({"line": ""})
         upserting = partial(target.merge, sound, keys, _later_line_wins)
         run_together(records.sparkSession, [upserting, partial(rejects.insert_missing, unsound, [*ORIGIN, "line"])])
 
 
 @scratch_scope()
-def load_lake_table(spark: SparkSession, table: str, landing: str, lake: str, quarantine: str, archive: str) -> int:
+def load_lake_table(
+    spark: SparkSession,
+    table: str,
+    landing: str,
+    lake: str,
+    quarantine: str,
+    archive: str,
+    layout: Layout = "single_line",
+) -> int:
     """Create or upsert a lake table from the files waiting in ``<landing>/<table>``, and archive them.
 
     A later line replaces the whole row of its key, and takes it along to its new date. Unsound lines
@@ -114,7 +126,7 @@ def load_lake_table(spark: SparkSession, table: str, landing: str, lake: str, qu
     files = folder.waiting_files()
     if not files:
         return 0
-    store_records(parse_table(read_lines(spark, files), table), TABLES[table].keys, target, rejects)
+    store_records(parse_table(read_lines(spark, files, layout), table), TABLES[table].keys, target, rejects)
     folder.archive(files)
     log.info("Loaded %d files into %s", len(files), target.path)
     return len(files)

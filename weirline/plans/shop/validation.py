@@ -14,6 +14,7 @@ from weirline.operators.file_checks import check_files, csv_lines_of
 from weirline.operators.joins import lookup
 from weirline.session import run_together
 from weirline.sources.catalog import load_table, table_path
+from weirline.sources.csv_files import Layout
 from weirline.sources.files import File, list_files, move_files
 from weirline.sources.line_files import BUNDLE, LINES, PLAIN, read_lines, with_suffix
 from weirline.sources.scratch import materialise, scratch_folder, scratch_scope
@@ -112,14 +113,17 @@ def _promote_lines(passed: DataFrame, promoted: ParquetTable) -> None:
 
 
 @scratch_scope()
-def promote_valid_files(spark: SparkSession, landing: str, ready: str, report: str) -> dict[str, int]:
+def promote_valid_files(
+    spark: SparkSession, landing: str, ready: str, report: str, layout: Layout = "single_line"
+) -> dict[str, int]:
     """Promote the valid landed files to ``<ready>/<dataset>`` and leave the others where they are.
 
     Plain files are moved. Files inside a bundle have their lines copied, in place of any earlier copy.
-    Every verdict is kept in the ``report`` table. Returns the number of valid files per dataset.
+    Every verdict is kept in the ``report`` table. With the ``layout`` 'multi_line', quoted fields of plain files
+    may hold line breaks. Returns the number of valid files per dataset.
     """
     files = list_files(spark, landing, (PLAIN, BUNDLE))
-    verdicts = materialise(file_verdicts(read_lines(spark, files)))
+    verdicts = materialise(file_verdicts(read_lines(spark, files, layout)))
     steps = [partial(verdict_table(spark, report).merge, verdicts, ["file_path"])]
     if bundles := with_suffix(files, BUNDLE):
         passed = valid_lines(read_lines(spark, bundles), verdicts)

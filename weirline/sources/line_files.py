@@ -7,12 +7,14 @@ already packed many files line by line.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline.operators.joins import lookup
 from weirline.sources.catalog import as_struct, empty_table
+from weirline.sources.csv_files import Layout
 from weirline.sources.files import File, listed_name, reader_paths
+from weirline.sources.quoted_lines import join_quoted_lines
 from weirline.sources.scratch import materialise
 
 LINES = "file_path string, line_no bigint, line string"
@@ -25,14 +27,15 @@ def with_suffix(files: Sequence[File], suffix: str) -> list[File]:
     return [file for file in files if file.name.endswith(suffix)]
 
 
-def read_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+def read_lines(spark: SparkSession, files: Sequence[File], layout: Layout = "single_line") -> DataFrame:
     """The lines of plain files and bundles that were listed in one folder.
 
-    A file whose header came in several deliveries was sent again. Only its latest delivery counts.
+    A file whose header came in several deliveries was sent again. Only its latest delivery counts. In the
+    ``layout`` 'multi_line' a plain file gives a row for each record, numbered by the line that it begins on.
     """
     lines = empty_table(spark, f"{LINES}, delivery string, landed timestamp")
     if plain := with_suffix(files, PLAIN):
-        lines = lines.union(_number_lines(spark, plain))
+        lines = lines.union(_plain_records(spark, plain, layout))
     if bundles := with_suffix(files, BUNDLE):
         delivery = F.regexp_replace("_metadata.file_path", _BUNDLE_PART, "")
         bundled = spark.read.schema(LINES).parquet(*reader_paths(bundles))
@@ -44,23 +47,33 @@ def read_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
     return lines.select(*as_struct(LINES).names)
 
 
-def _number_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
-    """Number all lines of text files, blank ones too, without sorting them or reading a file in one task.
-
-    Within a block of a file the scan's row ids are consecutive, so the line counts of the blocks before it
-    turn them into line numbers. Another scan might cut other blocks, so the files are scanned only once.
-    """
-    scanned = spark.read.text(reader_paths(files)).select(
+def _scan_lines(spark: SparkSession, files: Sequence[File], separator: str | None = None) -> DataFrame:
+    """All lines of text files, blank ones too. Within a ``block`` of a file their row ids are consecutive."""
+    return spark.read.text(reader_paths(files), lineSep=separator).select(
         F.col("_metadata.file_path").alias("delivery"),
         F.col("_metadata.file_modification_time").alias("landed"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
+
+
+def _number_lines(scanned: DataFrame, name: Column) -> DataFrame:
+    """Number the lines by the line counts of the blocks before theirs, without sorting or gathering a file.
+
+    Another scan might cut other blocks, so the files are scanned only once.
+    """
     scanned = materialise(scanned)
     blocks = scanned.groupBy("delivery", "block").agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
     shift = F.sum("lines").over(Window.partitionBy("delivery").orderBy("block")) - F.col("last_id")
-    name = listed_name(F.col("delivery"), files[0].folder)
-    shifts = materialise(blocks.select("delivery", "block", name.alias("file_path"), shift.alias("shift")))
-    numbered = scanned.join(shifts, ["delivery", "block"])
-    return numbered.selectExpr("file_path", "row_id + shift AS line_no", "line", "delivery", "landed")
+    shifts = materialise(blocks.select("delivery", "block", name, shift.alias("shift")))
+    return scanned.join(shifts, ["delivery", "block"]).withColumn("line_no", F.col("row_id") + F.col("shift"))
+
+
+def _plain_records(spark: SparkSession, files: Sequence[File], layout: Layout) -> DataFrame:
+    name = listed_name(F.col("delivery"), files[0].folder).alias("file_path")
+    if layout == "multi_line":
+        records = join_quoted_lines(_scan_lines(spark, files, "\n"), name)
+    else:
+        records = _number_lines(_scan_lines(spark, files), name)
+    return records.select("file_path", "line_no", "line", "delivery", "landed")
