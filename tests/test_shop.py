@@ -54,7 +54,7 @@ def test_summaries_wait_for_every_dataset_and_replace_their_dates(spark, tmp_pat
     publish = partial(summaries.publish_summaries, spark, **places(tmp_path, "landing", "output", "archive"))
 
     def stored(name: str) -> list[tuple]:
-        return rows_of(summaries.summary_table(spark, str(tmp_path / "output"), name).read())
+        return rows_of(summaries.read_summary(spark, str(tmp_path / "output"), name))
 
     land({name: lines for name, lines in VALID.items() if not name.startswith("orders/")} | INVALID)
     assert not publish()
@@ -131,6 +131,16 @@ def test_a_file_gets_the_same_verdict_plain_and_bundled(spark, tmp_path, land):
         assert rows_of(verdicts) == [(name, "orders", 3, "", 1, 0, False)]
 
 
+def test_quoted_line_breaks_validate_and_load_if_the_layout_allows_them(spark, tmp_path, land):
+    land({"products/2024-06-01/a.csv": [PRODUCTS, '1,s,1,Hats,"Warm,', 'and red",2,d', "2,s,1,Hats,Plain,2,d"]})
+    promote = partial(validation.promote_valid_files, spark, **places(tmp_path, "landing", "ready", "report"))
+    assert (promote()["products"], promote(layout="multi_line")["products"]) == (0, 1)
+    locations = places(tmp_path, "lake", "quarantine", "archive")
+    lake.load_lake_table(spark, "products", str(tmp_path / "ready"), **locations, layout="multi_line")
+    stored = lake.lake_table(spark, locations["lake"], "products").read()
+    assert rows_of(stored.select("line_no", "name")) == [(2, "Warm,\nand red"), (4, "Plain")]
+
+
 def test_a_bundled_file_that_is_sent_again_replaces_its_old_copy(spark, tmp_path):
     sendings = [[ORDERS, "1,5,Wrong,,2", "2,5,Wrong,,2"], [f"{ORDERS},channel", "1,5,Right,,2,web"]]
     for night, lines in enumerate(sendings):
@@ -146,7 +156,7 @@ def test_late_and_corrected_files_give_the_summaries_of_one_whole_load(spark, tm
     def totals_after(files: dict[str, list[str]]) -> list[tuple]:
         land(files)
         assert summaries.publish_summaries(spark, **locations, summaries=["order"])
-        stored = summaries.summary_table(spark, str(tmp_path / "output"), "order").read()
+        stored = summaries.read_summary(spark, str(tmp_path / "output"), "order")
         return [(day.day, orders, revenue) for day, orders, revenue, *_ in rows_of(stored)]
 
     early = {

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+_HIGH_UNIT = 1e15
 
 
 def finite(number: Column) -> Column:
@@ -33,6 +34,27 @@ def sum_or_zero(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
+def exact_parts(name: str, number: Column) -> list[Column]:
+    """A double below 1e53 as two decimals, ``<name>_high`` and ``<name>_low``, to twelve places.
+
+    Sums of these are exact. So they are the same in any order, and adding a number's negative takes it out again
+    without a trace, however much larger it was than the others.
+    """
+    low = number % _HIGH_UNIT
+    high = F.rint((number - low) / _HIGH_UNIT)
+    return [high.cast("decimal(38,0)").alias(f"{name}_high"), low.cast("decimal(38,12)").alias(f"{name}_low")]
+
+
+def exact_columns(name: str) -> str:
+    """The declaration of the two ``exact_parts``."""
+    return f"{name}_high decimal(38,0), {name}_low decimal(38,12)"
+
+
+def exact_total(name: str) -> Column:
+    """The double that two ``exact_parts``, or sums of them, stand for."""
+    return F.col(f"{name}_high").cast("double") * _HIGH_UNIT + F.col(f"{name}_low").cast("double")
+
+
 def band_number(number: Column, edges: Sequence[float]) -> Column:
     """The band, counted from 0, that holds the number. Bands include their upper edge only."""
     band = F.when(number <= edges[0], None)

@@ -1,196 +1,181 @@
-"""The shop's daily KPIs, per product category and overall.
+"""The shop's daily KPIs, per product category and overall, kept up to date with late and corrected files.
 
-Both are measured on orders joined to their items and the items' products. Revenue is each item's
-price times its order's ``num_of_item``, and a line that was sent twice counts twice. Every input is
-reduced to its join key first and the counts are multiplied, so repeated keys never form pairs.
+A summary stores the tallies that its KPIs follow from, and the last delivery that they include. A run adds what
+the deliveries since then have changed, for which it reads only the orders that they bear on.
 """
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date
-from functools import partial
+from functools import cache, partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.forms import as_datetime, as_number, as_time
-from weirline.functions.numbers import sum_or_zero
-from weirline.operators.file_checks import csv_lines_of, whole_records
-from weirline.operators.joins import having_keys, lookup
+from weirline.functions.numbers import exact_columns, exact_total
+from weirline.operators.columns import union_all
+from weirline.plans.shop import tallies
+from weirline.plans.shop.ledger import LINES_PER_BUCKET, Ledger, typed_lines
 from weirline.plans.shop.validation import count_valid, file_verdicts, valid_lines, valid_plain_files
 from weirline.session import run_together
+from weirline.sources.catalog import as_struct
+from weirline.sources.csv_files import Layout
+from weirline.sources.keyed import KeyedTable
 from weirline.sources.landing import LandingFolder
 from weirline.sources.line_files import BUNDLE, PLAIN, read_lines, with_suffix
 from weirline.sources.scratch import materialise, scratch_scope
-from weirline.sources.tables import ParquetTable, among
+from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
-RETURNED = "Returned"
-# What the KPIs need of each dataset's lines.
-RAW_COLUMNS = {
-    "orders": "order_id bigint, user_id bigint, num_of_item bigint, status string, order_date date",
-    "order_items": "order_id bigint, product_id bigint, sale_price double",
-    "products": "product_id bigint, category string",
-}
-
-
-def raw_table(spark: SparkSession, output: str, dataset: str) -> ParquetTable:
-    """Every valid line of a dataset that was ever taken, typed and split by its file's landing day."""
-    schema = f"{RAW_COLUMNS[dataset]}, file_path string, landing_day date"
-    return ParquetTable(spark, f"{output}/raw_{dataset}", schema, partition_by="landing_day")
-
-
-def raw_rows(lines: DataFrame, dataset: str) -> DataFrame:
-    """The lines of a dataset's files as rows of its raw table."""
-
-    def integers(*names: str) -> list[Column]:
-        return [F.col(name).try_cast("bigint") for name in names]
-
-    order_date = F.to_date(as_datetime(F.regexp_replace("created_at", r" UTC\z", ""))).alias("order_date")
-    fields, columns = {
-        "orders": (
-            ["order_id", "user_id", "num_of_item", "status", "created_at"],
-            [*integers("order_id", "user_id", "num_of_item"), "status", order_date],
-        ),
-        "order_items": (
-            ["order_id", "product_id", "sale_price"],
-            [*integers("order_id", "product_id"), as_number(F.col("sale_price")).alias("sale_price")],
-        ),
-        "products": (["id", "category"], [F.col("id").try_cast("bigint").alias("product_id"), "category"]),
-    }[dataset]
-    landing_day = F.to_date(as_time(F.split_part("file_path", F.lit("/"), F.lit(2)))).alias("landing_day")
-    return whole_records(csv_lines_of(lines, dataset), fields).select(*columns, "file_path", landing_day)
-
-
-def _sales(
-    orders: DataFrame, items: DataFrame, products: DataFrame, *, of_order: Sequence[str], of_product: Sequence[str]
-) -> DataFrame:
-    """One row per order, date and the named attributes, with totals over the joined lines it stands for."""
-    listings = products.groupBy("product_id", *of_product).agg(F.count("*").alias("listings"))
-    sold = (
-        lookup(items, listings, "product_id")
-        .groupBy("order_id", *of_product)
-        .agg(
-            F.sum("listings").alias("item_lines"),
-            F.sum(F.when(F.col("sale_price").isNotNull(), F.col("listings"))).alias("priced_lines"),
-            F.sum(F.col("sale_price") * F.col("listings")).alias("prices"),
-        )
-    )
-    placed = (
-        orders.where(F.col("order_date").isNotNull())
-        .groupBy("order_id", "order_date", *of_order)
-        .agg(
-            F.count("*").alias("order_lines"),
-            F.sum(F.col("num_of_item").cast("decimal(18,0)")).alias("units"),
-            F.bool_or(F.col("status").eqNullSafe(RETURNED)).alias("is_returned"),
-        )
-    )
-    return placed.join(sold, "order_id").withColumn("revenue", F.col("prices") * F.col("units"))
-
-
-def category_summary(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per day and category: revenue, the mean item price and the share of orders that were returned."""
-    categorised = products.where(F.col("category").isNotNull())
-    sales = _sales(orders, items, categorised, of_order=[], of_product=["category"])
-    weight = F.col("order_lines").cast("double")
-    mean_price = F.sum(weight * F.col("prices")) / F.sum(weight * F.col("priced_lines"))
-    return sales.groupBy("order_date", "category").agg(
-        sum_or_zero("revenue").alias("daily_revenue"),
-        mean_price.alias("avg_order_value"),
-        (F.count_if("is_returned") / F.count("*")).alias("avg_return_rate"),
-    )
-
-
-def order_summary(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per day: orders, revenue, items sold, the share of orders that were returned, and customers."""
-    sales = _sales(orders, items, products, of_order=["user_id"], of_product=[])
-    returned_orders = F.count_distinct(F.when(F.col("is_returned"), F.col("order_id")))
-    return sales.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        sum_or_zero("revenue").alias("total_revenue"),
-        F.sum(F.col("units") * F.col("item_lines")).try_cast("bigint").alias("total_items_sold"),
-        (returned_orders / F.count_distinct("order_id")).alias("return_rate"),
-        F.count_distinct("user_id").alias("unique_customers"),
-    )
-
-
-# Each summary's transform, key and schema.
-SUMMARIES = {
-    "category": (
-        category_summary,
-        ["category", "order_date"],
-        "order_date date, category string, daily_revenue double, avg_order_value double, avg_return_rate double",
-    ),
-    "order": (
-        order_summary,
-        ["order_date"],
+_ORDER_TALLIES = f"orders bigint, returned_orders bigint, {exact_columns('revenue')}"
+
+
+class Summary(ABC):
+    """A table split by ``order_date``, with the ``published`` columns and a struct of the ``tallied`` ones."""
+
+    keys: list[str]
+    published: str
+    tallied: str
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{self.published}, tallies struct<{self.tallied}>"
+        self.table = ParquetTable(spark, path, schema, partition_by="order_date")
+
+    @abstractmethod
+    def changes(self, lines: DataFrame, through: int) -> DataFrame:
+        """Rows with the keys and some of the tallies, which add up to what the new lines change."""
+
+    @abstractmethod
+    def kpis(self) -> dict[str, Column]:
+        """The published measures in terms of the tallies."""
+
+    def claim(self, latest: int) -> tuple[int, int] | None:
+        """The delivery after which and that through which to add next, if any are due.
+
+        The choice is stored, so that a run that follows a stop repeats exactly the same step.
         """
+        done, claimed = self.table.recall("delivery", 0), self.table.recall("claimed", 0)
+        if claimed == done < latest:
+            self.table.remember(claimed=(claimed := latest))
+        return (done, claimed) if claimed > done else None
+
+    def add(self, lines: DataFrame, through: int) -> None:
+        """Add the changes of a claimed step. Only the dates that they fall on are rewritten."""
+        names = as_struct(self.tallied).names
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.keys).agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in names])
+
+        def combine(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+            totals = summed(stored.select(*keys, "tallies.*").unionByName(changes)).where("orders > 0")
+            return totals.withColumns({**self.kpis(), "tallies": F.struct(*names)})
+
+        self.table.merge(summed(self.changes(lines, through)), self.keys, combine, delivery=through)
+
+
+class CategorySummary(Summary):
+    """Per day and category: revenue, the mean item price and the share of orders that were returned."""
+
+    keys = ["order_date", "category"]
+    published = "order_date date, category string, daily_revenue double, avg_order_value double, avg_return_rate double"
+    tallied = f"{_ORDER_TALLIES}, priced_lines {tallies.WHOLE}, {exact_columns('prices')}"
+
+    def changes(self, lines: DataFrame, through: int) -> DataFrame:
+        return tallies.category_changes(lines)
+
+    def kpis(self) -> dict[str, Column]:
+        return {
+            "daily_revenue": exact_total("revenue"),
+            "avg_order_value": F.try_divide(exact_total("prices"), "priced_lines"),
+            "avg_return_rate": F.col("returned_orders") / F.col("orders"),
+        }
+
+
+class OrderSummary(Summary):
+    """Per day: orders, revenue, items sold, the share of orders that were returned, and customers.
+
+    Customers are no sum over orders. Their orders per day are kept by key, to tell when one comes or goes.
+    """
+
+    keys = ["order_date"]
+    published = """
         order_date date, total_orders bigint, total_revenue double, total_items_sold bigint,
         return_rate double, unique_customers bigint
-        """,
-    ),
-}
+    """
+    tallied = f"{_ORDER_TALLIES}, items {tallies.WHOLE}, customers bigint"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        schema, keys = "order_date date, user_id bigint, orders bigint, delivery int", ["order_date", "user_id"]
+        self.customer_days = KeyedTable(spark, f"{path}_customers", schema, keys, LINES_PER_BUCKET)
+
+    def changes(self, lines: DataFrame, through: int) -> DataFrame:
+        sales = materialise(tallies.customer_order_changes(lines))
+        changed = sales.groupBy(*self.customer_days.keys).agg(F.sum("sign").alias("orders")).where("orders != 0")
+        self.customer_days.append_once(changed, "delivery", through)
+        earlier = self.customer_days.find(changed).where(F.col("delivery") < through)
+        return union_all([sales, tallies.order_changes(sales), tallies.customer_changes(earlier, changed)])
 
+    def kpis(self) -> dict[str, Column]:
+        return {
+            "total_orders": F.col("orders"),
+            "total_revenue": exact_total("revenue"),
+            "total_items_sold": F.col("items").try_cast("bigint"),
+            "return_rate": F.col("returned_orders") / F.col("orders"),
+            "unique_customers": F.col("customers"),
+        }
 
-def summary_table(spark: SparkSession, output: str, summary: str) -> ParquetTable:
-    """The stored ``category`` or ``order`` summary."""
-    *_, schema = SUMMARIES[summary]
-    return ParquetTable(spark, f"{output}/{summary}_summary", schema)
 
+SUMMARIES = {"category": CategorySummary, "order": OrderSummary}
+SummaryName = Literal["category", "order"]
 
-def _affected_dates(orders: DataFrame, items: DataFrame, changes: Sequence[DataFrame]) -> list[date]:
-    """The order dates on which changed orders, items and products have any bearing."""
-    changed_orders, changed_items, changed_products = changes
-    of_products = lookup(items, changed_products.select("product_id").distinct(), "product_id", "left_semi")
-    order_ids = of_products.select("order_id").union(changed_items.select("order_id"))
-    affected = having_keys(orders, order_ids, "order_id").unionByName(changed_orders)
-    return [day for (day,) in affected.select("order_date").dropna().distinct().collect()]
+
+def _summary(spark: SparkSession, output: str, name: SummaryName) -> Summary:
+    return SUMMARIES[name](spark, f"{output}/{name}_summary")
+
+
+def read_summary(spark: SparkSession, output: str, summary: SummaryName) -> DataFrame:
+    """The KPIs that ``publish_summaries`` has stored."""
+    return _summary(spark, output, summary).table.read().drop("tallies")
 
 
 @scratch_scope()
 def publish_summaries(
-    spark: SparkSession, landing: str, output: str, archive: str, summaries: Sequence[str] = tuple(SUMMARIES)
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    archive: str,
+    summaries: Sequence[SummaryName] = tuple(SUMMARIES),
+    layout: Layout = "single_line",
 ) -> bool:
     """Validate the waiting files, bring the summaries up to date with them, and archive those used.
 
-    Valid lines are kept in raw tables below ``output``, where a file that is sent again replaces its earlier
-    copy. Every date that the new lines bear on is recomputed from all lines, so the summaries are those of
-    one load of everything. Nothing happens until each dataset has had a valid file. Rejected plain files stay
-    where they are. Returns whether anything was published.
+    Valid lines are kept in a ledger below ``output``, where a file that is sent again replaces its earlier copy.
+    The summaries are those of one load of everything, even one that earlier runs left out. Nothing happens until
+    each dataset has had a valid file. Rejected plain files stay where they are. Returns whether anything was published.
     """
-    folder = LandingFolder(spark, landing, archive, suffix=(PLAIN, BUNDLE))
+    folder, ledger = LandingFolder(spark, landing, archive, suffix=(PLAIN, BUNDLE)), Ledger(spark, f"{output}/ledger")
     files = folder.waiting_files()
-    lines = read_lines(spark, files)
+    lines = read_lines(spark, files, layout)
     # Few files are rejected, so all are parsed while they are being judged.
-    steps = [file_verdicts, *(partial(raw_rows, dataset=dataset) for dataset in RAW_COLUMNS)]
-    verdicts, *parsed = run_together(spark, [lambda step=step: materialise(step(lines)) for step in steps])
+    steps = [lambda step=step: materialise(step(lines)) for step in (file_verdicts, typed_lines)]
+    verdicts, typed = run_together(spark, steps)
     counts = count_valid(verdicts)
-    raws = [raw_table(spark, output, dataset) for dataset in RAW_COLUMNS]
-    is_first_load = not all(raw.exists() for raw in raws)
-    if not (all if is_first_load else any)(counts.values()):
+    if not (any if ledger.latest else all)(counts.values()):
         log.warning("No summaries are published. Valid files per dataset: %s", counts)
         return False
 
-    fresh, paths = [valid_lines(rows, verdicts) for rows in parsed], verdicts.where("is_valid").select("file_path")
-
-    def with_stored(how: str) -> list[DataFrame]:
-        return [lookup(raw.read(), paths, "file_path", how).unionByName(rows) for raw, rows in zip(raws, fresh)]
-
-    tables, is_due = {summary: summary_table(spark, output, summary) for summary in summaries}, F.lit(True)
-    orders, items, products = fresh if is_first_load else with_stored("left_anti")
-    if not is_first_load and all(table.exists() for table in tables.values()):
-        is_due = among(F.col("order_date"), _affected_dates(orders, items, with_stored("left_semi")))
-        orders = orders.where(is_due)
-        items = having_keys(items, orders, "order_id")
-
-    def replace_due(stored: DataFrame, recomputed: DataFrame, _: Sequence[str]) -> DataFrame:
-        return stored.where(~is_due).unionByName(recomputed)
-
-    # The summaries go first. Once a file has replaced its earlier copy, a rerun could not tell that one's dates.
-    for summary, table in tables.items():
-        transform, keys, _ = SUMMARIES[summary]
-        table.merge(transform(orders, items, products), keys, replace_due)
-    run_together(spark, [partial(raw.merge, rows, ["file_path"]) for raw, rows in zip(raws, fresh)])
+    ledger.add(valid_lines(typed, verdicts), verdicts.where("is_valid"))
+    # After a stop the same files are taken again. They then replace themselves, which changes nothing.
+    _catch_up([_summary(spark, output, name) for name in dict.fromkeys(summaries)], ledger)
     folder.archive([*valid_plain_files(files, verdicts), *with_suffix(files, BUNDLE)])
     return True
+
+
+def _catch_up(summaries: Sequence[Summary], ledger: Ledger) -> None:
+    lines_around = cache(ledger.lines_around)
+    while due := {summary: step for summary in summaries if (step := summary.claim(ledger.latest))}:
+        additions = [partial(summary.add, lines_around(*step), step[1]) for summary, step in due.items()]
+        run_together(ledger.spark, [*additions, ledger.file_away])
