@@ -1,13 +1,17 @@
 import json
+import os
+import time
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import places, rows_of, write_lines, write_parquet
-from weirline.plans.coverage import aggregates, dashboard
+from tests.support import places, rows_of, stopping_at, unreadable, write_lines, write_parquet
+from weirline.plans.coverage import aggregates, capture, dashboard
+from weirline.streaming import positions, windows
 from weirline.streaming.runs import Pace, await_all, open_stream
 from weirline.streaming.sinks import append_to_folder
 
@@ -55,6 +59,66 @@ def test_readings_for_a_closed_window_are_dropped_and_reported(spark, tmp_path,
     assert rows_of(stored.select(F.minute("window_start"), "reading_count")) == [(0, 1), (24, 1)]
 
 
+def test_a_late_count_over_too_many_windows_is_called_an_estimate(spark, tmp_path, send, monkeypatch, caplog):
+    monkeypatch.setattr(windows, "_WINDOWS_COUNTED", 2)
+    locations = places(tmp_path, "logs", "output", "checkpoint")
+    for times in (["10:30"], ["10:01", "10:03", "10:05"]):
+        send(*[(at, "1") for at in times])
+        await_all(aggregates.start_coverage(spark, **locations, tables=["volume"]))
+    assert "dropped an estimated 3 late events" in caplog.text
+
+
+def test_the_largest_readings_have_a_mean(spark, tmp_path, send):
+    largest = "9" * 15
+    send(("10:00", largest), *[("10:02", f"-{largest}")] * 2000, ("10:04", "0.1"), ("10:04", "0.2"), ("11:00", "0"))
+    await_all(aggregates.start_coverage(spark, **places(tmp_path, "logs", "output", "checkpoint"), tables=["signal"]))
+    stored = aggregates.coverage_table(spark, str(tmp_path / "output"), "signal")
+    assert rows_of(stored.select("average_signal")) == [(-float(largest),), (0.15,), (float(largest),)]
+
+
+@pytest.mark.parametrize("backlog", [0, 3])
+def test_the_backlog_is_skipped_unread_and_only_once(spark, tmp_path, send, backlog):
+    def run() -> list[tuple]:
+        locations = places(tmp_path, "logs", "table", "checkpoint")
+        await_all([capture.start_capture(spark, **locations, start_at="latest", pace=Pace(files_per_batch=1))])
+        return rows_of(capture.captured_records(spark, locations["table"]).drop("payload"))
+
+    (tmp_path / "logs").mkdir()
+    for number in range(backlog):
+        write_lines(tmp_path / "logs" / f"old-{number}.parquet", "made unreadable for the test")
+    assert run() == []
+    send(("06:00", "1"))
+    send(("25:00", "1"))
+    # The new files look older than the backlog, and the first one's reading is.
+    for name in ("1.parquet", "2.parquet"):
+        os.utime(tmp_path / "logs" / name, (0, time.time() - 3600))
+    assert run() == run() == [(1, 2, datetime(2023, 1, 1, 6)), (2, 2, None)]
+    assert len(list((tmp_path / "logs").iterdir())) == backlog + 2
+
+
+def test_a_checkpoint_that_began_at_the_earliest_record_never_skips(spark, tmp_path, send):
+    start = partial(capture.start_capture, spark, **places(tmp_path, "logs", "table", "checkpoint"))
+    for position in ("earliest", "latest"):
+        send(("10:00", "1"))
+        await_all([start(start_at=position)])
+    assert rows_of(capture.captured_records(spark, str(tmp_path / "table")).select("run_no")) == [(1,), (2,)]
+    with pytest.raises(ValueError, match="start position"):
+        start(start_at="newest")
+
+
+def test_windows_can_start_at_the_latest_record_after_a_failed_first_start(spark, tmp_path, send):
+    locations = places(tmp_path, "logs", "output", "checkpoint")
+    start = partial(aggregates.start_coverage, spark, **locations, tables=["volume"], start_at="latest")
+    send(("10:00", "1"), ("13:00", "1"))
+    with unreadable(tmp_path.glob("logs/*")):
+        with stopping_at(positions, "open_stream"):
+            start()
+        await_all(start())
+        send(("10:01", "1"), ("10:30", "1"))
+        await_all(start())
+    assert rows_of(aggregates.coverage_table(spark, locations["output"], "volume").select("reading_count")) == [(1,)]
+
+
 def test_one_failure_stops_the_other_live_queries(spark, tmp_path, send):
     send(("10:00", "1"))
     live = Pace(live=True)

@@ -13,7 +13,8 @@ from weirline.functions.forms import as_number
 from weirline.operators.columns import union_labelled
 from weirline.plans.coverage.readings import MEASURED_ON, parse_readings
 from weirline.sources.scratch import scratch_folder
-from weirline.streaming.runs import Pace, Records, await_all, open_stream, table_as_records
+from weirline.streaming.positions import Run, StartPosition, start_from
+from weirline.streaming.runs import Pace, Records, await_all, table_as_records
 from weirline.streaming.sinks import append_to_folder, read_output
 from weirline.streaming.windows import tumble, with_event_time
 
@@ -24,9 +25,11 @@ LATENESS = timedelta(minutes=10)
 def _mean(key: str) -> Column:
     """The mean of the values that are numbers.
 
-    Decimals make it the same in any order of addition, and with 20 places they are finer than the result.
+    Decimals make it the same in any order of addition, and with 20 places they are finer than the result. That
+    leaves no room for a mean of 15 digits, which is taken to 10 places instead.
     """
-    return F.avg(as_number(F.col(key), "decimal(38,20)")).cast("double")
+    means = [F.try_avg(as_number(F.col(key), kind)) for kind in ("decimal(38,20)", "decimal(28,10)")]
+    return F.coalesce(*[mean.cast("double") for mean in means])
 
 
 def _windows(readings: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
@@ -95,24 +98,30 @@ def start_coverage(
     day: date = MEASURED_ON,
     log_format: Literal["parquet", "text"] = "parquet",
     pace: Pace = Pace(),
+    start_at: StartPosition = "earliest",
 ) -> list[StreamingQuery]:
     """Run coverage aggregates side by side on one stream, each with a folder and checkpoint of its own.
 
     A window is appended once, when event time has passed its end by ten minutes. Readings that come
     after that are dropped. Windows that are open at a stop go on where they were. The logs are Parquet
-    files with a ``payload`` column, or text files with one JSON payload per line.
+    files with a ``payload`` column, or text files with one JSON payload per line. A new checkpoint can
+    ``start_at`` the 'latest' record, and so skip the backlog.
     """
-    readings = parse_readings(open_stream(spark, logs, "payload string", pace, log_format), day)
     chosen = {name: AGGREGATES[name] for name in tables}
-    queries = []
-    for name, aggregate in chosen.items():
-        windows = aggregate.compute(readings)
-        if aggregate.partition_by:
-            # Closed windows are few rows. Gathered by folder they make one file each, not one per task.
-            windows = windows.repartition(*aggregate.partition_by)
-        folder, own_checkpoint = f"{output}/{name}", f"{checkpoint}/{name}"
-        queries.append(append_to_folder(windows, folder, own_checkpoint, pace, aggregate.partition_by))
-    return queries
+
+    def launch(run: Run) -> list[StreamingQuery]:
+        readings, queries = parse_readings(run.stream, day), []
+        for name, aggregate in chosen.items():
+            windows = aggregate.compute(readings)
+            if aggregate.partition_by:
+                # Closed windows are few rows. Gathered by folder they make one file each, not one per task.
+                windows = windows.repartition(*aggregate.partition_by)
+            folder, own_checkpoint = f"{output}/{name}", f"{checkpoint}/{name}"
+            queries.append(append_to_folder(windows, folder, own_checkpoint, run.pace, aggregate.partition_by))
+        return queries
+
+    source = {"records": logs, "schema": "payload string", "file_format": log_format}
+    return start_from(spark, start_at, launch, **source, checkpoint=checkpoint, pace=pace)
 
 
 def coverage_table(spark: SparkSession, output: str, table: str) -> DataFrame:

@@ -10,7 +10,8 @@ from weirline.plans.music.kpis import listings_by, timed_listens
 from weirline.plans.music.schemas import SONGS
 from weirline.sources.csv_files import CsvFiles
 from weirline.sources.scratch import materialise
-from weirline.streaming.runs import Pace, Records, open_stream
+from weirline.streaming.positions import Run, StartPosition, start_from
+from weirline.streaming.runs import Pace, Records
 from weirline.streaming.sinks import append_to_folder
 from weirline.streaming.windows import tumble, with_event_time
 
@@ -54,11 +55,24 @@ def song_metrics(listens: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def start_song_metrics(
-    spark: SparkSession, listens: Records, songs: str, output: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    listens: Records,
+    songs: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
+    start_at: StartPosition = "earliest",
 ) -> StreamingQuery:
-    """Stream JSON listens against the CSV catalogue, appending each closed window once to Parquet."""
+    """Stream JSON listens against the CSV catalogue, appending each closed window once to Parquet.
+
+    A new checkpoint can ``start_at`` the 'latest' listen, and so skip the backlog.
+    """
     catalogue = CsvFiles.at(spark, songs)
     if not catalogue.files:
         raise FileNotFoundError(f"No song catalogue in {songs}")
-    metrics = song_metrics(open_stream(spark, listens, LISTEN_RECORDS, pace, "json"), catalogue.read_by_name(SONGS))
-    return append_to_folder(metrics, output, checkpoint, pace)
+
+    def launch(run: Run) -> StreamingQuery:
+        return append_to_folder(song_metrics(run.stream, catalogue.read_by_name(SONGS)), output, checkpoint, run.pace)
+
+    source = {"records": listens, "schema": LISTEN_RECORDS, "file_format": "json"}
+    return start_from(spark, start_at, launch, **source, checkpoint=checkpoint, pace=pace)
