@@ -12,7 +12,7 @@ from weirline.plans.coverage import aggregates, dashboard, readings
 from weirline.plans.coverage import duckdb_sql as coverage_sql
 from weirline.plans.flights import duckdb_sql as flight_sql
 from weirline.plans.flights import reports as flight_reports
-from weirline.plans.music import catalogue, kpis, tracks
+from weirline.plans.music import catalogue, habits, kpis, tracks
 from weirline.plans.music import duckdb_sql as music_sql
 from weirline.plans.quality import duckdb_sql as quality_sql
 from weirline.plans.quality import tables as table_checks
@@ -20,7 +20,7 @@ from weirline.plans.retail import customers, details, orders, products, revenue
 from weirline.plans.retail import duckdb_sql as retail_sql
 from weirline.plans.shop import browsing, lake, validation
 from weirline.plans.shop import duckdb_sql as shop_sql
-from weirline.plans.subscribers import cleaning, contract_rule, exploration, features
+from weirline.plans.subscribers import cleaning, contract_rule, exploration, features, inequality
 from weirline.plans.subscribers import duckdb_sql as subscriber_sql
 from weirline.plans.trips import duckdb_sql as trip_sql
 from weirline.plans.trips import records, tracking
@@ -45,6 +45,7 @@ REPORTS = {
     flight_reports.schedule_errors: flight_sql.SCHEDULE_ERRORS,
     kpis.genre_kpis_report: music_sql.GENRE_KPIS,
     kpis.hourly_kpis_report: music_sql.HOURLY_KPIS,
+    habits.listening_habits: music_sql.LISTENING_HABITS,
     catalogue.column_profile: music_sql.COLUMN_PROFILE,
     catalogue.describe_columns: music_sql.COLUMN_SUMMARIES,
     catalogue.feature_correlations: music_sql.FEATURE_CORRELATIONS,
@@ -84,6 +85,7 @@ REPORTS = {
     exploration.value_counts: subscriber_sql.VALUE_COUNTS,
     exploration.subscriber_histograms: subscriber_sql.HISTOGRAMS,
     exploration.tenure_box_stats: subscriber_sql.TENURE_BOXES,
+    inequality.salary_inequality: subscriber_sql.SALARY_INEQUALITY,
     features.label_encode: subscriber_sql.LABEL_CODES,
     features.one_hot_encode: subscriber_sql.INDICATORS,
     features.scale_features: subscriber_sql.SCALED_FEATURES,

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weirline.session import ship_library
@@ -53,28 +54,45 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], combine: Combiner) -> Da
     element by element. It must be associative and commutative, and the values must not be null.
     Every task folds its own rows first, so a key sends at most one row per task to the shuffle.
     """
+    partial = _fold_in_tasks(rows, keys, [], combine)
+    return _fold_in_tasks(partial.repartition(*keys or [1]), keys, [], combine)
+
+
+def fold_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], combine: Combiner) -> DataFrame:
+    """Fold each key's rows from left to right by the ascending ``order`` columns. Without keys, fold all rows.
+
+    ``combine`` is as in ``reduce_by_key`` and gets the columns that are in neither list, the earlier rows first. It
+    must be associative, but need not be commutative. Nulls sort first, and rows that tie come in any order.
+
+    The sorted table is cut into ranges of equal size, through the middle of a large key if need be. A task folds
+    its range, and a key's few results, one from each range that it reaches, are then folded in their order.
+    """
+    # The task that read a row breaks ties, so that even equal rows are spread, and the same way on a retry.
+    order = [*order, "_task"]
+    ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*keys, *order)
+    partial = _fold_in_tasks(ranges, keys, order, combine)
+    return _fold_in_tasks(partial.repartition(*keys or [1]), keys, order, combine).drop(*order)
+
+
+def _fold_in_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], combine: Combiner) -> DataFrame:
+    """One row for each key of each task. It keeps the ``order`` values of its first row."""
     ship_library(rows.sparkSession)
-    keys = list(keys)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
-            folded = _fold_runs(pa.concat_batches([*unfinished, batch]), keys, combine)
+            folded = _fold_runs(pa.concat_batches([*unfinished, batch]), list(keys), list(order), combine)
             # The last key may go on in the next batch.
             unfinished = [folded.slice(len(folded) - 1)]
             yield folded.slice(0, len(folded) - 1)
         yield from unfinished
 
-    def fold_tasks(part: DataFrame) -> DataFrame:
-        return (part.sortWithinPartitions(*keys) if keys else part).mapInArrow(fold, rows.schema)
-
-    partial = fold_tasks(rows)
-    return fold_tasks(partial.repartition(*keys) if keys else partial.repartition(1))
+    return (rows.sortWithinPartitions(*keys, *order) if keys or order else rows).mapInArrow(fold, rows.schema)
 
 
-def _fold_runs(batch: pa.RecordBatch, keys: list[str], combine: Combiner) -> pa.RecordBatch:
+def _fold_runs(batch: pa.RecordBatch, keys: list[str], order: list[str], combine: Combiner) -> pa.RecordBatch:
     """One row for each run of equal keys. Every pass joins neighbours in pairs, halving all runs."""
-    names = [name for name in batch.schema.names if name not in keys]
+    names = [name for name in batch.schema.names if name not in keys + order]
     if any(batch[name].null_count for name in names):
         raise ValueError("Values to fold must not be null")
     values = [batch[name].to_numpy(zero_copy_only=False, writable=True) for name in names]
@@ -93,7 +111,7 @@ def _fold_runs(batch: pa.RecordBatch, keys: list[str], combine: Combiner) -> pa.
             column[right - 1] = result
         values, place = [column[is_left] for column in values], place[is_left] // 2
 
-    columns = {key: batch[key].take(first_rows) for key in keys} | dict(zip(names, values))
+    columns = {name: batch[name].take(first_rows) for name in keys + order} | dict(zip(names, values))
     return pa.RecordBatch.from_pydict(columns, batch.schema)
 
 
@@ -103,6 +121,6 @@ def measure_groups(
     """One row per group, with the named measures that ``measure`` states for a group's columns.
 
     The measures are aggregate expressions, so Spark computes them piecewise wherever the rows lie.
-    A function of a pandas frame would need its whole group in the memory of one task.
+    For a measure that needs Python, see ``mergeable.aggregate_groups``.
     """
     return rows.groupBy(*keys).agg(*[column.alias(name) for name, column in measure(rows).items()])

@@ -90,3 +90,23 @@ SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.x + b.x) AS
        CASE WHEN isfinite(corr(a.x, b.x)) THEN corr(a.x, b.x) END AS correlation
 FROM cells a JOIN cells b USING (id) GROUP BY 1, 2
 """
+
+LISTENING_HABITS = f"""
+WITH {TIMED_LISTENS},
+numbered AS (
+    SELECT scope, if(scope = 'user', user_id, NULL) AS listener, track_id,
+        row_number() OVER (PARTITION BY scope, listener ORDER BY played_at, user_id, track_id) AS place
+    FROM timed, (VALUES ('user'), ('all')) scopes(scope)
+    WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND played_at IS NOT NULL
+),
+islands AS (
+    SELECT *, place - row_number() OVER (PARTITION BY scope, listener, track_id ORDER BY place) AS island FROM numbered
+),
+repeats AS (SELECT scope, listener, track_id, island, min(place) AS start, count(*) AS plays FROM islands GROUP BY ALL),
+folded AS (
+    SELECT scope, listener AS user_id, sum(plays)::BIGINT AS listen_count, arg_min(track_id, start) AS first_track_id,
+        arg_max(track_id, start) AS last_track_id, count(*) - 1 AS track_changes, max(plays) AS longest_repeat
+    FROM repeats GROUP BY ALL
+)
+FROM (SELECT 'all' AS scope) FULL JOIN folded USING (scope)
+"""

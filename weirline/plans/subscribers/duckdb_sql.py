@@ -162,3 +162,16 @@ SELECT class_label, tp + fn AS support, tp / nullif(tp + fp, 0) AS "precision",
        tn / nullif(tn + fn, 0) AS negative_predictive_value, accuracy
 FROM counted
 """
+
+SALARY_INEQUALITY = """
+WITH counted AS (SELECT education, if(salary >= 0, salary::HUGEINT, NULL) AS pay FROM subscribers),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY education ORDER BY pay NULLS LAST) AS place,
+        count(pay) OVER (PARTITION BY education) AS n
+    FROM counted
+)
+SELECT education, count(*) AS subscriber_count, n AS salary_count,
+    sum(pay * (2 * place - n - 1)) / nullif(n * sum(pay), 0) AS gini,
+    avg(pay) FILTER (place > n // 10 AND place <= n - n // 10) AS trimmed_mean
+FROM ranked GROUP BY education, n
+"""
