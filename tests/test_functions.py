@@ -161,6 +161,8 @@ def test_json_text_is_told_from_bare_values(spark):
         '"x"': True,
     }
     cases = {f'{{"a": {value}}}': is_text for value, is_text in written.items()} | {"{}": False, "broken": False}
+    for others in ('"x": 1, "x": "\\": 2"', '"a": "5"', '"a": 5', '"b": {"a": "5", "a": 5}'):
+        cases |= {f'{{{others}, "a": {value}}}': is_text for value, is_text in written.items()}
     check(spark, lambda x: payloads.is_json_text(x, payloads.json_object(x), "a"), cases)
 
 

@@ -15,6 +15,8 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
+# Everything up to the next string that is no key, and that string.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_JSON_STRING}(?=\s*+:))*+){_JSON_STRING}'
 # Text that no sender can know. It marks what is added to a document before it is parsed.
 _MARK = f"m{uuid4().hex[:12]}"
 
@@ -94,9 +96,12 @@ def json_object(document: Column, fields: Sequence[str] | None = None) -> Column
 def is_json_text(document: Column, members: Column, key: str) -> Column:
     """Whether the member ``key`` was written as a JSON string. ``members`` is the parsed document.
 
-    The document is parsed again only for values that would look the same bare.
+    The document is parsed again only for values that would look the same bare. The quick parser refuses a
+    document with a repeated key. In that one all strings but the keys are marked, and the mark tells.
     """
     value = members[key]
     could_be_bare = matches(value, rf"{_JSON_NUMBER}|true|false|(?s:[\[{{].*)")
     written_as = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), f"$['{key}']", "variant"))
-    return value.isNotNull() & (~could_be_bare | F.coalesce(written_as == "STRING", F.lit(True)))
+    marked = F.regexp_replace(document, _NEXT_STRING_VALUE, f'$1"{_MARK}"')
+    is_marked = F.from_json(marked, StructType([StructField(key, StringType())]))[key].eqNullSafe(_MARK)
+    return value.isNotNull() & (~could_be_bare | F.coalesce(written_as == "STRING", is_marked))
