@@ -105,16 +105,32 @@ def test_the_track_report_is_written_and_loaded(spark, folder):
     write_lines(folder / "listens" / "1.csv", HEADER, "1,a,1970-01-01 00:00:10", "2,a,1970-01-01 00:00:20")
     assert publish() and not publish()
     assert load() == 0
-    assert rows_of(metrics.read()) == [("a", date(1970, 1, 1), 2, 2, 30, 15.0, None)]
+    assert rows_of(metrics.read()) == [("a", date(1970, 1, 1), 2, 2, 30, 15.0, None, None)]
 
     metrics.merge(metrics.read().withColumn("note", F.lit("seen")), tracks.TRACK_DAY)
     header = ",".join([*tracks.TRACK_DAY, *tracks.METRICS])
     write_lines(folder / "report" / "more.csv", header, "a,1970-01-01,3,2,60,20", "b,1970-01-01,1,n/a,5,5")
     assert load() == load() == 1
-    assert rows_of(metrics.read()) == [("a", date(1970, 1, 1), 3, 2, 60, 20.0, "seen")]
+    assert rows_of(metrics.read()) == [("a", date(1970, 1, 1), 3, 2, 60, 20.0, "seen", None)]
     assert rows_of(CsvFiles.at(spark, str(folder / "skipped")).read_by_name("unique_users string")) == [("n/a",)]
 
 
+def test_the_track_workflow_waits_for_all_inputs_and_archives_only_after_the_load(spark, folder):
+    locations = places(folder, "listens", "songs", "listeners", "report", "table", "archive")
+    run = partial(tracks.run_track_workflow, spark, **locations)
+    write_lines(folder / "listens" / "1.csv", HEADER, *["1,a,2024-06-01 10:00:00"] * 2, "1,b,2024-06-01 10:00:00")
+    assert not run(listeners=str(folder / "nowhere"), run_no=1)
+    assert not (folder / "report").exists() and run(run_no=2)
+
+    write_lines(folder / "listens" / "2.csv", HEADER, "2,a,2024-06-01 11:00:00", "2,a,never")
+    with stopping_at(tracks, "load_track_report"):
+        run(run_no=3)
+    assert names_below(folder / "listens") == ["2.csv"]
+    assert run(run_no=3) and not run(run_no=4)
+    stored = tracks.track_metrics_table(spark, locations["table"]).read()
+    assert rows_of(stored.select("track_id", "run_no", "total_listens")) == [("a", 3, 1), ("b", 2, 1)]
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_song_windows_close_once_across_restarts(spark, folder, request, is_large):
     if is_large:

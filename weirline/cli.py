@@ -22,17 +22,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirline import plans
 from weirline.ml.models import TreeLimits
-from weirline.plans.apartments import raw_zone, warehouse
+from weirline.plans.apartments import changes, raw_zone, warehouse
 from weirline.plans.clicks import enrichment, offers
-from weirline.plans.coverage import aggregates, dashboard
+from weirline.plans.coverage import aggregates, capture, dashboard
 from weirline.plans.flights import lakehouse, loads
 from weirline.plans.music import ingest, kpis, live, tracks
-from weirline.plans.quality import logs, tables
+from weirline.plans.quality import intake, logs, tables
 from weirline.plans.rentals import metrics
 from weirline.plans.retail import exports
 from weirline.plans.shop import lake, summaries, undeclared, validation
 from weirline.plans.subscribers import revenue
-from weirline.plans.trips import items, records, tracking
+from weirline.plans.trips import fares, items, lookups, records, tracking
 from weirline.session import build_session
 from weirline.sources.database import Database, Source
 from weirline.sources.scratch import scratch_scope
@@ -44,28 +44,36 @@ JOBS = [
     raw_zone.load_raw_table,
     warehouse.load_warehouse,
     warehouse.table_sizes,
+    warehouse.refresh_apartments,
+    changes.listing_changes,
     enrichment.start_enrichment,
     enrichment.start_event_load,
     offers.start_offers,
     aggregates.start_coverage,
     aggregates.stored_windows,
+    capture.start_capture,
+    capture.captured_records,
     dashboard.dashboard,
     loads.bulk_load,
     loads.extract_day,
     loads.merge_into_lake,
+    loads.find_flights,
     lakehouse.load_lakehouse,
     lakehouse.flight_side_facts,
     ingest.ingest_listens,
     kpis.publish_kpis,
     tracks.publish_top_tracks,
     tracks.load_track_report,
+    tracks.run_track_workflow,
     live.start_song_metrics,
     logs.count_log_files,
     tables.inspect_csv,
+    intake.load_csv_files,
     metrics.publish_rental_metrics,
     exports.convert_export,
     validation.promote_valid_files,
     summaries.publish_summaries,
+    summaries.read_summary,
     lake.load_lake_table,
     undeclared.load_undeclared_table,
     undeclared.stored_cells,
@@ -74,6 +82,9 @@ JOBS = [
     records.start_decoding,
     tracking.start_latest_starts,
     tracking.start_trip_tracking,
+    fares.start_fare_changes,
+    lookups.store_trips,
+    lookups.look_up_trips,
     items.start_trip_items,
     items.trip_items,
 ]

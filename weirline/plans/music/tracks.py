@@ -9,7 +9,7 @@ from weirline.functions.forms import as_datetime, as_integer
 from weirline.functions.times import epoch_seconds
 from weirline.operators.merge import is_complete, latest_per_key, update_columns
 from weirline.operators.top import top_k_per_group
-from weirline.plans.music.schemas import LISTENS, SONGS
+from weirline.plans.music.schemas import LISTENERS, LISTENS, SONGS
 from weirline.session import cached
 from weirline.sources.catalog import load_table
 from weirline.sources.csv_files import CsvFiles, Layout, write_csv
@@ -74,13 +74,15 @@ def publish_top_tracks(
 
 
 def track_metrics_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Metrics per track and day. ``note`` belongs to the table's users, and loads leave it alone."""
-    schema = f"track_id string, report_date date, {_METRIC_TYPES}, note string"
+    """Metrics per track and day, and the run that set them. ``note`` is the users', and loads leave it alone."""
+    schema = f"track_id string, report_date date, {_METRIC_TYPES}, note string, run_no int"
     return ParquetTable(spark, path, schema, partition_by="report_date")
 
 
-def load_track_report(spark: SparkSession, report: str, table: str, skipped: str | None = None) -> int:
-    """Upsert the metrics in all files of a CSV report into the keyed table.
+def load_track_report(
+    spark: SparkSession, report: str, table: str, skipped: str | None = None, run_no: int | None = None
+) -> int:
+    """Upsert the metrics in all files of a CSV report into the keyed table, stamped with ``run_no``.
 
     Lines without a key or with a bad integer are skipped, counted in the return value and, if
     ``skipped`` names a folder, written there as they came.
@@ -102,11 +104,43 @@ def load_track_report(spark: SparkSession, report: str, table: str, skipped: str
             write_csv(bad_lines, skipped)
         # A report repeats a track's line for each genre that lists it.
         metrics = latest_per_key(typed.where(is_sound).drop("line"), TRACK_DAY, METRICS)
-        track_metrics_table(spark, table).merge(metrics, TRACK_DAY, update_columns)
+        stamped = metrics.withColumn("run_no", F.lit(run_no).cast("int"))
+        track_metrics_table(spark, table).merge(stamped, TRACK_DAY, update_columns)
     log.info("Loaded %s and skipped %d of its lines", report, skipped_count)
     return skipped_count
 
 
+def run_track_workflow(
+    spark: SparkSession,
+    listens: str,
+    songs: str,
+    listeners: str,
+    report: str,
+    table: str,
+    archive: str,
+    run_no: int,
+    layout: Layout = "multi_line",
+) -> bool:
+    """Check the inputs, report the leading tracks of the waiting listens, load that report and archive the listens.
+
+    A run in which one of the three inputs has no rows changes nothing, and its listens wait for the next. A stage
+    that fails ends the run with its error while the listens are still there, so a retry gives the same table.
+    Metrics replace those of earlier runs and are not added to them. Returns whether the run took place.
+    """
+    folder = LandingFolder(spark, listens, archive)
+    waiting = folder.waiting_files()
+    played = CsvFiles(spark, waiting, layout).read_by_name(LISTENS)
+    catalogue = CsvFiles.at(spark, songs).read_by_name(SONGS)
+    inputs = {listens: played, songs: catalogue, listeners: CsvFiles.at(spark, listeners).read_by_name(LISTENERS)}
+    if missing := [location for location, rows in inputs.items() if rows.isEmpty()]:
+        log.warning("Run %d is skipped: there are no rows in %s", run_no, ", ".join(missing))
+        return False
+    write_csv(top_tracks(track_kpis(played).dropna(subset="report_date"), catalogue), report)
+    load_track_report(spark, report, table, run_no=run_no)
+    folder.archive(waiting)
+    return True
+
+
 def track_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """``track_kpis`` over all stored listens."""
     return track_kpis(load_table(spark, data_dir, "listens"))
