@@ -143,3 +143,16 @@ def stopping_at(owner, name: str) -> Iterator[None]:
         Exception, match="stopped here"
     ):
         yield
+
+
+@contextmanager
+def stopping_after(owner, name: str) -> Iterator[None]:
+    """Expect the block to reach this function, and make the run stop as soon as it has done its work."""
+    function = getattr(owner, name)
+
+    def run_and_stop(*arguments, **options):
+        function(*arguments, **options)
+        raise RuntimeError("stopped here")
+
+    with patch.object(owner, name, run_and_stop), pytest.raises(Exception, match="stopped here"):
+        yield

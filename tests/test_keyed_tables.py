@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rough import AWKWARD_TEXTS
-from tests.support import in_order, names_below, rows_of, scanned, stopping_at, table, unreadable
+from tests.support import in_order, names_below, rows_of, scanned, stopping_after, stopping_at, table, unreadable
 from weirline.operators.merge import RepeatedKeyError
 from weirline.sources import keyed, tables
 from weirline.sources.changes import ChangeFeed
 from weirline.sources.indexed import IndexedTable
 from weirline.sources.keyed import KeyedTable
+from weirline.sources.tables import ParquetTable
 
 DAYS = [date(2024, 6, day) for day in range(1, 6)]
 NUMBERED, DATED = "id bigint, n int", "id int, version int, day date"
@@ -71,7 +72,7 @@ def test_a_split_that_stopped_halfway_hides_no_row(spark, tmp_path):
 def test_numbered_appends_count_once_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MOST_APPENDS", 2)
     stored = KeyedTable(spark, str(tmp_path / "t"), NUMBERED, ["id"])
-    with stopping_at(KeyedTable, "_crowded"):
+    with stopping_after(ParquetTable, "append"):
         stored.append_once(spark.range(1), "n", 1)
     for number in (1, 1, 2, 3, 2, 4):
         stored.append_once(spark.range(1), "n", number)

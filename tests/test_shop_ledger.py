@@ -7,11 +7,11 @@ from functools import partial
 
 import pytest
 
-from tests.support import places, rows_of, stopping_at, unreadable, write_lines
+from tests.support import places, rows_of, stopping_after, unreadable, write_lines
 from tests.test_shop import ITEMS, ORDERS, PRODUCTS
 from weirline.plans.shop import summaries
 from weirline.plans.shop.ledger import Ledger
-from weirline.sources.keyed import KeyedTable
+from weirline.sources.tables import ParquetTable
 
 LAYOUTS = {
     "orders": (ORDERS, "{},{},{},2024-06-0{} 10:00:00,{}"),
@@ -74,7 +74,7 @@ def test_any_mix_of_late_files_corrections_and_stops_gives_one_whole_load(spark,
     shop.publish(summaries=["order"])
     shop.land("b", **random_lines(rng))
     # The stop comes after every keyed table has taken its lines, and before it has noted so.
-    with stopping_at(KeyedTable, "_crowded"):
+    with stopping_after(ParquetTable, "append"):
         shop.publish(summaries=["order"])
     shop.land("a", **random_lines(rng))
     shop.land("b", orders=random_lines(rng)["orders"])
@@ -91,7 +91,8 @@ def test_a_huge_price_that_is_corrected_leaves_no_trace(spark, tmp_path):
         shop.assert_summaries_are_those_of_one_load()
 
 
-def test_a_late_file_reads_only_the_buckets_and_the_date_of_its_own_order(spark, tmp_path):
+def test_a_late_file_reads_only_the_buckets_and_the_date_of_its_own_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("weirline.plans.shop.ledger.LINES_PER_BUCKET", 30)
     shop, ledger = Shop(spark, tmp_path), Ledger(spark, str(tmp_path / "output" / "ledger"))
     orders, items = [(at, at, "New", at % 5 + 1, 1) for at in range(200)], [(at, at, 2) for at in range(200)]
     shop.land("a", orders=orders, order_items=items, products=[(at, "Hats") for at in range(200)])

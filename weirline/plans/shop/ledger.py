@@ -61,7 +61,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str):
         def keyed(name: str, schema: str, key: str) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", schema, [key], LINES_PER_BUCKET)
+            return KeyedTable(spark, f"{folder}/{name}", schema, [key], LINES_PER_BUCKET, fewest_buckets=1)
 
         self.spark = spark
         lines = f"file_path string, category string, {_SALE}"
@@ -91,14 +91,16 @@ class Ledger:
         number = self.latest
         if number == self.deliveries.recall("filed", 0):
             return
-        lines, dataset = self.deliveries.read([number]), F.col("dataset")
-        parts = {
-            self.by_order: lines.where(dataset != PRODUCTS),
-            self.products: lines.where(dataset == PRODUCTS),
-            self.product_orders: lines.where((dataset == ITEMS) & (F.col("weight") > 0)),
-            self.files: lines.select("file_path").distinct(),
-        }
-        run_together(self.spark, [partial(into.append_once, rows, "delivery", number) for into, rows in parts.items()])
+        lines = self.deliveries.read([number])
+        counts = [F.count_if(F.col("dataset") == name) for name in DATASETS]
+        orders, items, products, files = lines.agg(*counts, F.approx_count_distinct("file_path")).first()
+        parts = [
+            (self.by_order, lines.where(F.col("dataset") != PRODUCTS), orders + items),
+            (self.products, lines.where(F.col("dataset") == PRODUCTS), products),
+            (self.product_orders, lines.where(F.col("dataset") == ITEMS).where("weight > 0"), items),
+            (self.files, lines.select("file_path").distinct(), files),
+        ]
+        run_together(self.spark, [partial(into.append_once, rows, "delivery", number, n) for into, rows, n in parts])
         self.deliveries.remember(filed=number)
 
     def lines_around(self, after: int, through: int) -> DataFrame:
@@ -119,5 +121,7 @@ class Ledger:
         """The lines that these files had when they were last sent. Only the deliveries that hold one are opened."""
         last = self.files.find(paths).groupBy("file_path").agg(F.max("delivery").alias("last"))
         last, seen = materialise_measured(last, deliveries=F.collect_set("last"))
+        if not seen["deliveries"]:
+            return self.deliveries.read([])
         copies = lookup(self.deliveries.read(seen["deliveries"]), last, "file_path")
         return copies.where("delivery = last AND weight > 0").drop("last")

@@ -109,7 +109,7 @@ class OrderSummary(Summary):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema, keys = "order_date date, user_id bigint, orders bigint, delivery int", ["order_date", "user_id"]
-        self.customer_days = KeyedTable(spark, f"{path}_customers", schema, keys, LINES_PER_BUCKET)
+        self.customer_days = KeyedTable(spark, f"{path}_customers", schema, keys, LINES_PER_BUCKET, fewest_buckets=1)
 
     def changes(self, lines: DataFrame, through: int) -> DataFrame:
         sales = materialise(tallies.customer_order_changes(lines))

@@ -38,6 +38,7 @@ def _hadoop(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
 
 
+@lru_cache(maxsize=256)
 def locate(spark: SparkSession, location: str):
     """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path_type, settings = _hadoop(spark)
@@ -126,15 +127,10 @@ def move_files(spark: SparkSession, files: Iterable[File], folder: str) -> None:
         list(pool.map(move_to, targets))
 
 
-def _open(spark: SparkSession, location: str):
-    system, path = locate(spark, location)
-    streams = spark._jvm.java.io
-    return streams.BufferedReader(streams.InputStreamReader(system.open(path), "UTF-8"))
-
-
 def read_first_line(spark: SparkSession, location: str) -> str:
     """The first line of a UTF-8 file, without a byte order mark."""
-    reader = _open(spark, location)
+    (system, path), streams = locate(spark, location), spark._jvm.java.io
+    reader = streams.BufferedReader(streams.InputStreamReader(system.open(path), "UTF-8"))
     try:
         return (reader.readLine() or "").removeprefix("\ufeff")
     finally:
@@ -143,11 +139,12 @@ def read_first_line(spark: SparkSession, location: str) -> str:
 
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small settings or marker file."""
-    reader = _open(spark, location)
+    system, path = locate(spark, location)
+    stream = system.open(path)
     try:
-        return "\n".join(iter(reader.readLine, None))
+        return stream.readAllBytes().decode()
     finally:
-        reader.close()
+        stream.close()
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

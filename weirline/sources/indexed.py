@@ -20,7 +20,7 @@ from weirline.operators.merge import replace_by_key
 from weirline.session import cached
 from weirline.sources.catalog import Schema
 from weirline.sources.keyed import KeyedTable, Keys, having
-from weirline.sources.scratch import materialise, scratch_scope
+from weirline.sources.scratch import materialise, materialise_measured, scratch_scope
 from weirline.sources.tables import Combine, ParquetTable, as_text
 
 # Entries are a few bytes each, and only appended.
@@ -38,7 +38,7 @@ class IndexedTable(ParquetTable):
         parent, name = posixpath.split(self.path)
         entries = StructType([*(self.schema[name] for name in self._place), StructField(_MERGE_NO, LongType())])
         location = posixpath.join(parent, f"_{name}.index", "dates")
-        self.index = KeyedTable(spark, location, entries, keys, ENTRIES_PER_BUCKET)
+        self.index = KeyedTable(spark, location, entries, keys, ENTRIES_PER_BUCKET, fewest_buckets=1)
 
     def find(self, wanted: Keys) -> DataFrame:
         """The rows of the wanted keys, from only the dates that hold them."""
@@ -63,12 +63,16 @@ class IndexedTable(ParquetTable):
         self._catch_up()
         with cached(source):
             stored = self._places(source).withColumn("_is_stored", F.lit(True))
-            places = materialise(stored.union(source.select(*self._place, F.lit(False)).distinct()))
-            dates = as_text(self.partitions_of(places))
+            places, seen = materialise_measured(
+                stored.union(source.select(*self._place, F.lit(False))),
+                count=F.count("*"),
+                dates=F.collect_set(F.array(F.col(self.partition_by).cast("string"))),
+            )
+            dates = [day for (day,) in seen["dates"]]
             merged = combine(self.read(dates), source, keys)
             self.replace_partitions(merged, dates, merges=self.recall("merges", 0) + 1, unindexed=dates, **facts)
-        now = having(self.read(dates).select(*self._place), places.select(*self.keys))
-        self._enter(now.subtract(places.where("_is_stored").select(*self._place)))
+        now = having(self.read(dates).select(*self._place), places.select(*self.keys).distinct())
+        self._enter(now.subtract(places.where("_is_stored").select(*self._place)), seen["count"])
 
     def _places(self, wanted: DataFrame) -> DataFrame:
         latest = F.max_by(self.partition_by, _MERGE_NO).alias(self.partition_by)
@@ -80,8 +84,9 @@ class IndexedTable(ParquetTable):
 
     def _catch_up(self) -> None:
         if (dates := self._unindexed()) != []:
-            self._enter(self.read(dates).select(*self._place))
+            places = self.read(dates).select(*self._place)
+            self._enter(places, places.count())
 
-    def _enter(self, places: DataFrame) -> None:
-        self.index.append(places.withColumn(_MERGE_NO, F.lit(self.recall("merges", 0))))
+    def _enter(self, places: DataFrame, about: int) -> None:
+        self.index.append(places.withColumn(_MERGE_NO, F.lit(self.recall("merges", 0))), about)
         self.remember(unindexed=[])

@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -37,7 +37,8 @@ Keys = DataFrame | Sequence[Any]
 class KeyedTable(ParquetTable):
     """A table split by its ``keys``, which are integers, texts, dates or times. A key may have many rows.
 
-    Buckets hold ``rows_per_bucket`` rows on average at most, and those yet to be split twice as many.
+    Buckets hold ``rows_per_bucket`` rows on average at most, and those yet to be split twice as many. A new table
+    has ``fewest_buckets``, which must not be changed once it has rows.
     """
 
     def __init__(
@@ -47,15 +48,18 @@ class KeyedTable(ParquetTable):
         schema: Schema,
         keys: Sequence[str],
         rows_per_bucket: int = ROWS_PER_BUCKET,
+        fewest_buckets: int = FEWEST_BUCKETS,
     ):
         bucketed = StructType([*as_struct(schema), StructField(KEY_BUCKET, IntegerType())])
         super().__init__(spark, path, bucketed, partition_by=KEY_BUCKET)
         self.keys = list(keys)
         self.rows_per_bucket = rows_per_bucket
+        self.fewest_buckets = fewest_buckets
+        self._last_write: dict[str, Any] = {}
 
     @property
     def buckets(self) -> int:
-        return self.recall("buckets", FEWEST_BUCKETS)
+        return self.recall("buckets", self.fewest_buckets)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of the given buckets."""
@@ -70,11 +74,13 @@ class KeyedTable(ParquetTable):
 
     def find(self, wanted: Keys) -> DataFrame:
         """The rows of the wanted keys, of which there may be any number."""
-        first = self.keys[0]
+        first, buckets = self.keys[0], self.buckets
+        if buckets == 1:
+            return having(self.read(), self.key_table(wanted))
         keys, seen = materialise_measured(
             self.key_table(wanted),
             count=F.count("*"),
-            buckets=F.collect_set(self._bucket(self.buckets)),
+            buckets=F.collect_set(self._bucket(buckets)),
             ends=F.array(_spelled(F.min(first)), _spelled(F.max(first))),
         )
         rows = self.read(seen["buckets"])
@@ -89,28 +95,32 @@ class KeyedTable(ParquetTable):
         return lookup(rows, keys, first, "left_semi") if len(self.keys) == 1 else having(rows, keys)
 
     @scratch_scope()
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without reading any, unless buckets are due to be split or compacted."""
-        with cached(rows):
-            rows, counts = self._make_room(rows)
-            if counts or not self.exists():
-                super().append(rows)
-        self.remember(row_count=self.recall("row_count", 0) + sum(counts.values()))
-        if crowded := self._crowded(counts):
+    def append(self, rows: DataFrame, about: int | None = None, **facts: Any) -> None:
+        """Add rows, and then remember ``facts``. Nothing stored is read unless buckets are split or compacted.
+
+        If the caller knows ``about`` how many they are, the rows needn't be counted beforehand.
+        """
+        if about is None:
+            rows, seen = materialise_measured(rows, count=F.count("*"))
+            about = seen["count"]
+        super().append(self._make_room(rows, about))
+        self.remember(row_count=self.recall("row_count", 0) + self._last_write["rows"], **facts)
+        if crowded := self._crowded(self._last_write["buckets"]):
             self.replace_partitions(self.read(crowded), crowded)
 
-    def append_once(self, rows: DataFrame, column: str, number: int) -> None:
+    def append_once(self, rows: DataFrame, column: str, number: int, about: int | None = None) -> None:
         """Append rows with a rising ``number`` in ``column``. Given again after a stop, they are stored only once."""
         begun, has_ended = self.recall("last_append", (0, True))
-        if number < begun or (number == begun and has_ended):
-            return
         rows = rows.withColumn(column, F.lit(number)).select(*self.schema.names[:-1])
-        if number == begun:
-            self.merge(rows, self.keys, lambda stored, new, _: stored.where(F.col(column) != number).unionByName(new))
-        else:
+
+        def replace_attempt(stored: DataFrame, new: DataFrame, _: Sequence[str]) -> DataFrame:
+            return stored.where(F.col(column) != number).unionByName(new)
+
+        if number > begun:
             self.remember(last_append=(number, False))
-            self.append(rows)
-        self.remember(last_append=(number, True))
+            self.append(rows, about, last_append=(number, True))
+        elif number == begun and not has_ended:
+            self.merge(rows, self.keys, replace_attempt, last_append=(number, True))
 
     @scratch_scope()
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -123,26 +133,28 @@ class KeyedTable(ParquetTable):
         """Store ``combine(stored rows, source, keys)``, rewriting only the buckets of the source's keys."""
         self._require_own(keys)
         with cached(source):
-            source, counts = self._make_room(source)
-            stored, written = self.read(counts), Observation()
-            others = self.recall("row_count", 0) - stored.count() if 0 < len(counts) < self.buckets else 0
-            merged = combine(stored, source, keys).observe(written, F.count("*").alias("rows"))
-            self.replace_partitions(merged, counts, **facts)
+            buckets = self.buckets
+            counts = dict(source.groupBy(self._bucket(buckets)).count().collect())
+            source = self._make_room(source, sum(counts.values()))
+            if self.buckets > buckets:
+                buckets = self.buckets
+                counts = dict(source.groupBy(self._bucket(buckets)).count().collect())
+            stored = self.read(counts)
+            others = self.recall("row_count", 0) - stored.count() if 0 < len(counts) < buckets else 0
+            self.replace_partitions(combine(stored, source, keys), counts, **facts)
         # Only the time of the next split depends on this count, so a stop before it is stored does no harm.
         if counts:
-            self.remember(row_count=max(others, 0) + written.get["rows"])
+            self.remember(row_count=max(others, 0) + self._last_write["rows"])
 
     def _require_own(self, keys: Sequence[str]) -> None:
         if not set(self.keys) <= set(keys):
             raise ValueError(f"{self.path} is laid out by {self.keys}, so rows cannot be matched by {keys}")
 
-    def _make_room(self, rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-        """Split as many buckets as these rows call for. Returns the rows and their number in each bucket."""
-        before = self.buckets
-        counts = dict(rows.groupBy(self._bucket(before)).count().collect())
-        needed = -(-(self.recall("row_count", 0) + sum(counts.values())) // self.rows_per_bucket)
+    def _make_room(self, rows: DataFrame, count: int) -> DataFrame:
+        """Split as many buckets as ``count`` more rows call for, and return the rows in a form that outlasts that."""
+        before, needed = self.buckets, -(-(self.recall("row_count", 0) + count) // self.rows_per_bucket)
         if needed <= before:
-            return rows, counts
+            return rows
         if self.exists():
             # The rows may be read from buckets that are about to move.
             rows, added = materialise(rows), range(before, needed)
@@ -152,7 +164,7 @@ class KeyedTable(ParquetTable):
             self.replace_partitions(dealt, {*split, *added}, buckets=needed)
         else:
             self.remember(buckets=needed)
-        return self._make_room(rows)
+        return rows
 
     def _crowded(self, buckets: Collection[int]) -> list[int]:
         """Those of the buckets that hold too many appends. Spark puts the id of a write in all its file names."""
@@ -176,13 +188,16 @@ class KeyedTable(ParquetTable):
             rows = rows.withColumn(KEY_BUCKET, self._bucket(self.buckets))
         return super()._laid_out(rows).sortWithinPartitions(KEY_BUCKET, *self.keys)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, folder: str, **options: Any) -> None:
         # Parquet fills filters of ten sizes and keeps the smallest that will do, so small files stay small.
-        writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
+        options["parquet.bloom.filter.adaptive.enabled"] = True
         for name in self.keys:
-            writer.option(f"parquet.bloom.filter.enabled#{name}", True)
-            writer.option(f"parquet.bloom.filter.candidates.number#{name}", 10)
-        return writer
+            options[f"parquet.bloom.filter.enabled#{name}"] = True
+            options[f"parquet.bloom.filter.candidates.number#{name}"] = 10
+        seen = Observation()
+        measured = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(KEY_BUCKET).alias("buckets"))
+        super()._write(measured, folder, **options)
+        self._last_write = seen.get
 
 
 def having(rows: DataFrame, keys: DataFrame) -> DataFrame:

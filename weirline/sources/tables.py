@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.merge import keep_latest, missing_rows, replace_by_key, require_unique
@@ -77,7 +77,7 @@ class ParquetTable:
             # The rows may be read from staged files, which are about to move.
             rows = materialise(rows)
             self._swap_in()
-        self._writer(self._laid_out(rows)).parquet(self.path, mode="append", partitionBy=self.partition_by)
+        self._write(self._laid_out(rows), self.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key isn't stored yet. Nothing stored is rewritten."""
@@ -144,7 +144,7 @@ class ParquetTable:
 
     def _replace(self, rows: DataFrame, partitions: Collection[Any], facts: dict[str, Any]) -> None:
         staged = WorkFolder(self.spark, self._staging, "rows")
-        self._writer(self._laid_out(rows)).parquet(staged.path, partitionBy=self.partition_by)
+        self._write(self._laid_out(rows), staged.path)
         pending = {"rows": staged.name, "partitions": as_text(partitions), "facts": facts}
         # A partition that all rows have left is replaced too, by an empty folder.
         for folder in self._folders(pending):
@@ -203,8 +203,8 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("basePath", root)
         return reader.parquet(*[root + folder for folder in folders]).selectExpr(*self._typed_columns())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _write(self, rows: DataFrame, folder: str, **options: Any) -> None:
+        rows.write.options(**options).parquet(folder, mode="append", partitionBy=self.partition_by)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing joins small partitions into few files and spreads a large one over many tasks.
