@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from functools import partial
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, WORDS, documents, long_text, words_in
 from tests.support import rows_of
-from weirline.llm.arrays import Ragged
+from weirline.llm.arrays import Ragged, mix
 from weirline.llm.language_model import train_language_model
 from weirline.llm.maxent import MaxEnt, Shape
 
@@ -20,24 +22,55 @@ def patterned(rng: random.Random) -> str:
 
 
 def test_probabilities_of_the_next_symbol_add_up_to_one_and_skip_features_are_learned():
-    shape, rng = Shape(classes=4, bits=10, contexts=((2,),)), np.random.default_rng(0)
-    first, middle = rng.integers(shape.symbols, size=(2, 30_000))
-    mirrored = Ragged(np.c_[first, middle, first].ravel(), 3 * np.arange(30_001))
-    model, _ = MaxEnt.unigram(shape, np.ones(shape.symbols)).learned_from([mirrored], 0.5)
-    endings = Ragged(np.array([[5, 9, last] for last in range(shape.symbols)]).ravel(), 3 * np.arange(17))
-    chances = np.exp(model.log_probabilities(endings)[2::3])
+    shape, rng = Shape(branching=4, bits=12, contexts=((2,),)), np.random.default_rng(0)
+
+    def examples(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words = Ragged(mix(triples.ravel().astype(np.uint64) + 2), 3 * np.arange(len(triples) + 1))
+        return shape.features(words), triples.ravel()
+
+    first, middle = rng.integers(18, size=(2, 30_000))
+    unigram = MaxEnt.unigram(shape, np.arange(1.0, 19), rng.permutation(18))
+    model, _ = unigram.learned_from(*examples(np.c_[first, middle, first]), 0.5)
+    chances = np.exp(model.log_probabilities(*examples(np.array([[5, 9, last] for last in range(18)])))[2::3])
     assert chances.sum() == pytest.approx(1, abs=1e-5) and chances[5] > 0.8
 
 
+def test_thousands_of_words_that_begin_alike_are_told_apart(spark):
+    rng = random.Random(1)
+    texts = [" ".join(f"ka{pair} zo{pair}" for pair in rng.choices(range(3000), k=50)) for _ in range(4100)]
+    docs = documents(spark, enumerate(texts))
+    scored = train_language_model(docs.where("doc_id < 4000")).score(docs.where("doc_id >= 4000")).toPandas().sum()
+    assert scored.base_score / scored.n_tokens < -3.7 and scored.score / scored.n_tokens > -2.3
+
+
+def test_scores_equal_a_plain_loop_however_the_training_rows_are_divided(spark):
+    rng = random.Random(2)
+    rows = [(at, patterned(rng)) for at in range(300)]
+    train = partial(train_language_model, shape=Shape(bits=10), tokens_per_replica=1500, common_tokens=100)
+    model, other = train(documents(spark, rows)), train(documents(spark, rows[::-1]).repartition(7))
+    assert model.maxent.weights.any() and np.array_equal(model.maxent.weights, other.maxent.weights)
+
+    text, maxent, tree, expected = f"{patterned(rng)} unheard-of", model.maxent, model.maxent.tree, 0
+    counts = Counter(token for _, seen in rows for token in [*words_in(seen, lower=True), None])
+    tokens, _, symbols = model.lexicon.value.read(pa.array([text]))
+    for word, node, features in zip([*text.split(), None], symbols, maxent.shape.features(tokens).T, strict=True):
+        expected += log10((counts[word] + 0.5) / model.lexicon.value.masses[node])
+        while (parent := tree.parents[node]) >= 0:
+            odds = np.exp(tree.logits[parent] + maxent.weights[features ^ maxent.class_keys[parent]].sum(axis=0))
+            expected += log10(odds[tree.slots[node]] / odds.sum())
+            node = len(model.lexicon.value.masses) + parent
+    assert model.score(documents(spark, [(1, text)])).first().score == pytest.approx(expected, rel=1e-5)
+
+
 def test_counts_are_exact_and_held_out_text_beats_the_unigram_model(spark):
     rng = random.Random(0)
     training = [*ODD_TEXTS, *[patterned(rng) for _ in range(1500)]]
     docs = documents(spark, [*enumerate(training), (None, "no id"), (3, "one")])
-    model = train_language_model(docs, shape=Shape(classes=8), common_tokens=100)
+    model = train_language_model(docs, shape=Shape(branching=8), common_tokens=100)
     counts = Counter(token for text in training for token in [*words_in(text, lower=True), None])
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
     lexicon = model.lexicon.value
-    unknown_words = len(np.unique(lexicon.opening_symbols))
+    unknown_words = len(lexicon.masses) - len(lexicon.common)
     assert lexicon.masses.sum() == counts.total() + 0.5 * (len(counts) + unknown_words)
 
     unseen = patterned(rng)

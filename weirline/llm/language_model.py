@@ -1,15 +1,15 @@
 """Scoring documents with a maximum-entropy language model that is trained on all of a corpus.
 
-Tokens are the words with A to Z in lower case, and one end token per document. The commonest tokens are
-symbols of the model by themselves. Every other word shares a symbol with those that open with the same
-two bytes, and takes its part of that symbol's probability by its smoothed count. Words never seen count
-as one more word of each shared symbol, so the probabilities of all that can come next add up to one.
+Tokens are the words with A to Z in lower case, and one end token per document. As context, every token counts
+with all its bytes. As the next token, each of the quarter million commonest is a symbol of the model. Rarer ones
+share symbols by their hash, and take their part of that symbol's probability by their smoothed count. Words never
+seen count as one more word of each shared symbol, so the probabilities of all that can come next add up to one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate
-from math import log10
+from math import ceil, log, log10
 
 import numpy as np
 import pandas as pd
@@ -27,66 +27,58 @@ from weirline.llm.words import words_of
 from weirline.sources.scratch import materialise
 
 SMOOTHING = 0.5
-# The counts of at most this many of the commonest tokens, 6 MB in all, are sent to every task.
+# The counts of at most this many of the commonest tokens, 9 MB in all, are sent to every task.
 COMMON_TOKENS = 1 << 18
-# No copy of the model learns from fewer tokens than this between two averagings, unless it is the only one.
+# The other tokens share a symbol with about this many, or with more once there are so many shared symbols.
+TOKENS_PER_SHARED_SYMBOL, SHARED_SYMBOLS = 16, 1 << 16
+# What one copy of the model learns from between two averagings. It bounds the work that a lost task repeats.
 TOKENS_PER_REPLICA = 2_000_000
 END = 0
-_OPENINGS = 1 << 16
-_ROWS_PER_SHARD = 256
-_TRAINING_BLOCK_BYTES = 4 << 20
+_ROWS_PER_SHARD = 1024
+# Changes of weights are averaged as whole multiples of this, so that the order of addition cannot matter.
+_WEIGHT_UNIT = 1 / 256
+_COUNTING_BLOCK_BYTES = 4 << 20
 
 
-def _tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The hashes of each text's tokens, and the first two bytes of each as a number."""
-    words = words_of(pc.ascii_lower(texts))
-    starts, ends = words.starts.values, words.starts.offsets[1:]
-    openings = words.data[starts].astype(np.int32) << 8 | np.where(words.ends - starts > 1, words.data[starts + 1], 0)
-    hashes = np.insert(words.hashes().values.view(np.int64), ends, END)
-    return Ragged(hashes, words.starts.offsets + np.arange(len(texts) + 1)), np.insert(openings, ends, 0)
+def token_hashes(texts: pa.Array) -> Ragged:
+    """The hashes of each text's tokens."""
+    return _with_ends(words_of(pc.ascii_lower(texts)).hashes())
+
+
+def _with_ends(words: Ragged) -> Ragged:
+    values = np.insert(words.values.view(np.int64), words.offsets[1:], END)
+    return Ragged(values, words.offsets + np.arange(len(words) + 1))
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``common`` tokens with their counts and symbols, the symbol of each opening, and each symbol's mass."""
+    """The ``common`` tokens with their ``counts``, and the ``masses`` of their symbols and then of the shared ones.
+
+    ``spellings`` sort the symbols alphabetically. Words that are spelled alike tend to be used alike, so of those
+    that are about as frequent, these are put in one class.
+    """
 
     common: pd.Index
     counts: np.ndarray
-    own_symbols: np.ndarray
-    opening_symbols: np.ndarray
     masses: np.ndarray
+    spellings: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, symbols: int, common_tokens: int) -> "Lexicon":
-        """Give half the symbols to the commonest tokens, and the others to the commonest openings of the rest."""
-        common = _commonest(counts, common_tokens)
-        totals = counts.groupBy("opening").agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
-        own = common[: symbols // 2]
-        own_masses = own["count"].to_numpy() + SMOOTHING
-        by_opening = np.bincount(totals["opening"].to_numpy(), totals["mass"].to_numpy(), _OPENINGS)
-        by_opening -= np.bincount(own["opening"].to_numpy(), own_masses, _OPENINGS)
-
-        # The last shared symbol takes all openings that are too rare for one of their own, or were never seen.
-        last_shared = min(np.count_nonzero(by_opening), symbols - len(own) - 1)
-        shared = np.minimum(_ranks(by_opening), last_shared)
-        masses = np.concatenate([own_masses, np.bincount(shared, by_opening) + SMOOTHING])
-        # Numbered by mass, symbols of like frequency fall into one class.
-        numbers = _ranks(masses)
-        return cls(
-            common=pd.Index(common["token"].to_numpy()),
-            counts=common["count"].to_numpy(),
-            own_symbols=numbers[: len(own)],
-            opening_symbols=numbers[len(own) + shared],
-            masses=np.bincount(numbers, masses, symbols),
-        )
-
-    def read(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, Ragged]:
+    def of(cls, counts: DataFrame, distinct: int, common_tokens: int) -> "Lexicon":
+        """The lexicon of a table with the counts of ``distinct`` tokens."""
+        tokens, own_counts, spellings = (column.to_numpy() for column in _commonest(counts, common_tokens).columns)
+        shared = min(1 + (distinct - len(tokens)) // TOKENS_PER_SHARED_SYMBOL, SHARED_SYMBOLS)
+        totals = counts.groupBy(F.pmod("token", F.lit(shared))).agg(F.sum(F.col("count") + SMOOTHING)).toArrow()
+        of_all = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), shared)
+        of_rare = of_all - np.bincount(tokens % shared, own_counts + SMOOTHING, shared)
+        masses = np.concatenate([own_counts, of_rare]) + SMOOTHING
+        return cls(pd.Index(tokens), own_counts, masses, np.pad(spellings, (0, shared)))
+
+    def read(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """The tokens of texts, their places among the common ones or -1, and their symbols."""
-        tokens, openings = _tokens(texts)
-        places, symbols = self.common.get_indexer(tokens.values), self.opening_symbols[openings]
-        is_own = (places >= 0) & (places < len(self.own_symbols))
-        symbols[is_own] = self.own_symbols[places[is_own]]
-        return tokens, places, tokens.with_values(symbols)
+        tokens, own = token_hashes(texts), len(self.common)
+        places = self.common.get_indexer(tokens.values)
+        return tokens, places, np.where(places >= 0, places, own + tokens.values % (len(self.masses) - own))
 
 
 def _commonest(counts: DataFrame, size: int) -> pa.Table:
@@ -97,10 +89,6 @@ def _commonest(counts: DataFrame, size: int) -> pa.Table:
     return counts.where(F.col("count") >= 2**lowest).orderBy(F.desc("count"), "token").limit(size).toArrow()
 
 
-def _ranks(masses: np.ndarray) -> np.ndarray:
-    return np.argsort(np.argsort(-masses, kind="stable")).astype(np.int32)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model, with the stored ``counts`` of all its distinct training tokens."""
@@ -116,18 +104,20 @@ class LanguageModel:
 
         ``base_score`` is the same by smoothed counts alone. A null or wordless text is just the end token.
         Of rows that share a ``doc_id`` the greatest text is scored, and rows without one give no row.
+        A text of any length is scored whole, an empty table gives no rows, and other columns are left out.
         Common tokens are settled in the task that reads them, so only rare ones are joined to their counts.
         """
         lexicon, maxent = self.lexicon, docs.sparkSession.sparkContext.broadcast(self.maxent)
 
         def score_block(block: pa.RecordBatch) -> Columns:
             tokens, places, symbols = lexicon.value.read(block["text"])
-            chances = maxent.value.log_probabilities(symbols) - np.log(lexicon.value.masses[symbols.values])
+            chances = maxent.value.log_probabilities(maxent.value.shape.features(tokens), symbols)
+            chances -= np.log(lexicon.value.masses[symbols])
             common = tokens.with_values(places).where(places >= 0)
             return {
                 "doc_id": block["doc_id"],
                 "n_tokens": tokens.lengths,
-                "per_mass": symbols.sums(chances) / np.log(10),
+                "per_mass": tokens.sums(chances) / np.log(10),
                 "n_common": common.lengths,
                 "common_mass": common.sums(np.log10(lexicon.value.counts[common.values] + SMOOTHING)),
                 "rare": tokens.where(places < 0).to_lists(),
@@ -157,36 +147,43 @@ def train_language_model(
     docs: DataFrame,
     *,
     shape: Shape = Shape(),
-    averagings: int = 2,
-    rate: float = 0.5,
+    rate: float = 1.0,
+    tokens_per_replica: int = TOKENS_PER_REPLICA,
     common_tokens: int = COMMON_TOKENS,
 ) -> LanguageModel:
     """Count every token of every document, and learn from each once.
 
-    The documents are dealt into ``averagings`` parts. For each part in turn, tasks take gradient steps on
-    their own copies of the model, and the changes are averaged. Rows are taken as in ``LanguageModel.score``.
-    No documents give a model that knows nothing, to which every token is the one unknown word.
+    The documents are dealt by a hash of their id to replicas of about ``tokens_per_replica`` tokens. The replicas of
+    one pass each take gradient steps on a copy of the model, and their changes are averaged. Eight times as many
+    replicas get one more averaging. The model is the same for any order or division of the rows, and on any cluster.
+
+    Rows are taken as in ``LanguageModel.score``. No documents give a model that knows nothing, to which every token
+    is the one unknown word.
     """
 
     def count_block(block: pa.RecordBatch) -> Columns:
-        tokens, openings = _tokens(block["text"])
-        codes, distinct = pd.factorize(tokens.values)
-        distinct_openings = np.empty(len(distinct), np.int32)
-        distinct_openings[codes] = openings
-        return {"token": distinct, "opening": distinct_openings, "count": np.bincount(codes)}
+        words = words_of(pc.ascii_lower(block["text"]))
+        codes, distinct = pd.factorize(_with_ends(words.hashes()).values)
+        spellings = np.empty_like(distinct)
+        spellings[codes] = _with_ends(words.starts.with_values(words.heads().byteswap() >> np.uint64(32))).values
+        return {"token": distinct, "count": np.bincount(codes), "spelling": spellings}
 
     context, texts = docs.sparkSession.sparkContext, keyed_texts(docs)
-    partial_counts = map_texts(texts, count_block, "token bigint, opening int, count bigint", _TRAINING_BLOCK_BYTES)
-    counts = partial_counts.groupBy("token").agg(F.min("opening").alias("opening"), F.sum("count").alias("count"))
+    partial_counts = map_texts(texts, count_block, "token bigint, count bigint, spelling bigint", _COUNTING_BLOCK_BYTES)
+    counts = partial_counts.groupBy("token").agg(F.sum("count").alias("count"), F.min("spelling").alias("spelling"))
     counts = materialise(counts)
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    lexicon = Lexicon.of(counts, shape.symbols, common_tokens)
-    shared_lexicon, maxent = context.broadcast(lexicon), MaxEnt.unigram(shape, lexicon.masses)
-
-    replicas = max(1, min(total // averagings // TOKENS_PER_REPLICA, 4 * context.defaultParallelism))
-    for part in range(averagings):
-        due = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(averagings)) == part).coalesce(replicas)
-        change = _averaged_change(due, shared_lexicon, maxent, rate / (part + 1))
+    lexicon = Lexicon.of(counts, distinct, common_tokens)
+    shared_lexicon, maxent = context.broadcast(lexicon), MaxEnt.unigram(shape, lexicon.masses, lexicon.spellings)
+
+    needed = max(ceil(total / tokens_per_replica), 1)
+    averagings = max(ceil(log(needed, 8)), 1)
+    replicas = ceil(needed / averagings)
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(averagings * replicas)).cast("int")
+    for number in range(averagings):
+        due = texts.where(F.floor(turn / replicas) == number).withColumn("replica", turn % replicas)
+        dealt = due.repartitionById(replicas, "replica").sortWithinPartitions("doc_id")
+        change = _averaged_change(dealt, shared_lexicon, maxent, rate / (number + 1))
         maxent = replace(maxent, weights=maxent.weights + change)
     return LanguageModel(counts, total, distinct, shared_lexicon, maxent)
 
@@ -194,28 +191,34 @@ def train_language_model(
 def _averaged_change(texts: DataFrame, lexicon: Broadcast, maxent: MaxEnt, rate: float) -> np.ndarray:
     """What each partition's copy of the model learns, averaged per weight row by how often each used it.
 
-    The rows are summed in shards on the executors, so only one copy of the model comes back.
+    The rows are averaged in shards on the executors, so only one copy of the model comes back.
     """
     start, (rows, width) = texts.sparkSession.sparkContext.broadcast(maxent), maxent.weights.shape
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = (lexicon.value.read(block["text"])[2] for block in text_blocks(batches, _TRAINING_BLOCK_BYTES))
-        replica, updates = start.value.learned_from(blocks, rate)
-        change_and_one = np.column_stack([replica.weights - start.value.weights, np.ones(rows, np.float32)])
-        weighted, firsts = change_and_one * updates[:, None].astype(np.float32), range(0, rows, _ROWS_PER_SHARD)
-        yield {"first_row": firsts, "sums": [weighted[first : first + _ROWS_PER_SHARD].tobytes() for first in firsts]}
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        read = (lexicon.value.read(block["text"]) for block in text_blocks(batches))
+        parts = [np.vstack([start.value.shape.features(words), symbols], dtype=np.int32) for words, _, symbols in read]
+        if not parts:
+            return
+        parts = np.hstack(parts)
+        replica, updates = start.value.learned_from(parts[:-1], parts[-1], rate)
+        units = np.column_stack([np.rint((replica.weights - start.value.weights) / _WEIGHT_UNIT), updates])
+        units, firsts = units.clip(-(2**15), 2**15 - 1).astype(np.int16), range(0, rows, _ROWS_PER_SHARD)
+        yield {"first_row": firsts, "cells": [units[first : first + _ROWS_PER_SHARD].tobytes() for first in firsts]}
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         shards: dict[int, np.ndarray] = {}
         for batch in batches:
-            for first, sums in zip(batch["first_row"].to_pylist(), Ragged.from_bytes(batch["sums"], np.float32)):
-                shards[first] = shards.get(first, 0) + sums.astype(np.float64)
-        yield {"first_row": list(shards), "sums": [sums.astype(np.float32).tobytes() for sums in shards.values()]}
-
-    schema = "first_row int, sums binary"
-    shards = map_partitions(map_partitions(texts, learn, schema).repartition("first_row"), add_up, schema).toArrow()
+            for first, cells in zip(batch["first_row"].to_pylist(), Ragged.from_bytes(batch["cells"], np.int16)):
+                weighted = cells.reshape(-1, width + 1).astype(np.int64)
+                weighted[:, :width] *= weighted[:, width:]
+                shards[first] = shards.get(first, 0) + weighted
+        means = (_WEIGHT_UNIT * sums[:, :width] / np.maximum(sums[:, width:], 1) for sums in shards.values())
+        yield {"first_row": list(shards), "cells": [mean.astype(np.float32).tobytes() for mean in means]}
+
+    schema = "first_row int, cells binary"
+    shards = map_partitions(map_partitions(texts, learn, schema).repartition("first_row"), average, schema).toArrow()
     start.destroy()
     if not len(shards):
         return np.zeros_like(maxent.weights)
-    sums = np.frombuffer(b"".join(shards.sort_by("first_row")["sums"].to_pylist()), np.float32).reshape(rows, width + 1)
-    return sums[:, :width] / np.maximum(sums[:, width:], 1)
+    return np.frombuffer(b"".join(shards.sort_by("first_row")["cells"].to_pylist()), np.float32).reshape(rows, width)

@@ -1,141 +1,204 @@
-"""A hashed maximum-entropy model of symbol sequences, with a class-factored softmax.
+"""A hashed maximum-entropy model of word sequences, with a class-factored softmax.
 
-A symbol's probability is that of its class times its own within the class. Each of the two softmaxes adds
-up one weight row per context feature on top of the unigram logits, so a model with zero weights is the
-unigram model. Features are hashed to their rows, and the model's size does not depend on the corpus.
+Words are the leaves of a tree of frequency classes, and a word's probability is the product of the choices that
+lead to it. Each choice is a small softmax that adds up one weight row per context feature on top of the unigram
+logits, so a model with zero weights is the unigram model. A feature is a hash of whole earlier words and of the
+class in which the choice is made, so the weights do not grow with the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache, cached_property
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 
-from weirline.llm.arrays import Ragged, mix, ranges
+from weirline.llm.arrays import GOLDEN, Ragged, mix, ranges
 
 BATCH_TOKENS = 2048
 # A row's first updates are as cautious as if it had had this many already.
 _PRIOR_UPDATES = 50
-# These keep single-precision sums finite and above zero.
-_LOGIT_LIMIT, _LEAST_ODDS = 60, 1e-30
+# This keeps single-precision exponentials finite and above zero.
+_LOGIT_LIMIT = 60
+_BEFORE_START = np.uint64(1)
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
 class Shape:
     """The size and the features of a model.
 
-    A context names the distances of the symbols that it looks back at: ``(1,)`` and ``(1, 2)`` make bigram
-    and trigram features, and ``(2,)`` skips one symbol. Each context has ``2 ** bits`` rows of its own.
-    There are ``classes`` classes of as many symbols each.
+    A context names the distances of the words that it looks back at: ``(1,)`` and ``(1, 2)`` make bigram
+    and trigram features, and ``(2,)`` skips one word. Each context has ``2 ** bits`` rows of its own.
+    A class has ``branching`` members, which are words or smaller classes.
     """
 
-    classes: int = 32
-    bits: int = 14
-    contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    branching: int = 16
+    bits: int = 17
+    contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
 
     def __post_init__(self):
-        if self.classes < 2 or self.classes % 2:
-            raise ValueError("The number of classes must be even")
-
-    @property
-    def symbols(self) -> int:
-        return self.classes**2
+        if self.branching < 2 or self.branching % 2:
+            raise ValueError("The branching must be even")
 
     @property
     def rows(self) -> int:
         return len(self.contexts) << self.bits
 
+    def features(self, words: Ragged) -> np.ndarray:
+        """A row number per context and place, from the 64-bit hashes of the words before that place."""
+        places, hashes = ranges(0, words.lengths), words.values.view(np.uint64)
+        features = np.empty((len(self.contexts), len(places)), np.int32)
+        for number, distances in enumerate(self.contexts):
+            key = np.zeros(len(places), np.uint64)
+            for distance in distances:
+                key += np.where(places >= distance, np.roll(hashes, distance), _BEFORE_START)
+                key *= GOLDEN
+            features[number] = (key >> np.uint64(64 - self.bits)) + np.uint64(number << self.bits)
+        return features
+
+
+@dataclass(frozen=True)
+class ClassTree:
+    """A Huffman tree of symbols, in which a frequent one takes few choices.
+
+    The nodes are the symbols and then the classes. Each has its class in ``parents``, -1 for the root, and its place
+    there in ``slots``. ``logits`` has a row per class, with the logarithm of each member's share of its mass.
+    """
+
+    parents: np.ndarray
+    slots: np.ndarray
+    logits: np.ndarray
+
+    @classmethod
+    def of(cls, masses: np.ndarray, likeness: np.ndarray, branching: int) -> "ClassTree":
+        """Give each symbol its Huffman depth. From the deepest up, join the nodes that are nearest by ``likeness``."""
+        depths, classes = _huffman_depths(masses, branching)
+        parents, slots = np.full((2, len(masses) + classes), -1, np.int32)
+        shares, made, joined = np.zeros((classes, branching)), 0, np.empty(0, np.int64)
+        weights, keys = (np.append(column, np.zeros(classes)) for column in (masses, likeness))
+        for depth in range(depths.max(), 0, -1):
+            nodes = np.append(np.flatnonzero(depths == depth), joined)
+            nodes = nodes[np.argsort(keys[nodes], kind="stable")]
+            parents[nodes], slots[nodes] = np.divmod(made * branching + np.arange(len(nodes)), branching)
+            shares[parents[nodes], slots[nodes]] = weights[nodes]
+            numbers = parents[nodes[::branching]]
+            joined, made = len(masses) + numbers, made + len(numbers)
+            weights[joined], keys[joined] = shares[numbers].sum(axis=1), keys[nodes[::branching]]
+        shares /= shares.sum(axis=1, keepdims=True)
+        return cls(parents, slots, np.log(np.maximum(shares, 1e-300)).astype(np.float32))
+
+    def choices(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For every choice that leads to one of the symbols: that one's place among them, the class and the slot."""
+        found, owners, nodes, first_class = [], np.arange(len(symbols)), symbols, len(self.parents) - len(self.logits)
+        while len(nodes):
+            classes = self.parents.take(nodes)
+            found.append((owners, classes, self.slots.take(nodes)))
+            is_below_root = classes < len(self.logits) - 1
+            owners, nodes = owners[is_below_root], classes[is_below_root] + first_class
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _huffman_depths(masses: np.ndarray, branching: int) -> tuple[np.ndarray, int]:
+    """Each symbol's depth, and the number of classes, if the lightest nodes are joined again and again."""
+    classes = max(-(-(len(masses) - 1) // (branching - 1)), 1)
+    heap, members = sorted(zip(masses.tolist(), range(len(masses)))), []
+    for later in reversed(range(classes)):
+        weights, nodes = zip(*[heapq.heappop(heap) for _ in range(len(heap) - later * (branching - 1))])
+        heapq.heappush(heap, (sum(weights), len(masses) + len(members)))
+        members.append(list(nodes))
+    depths = np.zeros(len(masses) + classes, np.int64)
+    for number in reversed(range(classes)):
+        depths[members[number]] = depths[len(masses) + number] + 1
+    return depths[: len(masses)], classes
+
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The ``weights`` of a shape, and unigram logits: a row for each class and a last one of the classes."""
+    """The ``weights`` of a shape, over a tree of symbols."""
 
     shape: Shape
-    unigram_logits: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, shape: Shape, masses: np.ndarray) -> "MaxEnt":
+    def unigram(cls, shape: Shape, masses: np.ndarray, likeness: np.ndarray) -> "MaxEnt":
         """The model that gives each symbol its share of the masses, whatever came before."""
-        by_class = np.maximum(masses, 1e-30).reshape(shape.classes, shape.classes)
-        table = np.vstack([by_class, by_class.sum(axis=1)])
-        logits = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(shape, logits, np.zeros((shape.rows, shape.classes), np.float32))
-
-    def log_probabilities(self, sequences: Ragged) -> np.ndarray:
-        """The natural logarithm of each symbol's probability after those before it in its row."""
-        features, logs = self._features(sequences), np.zeros(len(sequences.values))
-        unigram_factors, weight_factors = self._factor_tables
-        for start in range(0, len(logs), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            for given, rows, chosen in self._softmaxes(features[:, batch], sequences.values[batch]):
-                odds = unigram_factors.take(given, axis=0)
-                for row in rows:
-                    odds *= weight_factors.take(row, axis=0)
-                odds += _LEAST_ODDS
-                logs[batch] += np.log(odds.take(chosen) / np.einsum("ij->i", odds))
+        tree = ClassTree.of(masses, likeness, shape.branching)
+        return cls(shape, tree, np.zeros((shape.rows, shape.branching), np.float32))
+
+    def log_probabilities(self, features: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each symbol's probability, given the features of its place."""
+        logs, (unigram_factors, weight_factors) = np.zeros(len(symbols)), self._factors
+        for places, classes, rows, chosen in self._batches(features, symbols):
+            odds = unigram_factors.take(classes, axis=0)
+            for row in rows:
+                odds *= weight_factors.take(row, axis=0)
+            np.add.at(logs, places, np.log(odds.take(chosen).astype(float) / np.einsum("ij->i", odds)))
         return logs
 
-    @cached_property
-    def _factor_tables(self) -> list[np.ndarray]:
-        """The exponentials of all logits and weights, so that scoring multiplies rows and takes none itself."""
-        return [np.exp(table - table.max(axis=1, keepdims=True)) for table in (self.unigram_logits, self.weights)]
-
-    def learned_from(self, blocks: Iterable[Ragged], rate: float) -> tuple["MaxEnt", np.ndarray]:
-        """The model after a gradient step for each batch of each block's shuffled symbols.
+    def learned_from(self, features: np.ndarray, symbols: np.ndarray, rate: float) -> tuple["MaxEnt", np.ndarray]:
+        """The model after a gradient step for each batch of the shuffled symbols.
 
-        With it come the times that each weight row was used. A row's step shrinks with the root of that count.
+        With it come the times that each weight row was used. A row's step shrinks with the root of that count,
+        and with the distance that its context reaches, since far words tell less and their rows are noisier.
         """
-        weights, updates = self.weights.copy(), np.zeros(self.shape.rows, np.int64)
-        # Two weights as one complex number halve the elements that have to be scattered.
-        pairs, half = weights.view(np.complex64).ravel(), self.shape.classes // 2
-        columns = np.tile(np.arange(half), BATCH_TOKENS)
-        for sequences in blocks:
-            order = np.random.default_rng(0).permutation(len(sequences.values))
-            features, symbols = self._features(sequences).take(order, axis=1), sequences.values[order]
-            for start in range(0, len(order), BATCH_TOKENS):
-                batch = slice(start, start + BATCH_TOKENS)
-                for given, rows, chosen in self._softmaxes(features[:, batch], symbols[batch]):
-                    gradient = self.unigram_logits.take(given, axis=0)
-                    for row in rows:
-                        gradient += weights.take(row, axis=0)
-                    np.exp(np.clip(gradient, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=gradient), out=gradient)
-                    # The gradient is left multiplied by the softmax's total, which the steps divide out.
-                    totals = np.einsum("ij->i", gradient)
-                    gradient.ravel()[chosen] -= totals
-                    np.add.at(updates, rows.ravel(), 1)
-                    steps = -rate / totals / np.sqrt(updates.take(rows) + _PRIOR_UPDATES, dtype=np.float32)
-                    for row, step in zip(rows, steps):
-                        cells = np.repeat(row * half, half)
-                        cells += columns[: len(cells)]
-                        np.add.at(pairs, cells, np.einsum("ij,i->ij", gradient, step).view(np.complex64).ravel())
+        weights, updates = _aligned(self.weights), np.zeros(self.shape.rows, np.float32)
+        rates = np.array([[rate / max(distances)] for distances in self.shape.contexts], np.float32)
+        order = np.random.default_rng(0).permutation(len(symbols))
+        for _, classes, rows, chosen in self._batches(features.take(order, axis=1), symbols[order]):
+            used, gradient = weights.take(rows, axis=0), self.tree.logits.take(classes, axis=0)
+            for part in used:
+                gradient += part
+            np.exp(np.clip(gradient, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=gradient), out=gradient)
+            # The gradient is left multiplied by the softmax's total, which the steps divide out.
+            totals = np.einsum("ij->i", gradient)
+            gradient.ravel()[chosen] -= totals
+            before = updates.take(rows)
+            np.add.at(updates, rows.ravel(), np.float32(1))
+            after = updates.take(rows)
+            changes = np.einsum("ci,ij->cij", -rates / totals / np.sqrt(after + _PRIOR_UPDATES), gradient)
+            _add_to_rows(weights, rows.ravel(), used, changes, np.flatnonzero(after - before > 1))
         return replace(self, weights=weights), updates
 
-    def _features(self, sequences: Ragged) -> np.ndarray:
-        """A hash per context and symbol. Places before the start of a row hold a symbol of their own."""
-        places, symbols = ranges(0, sequences.lengths), sequences.values
-        earlier = {
-            distance: np.where(places >= distance, np.roll(symbols, distance), self.shape.symbols)
-            for distance in set(chain(*self.shape.contexts))
-        }
-        features = np.zeros((len(self.shape.contexts), len(places)), np.uint32)
-        for feature, distances in zip(features, self.shape.contexts):
-            for distance in distances:
-                feature ^= _keys(self.shape.symbols + 1, distance, self.shape.bits).take(earlier[distance])
-        return features + (np.arange(len(features), dtype=np.uint32)[:, None] << self.shape.bits)
-
-    def _softmaxes(self, features: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For the class and then the place in it: the unigram rows, the weight rows and the true choices' cells."""
-        width = self.shape.classes
-        classes, places = np.divmod(symbols, width)
-        for given, choices in (np.full_like(classes, width), classes), (classes, places):
-            rows = features ^ _keys(width + 1, 0, self.shape.bits).take(given)
-            yield given, rows.astype(np.intp), np.arange(len(symbols)) * width + choices
-
-
-@cache
-def _keys(count: int, seed: int, bits: int) -> np.ndarray:
-    """A table for tabulation hashing: a feature's row is the exclusive or of the keys of its parts."""
-    hashes = mix(np.arange(count, dtype=np.uint64) + np.uint64((seed + 1) << 32))
-    return (hashes >> np.uint64(64 - bits)).astype(np.uint32)
+    @cached_property
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The exponentials of all logits and weights, so that scoring multiplies rows and takes none itself."""
+        limit = _LOGIT_LIMIT / len(self.shape.contexts)
+        return _aligned(np.exp(self.tree.logits)), _aligned(np.exp(self.weights.clip(-limit, limit)))
+
+    @cached_property
+    def class_keys(self) -> np.ndarray:
+        """A choice uses the weight row of each feature, after an exclusive or with the key of its class."""
+        hashes = mix(np.arange(1, len(self.tree.logits) + 1, dtype=np.uint64))
+        return (hashes >> np.uint64(64 - self.shape.bits)).astype(np.intp)
+
+    def _batches(self, features: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the choices of each batch: their symbols' places, their classes, their weight rows and the true cells."""
+        for start in range(0, len(symbols), BATCH_TOKENS):
+            owners, classes, slots = self.tree.choices(symbols[start : start + BATCH_TOKENS])
+            rows = features.take(owners + start, axis=1) ^ self.class_keys.take(classes)
+            yield owners + start, classes, rows, np.arange(len(slots)) * self.shape.branching + slots
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy that begins on a cache line, so that fetching a row takes as few lines as it can."""
+    room = np.empty(table.nbytes + _CACHE_LINE, np.uint8)
+    copy = room[-room.ctypes.data % _CACHE_LINE :][: table.nbytes].view(table.dtype).reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
+def _add_to_rows(
+    table: np.ndarray, rows: np.ndarray, current: np.ndarray, changes: np.ndarray, repeated: np.ndarray
+) -> None:
+    """Add changes to the rows whose ``current`` values were just read. Only those named several times go by cell."""
+    width = table.shape[1]
+    whole_row, changes = np.dtype((np.void, table[0].nbytes)), changes.reshape(-1, width)
+    shared = changes.take(repeated, axis=0)
+    changes[repeated] = 0
+    changes += current.reshape(-1, width)
+    table.view(whole_row).put(rows, changes.view(whole_row))
+    # Two weights as one complex number halve the elements that have to be scattered.
+    cells = rows[repeated, None] * (width // 2) + np.arange(width // 2)
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), shared.view(np.complex64).ravel())
