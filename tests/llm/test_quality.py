@@ -1,6 +1,7 @@
 """The quality rules and the positive-unlabelled classifier."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, documents, labelled_corpus, long_text, prose
 from tests.support import rows_of, table
+from weirline.llm.corpus import draw, keyed_texts
 from weirline.llm.features import HashedNgrams
-from weirline.llm.fitting import SampleBound, known_labels, sample_features, sigmoid
-from weirline.llm.quality_classifier import estimate_prior, fit_positive_unlabelled, non_negative_risk
+from weirline.llm.fitting import SampleBound, known_labels, sample_features, sample_texts, sigmoid
+from weirline.llm.quality_classifier import (
+    Ranking,
+    Risk,
+    estimate_prior,
+    fit_positive_unlabelled,
+    mean_score,
+    measure_corpus,
+)
 from weirline.llm.quality_rules import QualityRules, fit_quality_model, platt_scaling, text_measures
 
 CORPUS = labelled_corpus(1000)
@@ -77,25 +86,67 @@ def test_a_sample_keeps_within_both_bounds(docs, labels):
         return len(sample_features(docs, known_labels(labels, "quality"), HashedNgrams(), bound)[0])
 
     assert sampled(SampleBound(rows=50, text_bytes=10**9)) == 50
-    assert 0 < sampled(SampleBound(rows=50, text_bytes=5000)) < 15
+    sizes = sample_texts(docs, known_labels(labels, "quality"), SampleBound(50, 5000)).select(F.octet_length("text"))
+    assert 4000 < sum(size for (size,) in rows_of(sizes)) <= 5000
+    with pytest.raises(ValueError, match="None of the 50"):
+        sampled(SampleBound(rows=50, text_bytes=10))
+
+
+def test_a_very_long_text_that_is_drawn_first_does_not_end_the_sample(spark, docs, labels):
+    first = labels.where("quality = 1").orderBy(draw("doc_id")).first().doc_id
+    spoilt = docs.withColumn("text", F.when(F.col("doc_id") == first, F.repeat("text", 3000)).otherwise(F.col("text")))
+    bound = SampleBound(rows=1000, text_bytes=600_000)
+    assert held_out_accuracy(fit_quality_model(spoilt, labels, bound=bound), 0.5) >= 0.99
+    trusted = labels.where(f"quality = 1 AND (doc_id < 500 OR doc_id = {first})")
+    assert held_out_accuracy(fit_positive_unlabelled(spoilt, trusted, bound=bound), 0.3) >= 0.97
 
 
 def test_prior_is_estimated_from_overlapping_scores():
     rng = np.random.default_rng(0)
     unlabelled = np.concatenate([rng.normal(2, 1, 7000), rng.normal(-2, 1, 3000)])
-    assert estimate_prior(rng.normal(2, 1, 10_000), unlabelled) == pytest.approx(0.7, abs=0.03)
+    reached = np.searchsorted(np.sort(rng.normal(2, 1, 10_000)), unlabelled, side="right")
+    assert estimate_prior(np.bincount(reached, minlength=10_001)) == pytest.approx(0.7, abs=0.03)
 
 
 def test_risk_has_its_gradient_and_stays_positive_for_a_model_that_knows_the_sample_by_heart():
-    is_trusted = np.arange(40) < 20
-    risk, sums = non_negative_risk(is_trusted, 0.8), np.random.default_rng(0).normal(size=40)
-    assert risk(np.where(is_trusted, 30.0, -30.0), np.zeros(1))[0] > 0
-    value, slopes, _ = risk(sums, np.zeros(1))
-    assert [(risk(sums + 1e-6 * unit, np.zeros(1))[0] - value) / 1e-6 for unit in np.eye(40)] == pytest.approx(
-        slopes, abs=1e-6
+    features, rng = HashedNgrams((1,), (), bits=12), random.Random(0)
+    positive, unlabelled = (features(pa.array([f"{kind}{rng.random()}" for _ in range(20)])) for kind in "pu")
+
+    def risk(point: np.ndarray):
+        return Risk(positive, 20, 0.8, 0.0)(point, mean_score(unlabelled, point))
+
+    by_heart = np.full(features.width + 1, -15.0)
+    by_heart[positive.columns.values] = 45
+    assert risk(by_heart)[0] > 0
+    point, direction = np.random.default_rng(0).normal(size=(2, features.width + 1))
+    assert (risk(point + 1e-3 * direction)[0] - risk(point - 1e-3 * direction)[0]) / 2e-3 == pytest.approx(
+        risk(point)[1] @ direction, abs=1e-5
     )
 
 
+def test_features_are_the_roots_of_the_shares_of_plainly_counted_ngrams():
+    text = "a cat, a cät, a cat"
+    for features, units, order in [(HashedNgrams((2,), ()), text.split(), 2), (HashedNgrams((), (3,)), text, 3)]:
+        grams = Counter(tuple(units[at : at + order]) for at in range(len(units) - order + 1))
+        expected = sorted((count / grams.total()) ** 0.5 for count in grams.values())
+        assert sorted(features(pa.array([text])).values) == pytest.approx(expected)
+
+
+def test_a_pass_over_the_corpus_equals_a_plain_loop_over_every_document(docs):
+    features = HashedNgrams(bits=6)
+    rows = features(pa.array([text for _, text, _ in TRAINING]))
+    ranking = Ranking.fit(rows.where(np.arange(800) < 50), rows.where(np.arange(800) >= 700), features.width)
+    point = np.random.default_rng(0).normal(size=features.width + 1)
+    scores, gradient = [], np.zeros(len(point))
+    for columns, values in zip(rows.columns, rows.columns.with_values(rows.values)):
+        dense = np.append(np.bincount(columns, values, features.width), 1)
+        scores.append(1 / (1 + np.exp(-dense @ point)))
+        gradient += scores[-1] * (1 - scores[-1]) * dense / len(rows)
+    (mean, slopes), histogram = measure_corpus(keyed_texts(docs.where("doc_id < 800")), features, ranking, point)
+    assert mean == pytest.approx(np.mean(scores), abs=1e-6) and slopes == pytest.approx(gradient, abs=1e-6)
+    assert histogram.tolist() == ranking.histogram(rows).tolist()
+
+
 def test_classifier_finds_junk_without_seeing_a_bad_label(spark, docs, labels):
     model = fit_positive_unlabelled(docs, labels.where("quality = 1 AND doc_id < 500"))
     assert held_out_accuracy(model, 0.3) >= 0.97
@@ -106,4 +157,6 @@ def test_classifier_finds_junk_without_seeing_a_bad_label(spark, docs, labels):
 
 def test_classifier_without_documents_is_undecided(spark):
     nothing = documents(spark, [])
-    assert fit_positive_unlabelled(nothing, nothing).probabilities(pa.array(["any text"])).tolist() == [0.5]
+    model = fit_positive_unlabelled(nothing, nothing)
+    assert model.probabilities(pa.array(["any text"])).tolist() == [0.5]
+    assert rows_of(nothing.select(model.probability(F.col("text")))) == []

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_TEXTS, documents, long_text, prose
 from tests.support import rows_of, table
 from weirline.llm.arrays import Ragged
+from weirline.llm.corpus import draw
 from weirline.llm.features import SparseRows
+from weirline.llm.fitting import SampleBound
 from weirline.llm.toxicity import fit_ordinal, fit_severity_model
 
 INSULTS = ["grobnik", "snarfle", "blörg", "wuzzock", "drimp"]
@@ -67,6 +69,14 @@ def test_new_inflections_are_caught_and_harmless_words_that_begin_alike_are_spar
     assert (model.exceedance(pa.array(unseen))[:, 0] > 0.5).tolist() == [True, True, False, False]
 
 
+def test_a_very_long_text_that_is_drawn_first_does_not_end_the_sample(spark):
+    rng, labels = random.Random(3), table(spark, [(at, int(at % 4 == 0)) for at in range(200)], LABELS)
+    texts = [with_words(rng, INSULTS[:1] if at % 4 == 0 else []) for at in range(200)]
+    texts[labels.orderBy(draw("doc_id")).first().doc_id] = long_text()
+    model = fit_severity_model(documents(spark, enumerate(texts)), labels, bound=SampleBound(200, 500_000))
+    assert (model.exceedance(pa.array([f"a {INSULTS[0]}", "fine"]))[:, 0] > 0.5).tolist() == [True, False]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_severity_model(documents(spark, []), table(spark, [], LABELS))
     assert model.drop_toxic(documents(spark, [(1, "grobnik")])).count() == 1

@@ -4,6 +4,7 @@ Executors pick the sample and compute its features. The fit itself is small, and
 every document on the executors.
 """
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,9 +20,13 @@ from weirline.llm.features import HashedNgrams, SparseRows
 from weirline.llm.tasks import Columns, map_texts, measure_text
 from weirline.sources.scratch import materialise, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # From the rows' weighted sums and the other parameters to the loss and its gradient by each of the two.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
+# A fit ends after so many steps unless it settles sooner.
+MOST_STEPS = 40
 _CURVATURE_PAIRS = 8
 
 
@@ -60,13 +65,23 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed: int = 0) -> DataFrame:
-    """A repeatable sample of the labelled documents: ``text``, ``label`` and a random ``turn``."""
+    """A repeatable sample of the labelled documents: ``text``, ``label`` and a random ``turn``.
+
+    If the drawn texts have too many bytes, the longest are left out, so that none can crowd out the others. It is
+    an error if even the shortest is too long.
+    """
     chosen = F.broadcast(bounded_sample(labels, "doc_id", bound.rows, seed))
     texts = document_texts(docs).join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     texts = materialise(texts.withColumns({"turn": draw("doc_id", seed), "size": F.octet_length("text")}))
-    sizes = texts.select("turn", "size").toArrow().sort_by("turn")
-    too_late = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > bound.text_bytes]
-    return texts.where(F.col("turn") < float(too_late.min(initial=1.0))).select("text", "label", "turn")
+    drawn = texts.select("size", "turn").toArrow().sort_by([("size", "ascending"), ("turn", "ascending")])
+    fitting = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), bound.text_bytes, side="right")
+    if fitting < len(drawn):
+        if not fitting:
+            raise ValueError(f"None of the {len(drawn)} labelled texts drawn fits in {bound.text_bytes} bytes")
+        logger.warning("The longest %d of %d texts are left out of the sample", len(drawn) - fitting, len(drawn))
+        size, turn = (column[fitting].as_py() for column in drawn.columns)
+        texts = texts.where((F.col("size") < size) | ((F.col("size") == size) & (F.col("turn") < turn)))
+    return texts.select("text", "label", "turn")
 
 
 @scratch_scope()
@@ -104,6 +119,8 @@ def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
         point, value, gradient = point + move, new_value, new_gradient
         if gain < 1e-6 * abs(value):
             break
+    else:
+        logger.info("The fit ends after its %d steps, at a gradient of length %.2g", steps, np.linalg.norm(gradient))
     return point
 
 
@@ -121,7 +138,7 @@ def _newton_step(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarr
 
 
 def fit_linear(
-    rows: SparseRows, width: int, loss: Loss, start: np.ndarray, penalty: float, steps: int = 40
+    rows: SparseRows, width: int, loss: Loss, start: np.ndarray, penalty: float, steps: int = MOST_STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` weights and the other parameters that minimise ``loss + penalty * |weights| ** 2 / 2``.
 
@@ -138,7 +155,9 @@ def fit_linear(
     return point[:width].astype(np.float32), point[width:]
 
 
-def fit_logistic(rows: SparseRows, width: int, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    rows: SparseRows, width: int, targets: np.ndarray, penalty: float, steps: int = MOST_STEPS
+) -> tuple[np.ndarray, float]:
     """The weights and bias of a logistic regression on targets from 0 to 1. No rows give zeros."""
 
     def loss(sums: np.ndarray, bias: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -146,5 +165,5 @@ def fit_logistic(rows: SparseRows, width: int, targets: np.ndarray, penalty: flo
         errors = (sigmoid(margins) - targets) / count
         return (np.logaddexp(0, margins) - targets * margins).sum() / count, errors, errors.sum(keepdims=True)
 
-    weights, (bias,) = fit_linear(rows, width, loss, np.zeros(width + 1), penalty)
+    weights, (bias,) = fit_linear(rows, width, loss, np.zeros(width + 1), penalty, steps)
     return weights, float(bias)

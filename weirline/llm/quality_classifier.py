@@ -4,21 +4,44 @@ Unlabelled text is good with some prior probability. Its loss as bad text, less
 documents' loss as bad text, is an unbiased estimate of the loss on truly bad text. A flexible model can
 push this estimate below zero by learning the sample by heart, so it is not allowed to go there. See Kiryo,
 Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (NeurIPS 2017).
+
+The risk, its gradient and the prior are taken over all unlabelled documents, in passes on the executors. To make
+do with few passes, each step is worked out on a small pilot sample, whose estimate is first corrected to the value
+and the gradient that the last pass measured, as in Shamir, Srebro and Zhang, "Communication-Efficient Distributed
+Optimization using an Approximate Newton-type Method" (ICML 2014). A step counts only if it lowers the whole risk.
 """
 
 import logging
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.llm.corpus import keyed_texts
 from weirline.llm.features import HashedNgrams, SparseRows
-from weirline.llm.fitting import LogisticModel, Loss, SampleBound, fit_linear, fit_logistic, sample_features, sigmoid
+from weirline.llm.fitting import (
+    MOST_STEPS,
+    LogisticModel,
+    SampleBound,
+    fit_logistic,
+    minimise,
+    sample_features,
+    sigmoid,
+)
+from weirline.llm.tasks import sum_over_texts
 
 logger = logging.getLogger(__name__)
 
 # Most unlabelled rows are like the trusted ones, so a regression between the two must be kept very smooth.
 _RANKING_PENALTY = 1e-2
+# Every task sends one gradient, so tasks are joined until they have about this many documents.
+_DOCUMENTS_PER_TASK = 50_000
+
+# A value and its gradient by a point, which is the weights followed by the bias.
+Slope = tuple[float, np.ndarray]
 
 
 def fit_positive_unlabelled(
@@ -29,83 +52,140 @@ def fit_positive_unlabelled(
     features: HashedNgrams = HashedNgrams(),
     bound: SampleBound = SampleBound(rows=2000, text_bytes=8 << 20),
     penalty: float = 2e-4,
+    passes: int = 3,
 ) -> LogisticModel:
     """Learn quality from the documents whose ``doc_id`` is in ``trusted`` and from all ``docs`` as unlabelled.
 
-    Each of the two samples lies within ``bound``. ``prior`` is the share of good documents, and is estimated
-    from the samples unless given. If either sample is empty, every text gets one half.
+    The trusted sample and the pilot each lie within ``bound``, which a very long text cannot use up. Each of the
+    ``passes`` reads every whole text, null as empty; of rows that share an id the greatest, and none without an id.
+    ``prior`` is the share of good documents, and is estimated unless given. Other columns play no part. Without any
+    trusted document, as in an empty table, every text gets one half.
     """
-    positive, unlabelled = (
+    positive, pilot = (
         sample_features(docs, _ids(rows), features, bound, seed)[0] for seed, rows in enumerate([trusted, docs])
     )
-    if not len(positive) or not len(unlabelled):
+    if not len(positive):
         return LogisticModel(features, np.zeros(features.width, np.float32), 0.0)
-    return LogisticModel(features, *minimise_risk(positive, unlabelled, features.width, penalty, prior))
+    texts = keyed_texts(docs)
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, texts.count() // _DOCUMENTS_PER_TASK)
+    ranking = Ranking.fit(positive, pilot, features.width)
+    measure = partial(measure_corpus, texts.coalesce(tasks), features, ranking)
+
+    risk = Risk(positive, len(pilot), estimate_prior(ranking.histogram(pilot)) if prior is None else prior, penalty)
+    point = minimise(lambda at: risk(at, mean_score(pilot, at)), ranking.start(pilot, risk.prior), MOST_STEPS)
+    measured, histogram = measure(point)
+    risk = Risk(positive, histogram.sum(), estimate_prior(histogram) if prior is None else prior, penalty)
+    damping = penalty
+    for _ in range(passes - 1):
+        step = _corrected_step(risk, pilot, point, measured, damping)
+        at_step, _ = measure(step)
+        if risk(step, at_step)[0] < risk(point, measured)[0]:
+            point, measured = step, at_step
+        else:
+            damping *= 8
+    logger.info("Risk %.5f over %d documents, %.1f%% good", risk(point, measured)[0], risk.documents, 100 * risk.prior)
+    return LogisticModel(features, point[:-1].astype(np.float32), float(point[-1]))
 
 
 def _ids(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("doc_id").cast("bigint"), F.lit(0).alias("label")).dropna().distinct()
 
 
-def minimise_risk(
-    positive: SparseRows, unlabelled: SparseRows, width: int, penalty: float, prior: float | None = None
-) -> tuple[np.ndarray, float]:
-    """The weights and bias of least non-negative risk.
+def mean_score(rows: SparseRows, point: np.ndarray) -> Slope:
+    """The rows' mean probability of being good, which is also their mean sigmoid loss as bad text."""
+    scores = sigmoid(rows.dot(point[:-1]) + point[-1])
+    slopes = scores * (1 - scores) / len(rows)
+    return scores.mean(), np.append(rows.transposed_dot(slopes, len(point) - 1), slopes.sum())
+
 
-    The risk is flat where everything counts as good. The search therefore starts from a regression of
-    trusted against unlabelled rows, shifted so that the prior's share of the unlabelled ones is good.
+@dataclass(frozen=True)
+class Risk:
+    """The sigmoid loss on good text, plus the positive part of the estimated loss on bad text, plus a penalty.
+
+    The corner of the positive part is smoothed over the estimate's sampling error, so that the risk has
+    a gradient everywhere and a slightly wrong prior does little harm.
     """
-    rows = SparseRows.stacked([positive, unlabelled])
-    is_trusted = np.arange(len(rows)) < len(positive)
-    ranking, margins = _cross_fitted(rows, is_trusted, width)
-    if prior is None:
-        prior = estimate_prior(margins[is_trusted], margins[~is_trusted])
-        logger.info("An estimated %.1f%% of the documents are good", 100 * prior)
-    ranking /= max(unlabelled.dot(ranking).std(), 0.05)
-    start = np.append(ranking, -np.quantile(unlabelled.dot(ranking), 1 - prior))
-    weights, (bias,) = fit_linear(rows, width, non_negative_risk(is_trusted, prior), start, penalty)
-    return weights, float(bias)
-
-
-def _cross_fitted(rows: SparseRows, is_trusted: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean weights of a regression on each half of the rows, and each row's margin by the other half's."""
-    ranking, margins, is_even = np.zeros(width), np.zeros(len(rows)), np.arange(len(rows)) % 2 == 0
-    for fitted in (is_even, ~is_even):
-        weights, bias = fit_logistic(rows.where(fitted), width, is_trusted[fitted], _RANKING_PENALTY)
-        margins[~fitted] = rows.dot(weights)[~fitted] + bias
-        ranking += weights / 2
-    return ranking, margins
-
-
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good documents among the unlabelled ones, from the scores of both by best-bin estimation.
 
-    High scores are good rows alone, so above a cut the unlabelled rows' share over the trusted rows' share
-    is the prior. The cut is the one with the lowest upper confidence bound. See Garg, Wu, Smola,
-    Balakrishnan and Lipton, "Mixture Proportion Estimation and PU Learning: A Modern Approach" (NeurIPS 2021).
+    positive: SparseRows
+    documents: int
+    prior: float
+    penalty: float
+
+    def __call__(self, point: np.ndarray, unlabelled: Slope) -> Slope:
+        """The risk at a point, from the ``mean_score`` there of the unlabelled documents."""
+        good, by_good = (self.prior * part for part in mean_score(self.positive, point))
+        error = np.sqrt(self.prior**2 / len(self.positive) + 1 / self.documents)
+        excess, weights = (unlabelled[0] - good) / error, np.append(point[:-1], 0)
+        value = self.prior - good + error * np.logaddexp(0, excess) + self.penalty * (weights @ weights) / 2
+        return value, sigmoid(excess) * (unlabelled[1] - by_good) - by_good + self.penalty * weights
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """Two regressions of trusted against unlabelled rows, each judging the half that it was not fitted on.
+
+    A row's half follows from its text, so no row is ever judged by a model that has seen it or a copy of it.
+    ``cuts`` are the sorted margins of the trusted rows.
     """
-    cuts = np.sort(trusted)
-    above = [1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in (unlabelled, trusted)]
-    uncertainty = len(trusted) ** -0.5 + len(unlabelled) ** -0.5
-    best = np.argmin((above[0] + uncertainty) / above[1])
-    return min(float(above[0][best] / above[1][best]), 1.0)
 
+    halves: list[tuple[np.ndarray, float]]
+    cuts: np.ndarray
 
-def non_negative_risk(is_trusted: np.ndarray, prior: float) -> Loss:
-    """The sigmoid loss on good text, plus the positive part of the estimated loss on bad text.
+    @classmethod
+    def fit(cls, positive: SparseRows, pilot: SparseRows, width: int) -> "Ranking":
+        rows = SparseRows.stacked([positive, pilot])
+        is_trusted, is_odd = np.arange(len(rows)) < len(positive), rows.columns.lengths % 2 == 1
+        halves = [fit_logistic(rows.where(of), width, is_trusted[of], _RANKING_PENALTY) for of in (is_odd, ~is_odd)]
+        return cls(halves, np.sort(cls(halves, np.empty(0)).margins(positive)))
 
-    The corner of the positive part is smoothed over the estimate's sampling error, so that the risk has
-    a gradient everywhere and a slightly wrong prior does little harm.
+    def margins(self, rows: SparseRows) -> np.ndarray:
+        return np.choose(rows.columns.lengths % 2, [rows.dot(weights) + bias for weights, bias in self.halves])
+
+    def histogram(self, rows: SparseRows) -> np.ndarray:
+        """How many of the rows reach none of the cuts, exactly one, and so on."""
+        return np.bincount(np.searchsorted(self.cuts, self.margins(rows), side="right"), minlength=len(self.cuts) + 1)
+
+    def start(self, pilot: SparseRows, prior: float) -> np.ndarray:
+        """A point at which the prior's share of the rows is good. The risk is flat where everything is."""
+        weights = np.mean([weights for weights, _ in self.halves], axis=0, dtype=float)
+        weights /= max(pilot.dot(weights).std(), 0.05)
+        return np.append(weights, -np.quantile(pilot.dot(weights), 1 - prior))
+
+
+def measure_corpus(
+    texts: DataFrame, features: HashedNgrams, ranking: Ranking, point: np.ndarray
+) -> tuple[Slope, np.ndarray]:
+    """The ``mean_score`` of all texts at a point, and their histogram by the ranking, in one pass."""
+
+    def totals(block: pa.Array) -> np.ndarray:
+        rows = features(block)
+        return np.concatenate([len(rows) * np.append(*mean_score(rows, point)), ranking.histogram(rows)])
+
+    sums, histogram = np.split(sum_over_texts(texts, totals, len(point) + len(ranking.cuts) + 2), [len(point) + 1])
+    means = sums / histogram.sum()
+    return (means[0], means[1:]), histogram
+
+
+def _corrected_step(risk: Risk, pilot: SparseRows, start: np.ndarray, measured: Slope, damping: float) -> np.ndarray:
+    """The point of least risk near ``start``, by the pilot's mean score tilted to agree there with the measured one."""
+    offset, tilt = (whole - sampled for whole, sampled in zip(measured, mean_score(pilot, start)))
+
+    def objective(point: np.ndarray) -> Slope:
+        (score, by_score), move = mean_score(pilot, point), point - start
+        value, gradient = risk(point, (score + offset + tilt @ move, by_score + tilt))
+        return value + damping * (move @ move) / 2, gradient + damping * move
+
+    return minimise(objective, start, MOST_STEPS // 2)
+
+
+def estimate_prior(histogram: np.ndarray) -> float:
+    """The share of good documents among unlabelled ones, from their ``Ranking.histogram``, by best-bin estimation.
+
+    High scores are good rows alone, so above a cut the unlabelled rows' share over the trusted rows' share
+    is the prior. The cut is the one with the lowest upper confidence bound. See Garg, Wu, Smola,
+    Balakrishnan and Lipton, "Mixture Proportion Estimation and PU Learning: A Modern Approach" (NeurIPS 2021).
     """
-    as_good = np.where(is_trusted, prior / is_trusted.sum(), 0)
-    as_bad = np.where(is_trusted, 0, 1 / (~is_trusted).sum()) - as_good
-    error = np.linalg.norm(as_bad)
-
-    def loss(sums: np.ndarray, bias: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        scores = sigmoid(sums + bias)
-        bad_risk = as_bad @ scores
-        risk = as_good @ (1 - scores) + error * np.logaddexp(0, bad_risk / error)
-        slopes = (sigmoid(bad_risk / error) * as_bad - as_good) * scores * (1 - scores)
-        return risk, slopes, slopes.sum(keepdims=True)
-
-    return loss
+    trusted, documents = len(histogram) - 1, histogram.sum()
+    above = 1 - np.cumsum(histogram[:-1]) / documents, 1 - np.arange(trusted) / trusted
+    best = np.argmin((above[0] + trusted**-0.5 + documents**-0.5) / above[1])
+    return min(float(above[0][best] / above[1][best]), 1.0)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from weirline.llm.arrays import Ragged, mix
 from weirline.llm.features import HashedNgrams, SparseRows
-from weirline.llm.fitting import LogisticModel, SampleBound, fit_logistic, known_labels, sample_features
+from weirline.llm.fitting import (
+    MOST_STEPS,
+    LogisticModel,
+    SampleBound,
+    fit_logistic,
+    known_labels,
+    sample_features,
+)
 from weirline.llm.tasks import Columns, measure_text
 from weirline.llm.words import is_word_byte, lines_of, ngrams, runs_of, terminated_bytes
 
@@ -57,15 +64,17 @@ def fit_quality_model(
     features: HashedNgrams = HashedNgrams(),
     bound: SampleBound = SampleBound(rows=4000, text_bytes=16 << 20),
     penalty: float = 1e-4,
+    steps: int = MOST_STEPS,
 ) -> LogisticModel:
     """Learn the probability that ``labels.quality`` is 1, from a sample of labelled documents within ``bound``.
 
     The regression's margin is calibrated by Platt's method on documents that it was not fitted on. Where
-    those lack a class it stays as it is, and without any labels every text gets one half.
+    those lack a class it stays as it is, and without any labels every text gets one half. A very long text
+    is left out of the sample, never cut, and the regression takes at most ``steps`` steps.
     """
     rows, marks = sample_features(docs, known_labels(labels, "quality"), features, bound)
     is_good, calibrates = marks == 1, np.arange(1, len(marks) + 1) % _CALIBRATION_STRIDE == 0
-    weights, bias = fit_logistic(rows.where(~calibrates), features.width, is_good[~calibrates], penalty)
+    weights, bias = fit_logistic(rows.where(~calibrates), features.width, is_good[~calibrates], penalty, steps)
     slope, shift = platt_scaling(rows.dot(weights)[calibrates] + bias, is_good[calibrates])
     return LogisticModel(features, np.float32(slope) * weights, slope * bias + shift)
 
@@ -92,7 +101,8 @@ class QualityRules:
     def verdict(self, text: Column) -> Column:
         """A struct of the ``text_measures``, ``base_failed``, ``kept`` and the model's ``probability``.
 
-        A value on a limit passes. A null or empty text has no words and fails.
+        A value on a limit passes. A null or empty text has no words and fails, and a very long one is
+        judged whole. The result is a single column, so it can clash with none of the table's.
         """
         return measure_text(text, self._verdicts, _VERDICT)
 

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from weirline.llm.arrays import offsets_of, run_offsets
+from weirline.llm.arrays import Ragged, offsets_of, run_offsets
 from weirline.llm.corpus import valid_text
 from weirline.session import ship_library
 from weirline.sources.catalog import as_struct
 
 # Working arrays are some tens of times as large as the text they come from.
 BLOCK_BYTES = 1 << 20
+_SHARD_LENGTH = 1 << 10
 
 Columns = Mapping[str, Any]
 
@@ -54,6 +55,29 @@ def map_texts(
     return map_partitions(texts, lambda batches: map(compute, text_blocks(batches, limit)), schema)
 
 
+def sum_over_texts(texts: DataFrame, compute: Callable[[pa.Array], np.ndarray], length: int) -> np.ndarray:
+    """The sum of the vectors that ``compute`` gives for all blocks of texts.
+
+    Each task adds up its own, and those sums are added in shards on the executors, so one vector comes back.
+    """
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        total = sum((compute(block["text"]) for block in text_blocks(batches)), np.zeros(length))
+        firsts = range(0, length, _SHARD_LENGTH)
+        yield {"first": firsts, "sums": [total[first : first + _SHARD_LENGTH].tobytes() for first in firsts]}
+
+    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        shards: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, sums in zip(batch["first"].to_pylist(), Ragged.from_bytes(batch["sums"], np.float64)):
+                shards[first] = shards.get(first, 0) + sums
+        yield {"first": list(shards), "sums": [sums.tobytes() for sums in shards.values()]}
+
+    schema = "first int, sums binary"
+    shards = map_partitions(map_partitions(texts, of_task, schema).repartition("first"), of_shards, schema).toArrow()
+    return np.frombuffer(b"".join(shards.sort_by("first")["sums"].to_pylist())) if len(shards) else np.zeros(length)
+
+
 def measure_text(text: Column, compute: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct of measures for each text, computed block by block. A null text is empty."""
     ship_library(SparkSession.active())

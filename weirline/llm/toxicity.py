@@ -92,7 +92,8 @@ class SeverityModel:
         """A struct of ``expected_severity``, the median ``grade``, ``toxic_probability`` and ``toxic``.
 
         A text is toxic if a grade above 0 is more likely than not. A null or empty one has no terms, and
-        is judged like any text without a known term.
+        is judged like any text without a known term. A very long one is searched to its end. The result is a
+        single column, so it can clash with none of the table's.
         """
 
         def severities(texts: pa.Array) -> Columns:
@@ -128,7 +129,8 @@ def fit_severity_model(
     different abusive terms they use, by ``terms_by_grade``. A term is abusive if a first fit on the
     flags finds that it takes a text at least a third of the way to being toxic.
 
-    Null and negative labels are none. Without a flagged text the model finds nothing toxic.
+    Null and negative labels are none. Without a flagged text the model finds nothing toxic. A very long text
+    is left out of the sample, never cut.
     """
     sample = sample_texts(docs, known_labels(labels, label).where("label >= 0"), bound)
     vocabulary = _learn_vocabulary(sample)
