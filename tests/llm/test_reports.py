@@ -1,21 +1,26 @@
 """The reports and the pipeline on the sample tables."""
 
 import zlib
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.llm.test_bpe import LIBRARY
 from tests.llm.test_tokens import BYTES, WORDS, whole_ids
-from tests.support import assert_same_rows, duckdb_over, rows_of
+from tests.support import assert_same_rows, duckdb_over, rows_of, write_parquet
 from weirline import cli
 from weirline.llm import duckdb_sql, reports
 from weirline.llm.cli import COMMANDS
+from weirline.llm.corpus import FOLDS, in_fold
+from weirline.llm.toxicity import fit_severity_model
+from weirline.sources.catalog import load_table
 from weirline.sources.scratch import materialise
 
 
@@ -63,6 +68,26 @@ def test_toxicity_grades_follow_the_labels(spark, samples):
     assert sum(found[doc_id] == label for doc_id, label in labels.items()) >= 0.95 * len(labels)
 
 
+def test_toxic_documents_are_found_by_models_that_never_saw_their_labels(spark, samples):
+    docs, labels = (load_table(spark, samples, name) for name in ("documents", "labels"))
+    outcomes = Counter()
+    for fold in range(FOLDS):
+        model = fit_severity_model(docs, labels.where(~in_fold(fold)))
+        held_out = docs.join(labels.where(in_fold(fold)), "doc_id")
+        outcomes.update(rows_of(held_out.select(labels["toxic"], model.severity(F.col("text"))["toxic"])))
+    found, missed, wronged = outcomes[1, True], outcomes[1, False], outcomes[0, True]
+    assert found / (found + missed) >= 0.8 and found / (found + wronged) >= 0.95
+
+
+def test_archived_revisits_name_the_page_of_their_response(spark, tmp_path):
+    payloads = ["é" * 500, "x" * 999, "y" * 1000, None] * 3
+    pages = [(at, f"https://example.com/{at}", html) for at, html in enumerate(payloads)]
+    write_parquet(tmp_path / "pages.parquet", pages, "page_id bigint, url string, html string")
+    archived = reports.archived_pages(spark, str(tmp_path))
+    assert rows_of(archived.select("page_id", "refers_to").dropna()) == [(0, 8), (2, 10), (4, 8), (6, 10)]
+    assert_same_rows(archived, duckdb_over(str(tmp_path)).sql(duckdb_sql.ARCHIVED_PAGES))
+
+
 def checksum(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 

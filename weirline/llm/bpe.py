@@ -163,6 +163,7 @@ def encode_texts(docs: DataFrame, ranks: str, *, decode_again: bool = False) ->
 
     A null or empty text has no ids. Each row gives one row, also with a null or repeated ``doc_id``.
     ``decode_again`` adds ``decoded``, the text that the ids decode to, without a second Python stage.
+    A text of any length is encoded whole, an empty table gives no rows, and other columns are left out.
     """
     rank_file = Path(ranks).read_bytes()
 

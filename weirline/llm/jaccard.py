@@ -86,6 +86,7 @@ def similarity_groups(
     ``percent``, a tie included. Only A to Z are folded to lower case. A text with fewer words is one
     shingle; a null or wordless one has none and links with nothing. Of rows that share a ``doc_id`` the
     greatest text counts, and rows without one give no row. ``class_limits`` changes only the cost.
+    A text of any length is taken whole, an empty table gives no rows, and other columns are left out.
     """
     texts, summaries = _texts_and_summaries(docs, width, percent)
     # Every step on the way ends in a stored table, so its shuffle files can go as soon as it has ended.

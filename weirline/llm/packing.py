@@ -93,7 +93,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
     The columns are ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which packs little-endian
     unsigned 32-bit integers. A null or empty text is the end id alone. Every row is a document of its own,
-    also one whose ``doc_id`` is null or repeated.
+    also one whose ``doc_id`` is null or repeated. A very long text just has many pieces, an empty table has none,
+    and other columns are left out.
     """
     definition = Path(tokenizer).read_bytes()
 
@@ -120,6 +121,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. No pieces give no rows.
     The pieces of a common length are ranked under many salts, so that it weighs on no single task.
+    Other columns stay, but a ``sequence_id`` or ``offset`` from an earlier placing is replaced.
     """
     spark = pieces.sparkSession
     stored = materialise(pieces.drop("sequence_id", "offset"))

@@ -74,7 +74,8 @@ def write_token_store(
 
     The dictionary learns from the short ones among ``dictionary_sample`` documents. Every document ends
     with ``end_id``, so a null or empty text is that id alone. Of rows that share a ``doc_id`` the greatest
-    text is stored, and rows without one are not. No documents give a store without shards.
+    text is stored, and rows without one are not. No documents give a store without shards. A text of any
+    length is one frame, and other columns play no part.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)

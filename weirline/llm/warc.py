@@ -130,7 +130,8 @@ def write_archive(
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads of ``revisit_from`` bytes or more,
     that of the greatest ``page_id`` is the response. A missing URL is written as ``about:blank``. Of rows
     that share a ``page_id`` the greatest HTML is written, and rows without one are not. No pages give an
-    empty index. Records are dated ``captured_at``, which is taken as UTC without a zone, or else now.
+    empty index. Records are dated ``captured_at``, which is taken as UTC without a zone, or else now. A page of
+    any length is one record, and other columns play no part.
     """
     folder = qualified(pages.sparkSession, folder)
     moment = captured_at or datetime.now(UTC)

@@ -64,7 +64,8 @@ class Winnowing:
         """The marks of a text, in order: ``array<struct<position int, hash bigint>>``.
 
         A position counts the tokens before the k-gram. A text with fewer than ``k`` tokens is one k-gram,
-        and fewer than ``window`` k-grams are one window. A null or wordless text has no marks.
+        and fewer than ``window`` k-grams are one window. A null or wordless text has no marks, and a very long one
+        has them up to its end. The result is a single column, so it can clash with none, and an empty table has none.
         """
         words = F.split(F.regexp_replace(valid_text(text), _UNSPACED, " $0 "), r"[\x20\x09-\x0D]+")
         tokens = F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
