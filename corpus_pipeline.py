@@ -3,6 +3,9 @@
 A stage is a function of the session, the documents that the stage before it kept, and the folder of
 tables. The two classifiers learn from that folder's labelled documents, so that a stage judges a text
 the same whatever else is left beside it.
+
+Every stage takes texts of any length whole and turns an empty table into an empty one. The first three keep all
+other columns, whatever their names, and the last leaves them out. A very long labelled text is not learned from.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +39,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ``ids``, its ``sequence_id`` and its ``offset`` there."""
+    """Every piece of every row with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
+
+    A null text is the end id alone, and rows with a null or repeated id are each packed.
+    """
     return place_pieces(checksummed_pieces(docs))
 
 
