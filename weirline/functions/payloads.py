@@ -15,8 +15,8 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
-# Everything up to the next string that is no key, and that string.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_JSON_STRING}(?=\s*+:))*+){_JSON_STRING}'
+# A brace, or a string. A key comes with its colon and, if that is a string, its value.
+_BRACE_OR_STRING = rf"[{{}}]|{_JSON_STRING}(?:\s*+:(?:\s*+{_JSON_STRING})?)?"
 # Text that no sender can know. It marks what is added to a document before it is parsed.
 _MARK = f"m{uuid4().hex[:12]}"
 
@@ -97,11 +97,23 @@ def is_json_text(document: Column, members: Column, key: str) -> Column:
     """Whether the member ``key`` was written as a JSON string. ``members`` is the parsed document.
 
     The document is parsed again only for values that would look the same bare. The quick parser refuses a
-    document with a repeated key. In that one all strings but the keys are marked, and the mark tells.
+    document with a repeated key. That one is walked through instead.
     """
     value = members[key]
     could_be_bare = matches(value, rf"{_JSON_NUMBER}|true|false|(?s:[\[{{].*)")
     written_as = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), f"$['{key}']", "variant"))
-    marked = F.regexp_replace(document, _NEXT_STRING_VALUE, f'$1"{_MARK}"')
-    is_marked = F.from_json(marked, StructType([StructField(key, StringType())]))[key].eqNullSafe(_MARK)
-    return value.isNotNull() & (~could_be_bare | F.coalesce(written_as == "STRING", is_marked))
+    return value.isNotNull() & (~could_be_bare | F.coalesce(written_as == "STRING", _last_is_text(document, key)))
+
+
+def _last_is_text(document: Column, key: str) -> Column:
+    """Whether the last of an object's own members with this key has a string as its value."""
+
+    def walk(state: Column, token: Column) -> Column:
+        is_text, depth = ~token.endswith(":"), state["depth"]
+        member = F.concat(F.lit("{"), token, F.when(is_text, "}").otherwise("0}"))
+        is_wanted = (depth == 1) & F.get_json_object(member, f"$['{key}']").isNotNull()
+        deeper = depth + (token == "{").cast("int") - (token == "}").cast("int")
+        return F.struct(deeper.alias("depth"), F.when(is_wanted, is_text).otherwise(state["is_text"]).alias("is_text"))
+
+    outside = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("is_text"))
+    return F.aggregate(F.regexp_extract_all(document, F.lit(_BRACE_OR_STRING), 0), outside, walk)["is_text"]

@@ -100,8 +100,8 @@ def _later_line_wins(stored: DataFrame, landed: DataFrame, keys: Sequence[str])
 def store_records(records: DataFrame, keys: Sequence[str], target: ParquetTable, rejects: ParquetTable) -> None:
     """Upsert the records without a ``problem`` and quarantine the others. Doing so again changes nothing."""
     with cached(records):
-        sound = records.where(F.col("problem").isNull()).select(*target.schema.names)
-        unsound = records.where(F.col("problem").isNotNull()).select(*rejects.schema.names).fillna({"line": ""})
+        sound = records.where(F.col("problem").isNull()).select(*target.columns)
+        unsound = records.where(F.col("problem").isNotNull()).select(*rejects.columns).fillna({"line": ""})
         upserting = partial(target.merge, sound, keys, _later_line_wins)
         run_together(records.sparkSession, [upserting, partial(rejects.insert_missing, unsound, [*ORIGIN, "line"])])
 

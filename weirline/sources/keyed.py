@@ -57,6 +57,10 @@ class KeyedTable(ParquetTable):
         self.fewest_buckets = fewest_buckets
         self._last_write: dict[str, Any] = {}
 
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.names[:-1]
+
     @property
     def buckets(self) -> int:
         return self.recall("buckets", self.fewest_buckets)
@@ -111,7 +115,7 @@ class KeyedTable(ParquetTable):
     def append_once(self, rows: DataFrame, column: str, number: int, about: int | None = None) -> None:
         """Append rows with a rising ``number`` in ``column``. Given again after a stop, they are stored only once."""
         begun, has_ended = self.recall("last_append", (0, True))
-        rows = rows.withColumn(column, F.lit(number)).select(*self.schema.names[:-1])
+        rows = rows.withColumn(column, F.lit(number)).select(*self.columns)
 
         def replace_attempt(stored: DataFrame, new: DataFrame, _: Sequence[str]) -> DataFrame:
             return stored.where(F.col(column) != number).unionByName(new)

@@ -56,6 +56,11 @@ class ParquetTable:
         self._note = f"{self._staging}/pending.json"
         self._replaced = posixpath.join(parent, f"_{name}.replaced")
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that rows are written with and read with."""
+        return self.schema.names
+
     def exists(self) -> bool:
         """Whether any write has been committed."""
         return self._has_files() or self._pending() is not None
@@ -68,8 +73,8 @@ class ParquetTable:
             staged = self._scan(f"{self._staging}/{pending['rows']}")
             if self.partition_by is None:
                 return staged
-            rows = rows.where(~among(F.col(self.partition_by), waiting.values())).union(staged)
-        return rows if partitions is None else rows.where(among(F.col(self.partition_by), partitions))
+            rows = rows.where(~self._lies_in(waiting.values())).union(staged)
+        return rows if partitions is None else rows.where(self._lies_in(partitions))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
@@ -159,6 +164,12 @@ class ParquetTable:
         write_note(self.spark, self._note, json.dumps(pending))
         self._swap_in()
 
+    def _lies_in(self, partitions: Collection[Any]) -> Column:
+        """As ``among`` for the partition column, but built in one piece, as there may be very many."""
+        name, values = f"`{self.partition_by}`", ", ".join(f"'{value}'" for value in partitions if value is not None)
+        listed = f"{name} IS NOT NULL AND {name} IN ({values})" if values else "false"
+        return F.expr(f"{listed} OR {name} IS NULL" if None in partitions else listed)
+
     def _folder(self, value: Any) -> str:
         return f"/{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
