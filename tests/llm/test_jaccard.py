@@ -9,7 +9,9 @@ import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents, long_text, prose, words_in
 from tests.support import rows_of, table
-from weirline.llm import jaccard
+from weirline.llm import jaccard, shingles
+from weirline.llm.arrays import Ragged, offsets_of
+from weirline.llm.bitmaps import parity_bitmaps
 from weirline.llm.components import connected_components
 from weirline.llm.jaccard import drop_near_duplicates, similarity_groups, similarity_join
 from weirline.llm.signatures import prefix_signatures
@@ -34,7 +36,9 @@ def sets_by_hand(texts: dict[int, str | None], width: int = 5) -> dict[int, set]
 
 def links_by_all_pairs(sets: dict[int, set], percent: int = 80) -> list[tuple[int, int]]:
     pairs = combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
-    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets.values()))}
+    numbered = {doc_id: set(map(numbers.get, held)) for doc_id, held in sets.items()}
+    overlaps = ((a, b, len(numbered[a] & numbered[b])) for a, b in pairs)
     return [(a, b) for a, b, common in overlaps if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)]
 
 
@@ -51,6 +55,29 @@ def mutated(rng: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
+def filled_templates(count: int) -> dict[int, str]:
+    """Texts of 200 words that differ only in 20 slots, each with one of two words."""
+    rng = random.Random(6)
+    words = prose(rng, 200).split()
+    return {
+        doc_id: " ".join(word + rng.choice("12") if at % 10 == 5 else word for at, word in enumerate(words))
+        for doc_id in range(count)
+    }
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each verification has joined to their sets."""
+    counts, verified = [], jaccard._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 @pytest.mark.parametrize("class_limits", [(), (1, 1), (3, 9), (2, 5, 8)])
 def test_similar_sets_share_a_signature_that_reaches_their_overlap(percent, class_limits):
@@ -130,14 +157,49 @@ def test_other_settings_and_further_pivots_lose_no_link(spark, monkeypatch):
     assert rows_of(found) == groups_by_all_pairs(texts, width=2, percent=50)
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypatch):
-    compared, verified = [], jaccard._verified
-
-    def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
-        return verified(pairs, *others)
-
-    monkeypatch.setattr(jaccard, "_verified", counting)
+def test_bitmaps_never_differ_in_more_bits_than_their_sets_in_tokens():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 2**64, 6000, np.uint64)
+    sets = [rng.choice(pool[: size + size // 5], size, replace=False) for size in [0, 1, 5, 40, 200, 5000] * 3]
+    bitmaps = parity_bitmaps(Ragged(np.concatenate(sets), offsets_of(list(map(len, sets)))))
+    for (a, of_a), (b, of_b) in combinations(zip(sets, bitmaps), 2):
+        differing, apart = int.from_bytes((of_a ^ of_b).tobytes()).bit_count(), len(np.setxor1d(a, b))
+        assert min(apart, 400) // 2 <= differing <= apart
+
+
+@pytest.mark.parametrize("count", [300, 1200])
+def test_texts_from_one_template_take_comparisons_in_proportion_to_documents_and_links(spark, compared, count):
+    texts = filled_templates(count)
+    links = links_by_all_pairs(sets_by_hand(texts))
+    found = similarity_groups(documents(spark, texts.items()))
+    assert dict(rows_of(found.drop("n_shingles"))) == smallest_reachable(texts, links)
+    assert sum(compared) < count + 2 * len(links)
+
+
+def test_waves_pass_over_pairs_that_are_connected_already_and_lose_no_bridge(spark, compared, monkeypatch):
+    monkeypatch.setattr(jaccard, "WAVE_GROWTH", 4)
+    tokens = {doc_id: range(10) if doc_id < 100 else range(2, 12) for doc_id in range(200)}
+    tokens |= {200: range(1, 11), 201: range(50, 60)}
+    rows = [(doc_id, 10, list(held)) for doc_id, held in tokens.items()]
+    sets = table(spark, rows, "doc_id bigint, size bigint, shingles array<bigint>")
+    pairs = [*combinations(range(100), 2), *combinations(range(100, 200), 2), (7, 200), (150, 200), (3, 201)]
+    nothing = table(spark, [], "node bigint, component bigint")
+    groups = jaccard._joined_in_waves(nothing, table(spark, pairs, "a bigint, b bigint"), sets, 80)
+    assert rows_of(groups) == [(doc_id, 0) for doc_id in range(201)]
+    assert sum(compared) < len(pairs) / 5
+
+
+def test_shingles_that_travel_in_several_hops_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 250)
+    monkeypatch.setattr(shingles, "FAN_OUT", 3)
+    monkeypatch.setattr(shingles, "HOT_FROM", 30)
+    rng = random.Random(7)
+    base = prose(rng, 100)
+    texts = dict(enumerate([*ODD_TEXTS, *[mutated(rng, base, rng.randint(0, 3)) for _ in range(60)]]))
+    assert rows_of(similarity_groups(documents(spark, texts.items()))) == groups_by_all_pairs(texts)
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, compared):
     rng = random.Random(3)
     base = prose(rng, 300)
     groups = similarity_groups(documents(spark, [(at, mutated(rng, base, 2)) for at in range(2000)]))

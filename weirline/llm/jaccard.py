@@ -3,7 +3,8 @@
 Documents with equal sets are merged first. The others meet in the buckets of their prefix signatures,
 and every link is verified on the whole sets. For the groups, a bucket of near copies is never expanded into
 all its pairs. Its members are compared with one pivot, which joins most of them into a group. After that only
-pairs from different groups can change the result, and all of those are verified. Where the links
+pairs from different groups can change the result, and those are verified in waves. A pair is joined to its
+sets only if their bitmaps allow a link, which rules out most pairs of texts from one template. Where the links
 themselves are wanted, ``similarity_join`` lists those between different sets.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.arrays import Ragged
+from weirline.llm.bitmaps import may_be_similar
 from weirline.llm.components import connected_components
 from weirline.llm.corpus import keyed_texts, one_row_per_key
 from weirline.llm.shingles import set_summaries, shared_shingles
@@ -25,12 +27,14 @@ from weirline.llm.signatures import CLASS_LIMITS, prefix_signatures
 from weirline.llm.tasks import Columns, block_bounds, map_partitions
 from weirline.session import overriding
 from weirline.sources.catalog import empty_table
-from weirline.sources.scratch import materialise, materialise_result
+from weirline.sources.scratch import materialise, materialise_measured, materialise_result
 
 # Open pairs are listed outright once there are no more than so many for each entry of their buckets.
 PAIRS_PER_ENTRY = 16
 # A bucket's open pairs are listed in tiles of about this many members a side.
 TILE = 256
+# Each wave of verification takes this many times the share of the one before.
+WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,9 @@ def similarity_join(
     def links() -> DataFrame:
         sets = _shared_sets(texts, summaries, distinct, width, percent)
         entries = _index(sets, percent, class_limits).withColumn("group", F.col("doc_id"))
-        pairs = _open_pairs(materialise(entries.join(materialise(_mixed_buckets(entries)), "signature")))
-        return _similar(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), sets, percent)
+        pairs = _open_pairs(entries.join(materialise(_mixed_buckets(entries)), "signature"), sets, percent)
+        ordered = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        return _similar(materialise(ordered.distinct()), sets, percent)
 
     members = summaries.join(distinct.selectExpr("digest", "doc_id AS first"), "digest", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS representative"
@@ -170,7 +175,7 @@ def _linked_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         # The member with the fewest rarer tokens is nearest the middle of a group. Later pivots are drawn.
         merit = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("widest") - F.col("size")
         pairs, others = _meet_pivots(entries, merit)
-        groups = _joined_by(groups, _verified(pairs, sets, percent))
+        groups = _joined_by(groups, _verified(_plausible(pairs, sets, percent), sets, percent))
 
         entries = materialise(_with_group(others, groups))
         mixed = materialise(_mixed_buckets(entries))
@@ -179,7 +184,7 @@ def _linked_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             return groups
         entries = entries.join(mixed, "signature")
         if open_pairs <= PAIRS_PER_ENTRY * members or open_pairs > 0.75 * pairs_before:
-            return _joined_by(groups, _verified(_open_pairs(materialise(entries)), sets, percent))
+            return _joined_in_waves(groups, _open_pairs(entries, sets, percent), sets, percent)
         entries, pairs_before = materialise(entries.select(*index.columns, "group")), open_pairs
 
 
@@ -209,8 +214,9 @@ def _mixed_buckets(entries: DataFrame) -> DataFrame:
     return buckets.where("strays > 0")
 
 
-def _open_pairs(entries: DataFrame) -> DataFrame:
-    """Every stray with each member of another group in its bucket, where their sizes allow a link."""
+def _open_pairs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every stray with those members of other groups in its bucket whose size and bitmap allow a link."""
+    entries = materialise(entries.join(sets.select("doc_id", "shared", "bitmap"), "doc_id"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one tile along its own side, and in all of them along the other."""
@@ -218,7 +224,7 @@ def _open_pairs(entries: DataFrame) -> DataFrame:
             "signature",
             F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(own) / TILE)).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / TILE) - 1)).alias(f"{other}_tile"),
-            F.struct("doc_id", "size", "widest", "group", "main").alias(own),
+            F.struct("doc_id", "size", "widest", "group", "main", "shared", "bitmap").alias(own),
         )
 
     strays, members = tiled(entries.where("group != main"), "strays", "members"), tiled(entries, "members", "strays")
@@ -226,18 +232,49 @@ def _open_pairs(entries: DataFrame) -> DataFrame:
         strays.join(members, ["signature", "strays_tile", "members_tile"])
         .where("members.group = members.main OR strays.group < members.group")
         .where("strays.size <= members.widest AND members.size <= strays.widest")
+        .where(may_be_similar("strays", "members", percent))
         .selectExpr("strays.doc_id AS a", "members.doc_id AS b")
     )
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs whose bitmaps allow a link."""
+    joined, outlines = pairs.distinct(), sets.select("doc_id", F.struct("size", "shared", "bitmap"))
+    for end in "ab":
+        joined = joined.join(outlines.toDF(end, f"of_{end}"), end)
+    return materialise(joined.where(may_be_similar("of_a", "of_b", percent)).select("a", "b"))
+
+
+def _joined_in_waves(groups: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups after all these pairs, of which those that earlier waves have connected needn't be verified.
+
+    The first wave takes a few pairs for each stray, and the last all that are left.
+    """
+    pairs, seen = materialise_measured(pairs.distinct(), pairs=F.count("*"), strays=F.approx_count_distinct("a"))
+    if not seen["pairs"]:
+        return groups
+    one_in = seen["pairs"] // max(seen["strays"], 1)
+    while (one_in := one_in // WAVE_GROWTH) > 1:
+        is_due = F.xxhash64("a", "b", F.lit(one_in)) % one_in == 0
+        groups = _joined_by(groups, _verified(pairs.where(is_due), sets, percent))
+        pairs = materialise(_apart(pairs.where(~is_due), groups))
+    return _joined_by(groups, _verified(pairs, sets, percent))
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends lie in different groups."""
+    for end in "ab":
+        pairs = pairs.join(groups.toDF(end, f"{end}_group"), end, "left")
+    return pairs.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold. Shingles that no other document has count only in the sizes."""
-    joined = materialise(pairs.distinct())
     for end in "ab":
-        joined = joined.join(sets.selectExpr(f"doc_id AS {end}", f"size AS {end}_size", f"shingles AS {end}_set"), end)
+        pairs = pairs.join(sets.selectExpr(f"doc_id AS {end}", f"size AS {end}_size", f"shingles AS {end}_set"), end)
     common = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
     either = F.col("a_size") + F.col("b_size") - common
-    return joined.where(100 * common >= percent * either).select("a", "b", (common / either).alias("similarity"))
+    return pairs.where(100 * common >= percent * either).select("a", "b", (common / either).alias("similarity"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

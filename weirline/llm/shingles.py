@@ -12,22 +12,28 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets
+from weirline.llm.arrays import Ragged, mix, offsets_of, ranges
+from weirline.llm.bitmaps import parity_bitmaps
+from weirline.llm.parcels import PARCELS, Contents, Route
 from weirline.llm.tasks import Columns, map_partitions, map_texts
 from weirline.llm.words import ngrams, words_of
 from weirline.session import shuffle_partitions
 
 SHINGLES_PER_BUCKET = 1 << 20
+# One hop reaches the buckets of about 30 GB of text, and two those of about 100 TB.
+FAN_OUT = 1 << 12
 # A shingle is hot if it repeats this often and is one in ``MOST_HOT`` of all. So there cannot be more hot
 # ones than that, and their counts, which are sent to every task, take 16 MB at most.
 HOT_FROM = 256
 MOST_HOT = 1 << 20
 _BLOCK_BYTES = 2 << 20
-_PARCELS = "bucket bigint, shingles binary, details binary"
+_SHARED_SETS = """
+    doc_id bigint, size bigint, shared bigint, bitmap array<bigint>, shingles array<bigint>, holders array<bigint>
+"""
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -74,7 +80,8 @@ def _hot_shingles(texts: DataFrame, width: int, total_shingles: int) -> pd.Serie
 def shared_shingles(texts: DataFrame, sizes: DataFrame, width: int, total_shingles: int, percent: int) -> DataFrame:
     """For the documents in ``sizes``, the ``shingles`` that another one has too, and a count of their ``holders``.
 
-    Documents that share less than ``percent`` of their ``size`` are left out.
+    ``shared`` is their number and ``bitmap`` their parity bitmap. Documents that share less than ``percent`` of
+    their ``size`` are left out.
 
     Shingles travel packed to buckets of bounded size, where they are counted, and the shared ones travel on
     to their document's bucket. Hot ones were counted before and are salted over all buckets. Equal sets in
@@ -85,31 +92,36 @@ def shared_shingles(texts: DataFrame, sizes: DataFrame, width: int, total_shingl
     buckets = max(shuffle_partitions(spark), -(-total_shingles // SHINGLES_PER_BUCKET))
     hot = spark.sparkContext.broadcast(_hot_shingles(texts, width, total_shingles))
 
+    def counting_bucket(contents: Contents) -> np.ndarray:
+        keys, owners = contents[0].copy(), contents[1].view(np.uint64)
+        is_hot = hot.value.index.get_indexer(keys) >= 0
+        keys[is_hot] = mix(keys[is_hot] + owners[is_hot])
+        return (keys % np.uint64(buckets)).view(np.int64)
+
+    outward = Route(buckets, FAN_OUT, details=1, address=counting_bucket)
+    homeward = Route(buckets, FAN_OUT, details=2, address=lambda contents: _homes(contents[1], buckets))
+
     def post(block: pa.RecordBatch) -> Columns:
         ids, sets = _distinct_sets(block, width)
-        owners, routes = ids[sets.rows], sets.values.copy()
-        is_hot = hot.value.index.get_indexer(sets.values) >= 0
-        routes[is_hot] = mix(routes[is_hot] + owners[is_hot].view(np.uint64))
-        return _parcels(routes % np.uint64(buckets), sets.values, owners)
+        return outward.packed([sets.values, ids[sets.rows]], outward.origin(TaskContext.get().partitionId()))
 
     def count(parcels: pa.Table) -> pa.Table:
-        shingles, owners = _unpacked(parcels, details=1)
+        shingles, owners = outward.unpacked(parcels)
         codes, distinct = pd.factorize(shingles)
         counts, places = np.bincount(codes), hot.value.index.get_indexer(distinct)
         counts[places >= 0] = hot.value.to_numpy()[places[places >= 0]]
         shared = np.flatnonzero(counts[codes] > 1)
-        onward = _parcels(_homes(owners[shared], buckets), shingles[shared], owners[shared], counts[codes[shared]])
-        return pa.table(onward, parcels.schema)
+        contents = [shingles[shared], owners[shared], counts[codes[shared]]]
+        return pa.table(homeward.packed(contents, parcels["bucket"][0].as_py()), parcels.schema)
 
     def sizes_by_home(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for ids, counts in (batch.columns for batch in batches):
             yield {"bucket": _homes(ids.to_numpy(), buckets), "doc_id": ids, "size": counts}
 
-    counted = map_texts(texts, post, _PARCELS, _BLOCK_BYTES).groupBy("bucket").applyInArrow(count, _PARCELS)
+    counted = outward.delivered(map_texts(texts, post, PARCELS, _BLOCK_BYTES)).applyInArrow(count, PARCELS)
     homes = map_partitions(sizes.select("doc_id", "size"), sizes_by_home, "bucket bigint, doc_id bigint, size bigint")
-    return counted.groupBy("bucket").cogroup(homes.groupBy("bucket")).applyInArrow(
-        lambda parcels, documents: _gathered(parcels, documents, percent),
-        "doc_id bigint, size bigint, shingles array<bigint>, holders array<bigint>",
+    return homeward.delivered(counted).cogroup(homeward.by_bucket(homes)).applyInArrow(
+        lambda parcels, documents: _gathered(homeward.unpacked(parcels), documents, percent), _SHARED_SETS
     )
 
 
@@ -117,30 +129,21 @@ def _homes(ids: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(ids.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
 
 
-def _parcels(buckets: np.ndarray, shingles: np.ndarray, *details: np.ndarray) -> Columns:
-    """One row for each of the shingles' buckets, with its shingles and their compressed details."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    bounds = run_offsets(buckets[order])
-    return {
-        "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
-        "shingles": Ragged(shingles[order], bounds).to_bytes(),
-        "details": list(map(zstandard.ZstdCompressor(1).compress, Ragged(np.column_stack(details)[order], bounds))),
-    }
-
-
-def _unpacked(parcels: pa.Table, details: int) -> tuple[np.ndarray, ...]:
-    """The shingles of some parcels, followed by each column of their details."""
-    columns = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["details"].to_pylist()))
-    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint64)
-    return shingles, *np.frombuffer(columns, np.int64).reshape(-1, details).T
-
-
-def _gathered(parcels: pa.Table, documents: pa.Table, percent: int) -> pa.Table:
-    shingles, owners, holders = _unpacked(parcels, details=2)
+def _gathered(contents: Contents, documents: pa.Table, percent: int) -> pa.Table:
+    shingles, owners, holders = contents
     order, ids = np.argsort(owners), documents["doc_id"].to_numpy()
     starts, ends = (np.searchsorted(owners, ids, side, order) for side in ("left", "right"))
     kept = np.flatnonzero(100 * (ends - starts) >= percent * documents["size"].to_numpy())
     lengths = (ends - starts)[kept]
-    places = Ragged(order[ranges(starts[kept], lengths)], offsets_of(lengths))
-    lists = [places.with_values(column[places.values]).to_lists() for column in (shingles, holders)]
-    return pa.table([ids[kept], documents["size"].take(kept), *lists], ["doc_id", "size", "shingles", "holders"])
+    places = order[ranges(starts[kept], lengths)]
+    sets = Ragged(shingles[places], offsets_of(lengths))
+    return pa.table(
+        {
+            "doc_id": ids[kept],
+            "size": documents["size"].take(kept),
+            "shared": lengths,
+            "bitmap": parity_bitmaps(sets).to_lists(),
+            "shingles": sets.to_lists(),
+            "holders": sets.with_values(holders[places]).to_lists(),
+        }
+    )
