@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, documents, long_text, tricky_texts
 from tests.support import in_order, rows_of, table
-from weirline.llm.bpe import SPLIT_PATTERN, Transducer, decode_ids, encode_texts, load_codec, parse_ranks
+from weirline.llm.bpe import SPLIT_PATTERN, Transducer, decode_ids, encode_texts, load_codec, parse_ranks, split_pieces
 from weirline.llm.tokenizing import vocabulary_path
 from weirline.llm.utf8 import TokenDecoder
 
@@ -40,6 +40,15 @@ def test_any_order_of_ranks_is_followed_even_by_a_forgetful_transducer(tokens, t
     assert Transducer(ranks, most_transitions=5).encode_piece(text.encode()) == library.encode_ordinary(text)
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    characters = [chr(code) for code in range(0x80, 0x110000) if not 0xD800 <= code < 0xE000]
+    finder = tiktoken.Encoding("finder", pat_str=r"[\p{L}\p{N}\s]", mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    no_signs = bytes(finder.encode_ordinary("".join(characters))).decode()
+    assert "".join(character for character in characters if len(split_pieces(f"!{character}")) == 2) == no_signs
+    texts = ["a\u0558's x", " \U000323b0\U000323b1日本 1\U00011de0'll"]
+    assert [row.tolist() for row in load_codec(RANK_FILE).encode(pa.array(texts))] == LIBRARY.encode_batch(texts)
+
+
 def test_tokens_come_out_while_a_long_piece_is_still_being_read():
     transducer, piece, ids = Transducer(RANKS), "internationalisation" * 200 + "a" * 2000, []
     state = transducer.start

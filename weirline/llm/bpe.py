@@ -8,9 +8,11 @@ on it, so the lookahead depends on the vocabulary and not on the length of the t
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 from pathlib import Path
 
@@ -26,13 +28,31 @@ from weirline.llm.utf8 import TokenDecoder
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that came after Unicode 16.0. The tiktoken library splits them as it does other signs.
+LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 MOST_TRANSITIONS = 200_000
 _MEMO_BYTES = 32 << 20
+_PIECES = regex.compile(SPLIT_PATTERN)
+_LATER = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_CODE_POINTS) + "]")
 
 # The tokens that a guess has completed but that are not put out yet, and the bytes read of its next one.
 Guess = tuple[tuple[int, ...], bytes]
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of the split pattern, with the letters and digits of Unicode 16.0."""
+    if text.isascii() or not _LATER.search(text):
+        return _PIECES.findall(text)
+    lengths = map(len, _PIECES.findall(_LATER.sub("#", text)))
+    return [text[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The ranks of a file with a token in base64 and its rank on each line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, content.splitlines()))}
@@ -131,7 +151,6 @@ class Codec:
     def __init__(self, rank_file: bytes):
         ranks = parse_ranks(rank_file)
         self._transducer = Transducer(ranks)
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
         self._encoder = ChunkEncoder(self._encode_chunks, _MEMO_BYTES)
         self.decoder = TokenDecoder({rank: token for token, rank in ranks.items()})
 
@@ -146,7 +165,7 @@ class Codec:
         packed = []
         for chunk in chunks:
             ids = array("I")
-            for piece in self._pieces(chunk.decode()):
+            for piece in split_pieces(chunk.decode()):
                 ids.fromlist(self._transducer.encode_piece(piece.encode()))
             packed.append(ids.tobytes())
         return packed
