@@ -103,6 +103,15 @@ def test_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):
         fetch_document(spark, str(tmp_path), 0)
 
 
+def test_long_texts_take_no_place_in_the_dictionarys_sample(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [*[prose(rng, 3000)] * 200, *[prose(rng, 100) for _ in range(40)]]
+    write_token_store(documents(spark, enumerate(texts)), str(tmp_path), WORDS, end_id=2, dictionary_sample=40)
+    (dictionary,) = tmp_path.glob("*.zdict")
+    assert dictionary.stat().st_size > 0
+    assert read_token_store(spark, str(tmp_path)).count() == len(texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_store_of_next_to_nothing_with_a_wide_end_id(spark, tmp_path, rows):
     write_token_store(documents(spark, rows), str(tmp_path), WORDS, end_id=70_000)

@@ -40,6 +40,8 @@ FOOTER = "<32sQQ8s"
 FOOTER_BYTES = struct.calcsize(FOOTER)
 # Documents up to this many ids count as short, and the dictionary is trained for them.
 SHORT_DOCUMENT = 2048
+# Only texts up to this size are drawn for the dictionary, which bounds the bytes of the sample as well as its rows.
+SAMPLED_TEXT_BYTES = 8 * SHORT_DOCUMENT
 _FEWEST_SAMPLES = 16
 _SHARD_COLUMNS = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 
@@ -72,7 +74,7 @@ def write_token_store(
 ) -> None:
     """Encode all documents with a ``tokenizers`` file and store them in a new folder, by ascending ``doc_id``.
 
-    The dictionary learns from the short ones among ``dictionary_sample`` documents. Every document ends
+    The dictionary learns from at most ``dictionary_sample`` short documents. Every document ends
     with ``end_id``, so a null or empty text is that id alone. Of rows that share a ``doc_id`` the greatest
     text is stored, and rows without one are not. No documents give a store without shards. A text of any
     length is one frame, and other columns play no part.
@@ -93,7 +95,8 @@ def write_token_store(
         return {"ids": ids.take(np.flatnonzero(ids.lengths <= SHORT_DOCUMENT)).to_bytes()}
 
     texts = keyed_texts(docs)
-    samples = map_texts(bounded_sample(texts, "doc_id", dictionary_sample), short_documents, "ids binary")
+    drawn = bounded_sample(texts.where(F.octet_length("text") <= SAMPLED_TEXT_BYTES), "doc_id", dictionary_sample)
+    samples = map_texts(drawn, short_documents, "ids binary")
     dictionary = train_dictionary(samples.toArrow()["ids"].to_pylist(), dictionary_bytes, level)
     digest = hashlib.sha256(dictionary).digest()
     with blobs.create(folder, _dictionary_name(digest)) as output:
