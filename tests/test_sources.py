@@ -186,7 +186,7 @@ def test_a_table_survives_a_stop_while_its_files_are_replaced(spark, tmp_path, m
     stored = ParquetTable(spark, str(tmp_path / "t"), schema, partition_by=partition_by)
     stored.merge(table(spark, rows[:2], schema), ["id"])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("weirline.sources.tables.write_note", note_then_lose_the_old_files)
+        patch.setattr("weirline.sources.notes.write_note", note_then_lose_the_old_files)
         stored.merge(table(spark, rows[2:3], schema), ["id"])
 
     assert rows_of(stored.read()) == rows[:3]

@@ -8,19 +8,19 @@ Nothing stored is ever deleted here. Replaced partitions go to ``_<table>.replac
 keep them for as long as you want to be able to undo a load. A table has one writer at a time.
 """
 
-import json
 import posixpath
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.merge import keep_latest, missing_rows, replace_by_key, require_unique
 from weirline.session import cached
 from weirline.sources.catalog import Schema, as_struct, empty_table
-from weirline.sources.files import exists, list_names, locate, move, read_note, write_note
+from weirline.sources.files import exists, list_names, locate, move
+from weirline.sources.notes import DurableNote
 from weirline.sources.scratch import WorkFolder, materialise
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -28,6 +28,8 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 # Up to this many partitions are opened by name, so that the rest of the table needn't be listed.
 _FEW_FOLDERS = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The member of a table's note that describes its last swap. All others are the caller's facts.
+_SWAP = "_swap"
 
 
 def among(value: Column, choices: Collection[Any]) -> Column:
@@ -53,7 +55,7 @@ class ParquetTable:
         self.partition_by = partition_by
         parent, name = posixpath.split(self.path)
         self._staging = posixpath.join(parent, f"_{name}.staging")
-        self._note = f"{self._staging}/pending.json"
+        self._note = DurableNote(spark, f"{self._staging}/note")
         self._replaced = posixpath.join(parent, f"_{name}.replaced")
 
     @property
@@ -81,7 +83,7 @@ class ParquetTable:
         if self._pending():
             # The rows may be read from staged files, which are about to move.
             rows = materialise(rows)
-            self._swap_in()
+            self._finish_stopped_swap()
         self._write(self._laid_out(rows), self.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -117,21 +119,18 @@ class ParquetTable:
 
     def last_partition(self) -> str | None:
         """The latest date that the table has a folder for, without reading any rows."""
-        self._swap_in()
+        self._finish_stopped_swap()
         values = [name.partition("=")[2] for name in list_names(self.spark, self.path)]
         return max((value for value in values if value[:1].isdigit()), default=None)
 
     def recall(self, name: str, default: Any = None) -> Any:
         """A small fact that was stored with the table."""
-        if (pending := self._pending()) and name in pending.get("facts", ()):
-            return pending["facts"][name]
-        location = f"{self._staging}/{name}"
-        note = read_note(self.spark, location) if exists(self.spark, location) else ""
-        return json.loads(note) if note else default
+        return self._note.read().get(name, default)
 
     def remember(self, **facts: Any) -> None:
         """Store small facts, such as a count or the last batch taken, with the table."""
-        self._commit({"rows": None, "partitions": [], "facts": facts})
+        self._finish_stopped_swap()
+        self._note.update(facts)
 
     def partitions_of(self, rows: DataFrame) -> set[Any]:
         """One value for each folder that the rows belong in."""
@@ -140,30 +139,29 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Any], **facts: Any) -> None:
         """Make ``rows`` the whole content of these partitions, in one step with remembering the ``facts``.
 
-        The rows may be read from the table.
+        The rows may be read from the table. A fact that is an aggregate column is measured on them as they are
+        written, and stays as it was if no partition is named.
         """
         if partitions:
             self._replace(rows, partitions, facts)
-        elif facts:
-            self.remember(**facts)
+        elif plain := {name: fact for name, fact in facts.items() if not isinstance(fact, Column)}:
+            self.remember(**plain)
 
     def _replace(self, rows: DataFrame, partitions: Collection[Any], facts: dict[str, Any]) -> None:
-        staged = WorkFolder(self.spark, self._staging, "rows")
-        self._write(self._laid_out(rows), staged.path)
-        pending = {"rows": staged.name, "partitions": as_text(partitions), "facts": facts}
+        staged, rows, seen = WorkFolder(self.spark, self._staging, "rows"), self._laid_out(rows), Observation()
+        measures = [fact.alias(name) for name, fact in facts.items() if isinstance(fact, Column)]
+        self._write(rows.observe(seen, *measures) if measures else rows, staged.path)
+        facts = facts | seen.get if measures else facts
+        pending = {"rows": staged.name, "partitions": as_text(partitions)}
         # A partition that all rows have left is replaced too, by an empty folder.
         for folder in self._folders(pending):
             system, path = locate(self.spark, staged.path + folder)
             system.mkdirs(path)
-        self._commit(pending)
+        self._finish_stopped_swap()
+        self._note.update({**facts, _SWAP: pending})
+        self._swap_in(pending)
         staged.remove()
 
-    def _commit(self, pending: dict[str, Any]) -> None:
-        # A stopped run's note must be dealt with before this one takes its place.
-        self._swap_in()
-        write_note(self.spark, self._note, json.dumps(pending))
-        self._swap_in()
-
     def _lies_in(self, partitions: Collection[Any]) -> Column:
         """As ``among`` for the partition column, but built in one piece, as there may be very many."""
         name, values = f"`{self.partition_by}`", ", ".join(f"'{value}'" for value in partitions if value is not None)
@@ -183,22 +181,21 @@ class ParquetTable:
         staged = f"{self._staging}/{pending['rows']}"
         return {name: value for name, value in self._folders(pending).items() if exists(self.spark, staged + name)}
 
-    def _swap_in(self) -> None:
-        """Carry out what is left of the replacement that the note describes, if there is one."""
-        pending = self._pending()
-        if pending is None:
-            return
+    def _finish_stopped_swap(self) -> None:
+        if pending := self._pending():
+            self._swap_in(pending)
+            self._note.update({_SWAP: None})
+
+    def _swap_in(self, pending: dict[str, Any]) -> None:
         for folder in self._not_swapped(pending):
             if exists(self.spark, self.path + folder):
                 move(self.spark, self.path + folder, f"{self._replaced}/{pending['rows']}{folder}")
             move(self.spark, f"{self._staging}/{pending['rows']}{folder}", self.path + folder)
-        for name, value in pending.get("facts", {}).items():
-            write_note(self.spark, f"{self._staging}/{name}", json.dumps(value))
-        write_note(self.spark, self._note, "")
 
     def _pending(self) -> dict[str, Any] | None:
-        note = read_note(self.spark, self._note) if exists(self.spark, self._note) else ""
-        return json.loads(note) if note else None
+        """The last swap, unless it has ended. Its last step is to remove its own staging folder."""
+        swap = self.recall(_SWAP)
+        return swap if swap and exists(self.spark, f"{self._staging}/{swap['rows']}") else None
 
     def _has_files(self) -> bool:
         return any(not name.startswith((".", "_")) for name in list_names(self.spark, self.path))
