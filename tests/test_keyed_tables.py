@@ -118,6 +118,15 @@ def test_the_index_catches_up_with_a_table_that_it_lags_behind(spark, tmp_path):
     assert rows_of(stored.read()) == [(1, 3, DAYS[2]), (2, 0, DAYS[0])]
 
 
+def test_a_merge_that_moves_no_row_adds_nothing_to_the_index(spark, tmp_path):
+    stored = IndexedTable(spark, str(tmp_path / "t"), DATED, ["id"], partition_by="day")
+    stored.append(table(spark, [(1, 5, DAYS[0]), (2, 5, None)], DATED))
+    # The first row is older than the stored one, so its date is offered but not taken.
+    stored.upsert(table(spark, [(1, 4, DAYS[1]), (2, 6, None)], DATED), ["id"], order=["version"])
+    assert stored.index.read().count() == 2
+    assert rows_of(stored.find([1, 2])) == [(1, 5, DAYS[0]), (2, 6, None)]
+
+
 def test_a_feed_neither_loses_nor_repeats_a_change(spark, tmp_path):
     feed = ChangeFeed(KeyedTable(spark, str(tmp_path / "t"), NUMBERED, ["id"]), compared=["n"], shown=["n"])
     feed.merge(table(spark, [(1, None), (2, None)], NUMBERED), load_no=1)

@@ -63,16 +63,20 @@ class IndexedTable(ParquetTable):
         self._catch_up()
         with cached(source):
             stored = self._places(source).withColumn("_is_stored", F.lit(True))
+            both = stored.union(source.select(*self._place, F.lit(False)))
             places, seen = materialise_measured(
-                stored.union(source.select(*self._place, F.lit(False))),
-                count=F.count("*"),
+                both.groupBy(*self._place).agg((~F.bool_or("_is_stored")).alias("_is_new")),
+                new=F.count_if("_is_new"),
                 dates=F.collect_set(F.array(F.col(self.partition_by).cast("string"))),
             )
             dates = [day for (day,) in seen["dates"]]
             merged = combine(self.read(dates), source, keys)
             self.replace_partitions(merged, dates, merges=self.recall("merges", 0) + 1, unindexed=dates, **facts)
-        now = having(self.read(dates).select(*self._place), places.select(*self.keys).distinct())
-        self._enter(now.subtract(places.where("_is_stored").select(*self._place)), seen["count"])
+        # A source row may have lost to the stored one, so only the places that were taken are entered.
+        now, offered = self.read(dates).select(*self._place), places.where("_is_new")
+        is_same = [now[key] == offered[key] for key in self.keys]
+        is_same.append(now[self.partition_by].eqNullSafe(offered[self.partition_by]))
+        self._enter(now.join(offered, is_same, "left_semi"), seen["new"])
 
     def _places(self, wanted: DataFrame) -> DataFrame:
         latest = F.max_by(self.partition_by, _MERGE_NO).alias(self.partition_by)
@@ -88,5 +92,6 @@ class IndexedTable(ParquetTable):
             self._enter(places, places.count())
 
     def _enter(self, places: DataFrame, about: int) -> None:
-        self.index.append(places.withColumn(_MERGE_NO, F.lit(self.recall("merges", 0))), about)
+        if about:
+            self.index.append(places.withColumn(_MERGE_NO, F.lit(self.recall("merges", 0))), about)
         self.remember(unindexed=[])
