@@ -78,13 +78,19 @@ class Ledger:
         """The number of the last delivery, or 0."""
         return self.deliveries.recall("latest", 0)
 
-    def add(self, lines: DataFrame, paths: DataFrame) -> None:
-        """Store the ``typed_lines`` of the files in ``paths`` as the next delivery, all or none of them."""
+    def entries(self, lines: DataFrame) -> DataFrame:
+        """What the numbered lines of landed files would add: themselves, typed, and their last copies taken back."""
+        typed = typed_lines(lines).withColumn("weight", F.lit(1))
+        if not self.latest:
+            return typed
         self.file_away()
-        number, lines = self.latest + 1, lines.withColumn("weight", F.lit(1))
-        if number > 1:
-            lines = union_all([lines, self._last_copies(paths).withColumn("weight", F.lit(-1))])
-        self.deliveries.replace_partitions(lines.withColumn("delivery", F.lit(number)), [number], latest=number)
+        return union_all([typed, self._last_copies(lines.where("line_no = 1")).withColumn("weight", F.lit(-1))])
+
+    def add(self, entries: DataFrame) -> None:
+        """Store the ``entries`` of whole files as the next delivery, all or none of them."""
+        number, counts = self.latest + 1, [F.count_if(F.col("dataset") == name) for name in DATASETS]
+        lines, sizes = entries.withColumn("delivery", F.lit(number)), [*counts, F.approx_count_distinct("file_path")]
+        self.deliveries.replace_partitions(lines, [number], latest=number, sizes=F.array(*sizes))
 
     def file_away(self) -> None:
         """Append the last delivery to those of the keyed tables that don't have it yet."""
@@ -92,8 +98,7 @@ class Ledger:
         if number == self.deliveries.recall("filed", 0):
             return
         lines = self.deliveries.read([number])
-        counts = [F.count_if(F.col("dataset") == name) for name in DATASETS]
-        orders, items, products, files = lines.agg(*counts, F.approx_count_distinct("file_path")).first()
+        orders, items, products, files = self.deliveries.recall("sizes")
         parts = [
             (self.by_order, lines.where(F.col("dataset") != PRODUCTS), orders + items),
             (self.products, lines.where(F.col("dataset") == PRODUCTS), products),

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from weirline.functions.numbers import exact_columns, exact_total
 from weirline.operators.columns import union_all
 from weirline.plans.shop import tallies
-from weirline.plans.shop.ledger import LINES_PER_BUCKET, Ledger, typed_lines
-from weirline.plans.shop.validation import count_valid, file_verdicts, valid_lines, valid_plain_files
+from weirline.plans.shop.ledger import LINES_PER_BUCKET, Ledger
+from weirline.plans.shop.validation import judge_files, valid_lines, valid_plain_files
 from weirline.session import run_together
 from weirline.sources.catalog import as_struct
 from weirline.sources.csv_files import Layout
@@ -62,17 +62,12 @@ class Summary(ABC):
         return (done, claimed) if claimed > done else None
 
     def add(self, lines: DataFrame, through: int) -> None:
-        """Add the changes of a claimed step. Only the dates that they fall on are rewritten."""
-        names = as_struct(self.tallied).names
-
-        def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.keys).agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in names])
-
-        def combine(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-            totals = summed(stored.select(*keys, "tallies.*").unionByName(changes)).where("orders > 0")
-            return totals.withColumns({**self.kpis(), "tallies": F.struct(*names)})
-
-        self.table.merge(summed(self.changes(lines, through)), self.keys, combine, delivery=through)
+        """Add the changes of a claimed step. Only the dates of its orders are read and rewritten."""
+        names, dates = as_struct(self.tallied).names, self.table.partitions_of(lines) - {None}
+        parts = union_all([self.table.read(dates).select(*self.keys, "tallies.*"), self.changes(lines, through)])
+        totals = parts.groupBy(*self.keys).agg(*[F.expr(f"sum(zeroifnull({name})) AS {name}") for name in names])
+        rows = totals.where("orders > 0").withColumns({**self.kpis(), "tallies": F.struct(*names)})
+        self.table.replace_partitions(rows, dates, delivery=through)
 
 
 class CategorySummary(Summary):
@@ -159,15 +154,12 @@ def publish_summaries(
     folder, ledger = LandingFolder(spark, landing, archive, suffix=(PLAIN, BUNDLE)), Ledger(spark, f"{output}/ledger")
     files = folder.waiting_files()
     lines = read_lines(spark, files, layout)
-    # Few files are rejected, so all are parsed while they are being judged.
-    steps = [lambda step=step: materialise(step(lines)) for step in (file_verdicts, typed_lines)]
-    verdicts, typed = run_together(spark, steps)
-    counts = count_valid(verdicts)
+    (verdicts, counts), entries = run_together(spark, [partial(judge_files, lines), partial(ledger.entries, lines)])
     if not (any if ledger.latest else all)(counts.values()):
         log.warning("No summaries are published. Valid files per dataset: %s", counts)
         return False
 
-    ledger.add(valid_lines(typed, verdicts), verdicts.where("is_valid"))
+    ledger.add(valid_lines(entries, verdicts))
     # After a stop the same files are taken again. They then replace themselves, which changes nothing.
     _catch_up([_summary(spark, output, name) for name in dict.fromkeys(summaries)], ledger)
     folder.archive([*valid_plain_files(files, verdicts), *with_suffix(files, BUNDLE)])

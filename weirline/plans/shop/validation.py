@@ -17,7 +17,7 @@ from weirline.sources.catalog import load_table, table_path
 from weirline.sources.csv_files import Layout
 from weirline.sources.files import File, list_files, move_files
 from weirline.sources.line_files import BUNDLE, LINES, PLAIN, read_lines, with_suffix
-from weirline.sources.scratch import materialise, scratch_folder, scratch_scope
+from weirline.sources.scratch import materialise_measured, scratch_folder, scratch_scope
 from weirline.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -59,10 +59,10 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     return check_files(lines, REQUIRED).drop("columns")
 
 
-def count_valid(verdicts: DataFrame) -> dict[str, int]:
-    """The number of valid files of each dataset."""
-    counts = [F.count_if(F.col("is_valid") & (F.col("dataset") == name)).alias(name) for name in REQUIRED]
-    return verdicts.agg(*counts).first().asDict()
+def judge_files(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The stored ``file_verdicts``, and the number of valid files of each dataset."""
+    counts = {name: F.expr(f"count_if(is_valid AND dataset = '{name}')") for name in REQUIRED}
+    return materialise_measured(file_verdicts(lines), **counts)
 
 
 def valid_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def promote_valid_files(
     may hold line breaks. Returns the number of valid files per dataset.
     """
     files = list_files(spark, landing, (PLAIN, BUNDLE))
-    verdicts = materialise(file_verdicts(read_lines(spark, files, layout)))
+    verdicts, counts = judge_files(read_lines(spark, files, layout))
     steps = [partial(verdict_table(spark, report).merge, verdicts, ["file_path"])]
     if bundles := with_suffix(files, BUNDLE):
         passed = valid_lines(read_lines(spark, bundles), verdicts)
@@ -132,7 +132,6 @@ def promote_valid_files(
             steps.append(partial(_promote_lines, csv_lines_of(passed, dataset), promoted))
     run_together(spark, steps)
     move_files(spark, valid_plain_files(files, verdicts), ready)
-    counts = count_valid(verdicts)
     log.info("Valid files per dataset: %s", counts)
     return counts
 
