@@ -64,7 +64,7 @@ class StarSchema:
     def __init__(self, spark: SparkSession, warehouse: str):
         self.dim_apartments = KeyedTable(spark, f"{warehouse}/dim_apartments", DIM_APARTMENTS, ["apartment_id"])
         self.apartment_changes = ChangeFeed(self.dim_apartments, as_struct(DIM_APARTMENTS).names[1:])
-        self.dim_users = ParquetTable(spark, f"{warehouse}/dim_users", "user_id bigint")
+        self.dim_users = KeyedTable(spark, f"{warehouse}/dim_users", "user_id bigint", ["user_id"])
         self.fact_viewings = ParquetTable(
             spark, f"{warehouse}/fact_viewings", f"{FACT_VIEWINGS}, viewed_on date", partition_by="viewed_on"
         )
@@ -87,7 +87,7 @@ class StarSchema:
         dimension.remember(followed=positions)
 
     def add_users(self, viewings: DataFrame) -> None:
-        """Add the viewers that the user dimension hasn't seen."""
+        """Add the viewers that the user dimension hasn't seen, looking only where their own ids can lie."""
         self.dim_users.insert_missing(viewings.select("user_id").dropna().distinct(), ["user_id"])
 
     def latest_viewing(self) -> datetime:
@@ -109,8 +109,7 @@ class StarSchema:
             days = facts.partitions_of(rows)
             stored = facts.read(days)
             matched = rows.join(stored.select(*VIEWING_KEY, "viewing_id"), VIEWING_KEY, "left")
-            with cached(with_surrogate_key(matched, "viewing_id", VIEWING_KEY, above=last_id)) as identified:
-                # Ids are reserved before they are stored, so a stop can only leave some unused.
-                facts.remember(last_id=max(last_id, identified.agg(F.max("viewing_id")).first()[0] or 0))
-                # Even a first load is staged: part of one would move the starting time past rows never stored.
-                facts.replace_partitions(missing_rows(rows, stored, VIEWING_KEY).unionByName(identified), days)
+            identified = with_surrogate_key(matched, "viewing_id", VIEWING_KEY, above=last_id)
+            merged = missing_rows(rows, stored, VIEWING_KEY).unionByName(identified)
+            # Even a first load is staged: part of one would move the starting time past rows never stored.
+            facts.replace_partitions(merged, days, last_id=F.greatest(F.max("viewing_id"), F.lit(last_id)))
