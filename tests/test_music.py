@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import names_below, places, rows_of, stopping_at, table, write_lines
 from weirline.plans.music import ingest, kpis, live, tracks
 from weirline.plans.music.schemas import LISTENERS, LISTENS, SONGS
+from weirline.session import overriding
 from weirline.sources.catalog import as_struct
 from weirline.sources.csv_files import CsvFiles
 from weirline.sources.landing import LandingFolder
@@ -149,3 +150,16 @@ def test_song_windows_close_once_across_restarts(spark, folder, request, is_larg
     # A listen without a track moves event time on like any other, and a user id may come in quotes.
     assert run("2.json", (1, "a", "10:29"), ("2", "a", "10:29"), (1, None, "10:40")) == closed
     assert run("3.json", (3, "a", "10:02")) == closed
+
+
+def test_closed_windows_pass_through_neither_a_broadcast_nor_the_heap(spark, folder, capsys):
+    listens = [{"user_id": 1, "track_id": "a", "listen_time": f"2024-06-01 {hour}:00:00"} for hour in (10, 11, 12)]
+    write_lines(folder / "listens" / "1.json", *map(json.dumps, listens))
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", "100"):
+        query = live.start_song_metrics(spark, **places(folder, "listens", "songs", "output", "checkpoint"))
+        await_all([query])
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "BroadcastExchange" not in plan
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert read_output(spark, str(folder / "output"), live.SONG_METRICS).count() == 2

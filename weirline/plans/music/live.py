@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirline.operators.joins import fits_broadcast
 from weirline.plans.music.kpis import listings_by, timed_listens
 from weirline.plans.music.schemas import SONGS
 from weirline.sources.csv_files import CsvFiles
@@ -13,6 +14,7 @@ from weirline.sources.scratch import materialise
 from weirline.streaming.positions import Run, StartPosition, start_from
 from weirline.streaming.runs import Pace, Records
 from weirline.streaming.sinks import append_to_folder
+from weirline.streaming.state import LASTING_STATE
 from weirline.streaming.windows import tumble, with_event_time
 
 WINDOW = timedelta(minutes=30)
@@ -40,6 +42,8 @@ def song_metrics(listens: DataFrame, songs: DataFrame) -> DataFrame:
         unique_users=F.hll_sketch_estimate(F.hll_sketch_agg("user_id")),
     )
     catalogue = materialise(listings_by(songs.dropna(subset="track_id"), "artists", "album_name"))
+    # Windows may close in a batch without input. Left to itself, Spark takes them for few and broadcasts them all.
+    catalogue = catalogue.hint("broadcast" if fits_broadcast(catalogue) else "merge")
     # From a plain equality Spark would infer a null filter on the listens, ahead of their watermark.
     is_listed = F.col("track_id").eqNullSafe(F.col("listed_track"))
     return plays.join(catalogue.withColumnRenamed("track_id", "listed_track"), is_listed).select(
@@ -72,7 +76,9 @@ def start_song_metrics(
         raise FileNotFoundError(f"No song catalogue in {songs}")
 
     def launch(run: Run) -> StreamingQuery:
-        return append_to_folder(song_metrics(run.stream, catalogue.read_by_name(SONGS)), output, checkpoint, run.pace)
+        metrics = song_metrics(run.stream, catalogue.read_by_name(SONGS))
+        # All windows of a backlog are open at once, which is more state than the heap can take.
+        return append_to_folder(metrics, output, checkpoint, run.pace, settings=LASTING_STATE)
 
     source = {"records": listens, "schema": LISTEN_RECORDS, "file_format": "json"}
     return start_from(spark, start_at, launch, **source, checkpoint=checkpoint, pace=pace)

@@ -23,7 +23,12 @@ _ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 def append_to_folder(
-    rows: DataFrame, folder: str, checkpoint: str, pace: Pace, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    checkpoint: str,
+    pace: Pace,
+    partition_by: Sequence[str] = (),
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append each row once to a Parquet folder. An aggregate's row comes when its window closes.
 
@@ -37,7 +42,8 @@ def append_to_folder(
         folder_name = F.when(is_unfit, F.concat(F.lit("sha256-"), F.sha2(value, 256))).otherwise(value)
         rows = rows.withColumns({f"unfit_{name}": F.when(is_unfit, value), name: folder_name})
     writer = rows.writeStream.format("parquet").option("path", folder).outputMode("append")
-    return start(rows.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, pace)
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
+    return start(rows.sparkSession, writer, checkpoint, pace, settings)
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
