@@ -29,6 +29,11 @@ class Features:
     def names(self) -> list[str]:
         return [*self.numeric, *self.categorical]
 
+    @property
+    def coded(self) -> list[str]:
+        """The preprocessed columns that make up the vector ``CODED``."""
+        return [f"{name}_scaled" for name in self.numeric] + [f"{name}_order" for name in self.categorical]
+
 
 def _category(name: str) -> Column:
     """A value as text that is never null, so that null is a category too."""
@@ -73,7 +78,7 @@ def fit_preprocessing(train: DataFrame, features: Features, dictionary: Dictiona
     return [
         *stages,
         *(_category_stages(train, dictionary) if dictionary else []),
-        VectorAssembler(inputCols=scaled + [f"{name}_order" for name in features.categorical], outputCol=CODED),
+        VectorAssembler(inputCols=features.coded, outputCol=CODED),
         VectorAssembler(inputCols=scaled + [f"{name}_flags" for name in features.categorical], outputCol=INDICATORS),
     ]
 

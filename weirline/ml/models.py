@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.ml.features import CODED, INDICATORS, Dictionary, Features, fit_preprocessing
+from weirline.ml.forests import Forest, Growth, grow_forest
 from weirline.session import cached, run_together
 from weirline.sources.files import exists
 
 SEED = 42
 TREES = 100
+# MLlib grows a forest on up to this many rows. On more it is several times slower than ``grow_forest``.
+SMALL_FOREST_ROWS = 50_000
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 1_000, 500_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -46,28 +49,36 @@ CLASS_LIMITS, REGRESSION_LIMITS = TreeLimits(depth=11, leaf_rows=20), TreeLimits
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A model with its preprocessing, which scores raw rows without refitting anything."""
+    """A model with its preprocessing, which scores raw rows without refitting anything.
+
+    The model is the ``forest`` if there is one, and otherwise the last stage of the ``pipeline``.
+    """
 
     dictionary: Dictionary | None
     pipeline: PipelineModel
+    forest: Forest | None = None
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.pipeline.transform(self.dictionary.encode(rows) if self.dictionary else rows)
+        rows = self.pipeline.transform(self.dictionary.encode(rows) if self.dictionary else rows)
+        return self.forest.transform(rows) if self.forest else rows
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
         self.pipeline.save(f"{folder}/pipeline")
         if self.dictionary:
             self.dictionary.entries.write.parquet(f"{folder}/dictionary")
+        if self.forest:
+            self.forest.save(SparkSession.active(), f"{folder}/forest")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FittedModel":
         pipeline = PipelineModel.load(f"{folder}/pipeline")
+        grown = Forest.load(spark, f"{folder}/forest") if exists(spark, f"{folder}/forest") else None
         if not exists(spark, f"{folder}/dictionary"):
-            return cls(None, pipeline)
+            return cls(None, pipeline, grown)
         entries = spark.read.parquet(f"{folder}/dictionary")
         columns = sorted(name for (name,) in entries.select("column_name").distinct().collect())
-        return cls(Dictionary(columns, entries), pipeline)
+        return cls(Dictionary(columns, entries), pipeline, grown)
 
 
 def least_squares() -> Estimator:
@@ -106,12 +117,11 @@ def without_summary(model: Model) -> Model:
     return model
 
 
-def _training_tasks(train: DataFrame) -> int:
+def _training_tasks(spark: SparkSession, rows: int) -> int:
     """MLlib passes over its input many times with the tasks it is given, so they go by the data's size."""
-    rows = train.count()
     if rows == 0:
         raise ValueError("There are no rows to train on")
-    busy_cores = min(train.sparkSession.sparkContext.defaultParallelism, ceil(rows / _FEWEST_TASK_ROWS))
+    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(rows / _FEWEST_TASK_ROWS))
     return max(busy_cores, ceil(rows / _MOST_TASK_ROWS))
 
 
@@ -122,15 +132,27 @@ def fit_models(
 
     The rows are laid out by their unique ``key``, so a recomputed partition draws the same bootstrap.
     """
-    spark = train.sparkSession
-    needed, tasks = train.select(key, *features.names, "label"), _training_tasks(train)
+    spark, rows = train.sparkSession, train.count()
+    needed, tasks = train.select(key, *features.names, "label"), _training_tasks(spark, rows)
     dictionary = Dictionary.fit(train, features.categorical) if features.categorical else None
     stages = fit_preprocessing(train, features, dictionary)
     encoded = dictionary.encode(needed) if dictionary else needed
     laid_out = encoded.repartition(tasks, key).sortWithinPartitions(key)
-    used = {estimator.getFeaturesCol() for estimator in estimators.values()}
+
+    def large_forest(estimator: Estimator) -> Growth | None:
+        is_large = rows > SMALL_FOREST_ROWS and estimator.getFeaturesCol() == CODED
+        return Growth.of(estimator, len(features.names)) if is_large else None
+
+    inputs = [[key, *features.coded] if large_forest(each) else [each.getFeaturesCol()] for each in estimators.values()]
+    used = {name for names in inputs for name in names}
 
     def fit(vectors: DataFrame, estimator: Estimator) -> FittedModel:
+        if growth := large_forest(estimator):
+            is_sound = "label IN (0, 1)" if isinstance(estimator, Classifier) else "abs(label) < double('inf')"
+            if vectors.where(f"({is_sound}) IS NOT TRUE").count():
+                raise ValueError("Labels must be finite numbers, and classes 0 or 1")
+            grown = grow_forest(vectors, key, features.coded, growth, tasks)
+            return FittedModel(dictionary, PipelineModel(stages), grown)
         if isinstance(estimator, Classifier) and estimator.getFeaturesCol() == CODED:
             # Trees must know of both classes even if they see one.
             vectors = vectors.withMetadata("label", _TWO_CLASSES)
@@ -159,5 +181,6 @@ def classify(model: FittedModel, rows: DataFrame) -> DataFrame:
 
 def feature_importances(model: FittedModel, features: Features) -> dict[str, float]:
     """Each feature's share of a tree model's decrease in impurity; equal shares if it never split."""
-    shares = model.pipeline.stages[-1].featureImportances.toArray().tolist()
+    last_stage = model.pipeline.stages[-1]
+    shares = model.forest.importances if model.forest else last_stage.featureImportances.toArray().tolist()
     return dict(zip(features.names, shares if any(shares) else [1 / len(shares)] * len(shares)))
