@@ -24,6 +24,7 @@ from tests.support import (
     write_parquet,
 )
 from weirline.plans.trips import duckdb_sql, fares, items, lookups, records, tracking
+from weirline.session import overriding
 from weirline.sources.snapshots import Snapshots
 from weirline.sources.updates import UpdateTable
 from weirline.streaming import sinks
@@ -233,3 +234,16 @@ def test_items_keep_any_field_of_the_latest_start_and_of_every_end(spark, tmp_pa
         ("a", "rating", None, 5),
         ("a", "stops", '[1.50,{"x":2}]', 5),
     ]
+
+
+def test_fare_state_calls_no_python_per_trip_and_outlasts_many_corrections(spark, tmp_path, send, capsys):
+    locations = places(tmp_path, "records", "fares", "rejects", "checkpoint")
+    with overriding(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        for first in (1, 4, 7):
+            send(start("a"), *[end("a", fare_amount=first + more) for more in range(3)])
+            await_all([query := fares.start_fare_changes(spark, **locations)])
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "InPandas" not in plan
+    changes = fares.FareBook(spark, locations["fares"]).changes().select("weight", "fare")
+    assert rows_of(changes) == [(-1, fare) for fare in range(9)] + [(1, fare) for fare in range(10)]

@@ -19,6 +19,7 @@ from weirline.streaming.runs import Pace, Records, open_stream
 from weirline.streaming.sinks import OK, read_output, route_by_status, write_batch
 from weirline.streaming.state import LASTING_STATE, standing_values, transitions
 
+ENTRY_FIELDS = ["pickup_date", "fare"]
 FARE_CHANGES = f"sequence_number bigint, weight int, trip_id string, pickup_date string, fare {MONEY}"
 DAILY_FARES = """
     pickup_date string, total_fare double, count_trips bigint, max_fare double, min_fare double, average_fare double
@@ -45,7 +46,7 @@ def with_fare_state(decoded: DataFrame) -> DataFrame:
             "value": F.when(is_start, pickup_date(members["pickup_datetime"])).otherwise(fare),
         }
     )
-    return updates.unionByName(standing_values(updates.dropna(subset="key")), allowMissingColumns=True)
+    return updates.unionByName(standing_values(updates.dropna(subset="key"), ENTRY_FIELDS), allowMissingColumns=True)
 
 
 def fare_changes(batch: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def fare_changes(batch: DataFrame) -> DataFrame:
         day, fare = F.col(f"{side}.pickup_date"), F.coalesce(f"{side}.fare", F.lit("0")).cast(MONEY)
         return F.when(day.isNotNull(), F.struct(day, fare.alias("fare")))
 
-    altered = transitions(batch.dropna(subset="key"), ["pickup_date", "fare"])
+    altered = transitions(batch.dropna(subset="key"), ENTRY_FIELDS)
     altered = altered.where(~entry("before").eqNullSafe(entry("after")))
     sides = F.create_map(F.lit(-1), entry("before"), F.lit(1), entry("after"))
     weighted = altered.select("version", "key", F.explode(sides).alias("weight", "entry")).dropna(subset="entry")
@@ -123,4 +124,5 @@ def start_fare_changes(
         checkpoint=checkpoint,
         pace=pace,
         settings=LASTING_STATE,
+        output_mode="update",
     )

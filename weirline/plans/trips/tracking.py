@@ -139,6 +139,7 @@ def start_trip_tracking(
         checkpoint=checkpoint,
         pace=pace,
         settings=LASTING_STATE,
+        output_mode="update" if fares else "append",
     )
 
 

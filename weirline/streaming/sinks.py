@@ -73,6 +73,7 @@ def route_by_status(
     checkpoint: str,
     pace: Pace,
     settings: Mapping[str, str] | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch's good records to ``deliver`` and set the others aside, logging both counts.
 
@@ -90,4 +91,5 @@ def route_by_status(
             run_together(batch.sparkSession, steps)
         log.info("Batch %d: %d records processed, %d failed", batch_id, good, failed)
 
-    return start(records.sparkSession, records.writeStream.foreachBatch(route), checkpoint, pace, settings)
+    writer = records.writeStream.outputMode(output_mode).foreachBatch(route)
+    return start(records.sparkSession, writer, checkpoint, pace, settings)

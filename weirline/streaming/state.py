@@ -8,19 +8,17 @@ updates are put in order by sliced windows, so a key with a third of them weighs
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 
 from weirline.operators.ordered import greatest_before, with_running
 from weirline.session import ship_library
 
 UPDATE_COLUMNS = ["key", "field", "version", "value"]
 _UPDATES = "key string, field string, version bigint, value string"
-_STATE = "fields array<string>, versions array<bigint>, values array<string>"
 _WITH_NULLS = pc.ScalarAggregateOptions(skip_nulls=False, min_count=0)
 # State that never expires must lie on disk and not on the heap, and a batch should upload only what it changed.
 LASTING_STATE = {
@@ -31,36 +29,48 @@ LASTING_STATE = {
 }
 
 
-def standing_values(updates: DataFrame) -> DataFrame:
-    """For the keys of each batch of a stream, the updates that stood before it, marked ``is_standing``.
+def standing_values(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For the keys of each batch of a stream, the updates of ``fields`` that stood before it, marked ``is_standing``.
 
-    Only ``value`` may be null. Start the query with the settings ``LASTING_STATE``.
+    A batch gives the state one update of a field at most, and the state keeps the newest two. What stood before
+    the batch is therefore the newer of those that are not its own.
+
+    Only ``value`` may be null. Start the query in the output mode 'update', with the settings ``LASTING_STATE``.
     """
     ship_library(updates.sparkSession)
-    latest = updates.select(*UPDATE_COLUMNS).mapInArrow(_latest_in_each, _UPDATES).groupBy("key")
-    standing = latest.applyInPandasWithState(_exchange, _UPDATES, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return standing.withColumn("is_standing", F.lit(True))
+    thinned = updates.select(*UPDATE_COLUMNS).mapInArrow(_latest_in_each, _UPDATES)
+    latest = thinned.repartition("key").mapInArrow(_latest_of_all, _UPDATES)
+    # A stream's current time is that of its batch. Of two updates with one version, the earlier batch's stands.
+    seniority = -F.unix_micros(F.current_timestamp())
+    update = F.struct("version", "seniority", "field", "value")
+
+    def newest_two(field: str) -> Column:
+        return InternalFunction.collect_top_k(F.when(F.col("field") == field, update), 2, False)
+
+    def stood(kept: Column) -> Column:
+        return F.get(F.filter(kept, lambda each: each["seniority"] != seniority), 0)
+
+    by_key = latest.withColumn("seniority", seniority).groupBy("key")
+    state = by_key.agg(F.array(*map(newest_two, fields)).alias("kept"))
+    standing = state.select("key", F.inline(F.array_compact(F.transform("kept", stood))))
+    return standing.select(*UPDATE_COLUMNS, F.lit(True).alias("is_standing"))
+
+
+def _latest(updates: pa.Table) -> list[pa.RecordBatch]:
+    fields = updates.sort_by("version").group_by(["key", "field"], use_threads=False)
+    last = fields.aggregate([(name, "last", _WITH_NULLS) for name in ("version", "value")])
+    return last.rename_columns(UPDATE_COLUMNS).to_batches()
 
 
 def _latest_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only a field's last update reaches the state, so a hot key sends few rows to the shuffle."""
     for batch in batches:
-        fields = pa.table(batch).sort_by("version").group_by(["key", "field"], use_threads=False)
-        last = fields.aggregate([(name, "last", _WITH_NULLS) for name in ("version", "value")])
-        yield from last.rename_columns(UPDATE_COLUMNS).to_batches()
-
-
-def _exchange(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Store a key's newest values, and give back those that it had."""
-    standing = list(zip(*state.get)) if state.exists else []
-    newest = {field: (field, version, value) for field, version, value in standing}
-    for frame in frames:
-        for _, field, version, value in frame.to_numpy().tolist():
-            if field not in newest or version > newest[field][1]:
-                newest[field] = field, version, value
-    state.update(tuple(map(list, zip(*newest.values()))))
-    if standing:
-        yield pd.DataFrame([(*key, *update) for update in standing], columns=UPDATE_COLUMNS)
+        yield from _latest(pa.table(batch))
+
+
+def _latest_of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        yield from _latest(pa.Table.from_batches(held))
 
 
 def transitions(batch: DataFrame, fields: Sequence[str]) -> DataFrame:
