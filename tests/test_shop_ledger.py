@@ -5,12 +5,14 @@ from collections import defaultdict
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import places, rows_of, stopping_after, unreadable, write_lines
 from tests.test_shop import ITEMS, ORDERS, PRODUCTS
 from weirline.plans.shop import summaries
 from weirline.plans.shop.ledger import Ledger
+from weirline.session import overriding
 from weirline.sources.tables import ParquetTable
 
 LAYOUTS = {
@@ -107,3 +109,17 @@ def test_a_late_file_reads_only_the_buckets_and_the_date_of_its_own_order(spark,
         shop.publish()
         assert ledger.lines_around(1, 2).count() == 4
     shop.assert_summaries_are_those_of_one_load()
+
+
+def test_no_task_writes_a_whole_delivery_or_bucket(spark, tmp_path):
+    ledger, size = Ledger(spark, str(tmp_path)), 4000
+    items = spark.range(size).selectExpr(
+        "'a.csv' AS file_path", "'order_items' AS dataset", "id AS order_id", "id AS product_id", "1 AS weight"
+    )
+    with overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ledger.add(ledger.deliveries.read().unionByName(items, allowMissingColumns=True))
+        ledger.file_away()
+    for name in ("deliveries", "lines_by_order", "product_orders"):
+        written = [pq.read_metadata(file).num_rows for file in (tmp_path / name).rglob("*.parquet")]
+        assert sum(written) == size and max(written) < size / 2
+    assert rows_of(ledger.by_order.find([7, 3999]).select("product_id")) == [(7,), (3999,)]

@@ -64,8 +64,8 @@ class Ledger:
             return KeyedTable(spark, f"{folder}/{name}", schema, [key], LINES_PER_BUCKET, fewest_buckets=1)
 
         self.spark = spark
-        lines = f"file_path string, category string, {_SALE}"
-        self.deliveries = ParquetTable(spark, f"{folder}/deliveries", lines, partition_by="delivery")
+        lines, lane = f"file_path string, category string, {_SALE}", F.hash("order_id", "product_id")
+        self.deliveries = ParquetTable(spark, f"{folder}/deliveries", lines, partition_by="delivery", lane=lane)
         self.by_order = keyed("lines_by_order", _SALE, "order_id")
         self.products = keyed(
             "products", "dataset string, product_id bigint, category string, weight int, delivery int", "product_id"

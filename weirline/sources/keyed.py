@@ -38,7 +38,8 @@ class KeyedTable(ParquetTable):
     """A table split by its ``keys``, which are integers, texts, dates or times. A key may have many rows.
 
     Buckets hold ``rows_per_bucket`` rows on average at most, and those yet to be split twice as many. A new table
-    has ``fewest_buckets``, which must not be changed once it has rows.
+    has ``fewest_buckets``, which must not be changed once it has rows. Buckets that may be larger than
+    ``ROWS_PER_BUCKET`` are written in lanes of that size, so that no one task has to sort them.
     """
 
     def __init__(
@@ -51,7 +52,9 @@ class KeyedTable(ParquetTable):
         fewest_buckets: int = FEWEST_BUCKETS,
     ):
         bucketed = StructType([*as_struct(schema), StructField(KEY_BUCKET, IntegerType())])
-        super().__init__(spark, path, bucketed, partition_by=KEY_BUCKET)
+        lanes = -(-rows_per_bucket // ROWS_PER_BUCKET)
+        lane = F.pmod(F.hash(*keys), F.lit(lanes)) if lanes > 1 else None
+        super().__init__(spark, path, bucketed, partition_by=KEY_BUCKET, lane=lane)
         self.keys = list(keys)
         self.rows_per_bucket = rows_per_bucket
         self.fewest_buckets = fewest_buckets

@@ -46,13 +46,24 @@ class ParquetTable:
     """A Parquet folder with a declared schema, unsplit or split by one date or integer column.
 
     Merges take it that a key always belongs to the same partition. Where it can move, see ``IndexedTable``.
+
+    A task sorts all that it writes. Where partitions are large, the expression ``lane`` divides each among tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, *, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        *,
+        partition_by: str | None = None,
+        lane: Column | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = as_struct(schema)
         self.partition_by = partition_by
+        self._lanes = {} if lane is None else {"_lane": lane}
         parent, name = posixpath.split(self.path)
         self._staging = posixpath.join(parent, f"_{name}.staging")
         self._note = DurableNote(spark, f"{self._staging}/note")
@@ -217,7 +228,8 @@ class ParquetTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing joins small partitions into few files and spreads a large one over many tasks.
         split = [self.partition_by] if self.partition_by else []
-        return rows.selectExpr(*self._typed_columns()).hint("rebalance", *split)
+        typed = rows.selectExpr(*self._typed_columns()).withColumns(self._lanes)
+        return typed.hint("rebalance", *split, *self._lanes).drop(*self._lanes)
 
     def _typed_columns(self) -> list[str]:
         return [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
