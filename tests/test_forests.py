@@ -2,12 +2,15 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
 from weirline.ml import models
 from weirline.ml.features import Features
-from weirline.ml.models import TreeLimits, classify, feature_importances, fit_model
+from weirline.ml.forests import Growth, grow_forest
+from weirline.ml.models import FittedModel, TreeLimits, classify, feature_importances, fit_model, predict
 
 LIMITS = TreeLimits(depth=3, leaf_rows=20)
 
@@ -25,3 +28,16 @@ def test_a_large_forest_is_not_grown_row_by_row(spark):
     assert classify(model, rows).where("prediction != label").count() == 0
     shares = feature_importances(model, features)
     assert sum(shares.values()) == pytest.approx(1) and shares["noise"] < 0.01 < shares["x"] < shares["y"]
+
+
+def test_a_large_regression_forest_scores_new_rows_the_same_after_saving(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "SMALL_FOREST_ROWS", 0)
+    rows = examples(spark, 1000, "0.1 + id / 100").selectExpr("id", "id AS x", "string(id % 3) AS kind", "label")
+    with patch.object(RandomForestRegressor, "_fit", side_effect=AssertionError("grown row by row")):
+        model = fit_model(rows, "id", Features(["x"], ["kind"]), models.regression_forest(LIMITS))
+    model.save(str(tmp_path / "model"))
+    rows = rows.union(spark.sql("SELECT -1, NULL, 'unseen', 5.1"))
+    scored = predict(model, rows).toPandas()
+    assert scored["prediction"].between(0.1, 10.09).all()
+    assert (scored["prediction"] - scored["label"]).abs().max() < 1
+    assert predict(FittedModel.load(spark, str(tmp_path / "model")), rows).toPandas().equals(scored)
