@@ -41,3 +41,16 @@ def test_a_large_regression_forest_scores_new_rows_the_same_after_saving(spark,
     assert scored["prediction"].between(0.1, 10.09).all()
     assert (scored["prediction"] - scored["label"]).abs().max() < 1
     assert predict(FittedModel.load(spark, str(tmp_path / "model")), rows).toPandas().equals(scored)
+
+
+@pytest.mark.parametrize("has_classes", [True, False])
+def test_without_a_bootstrap_the_tree_is_that_of_mllib(spark, has_classes):
+    class EveryRowOnce(Growth):
+        def draws(self, number, lots):
+            return np.ones(len(lots))
+
+    rows = examples(spark, 1000, "x + 2 * y + 3 * noise > 120" if has_classes else "x * y + noise")
+    growth = EveryRowOnce(trees=1, depth=3, leaf_rows=20, bins=64, seed=0, features=2, offered=2)
+    found = grow_forest(rows, "id", ["x", "y"], growth, tasks=2).transform(rows).select("id", "prediction")
+    expected = predict(fit_model(rows, "id", Features(["x", "y"]), DecisionTreeRegressor(**LIMITS.settings)), rows)
+    assert dict(found.collect()) == pytest.approx(dict(expected.select("id", "prediction").collect()))
