@@ -54,3 +54,12 @@ def test_without_a_bootstrap_the_tree_is_that_of_mllib(spark, has_classes):
     found = grow_forest(rows, "id", ["x", "y"], growth, tasks=2).transform(rows).select("id", "prediction")
     expected = predict(fit_model(rows, "id", Features(["x", "y"]), DecisionTreeRegressor(**LIMITS.settings)), rows)
     assert dict(found.collect()) == pytest.approx(dict(expected.select("id", "prediction").collect()))
+
+
+def test_a_large_forest_shares_its_categories_with_other_models(spark, monkeypatch):
+    monkeypatch.setattr(models, "SMALL_FOREST_ROWS", 0)
+    rows = examples(spark, 1000, "x % 2").selectExpr("id", "string(x) AS kind", "label")
+    estimators = {"logistic": models.logistic(0.01), "forest": models.forest()}
+    fitted = models.fit_models(rows, "id", Features([], ["kind"]), estimators)
+    assert fitted["forest"].forest and not fitted["logistic"].forest
+    assert [classify(model, rows).where("prediction != label").count() for model in fitted.values()] == [0, 0]
