@@ -63,3 +63,11 @@ def test_a_large_forest_shares_its_categories_with_other_models(spark, monkeypat
     fitted = models.fit_models(rows, "id", Features([], ["kind"]), estimators)
     assert fitted["forest"].forest and not fitted["logistic"].forest
     assert [classify(model, rows).where("prediction != label").count() for model in fitted.values()] == [0, 0]
+
+
+def test_a_forest_is_the_same_however_its_rows_are_divided(spark):
+    rows = examples(spark, 1000, "x + y + noise > 60")
+    growth = Growth(trees=5, depth=3, leaf_rows=5, bins=16, seed=42, features=2, offered=1)
+    whole, divided = (grow_forest(rows, "id", ["x", "y"], growth, tasks).trees for tasks in (1, 3))
+    np.testing.assert_equal(whole, divided)
+    assert len({tree.mean[0] for tree in whole.values()}) == 5
