@@ -62,6 +62,26 @@ def test_a_full_memo_changes_nothing():
         assert encoder(pa.array([text])).values.tolist() == whole_ids(BYTES, text)
 
 
+def test_a_small_memo_holds_many_words_and_only_a_few_are_unpacked_at_once():
+    asked = []
+
+    def encode_numbers(chunks):
+        asked.append(len(chunks))
+        return [int(chunk).to_bytes(4, "little") for chunk in chunks]
+
+    encoder, numbers = ChunkEncoder(encode_numbers, memo_bytes=3 << 20), list(range(100_000))
+    for wanted in (numbers[::2], numbers, [], numbers[::-1]):
+        assert encoder(pa.array(["".join(f" {number}" for number in wanted)])).values.tolist() == wanted
+    assert sum(asked) == len(numbers) and max(asked) < 10_000
+
+
+def test_a_memo_is_within_its_bytes_after_every_call():
+    encoder, before = ChunkEncoder(lambda chunks: [bytes(4)] * len(chunks), 1 << 20), pa.total_allocated_bytes()
+    for letter in "abc":
+        encoder(pa.array([" ".join(f"{letter}{number}" for number in range(100_000))]))
+        assert pa.total_allocated_bytes() - before <= 1 << 20
+
+
 def test_a_tokenizer_of_unknown_kind_gets_whole_texts():
     definition = json.loads(Path(BYTES).read_bytes())
     definition["pre_tokenizer"]["add_prefix_space"] = True

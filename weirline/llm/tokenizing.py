@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from weirline.llm.arrays import Ragged, offsets_of
@@ -21,8 +22,10 @@ from weirline.llm.tasks import block_bounds
 ID_TYPE = np.dtype("<u4")
 # Frequent words are looked up once per block, so blocks to be tokenized are larger than others.
 TOKENIZER_BLOCK_BYTES = 3 << 20
-MEMO_BYTES = 96 << 20
-_ENTRY_OVERHEAD = 120
+# Room for some 700,000 words.
+MEMO_BYTES = 24 << 20
+_MEMO_LAYOUT = pa.schema({"chunk": pa.binary(), "ids": pa.large_binary()})
+_CHUNKS_PER_CALL = 8192
 _BYTES_PER_CALL = 4096
 # The split pattern of word-level vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -54,7 +57,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     content = Ragged.from_bytes(texts)
     data = content.values
-    breaks = np.flatnonzero(_BREAK.take(data[1:-1])) + 1
+    breaks = np.flatnonzero(_BREAK[data[1:-1]]) + 1
     before, here, after = data[breaks - 1], data[breaks], data[breaks + 1]
     ends_word = np.where(here <= 0x20, _VISIBLE[before], _LETTER[before])
     is_cut = np.zeros(len(data) + 1, bool)
@@ -68,34 +71,47 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class ChunkEncoder:
     """Encodes texts chunk by chunk, and remembers the packed ids of chunks within ``memo_bytes``.
 
-    When the memo is full its newest quarter goes, since frequent chunks are among the first to be seen.
+    The memo outlives its task, so it lies in a few Arrow batches: as Python objects it would be several times as large.
+    When it is full its newest quarter goes, since frequent chunks are among the first to be seen.
     """
 
     def __init__(self, encode_chunks: Callable[[Sequence[bytes]], Sequence[bytes]], memo_bytes: int = MEMO_BYTES):
         self._encode_chunks = encode_chunks
-        self._memo: dict[bytes, bytes] = {}
+        self._memo: list[pa.RecordBatch] = []
         self._limit = memo_bytes
-        self._used = 0
 
     def __call__(self, texts: pa.Array) -> Ragged:
         chunks, first_chunks = split_chunks(texts)
         coded = chunks.dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_bytes(pa.array(packed, pa.large_binary()).take(coded.indices), ID_TYPE)
+        ids = Ragged.from_bytes(self._packed_ids(coded.dictionary).take(coded.indices), ID_TYPE)
+        # Arrow would keep the pages of its hash tables, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[first_chunks])
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        if self._used > self._limit:
-            while self._used > 0.75 * self._limit:
-                chunk, ids = self._memo.popitem()
-                self._used -= len(chunk) + len(ids) + _ENTRY_OVERHEAD
-        known = list(map(self._memo.get, chunks))
-        unseen = [chunk for chunk, ids in zip(chunks, known) if ids is None]
-        encoded = self._encode_chunks(unseen)
-        self._memo.update(zip(unseen, encoded, strict=True))
-        self._used += sum(map(len, unseen)) + sum(map(len, encoded)) + _ENTRY_OVERHEAD * len(unseen)
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in known]
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        known, packed = self._recall(chunks)
+        unseen = np.delete(np.arange(len(chunks)), known)
+        for start in range(0, len(unseen), _CHUNKS_PER_CALL):
+            fresh = chunks.take(unseen[start : start + _CHUNKS_PER_CALL])
+            ids = pa.array(self._encode_chunks(fresh.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+            self._remember(pa.record_batch([fresh, ids], _MEMO_LAYOUT))
+            packed.append(ids)
+        places = np.append(known, unseen).argsort()
+        return pa.chunked_array(packed, pa.large_binary()).combine_chunks().take(places)
+
+    def _recall(self, chunks: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The places of those distinct ``chunks`` that the memo holds, and their packed ids in the same order."""
+        memo = pa.Table.from_batches(self._memo, _MEMO_LAYOUT)
+        places = pc.index_in(memo["chunk"], chunks)
+        return places.drop_null().to_numpy(), memo["ids"].filter(places.is_valid()).chunks
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        if self._memo and len(self._memo[-1]) < _CHUNKS_PER_CALL:
+            entries = pa.concat_batches([self._memo.pop(), entries])
+        self._memo.append(entries)
+        used = np.cumsum([batch.nbytes for batch in self._memo])
+        if used[-1] > self._limit:
+            del self._memo[used.searchsorted(0.75 * self._limit) :]
 
 
 class LibraryTokenizer:
