@@ -2,8 +2,8 @@
 
 The method is MLlib's: every tree weighs every row by a Poisson bootstrap, and splits each node at the best quantile
 of a random choice of features. MLlib takes one row at a time through all trees. Here a task takes its whole
-partition through one tree at a time, and rows that share all their bins go as one. The tallies are shuffled by
-tree and the splits are chosen there, so only the trees reach the driver.
+partition through one tree at a time, and where many rows share all their bins they go as one. The tallies are
+shuffled by tree and the splits are chosen there, so only the trees reach the driver.
 
 A row's weights follow from its key, so the forest doesn't depend on the partitioning or on a retried task.
 """
@@ -23,21 +23,30 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.ml.trees import Tree
+from weirline.ml.trees import Tree, pick
 from weirline.operators.ordered import running_sum, with_running
 from weirline.operators.quantiles import count_numbers
 from weirline.session import cached, ship_library
 from weirline.sources.scratch import scratch_scope
 
 _SETTINGS = {"featuresCol", "seed", "numTrees", "maxDepth", "minInstancesPerNode", "maxBins", "featureSubsetStrategy"}
-_BLOCKS = "cells binary, cell_of_row binary, lots binary, labels binary"
-_TALLIES = "tree bigint, slots binary, weights binary, sums binary"
+# A total is a complex number, so that one addition serves for a weight (real) and a sum of labels (imaginary).
+_BLOCKS = "bins binary, lots binary, totals binary"
+_TALLIES = "tree bigint, slots binary, totals binary"
 _TREES = """
     tree bigint, feature array<bigint>, cut array<double>, left array<bigint>, level array<bigint>,
     mean array<double>, gain array<double>
 """
+# A block may hold so many totals of cells for each row that they stand for.
+_TOTALS_PER_ROW = 8
+# The working arrays of so many rows stay in the processor's cache.
+_SLICE_ROWS = 1 << 14
+# Among so many rows, those that share all their bins are scored as one.
+_SCORED_ROWS = 1 << 18
 # How often the bootstrap draws a row, for each value of 16 random bits.
-_DRAWS = np.cumsum([exp(-1) / factorial(n) for n in range(12)]).searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16))
+_DRAWS = np.uint8(
+    np.cumsum([exp(-1) / factorial(n) for n in range(12)]).searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16))
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +77,7 @@ class Growth:
     def draws(self, number: int, lots: np.ndarray) -> np.ndarray:
         """How often a tree's bootstrap holds each row."""
         factor = np.random.default_rng([self.seed, number]).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-        return _DRAWS.take((lots * factor >> np.uint64(48)).view(np.int64)).astype(float)
+        return pick(_DRAWS, (lots * factor >> np.uint64(48)).view(np.int64))
 
     def offers(self, number: int, tree: Tree) -> np.ndarray:
         """The features that each node of a tree's last level may split by."""
@@ -86,18 +95,23 @@ class Forest:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the trees' mean as ``prediction``, and as the ``probability`` of the classes 0 and 1."""
         ship_library(rows.sparkSession)
-        shared = rows.sparkSession.sparkContext.broadcast(list(self.trees.values()))
+        shared, cuts = rows.sparkSession.sparkContext.broadcast(list(self.trees.values())), self.cuts
 
         @F.arrow_udf("double")
-        def mean_of_trees(*features: pa.Array) -> pa.Array:
-            values = np.column_stack(features).ravel()
-            starts = np.arange(0, len(values), len(features))
-            means = np.array([tree.mean.take(tree.route(values, starts)) for tree in shared.value])
-            return pa.array(np.clip(sum(means) / len(means), means.min(axis=0), means.max(axis=0)))
+        def mean_of_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _scores(shared.value, cuts, batches)
 
-        scored, mean = rows.withColumn("prediction", mean_of_trees(*self.columns)), F.col("prediction")
+        features = F.struct(*[F.col(name).cast("double").alias(str(at)) for at, name in enumerate(self.columns)])
+        scored, mean = rows.withColumn("prediction", mean_of_trees(features)), F.col("prediction")
         return scored.withColumn("probability", array_to_vector(F.array(1 - mean, mean)))
 
+    @property
+    def cuts(self) -> np.ndarray:
+        """For each feature the values at which some tree cuts it, ascending and filled up with infinity."""
+        feature, cut = map(np.concatenate, zip(*[(tree.feature, tree.cut) for tree in self.trees.values()]))
+        used = [np.union1d(cut[feature == at], [np.inf]) for at in range(len(self.columns))]
+        return np.array([np.pad(ends, (0, max(map(len, used)) - len(ends)), "edge") for ends in used])
+
     @property
     def importances(self) -> list[float]:
         """Each feature's share of a tree's gains, averaged over the trees that split."""
@@ -126,7 +140,7 @@ def grow_forest(rows: DataFrame, key: str, columns: Sequence[str], growth: Growt
     # Similar rows reach few nodes, which keeps a task's tallies short. The lot spreads rows that are all alike.
     neighbours = drawn.repartitionByRange(tasks, *columns, "_lot")
     trees = growing = {number: Tree.leaves(np.zeros(1)) for number in range(growth.trees)}
-    with cached(neighbours.mapInArrow(partial(_block, cuts), _BLOCKS)) as blocks:
+    with cached(neighbours.mapInArrow(partial(_block, growth, cuts), _BLOCKS)) as blocks:
         while growing:
             shared = context.broadcast(growing)
             deeper = _as_trees(_next_level(blocks, shared, growth, cuts).toArrow())
@@ -153,56 +167,121 @@ def _quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> np.nda
     return cuts
 
 
-def _block(cuts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition as one row of ``_BLOCKS``. A cell is a combination of bins that some of its rows have."""
+def _bins(cuts: np.ndarray, features: Sequence[np.ndarray]) -> np.ndarray:
+    """Each row's bin of every feature."""
+    kind = np.min_scalar_type(cuts.shape[1])
+    return np.column_stack([ends.searchsorted(values).astype(kind) for ends, values in zip(cuts, features)])
+
+
+def _cells(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The combinations of bins that some rows have, and the number of each row's own."""
+    order = np.lexsort(bins.T[::-1])
+    is_first, cell_of_row = np.append(True, np.diff(bins[order], axis=0).any(axis=1)), np.empty_like(order)
+    cell_of_row[order] = is_first.cumsum() - 1
+    return bins[order[is_first]], cell_of_row
+
+
+def _block(growth: Growth, cuts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition as one row of ``_BLOCKS``: its rows or, if they fill few cells, each tree's totals of those.
+
+    Cells need no lots, since their bootstrap is drawn here once for all levels.
+    """
     if held := list(batches):
         *features, lots, labels = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        bins = np.column_stack([ends.searchsorted(values) for ends, values in zip(cuts, features)])
-        order = np.lexsort(bins.T[::-1])
-        is_first = np.diff(bins[order], axis=0, prepend=-1).any(axis=1)
-        cells, cell_of_row = bins[order[is_first]].astype(np.int32), is_first.cumsum() - 1
-        yield pa.record_batch(_packed(cells=cells, cell_of_row=cell_of_row, lots=lots[order], labels=labels[order]))
+        bins, lots, totals = _bins(cuts, features), lots.view(np.uint64), 1 + 1j * labels
+        cells, cell_of_row = _cells(bins)
+        if len(cells) * growth.trees <= _TOTALS_PER_ROW * len(lots):
+            by_tree = np.zeros((growth.trees, len(cells)), complex)
+            for number, own in enumerate(by_tree):
+                np.add.at(own, cell_of_row, growth.draws(number, lots) * totals)
+            bins, lots, totals = cells, lots[:0], by_tree
+        yield pa.record_batch(_packed(bins=bins, lots=lots, totals=totals))
+
+
+def _bootstrap(growth: Growth, number: int, lots: np.ndarray, totals: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows or cells of a block that a tree learns from, and what each adds to its tallies."""
+    if len(lots):
+        for start in range(0, len(lots), _SLICE_ROWS):
+            draws = growth.draws(number, lots[start : start + _SLICE_ROWS])
+            rows = np.flatnonzero(draws > 0)
+            yield start + rows, pick(draws, rows) * pick(totals[start:], rows)
+    else:
+        own = totals.reshape(growth.trees, -1)[number]
+        yield np.arange(len(own)), own
 
 
 def _next_level(blocks: DataFrame, trees: Broadcast, growth: Growth, cuts: np.ndarray) -> DataFrame:
     """The trees, one level deeper. A slot of a tree's tallies stands for a node, an offered feature and a bin."""
-    node_slots = growth.offered * growth.bins
+    node_slots, kinds = growth.offered * growth.bins, (np.min_scalar_type(growth.bins), np.uint64, complex)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            bins, cell_of_row, lots, labels = map(np.frombuffer, block.values(), (np.int32, np.int64, np.uint64, float))
-            values = cuts[np.arange(growth.features), bins.reshape(-1, growth.features)].ravel()
+            bins, lots, totals = map(np.frombuffer, block.values(), kinds)
             for number, tree in trees.value.items():
-                draws, level = growth.draws(number, lots), tree.last_level
-                weights, sums = np.bincount(cell_of_row, draws), np.bincount(cell_of_row, draws * labels)
-                cells = np.flatnonzero(weights > 0)
-                nodes = tree.route(values, cells * growth.features) - level.start
-                reaching = np.flatnonzero(nodes >= 0)
-                cells, nodes = cells.take(reaching), nodes.take(reaching)
-                weights, sums, starts = weights.take(cells), sums.take(cells), cells * growth.features
-                for choice, features in enumerate(growth.offers(number, tree).T):
-                    places = nodes * growth.bins + bins.take(starts + features.take(nodes))
-                    counted, summed = np.bincount(places, weights), np.bincount(places, sums)
-                    filled = np.flatnonzero(counted > 0)
-                    slots = filled // growth.bins * (node_slots - growth.bins) + filled + choice * growth.bins
-                    found = _packed(slots=slots, weights=counted.take(filled), sums=summed.take(filled))
-                    yield pa.record_batch({"tree": [number], **found})
+                route, level = tree.router(cuts), tree.last_level
+                # Rows that end in an earlier leaf go to the slots of a spare node behind the others.
+                first_slots = np.append(np.full(level.start, len(level)), np.arange(len(level))) * node_slots
+                offers = np.pad(growth.offers(number, tree), ((level.start, 0), (0, 0))).T.copy()
+                found = np.zeros((len(level) + 1) * node_slots, complex)
+                for rows, amounts in _bootstrap(growth, number, lots, totals):
+                    starts = rows * growth.features
+                    nodes = route(bins, starts)
+                    slots = pick(first_slots, nodes)
+                    for choice, features in enumerate(offers):
+                        own_bins = pick(bins, starts + pick(features, nodes))
+                        np.add.at(found[choice * growth.bins :], slots + own_bins, amounts)
+                filled = np.flatnonzero(found.real[:-node_slots] > 0)
+                yield pa.record_batch({"tree": [number], **_packed(slots=filled, totals=found.take(filled))})
 
     def split(tallies: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(tallies[name].to_pylist()), kind)
 
-        number, slots = tallies["tree"][0].as_py(), joined("slots", np.int64)
+        number = tallies["tree"][0].as_py()
         tree = trees.value[number]
-        size, shape = len(tree.last_level) * node_slots, (-1, growth.offered, growth.bins)
-        weights, sums = (np.bincount(slots, joined(name, float), size).reshape(shape) for name in ("weights", "sums"))
-        return _as_table({number: tree.deepened(weights, sums, growth.offers(number, tree), cuts, growth.leaf_rows)})
+        totals = np.zeros((len(tree.last_level), growth.offered, growth.bins), complex)
+        np.add.at(totals.ravel(), joined("slots", np.int64), joined("totals", complex))
+        deeper = tree.deepened(totals.real, totals.imag, growth.offers(number, tree), cuts, growth.leaf_rows)
+        return _as_table({number: deeper})
 
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     by_tree = blocks.mapInArrow(tally, _TALLIES).repartition(min(cores, growth.trees), "tree")
     return by_tree.groupBy("tree").applyInArrow(split, _TREES)
 
 
+def _scores(trees: Sequence[Tree], cuts: np.ndarray, batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+    """The trees' mean for each row of features. A missing value counts as the least."""
+    routes = [tree.router(cuts) for tree in trees]
+
+    def binned(batch: pa.StructArray) -> np.ndarray:
+        return _bins(cuts, [np.fmax(values.to_numpy(zero_copy_only=False), -np.inf) for values in batch.flatten()])
+
+    def mean(bins: np.ndarray) -> np.ndarray:
+        starts, total, low, high = np.arange(0, bins.size, len(cuts)), 0.0, np.inf, -np.inf
+        for tree, route in zip(trees, routes):
+            means = pick(tree.mean, route(bins.ravel(), starts))
+            total, low, high = total + means, np.minimum(low, means), np.maximum(high, means)
+        return np.clip(total / len(trees), low, high)
+
+    for bins in _gathered(map(binned, batches)):
+        cells, cell_of_row = _cells(bins)
+        means = [mean(cells[start : start + _SLICE_ROWS]) for start in range(0, len(cells), _SLICE_ROWS)]
+        yield pa.array(np.concatenate(means).take(cell_of_row))
+
+
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in runs of about ``_SCORED_ROWS``, none of them empty."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= _SCORED_ROWS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
 def _packed(**arrays: np.ndarray) -> dict[str, list[bytes]]:
     return {name: [array.tobytes()] for name, array in arrays.items()}
 
