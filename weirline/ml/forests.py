@@ -23,7 +23,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.ml.trees import Tree, pick
+from weirline.ml.trees import Tree
 from weirline.operators.ordered import running_sum, with_running
 from weirline.operators.quantiles import count_numbers
 from weirline.session import cached, ship_library
@@ -39,14 +39,8 @@ _TREES = """
 """
 # A block may hold so many totals of cells for each row that they stand for.
 _TOTALS_PER_ROW = 8
-# The working arrays of so many rows stay in the processor's cache.
-_SLICE_ROWS = 1 << 14
-# Among so many rows, those that share all their bins are scored as one.
-_SCORED_ROWS = 1 << 18
 # How often the bootstrap draws a row, for each value of 16 random bits.
-_DRAWS = np.uint8(
-    np.cumsum([exp(-1) / factorial(n) for n in range(12)]).searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16))
-)
+_DRAWS = np.cumsum([exp(-1) / factorial(n) for n in range(12)]).searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16))
 
 
 @dataclass(frozen=True)
@@ -77,7 +71,7 @@ class Growth:
     def draws(self, number: int, lots: np.ndarray) -> np.ndarray:
         """How often a tree's bootstrap holds each row."""
         factor = np.random.default_rng([self.seed, number]).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
-        return pick(_DRAWS, (lots * factor >> np.uint64(48)).view(np.int64))
+        return _DRAWS.take((lots * factor >> np.uint64(48)).view(np.int64)).astype(float)
 
     def offers(self, number: int, tree: Tree) -> np.ndarray:
         """The features that each node of a tree's last level may split by."""
@@ -95,23 +89,18 @@ class Forest:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the trees' mean as ``prediction``, and as the ``probability`` of the classes 0 and 1."""
         ship_library(rows.sparkSession)
-        shared, cuts = rows.sparkSession.sparkContext.broadcast(list(self.trees.values())), self.cuts
+        shared = rows.sparkSession.sparkContext.broadcast(list(self.trees.values()))
 
         @F.arrow_udf("double")
-        def mean_of_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return _scores(shared.value, cuts, batches)
+        def mean_of_trees(*features: pa.Array) -> pa.Array:
+            values = np.column_stack(features).ravel()
+            starts = np.arange(0, len(values), len(features))
+            means = np.array([tree.mean.take(tree.route(values, starts)) for tree in shared.value])
+            return pa.array(np.clip(sum(means) / len(means), means.min(axis=0), means.max(axis=0)))
 
-        features = F.struct(*[F.col(name).cast("double").alias(str(at)) for at, name in enumerate(self.columns)])
-        scored, mean = rows.withColumn("prediction", mean_of_trees(features)), F.col("prediction")
+        scored, mean = rows.withColumn("prediction", mean_of_trees(*self.columns)), F.col("prediction")
         return scored.withColumn("probability", array_to_vector(F.array(1 - mean, mean)))
 
-    @property
-    def cuts(self) -> np.ndarray:
-        """For each feature the values at which some tree cuts it, ascending and filled up with infinity."""
-        feature, cut = map(np.concatenate, zip(*[(tree.feature, tree.cut) for tree in self.trees.values()]))
-        used = [np.union1d(cut[feature == at], [np.inf]) for at in range(len(self.columns))]
-        return np.array([np.pad(ends, (0, max(map(len, used)) - len(ends)), "edge") for ends in used])
-
     @property
     def importances(self) -> list[float]:
         """Each feature's share of a tree's gains, averaged over the trees that split."""
@@ -201,10 +190,9 @@ def _block(growth: Growth, cuts: np.ndarray, batches: Iterator[pa.RecordBatch])
 def _bootstrap(growth: Growth, number: int, lots: np.ndarray, totals: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The rows or cells of a block that a tree learns from, and what each adds to its tallies."""
     if len(lots):
-        for start in range(0, len(lots), _SLICE_ROWS):
-            draws = growth.draws(number, lots[start : start + _SLICE_ROWS])
-            rows = np.flatnonzero(draws > 0)
-            yield start + rows, pick(draws, rows) * pick(totals[start:], rows)
+        draws = growth.draws(number, lots)
+        rows = np.flatnonzero(draws > 0)
+        yield rows, draws.take(rows) * totals.take(rows)
     else:
         own = totals.reshape(growth.trees, -1)[number]
         yield np.arange(len(own)), own
@@ -217,18 +205,19 @@ def _next_level(blocks: DataFrame, trees: Broadcast, growth: Growth, cuts: np.nd
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             bins, lots, totals = map(np.frombuffer, block.values(), kinds)
+            values = cuts[np.arange(growth.features), bins.reshape(-1, growth.features)].ravel()
             for number, tree in trees.value.items():
-                route, level = tree.router(cuts), tree.last_level
+                level = tree.last_level
                 # Rows that end in an earlier leaf go to the slots of a spare node behind the others.
                 first_slots = np.append(np.full(level.start, len(level)), np.arange(len(level))) * node_slots
                 offers = np.pad(growth.offers(number, tree), ((level.start, 0), (0, 0))).T.copy()
                 found = np.zeros((len(level) + 1) * node_slots, complex)
                 for rows, amounts in _bootstrap(growth, number, lots, totals):
                     starts = rows * growth.features
-                    nodes = route(bins, starts)
-                    slots = pick(first_slots, nodes)
+                    nodes = tree.route(values, starts)
+                    slots = first_slots.take(nodes)
                     for choice, features in enumerate(offers):
-                        own_bins = pick(bins, starts + pick(features, nodes))
+                        own_bins = bins.take(starts + features.take(nodes))
                         np.add.at(found[choice * growth.bins :], slots + own_bins, amounts)
                 filled = np.flatnonzero(found.real[:-node_slots] > 0)
                 yield pa.record_batch({"tree": [number], **_packed(slots=filled, totals=found.take(filled))})
@@ -249,39 +238,6 @@ def _next_level(blocks: DataFrame, trees: Broadcast, growth: Growth, cuts: np.nd
     return by_tree.groupBy("tree").applyInArrow(split, _TREES)
 
 
-def _scores(trees: Sequence[Tree], cuts: np.ndarray, batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
-    """The trees' mean for each row of features. A missing value counts as the least."""
-    routes = [tree.router(cuts) for tree in trees]
-
-    def binned(batch: pa.StructArray) -> np.ndarray:
-        return _bins(cuts, [np.fmax(values.to_numpy(zero_copy_only=False), -np.inf) for values in batch.flatten()])
-
-    def mean(bins: np.ndarray) -> np.ndarray:
-        starts, total, low, high = np.arange(0, bins.size, len(cuts)), 0.0, np.inf, -np.inf
-        for tree, route in zip(trees, routes):
-            means = pick(tree.mean, route(bins.ravel(), starts))
-            total, low, high = total + means, np.minimum(low, means), np.maximum(high, means)
-        return np.clip(total / len(trees), low, high)
-
-    for bins in _gathered(map(binned, batches)):
-        cells, cell_of_row = _cells(bins)
-        means = [mean(cells[start : start + _SLICE_ROWS]) for start in range(0, len(cells), _SLICE_ROWS)]
-        yield pa.array(np.concatenate(means).take(cell_of_row))
-
-
-def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """The same rows in runs of about ``_SCORED_ROWS``, none of them empty."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part)
-        if size >= _SCORED_ROWS:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
-
-
 def _packed(**arrays: np.ndarray) -> dict[str, list[bytes]]:
     return {name: [array.tobytes()] for name, array in arrays.items()}
 

@@ -4,17 +4,11 @@ A split is judged by the squared error that it removes. For labels 0 and 1 that
 the same tree serves for two classes and for regression.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 
-def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The values at places that are known to exist. Numpy's check of that would take as long as the picking."""
-    return values.take(places, mode="wrap")
-
-
 class Tree(NamedTuple):
     """Nodes in the order of their levels, each with the ``mean`` label of its rows and the ``gain`` of its split.
 
@@ -38,28 +32,16 @@ class Tree(NamedTuple):
     def last_level(self) -> range:
         return range(np.searchsorted(self.level, self.level[-1]), len(self.level))
 
-    def router(self, cuts: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A function that finds the leaf of each row, whose ``bins`` among the ``cuts`` lie from its start on.
-
-        A node's step is such that adding a bin beyond its cut carries over into the number of its right child.
-        """
-        bits = cuts.shape[1].bit_length()
-        steps = (self.left + 1) << bits
-        for feature, ends in enumerate(cuts):
-            own = np.flatnonzero(self.feature == feature)
-            steps[own] -= ends.searchsorted(self.cut[own], side="right")
-
-        def route(bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
-            nodes = (steps[0] + pick(bins[self.feature[0] :], starts).astype(np.int64)) >> bits
-            for _ in range(1, self.level[-1]):
-                places = pick(self.feature, nodes)
-                places += starts
-                nodes = pick(steps, nodes)
-                nodes += pick(bins, places)
-                nodes >>= bits
-            return nodes
-
-        return route
+    def route(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The leaf of each row, whose features lie in ``values`` from its start on."""
+        nodes = np.zeros(len(starts), np.int64)
+        for _ in range(self.level[-1]):
+            places = self.feature.take(nodes)
+            places += starts
+            goes_right = values.take(places) > self.cut.take(nodes)
+            nodes = self.left.take(nodes)
+            nodes += goes_right
+        return nodes
 
     def deepened(
         self, weights: np.ndarray, sums: np.ndarray, offered: np.ndarray, cuts: np.ndarray, leaf_rows: int
