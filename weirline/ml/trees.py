@@ -38,17 +38,6 @@ class Tree(NamedTuple):
     def last_level(self) -> range:
         return range(np.searchsorted(self.level, self.level[-1]), len(self.level))
 
-    def route(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The leaf of each row, whose features lie in ``values`` from its start on."""
-        nodes = np.zeros(len(starts), np.int64)
-        for _ in range(self.level[-1]):
-            places = self.feature.take(nodes)
-            places += starts
-            goes_right = values.take(places) > self.cut.take(nodes)
-            nodes = self.left.take(nodes)
-            nodes += goes_right
-        return nodes
-
     def router(self, cuts: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function that finds the leaf of each row, whose ``bins`` among the ``cuts`` lie from its start on.
 
