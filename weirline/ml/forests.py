@@ -41,6 +41,8 @@ _TREES = """
 _TOTALS_PER_ROW = 8
 # The working arrays of so many rows stay in the processor's cache.
 _SLICE_ROWS = 1 << 14
+# Among so many rows, those that share all their bins are scored as one.
+_SCORED_ROWS = 1 << 18
 # How often the bootstrap draws a row, for each value of 16 random bits.
 _DRAWS = np.uint8(
     np.cumsum([exp(-1) / factorial(n) for n in range(12)]).searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16))
@@ -261,7 +263,23 @@ def _scores(trees: Sequence[Tree], cuts: np.ndarray, batches: Iterator[pa.Struct
             total, low, high = total + means, np.minimum(low, means), np.maximum(high, means)
         return np.clip(total / len(trees), low, high)
 
-    return (pa.array(mean(binned(batch))) for batch in batches)
+    for bins in _gathered(map(binned, batches)):
+        cells, cell_of_row = _cells(bins)
+        means = [mean(cells[start : start + _SLICE_ROWS]) for start in range(0, len(cells), _SLICE_ROWS)]
+        yield pa.array(np.concatenate(means).take(cell_of_row))
+
+
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in runs of about ``_SCORED_ROWS``, none of them empty."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= _SCORED_ROWS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
 
 
 def _packed(**arrays: np.ndarray) -> dict[str, list[bytes]]:
