@@ -13,7 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weirline.sources.catalog import as_struct
@@ -124,6 +125,17 @@ def scanned(rows: DataFrame, folder: str) -> tuple[int, int]:
     return tuple(sum(scan.apply(name).value() for scan in metrics) for name in ("numFiles", "numOutputRows"))
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them any later jobs have read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(row: Row) -> Row:
+        reads.add(1)
+        return row
+
+    return rows.rdd.map(count).toDF(rows.schema), reads
+
+
 @contextmanager
 def unreadable(files: Iterable[Path]) -> Iterator[None]:
     """Spoil some files for the length of a block, so that any look at one of them fails."""

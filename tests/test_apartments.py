@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import embedded_database, places, rows_of, stopping_at, table
+from tests.support import counting_reads, embedded_database, places, rows_of, stopping_at, table
 from weirline.plans.apartments import raw_zone, star, warehouse
 from weirline.plans.apartments.changes import listing_changes
 from weirline.plans.apartments.schemas import SOURCE_TABLES
@@ -179,3 +179,61 @@ def test_one_changed_listing_joins_one_row_and_is_published_once(spark, tmp_path
     ]
     dimension = StarSchema(spark, folder).dim_apartments.find([1, 9])
     assert rows_of(dimension.select("apartment_id", "title", "bedrooms")) == [(1, None, 1), (9, "Flat", 2)]
+
+
+def test_a_whole_extract_is_read_once_and_its_rows_without_a_key_are_replaced(spark, tmp_path):
+    name = "apartment_attributes"
+    merge = partial(raw_zone.merge_load, table=name, warehouse=str(tmp_path), load_time=june(1))
+    merge(table(spark, [{"id": 1}, {"id": 2}, {"id": 3}, {"id": None}], SOURCE_TABLES[name].columns), load_no=1)
+    extract = [{"id": 1}, {"id": 2, "state": "TX"}, {"id": 4}, {"id": 4}, {"id": None, "state": "CA"}]
+    rows, reads = counting_reads(table(spark, extract, SOURCE_TABLES[name].columns))
+    merge(rows, load_no=2)
+    assert reads.value == len(extract)
+
+    feed = raw_zone.raw_feed(spark, str(tmp_path), name)
+    assert rows_of(feed.read(after=1).select("id", "change_type")) == [(2, "update"), (4, "insert"), (4, "insert")]
+    stored = rows_of(feed.table.read().select("id", "state"))
+    assert stored == [(None, "CA"), (1, None), (2, "TX"), (3, None), (4, None), (4, None)]
+
+
+def test_viewings_are_read_once_for_their_users(spark, tmp_path):
+    schema = StarSchema(spark, str(tmp_path))
+    schema.add_users(source(spark, viewing(1, 1))[VIEWINGS])
+    viewings = [viewing(1, 2), viewing(2, 2), viewing(2, 2), viewing(None, 2), viewing(3, None)]
+    rows, reads = counting_reads(source(spark, *viewings)[VIEWINGS])
+    schema.add_users(rows)
+    assert reads.value == len(viewings)
+    schema.add_users(source(spark)[VIEWINGS])
+    assert rows_of(schema.dim_users.read()) == [(1,), (2,), (3,)]
+
+
+def test_changed_listings_are_joined_once_for_the_dimension(spark, tmp_path, monkeypatch):
+    folder, counts, apartment_rows = str(tmp_path), [], star.apartment_rows
+
+    def counted(*sides):
+        rows, reads = counting_reads(apartment_rows(*sides))
+        counts.append(reads)
+        return rows
+
+    monkeypatch.setattr(star, "apartment_rows", counted)
+    for load_no, price in enumerate([100, 200], start=1):
+        for name in ("apartments", "apartment_attributes"):
+            raw_zone.merge_load(source(spark, price=price)[name], name, folder, load_no, june(load_no))
+        warehouse.refresh_apartments(spark, folder, load_no)
+    assert [reads.value for reads in counts] == [1, 1]
+    assert rows_of(StarSchema(spark, folder).dim_apartments.read().select("apartment_id", "title")) == [(1, "At 200")]
+
+
+def test_facts_of_the_last_stored_day_are_kept_around_an_updated_one(spark, tmp_path):
+    schema, noon = StarSchema(spark, str(tmp_path)), datetime(2024, 6, 2, 12, 0, 0, 5)
+
+    def load(*viewings: tuple, price: int) -> list[tuple]:
+        apartments, attributes, viewed = source(spark, *viewings, price=price).values()
+        schema.merge_facts(viewed, apartments, attributes)
+        return rows_of(schema.fact_viewings.read().select("user_id", "viewed_at", "price", "viewing_id"))
+
+    at_noon, later = (1, 1, noon, "N", "none", june(2)), (1, 1, noon.replace(hour=13), "N", "none", june(2))
+    before = load(viewing(1, 2), at_noon, price=100)
+    after = load(viewing(1, 2), at_noon, at_noon, later, viewing(2, None), (2, None, *at_noon[2:]), price=200)
+    assert [row[:3] for row in after] == [(1, june(2), 100), (1, noon, 200), (1, later[2], 200)]
+    assert [row[3] for row in after[:2]] == [row[3] for row in before]

@@ -6,6 +6,7 @@ way is therefore simply run again, and every step gives the same outcome the sec
 
 import logging
 from datetime import date, datetime
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,28 +134,31 @@ def merge_load(
     spec = SOURCE_TABLES[table]
     has_key = is_complete(spec.keys)
 
-    def one_per_key(taken: DataFrame) -> DataFrame:
-        if not spec.newest:
-            return taken
+    def newest(taken: DataFrame) -> DataFrame:
         stamps = {spec.stamped: moment(load_time)} if spec.stamped else {}
-        newest = latest_per_key(taken.where(has_key), spec.keys, spec.newest)
-        return newest.withColumns(stamps).union(taken.where(~has_key))
+        return latest_per_key(taken.where(has_key), spec.keys, spec.newest).withColumns(stamps)
+
+    def one_per_key(taken: DataFrame) -> DataFrame:
+        return newest(taken).union(taken.where(~has_key)) if spec.newest else taken
 
-    def combine(stored: DataFrame, taken: DataFrame, keys: list[str]) -> DataFrame:
+    def combine(stored: DataFrame, taken: DataFrame, keys: list[str], may_repeat: bool = False) -> DataFrame:
         # Rows with a null in their key never match, so they pass the join by. So that they don't double,
         # a load replaces those that an earlier attempt at it stored, and a full load replaces them all.
         earlier_keyless = stored.where(~has_key & (F.col("load_no") != load_no) & F.lit(incremental))
-        keyed = replace_by_key(stored.where(has_key), taken.where(has_key), keys)
+        keyed = replace_by_key(stored.where(has_key), newest(taken) if may_repeat else taken.where(has_key), keys)
         return union_all([keyed, earlier_keyless, taken.where(~has_key)])
 
     rows = rows.withColumn("load_no", F.when(~has_key, load_no))
     if spec.is_dated:
         raw = raw_table(rows.sparkSession, warehouse, table)
         dated = rows.withColumn(KEY_DATE, F.to_date(spec.load_column))
-        raw.merge(dated, spec.keys, lambda stored, taken, keys: combine(stored, one_per_key(taken), keys))
+        raw.merge(dated, spec.keys, partial(combine, may_repeat=bool(spec.newest)))
     else:
         feed = raw_feed(rows.sparkSession, warehouse, table)
-        feed.merge(one_per_key(rows), load_no, combine, unchanged_too=spec.stamped is not None)
+        is_stamped = spec.stamped is not None
+        feed.merge(
+            one_per_key(rows), load_no, combine, unchanged_too=is_stamped, keys_from=rows, is_whole=not incremental
+        )
 
 
 def load_raw_table(

@@ -15,7 +15,7 @@ from weirline.session import cached, run_together
 from weirline.sources.catalog import as_struct
 from weirline.sources.changes import INSERT, ChangeFeed
 from weirline.sources.keyed import KeyedTable
-from weirline.sources.scratch import materialise, scratch_scope
+from weirline.sources.scratch import scratch_scope
 from weirline.sources.tables import ParquetTable
 
 DIM_APARTMENTS = """
@@ -48,7 +48,7 @@ def fact_rows(viewings: DataFrame, apartments: DataFrame, attributes: DataFrame,
     recent = viewings.where((F.col("viewed_at") >= moment(since)) & F.col("user_id").isNotNull())
     distinct = latest_per_key(recent.select(*VIEWING_KEY, *NEWEST_VIEWING), VIEWING_KEY, NEWEST_VIEWING)
     prices = _current_listings(apartments, attributes.select("id", "fee"), "price", "currency")
-    return lookup(distinct, materialise(prices), "apartment_id", sampled=recent).select(
+    return lookup(distinct, prices, "apartment_id", sampled=recent).select(
         *VIEWING_KEY,
         (F.col("is_wishlisted") == "Y").alias("is_wishlisted"),
         "call_to_action",
@@ -83,12 +83,13 @@ class StarSchema:
         ids = changes.where((F.col("change_type") == INSERT) | bears_on_it).select("id")
         if not ids.isEmpty():
             found = run_together(dimension.spark, [partial(feed.table.find, ids) for feed in feeds])
-            self.apartment_changes.merge(apartment_rows(*found), load_no)
+            self.apartment_changes.merge(apartment_rows(*found), load_no, keys_from=ids.toDF("apartment_id"))
         dimension.remember(followed=positions)
 
     def add_users(self, viewings: DataFrame) -> None:
         """Add the viewers that the user dimension hasn't seen, looking only where their own ids can lie."""
-        self.dim_users.insert_missing(viewings.select("user_id").dropna().distinct(), ["user_id"])
+        with cached(viewings.select("user_id").dropna().distinct()) as viewers:
+            self.dim_users.insert_missing(viewers, ["user_id"])
 
     def latest_viewing(self) -> datetime:
         """The time of the latest stored fact, from the last day's files alone; 1970 if there is none."""
@@ -104,12 +105,15 @@ class StarSchema:
         """
         facts = self.fact_viewings
         last_id = facts.recall("last_id") or facts.read().agg(F.max("viewing_id")).first()[0] or 0
-        rows = fact_rows(viewings, apartments, attributes, self.latest_viewing())
+        since = self.latest_viewing()
+        rows = fact_rows(viewings, apartments, attributes, since)
+        # No stored fact is later and no new one earlier, so only facts of this very time can be on both sides.
+        may_match = F.col("viewed_at") == moment(since)
         with cached(rows.withColumn("viewed_on", F.to_date("viewed_at"))) as rows:
             days = facts.partitions_of(rows)
             stored = facts.read(days)
-            matched = rows.join(stored.select(*VIEWING_KEY, "viewing_id"), VIEWING_KEY, "left")
+            matched = rows.join(stored.where(may_match).select(*VIEWING_KEY, "viewing_id"), VIEWING_KEY, "left")
             identified = with_surrogate_key(matched, "viewing_id", VIEWING_KEY, above=last_id)
-            merged = missing_rows(rows, stored, VIEWING_KEY).unionByName(identified)
+            merged = missing_rows(rows.where(may_match), stored, VIEWING_KEY).unionByName(identified)
             # Even a first load is staged: part of one would move the starting time past rows never stored.
             facts.replace_partitions(merged, days, last_id=F.greatest(F.max("viewing_id"), F.lit(last_id)))

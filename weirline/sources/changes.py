@@ -48,15 +48,28 @@ class ChangeFeed:
 
     @scratch_scope()
     def merge(
-        self, source: DataFrame, load_no: int, combine: Combine = replace_by_key, *, unchanged_too: bool = False
+        self,
+        source: DataFrame,
+        load_no: int,
+        combine: Combine = replace_by_key,
+        *,
+        unchanged_too: bool = False,
+        keys_from: DataFrame | None = None,
+        is_whole: bool = False,
     ) -> None:
         """Merge a source with one row per key, and publish what that changes.
 
         Rows that change no compared column are left out, so that their buckets are not rewritten, unless
         ``unchanged_too``. Rows with a null in their key are merged and are no change.
+
+        Looking up the stored rows computes the source a second time, unless ``keys_from`` is a cheaper table with
+        at least its keys. A source that ``is_whole`` has about every stored key, so it needs no lookup.
         """
         keys, position = self.table.keys, self.position + 1
-        stored = self.table.find(source) if self.table.exists() else self.table.read()
+        if is_whole or not self.table.exists():
+            stored = self.table.read()
+        else:
+            stored = self.table.find(source if keys_from is None else keys_from)
         before = stored.select(*keys, F.struct(*dict.fromkeys([*self.compared, *self.shown])).alias("_before"))
         is_new, has_key = F.col("_before").isNull(), is_complete(keys)
         differing = [F.when(~F.col(name).eqNullSafe(F.col("_before")[name]), name) for name in self.compared]
