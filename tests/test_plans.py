@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, duckdb_over, rows_of, table, write_parquet
 from weirline.plans.music import kpis, tracks
+from weirline.plans.music.duckdb_sql import HOURLY_KPIS
+from weirline.plans.music.schemas import LISTENERS, LISTENS, SONGS
 from weirline.plans.retail import details, orders, products, revenue
 from weirline.plans.shop import browsing, validation
 from weirline.plans.subscribers import contract_rule, exploration, features
@@ -93,3 +95,22 @@ def test_hourly_kpis_scan_the_listens_once(spark, small_tables):
     hourly.collect()
     final_plan = hourly._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[[^]]*listen_time", final_plan)) == 1
+
+
+@pytest.mark.parametrize("hot", ["track", "user"])
+def test_hourly_kpis_scan_the_listens_once_with_a_hot_key(spark, tmp_path, large_table_paths, hot):
+    def listen(at: int) -> tuple:
+        user, track = (0 if name == hot and at % 2 else at % size for name, size in (("user", 499), ("track", 301)))
+        return user, f"t{track}", f"2024-06-01 0{at % 3}:00:{at % 60:02}"
+
+    odd = [(None, "t1", listen(1)[2]), (1, None, listen(1)[2]), (1, "t1", None), (1, "t1", "soon"), listen(1)]
+    songs = [{"track_id": f"t{at % 290}", "artists": f"a{at % 7}" if at % 9 else None} for at in range(300)]
+    listeners = [{"user_id": at % 490, "user_age": at % 110 or None} for at in range(500)]
+    write_parquet(tmp_path / "listens.parquet", [*map(listen, range(10_000)), *odd], LISTENS)
+    write_parquet(tmp_path / "songs.parquet", [*songs, {"artists": "a1"}], SONGS)
+    write_parquet(tmp_path / "listeners.parquet", listeners, LISTENERS)
+
+    hourly = kpis.hourly_kpis_report(spark, str(tmp_path))
+    assert_same_rows(hourly, duckdb_over(str(tmp_path)).sql(HOURLY_KPIS))
+    final_plan = hourly._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "_salt" in final_plan and len(re.findall(r"FileScan parquet \[[^]]*listen_time", final_plan)) == 1

@@ -15,6 +15,7 @@ from weirline.functions.forms import as_datetime
 from weirline.functions.numbers import band_number
 from weirline.operators.columns import evaluate_once
 from weirline.operators.joins import lookup
+from weirline.operators.merge import is_complete
 from weirline.operators.top import commonest
 from weirline.plans.music.ingest import raw_listens, store_listens
 from weirline.plans.music.schemas import LISTENERS, LISTENS, SONGS
@@ -89,8 +90,9 @@ def hourly_kpis(listens: DataFrame, songs: DataFrame, listeners: DataFrame) -> D
     ``listen_counts`` are those of the top artist, and a session is a distinct user and instant.
     Ties go to the first artist in code point order and to the youngest age band.
     """
-    # Both halves start from this one shuffle, so the listens are scanned and parsed once.
-    known = timed_listens(listens).where("user_id IS NOT NULL AND track_id IS NOT NULL")
+    # Both halves start from this one shuffle, so the listens are scanned and parsed once. It rules out nulls in
+    # all later join keys. Spark would add those filters only to a half that isn't salted, and then run it twice.
+    known = timed_listens(listens).where(is_complete(["user_id", "track_id", *HOUR_KEY]))
     timed = known.groupBy(*known.columns).agg(F.count("*").alias("copies"))
     band = band_number(F.col("user_age"), AGE_EDGES)
     users = listeners.groupBy("user_id").agg(
@@ -100,7 +102,7 @@ def hourly_kpis(listens: DataFrame, songs: DataFrame, listeners: DataFrame) -> D
     of_known_tracks = lookup(timed, listings_by(songs).select("track_id", "listings"), "track_id", sampled=listens)
     by_known_users = lookup(timed, users.select("user_id", "exports"), "user_id", sampled=listens)
     audience = _hourly_audience(of_known_tracks, users)
-    repertoire = _hourly_repertoire(by_known_users, listings_by(songs, "artists"))
+    repertoire = _hourly_repertoire(by_known_users, songs)
     return audience.join(repertoire, HOUR_KEY).select(*as_struct(REPORT_SCHEMAS["hourly"]).names)
 
 
@@ -121,11 +123,12 @@ def _hourly_audience(listens: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_repertoire(listens: DataFrame, credits: DataFrame) -> DataFrame:
+def _hourly_repertoire(listens: DataFrame, songs: DataFrame) -> DataFrame:
+    credits = listings_by(songs, "artists")
     per_track = listens.groupBy(*HOUR_KEY, "track_id").agg(F.sum(F.col("exports") * F.col("copies")).alias("plays"))
     # A track credited to several artists is still one track, so only its first credit counts it.
     first_credits = credits.groupBy("track_id").agg(F.min("artists").alias("first_credit"))
-    marked = lookup(credits, first_credits, "track_id").select(
+    marked = lookup(credits, first_credits, "track_id", sampled=songs).select(
         "track_id", "artists", "listings", F.col("artists").eqNullSafe(F.col("first_credit")).alias("is_first")
     )
     per_artist = (
