@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import (
     assert_same_rows,
+    counting_reads,
     duckdb_over,
     encoded,
     in_order,
@@ -247,3 +248,39 @@ def test_fare_state_calls_no_python_per_trip_and_outlasts_many_corrections(spark
     assert "StateStoreSave" in plan and "InPandas" not in plan
     changes = fares.FareBook(spark, locations["fares"]).changes().select("weight", "fare")
     assert rows_of(changes) == [(-1, fare) for fare in range(9)] + [(1, fare) for fare in range(10)]
+
+
+def test_stored_changes_are_read_once_for_the_daily_fares(spark, tmp_path, send, monkeypatch):
+    locations, counts = places(tmp_path, "records", "fares", "rejects", "checkpoint"), []
+
+    def counted(*arguments):
+        rows, reads = counting_reads(sinks.write_batch(*arguments))
+        counts.append(reads)
+        return rows
+
+    def run(*sent: tuple[str, dict]) -> list[tuple]:
+        send(*sent)
+        await_all([fares.start_fare_changes(spark, **locations)])
+        return rows_of(fares.FareBook(spark, locations["fares"]).snapshots.latest())
+
+    monkeypatch.setattr(fares, "write_batch", counted)
+    undated = [start("c", pickup_datetime="soon"), start("d", pickup_datetime=None)]
+    first = run(start("a"), start("a"), start("b"), end("b", fare_amount="7"), *undated)
+    assert first == [("2024-06-01", 7.0, 2, 7.0, 0.0, 3.5), ("soon", 0.0, 1, 0.0, 0.0, 0.0)]
+    # First changes that cancel out, then a batch without any.
+    assert run(start("a", day=2), start("a")) == run(start("b")) == first
+    assert [reads.value for reads in counts] == [5, 4, 0]
+
+
+def test_a_fare_batch_carries_the_payload_only_of_its_rejects(spark, tmp_path, send, monkeypatch):
+    locations, batches = places(tmp_path, "records", "fares", "rejects", "checkpoint"), []
+    monkeypatch.setattr(fares.FareBook, "enter", lambda _, batch, batch_id: batches.append(batch.collect()))
+    failed = [start(""), end("a", fare_amount=None)]
+    send(start("a"), *failed)
+    await_all([fares.start_fare_changes(spark, **locations)])
+    ((good,),) = batches
+    assert good.key == "a" and good.data is None and "members" not in good
+    assert rows_of(read_output(spark, locations["rejects"], "status string, data string")) == [
+        ("bad_amount", encoded(failed[1][1])),
+        ("no_trip_id", encoded(failed[0][1])),
+    ]

Read stored changes once and cache no good payloads in trip_fare_changes

Symptom: Each batch read its stored changes twice, and went several times over a cached batch that held every payload both encoded and decoded.
Evidence: In the event log both the search for touched days and the update of the counts read all 302,757 changes, and each pass over a batch touched 36 to 40 MB of cache.
Fix: Changes are summed once per day and fare, and both steps use that small table. The cached batch keeps the payload only of rejected records.
Effect: at 1 GB of input CPU 879 -> 906 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 1.14 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2316 -> 2287 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 37.03 -> 6.76 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 892 -> 886 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 1.14 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.functions.forms import as_number, as_time
 from weirline.functions.numbers import MONEY
 from weirline.plans.trips.records import REJECT_COLUMNS, START, TRIP_RECORDS, decode_trips
+from weirline.sources.scratch import materialise, scratch_scope
 from weirline.sources.snapshots import Snapshots
 from weirline.sources.tables import ParquetTable, among
 from weirline.streaming.runs import Pace, Records, open_stream
@@ -92,15 +93,16 @@ class FareBook:
         """Every addition and retraction so far, under the sequence number of the record that made it."""
         return read_output(self.spark, self._changes, FARE_CHANGES)
 
+    @scratch_scope()
     def enter(self, batch: DataFrame, batch_id: int) -> None:
         """Store the changes of a batch of ``with_fare_state`` and add them to their days. A replay adds none twice."""
         day = F.to_date(as_time(F.col("pickup_date")))
         changes = write_batch(fare_changes(batch), self._changes, batch_id)
-        changes = changes.select("pickup_date", "fare", F.col("weight").alias("trips"), day.alias("day"))
-        if not (days := self.counts.partitions_of(changes)):
+        net = materialise(changes.groupBy(*ENTRY_FIELDS).agg(F.sum("weight").alias("trips")).withColumn("day", day))
+        if not (days := self.counts.partitions_of(net)):
             return
         if batch_id > self.counts.recall("batch_id", -1):
-            by_fare = self.counts.read(days).union(changes).groupBy("pickup_date", "fare", "day")
+            by_fare = self.counts.read(days).union(net).groupBy("pickup_date", "fare", "day")
             counted = by_fare.agg(F.sum("trips").alias("trips")).where("trips > 0")
             self.counts.replace_partitions(counted, days, batch_id=batch_id)
         if (previous := self.snapshots.latest()) is None:
@@ -116,8 +118,11 @@ def start_fare_changes(
 
     An end that comes before its start is held until then. The folder ``fares`` belongs to this checkpoint.
     """
+    updates = with_fare_state(decode_trips(open_stream(spark, records, TRIP_RECORDS, pace, "parquet")))
+    # A batch is cached and read several times, and only its rejects still need their payload.
+    rejected_data = F.when(F.col("status") != OK, F.col("data"))
     return route_by_status(
-        with_fare_state(decode_trips(open_stream(spark, records, TRIP_RECORDS, pace, "parquet"))),
+        updates.drop("members").withColumn("data", rejected_data),
         FareBook(spark, fares).enter,
         rejects=rejects,
         reject_columns=REJECT_COLUMNS,
